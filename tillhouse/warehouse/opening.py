@@ -1,0 +1,14 @@
+"""Taking over from an earlier warehouse."""
+
+from __future__ import annotations
+
+from tillhouse.model.schemas import OPENING_TABLES
+from tillhouse.sinks.store import Run
+from tillhouse.sources.tables import table_path
+
+
+def open_warehouse(run: Run, data_dir: str) -> None:
+    """Start a new warehouse from the ``dw_`` tables in ``data_dir``. They are neither copied nor changed."""
+    for name, (table, schema) in OPENING_TABLES.items():
+        if name not in run.tables:
+            run.adopt(name, table_path(data_dir, table), schema)
