@@ -23,7 +23,8 @@ from tillhouse.operators.ranking import top_per_group, with_rank
 HALF_LIFE_DAYS = 180
 # Everybody's mix of categories weighs as much as this many purchases of the customer's own.
 _TASTE_PRIOR = 20
-_PLACES_PER_PART = 1024
+_COMMON = "all"
+_SECTION = 1024
 
 
 def recommend_products(sales: DataFrame, count: int = 10, held_out_days: int = 0) -> DataFrame:
@@ -32,46 +33,59 @@ def recommend_products(sales: DataFrame, count: int = 10, held_out_days: int = 0
     The last ``held_out_days`` days are left out of learning, so that the lists can be tested against them.
     """
     last_day = highest_key(sales, "date_key") - held_out_days
-    known = sales.where(F.col("date_key") <= last_day)
-    purchases = materialize(
-        known.groupBy("customer_key", "product_key").agg(
-            F.expr("max(date_key) AS date_key"), F.expr("max(category_key) AS category_key")
-        )
-    )
-    # Weights are whole numbers, so their sums, and with them the ties, are the same in every run.
-    weight = f"ceil(1000 * power(0.5, ({last_day} - date_key) / {HALF_LIFE_DAYS}))"
-    products = purchases.groupBy("product_key").agg(
-        F.expr(f"sum({weight}) AS appeal"), F.expr("max_by(category_key, struct(date_key, category_key)) AS category")
-    )
-    # Every product stands on its category's shelf and on the common one.
-    shelved = products.selectExpr("*", "explode(array(string(category), 'all')) AS shelf")
-    shelved = with_rank(shelved, ["shelf", F.desc("appeal"), "product_key"], "place")
+    known = sales.where(F.col("date_key") <= last_day).groupBy("customer_key", "product_key")
+    purchases = materialize(known.agg(F.expr("max(date_key) AS day"), F.expr("max(category_key) AS category_key")))
+    shelved = _shelved_products(purchases, last_day)
     shelves = materialize(
         shelved.groupBy("shelf").agg(
             F.expr("min(place) AS first_place"), F.expr("max(place) AS last_place"), F.expr("sum(appeal) AS total")
         )
     )
     bought = lookup(purchases.select("customer_key", "product_key"), shelved, ["product_key"], "inner")
-    tastes = materialize(lookup(bought.groupBy("customer_key", "shelf").count(), shelves, ["shelf"], "inner"))
+    offers = lookup(_free_places(bought, shelves, count), shelved, ["place"], "inner")
+    scored = offers.selectExpr("customer_key", "product_key", "appeal * taste AS score")
 
-    candidates = lookup(_first_places(tastes, count), shelved.drop("shelf"), ["place"], "inner")
-    unbought = candidates.drop("place").distinct().join(purchases, ["customer_key", "product_key"], "left_anti")
-    best = top_per_group(_scored(unbought, tastes), ["customer_key"], [F.desc("score"), "product_key"], count)
+    # A product may be offered from both of its shelves; the higher score is then the one that knows its category.
+    best_first = [F.desc("score"), "product_key"]
+    leading = top_per_group(scored, ["customer_key"], best_first, 2 * count)
+    once_each = leading.groupBy("customer_key", "product_key").agg(F.max("score").alias("score"))
+    best = top_per_group(once_each, ["customer_key"], best_first, count)
     return best.select("customer_key", "rank", "product_key", "score")
 
 
-def _first_places(tastes: DataFrame, count: int) -> DataFrame:
-    """The places that each customer has to look at. A long run of them is cut into parts for several tasks."""
-    ends = tastes.selectExpr("*", f"least(first_place + count + {count} - 1, last_place) AS end")
-    parts = ends.selectExpr("customer_key", "end", f"explode(sequence(first_place, end, {_PLACES_PER_PART})) AS start")
-    return parts.repartition("customer_key", "start").selectExpr(
-        "customer_key", f"explode(sequence(start, least(start + {_PLACES_PER_PART - 1}, end))) AS place"
+def _shelved_products(purchases: DataFrame, last_day: int) -> DataFrame:
+    """Every product on its category's shelf and on the common one; ``place`` runs on from shelf to shelf."""
+    # Weights are whole numbers, so their sums, and with them the ties, are the same in every run.
+    weight = f"ceil(1000 * power(0.5, ({last_day} - day) / {HALF_LIFE_DAYS}))"
+    per_category = purchases.groupBy("product_key", "category_key").agg(F.expr(f"sum({weight}) AS appeal"))
+    products = per_category.groupBy("product_key").agg(
+        F.expr("sum(appeal) AS appeal"), F.expr("max((appeal, category_key)).category_key AS category_key")
     )
+    shelved = products.selectExpr("product_key", "appeal", f"explode(array(string(category_key), '{_COMMON}')) AS shelf")
+    return with_rank(shelved, ["shelf", F.desc("appeal"), "product_key"], "place")
 
 
-def _scored(candidates: DataFrame, tastes: DataFrame) -> DataFrame:
-    overall = tastes.where("shelf = 'all'").selectExpr("customer_key", "count AS all_bought", "total AS all_appeal")
-    own = tastes.selectExpr("customer_key", "shelf", "count / total AS pull")
-    placed = lookup(candidates.selectExpr("*", "string(category) AS shelf"), own, ["customer_key", "shelf"])
-    score = f"appeal * (coalesce(pull, 0) + {_TASTE_PRIOR} / all_appeal) / (all_bought + {_TASTE_PRIOR})"
-    return lookup(placed, overall, ["customer_key"]).selectExpr("customer_key", "product_key", f"{score} AS score")
+def _free_places(bought: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The first places that a customer has not bought from on each of their shelves, and their ``taste`` for it.
+
+    Shelves are looked at in sections of a fixed length, so no row grows with what a customer has bought.
+    """
+    section = f"place - (place - first_place) % {_SECTION} AS section"
+    placed = lookup(bought, shelves, ["shelf"]).groupBy("customer_key", "shelf", F.expr(section))
+    taken = materialize(placed.agg(F.collect_list("place").alias("taken")))
+
+    all_appeal = shelves.selectExpr("coalesce(max(total), 1)").first()[0]
+    counts = taken.groupBy("customer_key", "shelf").agg(F.expr("sum(size(taken)) AS bought"))
+    sections = lookup(counts, shelves, ["shelf"]).selectExpr(
+        "customer_key",
+        "shelf",
+        "first_place",
+        f"least(first_place + bought + {count - 1}, last_place) AS last_needed",
+        f"""(if(shelf = '{_COMMON}', 0, bought / total) + {_TASTE_PRIOR} / {all_appeal})
+            / (max(bought) OVER (PARTITION BY customer_key) + {_TASTE_PRIOR}) AS taste""",
+    )
+    sections = sections.selectExpr("*", f"explode(sequence(first_place, last_needed, {_SECTION})) AS section")
+    places = f"sequence(section, least(section + {_SECTION - 1}, last_needed))"
+    return sections.join(taken, ["customer_key", "shelf", "section"], "left").selectExpr(
+        "customer_key", "taste", f"explode(slice(array_except({places}, ifnull(taken, array())), 1, {count})) AS place"
+    )

@@ -7,18 +7,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import materialize
 
 _FEATURES = ("double(-last_day)", "ln(1 + order_count)", "ln(1 + greatest(double(revenue), 0))")
 _CUSTOMERS_PER_TASK = 1_000_000
-_SEEDS = (1, 2, 3)
 
 
-def segment_customers(sales: DataFrame, segments: int = 5) -> DataFrame:
+def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """One row per buying customer, with their recency, order count, revenue and ``segment_no``.
 
-    Counts and revenue enter as logarithms, and all features are standardised. The best of a few starts is
-    kept, and its segments are numbered from 1 by falling revenue.
+    Counts and revenue enter as logarithms, and all features are standardised. Segments are numbered from 1
+    by falling revenue.
     """
     orders = sales.groupBy("customer_key", "order_id").agg(
         F.expr("max(date_key) AS last_day"), F.expr("sum(line_total) AS revenue")
@@ -45,8 +44,7 @@ def segment_customers(sales: DataFrame, segments: int = 5) -> DataFrame:
     # The starting centres are drawn per partition. With a layout that depends on the customers alone,
     # the same sales give the same segments on any cluster.
     layout = points.repartition(count // _CUSTOMERS_PER_TASK + 2, "customer_key").sortWithinPartitions("customer_key")
-    starts = (lambda seed=seed: KMeans(k=segments, seed=seed, tol=0.01).fit(layout) for seed in _SEEDS)
-    model = min(concurrently(sales.sparkSession, *starts), key=lambda fit: round(fit.summary.trainingCost / count, 9))
+    model = KMeans(k=segments, seed=seed, tol=0.01).fit(layout)
 
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: tuple(-centres[cluster][::-1]))

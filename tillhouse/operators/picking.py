@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """Each key's row that sorts lowest by ``order``, with any ``extra`` aggregates over all its rows."""
-    return _pick(F.min_by, rows, keys, order, extra)
+    return _pick(F.min, rows, keys, order, extra)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """Each key's row that sorts highest by ``order``, with any ``extra`` aggregates over all its rows."""
-    return _pick(F.max_by, rows, keys, order, extra)
+    return _pick(F.max, rows, keys, order, extra)
 
 
 def first_batch_per_new_key(offered: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,12 +33,9 @@ def first_batch_per_new_key(offered: DataFrame, held: DataFrame, keys: Sequence[
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    extra: Sequence[Column],
+    choose: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_picked"), *extra)
-    return picked.selectExpr(*keys, "_picked.*", *picked.columns[len(keys) + 1 :])
+    sorting_first = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    picked = rows.groupBy(*keys).agg(choose(F.struct(*sorting_first)).alias("_picked"), *extra)
+    columns = (name if name in keys else f"_picked.{name}" for name in rows.columns)
+    return picked.selectExpr(*columns, *picked.columns[len(keys) + 1 :])

@@ -55,9 +55,9 @@ def export_valid_records(run: Run, routed: DataFrame) -> None:
     export_grouped_lines(run, "csv", routed.where("export_line IS NOT NULL"), "export_line", "file_name", "csv")
 
 
-def ingest_files(run: Run, records: DataFrame) -> DataFrame:
-    """Validate, export and stage scanned records, parsing each once. Returns the new ``csv_file_log`` rows."""
-    routed = materialize(routed_records(records))
+def ingest_files(run: Run, pieces: DataFrame) -> DataFrame:
+    """Validate, export and stage scanned files, parsing each once. Returns the new ``csv_file_log`` rows."""
+    routed = materialize(routed_records(pieces))
     accounts, _, _ = concurrently(
         run.spark,
         lambda: run.append("csv_file_log", file_accounts(routed)),

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from tillhouse.execution import concurrently, materialize, scratch_folder
 from tillhouse.functions.dates import utc_now
 from tillhouse.model.calendar import Calendar
-from tillhouse.model.feeds import FEEDS, Feed
-from tillhouse.normalized.load import update_normalized_store
-from tillhouse.operators.unions import union_all
-from tillhouse.plans import api_ingest, csv_ingest, database_extract
+from tillhouse.model.feeds import FEEDS, ORDER_LINES, Feed
+from tillhouse.normalized import load as normalized
+from tillhouse.operators.unions import union_all, union_tagged
+from tillhouse.plans import api_ingest, csv_ingest, database_extract, warehouse_load
 from tillhouse.plans.failures import unless_failing
-from tillhouse.plans.warehouse_load import load_pending
+from tillhouse.quality.audits import row_totals, table_totals
 from tillhouse.sinks.exports import export_json, has_export, read_export
-from tillhouse.sinks.store import Run, Snapshot, TableStore
+from tillhouse.sinks.store import Run, TableStore
 from tillhouse.sources.database import Database, NamedQuery
 from tillhouse.sources.http import RetryPolicy
 from tillhouse.sources.routing import routed_records
 from tillhouse.sources.tables import empty_table, read_table
 from tillhouse.warehouse import staging
 from tillhouse.warehouse.dimensions import load_calendar
-from tillhouse.warehouse.history import update_history
-from tillhouse.warehouse.opening import open_warehouse
+from tillhouse.warehouse.history import HISTORY, update_history
+from tillhouse.warehouse.from_folder import open_warehouse
 
 # A source is opened only when the run needs it, so that a failure to open it can be recorded like any other.
 Source = Callable[[], DataFrame]
@@ -40,12 +40,12 @@ SOURCE_KINDS = ("csv", "sql", "api")
 class Sources:
     """What a run reads; every part is optional.
 
-    ``feeds`` give raw rows that carry their own batch numbers. ``csv_records`` gives scanned CSV files, which
+    ``feeds`` give raw rows that carry their own batch numbers. ``csv_pieces`` gives scanned CSV files, which
     become one further batch. The answers of the web service and the database's queries go with the last batch.
     """
 
     feeds: Mapping[Feed, Source] = field(default_factory=dict)
-    csv_records: Source | None = None
+    csv_pieces: Source | None = None
     api_responses: Source | None = None
     retry_policy: RetryPolicy = RetryPolicy()
     database: Database | None = None
@@ -68,6 +68,45 @@ class Outputs:
         self.warehouse = TableStore(spark, f"{root}/warehouse")
         self.history = TableStore(spark, f"{root}/history")
 
+    def totals(self) -> DataFrame:
+        """The row count and amount of every loaded table, and the number of exported API records."""
+        exports = self.exports.published()
+        exported = has_export(exports, api_ingest.EXPORT)
+        api_records = read_export(exports, api_ingest.EXPORT) if exported else exports.spark.range(0)
+        return union_all(
+            [
+                table_totals(self.normalized.published(), normalized.TABLE_AMOUNTS),
+                table_totals(self.warehouse.published(), warehouse_load.TABLE_AMOUNTS),
+                table_totals(self.history.published(), {HISTORY: None}),
+                union_tagged({"api_export": row_totals(api_records)}, "table_name"),
+            ]
+        )
+
+    def row_outcomes(self) -> DataFrame:
+        """What became of the feed rows at each ``step`` of all runs so far, counted by ``feed`` and ``outcome``."""
+
+        def counted(store: TableStore, table: str, **outcomes: str) -> DataFrame:
+            audit = store.read(table, "feed string, " + ", ".join(f"{name} bigint" for name in outcomes.values()))
+            pairs = ", ".join(f"'{outcome}', {name}" for outcome, name in outcomes.items())
+            return audit.selectExpr("feed", f"stack({len(outcomes)}, {pairs}) AS (outcome, row_count)")
+
+        loaded = self.warehouse.read("fact_sales", "batch_no int").where("batch_no IS NOT NULL")
+        lines = union_all([loaded.select("batch_no"), self.warehouse.read("sales_rejects", "reason string")])
+        steps = {
+            "staging": counted(
+                self.warehouse, "staging_audit", staged="rows_staged", invalid="rows_invalid", too_long="rows_too_long"
+            ),
+            "normalized": counted(
+                self.normalized, "store_audit", inserted="inserted", skipped="skipped", refused="refused"
+            ),
+            "history": counted(self.history, "history_audit", inserted="inserted", updated="updated", skipped="skipped"),
+            "sales": lines.selectExpr(
+                f"'{ORDER_LINES.name}' AS feed", "coalesce(reason, 'inserted') AS outcome", "1L AS row_count"
+            ),
+        }
+        outcomes = union_tagged(steps, "step").groupBy("step", "feed", "outcome")
+        return outcomes.agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
+
 
 def run_etl(
     spark: SparkSession,
@@ -96,8 +135,8 @@ def run_etl(
     staged = outputs.warehouse.published()
     concurrently(
         spark,
-        lambda: update_normalized_store(outputs.normalized, staged),
-        lambda: load_pending(outputs.warehouse, batches_per_run),
+        lambda: normalized.update_normalized_store(outputs.normalized, staged),
+        lambda: warehouse_load.load_pending(outputs.warehouse, batches_per_run),
         lambda: update_history(outputs.history, staged),
     )
     with outputs.warehouse.run() as run:
@@ -126,7 +165,7 @@ class _Extraction:
         spark, feeds = self.run.spark, self.sources.feeds
         staged = concurrently(spark, *(self._guarded(feed.name, self._stage_feed, feed) for feed in feeds))
         new_batches = {feed: batches for feed, batches in zip(feeds, staged) if batches}
-        from_files = self._guarded("csv_files", self._deliver_files)() if self.sources.csv_records else None
+        from_files = self._guarded("csv_files", self._deliver_files)() if self.sources.csv_pieces else None
 
         from_feeds, from_api, from_database = concurrently(
             spark,
@@ -155,13 +194,13 @@ class _Extraction:
         return list(valid.values())
 
     def _deliver_files(self) -> list[DataFrame]:
-        routed = materialize(routed_records(self.sources.csv_records()))
+        routed = materialize(routed_records(self.sources.csv_pieces()))
         csv_ingest.export_valid_records(self.exports, routed)
         csv_ingest.deliver_files(self.run, routed, staging.next_batch(self.run), self.run_time)
         return [routed.where(F.isnotnull("export_line"))]
 
     def _ingest_answers(self) -> list[DataFrame]:
-        last_batch = staging.next_batch(self.run) - bool(self.sources.feeds or self.sources.csv_records)
+        last_batch = staging.next_batch(self.run) - bool(self.sources.feeds or self.sources.csv_pieces)
         if not self.sources.api_responses or last_batch in staging.delivered_batches(self.run, [staging.COMMENTS]):
             return []
         responses = self.sources.api_responses()

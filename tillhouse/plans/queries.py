@@ -9,25 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.execution import materialize
 from tillhouse.functions.dates import utc_now
 from tillhouse.model.feeds import FEEDS
-from tillhouse.normalized import load as normalized
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.unions import union_all, union_tagged
-from tillhouse.plans.api_ingest import EXPORT as API_EXPORT
 from tillhouse.plans.api_ingest import ingest_responses
 from tillhouse.plans.csv_ingest import deliver_files, ingest_files, origin_of_load_id
-from tillhouse.plans.etl import Outputs, Sources, export_summary, run_etl
-from tillhouse.plans.warehouse_load import TABLE_AMOUNTS, load_batches, load_star, load_warehouse
-from tillhouse.quality.audits import billing_differences, row_totals, table_totals
+from tillhouse.plans.etl import Sources, export_summary, run_etl
+from tillhouse.plans.warehouse_load import PARENTS, PRIMARY_KEYS, TABLE_AMOUNTS, load_batches, load_star, load_warehouse
+from tillhouse.quality.audits import billing_differences, key_violations, table_totals
 from tillhouse.quality.validation import read_staged, read_valid
-from tillhouse.sinks.exports import has_export, read_export
-from tillhouse.sinks.store import TableStore
+from tillhouse.sinks.exports import read_export
+from tillhouse.sinks.store import Snapshot, TableStore
 from tillhouse.sources import api
-from tillhouse.sources.csv_files import scan_records
+from tillhouse.sources.csv_files import scan_files
 from tillhouse.sources.routing import routed_records
 from tillhouse.sources.tables import read_feeds, read_table
 from tillhouse.warehouse import staging
-from tillhouse.warehouse.history import HISTORY
-from tillhouse.warehouse.opening import open_warehouse
+from tillhouse.warehouse.from_folder import open_warehouse
 from tillhouse.warehouse.sales import with_dimension_values
 
 
@@ -35,21 +31,12 @@ def etl_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Take the new batches from the raw sources to exports, normalised store, star schema and history."""
-    return output_totals(run_etl(spark, Sources.in_folder(spark, data_dir), output_dir, run_time, opening_dir=data_dir))
-
-
-def output_totals(outputs: Outputs) -> DataFrame:
-    """The row count and amount of every loaded table, and the number of exported API records."""
-    exports = outputs.exports.published()
-    api_records = read_export(exports, API_EXPORT) if has_export(exports, API_EXPORT) else exports.spark.range(0)
-    return union_all(
-        [
-            table_totals(outputs.normalized.published(), normalized.TABLE_AMOUNTS),
-            table_totals(outputs.warehouse.published(), TABLE_AMOUNTS),
-            table_totals(outputs.history.published(), {HISTORY: None}),
-            union_tagged({"api_export": row_totals(api_records)}, "table_name"),
-        ]
-    )
+    return run_etl(spark, Sources.in_folder(spark, data_dir), output_dir, run_time, opening_dir=data_dir).totals()
+
+
+def load_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole load, and count what became of the feed rows in staging and in each of the loads."""
+    return run_etl(spark, Sources.in_folder(spark, data_dir), output_dir, opening_dir=data_dir).row_outcomes()
 
 
 def warehouse_load(
@@ -70,23 +57,25 @@ def warehouse_load(
 
 def billing_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the star schema and list the orders whose bill, order lines and sales facts disagree."""
-    with TableStore(spark, output_dir).run() as run:
-        open_warehouse(run, data_dir)
-        load_star(run, {feed: read_staged(spark, data_dir, feed) for feed in FEEDS})
-    return billing_differences(run)
+    return billing_differences(_loaded_star(spark, data_dir, output_dir))
+
+
+def warehouse_key_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the star schema and verify its primary and foreign keys."""
+    return key_violations(_loaded_star(spark, data_dir, output_dir), PRIMARY_KEYS, PARENTS)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate, export and stage the records of the dropped files, and account for every file."""
     with TableStore(spark, output_dir).run() as run:
-        return ingest_files(run, scan_records(read_table(spark, data_dir, "csv_files")))
+        return ingest_files(run, scan_files(read_table(spark, data_dir, "csv_files")))
 
 
 def csv_files_to_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Load the dropped files into the star schema as one batch, and list the sales that they add."""
-    routed = routed_records(scan_records(read_table(spark, data_dir, "csv_files")))
+    routed = routed_records(scan_files(read_table(spark, data_dir, "csv_files")))
     with TableStore(spark, output_dir).run() as run:
         open_warehouse(run, data_dir)
         batch_no = staging.next_batch(run)
@@ -114,3 +103,10 @@ def source_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     with TableStore(spark, output_dir).run() as run:
         export_summary(run, valid_records)
     return read_export(run, "summary")
+
+
+def _loaded_star(spark: SparkSession, data_dir: str, output_dir: str | None) -> Snapshot:
+    with TableStore(spark, output_dir).run() as run:
+        open_warehouse(run, data_dir)
+        load_star(run, {feed: read_staged(spark, data_dir, feed) for feed in FEEDS})
+    return run

@@ -28,6 +28,22 @@ TABLE_AMOUNTS = {
     "fact_order_lines": "line_total",
     "fact_billing": "billed_total",
 }
+PRIMARY_KEYS = {
+    "dim_date": "date_key",
+    "dim_order_status": "status_key",
+    "dim_category": "category_key",
+    "dim_customer": "customer_key",
+    "dim_product": "product_key",
+    "fact_sales": "sale_key",
+    "fact_orders": "order_key",
+    "fact_billing": "billing_key",
+}
+PARENTS = {
+    "fact_sales": ("dim_date", "dim_category", "dim_customer", "dim_product"),
+    "fact_orders": ("dim_order_status",),
+    "fact_order_lines": ("fact_orders",),
+    "fact_billing": ("fact_orders",),
+}
 
 
 def load_star(run: Run, staged: Mapping[Feed, DataFrame]) -> DataFrame:

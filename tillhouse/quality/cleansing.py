@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, or_placeholder, strip_white_space
 from tillhouse.model.feeds import ARRIVAL, Feed
+from tillhouse.quality.validation import typed_rows
 
 # The placeholders that the warehouse stores for blank values.
 NO_CONTACT = "N/A"
@@ -35,7 +36,7 @@ def clean_customers(staged: DataFrame) -> DataFrame:
 def clean_customer_versions(staged: DataFrame) -> DataFrame:
     """Customers as their history holds them: names apart, no phone, and all outer white space removed."""
 
-    def upper_or(name: str, placeholder: str = UNKNOWN):
+    def upper_or(name: str, placeholder: str = UNKNOWN) -> Column:
         return or_placeholder(F.upper(strip_white_space(name)), placeholder).alias(name)
 
     return staged.select(
@@ -68,7 +69,7 @@ def coerce_numbers(raw: DataFrame, feed: Feed) -> DataFrame:
     ``castable`` tells whether every required number read.
     """
     numbers = [field for field in feed.fields if field.read]
-    typed = raw.withColumns({field.name: field.read(strip_white_space(field.name)) for field in numbers})
+    typed = typed_rows(raw.withColumns({field.name: strip_white_space(field.name) for field in numbers}), feed)
     castable = " AND ".join(f"{field.name} IS NOT NULL" for field in numbers if field.rule)
     amounts = {name: kind for name, kind in typed.dtypes if name in feed.columns and kind.startswith("decimal")}
     zero_if_unread = {name: F.coalesce(name, F.lit(0).cast(kind)) for name, kind in amounts.items()}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import Feed
+from tillhouse.operators.columns import computed_once
 from tillhouse.operators.rules import all_of, broken_rules
 from tillhouse.sinks.store import Run
 from tillhouse.sources.tables import read_table
@@ -13,7 +14,7 @@ from tillhouse.sources.tables import read_table
 
 def typed_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """All rows, with their numbers read; a number that does not read is null."""
-    return raw.withColumns({field.name: field.read(field.name) for field in feed.fields if field.read})
+    return computed_once(raw, {field.name: field.read(field.name) for field in feed.fields if field.read})
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -40,9 +41,12 @@ def checked_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     ``failed`` names the fields that break their rule and ``too_long`` those over their limit; both are empty
     for a staged row. Other rows keep the text of all fields in ``raw``.
     """
-    typed = typed_rows(raw.withColumn("raw", F.struct(*feed.columns)), feed)
+    texts = {field.name: f"_{field.name}" for field in feed.fields if field.read}
+    typed = typed_rows(raw.selectExpr("*", *(f"{name} AS {text}" for name, text in texts.items())), feed)
     judged = typed.withColumns({"failed": broken_rules(feed.rules), "too_long": broken_rules(feed.length_rules)})
-    return judged.withColumn("raw", F.expr("if(failed = '' AND too_long = '', NULL, raw)"))
+    as_sent = ", ".join(f"{texts.get(name, name)} AS {name}" for name in feed.columns)
+    kept = f"if(failed = '' AND too_long = '', NULL, struct({as_sent})) AS raw"
+    return judged.selectExpr(*raw.columns, "failed", "too_long", kept)
 
 
 def write_verdicts(run: Run, name: str, checked: DataFrame) -> DataFrame:
@@ -54,8 +58,7 @@ def write_verdicts(run: Run, name: str, checked: DataFrame) -> DataFrame:
     tables = {f"valid_{name}": values, f"rejected_{name}": [*values, "failed", "raw"]}
     for table in tables:
         run.drop(table)
-    rows = checked.withColumn("raw", F.expr("if(failed = '', NULL, raw)"))
-    valid, rejected = run.append_split(rows, F.expr(f"if(failed = '', 'valid_{name}', 'rejected_{name}')"), tables)
+    valid, rejected = run.append_split(checked, F.expr(f"if(failed = '', 'valid_{name}', 'rejected_{name}')"), tables)
     verdicts = valid.selectExpr(*values, "true AS is_valid", "'' AS failed").unionByName(
         rejected.selectExpr(*values, "false AS is_valid", "failed")
     )

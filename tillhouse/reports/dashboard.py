@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently
@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import money_sum, ratio
 from tillhouse.model.calendar import Calendar, is_weekend, month_name
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.operators.unions import union_all, union_tagged
-from tillhouse.reports.star import CHOICE, EveryChoice, Scope, Star, summed_measures
+from tillhouse.reports.star import CHOICE, EveryChoice, Scope, Star, summed
 from tillhouse.sinks.store import Run, Snapshot
 
 TOP_COUNT = 10
@@ -22,91 +22,70 @@ TOP_COUNT = 10
 WEEKEND = "Fin de Semana"
 WORKING_DAY = "Día Laboral"
 
-_CUSTOMER = ("full_name", "country", "segment")
+NAMESAKES = ("full_name", "country", "segment")
+_VOLUME = ("line_count", "units", "revenue")
 
 
 def kpi_summary(scope: Scope) -> DataFrame:
     """Lines, distinct customers and products, revenue, average line total and units; zeros without facts."""
-    products = scope.totals("product_key").select(*scope.keys, "product_key")
-    entries = union_all([scope.totals("customer_key"), products, scope.choices()])
-    figures = entries.groupBy(*scope.keys).agg(
-        *summed_measures(), F.expr("count(customer_key) AS customers"), F.expr("count(product_key) AS products")
-    )
     average = F.coalesce(_per_line("revenue"), F.lit(0.0)).alias("avg_line_total")
-    return figures.select(*scope.keys, "line_count", "customers", "products", "revenue", average, "units")
+    figures = scope.headline().select(*scope.keys, "line_count", "customers", "products", "revenue", average, "units")
+    return scope.deliver(figures)
 
 
 def sales_by_month(scope: Scope) -> DataFrame:
     """Lines, units, revenue and average line total of each month with facts, in calendar order."""
-    months = _by_day(scope, F.trunc(scope.star.calendar.day_of(), "month").alias("first_day"))
-    report = months.select(
-        *scope.keys,
-        *month_labels("first_day"),
-        "line_count",
-        "units",
-        "revenue",
-        _per_line("revenue").alias("avg_line_total"),
-    )
-    return report.orderBy(*scope.keys, "year", "month")
+    months = _by_period(scope, month_labels(scope.star.calendar.day_of()))
+    return scope.deliver(months.withColumn("avg_line_total", _per_line("revenue")), "year", "month")
 
 
 def sales_by_quarter(scope: Scope) -> DataFrame:
     """Lines, units and revenue of each quarter with facts, in calendar order."""
     day = scope.star.calendar.day_of()
-    quarters = _by_day(scope, F.year(day).alias("year"), F.quarter(day).alias("quarter"))
-    period = F.expr("concat('Q', quarter, ' ', year) AS period")
-    report = quarters.select(*scope.keys, "year", "quarter", period, "line_count", "units", "revenue")
-    return report.orderBy(*scope.keys, "year", "quarter")
+    labels = {"year": F.year(day), "quarter": F.quarter(day), "period": F.date_format(day, "QQQ y")}
+    return scope.deliver(_by_period(scope, labels), "year", "quarter")
 
 
 def sales_by_day_type(scope: Scope) -> DataFrame:
     """Saturdays and Sundays against all other days, with their shares of revenue."""
     day_type = F.when(is_weekend(scope.star.calendar.day_of()), WEEKEND).otherwise(WORKING_DAY)
-    kinds = _by_day(scope, day_type.alias("day_type"))
-    return kinds.select(*scope.keys, "day_type", "line_count", "units", "revenue", _revenue_pct(scope))
+    return scope.deliver(_with_revenue_pct(scope, _by_period(scope, {"day_type": day_type})))
 
 
 def daily_revenue(scope: Scope) -> DataFrame:
     """Revenue and lines of each day with facts, by date."""
+    days = scope.group(scope.totals("date_key"), "date_key").agg(*summed("revenue", "line_count"))
     sale_date = scope.star.calendar.day_of().alias("sale_date")
-    days = scope.totals("date_key").select(*scope.keys, sale_date, "revenue", "line_count")
-    return days.orderBy(*scope.keys, "sale_date")
+    return scope.deliver(days.select(*scope.keys, sale_date, "revenue", "line_count"), "sale_date")
 
 
 def sales_by_category(scope: Scope) -> DataFrame:
     """Each category as it was when sold, by falling revenue. The mean unit price is not weighted by quantity."""
-    report = scope.totals("category").select(
-        *scope.keys,
-        "category",
-        "line_count",
-        "units",
-        "revenue",
-        _per_line("price_sum").alias("avg_unit_price"),
-        _revenue_pct(scope),
-    )
-    return report.orderBy(*scope.keys, F.desc("revenue"), "category")
+    named = scope.totals("category_key").join(scope.star.categories, "category_key")
+    categories = _with_mean_price(scope.group(named, "category").agg(*summed(*_VOLUME, "price_sum")))
+    return scope.deliver(_with_revenue_pct(scope, categories), F.desc("revenue"), "category")
 
 
 def top_customers(scope: Scope, count: int = TOP_COUNT) -> DataFrame:
     """The customers with the most revenue. Namesakes of one country and segment count as one."""
-    return best_customers(scope.totals("customer_key"), scope.star.customers, scope.keys, count)
+    named = scope.totals("customer_key").join(scope.star.customers, "customer_key")
+    return scope.deliver(best_customers(scope.group(named, *NAMESAKES), scope.keys, count), "rank")
 
 
-def best_customers(totals: DataFrame, customers: DataFrame, groups: Sequence[str], count: int = TOP_COUNT) -> DataFrame:
-    """``top_customers`` within each of ``groups``, from the measures per group and customer key."""
-    named = totals.join(customers, "customer_key").groupBy(*groups, *_CUSTOMER).agg(*summed_measures())
-    best = top_per_group(named, groups, [F.desc("revenue"), *_CUSTOMER], count)
-    return best.select(*groups, "rank", *_CUSTOMER, "line_count", "revenue")
+def best_customers(namesakes: GroupedData, lists: Sequence[str], count: int = TOP_COUNT) -> DataFrame:
+    """The top of each of several ``lists``, from totals that are grouped by list and by ``NAMESAKES``."""
+    figures = namesakes.agg(*summed("line_count", "revenue"))
+    best = top_per_group(figures, lists, [F.desc("revenue"), *NAMESAKES], count)
+    return best.select(*lists, "rank", *NAMESAKES, "line_count", "revenue")
 
 
 def top_products(scope: Scope, count: int = TOP_COUNT, by_list_price: bool = False) -> DataFrame:
     """The products with the most units sold, grouped by name, current category and optionally list price."""
     product = ["product_name", "category", *(["price"] if by_list_price else [])]
-    sold = scope.totals("product_key").join(scope.star.products, "product_key")
-    named = sold.groupBy(*scope.keys, *product).agg(*summed_measures())
-    best = top_per_group(named, scope.keys, [F.desc("units"), *product], count)
-    average = _per_line("price_sum").alias("avg_unit_price")
-    return best.select(*scope.keys, "rank", *product, "units", "revenue", average)
+    named = scope.totals("product_key").join(scope.star.products, "product_key")
+    figures = scope.group(named, *product).agg(*summed(*_VOLUME, "price_sum"))
+    best = _with_mean_price(top_per_group(figures, scope.keys, [F.desc("units"), *product], count))
+    return scope.deliver(best.select(*scope.keys, "rank", *product, "units", "revenue", "avg_unit_price"), "rank")
 
 
 REPORTS: dict[str, Callable[[Scope], DataFrame]] = {
@@ -154,25 +133,29 @@ def dashboard_contents(dashboard: Snapshot) -> DataFrame:
     return per_report.agg(F.count("revenue").alias("row_count"), money_sum("revenue").alias("revenue"))
 
 
-def month_labels(day: str) -> list[Column]:
-    """``year``, ``month``, ``month_name`` and a ``period`` such as 'January 2024'."""
-    return [
-        F.year(day).alias("year"),
-        F.month(day).alias("month"),
-        month_name(day).alias("month_name"),
-        F.date_format(day, "MMMM y").alias("period"),
-    ]
+def month_labels(day: Column) -> dict[str, Column]:
+    """A day's ``year``, ``month``, ``month_name`` and ``period``, such as 'January 2024'."""
+    return {
+        "year": F.year(day),
+        "month": F.month(day),
+        "month_name": month_name(day),
+        "period": F.date_format(day, "MMMM y"),
+    }
 
 
-def _by_day(scope: Scope, *periods: Column) -> DataFrame:
-    return scope.totals("date_key").groupBy(*scope.keys, *periods).agg(*summed_measures())
+def _by_period(scope: Scope, labels: Mapping[str, Column]) -> DataFrame:
+    return scope.group(scope.totals("date_key").withColumns(labels), *labels).agg(*summed(*_VOLUME))
 
 
 def _per_line(measure: str) -> Column:
     return ratio(F.col(measure), F.col("line_count"))
 
 
-def _revenue_pct(scope: Scope) -> Column:
+def _with_mean_price(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("avg_unit_price", _per_line("price_sum")).drop("price_sum")
+
+
+def _with_revenue_pct(scope: Scope, report: DataFrame) -> DataFrame:
     # The window sees finished report rows only: one per category or kind of day.
     whole = F.sum("revenue").over(Window.partitionBy(*scope.keys))
-    return (100 * ratio(F.col("revenue"), whole)).alias("revenue_pct")
+    return report.withColumn("revenue_pct", 100 * ratio(F.col("revenue"), whole))

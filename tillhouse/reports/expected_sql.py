@@ -85,6 +85,13 @@ SELECT (row_number() OVER ({_BEST_PRODUCTS_FIRST}))::INTEGER AS rank, product_na
 FROM facts JOIN dw_products p USING (product_key) GROUP BY product_name, p.category QUALIFY rank <= 10
 """
 
+TOP_PRODUCTS_BY_LIST_PRICE = f"""
+WITH {FACTS}
+SELECT (row_number() OVER ({_BEST_PRODUCTS_FIRST}, price))::INTEGER AS rank, product_name, p.category, price,
+       sum(quantity)::BIGINT AS units, {_REVENUE}, avg(unit_price) AS avg_unit_price
+FROM facts JOIN dw_products p USING (product_key) GROUP BY product_name, p.category, price QUALIFY rank <= 10
+"""
+
 SALES_DRILLDOWN = f"""
 WITH {FACTS}
 SELECT sale_key, order_id, sale_date, is_weekend, customer_id, full_name, country, segment, product_id, product_name,

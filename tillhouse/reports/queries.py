@@ -9,13 +9,13 @@ from tillhouse.model.calendar import Calendar
 from tillhouse.model.feeds import CUSTOMERS, ORDER_LINES, PRODUCTS
 from tillhouse.quality.validation import read_staged
 from tillhouse.reports import activity, dashboard, sketches, trends
-from tillhouse.reports.star import EveryChoice, OneChoice, Star, fact_totals
+from tillhouse.reports.star import EveryChoice, OneChoice, Star
 from tillhouse.sinks.store import TableStore
 from tillhouse.sources import api
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import history
 from tillhouse.warehouse.dimensions import offered_categories
-from tillhouse.warehouse.queries import load_orders_from, load_sales_from
+from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from
 from tillhouse.warehouse.staging import judge_comments
 
 
@@ -78,6 +78,13 @@ def top_products(
     return dashboard.top_products(scope, by_list_price=by_list_price)
 
 
+def top_products_by_list_price(
+    spark: SparkSession, data_dir: str, year: int | None = None, category: str | None = None
+) -> DataFrame:
+    """The ten best sellers with their list price beside the mean price paid; namesakes of other prices stay apart."""
+    return top_products(spark, data_dir, year, category, by_list_price=True)
+
+
 def sales_drilldown(
     spark: SparkSession, data_dir: str, year: int | None = 2024, category: str | None = "KIDS' CORNER"
 ) -> DataFrame:
@@ -106,8 +113,7 @@ def kpi_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_per_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best customers of every year and category."""
-    star, groups = Star.in_folder(spark, data_dir), ["year", "category"]
-    return dashboard.best_customers(fact_totals(star.facts(), [*groups, "customer_key"]), star.customers, groups)
+    return trends.top_customers_per_year_and_category(Star.in_folder(spark, data_dir))
 
 
 def monthly_sales_after_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,9 +159,10 @@ def api_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per year and category, and estimate every choice's distinct counts from those."""
+    star = Star.in_folder(spark, data_dir)
     with TableStore(spark, output_dir).run() as run:
-        summaries = run.replace("distinct_summaries", sketches.distinct_summaries(Star.in_folder(spark, data_dir)))
-    return sketches.distinct_estimates(summaries)
+        summaries = run.replace("distinct_summaries", sketches.distinct_summaries(star))
+    return sketches.distinct_estimates(star, summaries)
 
 
 def approx_line_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

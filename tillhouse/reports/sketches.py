@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.reports.star import Star, per_choice
+from tillhouse.reports.star import EveryChoice, Star, summed
 
 # 2 ** 14 HyperLogLog registers have a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -19,13 +19,14 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def distinct_summaries(star: Star) -> DataFrame:
     """Per year and category, the number of facts and a sketch each of their customers, products and orders."""
     sketches = (F.hll_sketch_agg(column, _REGISTER_BITS).alias(name) for name, column in _DISTINCT.items())
-    return star.facts().groupBy("year", "category").agg(F.count("*").alias("line_count"), *sketches)
+    return star.facts().groupBy("year", "category_key").agg(F.count("*").alias("line_count"), *sketches)
 
 
-def distinct_estimates(summaries: DataFrame) -> DataFrame:
-    """The distinct counts of every filter choice with facts, from the summaries alone."""
+def distinct_estimates(star: Star, summaries: DataFrame) -> DataFrame:
+    """The distinct counts of every filter choice with facts, without reading a fact."""
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCT)
-    return per_choice(summaries, [], [F.sum("line_count").alias("line_count"), *estimates])
+    scope = EveryChoice(star)
+    return scope.deliver(scope.group(summaries).agg(*summed("line_count"), *estimates))
 
 
 def line_total_quantiles(star: Star, rank_error: float = 0.001) -> DataFrame:

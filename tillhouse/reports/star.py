@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.numbers import count_sum, money_sum
 from tillhouse.model.calendar import Calendar
 from tillhouse.model.schemas import OPENING_TABLES
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Snapshot
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse.dimensions import stored_calendar
@@ -22,6 +25,8 @@ ALL_YEARS = "Todos"
 ALL_CATEGORIES = "Todas"
 CHOICE = ("filter_year", "filter_category")
 
+_COUNTED = {"customers": "customer_key", "products": "product_key"}
+
 
 class Star:
     """The sales facts and their dimensions; ``read`` gives a table by its name."""
@@ -68,9 +73,29 @@ class Star:
         return sales.join(categories, "category_key").withColumn("year", F.year(self.calendar.day_of()))
 
 
+class Scope(Protocol):
+    """The filter choices that a report runs under. Each report is written once, against this."""
+
+    star: Star
+    keys: tuple[str, ...]
+    """The columns that tell the choices apart in grouped rows."""
+
+    def totals(self, grain: str) -> DataFrame:
+        """``fact_totals`` per value of a key column. Reports start from these and join dimensions only to them."""
+
+    def group(self, totals: DataFrame, *columns: str) -> GroupedData:
+        """Group rows that derive from ``totals`` by choice and by ``columns``."""
+
+    def headline(self) -> DataFrame:
+        """For each choice, even one without facts, its measures and its distinct ``customers`` and ``products``."""
+
+    def deliver(self, report: DataFrame, *order: Column | str) -> DataFrame:
+        """A finished report as its reader gets it."""
+
+
 @dataclass(frozen=True)
 class OneChoice:
-    """Run a report under one optional year and one optional category."""
+    """The scope of one optional year and one optional category."""
 
     star: Star
     year: int | None = None
@@ -78,71 +103,91 @@ class OneChoice:
     keys = ()
 
     def totals(self, grain: str) -> DataFrame:
-        """The measures per value of ``grain``. Reports start from these, and join dimensions only to them."""
         return fact_totals(self.star.facts(self.year, self.category), [grain])
 
-    def choices(self) -> DataFrame:
-        return self.star.sales.sparkSession.range(0).select()
+    def group(self, totals: DataFrame, *columns: str) -> GroupedData:
+        return totals.groupBy(*columns)
+
+    def headline(self) -> DataFrame:
+        distinct = (F.count_distinct(key).alias(name) for name, key in _COUNTED.items())
+        return fact_totals(self.star.facts(self.year, self.category), [], *distinct)
+
+    def deliver(self, report: DataFrame, *order: Column | str) -> DataFrame:
+        return report.orderBy(*order) if order else report
 
 
 class EveryChoice:
-    """Run a report under all choices of year and category at once; its rows gain the ``CHOICE`` columns.
+    """The scope of all choices of year and category at once. Its reports begin with the ``CHOICE`` columns.
 
     Facts are summed per year and category first, and only those sums are added up into the wider choices.
+    Until a report is delivered, a choice is a pair of numbers, null for "all", which group faster than names.
     """
 
-    keys = CHOICE
-    _GRAINS = ("date_key", "customer_key", "product_key")
+    keys = ("choice_year", "choice_category")
+
+    # The measures that reports take from the totals of each grain.
+    _MEASURES = {
+        "date_key": ("line_count", "units", "revenue", "price_sum"),
+        "customer_key": ("line_count", "revenue"),
+        "product_key": ("line_count", "units", "revenue", "price_sum"),
+    }
 
     def __init__(self, star: Star):
         self.star = star
-        self._narrowest = {grain: fact_totals(star.facts(), ["year", "category", grain]) for grain in self._GRAINS}
+        self._stored: dict[str, DataFrame] = {}
 
     def shared(self) -> EveryChoice:
-        """Store the sums, so that any number of reports costs no further scan of the facts."""
-        steps = (partial(materialize, totals) for totals in self._narrowest.values())
-        self._narrowest = dict(zip(self._narrowest, concurrently(self.star.sales.sparkSession, *steps)))
+        """Store the totals, so that any number of reports costs no further scan of the facts."""
+        steps = (partial(materialize, self.totals(grain)) for grain in self._MEASURES)
+        self._stored = dict(zip(self._MEASURES, concurrently(self.star.sales.sparkSession, *steps)))
         return self
 
     def totals(self, grain: str) -> DataFrame:
-        """The measures per choice and value of ``grain``."""
-        narrowest = self._narrowest["date_key" if grain == "category" else grain]
-        return per_choice(narrowest, [grain], summed_measures())
-
-    def choices(self) -> DataFrame:
-        """Every choice, with or without facts."""
-        names = self.star.categories.selectExpr("category AS filter_category")
-        names = names.union(names.sparkSession.range(1, numPartitions=1).select(F.lit(ALL_CATEGORIES)))
-        years = F.lit([*map(str, self.star.calendar.years), ALL_YEARS])
-        return names.select(F.explode(years).alias("filter_year"), "filter_category")
-
-
-Scope = OneChoice | EveryChoice
-
-
-def fact_totals(facts: DataFrame, groups: Sequence[str]) -> DataFrame:
+        if grain == "category_key":
+            return self.totals("date_key")
+        if grain in self._stored:
+            return self._stored[grain]
+        groups = ["year", "category_key", grain]
+        return fact_totals(self.star.facts(), groups).select(*groups, *self._MEASURES[grain])
+
+    def group(self, totals: DataFrame, *columns: str) -> GroupedData:
+        keyed = totals.selectExpr("*", "year AS choice_year", "category_key AS choice_category")
+        widths = [self.keys, self.keys[:1], self.keys[1:], ()]
+        return keyed.groupingSets([[*width, *columns] for width in widths], *self.keys, *columns)
+
+    def headline(self) -> DataFrame:
+        years = F.lit([*self.star.calendar.years, None])
+        categories = self.star.categories.selectExpr("category_key AS choice_category")
+        or_all = categories.union(categories.sparkSession.sql("SELECT bigint(NULL)"))
+        entries = [
+            or_all.withColumn("choice_year", F.explode(years)),
+            self.group(self.totals("date_key")).agg(*summed("line_count", "units", "revenue")),
+            *(self.group(self.totals(key), key).count().drop("count") for key in _COUNTED.values()),
+        ]
+        distinct = (F.count(key).alias(name) for name, key in _COUNTED.items())
+        return union_all(entries).groupBy(*self.keys).agg(*summed("line_count", "units", "revenue"), *distinct)
+
+    def deliver(self, report: DataFrame, *order: Column | str) -> DataFrame:
+        names = self.star.categories.toDF("choice_category", "choice_name")
+        labelled = lookup(report, names, ["choice_category"]).selectExpr(
+            f"coalesce(string(choice_year), '{ALL_YEARS}') AS filter_year",
+            f"coalesce(choice_name, '{ALL_CATEGORIES}') AS filter_category",
+            *(name for name in report.columns if name not in self.keys),
+        )
+        return labelled.sortWithinPartitions(*CHOICE, *order)
+
+
+def fact_totals(facts: DataFrame, groups: Sequence[str], *extra: Column) -> DataFrame:
     """The additive measures that all reports derive from. Spark reads only the columns of those in use."""
     return facts.groupBy(*groups).agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("sum(quantity) AS units"),
-        F.expr("sum(line_total) AS revenue"),
-        F.expr("sum(unit_price) AS price_sum"),
+        F.count("*").alias("line_count"),
+        count_sum("quantity").alias("units"),
+        money_sum("line_total").alias("revenue"),
+        money_sum("unit_price").alias("price_sum"),
+        *extra,
     )
 
 
-def summed_measures() -> list[Column]:
-    """The aggregates that add ``fact_totals`` up to a coarser grain."""
-    return [
-        count_sum("line_count").alias("line_count"),
-        count_sum("units").alias("units"),
-        money_sum("revenue").alias("revenue"),
-        money_sum("price_sum").alias("price_sum"),
-    ]
-
-
-def per_choice(rows: DataFrame, groups: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate rows that have a ``year`` and a ``category`` under each of the four choices that cover them."""
-    labelled = rows.selectExpr("*", "string(year) AS filter_year", "category AS filter_category")
-    widths = [CHOICE, CHOICE[:1], CHOICE[1:], ()]
-    grouped = labelled.groupingSets([[*width, *groups] for width in widths], *CHOICE, *groups).agg(*aggregates)
-    return grouped.fillna({"filter_year": ALL_YEARS, "filter_category": ALL_CATEGORIES})
+def summed(*measures: str) -> list[Column]:
+    """The aggregates that add some of ``fact_totals`` up to a coarser grain; 0 where there is nothing to add."""
+    return [(money_sum if name in ("revenue", "price_sum") else count_sum)(name).alias(name) for name in measures]

@@ -10,8 +10,8 @@ from tillhouse.model.calendar import is_weekend
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_rank
 from tillhouse.quality.cleansing import UNKNOWN
-from tillhouse.reports.dashboard import month_labels
-from tillhouse.reports.star import Star
+from tillhouse.reports.dashboard import NAMESAKES, best_customers, month_labels
+from tillhouse.reports.star import Star, fact_totals, summed
 
 # A product takes the first class whose percentage of all revenue the better products have not reached.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -32,16 +32,21 @@ def drilldown(star: Star, year: int | None = None, category: str | None = None)
 
 def months_with_additions(star: Star) -> DataFrame:
     """The monthly report of a loaded warehouse, with what its loads added to the opening facts."""
-    first_day = F.trunc(star.calendar.day_of(), "month").alias("first_day")
-    months = star.sales.groupBy(first_day).agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("sum(quantity) AS units"),
-        money_sum("line_total").alias("revenue"),
-        ratio(F.sum("line_total"), F.count("*")).alias("avg_line_total"),
-        F.expr("count(batch_no) AS added_lines"),
-        money_sum(F.expr("if(batch_no IS NULL, NULL, line_total)")).alias("added_revenue"),
-    )
-    return months.select(*month_labels("first_day"), *months.columns[1:]).drop("month_name").orderBy("year", "month")
+    days = fact_totals(star.sales.withColumn("added", F.isnotnull("batch_no")), ["date_key", "added"])
+    months = days.withColumns(month_labels(star.calendar.day_of())).groupBy("year", "month", "period")
+    return months.agg(
+        *summed("line_count", "units", "revenue"),
+        ratio(F.sum("revenue"), F.sum("line_count")).alias("avg_line_total"),
+        F.expr("sum(if(added, line_count, 0)) AS added_lines"),
+        money_sum(F.expr("if(added, revenue, NULL)")).alias("added_revenue"),
+    ).orderBy("year", "month")
+
+
+def top_customers_per_year_and_category(star: Star) -> DataFrame:
+    """The list of top customers that each pair of a year and a category has."""
+    lists = ["year", "category"]
+    named = fact_totals(star.facts(), [*lists, "customer_key"]).join(star.customers, "customer_key")
+    return best_customers(named.groupBy(*lists, *NAMESAKES), lists)
 
 
 def revenue_growth(star: Star) -> DataFrame:

@@ -69,7 +69,9 @@ class Snapshot:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table. If it was never written, an empty one with ``schema``; without that, an error."""
-        if name not in self.tables and schema is not None:
+        if name not in self.tables:
+            if schema is None:
+                raise LookupError(f"{self.store.root} has no table {name}; it has: {', '.join(self.tables) or 'none'}")
             return empty_table(self.spark, schema)
         table = self.tables[name]
         if "adopted" not in table:

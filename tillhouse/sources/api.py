@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import array_elements, json_integer, json_string, member
+from tillhouse.operators.columns import computed_once
 from tillhouse.operators.rules import broken_rules
 from tillhouse.sources.http import RetryPolicy
 
@@ -82,16 +83,18 @@ def tagged_records(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) ->
 
 
 def checked_records(records: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
-    """Replace ``record`` by the endpoints' typed columns, ``failed`` and the record's JSON text in ``raw``.
+    """Replace ``record`` by the endpoints' typed columns and ``failed``.
 
-    ``failed`` names the columns that are missing or of the wrong JSON type. Records of other endpoints pass.
+    That names the columns that are missing or of the wrong JSON type. Records of other endpoints pass.
+    They, and the records that fail, keep their JSON text in ``raw``.
     """
     columns = list(dict.fromkeys(name for endpoint in endpoints for name in endpoint.columns))
     members = {f"_{name}": member("record", *_INTEGER_MEMBERS.get(name, [name])) for name in columns}
     values = {name: (json_integer if name in _INTEGER_MEMBERS else json_string)(f"_{name}") for name in columns}
-    failed = F.coalesce(*(_for(endpoint, broken_rules(_rules(endpoint))) for endpoint in endpoints), F.lit(""))
-    typed = records.withColumns(members).withColumns(values)
-    return typed.withColumns({"failed": failed, "raw": F.to_json("record")}).drop("record", *members)
+    typed = computed_once(records.withColumns(members), values)
+    judged = typed.withColumn("failed", F.coalesce(*(_for(kind, broken_rules(_rules(kind))) for kind in endpoints)))
+    raw = F.expr("if(failed = '', NULL, to_json(record))")
+    return judged.withColumn("raw", raw).fillna({"failed": ""}).drop("record", *members)
 
 
 def endpoint_records(responses: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -2,89 +2,65 @@
 
 Spark's CSV reader binds one schema to all files by position, cannot number records, and repairs bytes
 that are not UTF-8 instead of reporting them. Here every file may have other columns, so the text is cut
-with built-in string functions, which keeps the work in the JVM and spreads it over the files.
+with built-in string functions instead, which keeps the work in the JVM.
+
+Readers return *pieces*, so that a large file spreads over many tasks. A piece holds up to a few thousand
+``records`` of a file, numbered from ``first_record_no`` (the header is record 0), along with ``file_id``,
+``file_name``, ``header`` and ``file_state``. That is 'ignored' for other endings and for subfolders,
+'unreadable' for missing bytes or bytes that are not UTF-8, and else 'read'. Every file has a piece.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import with_rank
-
-# RFC 4180. Possessive quantifiers keep the matching linear, and its stack flat, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_NEXT_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_NEXT_FIELD = rf"\G({_FIELD}),"
-
-_FILE_STATE = """
-    CASE WHEN NOT endswith(file_name, '.csv') OR contains(file_name, '/') THEN 'ignored'
-         WHEN is_valid_utf8(string(file_bytes)) THEN 'read' ELSE 'unreadable' END"""
+from tillhouse.functions.csv_text import split_fields, split_records, without_byte_order_mark
 
+FILE_COLUMNS = ("file_id", "file_name", "file_state")
+RECORDS_PER_PIECE = 2000
 
-def read_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """The files directly inside drop folders, as a table of their bytes. ``file_id`` follows their paths."""
-    files = spark.read.format("binaryFile").load(list(folders))
-    ids = with_rank(files.select("path"), ["path"], "file_id")
-    return files.join(ids, "path").selectExpr(
-        "file_id",
-        "regexp_extract(path, '(?s)^(.*)/') AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "to_timestamp_ntz(modificationTime) AS modified_at",
-        "content AS file_bytes",
-    )
+IS_CSV = "endswith(file_name, '.csv') AND NOT contains(file_name, '/')"
+_FILE_STATE = f"if({IS_CSV}, if(is_valid_utf8(string(file_bytes)), 'read', 'unreadable'), 'ignored')"
 
 
-def scan_records(files: DataFrame) -> DataFrame:
-    """One row per record of a table of files, with its ``fields`` and the file's ``header``.
-
-    Records count from 1. Every file, even one that is empty or not read, also has a row with ``record_no`` 0.
-    ``file_state`` is 'ignored' for other endings and for subfolders, 'unreadable' for missing bytes or bytes
-    that are not UTF-8, and else 'read'.
-    """
-    texts = files.selectExpr("file_id", "file_name", f"{_FILE_STATE} AS file_state", "string(file_bytes) AS text")
-    cut = F.when(F.col("file_state") == "read", F.regexp_extract_all("text", F.lit(_NEXT_RECORD)))
-    records = (
-        texts.withColumn("records", cut)
-        .withColumn("header", split_fields(F.get("records", 0)))
-        .selectExpr("file_id", "file_name", "file_state", "header", "posexplode_outer(records) AS (place, record)")
+def scan_files(files: DataFrame, piece_size: int = RECORDS_PER_PIECE) -> DataFrame:
+    """The pieces of a table of files (``file_id``, ``file_name``, ``file_bytes``), spread evenly."""
+    text = without_byte_order_mark(F.expr("if(file_state = 'read', string(file_bytes), '')"))
+    whole = files.selectExpr("*", f"{_FILE_STATE} AS file_state").withColumn("records", split_records(text))
+    pieces = whole.withColumn("header", split_fields(F.get("records", 0))).selectExpr(
+        *FILE_COLUMNS,
+        "header",
+        f"""inline(transform(sequence(0, greatest(size(records) - 1, 0), {piece_size}),
+                             start -> (start, slice(records, start + 1, {piece_size})))) AS (first_record_no, records)""",
     )
-    return _with_fields(records.withColumn("record_no", F.coalesce("place", F.lit(0))))
+    # Checking a record costs far more than moving it, so the tasks are not left to be merged by size.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pieces.repartition(tasks, "file_id", "first_record_no")
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """The CSV files that are skipped whole, with the ``reason``."""
+    """The CSV files in a table of files that are skipped whole, with the ``reason``."""
     reason = "if(file_bytes IS NULL, 'missing', 'not_utf8') AS reason"
     return files.where(f"{_FILE_STATE} = 'unreadable'").selectExpr("file_id", "folder", "file_name", reason)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of one record, unquoted and untrimmed. An empty field is empty text, never null."""
+def unpack_records(pieces: DataFrame) -> DataFrame:
+    """One row per record, with its ``fields`` and ``well_formed``, true if it has as many as the header.
 
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)), unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", split_fields(F.col("record"))).selectExpr(
-        "file_id",
-        "file_name",
-        "file_state",
-        "header",
-        "record_no",
-        "fields",
-        "array_size(fields) = array_size(header) AS well_formed",
+    Records count from 1. Every file, even one that is empty or not read, also has a row with ``record_no`` 0.
+    """
+    kept = [name for name in pieces.columns if name not in ("records", "first_record_no")]
+    records = pieces.selectExpr("*", "posexplode_outer(records) AS (place, record)").select(
+        *kept, F.expr("coalesce(first_record_no + place, 0) AS record_no"), split_fields(F.col("record")).alias("fields")
     )
+    return records.withColumn("well_formed", F.array_size("fields") == F.array_size("header"))
 
 
-def field_values(records: DataFrame) -> DataFrame:
+def field_values(pieces: DataFrame) -> DataFrame:
     """One row per field of every record, named by the header at its place; null beyond the header's end."""
-    fields = records.where("record_no > 0").selectExpr("*", "posexplode_outer(fields) AS (place, field_value)")
-    return fields.selectExpr(
+    records = unpack_records(pieces).where("record_no > 0")
+    return records.selectExpr("*", "posexplode_outer(fields) AS (place, field_value)").selectExpr(
         "file_id",
         "file_name AS source_file",
         "record_no",

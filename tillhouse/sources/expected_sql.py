@@ -1,6 +1,6 @@
 """DuckDB SQL that states, independently of the Spark code, what the source jobs return."""
 
-from tillhouse.quality.expected_sql import amount, failed, integer
+from tillhouse.quality.expected_sql import FEED_ROWS, amount, failed, integer
 
 
 def _json_string(name: str) -> str:
@@ -8,8 +8,7 @@ def _json_string(name: str) -> str:
 
 
 def _json_integer(name: str) -> str:
-    text = f"(record ->> '$.{name}')"
-    return integer(text)
+    return integer(f"(record ->> '$.{name}')")
 
 
 def _either_integer(preferred: str, other: str) -> str:
@@ -82,6 +81,20 @@ SELECT request_id, record_no, id, user_id, title, body, failed = '' AS is_valid,
 FROM api_records WHERE endpoint = '/posts'
 """
 
+VALIDATE_API_COMMENTS = f"""
+WITH {API_RECORDS}
+SELECT request_id, record_no, id, post_id, name, email, body, failed = '' AS is_valid, failed
+FROM api_records WHERE endpoint = '/comments'
+"""
+
+UNION_SOURCES = f"""
+WITH {FEED_ROWS}
+SELECT 'customer_feed' AS feed, * EXCLUDE (failed) FROM valid_customers
+UNION ALL BY NAME SELECT 'product_feed' AS feed, * EXCLUDE (failed) FROM valid_products
+UNION ALL BY NAME SELECT 'order_feed' AS feed, * EXCLUDE (failed, status_key, order_day) FROM valid_orders
+UNION ALL BY NAME SELECT 'order_line_feed' AS feed, * EXCLUDE (failed, per_unit) FROM staged_lines
+"""
+
 STAGE_API_COMMENTS = f"WITH {API_RECORDS} FROM staged_comments"
 
 # Each staging column with its CSV header, the routes that fill it, and its text in a file that lacks it.

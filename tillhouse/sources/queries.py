@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.unions import union_all
+from tillhouse.model.feeds import FEEDS
+from tillhouse.operators.unions import union_all, union_tagged
 from tillhouse.plans.csv_ingest import stage_as_text
-from tillhouse.quality.validation import write_verdicts
+from tillhouse.quality.validation import read_valid, write_verdicts
 from tillhouse.sinks.store import TableStore
 from tillhouse.sources import api, csv_files
 from tillhouse.sources.routing import ROUTED_COLUMNS, routed_records
@@ -19,12 +20,12 @@ def csv_folder_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     files = read_table(spark, data_dir, "csv_files")
     with TableStore(spark, output_dir).run() as run:
         run.replace("unreadable_csv_files", csv_files.unreadable_files(files))
-    return csv_files.field_values(csv_files.scan_records(files))
+    return csv_files.field_values(csv_files.scan_files(files))
 
 
 def csv_route_and_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route the files' records by file name, map their headers onto the feeds' columns, and stage them."""
-    routed = routed_records(csv_files.scan_records(read_table(spark, data_dir, "csv_files")))
+    routed = routed_records(csv_files.scan_files(read_table(spark, data_dir, "csv_files")))
     with TableStore(spark, output_dir).run() as run:
         staged = stage_as_text(run, routed)
     return union_all(staged).select("file_id", "record_no", "route", *ROUTED_COLUMNS)
@@ -45,6 +46,16 @@ def validate_api_posts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _validate(spark, data_dir, output_dir, api.POSTS)
 
 
+def validate_api_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Unpack the comment records and split them into valid and rejected ones."""
+    return _validate(spark, data_dir, output_dir, api.COMMENTS)
+
+
+def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid records of the four feeds as one table, tagged with their feed, for searches across all of them."""
+    return union_tagged({feed.name: read_valid(spark, data_dir, feed) for feed in FEEDS}, "feed")
+
+
 def stage_api_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 1) -> DataFrame:
     """Stage the valid comments as a pending batch, and quarantine the invalid and over-long ones."""
     comments = api.endpoint_records(read_table(spark, data_dir, "api_responses"), api.COMMENTS)

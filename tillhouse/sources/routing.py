@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, PRODUCTS, Feed, Field
+from tillhouse.operators.columns import computed_once
 from tillhouse.operators.rules import broken_rules
+from tillhouse.sources.csv_files import FILE_COLUMNS, unpack_records
 
 # A file takes the first route that its lower-cased name contains, so 'order_detail' precedes 'order'.
 ROUTING_ORDER = (CUSTOMERS, PRODUCTS, ORDER_LINES, ORDERS)
@@ -15,8 +17,8 @@ _FIELDS = {field.name: field for feed in FEEDS for field in feed.fields}
 ROUTED_COLUMNS = tuple(_FIELDS)
 
 
-def routed_records(records: DataFrame) -> DataFrame:
-    """Add each record's ``route``, that feed's columns as unchanged text, and an ``outcome``.
+def routed_records(pieces: DataFrame) -> DataFrame:
+    """The records of scanned files, each with its ``route``, that feed's columns as sent, and an ``outcome``.
 
     The outcome is 'invalid' (with the reasons in ``failed``) for a record with too few or too many fields
     and, in files that bear their feed's standard name, for one that breaks the feed's rules. Any other
@@ -24,51 +26,55 @@ def routed_records(records: DataFrame) -> DataFrame:
     The row that stands for the file itself has the outcome 'file'.
     """
     route = " ".join(f"WHEN contains(lower(file_name), '{feed.route}') THEN '{feed.route}'" for feed in ROUTING_ORDER)
-    named = records.selectExpr(
+    headed = pieces.selectExpr(
         "*",
         f"CASE WHEN file_state <> 'read' THEN NULL {route} END AS route",
-        # Reversed, so that the last of two columns with one name is found.
-        "reverse(header) AS _names",
-        "reverse(fields) AS _values",
-    )
-    mapped = named.withColumns({name: _if_routed(name, _sent_text(field)) for name, field in _FIELDS.items()})
-    typed = mapped.withColumns({feed.name: _typed_record(feed) for feed in FEEDS})
-    judged = typed.withColumns(
-        {
-            "failed": _failed(),
-            "too_long": F.coalesce(
-                *(F.when(F.col("route") == feed.route, broken_rules(feed.length_rules)) for feed in FEEDS), F.lit("")
-            ),
-            "export_line": _export_line(),
-            **{name: _if_routed(name, F.coalesce(name, F.lit(field.if_absent))) for name, field in _FIELDS.items()},
-        }
+        # Of two columns with one name, the last counts.
+        "array_distinct(header) AS names",
+        "transform(array_distinct(header), name -> size(header) - int(array_position(reverse(header), name))) AS places",
     )
+    records = unpack_records(headed.withColumn("place_of", _places_of_columns()))
+    sent = records.selectExpr("*", *(f"get(fields, place_of.{name}) AS {name}" for name in ROUTED_COLUMNS))
+    typed = computed_once(sent, {feed.name: _typed_record(feed) for feed in FEEDS})
+    limits = {name: rule for feed in FEEDS for name, rule in feed.length_rules.items()}
+    judged = computed_once(typed, {"failed": _failed(), "too_long": broken_rules(limits)})
     outcome = """
         CASE WHEN record_no = 0 THEN 'file' WHEN failed <> '' THEN 'invalid' WHEN route IS NULL THEN 'unrouted'
              WHEN too_long <> '' THEN 'too_long' ELSE 'routed' END"""
-    return judged.withColumn("outcome", F.expr(outcome)).selectExpr(
-        "file_id",
-        "file_name",
-        "file_state",
+    return judged.withColumn("outcome", F.expr(outcome)).select(
+        *FILE_COLUMNS,
         "record_no",
         "route",
-        *ROUTED_COLUMNS,
+        *(_or_default(field) for field in _FIELDS.values()),
         "outcome",
         "failed",
         "too_long",
-        "if(outcome IN ('file', 'invalid'), NULL, export_line) AS export_line",
-        "if(outcome IN ('invalid', 'too_long'), struct(header, fields), NULL) AS raw",
+        F.when(F.expr("outcome NOT IN ('file', 'invalid')"), _export_line()).alias("export_line"),
+        F.expr("if(outcome IN ('invalid', 'too_long'), struct(header, fields), NULL) AS raw"),
     )
 
 
-def _if_routed(name: str, value: Column) -> Column:
+def _is_filled(name: str) -> str:
     routes = ", ".join(f"'{feed.route}'" for feed in FEEDS if name in feed.columns)
-    return F.when(F.expr(f"route IN ({routes})"), value)
+    return f"route IN ({routes})"
+
 
+def _places_of_columns() -> Column:
+    """Where in a file's records each column of its route is; worked out once per piece, not per record."""
 
-def _sent_text(field: Field) -> Column:
-    by_name, by_header = (f"array_position(_names, '{name}')" for name in (field.name, field.header))
-    return F.expr(f"get(_values, int(if({by_name} > 0, {by_name}, {by_header})) - 1)")
+    def place(name: str) -> str:
+        return f"get(places, int(array_position(names, '{name}')) - 1)"
+
+    places = (
+        f"if({_is_filled(name)}, coalesce({place(name)}, {place(field.header)}), NULL) AS {name}"
+        for name, field in _FIELDS.items()
+    )
+    return F.expr(f"struct({', '.join(places)})")
+
+
+def _or_default(field: Field) -> Column:
+    default = "NULL" if field.if_absent is None else f"'{field.if_absent}'"
+    return F.expr(f"coalesce({field.name}, if({_is_filled(field.name)}, {default}, NULL)) AS {field.name}")
 
 
 def _typed_record(feed: Feed) -> Column:
@@ -85,9 +91,6 @@ def _failed() -> Column:
 
 
 def _export_line() -> Column:
-    as_sent = F.expr(
-        """map_from_entries(transform(
-               array_distinct(header), name -> (name, get(_values, int(array_position(_names, name)) - 1))))"""
-    )
+    as_sent = F.expr("map_from_arrays(names, transform(places, place -> get(fields, place)))")
     forms = [*(feed.name for feed in FEEDS), as_sent]
     return F.coalesce(*(F.to_json(form, {"ignoreNullFields": "false"}) for form in forms))

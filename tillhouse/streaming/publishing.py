@@ -67,7 +67,7 @@ class KeyedTable:
         """The current rows. ``keys_wanted`` may drop whole keys early, before the newest rows are picked."""
         rows = keys_wanted(snapshot.read(self.name, self._stored_schema))
         if snapshot.write_count(self.name) > 1:
-            rows = last_per_key(rows, self.key, ["run_no"]).select(*rows.columns)
+            rows = last_per_key(rows, self.key, ["run_no"])
         return rows.where("deleted IS NOT TRUE").drop("run_no", "deleted")
 
     def upsert(self, run: Run, rows: DataFrame) -> None:
@@ -78,7 +78,7 @@ class KeyedTable:
         if run.write_count(self.name) < self.compact_after:
             run.append(self.name, changes)
         else:
-            newest = last_per_key(stored.unionByName(changes), self.key, ["run_no"]).select(*stored.columns)
+            newest = last_per_key(stored.unionByName(changes), self.key, ["run_no"])
             run.replace(self.name, newest.where("deleted IS NOT TRUE"))
 
     @property

@@ -171,6 +171,20 @@ LEFT JOIN (SELECT feed, batch_no, count(*) AS staged, max(loaded_at) AS last_loa
 USING (feed, batch_no)
 """
 
+DIM_DATE_LOAD = """
+WITH days AS (SELECT range::DATE AS date FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 DAY)),
+dim_date AS (
+    SELECT (row_number() OVER (ORDER BY date))::INTEGER AS date_key, date, year(date)::INTEGER AS year,
+           month(date)::INTEGER AS month, monthname(date) AS month_name, quarter(date)::INTEGER AS quarter,
+           day(date)::INTEGER AS day, (dayofweek(date) + 1)::INTEGER AS weekday, dayname(date) AS day_name,
+           (count(*) FILTER (dayofweek(date) = 0 OR dayofyear(date) = 1)
+                OVER (PARTITION BY year(date) ORDER BY date))::INTEGER AS week,
+           isodow(date) > 5 AS is_weekend
+    FROM days
+)
+SELECT d.*, count(sale_key) AS line_count FROM dim_date d LEFT JOIN dw_sales USING (date_key) GROUP BY ALL
+"""
+
 DIM_ORDER_STATUS_MERGE = f"""
 WITH {FEED_ROWS}
 SELECT status_key, c.status, count(load_id) AS order_rows
@@ -209,6 +223,12 @@ FACT_ORDERS_LOAD = f"WITH {WAREHOUSE_TABLES} FROM fact_orders"
 
 FACT_ORDER_LINES_LOAD = f"WITH {WAREHOUSE_TABLES} FROM fact_order_lines"
 
+WAITING_ORDER_LINES = f"""
+WITH {WAREHOUSE_TABLES}
+SELECT load_id, order_id, product_id, quantity, total_price AS line_total
+FROM first_sent_lines ANTI JOIN headers USING (order_id)
+"""
+
 FACT_BILLING_LOAD = f"""
 WITH {WAREHOUSE_TABLES}
 SELECT order_key AS billing_key, order_id, order_total AS billed_total, first_batch AS billed_batch FROM fact_orders

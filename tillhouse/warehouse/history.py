@@ -46,7 +46,7 @@ def load_history(run: Run, staged_customers: DataFrame) -> DataFrame:
     events = materialize(timeline(stored.where("is_current"), sendings, "customer_id", TRACKED))
     audit, _, _ = concurrently(
         run.spark,
-        lambda: run.append("history_audit", _outcomes_per_batch(events).join(marks.drop("feed"), "batch_no")),
+        lambda: run.append("history_audit", _outcomes_per_batch(events).join(marks, "batch_no")),
         lambda: _write_versions(run, stored, events),
         lambda: watermarks.store_marks(run, marks),
     )

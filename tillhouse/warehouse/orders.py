@@ -28,8 +28,9 @@ LINE_IDENTITY = ("order_id", "product_id", "quantity", "line_total")
 def order_sendings(staged: DataFrame) -> DataFrame:
     """One row per order and batch: its *header*, the last row whose date reads, else one with a null date."""
     dated = staged.select(*ARRIVAL, "order_id", "customer_id", as_date("order_date").alias("order_date"), "status")
-    last = last_per_key(dated, ["order_id", "batch_no"], [F.isnotnull("order_date"), *ARRIVAL])
-    return last.withColumn("status_key", status_key())
+    flagged = dated.withColumn("is_dated", F.isnotnull("order_date"))
+    last = last_per_key(flagged, ["order_id", "batch_no"], ["is_dated", *ARRIVAL])
+    return last.drop("is_dated", "load_id").withColumn("status_key", status_key())
 
 
 def headers_of(sendings: DataFrame) -> DataFrame:

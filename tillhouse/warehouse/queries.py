@@ -11,18 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
-from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, PRODUCTS
+from tillhouse.execution import materialize
+from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.model.statuses import status_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import all_keys, keys_for_unseen
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.unions import union_tagged
 from tillhouse.quality.validation import read_staged
-from tillhouse.sinks.store import Run, TableStore
+from tillhouse.sinks.store import TableStore
 from tillhouse.sources.tables import read_feeds, read_table
 from tillhouse.warehouse import dimensions, history, orders, sales, staging, watermarks
-from tillhouse.warehouse.opening import open_warehouse
+from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from, open_warehouse
 
 
 def staging_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,6 +32,14 @@ def staging_append(spark: SparkSession, data_dir: str, output_dir: str | None =
     return staging.delivery_counts(run, new_batches)
 
 
+def dim_date_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the calendar and count the sales facts of each day, which shows days that a load has missed."""
+    with TableStore(spark, output_dir).run() as run:
+        dimensions.load_calendar(run)
+    counts = read_table(spark, data_dir, "dw_sales").groupBy("date_key").agg(F.count("*").alias("line_count"))
+    return run.read("dim_date").join(counts, "date_key", "left").fillna({"line_count": 0})
+
+
 def dim_order_status_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Complete the catalogue of order statuses, and count the staged order rows that map to each."""
     with TableStore(spark, output_dir).run() as run:
@@ -110,6 +118,13 @@ def fact_order_lines_load(spark: SparkSession, data_dir: str, output_dir: str |
     return run.read("fact_order_lines")
 
 
+def waiting_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the orders and list the lines that are still waiting for a header, to be chased at the source."""
+    with TableStore(spark, output_dir).run() as run:
+        load_orders_from(run, data_dir)
+    return run.read("waiting_order_lines")
+
+
 def fact_billing_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the orders and bill each exactly once."""
     with TableStore(spark, output_dir).run() as run:
@@ -142,7 +157,8 @@ def latest_after_watermark(
 ) -> DataFrame:
     """Extract each customer's newest staged row after ``mark``, as it was sent."""
     recent = watermarks.rows_after(read_staged(spark, data_dir, CUSTOMERS), mark).drop("batch_no", "phone")
-    return last_per_key(recent, ["customer_id"], ["loaded_at", "load_id"], F.count("*").alias("rows_seen"))
+    newest = last_per_key(recent, ["customer_id"], ["loaded_at", "load_id"], F.count("*").alias("rows_seen"))
+    return newest.selectExpr("customer_id", "* EXCEPT (customer_id)")
 
 
 def advance_watermarks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,21 +176,3 @@ def advance_watermarks(spark: SparkSession, data_dir: str, output_dir: str | Non
             F.expr("sum(if(loaded_at > mark_before, 0, count)) AS rows_missed"),
         )
     )
-
-
-def load_sales_from(run: Run, data_dir: str) -> DataFrame:
-    """Load the dimensions and the sales facts from the feeds in ``data_dir``; return the added facts."""
-    customers, products, order_rows, lines = (read_staged(run.spark, data_dir, feed) for feed in FEEDS)
-    open_warehouse(run, data_dir)
-    keys, sendings = concurrently(
-        run.spark,
-        lambda: dimensions.load_dimensions(run, customers, products),
-        lambda: materialize(orders.order_sendings(order_rows)),
-    )
-    return sales.load_sales(run, lines, sendings, keys)
-
-
-def load_orders_from(run: Run, data_dir: str) -> None:
-    """Load the order and order line facts from the feeds in ``data_dir``."""
-    sendings, new_orders = orders.prepare_orders(run, read_staged(run.spark, data_dir, ORDERS))
-    orders.load_order_facts(run, sendings, new_orders, read_staged(run.spark, data_dir, ORDER_LINES))

@@ -83,7 +83,7 @@ def judge_comments(checked: DataFrame) -> DataFrame:
         "received_at AS loaded_at",
         "failed",
         "too_long",
-        "if(failed = '' AND too_long = '', NULL, raw) AS raw",
+        "raw",
     )
 
 
