@@ -17,7 +17,7 @@ from tillhouse.model.feeds import FEEDS, ORDER_LINES, Feed
 from tillhouse.normalized import load as normalized
 from tillhouse.operators.unions import union_all, union_tagged
 from tillhouse.plans import api_ingest, csv_ingest, database_extract, warehouse_load
-from tillhouse.plans.failures import unless_failing
+from tillhouse.plans.failures import SOURCE_FAILURES, unless_failing
 from tillhouse.quality.audits import row_totals, table_totals
 from tillhouse.sinks.exports import export_json, has_export, read_export
 from tillhouse.sinks.store import Run, TableStore
@@ -82,6 +82,11 @@ class Outputs:
             ]
         )
 
+    def source_failures(self) -> DataFrame:
+        """The sources and queries that failed in any run so far, with their errors."""
+        schema = "source string, failed_at timestamp_ntz, error string"
+        return union_all(store.read(SOURCE_FAILURES, schema) for store in (self.warehouse, self.exports))
+
     def row_outcomes(self) -> DataFrame:
         """What became of the feed rows at each ``step`` of all runs so far, counted by ``feed`` and ``outcome``."""
 

@@ -27,6 +27,45 @@ WITH {WAREHOUSE_TABLES}, {STORE_TABLES}, {API_RECORDS}, api_export AS (FROM api_
 UNION ALL {totals_of("history_versions", name="dim_customer_history")} UNION ALL {totals_of("api_export")}
 """
 
+
+def _feed_outcomes(feed: str, rows: str) -> str:
+    return f"""
+    SELECT 'staging' AS step, '{feed}' AS feed,
+           CASE WHEN failed <> '' THEN 'invalid'
+                WHEN load_id IN (SELECT load_id FROM staged_{rows}) THEN 'staged' ELSE 'too_long' END AS outcome
+    FROM checked_{rows}
+    UNION ALL
+    SELECT 'normalized', '{feed}', if(reason IS NULL, 'inserted', if(reason = 'duplicate', 'skipped', 'refused'))
+    FROM offered_{rows}"""
+
+
+LOAD_METRICS = f"""
+WITH {WAREHOUSE_TABLES}, {STORE_TABLES},
+outcomes AS (
+    {_feed_outcomes("customer_feed", "customers")} UNION ALL {_feed_outcomes("product_feed", "products")}
+    UNION ALL {_feed_outcomes("order_feed", "orders")} UNION ALL {_feed_outcomes("order_line_feed", "lines")}
+    UNION ALL SELECT 'sales', 'order_line_feed', coalesce(reason, 'inserted') FROM judged_lines
+    UNION ALL
+    SELECT 'history', 'customer_feed', if(before IS NULL, 'inserted', if(before = tracked, 'skipped', 'updated'))
+    FROM history_candidates
+)
+SELECT *, count(*) AS row_count FROM outcomes GROUP BY ALL
+"""
+
+# A load leaves no violations, so only the numbers of checked rows have to be worked out.
+WAREHOUSE_KEY_CHECK = f"""
+SELECT table_name, unnest(column_names) AS column_name, rule, row_count, 0::BIGINT AS violations
+FROM ({WAREHOUSE_LOAD}) JOIN (VALUES
+    ('dim_date', 'unique', ['date_key']), ('dim_order_status', 'unique', ['status_key']),
+    ('dim_category', 'unique', ['category_key']), ('dim_customer', 'unique', ['customer_key']),
+    ('dim_product', 'unique', ['product_key']), ('fact_sales', 'unique', ['sale_key']),
+    ('fact_orders', 'unique', ['order_key']), ('fact_billing', 'unique', ['billing_key']),
+    ('fact_sales', 'parent', ['date_key', 'category_key', 'customer_key', 'product_key']),
+    ('fact_orders', 'parent', ['status_key']), ('fact_order_lines', 'parent', ['order_key']),
+    ('fact_billing', 'parent', ['order_key'])
+) rules (table_name, rule, column_names) USING (table_name)
+"""
+
 BILLING_RECONCILIATION = f"""
 WITH {WAREHOUSE_TABLES}
 SELECT order_id, status_key, order_total AS billed_total, {money("l.total")} AS lines_total,

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, PRODUCTS, Feed
 from tillhouse.sinks.store import Run, TableStore
 from tillhouse.warehouse import staging
-from tillhouse.warehouse.dimensions import load_dimensions
+from tillhouse.warehouse.dimensions import load_dimensions, load_fixed_dimensions
 from tillhouse.warehouse.orders import load_billing, load_order_facts, prepare_orders
 from tillhouse.warehouse.sales import load_sales
 
@@ -80,6 +80,8 @@ def load_pending(store: TableStore, batches_per_run: int | None = None) -> None:
     By default they form a single run, which is cheapest. Smaller runs lose less work when one fails. A failed
     run raises its error and publishes nothing: its batches stay pending, and the next start takes them up.
     """
+    with store.run() as run:
+        load_fixed_dimensions(run)
     while pending := staging.pending_batches(store.published()):
         with store.run() as run:
             load_batches(run, pending[:batches_per_run])

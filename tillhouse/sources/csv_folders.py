@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
@@ -22,10 +22,6 @@ from tillhouse.sources.csv_files import FILE_COLUMNS, IS_CSV, RECORDS_PER_PIECE,
 
 LARGE_FILE_BYTES = 32 * 2**20
 
-_IN_FILE = Window.partitionBy("file_id").orderBy("run")
-_EARLIER_IN_FILE = _IN_FILE.rowsBetween(Window.unboundedPreceding, -1)
-_WHOLE_FILE = Window.partitionBy("file_id")
-
 
 def scan_folders(
     spark: SparkSession,
@@ -84,17 +80,18 @@ def _settled_cuts(probes: DataFrame) -> DataFrame:
     A run either ends the same way however it starts, or keeps its starting state, or flips it. So a run ends
     inside quotes if the last run of the first kind did, inverted by every flip since.
     """
-    flipped = F.count_if(F.expr("open_if_closed AND NOT open_if_open")).over(_IN_FILE) % 2 == 1
+    flipped = F.count_if(F.expr("open_if_closed AND NOT open_if_open")).over(_runs_up_to(0)) % 2 == 1
     settled = F.last(F.expr("if(open_if_closed = open_if_open, open_if_closed <> flipped, NULL)"), ignorenulls=True)
-    ends_open = F.coalesce(settled.over(_IN_FILE), F.lit(False)) != F.col("flipped")
+    ends_open = F.coalesce(settled.over(_runs_up_to(0)), F.lit(False)) != F.col("flipped")
+    whole_file = Window.partitionBy("file_id")
     return (
         probes.withColumn("flipped", flipped)
         .withColumn("ends_open", ends_open)
-        .withColumn("rest", F.when(F.lag("ends_open").over(_IN_FILE), F.col("rest_if_open")).otherwise(0))
+        .withColumn("rest", F.when(F.last("ends_open").over(_runs_up_to(-1)), F.col("rest_if_open")).otherwise(0))
         .select(
             *("file_id", "run", "rest"),
-            F.max(F.expr("if(rest < characters, run, NULL)")).over(_EARLIER_IN_FILE).alias("owner"),
-            F.when(F.bool_and("is_utf8").over(_WHOLE_FILE), "read").otherwise("unreadable").alias("file_state"),
+            F.max(F.expr("if(rest < characters, run, NULL)")).over(_runs_up_to(-1)).alias("owner"),
+            F.when(F.bool_and("is_utf8").over(whole_file), "read").otherwise("unreadable").alias("file_state"),
         )
     )
 
@@ -103,9 +100,14 @@ def _numbered(runs: DataFrame) -> DataFrame:
     """Cut runs of whole records into pieces, numbering on from the runs before and sharing the file's header."""
     cut = runs.select(*FILE_COLUMNS, "run", csv_text.split_records("text").alias("records"))
     cut = materialize(cut.selectExpr("*", "size(records) AS count", "get(records, 0) AS first_record"))
-    before = F.coalesce(F.sum("count").over(_EARLIER_IN_FILE), F.lit(0)).cast("int")
+    before = F.coalesce(F.sum("count").over(_runs_up_to(-1)), F.lit(0)).cast("int")
     numbered = cut.join(cut.select("file_id", "run", before.alias("first_record_no")), ["file_id", "run"])
     headers = numbered.where("first_record_no = 0 AND count > 0").select(
         "file_id", csv_text.split_fields(F.col("first_record")).alias("header")
     )
     return lookup(numbered, headers, ["file_id"]).select(*FILE_COLUMNS, "header", "first_record_no", "records")
+
+
+def _runs_up_to(offset: int) -> WindowSpec:
+    """A file's runs up to this one or the one before. Such windows see a few numbers per run, never its text."""
+    return Window.partitionBy("file_id").orderBy("run").rowsBetween(Window.unboundedPreceding, offset)

@@ -65,6 +65,11 @@ def load_statuses(run: Run) -> None:
     run.append("dim_order_status", lacking)
 
 
+def load_fixed_dimensions(run: Run) -> None:
+    """Complete the two dimensions that do not depend on any delivery."""
+    concurrently(run.spark, lambda: load_calendar(run), lambda: load_statuses(run))
+
+
 def offered_categories(staged_products: DataFrame) -> DataFrame:
     """The cleansed category of every staged product row that has one, even of a row that is replaced later."""
     return staged_products.select(folded("category").alias("category"), *ARRIVAL).where("category <> ''")
@@ -110,13 +115,12 @@ def load_products(run: Run, staged: DataFrame) -> DataFrame:
 
 def load_dimensions(run: Run, customers: DataFrame, products: DataFrame) -> DimensionKeys:
     """Load the calendar, the statuses, the categories, the customers and the products, side by side."""
-    *keys, _, _ = concurrently(
+    *keys, _ = concurrently(
         run.spark,
         lambda: load_categories(run, products),
         lambda: load_customers(run, customers),
         lambda: load_products(run, products),
-        lambda: load_calendar(run),
-        lambda: load_statuses(run),
+        lambda: load_fixed_dimensions(run),
     )
     return DimensionKeys(*keys)
 
