@@ -12,7 +12,7 @@ import pytest
 from tests.support.comparing import rows_of
 from tests.support.tables import frame
 from tillhouse.model.schemas import API_RESPONSES
-from tillhouse.plans.api_ingest import ingest_responses
+from tillhouse.plans.api_ingest import ingest_records, read_responses
 from tillhouse.sinks.exports import read_export
 from tillhouse.sources import api, http
 from tillhouse.warehouse import staging
@@ -101,7 +101,7 @@ def test_ingest_exports_quarantines_and_stages(spark, store):
         tags='[{"tag": "x"}]',
     )
     with store.run() as run:
-        ingest_responses(run, run, responses, batch_no=4)
+        ingest_records(run, run, read_responses(responses), batch_no=4)
     exported = {name: json.loads(line) for line, name in rows_of(read_export(run, "api"))}
     assert exported["api__users"] == user | {"phone": None, "website": None}
     assert exported["api__tags"] == {"tag": "x"}

@@ -11,7 +11,8 @@ from tests.support.tables import write_part, write_tables
 from tillhouse.execution import concurrently
 from tillhouse.model.feeds import FEEDS
 from tillhouse.plans import warehouse_load
-from tillhouse.plans.etl import Sources, run_etl
+from tillhouse.plans.etl import run_etl
+from tillhouse.plans.extraction import Sources
 from tillhouse.quality.audits import key_violations
 from tillhouse.warehouse.sales import with_dimension_values
 

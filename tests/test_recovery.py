@@ -3,13 +3,17 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tillhouse.model.feeds import ORDERS, PRODUCTS
 from tillhouse.plans import expected_sql, warehouse_load
-from tillhouse.plans.etl import Outputs, Sources, run_etl
+from tillhouse.plans.etl import run_etl
+from tillhouse.plans.extraction import Sources
+from tillhouse.plans.outputs import Outputs
 from tillhouse.sinks.exports import read_export
 from tillhouse.sources.database import NamedQuery, embedded_database
+from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import staging
 
 
@@ -61,3 +65,21 @@ def test_failing_sources_are_recorded_and_count_as_empty(spark, small_dir, tmp_p
     assert counts["dim_product"] == counts["fact_orders"] == counts["fact_sales"] == 0
     summary = read_export(outputs.exports.published(), "summary")
     assert rows_of(summary, "sql_records", "api_records") == [(2, counts["api_export"])]
+
+
+def test_feeds_and_files_cannot_share_a_warehouse(spark, small_dir):
+    with pytest.raises(ValueError, match="either feeds or CSV files"):
+        run_etl(spark, replace(Sources.in_folder(spark, small_dir), csv_pieces=lambda: spark.range(0)))
+
+
+def test_a_task_that_dies_after_reading_stages_nothing_twice(spark, small_dir, store):
+    def die_at_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    raw = read_table(spark, small_dir, ORDERS.name)
+    with store.run() as run:
+        staging.stage_feed(run, ORDERS, raw.repartition(3).mapInArrow(die_at_the_first_attempt, raw.schema))
+    written = store.read("staging_order_feed").select("load_id").union(store.read("quarantine_order_feed").select("load_id"))
+    assert rows_of(written) == rows_of(raw, "load_id")

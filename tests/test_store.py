@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import rows_of
 from tillhouse.execution import concurrently, materialize, shared_folder
+from tillhouse.sinks.exports import export_json, read_export
+from tillhouse.sinks.housekeeping import unused_folders
 from tillhouse.sinks.store import TableStore
 
 
@@ -65,6 +67,21 @@ def test_one_pass_fills_several_tables(spark, store):
     assert [rows_of(store.read(name)) for name in tables] == [[(0,), (1,), (2,)], [(0, 3)], []]
 
 
+def test_unused_folders_are_exactly_those_that_no_reader_opens(spark, store):
+    for _ in range(2):
+        with store.run() as run:
+            run.replace("a", numbers(spark, 3))
+            run.drop_partitions("b", [1])
+            run.append("b", numbers(spark, 3), "part")
+            export_json(run, "c", numbers(spark, 3))
+    published = store.published()
+    tables = (published.read("a"), published.read("b"), read_export(published, "c"))
+    opened = {Path(file.removeprefix("file://")).parent for table in tables for file in table.inputFiles()}
+    unused = {file.parent for folder in unused_folders(store) for file in Path(folder).glob("**/part-*")}
+    assert len(unused) == 3
+    assert unused == {file.parent for file in Path(store.root).glob("**/part-*")} - opened
+
+
 def test_mistakes_are_named(spark, store):
     with pytest.raises(ValueError, match="has the columns"), store.run() as run:
         run.append("a", numbers(spark, 1))

@@ -9,7 +9,7 @@ import pytest
 from tests.support.comparing import rows_of
 from tillhouse.cli import main
 from tillhouse.model.calendar import Calendar
-from tillhouse.plans.etl import Outputs
+from tillhouse.plans.outputs import Outputs
 from tillhouse.reports import dashboard
 from tillhouse.reports.star import OneChoice, Star
 from tillhouse.sinks.exports import read_export
@@ -123,11 +123,11 @@ def test_second_delivery(loaded):
     assert rows_of(read_export(outputs.exports.published(), "summary")) == [(7, 0, 0, 7)]
 
 
-def test_reports_and_tables_from_the_command_line(loaded, capsys):
+def test_reports_and_sql_from_the_command_line(loaded, capsys):
     root = loaded[0].warehouse.root
     main(["report", "sales_by_category", root, "--year", "2024", "--category", "TOYS"])
     assert "|TOYS    |2         |5    |25.00  |" in capsys.readouterr().out
-    main(["table", root, "quarantine_csv_records"])
+    main(["sql", root, "SELECT failed FROM quarantine_csv_records WHERE file_name = 'customers.csv'"])
     assert "first_name" in capsys.readouterr().out
 
 

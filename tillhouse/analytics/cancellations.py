@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +39,15 @@ def cancellation_risk(sales: DataFrame, held_out_days: int = 180) -> DataFrame:
     if cancelled in (0, known):
         return orders.where("NOT known").select(*reported, F.lit(overall_rate).alias("risk"))
 
-    examples = materialize(_with_features(orders, overall_rate)).withColumn("features", array_to_vector("features"))
-    training = examples.where("known").selectExpr("features", "double(cancelled) AS label")
+    examples = materialize(_with_features(orders, overall_rate))
+    training = examples.where("known").select(
+        array_to_vector("features").alias("features"), F.expr("double(cancelled) AS label")
+    )
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
-    scored = model.transform(examples.where("NOT known"))
-    return scored.select(*reported, vector_to_array("probability")[1].alias("risk"))
+    # Rounded, so that the order in which Spark happened to add does not show in the risks.
+    terms = (f"{weight:.4f}D * features[{place}]" for place, weight in enumerate(model.coefficients))
+    log_odds = " + ".join([f"{model.intercept:.4f}D", *terms])
+    return examples.where("NOT known").selectExpr(*reported, f"1 / (1 + exp(-({log_odds}))) AS risk")
 
 
 def _with_features(orders: DataFrame, overall_rate: float) -> DataFrame:

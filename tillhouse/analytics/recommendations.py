@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.keys import highest_key
 from tillhouse.operators.ranking import top_per_group, with_rank
 
@@ -42,7 +42,7 @@ def recommend_products(sales: DataFrame, count: int = 10, held_out_days: int = 0
         )
     )
     bought = lookup(purchases.select("customer_key", "product_key"), shelved, ["product_key"], "inner")
-    offers = lookup(_free_places(bought, shelves, count), shelved, ["place"], "inner")
+    offers = lookup(_free_places(bought, broadcast_if_small(shelves), count), shelved, ["place"], "inner")
     scored = offers.selectExpr("customer_key", "product_key", "appeal * taste AS score")
 
     # A product may be offered from both of its shelves; the higher score is then the one that knows its category.

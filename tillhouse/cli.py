@@ -16,6 +16,7 @@ from tillhouse.reports.dashboard import REPORTS, refresh_dashboard
 from tillhouse.reports.star import OneChoice, Star
 from tillhouse.session import build_session
 from tillhouse.settings import etl_arguments, read_settings
+from tillhouse.sinks.housekeeping import unused_folders
 from tillhouse.sinks.store import TableStore
 
 # How a job's parameter is read from the command line, by its type.
@@ -93,15 +94,23 @@ def _dashboard(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFr
     return refresh
 
 
-def _table(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
-    return lambda spark: TableStore(spark, arguments.store).read(arguments.table)
+def _sql(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
+    def query(spark: SparkSession) -> DataFrame:
+        TableStore(spark, arguments.store).published().create_views()
+        return spark.sql(arguments.query)
+
+    return query
+
+
+def _unused(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
+    return lambda spark: spark.createDataFrame(zip(unused_folders(TableStore(spark, arguments.store))), "folder string")
 
 
 def _star(spark: SparkSession, warehouse: str) -> Star:
     return Star.published(TableStore(spark, warehouse).published())
 
 
-_ACTIONS = {"run": _job, "etl": _etl, "report": _report, "dashboard": _dashboard, "table": _table}
+_ACTIONS = {"run": _job, "etl": _etl, "report": _report, "dashboard": _dashboard, "sql": _sql, "unused": _unused}
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -141,7 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("warehouse")
     dashboard.add_argument("output_dir")
 
-    table = commands.add_parser("table", parents=[common], help="show a published table, such as a quarantine")
-    table.add_argument("store")
-    table.add_argument("table")
+    sql = commands.add_parser("sql", parents=[common], help="run Spark SQL over the published tables of a store")
+    sql.add_argument("store")
+    sql.add_argument("query")
+
+    unused = commands.add_parser("unused", parents=[common], help="list the folders that a store no longer needs")
+    unused.add_argument("store")
     return parser

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_integer
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 
 def array_elements(body: Column | str) -> Column:

@@ -17,7 +17,7 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import PRICE, price_per_unit
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed, fits
-from tillhouse.operators.joins import id_block_filter, lookup
+from tillhouse.operators.joins import broadcast_if_small, id_block_filter, lookup
 from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import first_per_key
 from tillhouse.operators.rules import Rules, all_of, first_broken_rule
@@ -93,7 +93,8 @@ class NormalizedLoad:
     def __init__(self, run: Run, valid: Mapping[Feed, DataFrame]):
         self._run = run
         self._valid = valid
-        self._outcomes: dict[str, DataFrame] = {}
+        self._inserted: dict[str, DataFrame] = {}
+        self._left_out: dict[str, DataFrame] = {}
 
     def customers(self) -> DataFrame:
         rows = self._valid[CUSTOMERS].fillna({"segment": DEFAULT_SEGMENT})
@@ -129,17 +130,14 @@ class NormalizedLoad:
     def everything(self) -> None:
         """Load all five tables, list the other valid rows in ``store_refusals``, and count in ``store_audit``."""
         self.order_lines()
-        outcomes = materialize(union_tagged(self._outcomes, "feed"))
+        refusals = self._run.append("store_refusals", union_tagged(self._left_out, "feed"))
+        outcomes = union_all([refusals, union_tagged(self._inserted, "feed")])
         counts = outcomes.groupBy("feed", "batch_no").agg(
             F.expr("count_if(reason IS NULL) AS inserted"),
             F.expr("count_if(reason = 'duplicate') AS skipped"),
             F.expr("count_if(reason <> 'duplicate') AS refused"),
         )
-        concurrently(
-            self._run.spark,
-            lambda: self._run.append("store_refusals", outcomes.where("reason IS NOT NULL")),
-            lambda: self._run.append("store_audit", counts),
-        )
+        self._run.append("store_audit", counts)
 
     def _insert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append each unseen key's first acceptable row. Return all keys, new ones with their ``first_batch``."""
@@ -151,10 +149,9 @@ class NormalizedLoad:
         unseen = first_per_key(acceptable, key, ARRIVAL).join(nearby, key, "left_anti")
         inserted = self._run.append(table.name, unseen.select(*stored.columns))
 
-        winners = inserted.selectExpr("load_id", "batch_no", "true AS inserted")
-        self._outcomes[table.feed.name] = judged.join(winners, ["load_id", "batch_no"], "left").selectExpr(
-            "load_id", "batch_no", "if(inserted, NULL, coalesce(reason, 'duplicate')) AS reason"
-        )
+        winners = self._inserted[table.feed.name] = inserted.select("load_id", "batch_no")
+        others = judged.join(winners, winners.columns, "left_anti").fillna({"reason": "duplicate"})
+        self._left_out[table.feed.name] = others.select("load_id", "batch_no", "reason")
         return union_all([inserted.selectExpr(*key, "batch_no AS first_batch"), stored.select(*key)])
 
 
@@ -168,7 +165,7 @@ def update_normalized_store(store: TableStore, staged: Snapshot) -> None:
 
 
 def _ids_by_name(categories: DataFrame) -> DataFrame:
-    return categories.selectExpr("upper(category) AS name", "category_id")
+    return broadcast_if_small(categories.selectExpr("upper(category) AS name", "category_id"))
 
 
 def _with_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:

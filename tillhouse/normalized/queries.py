@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.normalized.load import TABLE_AMOUNTS, NormalizedLoad, update_normalized_store
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.quality.audits import table_totals
 from tillhouse.quality.validation import read_valid
 from tillhouse.sinks.store import Run, TableStore
@@ -40,7 +40,8 @@ def store_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store each unseen product as first acceptably sent, tied to its category."""
     with TableStore(spark, output_dir).run() as run:
         _load_of(run, data_dir, PRODUCTS).products()
-    return lookup(run.read("store_products"), run.read("store_categories").drop("created_at"), ["category_id"]).select(
+    categories = broadcast_if_small(run.read("store_categories").drop("created_at"))
+    return lookup(run.read("store_products"), categories, ["category_id"]).select(
         *("product_id", "product_name", "category_id", "category", "price", "stock"),
         *("product_state", "created_at", "batch_no"),
     )

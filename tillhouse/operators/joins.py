@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
+from tillhouse.operators.unions import union_all
 
 # Ids that differ only in their lowest twelve bits lie in one block.
 _BLOCK_BITS = 12
+_BROADCAST_BYTES = 4 * 2**20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if its files are small enough; otherwise leave it to be shuffled.
+
+    This is for tables with a row per category or batch, on whose few keys facts should never be shuffled.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= _BROADCAST_BYTES else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
@@ -29,6 +40,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
+def flag_resends(rows: DataFrame, held: DataFrame, keys: Sequence[str], loadable: str = "true") -> DataFrame:
+    """Add ``is_resend``: whether a row's key is in ``held`` or in a ``loadable`` row of an earlier batch.
+
+    This is what makes a reload harmless. Repeats within one batch are no resends. Keys are summarised
+    before the shuffle, and only the few that recur are joined back.
+    """
+    mentions = union_all([rows.where(loadable).select(*keys, "batch_no"), held.select(*keys)])
+    summaries = mentions.groupBy(*keys).agg(
+        F.expr("any(batch_no IS NULL) AS _held"), F.expr("min(batch_no) AS _first"), F.expr("max(batch_no) AS _last")
+    )
+    recurring = summaries.where("_first < _last OR (_held AND _first IS NOT NULL)").drop("_last")
+    is_resend = F.expr("(_held OR batch_no > _first) IS TRUE")
+    return lookup(rows, recurring, keys).withColumn("is_resend", is_resend).drop("_held", "_first")
+
+
 def id_block_filter(batch: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
     """A filter for large stored tables that keeps the rows whose id lies in a block that ``batch`` touches.
 

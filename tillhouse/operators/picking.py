@@ -22,16 +22,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
     return _pick(F.max, rows, keys, order, extra)
 
 
-def first_batch_per_new_key(offered: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are offered but not held yet, each with the lowest ``batch_no`` that offers it.
-
-    Joining this back on the keys and the batch tells new rows from resends, which makes a reload harmless.
-    """
-    both = offered.select(*keys, "batch_no").unionByName(held.select(*keys), allowMissingColumns=True)
-    earliest = both.groupBy(*keys).agg(F.min("batch_no").alias("batch_no"), F.expr("any(batch_no IS NULL) AS held"))
-    return earliest.where("NOT held").drop("held")
-
-
 def _pick(
     choose: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column]
 ) -> DataFrame:

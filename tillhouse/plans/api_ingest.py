@@ -17,16 +17,18 @@ from tillhouse.warehouse import staging
 EXPORT = "api"
 
 
-def ingest_responses(
-    run: Run, exports: Run, responses: DataFrame, batch_no: int, policy: RetryPolicy = RetryPolicy()
-) -> DataFrame:
-    """Unpack and check every answer once, and write all that follows from it. Returns the counts per endpoint.
+def read_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """Unpack and check every answer once, and store the result for ``ingest_records``."""
+    checked = api.checked_records(api.unpacked_records(responses, policy))
+    return materialize(checked.withColumn("line", api.export_line()))
+
+
+def ingest_records(run: Run, exports: Run, rows: DataFrame, batch_no: int) -> DataFrame:
+    """Write all that follows from the ``rows`` of ``read_responses``, and return the counts per endpoint.
 
     ``run`` gains ``api_request_log``, ``quarantine_api_records`` and the comments, staged as ``batch_no``.
     ``exports``, which may be the same run, gets the valid records as JSON, one output per endpoint.
     """
-    checked = api.checked_records(api.unpacked_records(responses, policy))
-    rows = materialize(checked.withColumn("line", api.export_line()))
     records = rows.where("record_no IS NOT NULL")
     is_comment = F.col("endpoint") == api.COMMENTS.path
     rejected = records.where(~is_comment).where("failed <> ''")

@@ -17,6 +17,7 @@ from tillhouse.sinks.store import Run
 from tillhouse.sources.routing import routed_records
 from tillhouse.warehouse import staging
 
+DELIVERIES = "csv_deliveries"
 QUARANTINE = "quarantine_csv_records"
 _QUARANTINE_COLUMNS = ("file_id", "file_name", "record_no", "failed", "too_long", "raw")
 _REFUSED = "outcome IN ('invalid', 'too_long')"
@@ -83,7 +84,7 @@ def deliver_files(run: Run, routed: DataFrame, batch_no: int, run_time: datetime
     )
     delivered, _, _ = concurrently(
         run.spark,
-        lambda: run.append("csv_deliveries", accounts),
+        lambda: run.append(DELIVERIES, accounts),
         lambda: run.append(QUARANTINE, routed.where(_REFUSED).select(*_QUARANTINE_COLUMNS)),
         lambda: staging.stage_feeds(run, {feed: rows.where(F.col("route") == feed.route) for feed in FEEDS}),
     )

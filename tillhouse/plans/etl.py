@@ -2,115 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tillhouse.execution import concurrently, materialize, scratch_folder
+from tillhouse.execution import concurrently
 from tillhouse.functions.dates import utc_now
 from tillhouse.model.calendar import Calendar
-from tillhouse.model.feeds import FEEDS, ORDER_LINES, Feed
-from tillhouse.normalized import load as normalized
-from tillhouse.operators.unions import union_all, union_tagged
-from tillhouse.plans import api_ingest, csv_ingest, database_extract, warehouse_load
-from tillhouse.plans.failures import SOURCE_FAILURES, unless_failing
-from tillhouse.quality.audits import row_totals, table_totals
-from tillhouse.sinks.exports import export_json, has_export, read_export
-from tillhouse.sinks.store import Run, TableStore
-from tillhouse.sources.database import Database, NamedQuery
-from tillhouse.sources.http import RetryPolicy
-from tillhouse.sources.routing import routed_records
-from tillhouse.sources.tables import empty_table, read_table
+from tillhouse.normalized.load import update_normalized_store
+from tillhouse.plans.extraction import Extraction, Sources
+from tillhouse.plans.outputs import Outputs
+from tillhouse.plans.warehouse_load import load_pending
 from tillhouse.warehouse import staging
 from tillhouse.warehouse.dimensions import load_calendar
-from tillhouse.warehouse.history import HISTORY, update_history
 from tillhouse.warehouse.from_folder import open_warehouse
-
-# A source is opened only when the run needs it, so that a failure to open it can be recorded like any other.
-Source = Callable[[], DataFrame]
-
-SOURCE_KINDS = ("csv", "sql", "api")
-
-
-@dataclass(frozen=True)
-class Sources:
-    """What a run reads; every part is optional.
-
-    ``feeds`` give raw rows that carry their own batch numbers. ``csv_pieces`` gives scanned CSV files, which
-    become one further batch. The answers of the web service and the database's queries go with the last batch.
-    """
-
-    feeds: Mapping[Feed, Source] = field(default_factory=dict)
-    csv_pieces: Source | None = None
-    api_responses: Source | None = None
-    retry_policy: RetryPolicy = RetryPolicy()
-    database: Database | None = None
-    queries: Sequence[NamedQuery] = ()
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
-        """The four feeds and the recorded answers of the web service, as tables in ``data_dir``."""
-        table = partial(partial, read_table, spark, data_dir)
-        return cls({feed: table(feed.name) for feed in FEEDS}, api_responses=table("api_responses"))
-
-
-class Outputs:
-    """The four stores in an output folder. Each is published on its own and knows which batches it has."""
-
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        root = output_dir or scratch_folder(spark, "etl")
-        self.exports = TableStore(spark, f"{root}/exports")
-        self.normalized = TableStore(spark, f"{root}/normalized")
-        self.warehouse = TableStore(spark, f"{root}/warehouse")
-        self.history = TableStore(spark, f"{root}/history")
-
-    def totals(self) -> DataFrame:
-        """The row count and amount of every loaded table, and the number of exported API records."""
-        exports = self.exports.published()
-        exported = has_export(exports, api_ingest.EXPORT)
-        api_records = read_export(exports, api_ingest.EXPORT) if exported else exports.spark.range(0)
-        return union_all(
-            [
-                table_totals(self.normalized.published(), normalized.TABLE_AMOUNTS),
-                table_totals(self.warehouse.published(), warehouse_load.TABLE_AMOUNTS),
-                table_totals(self.history.published(), {HISTORY: None}),
-                union_tagged({"api_export": row_totals(api_records)}, "table_name"),
-            ]
-        )
-
-    def source_failures(self) -> DataFrame:
-        """The sources and queries that failed in any run so far, with their errors."""
-        schema = "source string, failed_at timestamp_ntz, error string"
-        return union_all(store.read(SOURCE_FAILURES, schema) for store in (self.warehouse, self.exports))
-
-    def row_outcomes(self) -> DataFrame:
-        """What became of the feed rows at each ``step`` of all runs so far, counted by ``feed`` and ``outcome``."""
-
-        def counted(store: TableStore, table: str, **outcomes: str) -> DataFrame:
-            audit = store.read(table, "feed string, " + ", ".join(f"{name} bigint" for name in outcomes.values()))
-            pairs = ", ".join(f"'{outcome}', {name}" for outcome, name in outcomes.items())
-            return audit.selectExpr("feed", f"stack({len(outcomes)}, {pairs}) AS (outcome, row_count)")
-
-        loaded = self.warehouse.read("fact_sales", "batch_no int").where("batch_no IS NOT NULL")
-        lines = union_all([loaded.select("batch_no"), self.warehouse.read("sales_rejects", "reason string")])
-        steps = {
-            "staging": counted(
-                self.warehouse, "staging_audit", staged="rows_staged", invalid="rows_invalid", too_long="rows_too_long"
-            ),
-            "normalized": counted(
-                self.normalized, "store_audit", inserted="inserted", skipped="skipped", refused="refused"
-            ),
-            "history": counted(self.history, "history_audit", inserted="inserted", updated="updated", skipped="skipped"),
-            "sales": lines.selectExpr(
-                f"'{ORDER_LINES.name}' AS feed", "coalesce(reason, 'inserted') AS outcome", "1L AS row_count"
-            ),
-        }
-        outcomes = union_tagged(steps, "step").groupBy("step", "feed", "outcome")
-        return outcomes.agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
+from tillhouse.warehouse.history import update_history
 
 
 def run_etl(
@@ -135,84 +41,15 @@ def run_etl(
             open_warehouse(run, opening_dir)
         if calendar:
             load_calendar(run, calendar)
-        _Extraction(run, exports, sources, run_time).extract()
+        Extraction(run, exports, sources, run_time).extract()
 
     staged = outputs.warehouse.published()
     concurrently(
         spark,
-        lambda: normalized.update_normalized_store(outputs.normalized, staged),
-        lambda: warehouse_load.load_pending(outputs.warehouse, batches_per_run),
+        lambda: update_normalized_store(outputs.normalized, staged),
+        lambda: load_pending(outputs.warehouse, batches_per_run),
         lambda: update_history(outputs.history, staged),
     )
     with outputs.warehouse.run() as run:
         staging.purge(run, run_time)
     return outputs
-
-
-def export_summary(run: Run, valid_records: Mapping[str, Sequence[DataFrame]]) -> None:
-    """Replace the export ``summary``: one row that counts the valid records of each kind of source, and of all."""
-    tagged = [table.selectExpr(f"'{kind}' AS kind") for kind, tables in valid_records.items() for table in tables]
-    counts = [f"count_if(kind = '{kind}') AS {kind}_records" for kind in SOURCE_KINDS]
-    records = union_all([empty_table(run.spark, "kind string"), *tagged])
-    export_json(run, "summary", records.selectExpr(*counts, "count(*) AS total_records"))
-
-
-@dataclass(frozen=True)
-class _Extraction:
-    """The first half of a run: every source is validated, staged into ``run`` and exported into ``exports``."""
-
-    run: Run
-    exports: Run
-    sources: Sources
-    run_time: datetime
-
-    def extract(self) -> None:
-        spark, feeds = self.run.spark, self.sources.feeds
-        staged = concurrently(spark, *(self._guarded(feed.name, self._stage_feed, feed) for feed in feeds))
-        new_batches = {feed: batches for feed, batches in zip(feeds, staged) if batches}
-        from_files = self._guarded("csv_files", self._deliver_files)() if self.sources.csv_pieces else None
-
-        from_feeds, from_api, from_database = concurrently(
-            spark,
-            lambda: self._export_feeds(new_batches),
-            self._guarded("api_responses", self._ingest_answers),
-            lambda: self._extract_queries() if new_batches or from_files or not feeds else [],
-        )
-        valid_records = {"csv": from_feeds + (from_files or []), "sql": from_database, "api": from_api or []}
-        if any(valid_records.values()) or not has_export(self.exports, "summary"):
-            export_summary(self.exports, valid_records)
-
-    def _guarded(self, source: str, step: Callable, *arguments: object) -> Callable:
-        return partial(unless_failing, self.run, source, self.run_time, partial(step, *arguments))
-
-    def _stage_feed(self, feed: Feed) -> list[int]:
-        return staging.stage_feed(self.run, feed, self.sources.feeds[feed]())
-
-    def _export_feeds(self, new_batches: Mapping[Feed, list[int]]) -> list[DataFrame]:
-        valid = {feed.name: staging.valid_batches(self.run, feed, batches) for feed, batches in new_batches.items()}
-        if valid:
-            concurrently(
-                self.run.spark,
-                lambda: self.run.append("staging_audit", staging.delivery_counts(self.run, new_batches)),
-                *(partial(export_json, self.exports, name, rows) for name, rows in valid.items()),
-            )
-        return list(valid.values())
-
-    def _deliver_files(self) -> list[DataFrame]:
-        routed = materialize(routed_records(self.sources.csv_pieces()))
-        csv_ingest.export_valid_records(self.exports, routed)
-        csv_ingest.deliver_files(self.run, routed, staging.next_batch(self.run), self.run_time)
-        return [routed.where(F.isnotnull("export_line"))]
-
-    def _ingest_answers(self) -> list[DataFrame]:
-        last_batch = staging.next_batch(self.run) - bool(self.sources.feeds or self.sources.csv_pieces)
-        if not self.sources.api_responses or last_batch in staging.delivered_batches(self.run, [staging.COMMENTS]):
-            return []
-        responses = self.sources.api_responses()
-        api_ingest.ingest_responses(self.run, self.exports, responses, last_batch, self.sources.retry_policy)
-        return [read_export(self.exports, api_ingest.EXPORT)]
-
-    def _extract_queries(self) -> list[DataFrame]:
-        database, queries = self.sources.database, self.sources.queries
-        extracted = database_extract.extract_queries(self.exports, database, queries, self.run_time) if database else []
-        return [read_export(self.exports, database_extract.export_name(query)) for query in extracted]

@@ -10,9 +10,10 @@ from tillhouse.execution import materialize
 from tillhouse.functions.dates import utc_now
 from tillhouse.model.feeds import FEEDS
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.api_ingest import ingest_responses
+from tillhouse.plans.api_ingest import ingest_records, read_responses
 from tillhouse.plans.csv_ingest import deliver_files, ingest_files, origin_of_load_id
-from tillhouse.plans.etl import Sources, export_summary, run_etl
+from tillhouse.plans.etl import run_etl
+from tillhouse.plans.extraction import Sources, export_summary
 from tillhouse.plans.warehouse_load import PARENTS, PRIMARY_KEYS, TABLE_AMOUNTS, load_batches, load_star, load_warehouse
 from tillhouse.quality.audits import billing_differences, key_violations, table_totals
 from tillhouse.quality.validation import read_staged, read_valid
@@ -90,7 +91,7 @@ def csv_files_to_warehouse(
 def api_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 1) -> DataFrame:
     """Validate and export the records in the web service's answers, and stage the comments."""
     with TableStore(spark, output_dir).run() as run:
-        return ingest_responses(run, run, read_table(spark, data_dir, "api_responses"), batch_no)
+        return ingest_records(run, run, read_responses(read_table(spark, data_dir, "api_responses")), batch_no)
 
 
 def source_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import recover_date
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, PRODUCTS, Feed
-from tillhouse.operators.unions import union_tagged
+from tillhouse.operators.unions import union_all
 from tillhouse.quality import audits, cleansing
 from tillhouse.quality.validation import checked_rows, read_staged, write_verdicts
 from tillhouse.sinks.store import TableStore
@@ -55,12 +55,19 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per relation and batch, the staged rows whose parent was there in time, came late or never came."""
     customers, products, orders, lines = (read_staged(spark, data_dir, feed) for feed in FEEDS)
-    relations = {
-        "order_customer": (orders, read_table(spark, data_dir, "dw_customers"), customers, "customer_id"),
-        "line_order": (lines, read_table(spark, data_dir, "dw_sales"), orders, "order_id"),
-        "line_product": (lines, read_table(spark, data_dir, "dw_products"), products, "product_id"),
-    }
-    return union_tagged({name: audits.parent_arrivals(*sides) for name, sides in relations.items()}, "relation")
+    to_customer = {"order_customer": "customer_id"}
+    to_order = {"line_order": "order_id"}
+    to_product = {"line_product": "product_id"}
+    mentions = [
+        audits.key_mentions(lines, as_child=to_order | to_product, as_parent={}),
+        audits.key_mentions(orders, as_child=to_customer, as_parent=to_order),
+        audits.key_mentions(customers, as_child={}, as_parent=to_customer),
+        audits.key_mentions(products, as_child={}, as_parent=to_product),
+        audits.key_mentions(read_table(spark, data_dir, "dw_customers"), as_child={}, as_parent=to_customer),
+        audits.key_mentions(read_table(spark, data_dir, "dw_products"), as_child={}, as_parent=to_product),
+        audits.key_mentions(read_table(spark, data_dir, "dw_sales"), as_child={}, as_parent=to_order),
+    ]
+    return audits.parent_arrivals(union_all(mentions))
 
 
 def _validate(spark: SparkSession, data_dir: str, output_dir: str | None, feed: Feed) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.numbers import count_sum, money_sum
 from tillhouse.model.calendar import Calendar
 from tillhouse.model.schemas import OPENING_TABLES
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Snapshot
 from tillhouse.sources.tables import read_table
@@ -70,7 +70,7 @@ class Star:
         if year is not None and "sale_year" in sales.columns:
             sales = sales.where(F.isnull("sale_year") | (F.col("sale_year") == year))
         categories = self.categories if category is None else self.categories.where(F.col("category") == category)
-        return sales.join(categories, "category_key").withColumn("year", F.year(self.calendar.day_of()))
+        return sales.join(broadcast_if_small(categories), "category_key").withColumn("year", F.year(self.calendar.day_of()))
 
 
 class Scope(Protocol):
@@ -168,7 +168,7 @@ class EveryChoice:
         return union_all(entries).groupBy(*self.keys).agg(*summed("line_count", "units", "revenue"), *distinct)
 
     def deliver(self, report: DataFrame, *order: Column | str) -> DataFrame:
-        names = self.star.categories.toDF("choice_category", "choice_name")
+        names = broadcast_if_small(self.star.categories.toDF("choice_category", "choice_name"))
         labelled = lookup(report, names, ["choice_category"]).selectExpr(
             f"coalesce(string(choice_year), '{ALL_YEARS}') AS filter_year",
             f"coalesce(choice_name, '{ALL_CATEGORIES}') AS filter_category",

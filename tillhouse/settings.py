@@ -5,7 +5,6 @@
       "opening_dir": "s3a://sales/previous-warehouse",
       "calendar": {"first_day": "2023-01-01", "last_day": "2026-12-31"},
       "batches_per_run": 4,
-      "feeds_dir": "s3a://sales/feeds",
       "csv_folders": ["s3a://sales/drop/*"],
       "api": {"base_url": "https://api.example.com", "endpoints": ["/users"], "retry": {"attempts": 3}},
       "database": {
@@ -15,6 +14,7 @@
       }
     }
 
+In place of ``csv_folders``, ``feeds_dir`` may name a folder that holds the four feeds as Parquet tables.
 ``${NAME}`` in any text stands for that environment variable, which keeps secrets out of the file.
 """
 
@@ -30,7 +30,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tillhouse.model.calendar import Calendar
-from tillhouse.plans.etl import Sources
+from tillhouse.plans.extraction import Sources
 from tillhouse.sources import http
 from tillhouse.sources.csv_folders import scan_folders
 from tillhouse.sources.database import Database, NamedQuery

@@ -79,6 +79,11 @@ class Snapshot:
         adopted = self.spark.read.schema(_schema(table["columns"])).parquet(table["adopted"])
         return adopted.unionByName(self._scan(table["columns"], table["folders"])) if table["folders"] else adopted
 
+    def create_views(self) -> None:
+        """Make every table available to Spark SQL under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def folders(self, name: str) -> list[str]:
         """The folders that a table consists of, relative to ``<root>/data``."""
         return self.tables.get(name, {}).get("folders", [])

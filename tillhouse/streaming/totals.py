@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.model.calendar import Calendar
 from tillhouse.model.feeds import ARRIVAL, ORDERS
 from tillhouse.model.statuses import is_cancelled, status_key
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.store import TableStore
 from tillhouse.streaming.publishing import UNTIL_CAUGHT_UP, KeyedTable, Trigger, publish_micro_batches
@@ -48,7 +49,8 @@ def track_daily_revenue(
     calendar: Calendar = Calendar(),
 ) -> StreamingQuery:
     """Keep lines, units and revenue per day of sale and category. The calendar bounds the state."""
-    facts = sales.where(calendar.covers()).join(categories.select("category_key", "category"), "category_key")
+    names = broadcast_if_small(categories.select("category_key", "category"))
+    facts = sales.where(calendar.covers()).join(names, "category_key")
     changed = facts.groupBy(calendar.day_of().alias("sale_date"), "category").agg(
         F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS units"), F.expr("sum(line_total) AS revenue")
     )

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import moment, moment_text
 from tillhouse.model import schemas
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS
 from tillhouse.operators.changes import along_batches, timeline
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import last_per_key
 from tillhouse.quality.cleansing import clean_customer_versions
@@ -38,7 +38,7 @@ def load_history(run: Run, staged_customers: DataFrame) -> DataFrame:
     """
     recent = watermarks.rows_after(staged_customers, watermarks.stored_mark(run, CUSTOMERS.name))
     marks = materialize(watermarks.marks_per_batch(run, recent.withColumn("feed", F.lit(CUSTOMERS.name))))
-    seen = lookup(recent, marks, ["batch_no"], "left_semi", where="loaded_at > mark_before")
+    seen = lookup(recent, broadcast_if_small(marks), ["batch_no"], "left_semi", where="loaded_at > mark_before")
     candidates = last_per_key(clean_customer_versions(seen), ["customer_id", "batch_no"], ARRIVAL)
 
     stored = run.read(HISTORY, schemas.DIM_CUSTOMER_HISTORY)
@@ -58,7 +58,7 @@ def load_and_account(run: Run, raw_customers: DataFrame) -> DataFrame:
     audit = load_history(run, staged_rows(raw_customers, CUSTOMERS))
     rows = checked_rows(raw_customers, CUSTOMERS).selectExpr("batch_no", "loaded_at", "raw IS NULL AS staged")
     # A batch has no audit row if the mark hid all of it.
-    per_batch = lookup(rows, audit, ["batch_no"]).groupBy("batch_no")
+    per_batch = lookup(rows, broadcast_if_small(audit), ["batch_no"]).groupBy("batch_no")
     return per_batch.agg(
         F.expr("count(*) AS rows_read"),
         F.expr("count_if(NOT staged) AS rows_rejected"),

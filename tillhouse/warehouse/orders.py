@@ -15,9 +15,9 @@ from tillhouse.model import schemas
 from tillhouse.model.feeds import ARRIVAL
 from tillhouse.model.statuses import status_key
 from tillhouse.operators.changes import along_batches, final_states, type1_states
-from tillhouse.operators.joins import id_block_filter, lookup
+from tillhouse.operators.joins import flag_resends, id_block_filter, lookup
 from tillhouse.operators.keys import all_keys, highest_key, keys_for_unseen
-from tillhouse.operators.picking import first_batch_per_new_key, last_per_key
+from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Run
 
@@ -51,8 +51,7 @@ def status_changes(headers: DataFrame) -> DataFrame:
 def without_resends(staged_lines: DataFrame, held: DataFrame) -> DataFrame:
     """The lines that neither ``held`` nor an earlier batch has. Repeats within one batch all stay."""
     lines = staged_lines.withColumnRenamed("total_price", "line_total").select("load_id", "batch_no", *LINE_IDENTITY)
-    first = first_batch_per_new_key(lines, held, LINE_IDENTITY)
-    return lookup(lines, first, [*LINE_IDENTITY, "batch_no"], "left_semi")
+    return flag_resends(lines, held, LINE_IDENTITY).where("NOT is_resend").drop("is_resend")
 
 
 def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -> DataFrame:

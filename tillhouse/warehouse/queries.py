@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.model.statuses import status_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.keys import all_keys, keys_for_unseen
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.unions import union_tagged
@@ -169,7 +169,7 @@ def advance_watermarks(spark: SparkSession, data_dir: str, output_dir: str | Non
         marks = run.append("watermark_log", watermarks.marks_per_batch(run, arrivals))
         watermarks.store_marks(run, marks)
     return (
-        lookup(arrivals, marks, ["feed", "batch_no"])
+        lookup(arrivals, broadcast_if_small(marks), ["feed", "batch_no"])
         .groupBy(*marks.columns)
         .agg(
             F.expr("sum(if(loaded_at > mark_before, count, 0)) AS rows_seen"),

@@ -9,9 +9,8 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.numbers import LINE_TOTAL, price_per_unit
 from tillhouse.model import schemas
 from tillhouse.model.calendar import Calendar
-from tillhouse.operators.joins import id_block_filter, lookup
+from tillhouse.operators.joins import broadcast_if_small, flag_resends, id_block_filter, lookup
 from tillhouse.operators.keys import highest_key
-from tillhouse.operators.picking import first_batch_per_new_key
 from tillhouse.operators.rules import first_broken_rule
 from tillhouse.sinks.store import Run, Snapshot
 from tillhouse.warehouse.dimensions import DimensionKeys, stored_calendar
@@ -20,7 +19,6 @@ REJECT_COLUMNS = ("load_id", "batch_no", "order_id", "product_id", "line_total",
 
 _KNOWN_BY_THEN = "first_batch IS NULL OR first_batch <= batch_no"
 _STATE_AT_THE_TIME = "(from_batch IS NULL OR from_batch <= batch_no) AND (to_batch IS NULL OR batch_no < to_batch)"
-_SALE = ["order_id", "product_key"]
 
 # What a line needs to become a fact. It is rejected under the name of the first rule that it breaks.
 _LINE_RULES = {
@@ -42,7 +40,7 @@ def match_lines(lines: DataFrame, sendings: DataFrame, keys: DimensionKeys, cale
     dated = dated.withColumn("date_key", calendar.key_of(F.col("order_date")))
     headers = lookup(dated, keys.customers, ["customer_id"], where=_KNOWN_BY_THEN).drop("first_batch")
     states = keys.product_states.select("product_id", "product_key", "category", "from_batch", "to_batch")
-    products = lookup(states, keys.categories, ["category"])
+    products = lookup(states, broadcast_if_small(keys.categories), ["category"])
 
     with_header = lookup(lines, headers, ["order_id", "batch_no"])
     return lookup(with_header, products, ["product_id"], where=_STATE_AT_THE_TIME).select(
@@ -60,9 +58,8 @@ def reject_resends(matched: DataFrame, facts: DataFrame) -> DataFrame:
 
     Repeats within one batch all stay: an order may name a product twice.
     """
-    first = first_batch_per_new_key(matched.where("reason IS NULL"), facts, _SALE).withColumn("is_new", F.lit(True))
-    reason = F.expr("coalesce(reason, if(is_new, NULL, 'already_loaded'))")
-    return lookup(matched, first, [*_SALE, "batch_no"]).withColumn("reason", reason).drop("is_new")
+    flagged = flag_resends(matched, facts, ["order_id", "product_key"], loadable="reason IS NULL")
+    return flagged.withColumn("reason", F.expr("coalesce(reason, if(is_resend, 'already_loaded', NULL))")).drop("is_resend")
 
 
 def load_sales(run: Run, lines: DataFrame, sendings: DataFrame, keys: DimensionKeys) -> DataFrame:
@@ -93,6 +90,6 @@ def with_dimension_values(facts: DataFrame, warehouse: Snapshot) -> DataFrame:
     """Sales facts with the ids and names behind their keys, as the dimensions stand now."""
     customers = warehouse.read("dim_customer").select("customer_key", "customer_id", "full_name", "country")
     products = warehouse.read("dim_product").select("product_key", "product_id")
-    categories = warehouse.read("dim_category").select("category_key", "category")
+    categories = broadcast_if_small(warehouse.read("dim_category").select("category_key", "category"))
     named = lookup(lookup(facts, categories, ["category_key"]), customers, ["customer_key"])
     return lookup(named, products, ["product_key"]).withColumn("sale_date", stored_calendar(warehouse).day_of())
