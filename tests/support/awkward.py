@@ -24,6 +24,7 @@ BATCH_TIMES = {
 LONG_AGO = datetime(2024, 1, 1)
 
 _BAD_NUMBERS = [None, "", " ", "0", "-4", "1.5", "1e3", "7.", "\t7", "7\n", "٧", "NaN", "9223372036854775808"]
+_ODD_CATEGORIES = [None, "", " ", "Té", " " * 100 + "Pad", "c" * 101]
 _BAD_AMOUNTS = [None, "", "-0.005", "1,50", "$2", "1e3", "NaN", ".5", "5.", "10000000000.00"]
 
 
@@ -51,7 +52,7 @@ class _Maker(random.Random):
             return [
                 self.id_text(16),
                 self.mostly(["Saw", " SAW"], [None, "", " ", '1/2" pipe', "a\r\nb", "#1", "p" * 201]),
-                self.mostly(["Tools", " toys", "TOYS", "Lost"], [None, "", " ", "Té", " " * 100 + "Pad", "c" * 101], 0.3),
+                self.mostly(["Tools", " toys", "TOYS", "Lost"], _ODD_CATEGORIES, 0.3),
                 self.mostly(["10", "10.00", "9.995"], [*_BAD_AMOUNTS, "-0.004", "99999999.994", "99999999.995"]),
                 self.mostly(["0", "5"], ["-1", "2147483647", "2147483648", None]),
             ]
@@ -105,7 +106,7 @@ class _Maker(random.Random):
             "old/orders.csv": ORDERS,
             "orders.CSV": ORDERS,
         }
-        files = [(f"branch_{branch}", name, self.csv_bytes(feed)) for branch in range(3) for name, feed in names.items()]
+        files = [(f"branch_{n}", name, self.csv_bytes(feed)) for n in range(3) for name, feed in names.items()]
         files += [("lost", "orders.csv", None), ("latin", "orders.csv", b"a\n\xf1"), ("empty", "orders.csv", b"")]
         ids = self.sample(range(-(10**18), 10**18), len(files))
         return [(file_id, folder, name, LONG_AGO, content) for file_id, (folder, name, content) in zip(ids, files)]

@@ -113,7 +113,8 @@ class RowByRow:
     def _version(self, rows):
         seen = [row for row in rows if row["loaded_at"] > self.mark]
         for customer_id, row in {row["customer_id"]: row for row in seen}.items():
-            tracked = [row[name].strip().upper() or "DESCONOCIDO" for name in ("first_name", "last_name", "city", "country")]
+            names = ("first_name", "last_name", "city", "country")
+            tracked = [row[name].strip().upper() or "DESCONOCIDO" for name in names]
             tracked.insert(2, row["email"].strip() or "N/A")
             versions = self.history.setdefault(customer_id, [])
             if versions and versions[-1][:5] == tracked:

@@ -2,10 +2,13 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 import urllib.response
+from contextlib import nullcontext
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -55,8 +58,6 @@ def test_failures_are_retried_with_growing_waits_and_never_twice(spark, tmp_path
 
 def test_requests_of_one_task_are_open_at_the_same_time(spark, tmp_path):
     def service(request, attempt, timeout):
-        import time
-
         (tmp_path / str(request["request_id"])).touch()
         deadline = time.monotonic() + timeout
         while len(list(tmp_path.iterdir())) < 4 and time.monotonic() < deadline:
@@ -79,6 +80,13 @@ def test_the_default_transport(monkeypatch, status, expected):
     assert http.http_get({"url": "https://api.example.com/users"}, 1, 30) == expected
 
 
+def test_an_answer_that_never_ends_times_out(monkeypatch):
+    endless = SimpleNamespace(read1=lambda size: b" ")
+    monkeypatch.setattr(urllib.request, "urlopen", lambda message, timeout: nullcontext(endless))
+    with pytest.raises(TimeoutError):
+        http.http_get({"url": "https://api.example.com/users"}, 1, 0.05)
+
+
 def test_a_null_under_the_preferred_name_is_not_replaced(spark):
     posts = '[{"id": 1, "userId": null, "user_id": 2, "title": "", "body": ""}, {"ID": 1, "user_id": "2", "title": 5}]'
     checked = api.endpoint_records(answers(spark, posts=posts), api.POSTS)
@@ -86,7 +94,8 @@ def test_a_null_under_the_preferred_name_is_not_replaced(spark):
 
 
 def test_a_repeated_member_costs_no_other_record(spark):
-    posts = '[{"id": 1, "id": 2, "userId": 3, "title": "", "body": ""}, 7, {"id": 4, "userId": 5, "title": "", "body": ""}]'
+    posts = """[{"id": 1, "id": 2, "userId": 3, "title": "", "body": ""}, 7,
+                {"id": 4, "userId": 5, "title": "", "body": ""}]"""
     checked = api.endpoint_records(answers(spark, posts=posts), api.POSTS)
     assert rows_of(checked, "record_no", "id", "failed") == [(1, 2, ""), (2, None, "id,user_id,title,body"), (3, 4, "")]
 

@@ -17,7 +17,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_takes_typed_parameters_and_saves_its_result(spark, small_dir, tmp_path):
     saved = str(tmp_path / "result")
     main(["run", "top_products", small_dir, "year=2024", "by_list_price=true", "--save", saved])
-    assert rows_of(spark.read.parquet(saved)) == rows_of(all_jobs()["top_products_by_list_price"](spark, small_dir, 2024))
+    expected = all_jobs()["top_products_by_list_price"](spark, small_dir, 2024)
+    assert rows_of(spark.read.parquet(saved)) == rows_of(expected)
 
 
 @pytest.mark.parametrize(

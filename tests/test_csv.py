@@ -34,13 +34,18 @@ def fields_by_python(files):
 def tangled_files():
     """Files full of quoted line breaks, quotes inside plain fields, and empty lines."""
     chance = random.Random(4)
-    fields = ["", "a", " é ", "b\\", '5" pipe', '""', '"x,y"', '""""', '"\n"', '"a\r\n\n,""b""\n"', '"' + "tall\n" * 25 + '"']
+    fields = ["", "a", " é ", "b\\", '5" pipe', '""', '"x,y"', '""""']
+    fields += ['"\n"', '"a\r\n\n,""b""\n"', '"' + "tall\n" * 25 + '"']
 
     def content(line_end):
         records = (",".join(chance.choices(fields, k=chance.choice([1, 3, 3, 4]))) for _ in range(150))
         return (line_end * 9 + 'id,"two\nlines",last' + line_end + line_end.join(records)).encode()
 
-    return {"a [1] 50%.csv": b"\xef\xbb\xbf" + content("\r\n") + b"\r\n", "b.csv": content("\n"), "c.csv": b"only,header"}
+    return {
+        "a [1] 50%.csv": b"\xef\xbb\xbf" + content("\r\n") + b"\r\n",
+        "b.csv": content("\n"),
+        "c.csv": b"only,header",
+    }
 
 
 def test_a_table_of_files_reads_as_python_reads_it(spark, tangled_files):
@@ -62,7 +67,8 @@ def test_folders_read_the_same_however_files_are_split(
 @pytest.mark.parametrize("large_file_bytes", [10**6, 0])
 def test_every_file_in_a_folder_is_accounted_for(spark, tmp_path, large_file_bytes):
     (tmp_path / "archive").mkdir()
-    files = {"archive/orders.csv": b"a\n1", "latin.csv": b"a\n" * 50 + b"\xf1", "notes.txt": b"a\n1", "tills.csv": b"a\n1"}
+    files = dict.fromkeys(["archive/orders.csv", "notes.txt", "tills.csv"], b"a\n1")
+    files["latin.csv"] = b"a\n" * 50 + b"\xf1"
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     accounts = csv_ingest.file_accounts(routed_records(scan_folders(spark, [str(tmp_path)], large_file_bytes, 5)))
@@ -87,7 +93,7 @@ def test_the_column_name_beats_the_csv_header_and_absent_columns_get_defaults(sp
     ]
 
 
-def test_ingest_exports_quarantines_and_stages(spark, store):
+def test_ingest_exports_quarantines_and_stages_once(spark, store):
     table = files_table(
         spark,
         {
@@ -96,8 +102,9 @@ def test_ingest_exports_quarantines_and_stages(spark, store):
             "lost.csv": None,
         },
     )
-    with store.run() as run:
-        csv_ingest.ingest_files(run, scan_files(table))
+    for _ in range(2):
+        with store.run() as run:
+            csv_ingest.ingest_files(run, scan_files(table), batch_no=1)
     exported = {name: json.loads(line) for line, name in rows_of(read_export(run, "csv"))}
     assert exported == {
         "csv_orders.csv": {"order_id": 7, "customer_id": 1, "order_date": "soon", "status": ""},
@@ -108,7 +115,7 @@ def test_ingest_exports_quarantines_and_stages(spark, store):
         (3, "field_count", ["1", "2"]),
     ]
     assert rows_of(run.read("staging_csv_order"), "order_id", "source") == [("007", "CSV")]
-    assert rows_of(unreadable_files(table), "file_name", "reason") == [("lost.csv", "missing")]
+    assert rows_of(unreadable_files(scan_files(table))) == [(3, "branch", "lost.csv")]
 
 
 def test_loading_the_same_files_again_adds_no_sale(spark, small_dir, tmp_path):

@@ -36,7 +36,8 @@ def test_amounts_are_rounded_away_from_zero_before_they_must_fit(maps):
 
 def test_price_per_unit(spark):
     lines = [(Decimal("0.05"), 2), (Decimal("50"), 3), (Decimal("9"), 0), (Decimal("9999999999.99"), 1)]
-    prices = frame(spark, "total decimal(12,2), quantity int", lines).select(numbers.price_per_unit("total", "quantity"))
+    table = frame(spark, "total decimal(12,2), quantity int", lines)
+    prices = table.select(numbers.price_per_unit("total", "quantity"))
     assert [str(price) for (price,) in rows_of(prices)] == ["0.00", "0.03", "16.67", "9999999999.99"]
 
 
@@ -65,7 +66,8 @@ def test_a_moment_in_the_hour_that_the_session_zone_skips(spark):
 
 def test_only_white_space_is_stripped(maps):
     spaces = "".join(c for c in map(chr, range(0x3100)) if c.isspace() and not "\x1c" <= c <= "\x1f")
-    maps(text.strip_white_space, {f"{spaces}a b{spaces}": "a b", "\x1fa\N{ZERO WIDTH SPACE}": "\x1fa\N{ZERO WIDTH SPACE}"})
+    lookalikes = "\x1fa\N{ZERO WIDTH SPACE}"
+    maps(text.strip_white_space, {f"{spaces}a b{spaces}": "a b", lookalikes: lookalikes})
     maps(text.folded, {" straße ": "STRASSE", "\tıi": "\tII", None: None})
 
 

@@ -97,7 +97,8 @@ def test_recommendations_beat_popularity_and_ignore_held_out_purchases(sales, la
 def test_shelves_give_the_lists_of_scoring_every_product(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "_SECTION", 4)
     chance = np.random.default_rng(5)
-    owned = {key: set(chance.choice(40, size, replace=False).tolist()) for key, size in enumerate([1, 3, 9, 25, 38, 40] * 3)}
+    sizes = [1, 3, 9, 25, 38, 40] * 3
+    owned = {key: set(chance.choice(40, size, replace=False).tolist()) for key, size in enumerate(sizes)}
     buyers = Counter(product for products in owned.values() for product in products)
     per_category = Counter(product % 3 for product in buyers.elements())
 

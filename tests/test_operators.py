@@ -28,7 +28,8 @@ def test_ranks_and_running_totals_carry_over_slices(spark):
     ranked = with_rank(table, [F.desc("value"), "key"], "rank", {"so_far": "value"})
     ordered = sorted(rows, key=lambda row: (-row[1], row[0]))
     totals = accumulate(value for _, value in ordered)
-    assert_same_rows(rows_of(ranked), [(*row, rank, total) for rank, (row, total) in enumerate(zip(ordered, totals), 1)])
+    expected = [(*row, rank, total) for rank, (row, total) in enumerate(zip(ordered, totals), 1)]
+    assert_same_rows(rows_of(ranked), expected)
 
 
 def test_new_keys_follow_batch_and_id_and_leave_gaps_alone(spark):
@@ -68,7 +69,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(node, node + 1) for node in range(700)]
     star = [(1000, node) for node in range(1001, 1400)]
     ring = [(-node, -(node % 9 + 1)) for node in range(1, 10)] * 2
-    labelled = rows_of(connected_components(frame(spark, "a bigint, b bigint", chain + star + ring)), "component", "node")
+    links = frame(spark, "a bigint, b bigint", chain + star + ring)
+    labelled = rows_of(connected_components(links), "component", "node")
     found = sorted([node for _, node in members] for _, members in groupby(labelled, key=lambda row: row[0]))
     assert found == [list(range(-9, 0)), list(range(701)), list(range(1000, 1400))]
 
@@ -106,7 +108,7 @@ def test_huge_baskets_are_not_paired_up(spark):
 
 @pytest.mark.parametrize("short_basket", [4, 100])
 def test_frequent_sets_are_exact(spark, baskets, short_basket):
-    counts = Counter(subset for basket in baskets for size in (2, 3, 4) for subset in combinations(sorted(basket), size))
+    counts = Counter(held for basket in baskets for size in (2, 3, 4) for held in combinations(sorted(basket), size))
     expected = [(",".join(map(str, held)), len(held), n, n / len(baskets)) for held, n in counts.items() if n >= 4]
     sales = items_of(spark, [basket * 2 for basket in baskets], "order_id bigint, product_key bigint")
     assert_same_rows(rows_of(frequent_sets(sales, 2, 0.05, short_basket=short_basket)), expected)

@@ -23,7 +23,8 @@ def listings(outputs):
 
 def test_a_stopped_run_goes_on_where_it_was_and_then_has_nothing_to_do(spark, small_dir, tmp_path, monkeypatch):
     def start():
-        return run_etl(spark, Sources.in_folder(spark, small_dir), str(tmp_path), opening_dir=small_dir, batches_per_run=4)
+        sources = Sources.in_folder(spark, small_dir)
+        return run_etl(spark, sources, str(tmp_path), opening_dir=small_dir, batches_per_run=4)
 
     def fail_in_the_second_run(run, load_billing=warehouse_load.load_billing):
         if "fact_billing" in run.tables:
@@ -39,7 +40,8 @@ def test_a_stopped_run_goes_on_where_it_was_and_then_has_nothing_to_do(spark, sm
 
     outputs = start()
     assert_same_rows(rows_of(outputs.totals()), run_sql(small_dir, expected_sql.ETL_RUN)[1])
-    for table, columns in {"dim_customer": ("customer_id", "customer_key"), "fact_sales": ("load_id", "sale_key")}.items():
+    keys = {"dim_customer": ("customer_id", "customer_key"), "fact_sales": ("load_id", "sale_key")}
+    for table, columns in keys.items():
         assert set(rows_of(stopped.read(table), *columns)) < set(rows_of(outputs.warehouse.read(table), *columns))
 
     finished = listings(outputs)
@@ -54,8 +56,8 @@ def test_failing_sources_are_recorded_and_count_as_empty(spark, small_dir, tmp_p
         PRODUCTS: lambda: spark.read.parquet(str(tmp_path / "missing")),
         ORDERS: lambda: spark.read.schema(ORDERS.raw_schema).parquet(str(tmp_path / "corrupt.parquet")),
     }
+    queries = [NamedQuery("two", "SELECT * FROM (VALUES 1, 2) AS t (n)"), NamedQuery("broken", "SELECT * FROM gone")]
     with embedded_database(spark) as database:
-        queries = [NamedQuery("two", "SELECT * FROM (VALUES 1, 2) AS t (n)"), NamedQuery("broken", "SELECT * FROM gone")]
         sources = replace(sources, feeds={**sources.feeds, **failing}, database=database, queries=queries)
         outputs = run_etl(spark, sources, str(tmp_path / "out"))
 
@@ -81,5 +83,5 @@ def test_a_task_that_dies_after_reading_stages_nothing_twice(spark, small_dir, s
     raw = read_table(spark, small_dir, ORDERS.name)
     with store.run() as run:
         staging.stage_feed(run, ORDERS, raw.repartition(3).mapInArrow(die_at_the_first_attempt, raw.schema))
-    written = store.read("staging_order_feed").select("load_id").union(store.read("quarantine_order_feed").select("load_id"))
-    assert rows_of(written) == rows_of(raw, "load_id")
+    staged, quarantined = (store.read(f"{kind}_order_feed").select("load_id") for kind in ("staging", "quarantine"))
+    assert rows_of(staged.union(quarantined)) == rows_of(raw, "load_id")

@@ -60,7 +60,8 @@ def test_distinct_estimates_are_within_five_percent(spark, medium_dir):
 
 
 def test_quantiles_are_real_totals_near_their_place(spark, medium_dir):
-    sql = f"WITH {expected_sql.FACTS} SELECT year, category, list_sort(list(line_total)) FROM facts GROUP BY ALL ORDER BY 1, 2"
+    sql = f"""WITH {expected_sql.FACTS}
+              SELECT year, category, list_sort(list(line_total)) FROM facts GROUP BY ALL ORDER BY 1, 2"""
     estimates = rows_of(queries.approx_line_total_quantiles(spark, medium_dir))
     for row, (*group, totals) in zip(estimates, run_sql(medium_dir, sql)[1], strict=True):
         assert (*row[:4], row[-1]) == (*group, len(totals), totals[0], totals[-1])
@@ -70,6 +71,7 @@ def test_quantiles_are_real_totals_near_their_place(spark, medium_dir):
 
 
 def test_best_sellers_among_far_more_products_than_the_sketch_tracks(spark):
-    product = "CASE WHEN id % 10000 < 3333 THEN -1 WHEN id % 10000 < 3383 THEN -2 WHEN id % 10000 < 3422 THEN -3 ELSE id END"
+    product = """CASE WHEN id % 10000 < 3333 THEN -1 WHEN id % 10000 < 3383 THEN -2
+                      WHEN id % 10000 < 3422 THEN -3 ELSE id END"""
     found = rows_of(sketches.best_sellers(spark.range(1_000_000).selectExpr(f"{product} AS product_id")))
     assert found == [(-2, pytest.approx(5000, abs=1000), 10**6), (-1, pytest.approx(333_300, abs=1000), 10**6)]

@@ -18,7 +18,7 @@ PARTS = 3
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_rows_and_crashes_around_publishing(spark, awkward, tmp_path, monkeypatch, name):
-    data_dir = write_tables(tmp_path / "data", dw_categories=awkward["dw_categories"], dw_customers=awkward["dw_customers"])
+    data_dir = write_tables(tmp_path / "data", **{table: awkward[table] for table in ("dw_categories", "dw_customers")})
     shuffled = {table: random.Random(6).sample(awkward[table], len(awkward[table])) for table in STREAMED_TABLES}
 
     def deliver_and_run(part):

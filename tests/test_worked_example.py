@@ -96,7 +96,8 @@ def test_first_delivery_in_the_star(loaded):
 def test_first_delivery_in_the_reports(loaded):
     scope = OneChoice(Star.published(loaded[1]))
     assert rows_of(dashboard.kpi_summary(scope)) == [(4, 3, 3, 100, 25.0, 10)]
-    assert rows_of(dashboard.sales_by_month(scope), "period", "revenue") == [("February 2024", 20), ("January 2024", 80)]
+    months = dashboard.sales_by_month(scope)
+    assert rows_of(months, "period", "revenue") == [("February 2024", 20), ("January 2024", 80)]
     assert column(dashboard.sales_by_day_type(scope), "day_type", "revenue") == ["Fin de Semana", "Día Laboral"]
     assert rows_of(dashboard.top_customers(scope), "rank", "full_name", "line_count", "revenue") == [
         (1, "ANA RUIZ", 3, 50),

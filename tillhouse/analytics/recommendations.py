@@ -61,7 +61,8 @@ def _shelved_products(purchases: DataFrame, last_day: int) -> DataFrame:
     products = per_category.groupBy("product_key").agg(
         F.expr("sum(appeal) AS appeal"), F.expr("max((appeal, category_key)).category_key AS category_key")
     )
-    shelved = products.selectExpr("product_key", "appeal", f"explode(array(string(category_key), '{_COMMON}')) AS shelf")
+    shelves = f"array(string(category_key), '{_COMMON}')"
+    shelved = products.selectExpr("product_key", "appeal", f"explode({shelves}) AS shelf")
     return with_rank(shelved, ["shelf", F.desc("appeal"), "product_key"], "place")
 
 

@@ -64,9 +64,8 @@ def _job(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
 
 
 def _parameter(job: catalogue.Job, name: str, text: str) -> Any:
-    hints = get_type_hints(job)
-    types = {other: (get_args(hints[other]) or [hints[other]])[0] for other in list(inspect.signature(job).parameters)[2:]}
-    settable = [other for other, kind in types.items() if kind in _READERS]
+    types = {other: next(iter(get_args(hint)), hint) for other, hint in get_type_hints(job).items()}
+    settable = [other for other, kind in types.items() if kind in _READERS and other != "data_dir"]
     if name not in settable:
         raise ValueError(f"{job.__name__} takes no {name}; it takes: {', '.join(settable) or 'nothing'}")
     try:

@@ -48,7 +48,8 @@ def _pairs(items: DataFrame, min_shared: int, best: int | None, short_basket: in
     overlaps = materialize(_overlaps_away_from_home(long_items, profiles, short_basket))
     short_pairs = _short_pairs(lookup(items, long_baskets, ["basket"], "left_anti"))
     from_short = _both_ways(_add_long_baskets(short_pairs, profiles, overlaps).where(enough))
-    from_long = _pairs_of_twins(overlaps.withColumn("shared", F.expr("away + int(same_home)")).where(enough), profiles, best)
+    long_counts = overlaps.withColumn("shared", F.expr("away + int(same_home)"))
+    from_long = _pairs_of_twins(long_counts.where(enough), profiles, best)
     # A pair that is found both ways has its full count only where the short baskets were included.
     return from_short.unionByName(from_long).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,15 @@ from tillhouse.operators.unions import union_all
 _BLOCK_BITS = 12
 _BROADCAST_BYTES = 4 * 2**20
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcasting if its files are small enough; otherwise leave it to be shuffled.
 
-    This is for tables with a row per category or batch, on whose few keys facts should never be shuffled.
+    This is for tables of few keys, such as categories or batches, on which facts should not be shuffled.
     """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if size <= _BROADCAST_BYTES else table
+    return F.broadcast(table) if _stored_bytes(table) <= _BROADCAST_BYTES else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
@@ -55,13 +57,24 @@ def flag_resends(rows: DataFrame, held: DataFrame, keys: Sequence[str], loadable
     return lookup(rows, recurring, keys).withColumn("is_resend", is_resend).drop("_held", "_first")
 
 
-def id_block_filter(batch: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+def id_block_filter(batch: DataFrame, id_column: str) -> RowFilter:
     """A filter for large stored tables that keeps the rows whose id lies in a block that ``batch`` touches.
 
     No match is lost. A delivery has too many ids to broadcast but falls into few blocks of them, so most
     of the history is discarded as it is scanned instead of being shuffled into the exact join that follows.
-    The blocks are written first to let Spark check their size; if they are many, this is a shuffled join.
+    The blocks are stored when first needed, which gives their size; if they are many, this is a shuffled join.
     """
     block = f"shiftright({id_column}, {_BLOCK_BITS}) AS id_block"
-    touched = materialize(batch.selectExpr(block).distinct())
-    return lambda stored: lookup(stored.selectExpr("*", block), touched, ["id_block"], "left_semi").drop("id_block")
+    touched = cache(lambda: materialize(batch.selectExpr(block).distinct()))
+
+    def nearby(stored: DataFrame) -> DataFrame:
+        if not _stored_bytes(stored):
+            return stored
+        blocks = broadcast_if_small(touched())
+        return lookup(stored.selectExpr("*", block), blocks, ["id_block"], "left_semi").drop("id_block")
+
+    return nearby
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

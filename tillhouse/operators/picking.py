@@ -23,7 +23,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
 
 
 def _pick(
-    choose: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column]
+    choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], extra: Sequence[Column]
 ) -> DataFrame:
     sorting_first = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     picked = rows.groupBy(*keys).agg(choose(F.struct(*sorting_first)).alias("_picked"), *extra)

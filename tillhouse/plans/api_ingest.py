@@ -15,6 +15,7 @@ from tillhouse.sources.http import RetryPolicy
 from tillhouse.warehouse import staging
 
 EXPORT = "api"
+_QUARANTINE_COLUMNS = ("request_id", "endpoint", "record_no", "failed", "raw")
 
 
 def read_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -38,10 +39,8 @@ def ingest_records(run: Run, exports: Run, rows: DataFrame, batch_no: int) -> Da
     )
     log, *_ = concurrently(
         run.spark,
-        lambda: run.append("api_request_log", requests.withColumn("batch_no", F.lit(batch_no))),
-        lambda: run.append(
-            "quarantine_api_records", rejected.select("request_id", "endpoint", "record_no", "failed", "raw")
-        ),
+        lambda: run.replace_batch("api_request_log", requests, batch_no),
+        lambda: run.replace_batch("quarantine_api_records", rejected.select(*_QUARANTINE_COLUMNS), batch_no),
         lambda: export_grouped_lines(exports, EXPORT, records.where("failed = ''"), "line", "endpoint", "api"),
         lambda: staging.stage_comments(run, records.where(is_comment), batch_no),
     )

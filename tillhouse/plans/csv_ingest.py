@@ -9,41 +9,43 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import moment
-from tillhouse.model.feeds import FEEDS, Feed
+from tillhouse.model.feeds import FEEDS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_rank
 from tillhouse.sinks.exports import export_grouped_lines
 from tillhouse.sinks.store import Run
+from tillhouse.sources.csv_files import FILE_COLUMNS
 from tillhouse.sources.routing import routed_records
 from tillhouse.warehouse import staging
 
 DELIVERIES = "csv_deliveries"
 QUARANTINE = "quarantine_csv_records"
-_QUARANTINE_COLUMNS = ("file_id", "file_name", "record_no", "failed", "too_long", "raw")
+_QUARANTINE_COLUMNS = ("file_id", "folder", "file_name", "record_no", "failed", "too_long", "raw")
 _REFUSED = "outcome IN ('invalid', 'too_long')"
 
 # A record's load id is its file's number in the delivery, shifted by these bits, plus its own number.
 _RECORD_BITS = 31
 
 
-def text_staging_table(feed: Feed) -> str:
-    return f"staging_csv_{feed.route}"
+def stage_as_text(run: Run, routed: DataFrame, batch_no: int) -> list[DataFrame]:
+    """Add routed records, as sent, to the tables ``staging_csv_<route>``, and refused ones to quarantine.
 
-
-def stage_as_text(run: Run, routed: DataFrame) -> list[DataFrame]:
-    """Append routed records, as sent, to their routes' staging tables, and refused ones to quarantine.
-
-    Returns the rows added to each route's table.
+    An earlier attempt at the same batch is replaced. Returns the rows added to each route's table.
     """
-    tables = {text_staging_table(feed): ["file_id", "record_no", "route", *feed.columns, "source"] for feed in FEEDS}
-    rows = routed.where(f"outcome = 'routed' OR {_REFUSED}").withColumn("source", F.lit("CSV")).drop("export_line")
+    origin = ["file_id", "record_no", "route", "source", "batch_no"]
+    tables = {f"staging_csv_{feed.route}": [*origin, *feed.columns] for feed in FEEDS}
+    tables[QUARANTINE] = [*_QUARANTINE_COLUMNS, "batch_no"]
+    for name in tables:
+        run.drop_partitions(name, [batch_no])
+    rows = routed.where(f"outcome = 'routed' OR {_REFUSED}").drop("export_line")
+    rows = rows.withColumns({"source": F.lit("CSV"), "batch_no": F.lit(batch_no)})
     table = F.expr(f"if(outcome = 'routed', concat('staging_csv_', route), '{QUARANTINE}')")
-    return run.append_split(rows, table, {**tables, QUARANTINE: _QUARANTINE_COLUMNS})[:-1]
+    return run.append_split(rows, table, tables, "batch_no")[:-1]
 
 
 def file_accounts(routed: DataFrame) -> DataFrame:
     """One row per file, read or not, with the counts of its records."""
-    return routed.groupBy("file_id", "file_name", "file_state", "route").agg(
+    return routed.groupBy(*FILE_COLUMNS, "route").agg(
         F.expr("count_if(outcome <> 'file') AS rows_read"),
         F.expr("count_if(outcome NOT IN ('file', 'invalid')) AS rows_valid"),
         F.expr("count_if(outcome = 'invalid') AS rows_invalid"),
@@ -56,14 +58,14 @@ def export_valid_records(run: Run, routed: DataFrame) -> None:
     export_grouped_lines(run, "csv", routed.where("export_line IS NOT NULL"), "export_line", "file_name", "csv")
 
 
-def ingest_files(run: Run, pieces: DataFrame) -> DataFrame:
+def ingest_files(run: Run, pieces: DataFrame, batch_no: int) -> DataFrame:
     """Validate, export and stage scanned files, parsing each once. Returns the new ``csv_file_log`` rows."""
     routed = materialize(routed_records(pieces))
     accounts, _, _ = concurrently(
         run.spark,
-        lambda: run.append("csv_file_log", file_accounts(routed)),
+        lambda: run.replace_batch("csv_file_log", file_accounts(routed), batch_no),
         lambda: export_valid_records(run, routed),
-        lambda: stage_as_text(run, routed),
+        lambda: stage_as_text(run, routed, batch_no),
     )
     return accounts
 
@@ -73,7 +75,7 @@ def deliver_files(run: Run, routed: DataFrame, batch_no: int, run_time: datetime
 
     Files are accounted for in ``csv_deliveries``, whose new rows are returned.
     """
-    accounts = with_rank(file_accounts(routed), ["file_id"], "file_no").withColumn("batch_no", F.lit(batch_no))
+    accounts = with_rank(file_accounts(routed), ["file_id"], "file_no")
     numbered = lookup(routed.where("outcome = 'routed'"), accounts.select("file_id", "file_no"), ["file_id"])
     rows = numbered.withColumns(
         {
@@ -84,8 +86,8 @@ def deliver_files(run: Run, routed: DataFrame, batch_no: int, run_time: datetime
     )
     delivered, _, _ = concurrently(
         run.spark,
-        lambda: run.append(DELIVERIES, accounts),
-        lambda: run.append(QUARANTINE, routed.where(_REFUSED).select(*_QUARANTINE_COLUMNS)),
+        lambda: run.replace_batch(DELIVERIES, accounts, batch_no),
+        lambda: run.replace_batch(QUARANTINE, routed.where(_REFUSED).select(*_QUARANTINE_COLUMNS), batch_no),
         lambda: staging.stage_feeds(run, {feed: rows.where(F.col("route") == feed.route) for feed in FEEDS}),
     )
     return delivered

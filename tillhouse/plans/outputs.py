@@ -49,21 +49,17 @@ class Outputs:
     def row_outcomes(self) -> DataFrame:
         """What became of the feed rows at each ``step`` of all runs so far, counted by ``feed`` and ``outcome``."""
 
-        def counted(store: TableStore, table: str, **outcomes: str) -> DataFrame:
-            audit = store.read(table, "feed string, " + ", ".join(f"{name} bigint" for name in outcomes.values()))
-            pairs = ", ".join(f"'{outcome}', {name}" for outcome, name in outcomes.items())
-            return audit.selectExpr("feed", f"stack({len(outcomes)}, {pairs}) AS (outcome, row_count)")
+        def counted(store: TableStore, table: str, *counts: str) -> DataFrame:
+            audit = store.read(table, "feed string, " + ", ".join(f"{name} bigint" for name in counts))
+            stacked = audit.unpivot("feed", list(counts), "outcome", "row_count")
+            return stacked.withColumn("outcome", F.regexp_replace("outcome", "^rows_", ""))
 
         loaded = self.warehouse.read("fact_sales", "batch_no int").where("batch_no IS NOT NULL")
         lines = union_all([loaded.select("batch_no"), self.warehouse.read("sales_rejects", "reason string")])
         steps = {
-            "staging": counted(
-                self.warehouse, "staging_audit", staged="rows_staged", invalid="rows_invalid", too_long="rows_too_long"
-            ),
-            "normalized": counted(
-                self.normalized, "store_audit", inserted="inserted", skipped="skipped", refused="refused"
-            ),
-            "history": counted(self.history, "history_audit", inserted="inserted", updated="updated", skipped="skipped"),
+            "staging": counted(self.warehouse, "staging_audit", "rows_staged", "rows_invalid", "rows_too_long"),
+            "normalized": counted(self.normalized, "store_audit", "inserted", "skipped", "refused"),
+            "history": counted(self.history, "history_audit", "inserted", "updated", "skipped"),
             "sales": lines.selectExpr(
                 f"'{ORDER_LINES.name}' AS feed", "coalesce(reason, 'inserted') AS outcome", "1L AS row_count"
             ),

@@ -1,4 +1,7 @@
-"""The whole jobs over a data folder. Each returns a summary of what it published."""
+"""The whole jobs over a data folder. Each returns a summary of what it published.
+
+The CSV jobs read the table ``csv_files``, or real files if they are given a ``drop_folder``.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,7 @@ from tillhouse.quality.validation import read_staged, read_valid
 from tillhouse.sinks.exports import read_export
 from tillhouse.sinks.store import Snapshot, TableStore
 from tillhouse.sources import api
-from tillhouse.sources.csv_files import scan_files
+from tillhouse.sources.csv_folders import read_pieces
 from tillhouse.sources.routing import routed_records
 from tillhouse.sources.tables import read_feeds, read_table
 from tillhouse.warehouse import staging
@@ -66,17 +69,23 @@ def warehouse_key_check(spark: SparkSession, data_dir: str, output_dir: str | No
     return key_violations(_loaded_star(spark, data_dir, output_dir), PRIMARY_KEYS, PARENTS)
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None, batch_no: int = 1
+) -> DataFrame:
     """Validate, export and stage the records of the dropped files, and account for every file."""
     with TableStore(spark, output_dir).run() as run:
-        return ingest_files(run, scan_files(read_table(spark, data_dir, "csv_files")))
+        return ingest_files(run, read_pieces(spark, data_dir, drop_folder), batch_no).drop("folder", "batch_no")
 
 
 def csv_files_to_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Load the dropped files into the star schema as one batch, and list the sales that they add."""
-    routed = routed_records(scan_files(read_table(spark, data_dir, "csv_files")))
+    routed = routed_records(read_pieces(spark, data_dir, drop_folder))
     with TableStore(spark, output_dir).run() as run:
         open_warehouse(run, data_dir)
         batch_no = staging.next_batch(run)

@@ -13,7 +13,7 @@ from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, PRODUCT
 from tillhouse.sinks.store import Run, TableStore
 from tillhouse.warehouse import staging
 from tillhouse.warehouse.dimensions import load_dimensions, load_fixed_dimensions
-from tillhouse.warehouse.orders import load_billing, load_order_facts, prepare_orders
+from tillhouse.warehouse.orders import SentOrders, keys_for_new_orders, load_billing, load_order_facts
 from tillhouse.warehouse.sales import load_sales
 
 # Each table of the star schema with the column that its amount sums, if it has one.
@@ -51,19 +51,21 @@ def load_star(run: Run, staged: Mapping[Feed, DataFrame]) -> DataFrame:
 
     The number of Spark jobs, and of passes over the stored tables, is the same for one batch or a hundred.
     """
-    keys, (sendings, new_orders) = concurrently(
-        run.spark,
-        lambda: load_dimensions(run, staged[CUSTOMERS], staged[PRODUCTS]),
-        lambda: prepare_orders(run, staged[ORDERS]),
+    lines = staged[ORDER_LINES]
+
+    def prepare_orders() -> tuple[SentOrders, DataFrame]:
+        sent = SentOrders(staged[ORDERS])
+        return sent, keys_for_new_orders(run, sent)
+
+    keys, (sent, new_orders) = concurrently(
+        run.spark, lambda: load_dimensions(run, staged[CUSTOMERS], staged[PRODUCTS]), prepare_orders
     )
 
     def load_and_bill_orders() -> None:
-        load_order_facts(run, sendings, new_orders, staged[ORDER_LINES])
+        load_order_facts(run, sent, new_orders, lines)
         load_billing(run)
 
-    added_sales, _ = concurrently(
-        run.spark, lambda: load_sales(run, staged[ORDER_LINES], sendings, keys), load_and_bill_orders
-    )
+    added_sales, _ = concurrently(run.spark, lambda: load_sales(run, lines, sent, keys), load_and_bill_orders)
     return added_sales
 
 

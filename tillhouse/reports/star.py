@@ -70,7 +70,8 @@ class Star:
         if year is not None and "sale_year" in sales.columns:
             sales = sales.where(F.isnull("sale_year") | (F.col("sale_year") == year))
         categories = self.categories if category is None else self.categories.where(F.col("category") == category)
-        return sales.join(broadcast_if_small(categories), "category_key").withColumn("year", F.year(self.calendar.day_of()))
+        named = sales.join(broadcast_if_small(categories), "category_key")
+        return named.withColumn("year", F.year(self.calendar.day_of()))
 
 
 class Scope(Protocol):

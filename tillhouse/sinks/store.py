@@ -20,6 +20,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.execution import scratch_folder
 from tillhouse.files import Files
@@ -143,6 +144,11 @@ class Run(Snapshot):
         self.drop(name)
         return self.append(name, rows, partition_by)
 
+    def replace_batch(self, name: str, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Make ``rows`` all that a table holds for one batch, so that writing a batch twice leaves one copy."""
+        self.drop_partitions(name, [batch_no])
+        return self.append(name, rows.withColumn("batch_no", F.lit(batch_no)), "batch_no")
+
     def drop(self, name: str) -> None:
         self.tables.pop(name, None)
 

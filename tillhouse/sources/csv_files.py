@@ -6,7 +6,7 @@ with built-in string functions instead, which keeps the work in the JVM.
 
 Readers return *pieces*, so that a large file spreads over many tasks. A piece holds up to a few thousand
 ``records`` of a file, numbered from ``first_record_no`` (the header is record 0), along with ``file_id``,
-``file_name``, ``header`` and ``file_state``. That is 'ignored' for other endings and for subfolders,
+``folder``, ``file_name``, ``header`` and ``file_state``. That is 'ignored' for other endings and for subfolders,
 'unreadable' for missing bytes or bytes that are not UTF-8, and else 'read'. Every file has a piece.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import split_fields, split_records, without_byte_order_mark
 
-FILE_COLUMNS = ("file_id", "file_name", "file_state")
+FILE_COLUMNS = ("file_id", "folder", "file_name", "file_state")
 RECORDS_PER_PIECE = 2000
 
 IS_CSV = "endswith(file_name, '.csv') AND NOT contains(file_name, '/')"
@@ -25,24 +25,19 @@ _FILE_STATE = f"if({IS_CSV}, if(is_valid_utf8(string(file_bytes)), 'read', 'unre
 
 
 def scan_files(files: DataFrame, piece_size: int = RECORDS_PER_PIECE) -> DataFrame:
-    """The pieces of a table of files (``file_id``, ``file_name``, ``file_bytes``), spread evenly."""
+    """The pieces of a table of files (``file_id``, ``folder``, ``file_name``, ``file_bytes``), spread evenly."""
     text = without_byte_order_mark(F.expr("if(file_state = 'read', string(file_bytes), '')"))
     whole = files.selectExpr("*", f"{_FILE_STATE} AS file_state").withColumn("records", split_records(text))
-    pieces = whole.withColumn("header", split_fields(F.get("records", 0))).selectExpr(
-        *FILE_COLUMNS,
-        "header",
-        f"""inline(transform(sequence(0, greatest(size(records) - 1, 0), {piece_size}),
-                             start -> (start, slice(records, start + 1, {piece_size})))) AS (first_record_no, records)""",
-    )
-    # Checking a record costs far more than moving it, so the tasks are not left to be merged by size.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pieces.repartition(tasks, "file_id", "first_record_no")
+    starts = f"sequence(0, greatest(size(records) - 1, 0), {piece_size})"
+    cut = f"transform({starts}, start -> (start, slice(records, start + 1, {piece_size})))"
+    headed = whole.withColumn("header", split_fields(F.get("records", 0)))
+    pieces = headed.selectExpr(*FILE_COLUMNS, "header", f"inline({cut}) AS (first_record_no, records)")
+    return pieces.repartition("file_id", "first_record_no")
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The CSV files in a table of files that are skipped whole, with the ``reason``."""
-    reason = "if(file_bytes IS NULL, 'missing', 'not_utf8') AS reason"
-    return files.where(f"{_FILE_STATE} = 'unreadable'").selectExpr("file_id", "folder", "file_name", reason)
+def unreadable_files(pieces: DataFrame) -> DataFrame:
+    """The CSV files that are skipped whole."""
+    return pieces.where("file_state = 'unreadable'").select("file_id", "folder", "file_name").distinct()
 
 
 def unpack_records(pieces: DataFrame) -> DataFrame:
@@ -51,9 +46,9 @@ def unpack_records(pieces: DataFrame) -> DataFrame:
     Records count from 1. Every file, even one that is empty or not read, also has a row with ``record_no`` 0.
     """
     kept = [name for name in pieces.columns if name not in ("records", "first_record_no")]
-    records = pieces.selectExpr("*", "posexplode_outer(records) AS (place, record)").select(
-        *kept, F.expr("coalesce(first_record_no + place, 0) AS record_no"), split_fields(F.col("record")).alias("fields")
-    )
+    unpacked = pieces.selectExpr("*", "posexplode_outer(records) AS (place, record)")
+    record_no = F.expr("coalesce(first_record_no + place, 0) AS record_no")
+    records = unpacked.select(*kept, record_no, split_fields(F.col("record")).alias("fields"))
     return records.withColumn("well_formed", F.array_size("fields") == F.array_size("header"))
 
 

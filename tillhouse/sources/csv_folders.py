@@ -18,9 +18,16 @@ from tillhouse.execution import materialize
 from tillhouse.functions import csv_text
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_rank
+from tillhouse.operators.unions import union_all
 from tillhouse.sources.csv_files import FILE_COLUMNS, IS_CSV, RECORDS_PER_PIECE, scan_files
+from tillhouse.sources.tables import read_table
 
-LARGE_FILE_BYTES = 32 * 2**20
+LARGE_FILE_BYTES = 128 * 2**20
+
+
+def read_pieces(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
+    """The pieces of the files in ``drop_folder``, which may be a pattern; without one, of the table ``csv_files``."""
+    return scan_folders(spark, [drop_folder]) if drop_folder else scan_files(read_table(spark, data_dir, "csv_files"))
 
 
 def scan_folders(
@@ -33,18 +40,20 @@ def scan_folders(
 
     As always in Spark, files of no bytes and files whose names start with ``.`` or ``_`` are not seen.
     """
-    found = spark.read.format("binaryFile").load(list(folders))
-    found = found.selectExpr("*", "_metadata.file_path AS uri", "substring_index(path, '/', -1) AS file_name")
-    listing = with_rank(found.select("uri", "path", "file_name", "length"), ["path"], "file_id")
-    is_large = F.expr(f"{IS_CSV} AND length > {large_file_bytes}")
-
-    contents = found.where(f"{IS_CSV} AND length <= {large_file_bytes}").selectExpr("uri", "content AS file_bytes")
-    pieces = scan_files(listing.where(~is_large).join(contents, "uri", "left"), piece_size)
-    large_paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", file.path) for file in listing.where(is_large).collect()]
-    if not large_paths:
+    found = spark.read.format("binaryFile").load(list(folders)).selectExpr("*", "_metadata.file_path AS uri")
+    names = ["regexp_extract(path, '(?s)(.*)/') AS folder", "substring_index(path, '/', -1) AS file_name"]
+    listing = with_rank(found.selectExpr("uri", "path", "length", *names), ["path"], "file_id")
+
+    small = found.where(f"endswith(path, '.csv') AND length <= {large_file_bytes}")
+    contents = small.selectExpr("uri", "content AS file_bytes").join(listing, "uri")
+    pieces = scan_files(union_all([contents, listing.where(f"NOT ({IS_CSV})")]), piece_size)
+
+    large = listing.where(f"{IS_CSV} AND length > {large_file_bytes}").select("path")
+    literal_paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", file.path) for file in large.collect()]
+    if not literal_paths:
         return pieces
-    runs = lookup(_runs_of_lines(spark, large_paths, piece_size), listing, ["uri"], "inner")
-    return pieces.unionByName(_numbered(_with_whole_records(runs.select("file_id", "file_name", "run", "text"))))
+    runs = lookup(_runs_of_lines(spark, literal_paths, piece_size), listing, ["uri"], "inner")
+    return pieces.unionByName(_numbered(_with_whole_records(runs.drop("uri", "path", "length"))))
 
 
 def _runs_of_lines(spark: SparkSession, paths: list[str], lines_per_run: int) -> DataFrame:

@@ -57,11 +57,16 @@ def endpoint_requests(spark: SparkSession, base_url: str, endpoints: Iterable[st
 
 
 def http_get(request: dict[str, Any], attempt: int, timeout: float) -> tuple[int, str | None]:
-    """The default transport: a GET of the request's ``url``."""
+    """The default transport: a GET of the request's ``url``. An answer that trickles in times out, too."""
+    deadline, body = time.monotonic() + timeout, bytearray()
     message = urllib.request.Request(request["url"], headers={"Accept": "application/json"})
     try:
         with urllib.request.urlopen(message, timeout=timeout) as answer:
-            return answer.status, answer.read().decode("utf-8-sig", errors="replace")
+            while arrived := answer.read1(2**16):
+                body += arrived
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"{request['url']} took more than {timeout} seconds")
+            return answer.status, body.decode("utf-8-sig", errors="replace")
     except urllib.error.HTTPError as refusal:
         with refusal:
             return refusal.code, None

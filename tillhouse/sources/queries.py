@@ -1,4 +1,7 @@
-"""Jobs that read the dropped CSV files and the web service's recorded answers in a data folder."""
+"""Jobs that read the dropped CSV files and the web service's recorded answers in a data folder.
+
+The CSV jobs read the table ``csv_files``, or real files if they are given a ``drop_folder``.
+"""
 
 from __future__ import annotations
 
@@ -10,24 +13,28 @@ from tillhouse.plans.csv_ingest import stage_as_text
 from tillhouse.quality.validation import read_valid, write_verdicts
 from tillhouse.sinks.store import TableStore
 from tillhouse.sources import api, csv_files
+from tillhouse.sources.csv_folders import read_pieces
 from tillhouse.sources.routing import ROUTED_COLUMNS, routed_records
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import staging
 
 
-def csv_folder_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_folder_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
+) -> DataFrame:
     """Read every field of every dropped CSV file as text, and record the files that cannot be read."""
-    files = read_table(spark, data_dir, "csv_files")
+    pieces = read_pieces(spark, data_dir, drop_folder)
     with TableStore(spark, output_dir).run() as run:
-        run.replace("unreadable_csv_files", csv_files.unreadable_files(files))
-    return csv_files.field_values(csv_files.scan_files(files))
+        run.replace("unreadable_csv_files", csv_files.unreadable_files(pieces))
+    return csv_files.field_values(pieces)
 
 
-def csv_route_and_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_route_and_stage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None, batch_no: int = 1
+) -> DataFrame:
     """Route the files' records by file name, map their headers onto the feeds' columns, and stage them."""
-    routed = routed_records(csv_files.scan_files(read_table(spark, data_dir, "csv_files")))
     with TableStore(spark, output_dir).run() as run:
-        staged = stage_as_text(run, routed)
+        staged = stage_as_text(run, routed_records(read_pieces(spark, data_dir, drop_folder)), batch_no)
     return union_all(staged).select("file_id", "record_no", "route", *ROUTED_COLUMNS)
 
 
@@ -56,7 +63,9 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged({feed.name: read_valid(spark, data_dir, feed) for feed in FEEDS}, "feed")
 
 
-def stage_api_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 1) -> DataFrame:
+def stage_api_comments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 1
+) -> DataFrame:
     """Stage the valid comments as a pending batch, and quarantine the invalid and over-long ones."""
     comments = api.endpoint_records(read_table(spark, data_dir, "api_responses"), api.COMMENTS)
     with TableStore(spark, output_dir).run() as run:

@@ -31,7 +31,7 @@ def routed_records(pieces: DataFrame) -> DataFrame:
         f"CASE WHEN file_state <> 'read' THEN NULL {route} END AS route",
         # Of two columns with one name, the last counts.
         "array_distinct(header) AS names",
-        "transform(array_distinct(header), name -> size(header) - int(array_position(reverse(header), name))) AS places",
+        "transform(names, name -> size(header) - int(array_position(reverse(header), name))) AS places",
     )
     records = unpack_records(headed.withColumn("place_of", _places_of_columns()))
     sent = records.selectExpr("*", *(f"get(fields, place_of.{name}) AS {name}" for name in ROUTED_COLUMNS))

@@ -53,14 +53,14 @@ def _upsert_customers(run: Run, rows: DataFrame) -> None:
     checked = materialize(rows, run.spark)
     staged = checked.where("failed = '' AND too_long = ''")
     ever_stored = run.read(CURRENT_CUSTOMERS.name, CURRENT_CUSTOMERS.schema)
-    added, near_these_customers, _ = concurrently(
+    added, stored, _ = concurrently(
         run.spark,
         lambda: keys_for_unseen(staged, ever_stored, "customer_id", "customer_key"),
-        lambda: id_block_filter(staged, "customer_id"),
+        lambda: CURRENT_CUSTOMERS.read(run, id_block_filter(staged, "customer_id")),
         lambda: run.append(staging.quarantine_table(CUSTOMERS.name), checked.where("failed <> '' OR too_long <> ''")),
     )
     sent = clean_customers(staged).withColumn("is_sent", F.lit(True))
-    contenders = union_all([sent, CURRENT_CUSTOMERS.read(run, near_these_customers), added.drop("first_batch")])
+    contenders = union_all([sent, stored, added.drop("first_batch")])
     last = last_per_key(contenders, ["customer_id"], ARRIVAL, F.max("customer_key").alias("key"))
     CURRENT_CUSTOMERS.upsert(run, last.where("is_sent").withColumn("customer_key", F.col("key")))
 

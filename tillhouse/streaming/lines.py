@@ -39,7 +39,11 @@ def stage_lines(raw: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUG
     checked = checked_rows(raw, ORDER_LINES)
     destination = F.expr(f"if(failed = '', '{STAGED_LINES}', '{QUARANTINED_LINES}')")
     columns = {STAGED_LINES: [*ARRIVAL, *ORDER_LINES.columns], QUARANTINED_LINES: checked.columns}
-    return publish_micro_batches(checked, store, lambda run, rows: run.append_split(rows, destination, columns), trigger)
+
+    def append(run: Run, rows: DataFrame) -> None:
+        run.append_split(rows, destination, columns)
+
+    return publish_micro_batches(checked, store, append, trigger)
 
 
 def pass_new_lines(raw: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -69,10 +73,6 @@ def match_lines_to_orders(
     with the other side's three nearest periods only, by an ordinary join that adapts to skew.
     """
     seconds = int(within.total_seconds())
-    lines = staged_rows(raw_lines, ORDER_LINES).withColumnsRenamed({"load_id": "line_load_id", "total_price": "line_total"})
-    orders = staged_rows(raw_orders, ORDERS).withColumnRenamed("load_id", "order_load_id")
-    headers = orders.withColumns({"order_date": as_date("order_date"), "status_key": status_key()})
-    both = union_all([lines.select(*_LINE, "loaded_at"), headers.dropna(subset="order_date").select(*_HEADER, "loaded_at")])
     period = f"floor(timestampdiff(SECOND, TIMESTAMP_NTZ'0001-01-01', loaded_at) / {seconds}) AS period"
 
     def pairs(line_rows: DataFrame, header_rows: DataFrame) -> DataFrame:
@@ -91,10 +91,23 @@ def match_lines_to_orders(
         found = [pairs(new_lines, new_headers)]
         if earlier:
             old_lines, old_headers = earlier
-            found += [pairs(new_lines, _near(old_headers, new_lines)), pairs(_near(old_lines, new_headers), new_headers)]
+            found.append(pairs(new_lines, _near(old_headers, new_lines)))
+            found.append(pairs(_near(old_lines, new_headers), new_headers))
         run.append(MATCHED_LINES, union_all(found))
 
-    return publish_micro_batches(both.selectExpr("*", period), store, match, trigger)
+    both = union_all([_lines(raw_lines), _headers(raw_orders)]).selectExpr("*", period)
+    return publish_micro_batches(both, store, match, trigger)
+
+
+def _lines(raw: DataFrame) -> DataFrame:
+    lines = staged_rows(raw, ORDER_LINES).withColumnsRenamed({"load_id": "line_load_id", "total_price": "line_total"})
+    return lines.select(*_LINE, "loaded_at")
+
+
+def _headers(raw: DataFrame) -> DataFrame:
+    orders = staged_rows(raw, ORDERS).withColumnRenamed("load_id", "order_load_id")
+    typed = orders.withColumns({"order_date": as_date("order_date"), "status_key": status_key()})
+    return typed.where("order_date IS NOT NULL").select(*_HEADER, "loaded_at")
 
 
 def _near(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.joins import RowFilter
 from tillhouse.operators.picking import last_per_key
 from tillhouse.sinks.store import Run, Snapshot, TableStore
 
@@ -63,7 +64,7 @@ class KeyedTable:
         if self.name not in run.tables:
             run.adopt(self.name, path, self._stored_schema)
 
-    def read(self, snapshot: Snapshot, keys_wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, snapshot: Snapshot, keys_wanted: RowFilter = lambda rows: rows) -> DataFrame:
         """The current rows. ``keys_wanted`` may drop whole keys early, before the newest rows are picked."""
         rows = keys_wanted(snapshot.read(self.name, self._stored_schema))
         if snapshot.write_count(self.name) > 1:

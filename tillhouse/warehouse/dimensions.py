@@ -57,12 +57,10 @@ def load_calendar(run: Run, calendar: Calendar | None = None) -> None:
 
 def load_statuses(run: Run) -> None:
     """Add to ``dim_order_status`` whichever entries of the fixed catalogue it lacks."""
-    lacking = statuses.catalogue(run.spark)
-    if "dim_order_status" in run.tables:
-        lacking = lacking.join(run.read("dim_order_status"), "status_key", "left_anti")
-        if lacking.isEmpty():
-            return
-    run.append("dim_order_status", lacking)
+    if run.state.get("statuses") != statuses.STATUS_KEYS:
+        stored = run.read("dim_order_status", schemas.DIM_ORDER_STATUS)
+        run.append("dim_order_status", statuses.catalogue(run.spark).join(stored, "status_key", "left_anti"))
+        run.state["statuses"] = statuses.STATUS_KEYS
 
 
 def load_fixed_dimensions(run: Run) -> None:

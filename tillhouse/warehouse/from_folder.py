@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import concurrently
 from tillhouse.model.feeds import FEEDS, ORDER_LINES, ORDERS
 from tillhouse.model.schemas import OPENING_TABLES
 from tillhouse.quality.validation import read_staged
@@ -24,15 +24,16 @@ def load_sales_from(run: Run, data_dir: str) -> DataFrame:
     """Load the dimensions and the sales facts from the feeds in ``data_dir``; return the added facts."""
     customers, products, order_rows, lines = (read_staged(run.spark, data_dir, feed) for feed in FEEDS)
     open_warehouse(run, data_dir)
-    keys, sendings = concurrently(
+    keys, sent = concurrently(
         run.spark,
         lambda: dimensions.load_dimensions(run, customers, products),
-        lambda: materialize(orders.order_sendings(order_rows)),
+        lambda: orders.SentOrders(order_rows),
     )
-    return sales.load_sales(run, lines, sendings, keys)
+    return sales.load_sales(run, lines, sent, keys)
 
 
 def load_orders_from(run: Run, data_dir: str) -> None:
     """Load the order and order line facts from the feeds in ``data_dir``."""
-    sendings, new_orders = orders.prepare_orders(run, read_staged(run.spark, data_dir, ORDERS))
-    orders.load_order_facts(run, sendings, new_orders, read_staged(run.spark, data_dir, ORDER_LINES))
+    sent = orders.SentOrders(read_staged(run.spark, data_dir, ORDERS))
+    lines = read_staged(run.spark, data_dir, ORDER_LINES)
+    orders.load_order_facts(run, sent, orders.keys_for_new_orders(run, sent), lines)

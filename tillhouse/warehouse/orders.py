@@ -37,6 +37,14 @@ def headers_of(sendings: DataFrame) -> DataFrame:
     return sendings.where("order_date IS NOT NULL")
 
 
+class SentOrders:
+    """A load's ``order_sendings``, stored for all facts to use, and a filter for stored rows ``nearby`` their ids."""
+
+    def __init__(self, staged: DataFrame):
+        self.sendings = materialize(order_sendings(staged))
+        self.nearby = id_block_filter(self.sendings, "order_id")
+
+
 def status_changes(headers: DataFrame) -> DataFrame:
     """The headers whose status differs from that of their order's header before."""
     return headers.select(
@@ -62,8 +70,7 @@ def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -
     orders = run.read("fact_orders", schemas.FACT_ORDERS)
     loaded = run.read("fact_order_lines", schemas.FACT_ORDER_LINES)
     waiting = run.read("waiting_order_lines", schemas.WAITING_ORDER_LINES)
-    if run.folders("fact_orders"):
-        orders, loaded = map(id_block_filter(staged_lines, "order_id"), (orders, loaded))
+    orders, loaded = map(id_block_filter(staged_lines, "order_id"), (orders, loaded))
 
     lines = union_all([without_resends(staged_lines, union_all([loaded, waiting])), waiting])
     attached = lookup(lines, all_keys(orders, new_orders, "order_id", "order_key"), ["order_id"]).withColumns(
@@ -86,17 +93,15 @@ def with_opening_totals(new_orders: DataFrame, added_lines: DataFrame) -> DataFr
     return joined.withColumn("order_total", F.coalesce("order_total", F.lit(0)).cast(MONEY_SUM))
 
 
-def load_orders(run: Run, headers: DataFrame, new_orders: DataFrame) -> None:
+def load_orders(run: Run, sent: SentOrders, new_orders: DataFrame) -> None:
     """Add ``new_orders`` to ``fact_orders`` and update changed statuses; all else stays as first loaded.
 
     The table is partitioned by first batch, and only partitions with a changed status are rewritten.
     """
-    stored, touched = run.read("fact_orders", schemas.FACT_ORDERS), []
-    if run.folders("fact_orders"):
-        sent = headers.selectExpr("order_id", "status_key AS sent_key")
-        nearby = id_block_filter(headers, "order_id")(stored)
-        changing = lookup(nearby, sent, ["order_id"], "left_semi", where="status_key <> sent_key")
-        touched = [partition.first_batch for partition in changing.select("first_batch").distinct().collect()]
+    stored, headers = run.read("fact_orders", schemas.FACT_ORDERS), headers_of(sent.sendings)
+    statuses = headers.selectExpr("order_id", "status_key AS sent_key")
+    changing = lookup(sent.nearby(stored), statuses, ["order_id"], "left_semi", where="status_key <> sent_key")
+    touched = [partition.first_batch for partition in changing.select("first_batch").distinct().collect()]
 
     rewritten = stored.where(F.col("first_batch").isin(touched))
     states = type1_states(rewritten, headers, new_orders, "order_id", ["status_key"])
@@ -110,7 +115,7 @@ def load_billing(run: Run) -> None:
 
     Order keys only grow and every order is billed, so the unbilled ones are those above the last billed key.
     """
-    billed_up_to = highest_key(run.read("fact_billing"), "order_key") if run.folders("fact_billing") else 0
+    billed_up_to = highest_key(run.read("fact_billing", schemas.FACT_BILLING), "order_key")
     bills = run.read("fact_orders").selectExpr(
         "order_key AS billing_key",
         "order_key",
@@ -121,14 +126,13 @@ def load_billing(run: Run) -> None:
     run.append("fact_billing", bills.where(F.col("order_key") > billed_up_to))
 
 
-def prepare_orders(run: Run, staged_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored ``order_sendings`` of a load, and the keys of the orders that it brings in."""
-    sendings = materialize(order_sendings(staged_orders))
+def keys_for_new_orders(run: Run, sent: SentOrders) -> DataFrame:
+    """``order_key`` and ``first_batch`` for each order that gets its first header in this load."""
     stored = run.read("fact_orders", schemas.FACT_ORDERS)
-    return sendings, keys_for_unseen(headers_of(sendings), stored, "order_id", "order_key")
+    return keys_for_unseen(headers_of(sent.sendings), stored, "order_id", "order_key", sent.nearby)
 
 
-def load_order_facts(run: Run, sendings: DataFrame, new_orders: DataFrame, staged_lines: DataFrame) -> None:
+def load_order_facts(run: Run, sent: SentOrders, new_orders: DataFrame, staged_lines: DataFrame) -> None:
     """Load the order lines, and then the orders with the totals of those lines."""
     added_lines = load_order_lines(run, staged_lines, new_orders)
-    load_orders(run, headers_of(sendings), with_opening_totals(new_orders, added_lines))
+    load_orders(run, sent, with_opening_totals(new_orders, added_lines))

@@ -9,11 +9,12 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.numbers import LINE_TOTAL, price_per_unit
 from tillhouse.model import schemas
 from tillhouse.model.calendar import Calendar
-from tillhouse.operators.joins import broadcast_if_small, flag_resends, id_block_filter, lookup
+from tillhouse.operators.joins import broadcast_if_small, flag_resends, lookup
 from tillhouse.operators.keys import highest_key
 from tillhouse.operators.rules import first_broken_rule
 from tillhouse.sinks.store import Run, Snapshot
 from tillhouse.warehouse.dimensions import DimensionKeys, stored_calendar
+from tillhouse.warehouse.orders import SentOrders
 
 REJECT_COLUMNS = ("load_id", "batch_no", "order_id", "product_id", "line_total", "reason")
 
@@ -59,21 +60,22 @@ def reject_resends(matched: DataFrame, facts: DataFrame) -> DataFrame:
     Repeats within one batch all stay: an order may name a product twice.
     """
     flagged = flag_resends(matched, facts, ["order_id", "product_key"], loadable="reason IS NULL")
-    return flagged.withColumn("reason", F.expr("coalesce(reason, if(is_resend, 'already_loaded', NULL))")).drop("is_resend")
+    reason = F.expr("coalesce(reason, if(is_resend, 'already_loaded', NULL))")
+    return flagged.withColumn("reason", reason).drop("is_resend")
 
 
-def load_sales(run: Run, lines: DataFrame, sendings: DataFrame, keys: DimensionKeys) -> DataFrame:
+def load_sales(run: Run, lines: DataFrame, sent: SentOrders, keys: DimensionKeys) -> DataFrame:
     """Append each staged line to either ``fact_sales`` or ``sales_rejects``; return the added facts."""
     stored = run.read("fact_sales", schemas.FACT_SALES)
-    matched, near_these_orders, highest = concurrently(
+    matched, nearby_facts, highest = concurrently(
         run.spark,
-        lambda: materialize(match_lines(lines, sendings, keys, stored_calendar(run))),
-        lambda: id_block_filter(sendings, "order_id"),
+        lambda: materialize(match_lines(lines, sent.sendings, keys, stored_calendar(run))),
+        lambda: sent.nearby(stored),
         lambda: run.state.get("highest_sale_key") or highest_key(stored, "sale_key"),
     )
     # Nothing refers to a sale key, so it only has to be unique. It is drawn in the writing task, whose
     # output counts once however often the task runs; consecutive keys would cost a sort of all new facts.
-    judged = reject_resends(matched, near_these_orders(stored)).withColumns(
+    judged = reject_resends(matched, nearby_facts).withColumns(
         {
             "sale_key": F.monotonically_increasing_id() + (highest + 1),
             "sale_year": F.expr("if(reason IS NULL, sale_year, year(loaded_at))"),
