@@ -15,7 +15,8 @@ choices AS (
     FROM (SELECT category AS filter_category FROM dw_categories UNION ALL SELECT 'Todas')
 ),
 chosen AS (
-    FROM choices JOIN facts ON filter_year IN ('Todos', year::VARCHAR) AND filter_category IN ('Todas', category)
+    SELECT *, unnest([category, 'Todas']) AS filter_category
+    FROM (SELECT *, unnest([year::VARCHAR, 'Todos']) AS filter_year FROM facts)
 )"""
 
 _REVENUE = f"{money('sum(line_total)')} AS revenue"
