@@ -24,19 +24,19 @@ def listings(outputs):
 def test_a_stopped_run_goes_on_where_it_was_and_then_has_nothing_to_do(spark, small_dir, tmp_path, monkeypatch):
     def start():
         sources = Sources.in_folder(spark, small_dir)
-        return run_etl(spark, sources, str(tmp_path), opening_dir=small_dir, batches_per_run=4)
+        return run_etl(spark, sources, str(tmp_path), opening_dir=small_dir)
 
-    def fail_in_the_second_run(run, load_billing=warehouse_load.load_billing):
-        if "fact_billing" in run.tables:
+    def fail_with_the_fourth_batch(run, load_billing=warehouse_load.load_billing):
+        if "4" in run.partitions("fact_orders"):
             raise OSError("disk full")
         load_billing(run)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(warehouse_load, "load_billing", fail_in_the_second_run)
+        patch.setattr(warehouse_load, "load_billing", fail_with_the_fourth_batch)
         start()
     stopped = Outputs(spark, str(tmp_path)).warehouse.published()
-    assert staging.pending_batches(stopped) == [5, 6]
-    assert rows_of(stopped.read("fact_sales").selectExpr("max(batch_no)")) == [(4,)]
+    assert staging.pending_batches(stopped) == [4, 5, 6]
+    assert rows_of(stopped.read("fact_sales").selectExpr("max(batch_no)")) == [(3,)]
 
     outputs = start()
     assert_same_rows(rows_of(outputs.totals()), run_sql(small_dir, expected_sql.ETL_RUN)[1])

@@ -42,7 +42,7 @@ def recommend_products(sales: DataFrame, count: int = 10, held_out_days: int = 0
         )
     )
     bought = lookup(purchases.select("customer_key", "product_key"), shelved, ["product_key"], "inner")
-    offers = lookup(_free_places(bought, broadcast_if_small(shelves), count), shelved, ["place"], "inner")
+    offers = lookup(_free_places(bought, shelves, count), shelved, ["place"], "inner")
     scored = offers.selectExpr("customer_key", "product_key", "appeal * taste AS score")
 
     # A product may be offered from both of its shelves; the higher score is then the one that knows its category.
@@ -71,11 +71,12 @@ def _free_places(bought: DataFrame, shelves: DataFrame, count: int) -> DataFrame
 
     Shelves are looked at in sections of a fixed length, so no row grows with what a customer has bought.
     """
+    all_appeal = shelves.selectExpr("coalesce(max(total), 1)").first()[0]
+    shelves = broadcast_if_small(shelves)
     section = f"place - (place - first_place) % {_SECTION} AS section"
     placed = lookup(bought, shelves, ["shelf"]).groupBy("customer_key", "shelf", F.expr(section))
     taken = materialize(placed.agg(F.collect_list("place").alias("taken")))
 
-    all_appeal = shelves.selectExpr("coalesce(max(total), 1)").first()[0]
     counts = taken.groupBy("customer_key", "shelf").agg(F.expr("sum(size(taken)) AS bought"))
     sections = lookup(counts, shelves, ["shelf"]).selectExpr(
         "customer_key",

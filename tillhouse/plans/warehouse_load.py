@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import datetime
 
@@ -38,6 +39,7 @@ PRIMARY_KEYS = {
     "fact_orders": "order_key",
     "fact_billing": "billing_key",
 }
+# The tables that each fact refers to, by a column named like their primary key.
 PARENTS = {
     "fact_sales": ("dim_date", "dim_category", "dim_customer", "dim_product"),
     "fact_orders": ("dim_order_status",),
@@ -45,6 +47,8 @@ PARENTS = {
     "fact_billing": ("fact_orders",),
 }
 
+_log = logging.getLogger(__name__)
+
 
 def load_star(run: Run, staged: Mapping[Feed, DataFrame]) -> DataFrame:
     """Merge staged rows into all dimensions and then all facts; return the added sales facts.
@@ -79,14 +83,24 @@ def load_batches(run: Run, batches: Collection[int]) -> DataFrame:
 def load_pending(store: TableStore, batches_per_run: int | None = None) -> None:
     """Load all pending batches, oldest first, and publish after every ``batches_per_run`` of them.
 
-    By default they form a single run, which is cheapest. Smaller runs lose less work when one fails. A failed
-    run raises its error and publishes nothing: its batches stay pending, and the next start takes them up.
+    By default they form a single run, which is cheapest. A run that fails publishes nothing and is tried again
+    with half its batches, so a bad batch holds back none before it. When a single batch fails, its error is
+    raised; it stays pending with all later ones, and the next start takes them up.
     """
+    if batches_per_run is not None and batches_per_run < 1:
+        raise ValueError("batches_per_run must be at least 1")
     with store.run() as run:
         load_fixed_dimensions(run)
     while pending := staging.pending_batches(store.published()):
-        with store.run() as run:
-            load_batches(run, pending[:batches_per_run])
+        batches = pending[:batches_per_run]
+        try:
+            with store.run() as run:
+                load_batches(run, batches)
+        except Exception:
+            if len(batches) == 1:
+                raise
+            _log.warning("Loading batches %s together failed; trying fewer.", batches, exc_info=True)
+            batches_per_run = len(batches) // 2
 
 
 def load_warehouse(store: TableStore, run_time: datetime | None = None, batches_per_run: int | None = None) -> None:

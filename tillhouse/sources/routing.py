@@ -25,19 +25,11 @@ def routed_records(pieces: DataFrame) -> DataFrame:
     record is valid, has its JSON form in ``export_line``, and is 'unrouted', 'too_long' or 'routed'.
     The row that stands for the file itself has the outcome 'file'.
     """
-    route = " ".join(f"WHEN contains(lower(file_name), '{feed.route}') THEN '{feed.route}'" for feed in ROUTING_ORDER)
-    headed = pieces.selectExpr(
-        "*",
-        f"CASE WHEN file_state <> 'read' THEN NULL {route} END AS route",
-        # Of two columns with one name, the last counts.
-        "array_distinct(header) AS names",
-        "transform(names, name -> size(header) - int(array_position(reverse(header), name))) AS places",
-    )
-    records = unpack_records(headed.withColumn("place_of", _places_of_columns()))
-    sent = records.selectExpr("*", *(f"get(fields, place_of.{name}) AS {name}" for name in ROUTED_COLUMNS))
-    typed = computed_once(sent, {feed.name: _typed_record(feed) for feed in FEEDS})
+    records = unpack_records(_with_column_places(pieces))
+    texts = (f"get(fields, get(column_places, {number})) AS {name}" for number, name in enumerate(ROUTED_COLUMNS))
+    typed = computed_once(records.selectExpr("*", *texts), {feed.name: _typed_record(feed) for feed in FEEDS})
     limits = {name: rule for feed in FEEDS for name, rule in feed.length_rules.items()}
-    judged = computed_once(typed, {"failed": _failed(), "too_long": broken_rules(limits)})
+    judged = computed_once(computed_once(typed, {"failed": _failed()}), {"too_long": broken_rules(limits)})
     outcome = """
         CASE WHEN record_no = 0 THEN 'file' WHEN failed <> '' THEN 'invalid' WHEN route IS NULL THEN 'unrouted'
              WHEN too_long <> '' THEN 'too_long' ELSE 'routed' END"""
@@ -54,27 +46,35 @@ def routed_records(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _is_filled(name: str) -> str:
-    routes = ", ".join(f"'{feed.route}'" for feed in FEEDS if name in feed.columns)
-    return f"route IN ({routes})"
-
+def _routes_with(column: str) -> str:
+    return ", ".join(f"'{feed.route}'" for feed in FEEDS if column in feed.columns)
 
-def _places_of_columns() -> Column:
-    """Where in a file's records each column of its route is; worked out once per piece, not per record."""
 
-    def place(name: str) -> str:
-        return f"get(places, int(array_position(names, '{name}')) - 1)"
+def _with_column_places(pieces: DataFrame) -> DataFrame:
+    """Add what a file's name and header settle for all its records.
 
-    places = (
-        f"if({_is_filled(name)}, coalesce({place(name)}, {place(field.header)}), NULL) AS {name}"
+    That is the ``route``; the header's distinct ``names`` and their ``places``, where the last of two equal
+    names counts; and ``column_places``, the place of each routed column that the route takes and the file has.
+    """
+    route = " ".join(f"WHEN contains(lower(file_name), '{feed.route}') THEN '{feed.route}'" for feed in ROUTING_ORDER)
+    columns = ", ".join(
+        f"struct('{name}' AS name, '{field.header}' AS header, array({_routes_with(name)}) AS routes)"
         for name, field in _FIELDS.items()
     )
-    return F.expr(f"struct({', '.join(places)})")
+    place_of = "get(places, int(array_position(names, wanted.{})) - 1)".format
+    return pieces.selectExpr(
+        "*",
+        f"CASE WHEN file_state <> 'read' THEN NULL {route} END AS route",
+        "array_distinct(header) AS names",
+        "transform(names, name -> size(header) - int(array_position(reverse(header), name))) AS places",
+        f"""transform(array({columns}), wanted -> if(array_contains(wanted.routes, route),
+                      coalesce({place_of("name")}, {place_of("header")}), NULL)) AS column_places""",
+    )
 
 
 def _or_default(field: Field) -> Column:
-    default = "NULL" if field.if_absent is None else f"'{field.if_absent}'"
-    return F.expr(f"coalesce({field.name}, if({_is_filled(field.name)}, {default}, NULL)) AS {field.name}")
+    default = F.when(F.expr(f"route IN ({_routes_with(field.name)})"), F.lit(field.if_absent))
+    return F.coalesce(field.name, default).alias(field.name)
 
 
 def _typed_record(feed: Feed) -> Column:
