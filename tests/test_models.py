@@ -1,4 +1,4 @@
-"""The models are judged on data that they have not seen, and must not learn from it."""
+"""The models are assessed on data that they have not seen, and must not learn from it."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta

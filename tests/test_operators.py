@@ -14,7 +14,7 @@ from tillhouse.analytics.baskets import frequent_sets
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.changes import version_openers
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import id_block_filter, lookup
+from tillhouse.operators.joins import id_prefilter, lookup
 from tillhouse.operators.keys import keys_for_unseen
 from tillhouse.operators.ranking import with_rank
 
@@ -44,10 +44,22 @@ def test_lookup_keeps_rows_with_null_or_unknown_keys(spark):
     assert rows_of(lookup(rows, table, ["key"])) == [(None, None), (0, "a"), (0, "a"), (2, None)]
 
 
-def test_block_filter_keeps_every_match_and_drops_distant_ids(spark):
-    nearby = id_block_filter(frame(spark, "id bigint", [(-1,), (2**63 - 1,), (5000,)]), "id")
-    stored = frame(spark, "id bigint", zip([-1, -1, 0, 5000, 5001, 10**9, 2**63 - 1]))
-    assert [key for (key,) in rows_of(nearby(stored))] == [-1, -1, 5000, 5001, 2**63 - 1]
+def test_a_small_prefilter_is_exact(spark):
+    nearby = id_prefilter(frame(spark, "id bigint", zip([-(2**63), -1, 5000, 2**63 - 1])), "id")
+    stored = frame(spark, "id bigint", zip([-(2**63), -1, -1, 0, 63, 5000, 5001, 2**63 - 1]))
+    assert [key for (key,) in rows_of(nearby(stored))] == [-(2**63), -1, -1, 5000, 2**63 - 1]
+
+
+def test_a_large_prefilter_gets_coarser_but_loses_no_match(spark):
+    batch, stored = spark.range(2**22, 2**23, 40), spark.range(0, 2**24, 8)
+    kept = id_prefilter(batch, "id", max_bytes=100_000)(stored)
+    assert batch.join(kept, "id", "left_anti").isEmpty()
+    assert batch.count() < kept.count() <= stored.count() / 4
+
+
+def test_scattered_ids_are_not_broadcast(spark):
+    stored = spark.range(50_000).selectExpr("xxhash64(id) AS id")
+    assert id_prefilter(stored, "id", max_bytes=100_000)(stored) is stored
 
 
 @pytest.mark.parametrize("change_rate", [0, 0.01, 0.1, 0.7])

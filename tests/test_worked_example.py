@@ -113,8 +113,9 @@ def test_first_delivery_in_the_normalized_store(loaded):
 
 
 def test_second_delivery(loaded):
-    outputs, *_ = loaded
+    outputs, before, _ = loaded
     warehouse = outputs.warehouse.published()
+    assert warehouse.folders("dim_product") == before.folders("dim_product")
     assert column(warehouse.read("dim_customer"), "day(loaded_at)", "customer_key") == [2, 2, 1, 2]
     assert column(warehouse.read("fact_sales"), "line_total", "batch_no") == [10, 20, 20, 50, 5]
     assert rows_of(warehouse.read("fact_orders").where("order_id = 100"), "status_key", "order_total") == [(3, 31)]

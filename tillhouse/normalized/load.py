@@ -17,7 +17,7 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import PRICE, price_per_unit
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed, fits
-from tillhouse.operators.joins import broadcast_if_small, id_block_filter, lookup
+from tillhouse.operators.joins import broadcast_if_small, id_prefilter, lookup
 from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import first_per_key
 from tillhouse.operators.rules import Rules, all_of, first_broken_rule
@@ -143,14 +143,14 @@ class NormalizedLoad:
         """Append each unseen key's first acceptable row. Return all keys, new ones with their ``first_batch``."""
         key = list(table.key)
         stored = self._run.read(table.name, table.schema)
-        nearby = id_block_filter(rows, key[0])(stored) if self._run.folders(table.name) else stored
-        judged = rows.withColumn("reason", first_broken_rule(table.constraints))
-        acceptable = judged.where("reason IS NULL").select(*dict.fromkeys([*stored.columns, *ARRIVAL]))
+        nearby = id_prefilter(rows, key[0])(stored) if self._run.folders(table.name) else stored
+        assessed = rows.withColumn("reason", first_broken_rule(table.constraints))
+        acceptable = assessed.where("reason IS NULL").select(*dict.fromkeys([*stored.columns, *ARRIVAL]))
         unseen = first_per_key(acceptable, key, ARRIVAL).join(nearby, key, "left_anti")
         inserted = self._run.append(table.name, unseen.select(*stored.columns))
 
         winners = self._inserted[table.feed.name] = inserted.select("load_id", "batch_no")
-        others = judged.join(winners, winners.columns, "left_anti").fillna({"reason": "duplicate"})
+        others = assessed.join(winners, winners.columns, "left_anti").fillna({"reason": "duplicate"})
         self._left_out[table.feed.name] = others.select("load_id", "batch_no", "reason")
         return union_all([inserted.selectExpr(*key, "batch_no AS first_batch"), stored.select(*key)])
 

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 from tillhouse.operators.unions import union_all
 
-# Ids that differ only in their lowest twelve bits lie in one block.
-_BLOCK_BITS = 12
 _BROADCAST_BYTES = 4 * 2**20
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -57,24 +55,40 @@ def flag_resends(rows: DataFrame, held: DataFrame, keys: Sequence[str], loadable
     return lookup(rows, recurring, keys).withColumn("is_resend", is_resend).drop("_held", "_first")
 
 
-def id_block_filter(batch: DataFrame, id_column: str) -> RowFilter:
-    """A filter for large stored tables that keeps the rows whose id lies in a block that ``batch`` touches.
+def id_prefilter(batch: DataFrame, id_column: str, max_bytes: int = _BROADCAST_BYTES) -> RowFilter:
+    """A filter for large stored tables that keeps every row whose id is in ``batch``, and few others.
 
-    No match is lost. A delivery has too many ids to broadcast but falls into few blocks of them, so most
-    of the history is discarded as it is scanned instead of being shuffled into the exact join that follows.
-    The blocks are stored when first needed, which gives their size; if they are many, this is a shuffled join.
+    It discards most of a table's history while scanning, before an exact join would shuffle it. The ids
+    are broadcast as a bitmap, built when first needed. If that exceeds ``max_bytes``, each bit is made to
+    stand for 64 neighbouring ids, and so on. Ids too scattered for that to help are not filtered at all.
     """
-    block = f"shiftright({id_column}, {_BLOCK_BITS}) AS id_block"
-    touched = cache(lambda: materialize(batch.selectExpr(block).distinct()))
+    bitmap = cache(lambda: _small_bitmap(batch.selectExpr(f"{id_column} AS _word"), max_bytes))
 
     def nearby(stored: DataFrame) -> DataFrame:
-        if not _stored_bytes(stored):
+        if not _stored_bytes(stored) or bitmap() is None:
             return stored
-        blocks = broadcast_if_small(touched())
-        return lookup(stored.selectExpr("*", block), blocks, ["id_block"], "left_semi").drop("id_block")
+        words, shift = bitmap()
+        cell = f"shiftright({id_column}, {shift})"
+        is_set = F.expr(f"_word = shiftright({cell}, 6) AND bit_get(_bits, int({cell} & 63)) = 1")
+        return stored.join(F.broadcast(words), is_set, "left_semi")
 
     return nearby
 
 
+def _small_bitmap(cells: DataFrame, max_bytes: int) -> tuple[DataFrame, int] | None:
+    """The non-zero 64-bit words of a bitmap, and the number of low bits of an id that it ignores."""
+    size_before = None
+    for shift in range(0, 64, 6):
+        words = cells.groupBy(F.expr("shiftright(_word, 6) AS word"))
+        cells = materialize(words.agg(F.expr("bit_or(shiftleft(1L, int(_word & 63)))")).toDF("_word", "_bits"))
+        size = _stored_bytes(cells)
+        if size <= max_bytes:
+            return cells, shift
+        if size_before and size > 0.9 * size_before:
+            break
+        size_before = size
+    return None
+
+
 def _stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

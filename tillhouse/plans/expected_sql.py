@@ -44,7 +44,7 @@ WITH {WAREHOUSE_TABLES}, {STORE_TABLES},
 outcomes AS (
     {_feed_outcomes("customer_feed", "customers")} UNION ALL {_feed_outcomes("product_feed", "products")}
     UNION ALL {_feed_outcomes("order_feed", "orders")} UNION ALL {_feed_outcomes("order_line_feed", "lines")}
-    UNION ALL SELECT 'sales', 'order_line_feed', coalesce(reason, 'inserted') FROM judged_lines
+    UNION ALL SELECT 'sales', 'order_line_feed', coalesce(reason, 'inserted') FROM decided_lines
     UNION ALL
     SELECT 'history', 'customer_feed', if(before IS NULL, 'inserted', if(before = tracked, 'skipped', 'updated'))
     FROM history_candidates

@@ -43,10 +43,10 @@ def checked_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     texts = {field.name: f"_{field.name}" for field in feed.fields if field.read}
     typed = typed_rows(raw.selectExpr("*", *(f"{name} AS {text}" for name, text in texts.items())), feed)
-    judged = typed.withColumns({"failed": broken_rules(feed.rules), "too_long": broken_rules(feed.length_rules)})
+    assessed = typed.withColumns({"failed": broken_rules(feed.rules), "too_long": broken_rules(feed.length_rules)})
     as_sent = ", ".join(f"{texts.get(name, name)} AS {name}" for name in feed.columns)
     kept = f"if(failed = '' AND too_long = '', NULL, struct({as_sent})) AS raw"
-    return judged.selectExpr(*raw.columns, "failed", "too_long", kept)
+    return assessed.selectExpr(*raw.columns, "failed", "too_long", kept)
 
 
 def write_verdicts(run: Run, name: str, checked: DataFrame) -> DataFrame:

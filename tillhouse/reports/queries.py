@@ -16,7 +16,7 @@ from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import history
 from tillhouse.warehouse.dimensions import offered_categories
 from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from
-from tillhouse.warehouse.staging import judge_comments
+from tillhouse.warehouse.staging import comments_to_stage
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, year: int | None = None, category: str | None = None) -> DataFrame:
@@ -154,7 +154,7 @@ def api_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the posts, comments and commenters of each of the web service's users."""
     responses = read_table(spark, data_dir, "api_responses")
     users, posts, comments = (api.endpoint_records(responses, kind).where("failed = ''") for kind in api.ENDPOINTS)
-    return activity.user_activity(users, posts, judge_comments(comments).where("too_long = ''"))
+    return activity.user_activity(users, posts, comments_to_stage(comments).where("too_long = ''"))
 
 
 def approx_distinct_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -92,9 +92,9 @@ def checked_records(records: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINT
     members = {f"_{name}": member("record", *_INTEGER_MEMBERS.get(name, [name])) for name in columns}
     values = {name: (json_integer if name in _INTEGER_MEMBERS else json_string)(f"_{name}") for name in columns}
     typed = computed_once(records.withColumns(members), values)
-    judged = typed.withColumn("failed", F.coalesce(*(_for(kind, broken_rules(_rules(kind))) for kind in endpoints)))
+    assessed = typed.withColumn("failed", F.coalesce(*(_for(kind, broken_rules(_rules(kind))) for kind in endpoints)))
     raw = F.expr("if(failed = '', NULL, to_json(record))")
-    return judged.withColumn("raw", raw).fillna({"failed": ""}).drop("record", *members)
+    return assessed.withColumn("raw", raw).fillna({"failed": ""}).drop("record", *members)
 
 
 def endpoint_records(responses: DataFrame, endpoint: Endpoint) -> DataFrame:

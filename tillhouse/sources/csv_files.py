@@ -26,13 +26,22 @@ _FILE_STATE = f"if({IS_CSV}, if(is_valid_utf8(string(file_bytes)), 'read', 'unre
 
 def scan_files(files: DataFrame, piece_size: int = RECORDS_PER_PIECE) -> DataFrame:
     """The pieces of a table of files (``file_id``, ``folder``, ``file_name``, ``file_bytes``), spread evenly."""
+    return spread(cut_files(files, piece_size))
+
+
+def spread(pieces: DataFrame) -> DataFrame:
+    """Deal pieces out to all tasks. Moving a record costs far less than checking it."""
+    return pieces.repartition("file_id", "first_record_no")
+
+
+def cut_files(files: DataFrame, piece_size: int) -> DataFrame:
+    """Cut each file into pieces, in the task that reads it."""
     text = without_byte_order_mark(F.expr("if(file_state = 'read', string(file_bytes), '')"))
     whole = files.selectExpr("*", f"{_FILE_STATE} AS file_state").withColumn("records", split_records(text))
     starts = f"sequence(0, greatest(size(records) - 1, 0), {piece_size})"
     cut = f"transform({starts}, start -> (start, slice(records, start + 1, {piece_size})))"
     headed = whole.withColumn("header", split_fields(F.get("records", 0)))
-    pieces = headed.selectExpr(*FILE_COLUMNS, "header", f"inline({cut}) AS (first_record_no, records)")
-    return pieces.repartition("file_id", "first_record_no")
+    return headed.selectExpr(*FILE_COLUMNS, "header", f"inline({cut}) AS (first_record_no, records)")
 
 
 def unreadable_files(pieces: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillhouse.functions import csv_text
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.csv_files import FILE_COLUMNS, IS_CSV, RECORDS_PER_PIECE, scan_files
+from tillhouse.sources.csv_files import FILE_COLUMNS, IS_CSV, RECORDS_PER_PIECE, cut_files, scan_files, spread
 from tillhouse.sources.tables import read_table
 
 LARGE_FILE_BYTES = 128 * 2**20
@@ -46,17 +46,18 @@ def scan_folders(
 
     small = found.where(f"endswith(path, '.csv') AND length <= {large_file_bytes}")
     contents = small.selectExpr("uri", "content AS file_bytes").join(listing, "uri")
-    pieces = scan_files(union_all([contents, listing.where(f"NOT ({IS_CSV})")]), piece_size)
+    pieces = cut_files(union_all([contents, listing.where(f"NOT ({IS_CSV})")]), piece_size)
 
     large = listing.where(f"{IS_CSV} AND length > {large_file_bytes}").select("path")
     literal_paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", file.path) for file in large.collect()]
-    if not literal_paths:
-        return pieces
-    runs = lookup(_runs_of_lines(spark, literal_paths, piece_size), listing, ["uri"], "inner")
-    return pieces.unionByName(_numbered(_with_whole_records(runs.drop("uri", "path", "length"))))
+    if literal_paths:
+        runs = lookup(_runs_of_lines(spark, literal_paths, piece_size), listing, ["uri"], "inner")
+        pieces = pieces.unionByName(_numbered(_with_whole_records(runs.drop("uri", "path", "length"))))
+    return spread(pieces)
 
 
 def _runs_of_lines(spark: SparkSession, paths: list[str], lines_per_run: int) -> DataFrame:
+    """Each file's ``text`` in runs that sort in file order. A task that runs again numbers its lines as before."""
     lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS uri", "_metadata.file_block_start", "monotonically_increasing_id() AS line_no", "value"
     )

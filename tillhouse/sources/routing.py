@@ -29,11 +29,11 @@ def routed_records(pieces: DataFrame) -> DataFrame:
     texts = (f"get(fields, get(column_places, {number})) AS {name}" for number, name in enumerate(ROUTED_COLUMNS))
     typed = computed_once(records.selectExpr("*", *texts), {feed.name: _typed_record(feed) for feed in FEEDS})
     limits = {name: rule for feed in FEEDS for name, rule in feed.length_rules.items()}
-    judged = computed_once(computed_once(typed, {"failed": _failed()}), {"too_long": broken_rules(limits)})
+    assessed = computed_once(computed_once(typed, {"failed": _failed()}), {"too_long": broken_rules(limits)})
     outcome = """
         CASE WHEN record_no = 0 THEN 'file' WHEN failed <> '' THEN 'invalid' WHEN route IS NULL THEN 'unrouted'
              WHEN too_long <> '' THEN 'too_long' ELSE 'routed' END"""
-    return judged.withColumn("outcome", F.expr(outcome)).select(
+    return assessed.withColumn("outcome", F.expr(outcome)).select(
         *FILE_COLUMNS,
         "record_no",
         "route",

@@ -10,7 +10,7 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import moment
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS
 from tillhouse.operators.changes import version_openers
-from tillhouse.operators.joins import id_block_filter, lookup
+from tillhouse.operators.joins import id_prefilter, lookup
 from tillhouse.operators.keys import keys_for_unseen
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.unions import union_all
@@ -56,7 +56,7 @@ def _upsert_customers(run: Run, rows: DataFrame) -> None:
     added, stored, _ = concurrently(
         run.spark,
         lambda: keys_for_unseen(staged, ever_stored, "customer_id", "customer_key"),
-        lambda: CURRENT_CUSTOMERS.read(run, id_block_filter(staged, "customer_id")),
+        lambda: CURRENT_CUSTOMERS.read(run, id_prefilter(staged, "customer_id")),
         lambda: run.append(staging.quarantine_table(CUSTOMERS.name), checked.where("failed <> '' OR too_long <> ''")),
     )
     sent = clean_customers(staged).withColumn("is_sent", F.lit(True))
@@ -82,7 +82,7 @@ def _repair_history(run: Run, rows: DataFrame) -> None:
         CUSTOMER_VERSIONS.upsert(run, _versions(new))
         return
 
-    near_these_customers = id_block_filter(new, "customer_id")
+    near_these_customers = id_prefilter(new, "customer_id")
     stored = CUSTOMER_VERSIONS.read(run, near_these_customers)
     earliest = new.groupBy("customer_id").agg(F.min("valid_from").alias("earliest"))
     in_force = lookup(stored, earliest, ["customer_id"], "left_semi", "valid_from < earliest AND earliest <= valid_to")

@@ -96,7 +96,7 @@ def load_customers(run: Run, staged: DataFrame) -> DataFrame:
     sendings = sendings.selectExpr("*", "date(loaded_at) AS registered_on", "true AS is_active")
     compared = [F.upper(name) if name in ("email", "phone") else name for name in CUSTOMER_ATTRIBUTES]
     states = type1_states(stored, sendings, added, "customer_id", CUSTOMER_ATTRIBUTES, compared)
-    run.replace("dim_customer", final_states(states))
+    _rewrite(run, "dim_customer", states, staged)
     return all_keys(stored, added, "customer_id", "customer_key")
 
 
@@ -107,7 +107,7 @@ def load_products(run: Run, staged: DataFrame) -> DataFrame:
     sendings = last_per_key(clean_products(staged), ["product_id", "batch_no"], ARRIVAL)
     sendings = sendings.withColumn("product_state", F.lit(NEW_PRODUCT_STATE))
     states = materialize(type1_states(stored, sendings, added, "product_id", PRODUCT_ATTRIBUTES))
-    run.replace("dim_product", final_states(states))
+    _rewrite(run, "dim_product", states, staged)
     return states
 
 
@@ -141,3 +141,9 @@ def pending_product_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
             "new.price AS new_price",
         )
     )
+
+
+def _rewrite(run: Run, name: str, states: DataFrame, staged: DataFrame) -> None:
+    """Replace a dimension by its final states, unless it exists and this load has no rows for it."""
+    if name not in run.tables or not staged.isEmpty():
+        run.replace(name, final_states(states))

@@ -99,7 +99,7 @@ matched_lines AS (
     LEFT JOIN product_keys pk ON pk.product_id = l.product_id AND pk.since <= l.batch_no
     LEFT JOIN category_keys gk ON gk.category = p.category AND gk.since <= l.batch_no
 ),
-judged_lines AS (
+decided_lines AS (
     SELECT m.*, coalesce(fault, CASE
                WHEN sold_before OR batch_no > min(batch_no) FILTER (fault IS NULL)
                                               OVER (PARTITION BY m.order_id, product_id)
@@ -107,7 +107,7 @@ judged_lines AS (
     FROM matched_lines m
     LEFT JOIN (SELECT DISTINCT order_id, product_key, true AS sold_before FROM dw_sales) USING (order_id, product_key)
 ),
-added_sales AS (SELECT * EXCLUDE (batch_no, fault, reason) FROM judged_lines WHERE reason IS NULL),
+added_sales AS (SELECT * EXCLUDE (batch_no, fault, reason) FROM decided_lines WHERE reason IS NULL),
 fact_sales AS (FROM dw_sales UNION ALL BY NAME FROM added_sales),
 header_steps AS (
     SELECT *, lag(status_key) OVER (PARTITION BY order_id ORDER BY batch_no) AS old_status_key FROM headers
@@ -216,7 +216,7 @@ FACT_SALES_LOAD = f"WITH {WAREHOUSE_TABLES} FROM added_sales"
 
 FACT_SALES_REJECTS = f"""
 WITH {WAREHOUSE_TABLES}
-SELECT load_id, batch_no, order_id, product_id, line_total, reason FROM judged_lines WHERE reason IS NOT NULL
+SELECT load_id, batch_no, order_id, product_id, line_total, reason FROM decided_lines WHERE reason IS NOT NULL
 """
 
 FACT_ORDERS_LOAD = f"WITH {WAREHOUSE_TABLES} FROM fact_orders"

@@ -15,7 +15,7 @@ from tillhouse.model import schemas
 from tillhouse.model.feeds import ARRIVAL
 from tillhouse.model.statuses import status_key
 from tillhouse.operators.changes import along_batches, final_states, type1_states
-from tillhouse.operators.joins import flag_resends, id_block_filter, lookup
+from tillhouse.operators.joins import flag_resends, id_prefilter, lookup
 from tillhouse.operators.keys import all_keys, highest_key, keys_for_unseen
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.unions import union_all
@@ -38,11 +38,11 @@ def headers_of(sendings: DataFrame) -> DataFrame:
 
 
 class SentOrders:
-    """A load's ``order_sendings``, stored for all facts to use, and a filter for stored rows ``nearby`` their ids."""
+    """A load's ``order_sendings``, stored for all facts to use, and in ``nearby`` the prefilter of their ids."""
 
     def __init__(self, staged: DataFrame):
         self.sendings = materialize(order_sendings(staged))
-        self.nearby = id_block_filter(self.sendings, "order_id")
+        self.nearby = id_prefilter(self.sendings, "order_id")
 
 
 def status_changes(headers: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -
     orders = run.read("fact_orders", schemas.FACT_ORDERS)
     loaded = run.read("fact_order_lines", schemas.FACT_ORDER_LINES)
     waiting = run.read("waiting_order_lines", schemas.WAITING_ORDER_LINES)
-    orders, loaded = map(id_block_filter(staged_lines, "order_id"), (orders, loaded))
+    orders, loaded = map(id_prefilter(staged_lines, "order_id"), (orders, loaded))
 
     lines = union_all([without_resends(staged_lines, union_all([loaded, waiting])), waiting])
     attached = lookup(lines, all_keys(orders, new_orders, "order_id", "order_key"), ["order_id"]).withColumns(

@@ -75,7 +75,7 @@ def load_sales(run: Run, lines: DataFrame, sent: SentOrders, keys: DimensionKeys
     )
     # Nothing refers to a sale key, so it only has to be unique. It is drawn in the writing task, whose
     # output counts once however often the task runs; consecutive keys would cost a sort of all new facts.
-    judged = reject_resends(matched, nearby_facts).withColumns(
+    assessed = reject_resends(matched, nearby_facts).withColumns(
         {
             "sale_key": F.monotonically_increasing_id() + (highest + 1),
             "sale_year": F.expr("if(reason IS NULL, sale_year, year(loaded_at))"),
@@ -83,7 +83,7 @@ def load_sales(run: Run, lines: DataFrame, sent: SentOrders, keys: DimensionKeys
     )
     table = F.expr("if(reason IS NULL, 'fact_sales', 'sales_rejects')")
     columns = {"fact_sales": stored.columns, "sales_rejects": REJECT_COLUMNS}
-    added, _ = run.append_split(judged, table, columns, "sale_year")
+    added, _ = run.append_split(assessed, table, columns, "sale_year")
     run.state["highest_sale_key"] = max(highest, highest_key(added, "sale_key"))
     return added
 

@@ -69,7 +69,7 @@ def stage_feeds(run: Run, raw: Mapping[Feed, DataFrame], source: str = "CSV") ->
     return dict(zip(raw, concurrently(run.spark, *steps)))
 
 
-def judge_comments(checked: DataFrame) -> DataFrame:
+def comments_to_stage(checked: DataFrame) -> DataFrame:
     """Checked comment records in their staging form. Those with empty ``failed`` and ``too_long`` are staged."""
     return checked.withColumn("too_long", broken_rules(_COMMENT_LIMITS)).selectExpr(
         "request_id",
@@ -90,7 +90,7 @@ def judge_comments(checked: DataFrame) -> DataFrame:
 def stage_comments(run: Run, checked: DataFrame, batch_no: int) -> None:
     """Append checked comment records to staging or quarantine, unless their batch was delivered before."""
     if batch_no not in delivered_batches(run, [COMMENTS]):
-        _append(run, COMMENTS, judge_comments(checked).withColumn("batch_no", F.lit(batch_no)))
+        _append(run, COMMENTS, comments_to_stage(checked).withColumn("batch_no", F.lit(batch_no)))
         _note(run, COMMENTS, "pending", {*_batches(run, COMMENTS, "pending"), batch_no})
 
 
