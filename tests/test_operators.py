@@ -14,8 +14,9 @@ from tillhouse.analytics.baskets import frequent_sets
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.changes import version_openers
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import id_prefilter, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import keys_for_unseen
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.ranking import with_rank
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -35,7 +36,7 @@ def test_ranks_and_running_totals_carry_over_slices(spark):
 def test_new_keys_follow_batch_and_id_and_leave_gaps_alone(spark):
     stored = frame(spark, "id bigint, key bigint", [(5, 2), (6, 40)])
     sent = frame(spark, "id bigint, batch_no int", [(9, 2), (1, 3), (9, 1), (5, 1), (7, 2), (8, 2), (7, 2)])
-    added = keys_for_unseen(sent, stored, "id", "key")
+    added = keys_for_unseen(sent, stored, "id", "key", IdPrefilter(sent, "id"))
     assert rows_of(added, "key", "id", "first_batch") == [(41, 9, 1), (42, 7, 2), (43, 8, 2), (44, 1, 3)]
 
 
@@ -45,21 +46,25 @@ def test_lookup_keeps_rows_with_null_or_unknown_keys(spark):
 
 
 def test_a_small_prefilter_is_exact(spark):
-    nearby = id_prefilter(frame(spark, "id bigint", zip([-(2**63), -1, 5000, 2**63 - 1])), "id")
+    prefilter = IdPrefilter(frame(spark, "id bigint", zip([-(2**63), -1, 5000, 2**63 - 1])), "id")
     stored = frame(spark, "id bigint", zip([-(2**63), -1, -1, 0, 63, 5000, 5001, 2**63 - 1]))
-    assert [key for (key,) in rows_of(nearby(stored))] == [-(2**63), -1, -1, 5000, 2**63 - 1]
+    assert [key for (key,) in rows_of(prefilter.near(stored))] == [-(2**63), -1, -1, 5000, 2**63 - 1]
+    assert [key for (key,) in rows_of(prefilter.far(stored))] == [0, 63, 5001]
 
 
 def test_a_large_prefilter_gets_coarser_but_loses_no_match(spark):
     batch, stored = spark.range(2**22, 2**23, 40), spark.range(0, 2**24, 8)
-    kept = id_prefilter(batch, "id", max_bytes=100_000)(stored)
+    prefilter = IdPrefilter(batch, "id", max_bytes=100_000)
+    kept = prefilter.near(stored)
+    assert kept.count() + prefilter.far(stored).count() == stored.count()
     assert batch.join(kept, "id", "left_anti").isEmpty()
     assert batch.count() < kept.count() <= stored.count() / 4
 
 
 def test_scattered_ids_are_not_broadcast(spark):
     stored = spark.range(50_000).selectExpr("xxhash64(id) AS id")
-    assert id_prefilter(stored, "id", max_bytes=100_000)(stored) is stored
+    prefilter = IdPrefilter(stored, "id", max_bytes=100_000)
+    assert prefilter.near(stored) is stored and prefilter.far(stored).isEmpty()
 
 
 @pytest.mark.parametrize("change_rate", [0, 0.01, 0.1, 0.7])

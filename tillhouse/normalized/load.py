@@ -17,9 +17,10 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import PRICE, price_per_unit
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed, fits
-from tillhouse.operators.joins import broadcast_if_small, id_prefilter, lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import first_per_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.rules import Rules, all_of, first_broken_rule
 from tillhouse.operators.unions import union_all, union_tagged
 from tillhouse.sinks.store import Run, Snapshot, TableStore
@@ -143,7 +144,7 @@ class NormalizedLoad:
         """Append each unseen key's first acceptable row. Return all keys, new ones with their ``first_batch``."""
         key = list(table.key)
         stored = self._run.read(table.name, table.schema)
-        nearby = id_prefilter(rows, key[0])(stored) if self._run.folders(table.name) else stored
+        nearby = IdPrefilter(rows, key[0]).near(stored)
         assessed = rows.withColumn("reason", first_broken_rule(table.constraints))
         acceptable = assessed.where("reason IS NULL").select(*dict.fromkeys([*stored.columns, *ARRIVAL]))
         unseen = first_per_key(acceptable, key, ARRIVAL).join(nearby, key, "left_anti")

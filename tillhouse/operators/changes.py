@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.ranking import PLACE, SLICE, sorted_slices
 
 
@@ -38,6 +39,7 @@ def type1_states(
     stored: DataFrame,
     sendings: DataFrame,
     added: DataFrame,
+    prefilter: IdPrefilter,
     key: str,
     tracked: Sequence[str],
     compared: Sequence[Column | str] | None = None,
@@ -46,12 +48,13 @@ def type1_states(
 
     A sending overwrites ``tracked`` and ``loaded_at`` only if one of ``compared`` (by default ``tracked``)
     differs. Other columns keep what was stored or first sent, or what ``added`` holds for a new key.
-    A null bound is open, so the next table is the states without a ``to_batch``.
+    A null bound is open, so the next table is the states without a ``to_batch``. Stored rows that
+    ``prefilter`` puts far from the sent keys are passed through without a shuffle.
     """
     window = along_batches(key)
     overwritten = [key, *tracked, "loaded_at"]
     kept = [name for name in stored.columns if name not in overwritten]
-    changes = timeline(stored, sendings, key, compared or tracked).where("outcome <> 'skipped'")
+    changes = timeline(prefilter.near(stored), sendings, key, compared or tracked).where("outcome <> 'skipped'")
     states = changes.select(
         *overwritten,
         F.first(F.struct(*kept)).over(window).alias("_first"),
@@ -64,7 +67,8 @@ def type1_states(
             return name
         return f"coalesce(_first.{name}, {name}) AS {name}" if name in added.columns else f"_first.{name}"
 
-    return states.join(added, key, "left").selectExpr(*map(value_of, stored.columns), "from_batch", "to_batch")
+    merged = states.join(added, key, "left").selectExpr(*map(value_of, stored.columns), "from_batch", "to_batch")
+    return merged.unionByName(prefilter.far(stored), allowMissingColumns=True)
 
 
 def final_states(states: DataFrame) -> DataFrame:

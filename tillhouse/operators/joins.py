@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
 from tillhouse.operators.unions import union_all
 
-_BROADCAST_BYTES = 4 * 2**20
+BROADCAST_BYTES = 4 * 2**20
 
-RowFilter = Callable[[DataFrame], DataFrame]
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files that a table is read from, as far as it uses their columns. No job is run."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     This is for tables of few keys, such as categories or batches, on which facts should not be shuffled.
     """
-    return F.broadcast(table) if _stored_bytes(table) <= _BROADCAST_BYTES else table
+    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
@@ -53,42 +54,3 @@ def flag_resends(rows: DataFrame, held: DataFrame, keys: Sequence[str], loadable
     recurring = summaries.where("_first < _last OR (_held AND _first IS NOT NULL)").drop("_last")
     is_resend = F.expr("(_held OR batch_no > _first) IS TRUE")
     return lookup(rows, recurring, keys).withColumn("is_resend", is_resend).drop("_held", "_first")
-
-
-def id_prefilter(batch: DataFrame, id_column: str, max_bytes: int = _BROADCAST_BYTES) -> RowFilter:
-    """A filter for large stored tables that keeps every row whose id is in ``batch``, and few others.
-
-    It discards most of a table's history while scanning, before an exact join would shuffle it. The ids
-    are broadcast as a bitmap, built when first needed. If that exceeds ``max_bytes``, each bit is made to
-    stand for 64 neighbouring ids, and so on. Ids too scattered for that to help are not filtered at all.
-    """
-    bitmap = cache(lambda: _small_bitmap(batch.selectExpr(f"{id_column} AS _word"), max_bytes))
-
-    def nearby(stored: DataFrame) -> DataFrame:
-        if not _stored_bytes(stored) or bitmap() is None:
-            return stored
-        words, shift = bitmap()
-        cell = f"shiftright({id_column}, {shift})"
-        is_set = F.expr(f"_word = shiftright({cell}, 6) AND bit_get(_bits, int({cell} & 63)) = 1")
-        return stored.join(F.broadcast(words), is_set, "left_semi")
-
-    return nearby
-
-
-def _small_bitmap(cells: DataFrame, max_bytes: int) -> tuple[DataFrame, int] | None:
-    """The non-zero 64-bit words of a bitmap, and the number of low bits of an id that it ignores."""
-    size_before = None
-    for shift in range(0, 64, 6):
-        words = cells.groupBy(F.expr("shiftright(_word, 6) AS word"))
-        cells = materialize(words.agg(F.expr("bit_or(shiftleft(1L, int(_word & 63)))")).toDF("_word", "_bits"))
-        size = _stored_bytes(cells)
-        if size <= max_bytes:
-            return cells, shift
-        if size_before and size > 0.9 * size_before:
-            break
-        size_before = size
-    return None
-
-
-def _stored_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

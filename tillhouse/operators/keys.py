@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently
-from tillhouse.operators.joins import RowFilter
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.ranking import with_rank
 
 
@@ -27,15 +27,14 @@ def with_next_keys(additions: DataFrame, stored: DataFrame, key: str, order: lis
 
 
 def keys_for_unseen(
-    sent: DataFrame, stored: DataFrame, business_key: str, key: str, nearby: RowFilter | None = None
+    sent: DataFrame, stored: DataFrame, business_key: str, key: str, prefilter: IdPrefilter
 ) -> DataFrame:
     """A new ``key`` and the ``first_batch`` for each business key that was sent and is not stored.
 
     Keys follow the batch first, so loading batches together or one at a time gives the same numbers.
-    ``nearby`` may narrow a large stored table down to the rows that can match.
     """
     first_sent = sent.groupBy(business_key).agg(F.min("batch_no").alias("first_batch"))
-    unseen = first_sent.join(nearby(stored) if nearby else stored, business_key, "left_anti")
+    unseen = first_sent.join(prefilter.near(stored), business_key, "left_anti")
     return with_next_keys(unseen, stored, key, ["first_batch", business_key])
 
 

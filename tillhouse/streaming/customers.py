@@ -10,9 +10,10 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import moment
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS
 from tillhouse.operators.changes import version_openers
-from tillhouse.operators.joins import id_prefilter, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import keys_for_unseen
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.unions import union_all
 from tillhouse.quality.cleansing import clean_customer_versions, clean_customers
 from tillhouse.quality.validation import checked_rows, staged_rows
@@ -53,14 +54,14 @@ def _upsert_customers(run: Run, rows: DataFrame) -> None:
     checked = materialize(rows, run.spark)
     staged = checked.where("failed = '' AND too_long = ''")
     ever_stored = run.read(CURRENT_CUSTOMERS.name, CURRENT_CUSTOMERS.schema)
-    added, stored, _ = concurrently(
+    prefilter = IdPrefilter(staged, "customer_id")
+    added, _ = concurrently(
         run.spark,
-        lambda: keys_for_unseen(staged, ever_stored, "customer_id", "customer_key"),
-        lambda: CURRENT_CUSTOMERS.read(run, id_prefilter(staged, "customer_id")),
+        lambda: keys_for_unseen(staged, ever_stored, "customer_id", "customer_key", prefilter),
         lambda: run.append(staging.quarantine_table(CUSTOMERS.name), checked.where("failed <> '' OR too_long <> ''")),
     )
     sent = clean_customers(staged).withColumn("is_sent", F.lit(True))
-    contenders = union_all([sent, stored, added.drop("first_batch")])
+    contenders = union_all([sent, CURRENT_CUSTOMERS.read(run, prefilter), added.drop("first_batch")])
     last = last_per_key(contenders, ["customer_id"], ARRIVAL, F.max("customer_key").alias("key"))
     CURRENT_CUSTOMERS.upsert(run, last.where("is_sent").withColumn("customer_key", F.col("key")))
 
@@ -82,8 +83,8 @@ def _repair_history(run: Run, rows: DataFrame) -> None:
         CUSTOMER_VERSIONS.upsert(run, _versions(new))
         return
 
-    near_these_customers = id_prefilter(new, "customer_id")
-    stored = CUSTOMER_VERSIONS.read(run, near_these_customers)
+    prefilter = IdPrefilter(new, "customer_id")
+    stored = CUSTOMER_VERSIONS.read(run, prefilter)
     earliest = new.groupBy("customer_id").agg(F.min("valid_from").alias("earliest"))
     in_force = lookup(stored, earliest, ["customer_id"], "left_semi", "valid_from < earliest AND earliest <= valid_to")
     anchors = in_force.selectExpr("customer_id", "struct(valid_from, load_id) AS anchor")
@@ -92,7 +93,7 @@ def _repair_history(run: Run, rows: DataFrame) -> None:
     def from_anchor_on(table: DataFrame) -> DataFrame:
         return lookup(table, repairs, ["customer_id"], "left_semi", "anchor IS NULL OR (valid_from, load_id) >= anchor")
 
-    versions = materialize(_versions(from_anchor_on(near_these_customers(run.read(_SENDINGS)))))
+    versions = materialize(_versions(from_anchor_on(prefilter.near(run.read(_SENDINGS)))))
     outdated = from_anchor_on(stored).join(versions, "load_id", "left_anti").withColumn("deleted", F.lit(True))
     CUSTOMER_VERSIONS.upsert(run, union_all([versions, outdated]))
 

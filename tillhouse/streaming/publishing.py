@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import RowFilter
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.sinks.store import Run, Snapshot, TableStore
 
 Trigger = Mapping[str, Any]
@@ -64,9 +64,11 @@ class KeyedTable:
         if self.name not in run.tables:
             run.adopt(self.name, path, self._stored_schema)
 
-    def read(self, snapshot: Snapshot, keys_wanted: RowFilter = lambda rows: rows) -> DataFrame:
-        """The current rows. ``keys_wanted`` may drop whole keys early, before the newest rows are picked."""
-        rows = keys_wanted(snapshot.read(self.name, self._stored_schema))
+    def read(self, snapshot: Snapshot, prefilter: IdPrefilter | None = None) -> DataFrame:
+        """The current rows. With a ``prefilter``, only those near its ids, and no others are shuffled."""
+        rows = snapshot.read(self.name, self._stored_schema)
+        if prefilter:
+            rows = prefilter.near(rows)
         if snapshot.write_count(self.name) > 1:
             rows = last_per_key(rows, self.key, ["run_no"])
         return rows.where("deleted IS NOT TRUE").drop("run_no", "deleted")

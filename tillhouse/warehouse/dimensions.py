@@ -16,6 +16,7 @@ from tillhouse.model.feeds import ARRIVAL
 from tillhouse.operators.changes import final_states, type1_states
 from tillhouse.operators.keys import all_keys, keys_for_unseen, with_next_keys
 from tillhouse.operators.picking import first_per_key, last_per_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.quality.cleansing import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, clean_customers, clean_products
 from tillhouse.sinks.store import Run, Snapshot
 
@@ -91,11 +92,12 @@ def load_customers(run: Run, staged: DataFrame) -> DataFrame:
     case of email and phone is no difference. Key, registration day and active flag never change.
     """
     stored = run.read("dim_customer", schemas.DIM_CUSTOMER)
-    added = keys_for_unseen(staged, stored, "customer_id", "customer_key")
+    prefilter = IdPrefilter(staged, "customer_id")
+    added = keys_for_unseen(staged, stored, "customer_id", "customer_key", prefilter)
     sendings = last_per_key(clean_customers(staged), ["customer_id", "batch_no"], ARRIVAL)
     sendings = sendings.selectExpr("*", "date(loaded_at) AS registered_on", "true AS is_active")
     compared = [F.upper(name) if name in ("email", "phone") else name for name in CUSTOMER_ATTRIBUTES]
-    states = type1_states(stored, sendings, added, "customer_id", CUSTOMER_ATTRIBUTES, compared)
+    states = type1_states(stored, sendings, added, prefilter, "customer_id", CUSTOMER_ATTRIBUTES, compared)
     _rewrite(run, "dim_customer", states, staged)
     return all_keys(stored, added, "customer_id", "customer_key")
 
@@ -103,10 +105,11 @@ def load_customers(run: Run, staged: DataFrame) -> DataFrame:
 def load_products(run: Run, staged: DataFrame) -> DataFrame:
     """Write the next ``dim_product`` (type 1); return the states that the products went through."""
     stored = run.read("dim_product", schemas.DIM_PRODUCT)
-    added = keys_for_unseen(staged, stored, "product_id", "product_key")
+    prefilter = IdPrefilter(staged, "product_id")
+    added = keys_for_unseen(staged, stored, "product_id", "product_key", prefilter)
     sendings = last_per_key(clean_products(staged), ["product_id", "batch_no"], ARRIVAL)
     sendings = sendings.withColumn("product_state", F.lit(NEW_PRODUCT_STATE))
-    states = materialize(type1_states(stored, sendings, added, "product_id", PRODUCT_ATTRIBUTES))
+    states = materialize(type1_states(stored, sendings, added, prefilter, "product_id", PRODUCT_ATTRIBUTES))
     _rewrite(run, "dim_product", states, staged)
     return states
 

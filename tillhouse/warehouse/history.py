@@ -15,6 +15,7 @@ from tillhouse.operators.changes import along_batches, timeline
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.quality.cleansing import clean_customer_versions
 from tillhouse.quality.validation import checked_rows, staged_rows
 from tillhouse.sinks.store import Run, Snapshot, TableStore
@@ -43,11 +44,12 @@ def load_history(run: Run, staged_customers: DataFrame) -> DataFrame:
 
     stored = run.read(HISTORY, schemas.DIM_CUSTOMER_HISTORY)
     sendings = candidates.withColumnRenamed("loaded_at", "valid_from").drop("load_id")
-    events = materialize(timeline(stored.where("is_current"), sendings, "customer_id", TRACKED))
+    current, prefilter = stored.where("is_current"), IdPrefilter(recent, "customer_id")
+    events = materialize(timeline(prefilter.near(current), sendings, "customer_id", TRACKED))
     audit, _, _ = concurrently(
         run.spark,
         lambda: run.append("history_audit", _outcomes_per_batch(events).join(marks, "batch_no")),
-        lambda: _write_versions(run, stored, events),
+        lambda: _write_versions(run, stored, events, prefilter.far(current)),
         lambda: watermarks.store_marks(run, marks),
     )
     return audit
@@ -74,7 +76,7 @@ def update_history(store: TableStore, staged: Snapshot) -> None:
             load_history(run, staging.staged_batches(staged, CUSTOMERS, batches))
 
 
-def _write_versions(run: Run, stored: DataFrame, events: DataFrame) -> None:
+def _write_versions(run: Run, stored: DataFrame, events: DataFrame, untouched: DataFrame) -> None:
     opening = ["batch_no", "customer_id"]
     opened = events.where("outcome IN ('inserted', 'updated')").select(*opening)
     keys = with_next_keys(opened, stored, "version_key", opening).withColumnRenamed("version_key", "new_key")
@@ -91,7 +93,7 @@ def _write_versions(run: Run, stored: DataFrame, events: DataFrame) -> None:
         }
     )
     run.drop_partitions(HISTORY, [True])
-    run.append(HISTORY, versions.select(*stored.columns), "is_current")
+    run.append(HISTORY, versions.select(*stored.columns).unionByName(untouched), "is_current")
 
 
 def _outcomes_per_batch(events: DataFrame) -> DataFrame:

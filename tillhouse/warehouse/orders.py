@@ -15,9 +15,10 @@ from tillhouse.model import schemas
 from tillhouse.model.feeds import ARRIVAL
 from tillhouse.model.statuses import status_key
 from tillhouse.operators.changes import along_batches, final_states, type1_states
-from tillhouse.operators.joins import flag_resends, id_prefilter, lookup
+from tillhouse.operators.joins import flag_resends, lookup
 from tillhouse.operators.keys import all_keys, highest_key, keys_for_unseen
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Run
 
@@ -38,11 +39,11 @@ def headers_of(sendings: DataFrame) -> DataFrame:
 
 
 class SentOrders:
-    """A load's ``order_sendings``, stored for all facts to use, and in ``nearby`` the prefilter of their ids."""
+    """A load's ``order_sendings``, stored for all facts to use, and the ``prefilter`` of their ids."""
 
     def __init__(self, staged: DataFrame):
         self.sendings = materialize(order_sendings(staged))
-        self.nearby = id_prefilter(self.sendings, "order_id")
+        self.prefilter = IdPrefilter(self.sendings, "order_id")
 
 
 def status_changes(headers: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -
     orders = run.read("fact_orders", schemas.FACT_ORDERS)
     loaded = run.read("fact_order_lines", schemas.FACT_ORDER_LINES)
     waiting = run.read("waiting_order_lines", schemas.WAITING_ORDER_LINES)
-    orders, loaded = map(id_prefilter(staged_lines, "order_id"), (orders, loaded))
+    orders, loaded = map(IdPrefilter(staged_lines, "order_id").near, (orders, loaded))
 
     lines = union_all([without_resends(staged_lines, union_all([loaded, waiting])), waiting])
     attached = lookup(lines, all_keys(orders, new_orders, "order_id", "order_key"), ["order_id"]).withColumns(
@@ -100,11 +101,11 @@ def load_orders(run: Run, sent: SentOrders, new_orders: DataFrame) -> None:
     """
     stored, headers = run.read("fact_orders", schemas.FACT_ORDERS), headers_of(sent.sendings)
     statuses = headers.selectExpr("order_id", "status_key AS sent_key")
-    changing = lookup(sent.nearby(stored), statuses, ["order_id"], "left_semi", where="status_key <> sent_key")
+    changing = lookup(sent.prefilter.near(stored), statuses, ["order_id"], "left_semi", where="status_key <> sent_key")
     touched = [partition.first_batch for partition in changing.select("first_batch").distinct().collect()]
 
     rewritten = stored.where(F.col("first_batch").isin(touched))
-    states = type1_states(rewritten, headers, new_orders, "order_id", ["status_key"])
+    states = type1_states(rewritten, headers, new_orders, sent.prefilter, "order_id", ["status_key"])
     run.drop_partitions("fact_orders", touched)
     # A header that finds no key belongs to an unchanged order in a partition that is left as it is.
     run.append("fact_orders", final_states(states).where("order_key IS NOT NULL"), "first_batch")
@@ -129,7 +130,7 @@ def load_billing(run: Run) -> None:
 def keys_for_new_orders(run: Run, sent: SentOrders) -> DataFrame:
     """``order_key`` and ``first_batch`` for each order that gets its first header in this load."""
     stored = run.read("fact_orders", schemas.FACT_ORDERS)
-    return keys_for_unseen(headers_of(sent.sendings), stored, "order_id", "order_key", sent.nearby)
+    return keys_for_unseen(headers_of(sent.sendings), stored, "order_id", "order_key", sent.prefilter)
 
 
 def load_order_facts(run: Run, sent: SentOrders, new_orders: DataFrame, staged_lines: DataFrame) -> None:

@@ -17,6 +17,7 @@ from tillhouse.model.statuses import status_key
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.keys import all_keys, keys_for_unseen
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.unions import union_tagged
 from tillhouse.quality.validation import read_staged
 from tillhouse.sinks.store import TableStore
@@ -81,8 +82,8 @@ def changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every customer's warehouse key, giving unseen customers the next ones by batch and id."""
-    stored = read_table(spark, data_dir, "dw_customers")
-    added = keys_for_unseen(read_staged(spark, data_dir, CUSTOMERS), stored, "customer_id", "customer_key")
+    stored, staged = read_table(spark, data_dir, "dw_customers"), read_staged(spark, data_dir, CUSTOMERS)
+    added = keys_for_unseen(staged, stored, "customer_id", "customer_key", IdPrefilter(staged, "customer_id"))
     return all_keys(stored, added, "customer_id", "customer_key")
 
 

@@ -70,7 +70,7 @@ def load_sales(run: Run, lines: DataFrame, sent: SentOrders, keys: DimensionKeys
     matched, nearby_facts, highest = concurrently(
         run.spark,
         lambda: materialize(match_lines(lines, sent.sendings, keys, stored_calendar(run))),
-        lambda: sent.nearby(stored),
+        lambda: sent.prefilter.near(stored),
         lambda: run.state.get("highest_sale_key") or highest_key(stored, "sale_key"),
     )
     # Nothing refers to a sale key, so it only has to be unique. It is drawn in the writing task, whose
