@@ -7,13 +7,14 @@ import random
 
 import pytest
 
-from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.comparing import assert_same_rows, rows_of, run_sql
 from tests.support.tables import frame
-from tillhouse.plans import csv_ingest, queries
+from tillhouse.plans import csv_ingest, expected_sql, queries
 from tillhouse.sinks.exports import read_export
 from tillhouse.sources.csv_files import field_values, scan_files, unreadable_files
 from tillhouse.sources.csv_folders import scan_folders
 from tillhouse.sources.routing import routed_records
+from tillhouse.sources.tables import read_table
 
 
 def files_table(spark, files):
@@ -104,7 +105,7 @@ def test_ingest_exports_quarantines_and_stages_once(spark, store):
     )
     for _ in range(2):
         with store.run() as run:
-            csv_ingest.ingest_files(run, scan_files(table), batch_no=1)
+            csv_ingest.ingest_records(run, run, routed_records(scan_files(table)), batch_no=1)
     exported = {name: json.loads(line) for line, name in rows_of(read_export(run, "csv"))}
     assert exported == {
         "csv_orders.csv": {"order_id": 7, "customer_id": 1, "order_date": "soon", "status": ""},
@@ -118,6 +119,12 @@ def test_ingest_exports_quarantines_and_stages_once(spark, store):
     assert rows_of(unreadable_files(scan_files(table))) == [(3, "branch", "lost.csv")]
 
 
-def test_loading_the_same_files_again_adds_no_sale(spark, small_dir, tmp_path):
-    first, second = (queries.csv_files_to_warehouse(spark, small_dir, str(tmp_path)).count() for _ in range(2))
-    assert first > 0 and second == 0
+def test_real_folders_load_like_their_table_and_only_once(spark, small_dir, tmp_path):
+    for _, folder, name, _, content in rows_of(read_table(spark, small_dir, "csv_files").dropna()):
+        file = tmp_path / "drop" / folder / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    _, expected = run_sql(small_dir, expected_sql.CSV_FILES_TO_WAREHOUSE)
+    added = queries.csv_files_to_warehouse(spark, small_dir, str(tmp_path / "out"), f"{tmp_path}/drop/*")
+    assert_same_rows(rows_of(added.drop("file_id")), [row[1:] for row in expected])
+    assert expected and queries.csv_files_to_warehouse(spark, small_dir, str(tmp_path / "out")).isEmpty()

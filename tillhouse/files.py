@@ -22,6 +22,9 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, file: str) -> str:
         stream = self._system.open(self._path(file))
         try:

@@ -1,4 +1,8 @@
-"""Ingest dropped CSV files: account for each, export the valid records, and stage the routed ones."""
+"""Ingest dropped CSV files: account for each, export the valid records, and stage the routed ones.
+
+Records are staged in two steps. Ingesting keeps them as text, exactly as sent. Delivering then holds them to
+their feeds' rules, whatever their file was called, and makes them a pending batch of the warehouse.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import concurrently
 from tillhouse.functions.dates import moment
 from tillhouse.model.feeds import FEEDS
 from tillhouse.operators.joins import lookup
@@ -15,13 +19,11 @@ from tillhouse.operators.ranking import with_rank
 from tillhouse.sinks.exports import export_grouped_lines
 from tillhouse.sinks.store import Run
 from tillhouse.sources.csv_files import FILE_COLUMNS
-from tillhouse.sources.routing import routed_records
 from tillhouse.warehouse import staging
 
-DELIVERIES = "csv_deliveries"
+FILE_LOG = "csv_file_log"
 QUARANTINE = "quarantine_csv_records"
 _QUARANTINE_COLUMNS = ("file_id", "folder", "file_name", "record_no", "failed", "too_long", "raw")
-_REFUSED = "outcome IN ('invalid', 'too_long')"
 
 # A record's load id is its file's number in the delivery, shifted by these bits, plus its own number.
 _RECORD_BITS = 31
@@ -37,7 +39,7 @@ def stage_as_text(run: Run, routed: DataFrame, batch_no: int) -> list[DataFrame]
     tables[QUARANTINE] = [*_QUARANTINE_COLUMNS, "batch_no"]
     for name in tables:
         run.drop_partitions(name, [batch_no])
-    rows = routed.where(f"outcome = 'routed' OR {_REFUSED}").drop("export_line")
+    rows = routed.where("outcome IN ('routed', 'invalid', 'too_long')").drop("export_line")
     rows = rows.withColumns({"source": F.lit("CSV"), "batch_no": F.lit(batch_no)})
     table = F.expr(f"if(outcome = 'routed', concat('staging_csv_', route), '{QUARANTINE}')")
     return run.append_split(rows, table, tables, "batch_no")[:-1]
@@ -53,48 +55,37 @@ def file_accounts(routed: DataFrame) -> DataFrame:
     )
 
 
-def export_valid_records(run: Run, routed: DataFrame) -> None:
-    """Replace the export ``csv``: the valid records as JSON, one output per file name."""
-    export_grouped_lines(run, "csv", routed.where("export_line IS NOT NULL"), "export_line", "file_name", "csv")
-
+def ingest_records(run: Run, exports: Run, routed: DataFrame, batch_no: int) -> DataFrame:
+    """Log, export and stage ``routed`` records, which should be stored. Returns the new ``csv_file_log`` rows.
 
-def ingest_files(run: Run, pieces: DataFrame, batch_no: int) -> DataFrame:
-    """Validate, export and stage scanned files, parsing each once. Returns the new ``csv_file_log`` rows."""
-    routed = materialize(routed_records(pieces))
+    ``exports``, which may be the same run, gets the valid records as JSON, one output per file name.
+    """
+    valid = routed.where("export_line IS NOT NULL")
     accounts, _, _ = concurrently(
         run.spark,
-        lambda: run.replace_batch("csv_file_log", file_accounts(routed), batch_no),
-        lambda: export_valid_records(run, routed),
+        lambda: run.replace_batch(FILE_LOG, file_accounts(routed), batch_no),
+        lambda: export_grouped_lines(exports, "csv", valid, "export_line", "file_name", "csv"),
         lambda: stage_as_text(run, routed, batch_no),
     )
     return accounts
 
 
-def deliver_files(run: Run, routed: DataFrame, batch_no: int, run_time: datetime) -> DataFrame:
-    """Stage stored ``routed`` records for the warehouse, as one batch that arrived in file and record order.
+def deliver_batch(run: Run, batch_no: int, run_time: datetime) -> DataFrame:
+    """Stage an ingested batch for the warehouse, as if its records had arrived in file and record order.
 
-    Files are accounted for in ``csv_deliveries``, whose new rows are returned.
+    Returns each ``file_id`` with its ``file_no``, its place in that order.
     """
-    accounts = with_rank(file_accounts(routed), ["file_id"], "file_no")
-    numbered = lookup(routed.where("outcome = 'routed'"), accounts.select("file_id", "file_no"), ["file_id"])
-    rows = numbered.withColumns(
-        {
-            "load_id": F.expr(f"shiftleft(file_no, {_RECORD_BITS}) + record_no"),
-            "batch_no": F.lit(batch_no),
-            "loaded_at": moment(run_time),
-        }
-    )
-    delivered, _, _ = concurrently(
-        run.spark,
-        lambda: run.replace_batch(DELIVERIES, accounts, batch_no),
-        lambda: run.replace_batch(QUARANTINE, routed.where(_REFUSED).select(*_QUARANTINE_COLUMNS), batch_no),
-        lambda: staging.stage_feeds(run, {feed: rows.where(F.col("route") == feed.route) for feed in FEEDS}),
-    )
-    return delivered
+    in_batch = F.col("batch_no") == batch_no
+    file_numbers = with_rank(run.read(FILE_LOG).where(in_batch).select("file_id"), ["file_id"], "file_no")
+    arrival = {"load_id": F.expr(f"shiftleft(file_no, {_RECORD_BITS}) + record_no"), "loaded_at": moment(run_time)}
+    texts = {feed: run.read(f"staging_csv_{feed.route}").where(in_batch) for feed in FEEDS}
+    raw = {feed: lookup(rows, file_numbers, ["file_id"]).withColumns(arrival) for feed, rows in texts.items()}
+    staging.stage_feeds(run, raw)
+    return file_numbers
 
 
 def origin_of_load_id() -> dict[str, Column]:
-    """The ``file_no`` and ``record_no`` that ``deliver_files`` made a row's ``load_id`` from."""
+    """The ``file_no`` and ``record_no`` that ``deliver_batch`` made a row's ``load_id`` from."""
     return {
         "file_no": F.shiftright("load_id", _RECORD_BITS),
         "record_no": F.expr(f"int(load_id & {(1 << _RECORD_BITS) - 1})"),

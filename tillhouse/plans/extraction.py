@@ -54,7 +54,7 @@ class Extraction:
     """Stages ``sources`` into ``run`` and exports their valid records into ``exports``."""
 
     def __init__(self, run: Run, exports: Run, sources: Sources, run_time: datetime):
-        if sources.feeds and (sources.csv_pieces or csv_ingest.DELIVERIES in run.tables):
+        if sources.feeds and (sources.csv_pieces or csv_ingest.FILE_LOG in run.tables):
             raise ValueError("A warehouse takes either feeds or CSV files; their batch numbers would collide.")
         self._run, self._exports, self._sources, self._run_time = run, exports, sources, run_time
         self._unless_failing = partial(unless_failing, run, run_time)
@@ -95,11 +95,8 @@ class Extraction:
         routed = pieces and self._unless_failing("csv_files", lambda: materialize(routed_records(pieces())))
         if routed is None:
             return []
-        concurrently(
-            self._run.spark,
-            lambda: csv_ingest.export_valid_records(self._exports, routed),
-            lambda: csv_ingest.deliver_files(self._run, routed, batch_no, self._run_time),
-        )
+        csv_ingest.ingest_records(self._run, self._exports, routed, batch_no)
+        csv_ingest.deliver_batch(self._run, batch_no, self._run_time)
         return [routed.where("export_line IS NOT NULL")]
 
     def _ingest_answers(self, batch_no: int) -> list[DataFrame]:

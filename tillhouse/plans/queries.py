@@ -13,8 +13,8 @@ from tillhouse.execution import materialize
 from tillhouse.functions.dates import utc_now
 from tillhouse.model.feeds import FEEDS
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.api_ingest import ingest_records, read_responses
-from tillhouse.plans.csv_ingest import deliver_files, ingest_files, origin_of_load_id
+from tillhouse.plans import api_ingest as api_steps
+from tillhouse.plans import csv_ingest as csv_steps
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.extraction import Sources, export_summary
 from tillhouse.plans.warehouse_load import PARENTS, PRIMARY_KEYS, TABLE_AMOUNTS, load_batches, load_star, load_warehouse
@@ -73,8 +73,9 @@ def csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None, batch_no: int = 1
 ) -> DataFrame:
     """Validate, export and stage the records of the dropped files, and account for every file."""
+    routed = materialize(routed_records(read_pieces(spark, data_dir, drop_folder)))
     with TableStore(spark, output_dir).run() as run:
-        return ingest_files(run, read_pieces(spark, data_dir, drop_folder), batch_no).drop("folder", "batch_no")
+        return csv_steps.ingest_records(run, run, routed, batch_no).drop("folder", "batch_no")
 
 
 def csv_files_to_warehouse(
@@ -85,13 +86,14 @@ def csv_files_to_warehouse(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Load the dropped files into the star schema as one batch, and list the sales that they add."""
-    routed = routed_records(read_pieces(spark, data_dir, drop_folder))
+    routed = materialize(routed_records(read_pieces(spark, data_dir, drop_folder)))
     with TableStore(spark, output_dir).run() as run:
         open_warehouse(run, data_dir)
         batch_no = staging.next_batch(run)
-        files = deliver_files(run, materialize(routed.drop("export_line")), batch_no, run_time or utc_now())
-        added = load_batches(run, [batch_no]).withColumns(origin_of_load_id())
-    return lookup(with_dimension_values(added, run), files.select("file_no", "file_id"), ["file_no"]).select(
+        csv_steps.ingest_records(run, run, routed, batch_no)
+        files = csv_steps.deliver_batch(run, batch_no, run_time or utc_now())
+        added = load_batches(run, [batch_no]).withColumns(csv_steps.origin_of_load_id())
+    return lookup(with_dimension_values(added, run), files, ["file_no"]).select(
         *("file_id", "record_no", "order_id", "sale_date", "full_name", "country"),
         *("product_id", "category", "quantity", "unit_price", "line_total"),
     )
@@ -99,8 +101,9 @@ def csv_files_to_warehouse(
 
 def api_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 1) -> DataFrame:
     """Validate and export the records in the web service's answers, and stage the comments."""
+    rows = api_steps.read_responses(read_table(spark, data_dir, "api_responses"))
     with TableStore(spark, output_dir).run() as run:
-        return ingest_records(run, run, read_responses(read_table(spark, data_dir, "api_responses")), batch_no)
+        return api_steps.ingest_records(run, run, rows, batch_no)
 
 
 def source_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

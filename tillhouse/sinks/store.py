@@ -6,8 +6,8 @@ lists the folders of every table, along with bookkeeping such as the batches alr
     <root>/data/_write=<id>/_table=<name>/[<column>=<value>/]part-*.parquet
     <root>/published/00000007.json
 
-Readers follow the highest-numbered file. A run that stops early leaves only folders that nobody lists,
-so starting it again is always safe. One job writes to a store at a time.
+Readers follow the highest-numbered file and need no other. A run that stops early leaves only folders that
+nobody lists, so starting it again is always safe. One job writes to a store at a time.
 """
 
 from __future__ import annotations
@@ -115,7 +115,8 @@ class Run(Snapshot):
 
     def adopt(self, name: str, path: str, schema: str) -> None:
         """Start a table from Parquet files that stay where they are; columns that they lack read as null."""
-        self.tables[name] = {"columns": empty_table(self.spark, schema).dtypes, "folders": [], "adopted": path}
+        columns = empty_table(self.spark, schema).dtypes
+        self.tables[name] = {"columns": columns, "folders": [], "adopted": Files(self.spark, path).absolute(path)}
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, and return them as read from the new files."""
