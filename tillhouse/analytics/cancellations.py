@@ -51,6 +51,7 @@ def cancellation_risk(sales: DataFrame, held_out_days: int = 180) -> DataFrame:
 
 
 def _with_features(orders: DataFrame, overall_rate: float) -> DataFrame:
+    """Each order's ``features``: logarithms of its value, lines and customer's earlier rate, and its weekday."""
     # Histories run over one row per customer and day, so the calendar bounds even the busiest customer.
     days = orders.groupBy("customer_key", "day").agg(
         F.expr("count_if(known) AS placed"), F.expr("count_if(known AND cancelled) AS dropped")

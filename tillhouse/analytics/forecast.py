@@ -61,6 +61,7 @@ def forecast_revenue(star: Star, days: int = 28, held_out: bool = True) -> DataF
 
 
 def _weekly_trends(known: DataFrame) -> DataFrame:
+    """Each category's line: its ``slope`` and the weighted mean it passes through. Weeks without sales are 0."""
     series = known.groupBy("category_key", "weeks_ago").agg(F.sum("revenue").alias("revenue"))
     spans = series.groupBy("category_key").agg(
         F.expr("map_from_entries(collect_list(struct(weeks_ago, revenue))) AS revenue_in"),
@@ -84,6 +85,7 @@ def _weekly_trends(known: DataFrame) -> DataFrame:
 
 
 def _weekday_shares(known: DataFrame) -> DataFrame:
+    """The ``share`` of a week's revenue that each category makes on each weekday."""
     # Patterns are learnt from the number of facts, which one huge order disturbs far less than revenue.
     per_weekday = ", ".join(f"sum(if(weekday = {day}, facts, 0))" for day in range(7))
     counts = known.groupBy("category_key").agg(F.expr(f"array({per_weekday}) AS days"), F.expr("sum(facts) AS total"))

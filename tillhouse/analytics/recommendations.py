@@ -23,6 +23,7 @@ from tillhouse.operators.ranking import top_per_group, with_rank
 HALF_LIFE_DAYS = 180
 # Everybody's mix of categories weighs as much as this many purchases of the customer's own.
 _TASTE_PRIOR = 20
+# The name of the shelf that holds all products, and the places that are looked at in one row.
 _COMMON = "all"
 _SECTION = 1024
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 
 _FEATURES = ("double(-last_day)", "ln(1 + order_count)", "ln(1 + greatest(double(revenue), 0))")
-_CUSTOMERS_PER_TASK = 1_000_000
+_CUSTOMERS_PER_TASK = 500_000
+_FEWEST_TASKS = 8
 
 
 def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -43,7 +44,8 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     # The starting centres are drawn per partition. With a layout that depends on the customers alone,
     # the same sales give the same segments on any cluster.
-    layout = points.repartition(count // _CUSTOMERS_PER_TASK + 2, "customer_key").sortWithinPartitions("customer_key")
+    tasks = max(count // _CUSTOMERS_PER_TASK, _FEWEST_TASKS)
+    layout = points.repartition(tasks, "customer_key").sortWithinPartitions("customer_key")
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(layout)
 
     centres = model.clusterCenters()

@@ -14,6 +14,7 @@ Job = Callable[..., DataFrame]
 
 
 def jobs_in(package: str) -> dict[str, Job]:
+    """The jobs of one package, by name."""
     module = import_module(f"tillhouse.{package}.queries")
     return {
         name: function
@@ -23,4 +24,5 @@ def jobs_in(package: str) -> dict[str, Job]:
 
 
 def all_jobs() -> dict[str, Job]:
+    """The jobs of all packages, by name."""
     return {name: job for package in PACKAGES for name, job in jobs_in(package).items()}

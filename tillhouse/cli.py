@@ -30,6 +30,7 @@ _READERS: dict[type, Callable[[str], Any]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Mistakes in its arguments are reported before Spark is started."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

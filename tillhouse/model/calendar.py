@@ -32,6 +32,7 @@ class Calendar:
         return F.when(day.between(self.first_day, self.last_day), F.datediff(day, F.lit(self.first_day)) + 1)
 
     def day_of(self, date_key: str = "date_key") -> Column:
+        """The date that a column of keys stands for."""
         return F.expr(f"date_add(DATE'{self.first_day}', {date_key} - 1)")
 
     def covers(self, year: int | None = None) -> Column:

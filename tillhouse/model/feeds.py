@@ -53,15 +53,18 @@ class Feed:
 
     @property
     def raw_schema(self) -> str:
+        """The feed's table: the arrival columns, and every field as text."""
         texts = ", ".join(f"{name} string" for name in self.columns)
         return f"load_id bigint, batch_no int, loaded_at timestamp_ntz, {texts}"
 
     @property
     def rules(self) -> dict[str, str]:
+        """What a valid row meets, by field."""
         return {field.name: field.rule.format(field.name) for field in self.fields if field.rule}
 
     @property
     def length_rules(self) -> dict[str, str]:
+        """What a staged row meets besides, by field."""
         return {field.name: fits(field.name, field.max_length) for field in self.fields if field.max_length}
 
 

@@ -20,5 +20,6 @@ def is_cancelled(status: str = "status") -> Column:
 
 
 def catalogue(spark: SparkSession) -> DataFrame:
+    """The statuses as a table."""
     entries = ", ".join(f"({key}, '{name}')" for name, key in STATUS_KEYS.items())
     return spark.sql(f"VALUES {entries} AS statuses (status_key, status)").coalesce(1)

@@ -98,6 +98,7 @@ class NormalizedLoad:
         self._left_out: dict[str, DataFrame] = {}
 
     def customers(self) -> DataFrame:
+        """Load the customers as they were sent; return the keys of all."""
         rows = self._valid[CUSTOMERS].fillna({"segment": DEFAULT_SEGMENT})
         return self._insert(CUSTOMER_TABLE, rows.selectExpr("*", "loaded_at AS registered_at", "true AS is_active"))
 
@@ -112,16 +113,19 @@ class NormalizedLoad:
         return self._run.read("store_categories")
 
     def products(self) -> DataFrame:
+        """Load the categories and then the products; return the keys of all products."""
         rows = self._valid[PRODUCTS].selectExpr(
             "*", "upper(trim(category)) AS name", f"'{NEW_PRODUCT_STATE}' AS product_state", "loaded_at AS created_at"
         )
         return self._insert(PRODUCT_TABLE, lookup(rows, _ids_by_name(self.categories()), ["name"]))
 
     def orders(self) -> DataFrame:
+        """Load the customers and then their orders; return the keys of all orders."""
         rows = self._valid[ORDERS].withColumn("order_date", as_date("order_date"))
         return self._insert(ORDER_TABLE, _with_parent(rows, self.customers(), "customer_id"))
 
     def order_lines(self) -> DataFrame:
+        """Load orders and products and then their lines, with a derived unit price; return the keys of all."""
         orders, products = concurrently(self._run.spark, self.orders, self.products)
         rows = self._valid[ORDER_LINES].withColumnRenamed("total_price", "line_total")
         rows = rows.withColumn("unit_price", price_per_unit("line_total", "quantity").try_cast(PRICE))

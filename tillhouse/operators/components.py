@@ -35,6 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each node with the node of lowest priority that is at most two links away."""
     near = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
 
     def leaders(candidates: DataFrame, column: str) -> DataFrame:
@@ -45,6 +46,7 @@ def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links that remain between the groups, each once."""
     for end in ("a", "b"):
         links = lookup(links, groups.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end])
     between_groups = links.where("new_a <> new_b")

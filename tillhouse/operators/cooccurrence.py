@@ -8,7 +8,8 @@ Items are paired up only inside *short* baskets, so that a row yields a bounded
   homes shows. So only the *guests* of a basket, which lie in a longer one too, are matched with the rest.
 
 The longest basket has no guests and so yields no pairs, even if it holds a third of all rows; nor do
-copies of it multiply the work. Input tables have the columns ``basket`` and ``item``, without repeats.
+copies of it multiply the work. What remains, many different long baskets that overlap, is matched block
+by block over many tasks. Input tables have the columns ``basket`` and ``item``, without repeats.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def best_partners(items: DataFrame, min_shared: int, count: int, short_basket: i
 
 
 def _pairs(items: DataFrame, min_shared: int, best: int | None, short_basket: int) -> DataFrame:
+    """The pairs with enough shared baskets. Given ``best``, those that cannot be among so many may be missing."""
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2; below that, every pair in every basket qualifies.")
     enough = F.col("shared") >= min_shared

@@ -25,9 +25,11 @@ class IdPrefilter:
         self._max_bytes = max_bytes
 
     def near(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that may have one of the ids."""
         return self._joined(stored, "left_semi") if self._applies_to(stored) else stored
 
     def far(self, stored: DataFrame) -> DataFrame:
+        """All other stored rows; none has one of the ids."""
         return self._joined(stored, "left_anti") if self._applies_to(stored) else stored.limit(0)
 
     def _applies_to(self, stored: DataFrame) -> bool:

@@ -28,10 +28,12 @@ def staged_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def read_valid(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """``valid_rows`` of a feed's table in a data folder."""
     return valid_rows(read_table(spark, data_dir, feed.name), feed)
 
 
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """``staged_rows`` of a feed's table in a data folder."""
     return staged_rows(read_table(spark, data_dir, feed.name), feed)
 
 

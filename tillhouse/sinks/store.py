@@ -66,6 +66,7 @@ class Snapshot:
         self.state: dict[str, Any] = listed.get("state", {})
 
     def listing(self) -> str:
+        """The content of the file that publishes these tables."""
         return json.dumps({"tables": self.tables, "state": self.state}, indent=1, sort_keys=True)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
@@ -160,6 +161,7 @@ class Run(Snapshot):
             self.tables[name]["folders"] = [f for f in self.folders(name) if _partition_value(f) not in dropped]
 
     def _add(self, name: str, columns: list[tuple[str, str]], folder: str, partition_by: str | None) -> DataFrame:
+        """List a written folder, or each of its partitions, under a table; return its rows."""
         content = self.store.files.names_in(f"{self.store.root}/data/{folder}")
         if partition_by:
             folders = [f"{folder}/{entry}" for entry in content if entry.startswith(f"{partition_by}=")]

@@ -51,6 +51,7 @@ def upsert_customers(
 
 
 def _upsert_customers(run: Run, rows: DataFrame) -> None:
+    """Let each customer's new rows compete with the stored one, and write the customers where a new row wins."""
     checked = materialize(rows, run.spark)
     staged = checked.where("failed = '' AND too_long = ''")
     ever_stored = run.read(CURRENT_CUSTOMERS.name, CURRENT_CUSTOMERS.schema)
@@ -77,6 +78,7 @@ def track_customer_history(raw: DataFrame, store: TableStore, trigger: Trigger =
 
 
 def _repair_history(run: Run, rows: DataFrame) -> None:
+    """Store new rows and derive their customers' versions again, from each one's last undisturbed version on."""
     is_first = _SENDINGS not in run.tables
     new = run.append(_SENDINGS, rows)
     if is_first:

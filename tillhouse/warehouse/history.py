@@ -77,6 +77,7 @@ def update_history(store: TableStore, staged: Snapshot) -> None:
 
 
 def _write_versions(run: Run, stored: DataFrame, events: DataFrame, untouched: DataFrame) -> None:
+    """Open a version per change and close the one before; ``untouched`` current versions are carried over."""
     opening = ["batch_no", "customer_id"]
     opened = events.where("outcome IN ('inserted', 'updated')").select(*opening)
     keys = with_next_keys(opened, stored, "version_key", opening).withColumnRenamed("version_key", "new_key")

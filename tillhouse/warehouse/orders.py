@@ -35,6 +35,7 @@ def order_sendings(staged: DataFrame) -> DataFrame:
 
 
 def headers_of(sendings: DataFrame) -> DataFrame:
+    """The ``order_sendings`` that have a header."""
     return sendings.where("order_date IS NOT NULL")
 
 

@@ -39,6 +39,7 @@ def quarantine_table(kind: str) -> str:
 
 
 def pending_batches(snapshot: Snapshot, kinds: Iterable[str] = STAGED_KINDS) -> list[int]:
+    """The batches that wait for a load, oldest first."""
     return sorted({batch for kind in kinds for batch in _batches(snapshot, kind, "pending")})
 
 
@@ -49,6 +50,7 @@ def delivered_batches(snapshot: Snapshot, kinds: Collection[str] = STAGED_KINDS)
 
 
 def next_batch(snapshot: Snapshot) -> int:
+    """The number for a delivery that does not bring its own."""
     return max(delivered_batches(snapshot), default=0) + 1
 
 

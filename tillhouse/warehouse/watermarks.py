@@ -20,6 +20,7 @@ INITIAL_MARK = datetime(2000, 1, 1)
 
 
 def stored_mark(snapshot: Snapshot, feed: str) -> datetime:
+    """A feed's mark, or the initial one if none is stored."""
     if "watermarks" not in snapshot.tables:
         return INITIAL_MARK
     entry = snapshot.read("watermarks").where(F.col("feed") == feed).first()
