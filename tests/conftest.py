@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Makes any join without a condition fail.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving time, to show that no result depends on it.
         "spark.sql.session.timeZone": "Europe/Madrid",
     }
