@@ -52,7 +52,8 @@ def test_the_forecast_beats_repeating_the_last_week_and_ignores_held_out_amounts
 
 
 def test_a_steady_weekly_pattern_is_carried_into_the_future(spark):
-    sundays = spark.range(1, 100, 7).selectExpr("1 AS category_key", "int(id) AS date_key", "70.00 AS line_total")
+    schema = "category_key bigint, date_key int, line_total decimal(12,2)"
+    sundays = frame(spark, schema, [(1, day, Decimal(70)) for day in range(1, 100, 7)])
     ahead = forecast_revenue(star_of(sundays), days=7, held_out=False)
     expected = [(date(2023, 4, 9) + timedelta(days), 70.0 * (days == 7)) for days in range(1, 8)]
     assert_same_rows(rows_of(ahead, "sale_date", "forecast"), expected)

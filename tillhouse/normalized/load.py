@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ LINE_TABLE = Table(
     "batch_no int, load_id bigint",
     {"out_of_range": "unit_price IS NOT NULL", "no_order": "has_order_id", "no_product": "has_product_id"},
 )
+_TABLES = (CUSTOMER_TABLE, PRODUCT_TABLE, ORDER_TABLE, LINE_TABLE)
 
 # Each table with the column that its amount sums, if it has one.
 TABLE_AMOUNTS = {
@@ -94,11 +96,13 @@ class NormalizedLoad:
     def __init__(self, run: Run, valid: Mapping[Feed, DataFrame]):
         self._run = run
         self._valid = valid
+        self._stored = {table.name: run.read(table.name, table.schema) for table in _TABLES}
+        self._prefilter = cache(lambda feed, id_column: IdPrefilter(valid[feed], id_column))
         self._inserted: dict[str, DataFrame] = {}
         self._left_out: dict[str, DataFrame] = {}
 
     def customers(self) -> DataFrame:
-        """Load the customers as they were sent; return the keys of all."""
+        """Load the customers as they were sent; return those added."""
         rows = self._valid[CUSTOMERS].fillna({"segment": DEFAULT_SEGMENT})
         return self._insert(CUSTOMER_TABLE, rows.selectExpr("*", "loaded_at AS registered_at", "true AS is_active"))
 
@@ -113,24 +117,25 @@ class NormalizedLoad:
         return self._run.read("store_categories")
 
     def products(self) -> DataFrame:
-        """Load the categories and then the products; return the keys of all products."""
+        """Load the categories and then the products; return the added products."""
         rows = self._valid[PRODUCTS].selectExpr(
             "*", "upper(trim(category)) AS name", f"'{NEW_PRODUCT_STATE}' AS product_state", "loaded_at AS created_at"
         )
         return self._insert(PRODUCT_TABLE, lookup(rows, _ids_by_name(self.categories()), ["name"]))
 
     def orders(self) -> DataFrame:
-        """Load the customers and then their orders; return the keys of all orders."""
+        """Load the customers and then their orders; return the added orders."""
         rows = self._valid[ORDERS].withColumn("order_date", as_date("order_date"))
-        return self._insert(ORDER_TABLE, _with_parent(rows, self.customers(), "customer_id"))
+        return self._insert(ORDER_TABLE, self._with_parent(rows, ORDERS, CUSTOMER_TABLE, self.customers()))
 
     def order_lines(self) -> DataFrame:
-        """Load orders and products and then their lines, with a derived unit price; return the keys of all."""
+        """Load orders and products and then their lines, with a derived unit price; return those added."""
         orders, products = concurrently(self._run.spark, self.orders, self.products)
         rows = self._valid[ORDER_LINES].withColumnRenamed("total_price", "line_total")
         rows = rows.withColumn("unit_price", price_per_unit("line_total", "quantity").try_cast(PRICE))
-        with_parents = _with_parent(_with_parent(rows, orders, "order_id"), products, "product_id")
-        return self._insert(LINE_TABLE, materialize(with_parents))
+        rows = self._with_parent(rows, ORDER_LINES, ORDER_TABLE, orders)
+        rows = self._with_parent(rows, ORDER_LINES, PRODUCT_TABLE, products)
+        return self._insert(LINE_TABLE, materialize(rows))
 
     def everything(self) -> None:
         """Load all five tables, list the other valid rows in ``store_refusals``, and count in ``store_audit``."""
@@ -144,11 +149,18 @@ class NormalizedLoad:
         )
         self._run.append("store_audit", counts)
 
+    def _with_parent(self, rows: DataFrame, feed: Feed, parent: Table, added: DataFrame) -> DataFrame:
+        """Add ``has_<key>`` to rows of ``feed``, true where their parent was stored by their own batch."""
+        (key,) = parent.key
+        earlier = self._prefilter(feed, key).near(self._stored[parent.name].select(key))
+        parents = union_all([added.selectExpr(key, "batch_no AS since"), earlier]).withColumn(f"has_{key}", F.lit(True))
+        return lookup(rows, parents, [key], where="since IS NULL OR since <= batch_no").drop("since")
+
     def _insert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append each unseen key's first acceptable row. Return all keys, new ones with their ``first_batch``."""
+        """Append each unseen key's first acceptable row, and return those rows."""
         key = list(table.key)
-        stored = self._run.read(table.name, table.schema)
-        nearby = IdPrefilter(rows, key[0]).near(stored)
+        stored = self._stored[table.name]
+        nearby = self._prefilter(table.feed, key[0]).near(stored)
         assessed = rows.withColumn("reason", first_broken_rule(table.constraints))
         acceptable = assessed.where("reason IS NULL").select(*dict.fromkeys([*stored.columns, *ARRIVAL]))
         unseen = first_per_key(acceptable, key, ARRIVAL).join(nearby, key, "left_anti")
@@ -157,7 +169,7 @@ class NormalizedLoad:
         winners = self._inserted[table.feed.name] = inserted.select("load_id", "batch_no")
         others = assessed.join(winners, winners.columns, "left_anti").fillna({"reason": "duplicate"})
         self._left_out[table.feed.name] = others.select("load_id", "batch_no", "reason")
-        return union_all([inserted.selectExpr(*key, "batch_no AS first_batch"), stored.select(*key)])
+        return inserted
 
 
 def update_normalized_store(store: TableStore, staged: Snapshot) -> None:
@@ -171,9 +183,3 @@ def update_normalized_store(store: TableStore, staged: Snapshot) -> None:
 
 def _ids_by_name(categories: DataFrame) -> DataFrame:
     return broadcast_if_small(categories.selectExpr("upper(category) AS name", "category_id"))
-
-
-def _with_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Add ``has_<key>``, true where the parent was stored by the row's own batch."""
-    flagged = parents.withColumn(f"has_{key}", F.lit(True))
-    return lookup(rows, flagged, [key], where="first_batch IS NULL OR first_batch <= batch_no").drop("first_batch")
