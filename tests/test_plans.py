@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import final_plan
 from tillhouse.model.feeds import ORDER_LINES
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.picking import last_per_key
 from tillhouse.quality.validation import read_staged
 from tillhouse.reports import queries as reports
@@ -38,6 +38,13 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark, config
     assert "skew=true" in plan_of(lookup(rows, table, ["key"]))
 
 
+@pytest.mark.parametrize(("table_rows", "is_broadcast"), [(10, True), (1_000_000, False)])
+def test_only_a_small_table_is_marked_for_broadcasting(spark, configure, table_rows, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = lookup(spark.range(5), broadcast_if_small(spark.range(table_rows)), ["id"], "left_semi")
+    assert ("Broadcast" in final_plan(joined)) == is_broadcast
+
+
 def test_picking_a_row_per_key_reduces_before_the_shuffle(spark):
     plan = final_plan(last_per_key(spark.range(9).selectExpr("id % 2 AS key", "id"), ["key"], ["id"]))
     assert "partial_max" in plan.partition("Exchange")[2] and "Window" not in plan

@@ -5,6 +5,7 @@ import pytest
 from tests.support.comparing import rows_of
 from tests.support.tables import feed_rows, frame
 from tillhouse.model.feeds import ORDERS
+from tillhouse.quality.validation import checked_rows, write_verdicts
 from tillhouse.warehouse import staging
 
 FIRST = feed_rows(ORDERS, 1, "2024-03-01", "1,1,2024-01-06, Pending\n1,1,2024-01-06, Pending\nx,1,2024-01-06")
@@ -25,6 +26,13 @@ def staged_ids(store):
     return [load_id for (load_id,) in rows_of(staging.read_staging(store.published(), ORDERS.name), "load_id")]
 
 
+def test_validation_writes_and_counts_both_verdicts_and_ignores_lengths(spark, store):
+    with store.run() as run:
+        write_verdicts(run, "orders", checked_rows(frame(spark, ORDERS.raw_schema, FIRST + SECOND), ORDERS))
+    assert store.published().state["validation_counts"] == {"orders": {"valid": 4, "invalid": 1}}
+    assert rows_of(store.read("rejected_orders"), "order_id", "raw.order_id") == [(None, "x")]
+
+
 def test_rows_are_staged_as_sent_or_quarantined_with_their_text(store, stage):
     assert stage(FIRST + SECOND) == [1, 2]
     staged = staging.read_staging(store.published(), ORDERS.name)

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import rows_of
+from tests.support.tables import frame
 from tillhouse.execution import concurrently, materialize, shared_folder
+from tillhouse.quality.audits import key_violations
 from tillhouse.sinks.exports import export_json, read_export
 from tillhouse.sinks.housekeeping import unused_folders
 from tillhouse.sinks.store import TableStore
@@ -82,6 +84,16 @@ def test_unused_folders_are_exactly_those_that_no_reader_opens(spark, store):
     assert unused == {file.parent for file in Path(store.root).glob("**/part-*")} - opened
 
 
+def test_repeated_keys_and_missing_parents_are_counted(spark, store):
+    with store.run() as run:
+        run.append("parents", frame(spark, "id bigint", zip([1, 1, 1, 2])))
+        run.append("children", frame(spark, "id bigint", zip([1, 2, 3, 3, None])))
+    assert rows_of(key_violations(run, {"parents": "id"}, {"children": ["parents"]})) == [
+        ("children", "id", "parent", 5, 3),
+        ("parents", "id", "unique", 4, 2),
+    ]
+
+
 def test_mistakes_are_named(spark, store):
     with pytest.raises(ValueError, match="has the columns"), store.run() as run:
         run.append("a", numbers(spark, 1))

@@ -1,12 +1,13 @@
 """Two CSV deliveries, small enough to follow by hand, through the command line. The people in them are made up."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support.comparing import rows_of
+from tests.support.comparing import final_plan, rows_of
 from tillhouse.cli import main
 from tillhouse.model.calendar import Calendar
 from tillhouse.plans.outputs import Outputs
@@ -105,6 +106,11 @@ def test_first_delivery_in_the_reports(loaded):
     ]
 
 
+def test_a_year_filter_opens_only_that_partition(loaded):
+    report = dashboard.daily_revenue(OneChoice(Star.published(loaded[1]), year=2024))
+    assert re.search(r"PartitionFilters: \[[^]]*sale_year#\d+ = 2024", final_plan(report))
+
+
 def test_first_delivery_in_the_normalized_store(loaded):
     *_, store = loaded
     assert column(store.read("store_categories"), "category", "category_id") == ["tools", "Toys"]
