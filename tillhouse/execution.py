@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from uuid import uuid4
 
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.files import Files
 
 _scratch_roots: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for files that need not outlive the application."""
+    """An unused path in the shared folder, for files that need not outlive the application or the open scope."""
     shared = shared_folder(spark)
     if shared not in _scratch_roots:
         _scratch_roots[shared] = Files(spark, shared).create_temporary_folder(shared, "tillhouse")
-    return f"{_scratch_roots[shared]}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or _scratch_roots[shared]}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch files that are made inside the block as soon as it ends. Nothing may read them later."""
+    folder = scratch_folder(spark, "scope")
+    with Files(spark, folder).own_folder(folder):
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -48,11 +63,20 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise the result of ``build``, and free whatever it materialised on the way there."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark together and return their results in order.
 
     If one fails, its error is raised once the others have ended, so nothing writes on behind the caller.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,3 +51,15 @@ class Files:
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def own_folder(self, folder: str) -> Iterator[None]:
+        """Make ``folder``, which must be new, and remove it again when the block ends."""
+        path = self._path(folder)
+        if self._system.exists(path):
+            raise FileExistsError(folder)
+        self._system.mkdirs(path)
+        try:
+            yield
+        finally:
+            self._system.delete(path, True)
