@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +18,8 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     generated = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
     untouched = [name for name in rows.columns if name not in columns]
     return rows.select(*untouched, generated).selectExpr(*dict.fromkeys([*rows.columns, *columns]))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; Spark would repeat it at every mention inside a lambda."""
+    return F.transform(F.array(value), use)[0]
