@@ -9,8 +9,7 @@ by length and position, and the rest are verified on the words themselves.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from string import ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ from tillhouse.llm.corpus import DOCUMENT_KEY, join_documents, keyed_texts, whol
 from tillhouse.llm.spans import merge_spans, total_length
 from tillhouse.operators.joins import broadcast_if_small, lookup
 
-# Runs of ASCII letters, digits and anything beyond ASCII.
-_WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
+# Runs of ASCII letters, digits and anything beyond ASCII. Java tests a spelled-out class by one lookup, unlike ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
@@ -49,8 +48,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching
     also where its id is null or repeated. Null and empty texts have no words, on either side. An item that is repeated
     counts once; one without an id marks words but is not listed. An empty benchmark marks nothing.
     """
-    sizes = keyed_texts(documents).select(*DOCUMENT_KEY, F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
-    leaks = occurrences(documents, benchmark, matching).groupBy(*DOCUMENT_KEY).agg(
+    sizes, found = _search(documents, benchmark, matching)
+    leaks = found.groupBy(*DOCUMENT_KEY).agg(
         merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
@@ -71,28 +70,35 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 def occurrences(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each occurrence of a window: the document's key, the ``item_id``, and ``start`` and ``end`` in words."""
+    return _search(documents, benchmark, matching)[1]
+
+
+def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The ``n_words`` of every row, and the occurrences. Only documents with a candidate are split a second time."""
     texts = keyed_texts(documents)
     windows = materialize(_windows(benchmark, matching))
     # There are no more widths than a shingle has words; all but the largest come from very short items.
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [matching.shingle_words]
-    tokens = materialize(_shingles(windows.drop("item_id").distinct(), max(widths)).drop("words"))
+    tokens = _shingles(windows.drop("item_id").distinct(), max(widths))
+    tokens = materialize(tokens.where("position < n_shingles").drop("words"))
 
-    wanted = broadcast_if_small(materialize(tokens.select("shingle").distinct()))
+    wanted = broadcast_if_small(materialize(tokens.select("shingle").distinct())).withColumn("is_wanted", F.lit(True))
     split = texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words"))
+    is_head = f"coalesce(position, 0) = 0 AND width = {widths[0]} AS is_head"
     shingled = _shingles(split.withColumn("width", F.explode(F.lit(widths))), max(widths))
-    postings = shingled.select(*DOCUMENT_KEY, F.size("words").alias("n_words"), "position", "shingle")
-    postings = materialize(postings.join(wanted, "shingle", "left_semi"))
+    shingled = shingled.selectExpr(*DOCUMENT_KEY, "size(words) AS n_words", "position", "shingle", is_head)
+    scanned = materialize(shingled.join(wanted, "shingle", "left").where("is_wanted OR is_head"))
+    postings = scanned.where("is_wanted")
 
     fits = "size <= n_words AND position >= offset AND position - offset + size <= n_words"
     matches = lookup(postings, _prefixes(tokens, postings), ["shingle"], "inner", where=fits)
     candidate = F.struct((F.col("position") - F.col("offset")).alias("start"), "size", "window_key")
-    return _verified(texts, matches.groupBy(*DOCUMENT_KEY).agg(F.collect_set(candidate).alias("candidates")), windows)
+    candidates = matches.groupBy(*DOCUMENT_KEY).agg(F.collect_set(candidate).alias("candidates"))
+    return scanned.where("is_head").select(*DOCUMENT_KEY, "n_words"), _verified(texts, candidates, windows)
 
 
 def _words(text: Column) -> Column:
-    # One byte scan per letter is several times as fast as ``translate``, and ``lower`` would fold other scripts too.
-    folded = reduce(lambda so_far, letter: F.replace(so_far, F.lit(letter), F.lit(letter.lower())), ascii_uppercase, text)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
 
 
 def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -111,12 +117,11 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _shingles(rows: DataFrame, widest: int) -> DataFrame:
-    """A row for each run of ``width`` of a row's ``words``, with its ``position`` and its hash ``shingle``."""
+    """A row for each ``position`` of a row's ``words``, with the hash ``shingle`` of up to ``width`` from there."""
     # A plain explode would add a filter on the array's size, and with it split every text twice.
     placed = rows.select("*", F.posexplode_outer("words").alias("position", "word"))
     further = [F.when(F.col("width") > i, F.get("words", F.col("position") + i)) for i in range(1, widest)]
-    shingled = placed.where("coalesce(position, 0) + width <= size(words)")
-    return shingled.withColumn("shingle", F.xxhash64("word", *further)).drop("word")
+    return placed.withColumn("shingle", F.xxhash64("word", *further)).drop("word")
 
 
 def _prefixes(tokens: DataFrame, postings: DataFrame) -> DataFrame:

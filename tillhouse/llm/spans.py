@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import bound
+
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -21,7 +23,7 @@ def merge_spans(spans: Column) -> Column:
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
     starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
-    return _once(F.struct(starts.alias("starts"), ends.alias("ends")), union)
+    return bound(F.struct(starts.alias("starts"), ends.alias("ends")), union)
 
 
 def total_length(spans: Column) -> Column:
@@ -43,9 +45,4 @@ def splice(text: Column, spans: Column, replacement: Callable[[Column], Column])
         pieces = F.transform(spans, lambda span, i: F.concat(kept(i - 1, span["start"]), replacement(span)))
         return F.concat(F.array_join(pieces, ""), kept(F.size(spans) - 1, F.length(wide) / 4))
 
-    return F.when(F.size(spans) > 0, _once(F.encode(text, "UTF-32"), rewritten)).otherwise(text)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once; Spark would repeat it for each element inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(F.size(spans) > 0, bound(F.encode(text, "UTF-32"), rewritten)).otherwise(text)
