@@ -54,7 +54,7 @@ _URL_USER = r"[^\s:/@]{1,64}"
 PARTS = (
     Part("assign", "secret", "[A-Za-z0-9+/_.=-]+", _assigned("password|passwd|secret|token|api_?key"), 12, weak_from=4),
     Part("access", "identifier", "AKIA[A-Z0-9]{14,}", strong_from=18),
-    Part("hex", "secret", "[0-9a-f]{16,}", strong_from=16),
+    Part("hex", "secret", "[0123456789abcdef]{16,}", strong_from=16),
     # Forty characters of Base64 in both cases, as the secret half of an access key has them.
     Part("key", "secret", "(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))(?![^a-z]{40}|[^A-Z]{40}).{40}"),
     Part("url_password", "secret", r"[^\s/@]{1,256}(?=@)", f"://{_URL_USER}:"),
@@ -126,8 +126,12 @@ def _reported(texts: DataFrame, max_gap: int) -> DataFrame:
 
 def _parts(texts: DataFrame) -> DataFrame:
     """Every candidate part with its place and scope, in the documents that could have anything to report."""
-    decisive = [part for part in PARTS if part.role == "secret" or part.strong_from]
-    suspects = texts.where(reduce(or_, (F.col("text").rlike(part.pattern) for part in decisive)))
+    text = F.col("text")
+    # Apart from the strong parts without a label, a finding needs a secret, and a label on it or on its complement.
+    bare = [part for part in PARTS if part.strong_from and not part.label]
+    secrets = [part for part in PARTS if part.role == "secret" and part not in bare]
+    has_bare, has_secret = (reduce(or_, (text.rlike(part.pattern) for part in some)) for some in (bare, secrets))
+    suspects = texts.where(has_bare | (text.contains(":") | text.contains("=")) & has_secret)
     every_match = F.concat(*(_matches(part, number) for number, part in enumerate([*PARTS, _SCOPE_BREAK])))
     matches = suspects.select(*DOCUMENT_KEY, F.inline(every_match)).distinct()
 
