@@ -7,6 +7,7 @@ chained, and only the stretches of text around promising chains are fetched and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize, materialize_only
-from tillhouse.llm.arrays import as_lists, list_parts, map_slices, offsets_of, row_numbers, string_parts
+from tillhouse.llm.arrays import as_lists, list_parts, map_slices, offsets_of, row_numbers, run_offsets, string_parts
 from tillhouse.llm.chaining import Match, align, best_stretches, chains, fuse_anchors, minimizers
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings
 from tillhouse.llm.spans import merge_spans, splice, total_length
@@ -48,10 +49,15 @@ class Search:
         if self.min_words < self.seed_words + self.window - 1 or not 0 < self.min_identity < 1:
             raise ValueError("A passage must hold a whole window of seeds, and its identity lie between 0 and 1.")
 
+    @property
+    def min_seeded_words(self) -> int:
+        """How many words the seeds of an exact passage span at the least."""
+        return self.min_words - 2 * (self.window - 1)
+
     @property
     def min_chain_words(self) -> int:
-        """Chains that span less are not aligned. The seeds of an exact passage always span this much."""
-        return min(2 * self.seed_words, self.min_words - 2 * (self.window - 1))
+        """A chain that spans this much is always aligned."""
+        return min(2 * self.seed_words, self.min_seeded_words)
 
 
 def repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -115,32 +121,55 @@ def _anchors(texts: DataFrame, search: Search) -> DataFrame:
 
 
 def _chains(anchors: DataFrame, search: Search) -> DataFrame:
-    """The chains of each pair of documents, numbered, as lists of ``x``, ``y`` and ``size``.
+    """The chains that are worth aligning, numbered, each with its pair of documents and its ``x``, ``y`` and ``size``.
 
-    A place has one source, so a pair has no more anchors than its document has words.
+    A place has one source, so a document has no more anchors than words.
     """
 
     def chain(batch: pa.RecordBatch) -> dict:
         values, offsets = list_parts(batch["anchors"])
-        xs, ys = (values.field(name).to_numpy() for name in ("x", "y"))
-        rows, found = [], []
-        for row, (first, end) in enumerate(zip(offsets, offsets[1:])):
-            matches = fuse_anchors(xs[first:end], ys[first:end], search.seed_words, 2 * search.window)
-            for each in chains(matches, search.gap_cost, search.seed_words - 1, 2 * search.min_words):
-                if each[-1].x + each[-1].size - each[0].x >= search.min_chain_words:
-                    rows.append(row)
-                    found.append([tuple(match) for match in each])
-        match_type = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
-        pairs = batch.take(pa.array(rows, pa.int64()))
-        return {name: pairs[name] for name in _PAIR} | {"chain": pa.array(found, pa.list_(match_type))}
-
-    pairs = anchors.groupBy(*_PAIR).agg(F.collect_list(F.struct("x", "y")).alias("anchors"))
+        xs, ys, sources = (values.field(name).to_numpy() for name in ("x", "y", "source"))
+        firsts, found = [], []
+        for some in map(slice, offsets, offsets[1:]):
+            for each in _promising_chains(xs[some], ys[some], sources[some], search):
+                firsts.append(some.start + np.searchsorted(xs[some], each[0].x))
+                found.append([tuple(match) for match in each])
+        firsts, match_type = np.array(firsts, np.int64), pa.struct(dict.fromkeys(Match._fields, pa.int32()))
+        own = {name: batch[name].take(row_numbers(offsets)[firsts]) for name in DOCUMENT_KEY}
+        source = {name: values.field(name).take(firsts) for name in _SOURCE_KEY}
+        return own | source | {"chain": pa.array(found, pa.list_(match_type))}
+
+    anchor = F.struct("x", "y", F.xxhash64(*_SOURCE_KEY).alias("source"), *_SOURCE_KEY)
+    documents = anchors.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
     spread = F.array_max("anchors.x") - F.array_min("anchors.x") + search.seed_words
     schema = f"{_PAIR_SCHEMA}, chain ARRAY<STRUCT<x: INT, y: INT, size: INT>>"
-    chained = map_slices(pairs.where(spread >= search.min_chain_words), chain, schema, "anchors")
+    chained = map_slices(documents.where(spread >= search.min_chain_words), chain, schema, "anchors")
     return chained.withColumn("chain_id", F.monotonically_increasing_id())
 
 
+def _promising_chains(xs: np.ndarray, ys: np.ndarray, sources: np.ndarray, search: Search) -> Iterator[list[Match]]:
+    """Chain one document's anchors, which ascend in ``xs``, source by source.
+
+    Earlier documents that quote fragments of a passage draw most of its seeds to themselves. So even a short chain
+    counts if it lies in an unbroken run of anchors that could be a passage, and no long chain spans it.
+    """
+    runs = run_offsets(np.cumsum(np.diff(xs, prepend=xs[0]) > search.window))
+    run_words = np.repeat(xs[runs[1:] - 1] - xs[runs[:-1]] + search.seed_words, np.diff(runs))
+    by_source = np.argsort(sources, kind="stable")
+    spanned, short = np.zeros(len(xs), bool), []
+    for own in np.split(by_source, run_offsets(sources[by_source])[1:-1]):
+        matches = fuse_anchors(xs[own], ys[own], search.seed_words, 2 * search.window)
+        for chain in chains(matches, search.gap_cost, search.seed_words - 1, 2 * search.min_words):
+            start, end = chain[0].x, chain[-1].x + chain[-1].size
+            first, last = np.searchsorted(xs, [start, end - search.seed_words])
+            spanned[first : last + 1] |= end - start >= search.min_words
+            if end - start >= search.min_chain_words:
+                yield chain
+            else:
+                short.append((first, chain))
+    yield from (chain for first, chain in short if run_words[first] >= search.min_seeded_words and not spanned[first])
+
+
 def _excerpts(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
     """For both sides of each chain, the text under and around it, and the word and code point where that begins."""
 
