@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tillhouse.llm.workers import make_importable
+
 SLICE_BYTES = 2**19
 
 
@@ -98,4 +100,5 @@ def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text"
 ) -> DataFrame:
     """Apply ``work`` to small slices of every partition. It returns the columns of ``schema``, by name."""
+    make_importable(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(pa.record_batch, map(work, small_slices(batches, column))), schema)

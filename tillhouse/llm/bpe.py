@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.arrays import as_lists, list_parts, offsets_of, small_slices
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.sharding import Joined, join_positions
+from tillhouse.llm.workers import make_importable
 
 # A word with the white space before it, which byte-level vocabularies encode too.
 _WORD = r"(?U)\s*+\S++|\s++"
@@ -98,6 +99,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The table of pieces has one row per id of the vocabulary, so it is broadcast and joined where the ids lie, which
     also keeps their order. Null and unknown ids find no piece and are left out; a null list gives an empty text.
     """
+    make_importable(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
     def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

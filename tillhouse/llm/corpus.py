@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
+from tillhouse.llm.workers import make_importable
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.sources.tables import table_path
 
@@ -25,6 +26,7 @@ def whole_text(text: Column) -> Column:
 
 def texts_of(documents: DataFrame, *further: Column | str) -> DataFrame:
     """``doc_id``, the ``further`` columns and ``text``, and nothing else whose name could clash."""
+    make_importable(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), *further, whole_text(F.col("text")).alias("text"))
 
 
