@@ -3,7 +3,7 @@
 Documents are gathered into blocks. A block's positions are dictionary-encoded, so it asks for each distinct key
 once, however frequent: that is what keeps hot words from loading one task. The questions travel to the shards of the
 table as one packed message per block and shard, and the answers return to the block, which lays them out by
-position. Blocks are stored before they are shuffled, so a task that is run again sees the same ones.
+position. The block itself is moved once, in the same shuffle as its questions, and waits there for the answers.
 
 There is one shard per shuffle partition. A task holds one shard of the table, or one block.
 """
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
@@ -96,16 +96,34 @@ def join_positions(
             if (questions := batch.filter(pc.invert(is_table))).num_rows:
                 yield _answers(questions, shard)
 
-    def lay_out(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for joined in _joined(pa.Table.from_batches(messages)):
-            yield pa.record_batch(finish(joined))
+    def lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(pa.record_batch(finish(joined)) for joined in _joined(block, answers))
 
-    stored = materialize(texts.mapInArrow(ask, _MESSAGES))
-    to_shards = stored.where(F.col("shard") != _NONE)
+    messages = texts.mapInArrow(ask, _MESSAGES)
+    if not _has_fixed_order(texts):
+        messages = materialize(messages)
     if table is not None:
-        to_shards = to_shards.union(table.mapInArrow(deal, _MESSAGES))
-    answers = to_shards.repartitionById(shards, "shard").sortWithinPartitions("block").mapInArrow(answer, _MESSAGES)
-    return stored.where(F.col("shard") == _NONE).union(answers).groupBy("block").applyInArrow(lay_out, schema)
+        messages = messages.union(table.mapInArrow(deal, _MESSAGES))
+
+    is_block = F.col("shard") == _NONE
+    address = F.when(is_block, F.col("block")).otherwise(_NONE - F.col("shard"))
+    dealt = messages.withColumn("address", address).repartition(shards, "address")
+    answers = dealt.where(_after_shuffle(~is_block)).sortWithinPartitions("block").mapInArrow(answer, _MESSAGES)
+    blocks = dealt.where(_after_shuffle(is_block)).groupBy("address")
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(lay_out, schema)
+
+
+def _has_fixed_order(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that a task that is run again cuts the same blocks."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.deterministic() and plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def _after_shuffle(condition: Column) -> Column:
+    """``condition`` in a form that Spark does not push below a shuffle, so that two readers can share that shuffle."""
+    return condition == (F.spark_partition_id() >= 0)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +162,11 @@ def _answers(questions: pa.RecordBatch, shard: NumberShard) -> pa.RecordBatch:
     return _messages(questions["block"], questions["shard"], [pack(values[a:b]) for a, b in zip(cuts, cuts[1:])])
 
 
-def _joined(messages: pa.Table) -> Iterator[Joined]:
-    (rows, *numbers), *answers = map(unpack, messages.sort_by("shard")["payload"].to_pylist())
+def _joined(block: pa.Table, answers: pa.Table) -> Iterator[Joined]:
+    rows, *numbers = unpack(block["payload"][0].as_py())
     counts, slots, shard_numbers = (column.to_numpy() for column in numbers)
-    values = pa.concat_arrays([values for (values,) in answers]) if answers else pa.array([])
+    parts = [unpack(payload)[0] for payload in answers.sort_by("shard")["payload"].to_pylist()]
+    values = pa.concat_arrays(parts) if parts else pa.array([])
     slots = _inverse(np.argsort(shard_numbers, kind="stable"))[slots]
     rows, offsets = unpack_batch(rows), offsets_of(counts)
     for some in portions(counts + 1, _RESULT_POSITIONS):
