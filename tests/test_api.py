@@ -100,6 +100,15 @@ def test_a_repeated_member_costs_no_other_record(spark):
     assert rows_of(checked, "record_no", "id", "failed") == [(1, 2, ""), (2, None, "id,user_id,title,body"), (3, 4, "")]
 
 
+def test_an_extreme_or_disguised_element_is_judged_alone(spark):
+    user = '{"id": 1, "name": "", "username": "", "e\\u006dail": "a\\"@example.com"%s}'
+    extras = ["", f', "big": {"9" * 1100}', f', "deep": {"[" * 5000}{{"id": "]"}}{"]" * 5000}', f', "{"n" * 60_000}": 0']
+    elements = [user % extra for extra in [*extras, ', "address": {"id": 2, "id": 3}']] + [json.dumps(user % "")]
+    checked = api.endpoint_records(answers(spark, users=f"[{', '.join(elements)}]"), api.USERS)
+    expected = [(n, 1, 'a"@example.com', "") for n in range(1, 6)] + [(6, None, None, "id,name,username,email")]
+    assert rows_of(checked, "record_no", "id", "email", "failed") == expected
+
+
 def test_ingest_exports_quarantines_and_stages(spark, store):
     user = {"id": 1, "name": "", "username": "u", "email": "u@example.com"}
     comment = {"id": 1, "post_id": 2, "name": "n", "email": "", "body": "b"}
@@ -107,13 +116,13 @@ def test_ingest_exports_quarantines_and_stages(spark, store):
         spark,
         users=json.dumps([user | {"address": {}}, {"id": True}]),
         comments=json.dumps([comment, comment | {"name": "n" * 501}, {}]),
-        tags='[{"tag": "x"}]',
+        tags='[{"tag": "x"}, null]',
     )
     with store.run() as run:
         ingest_records(run, run, read_responses(responses), batch_no=4)
     exported = {name: json.loads(line) for line, name in rows_of(read_export(run, "api"))}
     assert exported["api__users"] == user | {"phone": None, "website": None}
     assert exported["api__tags"] == {"tag": "x"}
-    assert rows_of(run.read("quarantine_api_records"), "raw") == [('{"id":true}',)]
+    assert rows_of(run.read("quarantine_api_records"), "raw") == [("null",), ('{"id":true}',)]
     assert rows_of(run.read("quarantine_comments"), "record_no", "too_long") == [(2, "name"), (3, "")]
     assert rows_of(staging.read_staging(run, "comments"), "batch_no", "source", "processed") == [(4, "API", False)]

@@ -73,6 +73,7 @@ def test_only_white_space_is_stripped(maps):
 
 def test_a_body_must_be_one_whole_json_array(maps):
     broken = [None, "", "null", "{}", "[1", "[1,]", "['a']", "[NaN]", "[1] x", "[1]]", "[1],[2]", '["a\tb"]']
+    broken += ['[1],"a":[2]', '[1]},{"a":[2]', "[01]", '["\\x"]', '["a]', "[1 2]", "[{1: 2}]", "[[1}]", '["a""b"]']
     arrays = {" [ ]\n": 0, '[null, 1, "a", [2], {}]': 5, '[{"a": 1, "a": 2}, {"b": {"c": 1, "c": 2}}, null]': 3}
     maps(lambda body: F.array_size(json_values.array_elements(body)), dict.fromkeys(broken) | arrays)
 
@@ -80,9 +81,11 @@ def test_a_body_must_be_one_whole_json_array(maps):
 def test_json_values_keep_their_kind(maps):
     integers = {"7": 7, "7.0": 7, "0.7e1": 7, '" +007 "': 7, str(2**63 - 1): 2**63 - 1, "1e18": 10**18, "700.0": 700}
     others = dict.fromkeys(["null", "true", "7.5", "75e-1", "1e19", "1e400", str(2**63), '"7e0"', "[7]", "{}"])
-    maps(lambda sent: json_values.json_integer(F.parse_json(sent)), integers | others)
+    exact = {"9007199254740993e0": 2**53 + 1, "9.223372036854775807e18": 2**63 - 1, "1e-400": None, "0e99999999999": 0}
+    exact |= {"-9.223372036854775808E+18": -(2**63), "1" + "0" * 2000 + "e-2000": 1, "1e-99999999999": None}
+    maps(json_values.json_integer, integers | others | exact)
     strings = {'""': "", r'"a\n\"b\""': 'a\n"b"', "7": None, "false": None, "null": None, '["a"]': None}
-    maps(lambda sent: json_values.json_string(F.parse_json(sent)), strings)
+    maps(json_values.json_string, strings)
 
 
 def test_weeks_start_on_sunday_and_with_the_year(spark):

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import rows_of
 from tests.support.tables import frame
-from tillhouse.execution import concurrently, materialize, shared_folder
+from tillhouse.execution import concurrently, materialize, materialize_only, shared_folder
 from tillhouse.quality.audits import key_violations
 from tillhouse.sinks.exports import export_json, read_export
-from tillhouse.sinks.housekeeping import unused_folders
+from tillhouse.sinks.housekeeping import free_own_unused, unused_folders
 from tillhouse.sinks.store import TableStore
 
 
@@ -84,6 +84,26 @@ def test_unused_folders_are_exactly_those_that_no_reader_opens(spark, store):
     assert unused == {file.parent for file in Path(store.root).glob("**/part-*")} - opened
 
 
+def test_a_job_frees_only_what_it_wrote_itself(spark, store):
+    with TableStore(spark, store.root).run() as earlier:
+        foreign = earlier.append("a", numbers(spark, 3)).inputFiles()
+    for _ in range(2):
+        with store.run() as run:
+            run.replace("a", numbers(spark, 3))
+    assert len(free_own_unused(store)) == 1 and store.read("a").count() == 3
+    assert [folder in foreign[0] for folder in unused_folders(store)] == [True]
+
+
+def test_scratch_on_the_way_to_a_result_is_freed(spark):
+    def build():
+        steps.extend(concurrently(spark, lambda: materialize(spark.range(3))))
+        return steps[0]
+
+    steps = []
+    assert materialize_only(spark, build).count() == 3
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0].inputFiles())
+
+
 def test_repeated_keys_and_missing_parents_are_counted(spark, store):
     with store.run() as run:
         run.append("parents", frame(spark, "id bigint", zip([1, 1, 1, 2])))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Files
 
+SCRATCH_NAME = "tillhouse"
+
 _scratch_roots: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -35,7 +37,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for files that need not outlive the application or the open scope."""
     shared = shared_folder(spark)
     if shared not in _scratch_roots:
-        _scratch_roots[shared] = Files(spark, shared).create_temporary_folder(shared, "tillhouse")
+        _scratch_roots[shared] = Files(spark, shared).create_temporary_folder(shared, SCRATCH_NAME)
     return f"{_scope.get() or _scratch_roots[shared]}/{label}-{uuid4().hex}"
 
 

@@ -24,6 +24,20 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
 
+    def files_matching(self, pattern: str) -> list[str]:
+        """The URIs of the files that a glob pattern matches, hidden ones included."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toUri().toString() for entry in entries if entry.isFile()]
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source`` to ``target``, which must not exist."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot move {source} to {target}")
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
@@ -55,11 +69,14 @@ class Files:
     @contextmanager
     def own_folder(self, folder: str) -> Iterator[None]:
         """Make ``folder``, which must be new, and remove it again when the block ends."""
-        path = self._path(folder)
-        if self._system.exists(path):
+        if self.exists(folder):
             raise FileExistsError(folder)
-        self._system.mkdirs(path)
+        self._system.mkdirs(self._path(folder))
         try:
             yield
         finally:
-            self._system.delete(path, True)
+            self.remove_own(folder)
+
+    def remove_own(self, folder: str) -> None:
+        """Delete a folder that the running job has made itself, under a random name of its own choosing."""
+        self._system.delete(self._path(folder), True)

@@ -1,61 +1,116 @@
-"""Strictly typed access to JSON, through Spark's variant type.
+"""Exact, strictly typed access to JSON. A value is handled as the text that was sent.
 
-``from_json`` with a fixed schema turns ``42`` into the string ``"42"``; a variant remembers what was sent.
+Spark's own readers turn ``42`` into ``"42"``, round long numbers, and give up on a whole document over one value that
+is too long, too deep or repeats a name. Here they only judge whether a text is well formed and decode single strings.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_integer
+from tillhouse.operators.columns import bound
+
+ANY_SIZE = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_SIZE}
 
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
+# Possessive quantifiers keep the matching linear, and its stack flat, however long a value is.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_VALID_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_USUAL_DEPTH = 8
+_NESTED = reduce(lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(_USUAL_DEPTH), "(?!)")
+_SCALAR = rf'{_STRING}|[^\s,:"\[\]{{}}]++'
+# A child that is nested more deeply than usual matches as the empty text.
+_NEXT_CHILD = rf"\G(?:\A\s*+[\[{{]|\s*+[,:])\s*+(?![\]}}])({_SCALAR}|{_NESTED}|)"
+_NUMBER = r"\A(-?)([0-9]++)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?\z"
 
 
 def array_elements(body: Column | str) -> Column:
-    """The elements as variants if the whole text is one well-formed JSON array, else null."""
-    # A variant cannot hold an object that repeats a member. Such a body is taken element by element
-    # instead, so that one odd record does not cost the whole page.
-    one_by_one = F.transform(_whole_array(body, "string"), _variant_of_element)
-    return F.coalesce(_whole_array(body, "variant"), one_by_one)
+    """The text of each element if the whole text is one well-formed JSON array, else null."""
+    # Spark ignores what trails a value. So it is made to skip the body once as a member and once as an element, which
+    # no trailing text survives, and must then arrive at the body's own hash.
+    seal = F.xxhash64(body)
+    outline = F.regexp_replace(body, _NEXT_VALID_STRING, '$1""')
+    sealed = F.format_string('[{"member":%1$s,"element":[%1$s]},{"seal":%2$d}]', outline, seal)
+    read_back = F.get(F.from_json(sealed, "array<struct<seal:bigint>>", _STANDARD_JSON), 1)["seal"]
+    return F.when(F.rlike(body, F.lit(r"\A\s*+\[")) & (read_back == seal), _children(body))
+
 
+def is_object(value: Column | str) -> Column:
+    return F.startswith(value, F.lit("{"))
 
-def _whole_array(body: Column | str, element_type: str) -> Column:
-    # Spark stops reading at the end of the first value and ignores what trails it. So the body is
-    # followed by its own hash, which the reader finds in second place only if nothing lies between.
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(",["), seal, F.lit("]]"))
-    parsed = F.from_json(sealed, f"array<array<{element_type}>>", _STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda pair: F.get(F.get(pair, 1), 0).try_cast("string") == seal)
-    return F.get(F.get(intact, 0), 0)
 
+def members(value: Column | str) -> Column:
+    """An object's ``names`` and ``values``, last member first, in the form that ``member`` takes; else null."""
 
-def _variant_of_element(text: Column) -> Column:
-    members = F.map_entries(F.from_json(text, "map<string,variant>"))
-    last_of_each_name = F.filter(
-        members,
-        lambda entry, place: F.array_position(F.reverse(members["key"]), entry["key"]) == F.size(members) - place,
-    )
-    return F.coalesce(
-        F.try_parse_json(text), F.to_variant_object(F.map_from_entries(last_of_each_name)), text.cast("variant")
-    )
+    def in_pairs(parts: Column) -> Column:
+        names = F.transform(F.filter(parts, lambda _, place: place % 2 == 1), json_string)
+        return F.struct(names.alias("names"), F.filter(parts, lambda _, place: place % 2 == 0).alias("values"))
 
+    return F.when(is_object(value), bound(F.reverse(_children(value)), in_pairs))
 
-def member(record: Column | str, *names: str) -> Column:
-    """The first of the named members that is present, even if it holds a JSON null."""
-    return F.coalesce(*(F.try_variant_get(record, f"$.{name}", "variant") for name in names))
+
+def member(all_members: Column, *names: str) -> Column:
+    """The first of the named members that is present, even if it holds a JSON null. A repeated name means its last."""
+    places = (F.array_position(all_members["names"], name).cast("int") - 1 for name in names)
+    return F.coalesce(*(F.get(all_members["values"], place) for place in places))
 
 
 def json_string(value: Column | str) -> Column:
     """The decoded text of a JSON string; null for any other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    decoded = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", _STANDARD_JSON), 0)
+    unquoted = F.when(F.contains(value, F.lit("\\")), decoded).otherwise(F.btrim(value, F.lit('"')))
+    return F.when(F.startswith(value, F.lit('"')), unquoted)
 
 
 def json_integer(value: Column | str) -> Column:
     """A whole JSON number, or a string that reads as an integer; null otherwise or beyond 64 bits."""
-    double = F.try_variant_get(value, "$", "double")
-    from_exponent_notation = F.when(double == F.rint(double), double).try_cast("decimal(19,0)").try_cast("bigint")
-    from_digits = as_integer(F.try_variant_get(value, "$", "string"))
-    return F.when(F.schema_of_variant(value) == "DOUBLE", from_exponent_notation).otherwise(from_digits)
+    sign, whole, fraction, exponent = (F.regexp_extract(value, _NUMBER, group) for group in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+
+    def spelled_out(number: Column) -> Column:
+        significant, places = number["significant"], number["places"]
+        padded = F.concat(sign, F.rpad(significant, F.least(places, F.lit(19)).try_cast("int"), F.lit("0")))
+        is_whole = places.between(F.length(significant), 19)
+        return F.when(significant == "", "0").when(is_whole, padded).try_cast("bigint")
+
+    before_point = F.length(digits) - F.length(fraction) + power
+    exact = bound(F.struct(F.rtrim(digits, F.lit("0")).alias("significant"), before_point.alias("places")), spelled_out)
+    return F.coalesce(as_integer(F.coalesce(json_string(value), value)), F.when(F.rlike(value, F.lit(_NUMBER)), exact))
+
+
+def on_one_line(value: Column | str) -> Column:
+    """A value without the white space between its parts, and otherwise exactly as sent."""
+    return F.regexp_replace(value, rf"({_STRING})|\s++", "$1")
+
+
+def _children(container: Column | str) -> Column:
+    """The elements of a well-formed array, or the names and values of an object in turn."""
+    usual = F.regexp_extract_all(container, F.lit(_NEXT_CHILD))
+    return bound(usual, lambda found: F.when(F.array_contains(found, ""), _deep_children(container)).otherwise(found))
+
+
+def _deep_children(container: Column | str) -> Column:
+    """``_children`` at any depth of nesting, by counting brackets."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        place, is_cut = state["place"] + 1, (depth == 0) | ((depth == 1) & token.isin(",", ":"))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def between_cuts(tokens: Column) -> Column:
+        def joined(after: Column, before: Column) -> Column:
+            return F.array_join(F.slice(tokens, after + 1, before - after - 1), "")
+
+        def pieces(state: Column) -> Column:
+            cuts, count = state["cuts"], F.size(state["cuts"]) - 1
+            return F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), joined)
+
+        return F.aggregate(tokens, F.expr("struct(0 AS depth, 0 AS place, array(1) AS cuts)"), step, pieces)
+
+    return bound(F.regexp_extract_all(container, F.lit(rf"{_SCALAR}|\S"), 0), between_cuts)

@@ -1,29 +1,49 @@
-"""Finding the folders that a store has outgrown."""
+"""Finding and freeing the folders that a store has outgrown."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from pathlib import PurePosixPath
 
+from tillhouse.sinks.exports import DRAFTS, SUPERSEDED
 from tillhouse.sinks.store import TableStore
 
 
 def unused_folders(store: TableStore) -> list[str]:
     """The folders that hold only replaced tables and exports, purged staging, or the files of failed runs.
 
-    Jobs never delete these, because a reader may still be using an older snapshot. They can be removed by
-    the storage's own tools once no job is writing to the store and those readers have finished.
+    A job leaves alone what other jobs wrote, because a reader may still be using an older snapshot. These folders can
+    be removed by the storage's own tools once no job is writing to the store and those readers have finished.
     """
+    beside = [f"{parent}/{name}" for parent in (DRAFTS, SUPERSEDED) for name in _names_in(store, parent)]
+    return [f"{store.root}/{folder}" for folder in [*_unlisted_data(store), *beside]]
+
+
+def free_own_unused(store: TableStore) -> list[str]:
+    """Delete the unused folders that this very ``store`` object has written, and return them. Call it between runs.
+
+    Adopted files and all that earlier jobs wrote stay where they are.
+    """
+    own = [f"{store.root}/{folder}" for folder in _unlisted_data(store) if folder.split("/")[1] in store.own_writes]
+    for folder in own:
+        store.files.remove_own(folder)
+    return own
+
+
+def _unlisted_data(store: TableStore) -> list[str]:
     published = store.published()
     used = {f"data/{folder}" for name in published.tables for folder in published.folders(name)}
-    used.update(export["folder"] for export in published.state.get("exports", {}).values() if export["folder"])
     partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
 
     def unused_in(parent: str) -> Iterator[str]:
-        for name in store.files.names_in(f"{store.root}/{parent}"):
+        for name in _names_in(store, parent):
             if (folder := f"{parent}/{name}") in partly_used:
                 yield from unused_in(folder)
             elif folder not in used and name != "_SUCCESS":
-                yield f"{store.root}/{folder}"
+                yield folder
+
+    return list(unused_in("data")) if published.number else []
+
 
-    return [*unused_in("data"), *unused_in("exports")] if published.number else []
+def _names_in(store: TableStore, folder: str) -> list[str]:
+    return store.files.names_in(f"{store.root}/{folder}")

@@ -1,6 +1,6 @@
 """An output folder whose Parquet tables change together or not at all.
 
-Nothing is overwritten or deleted. A run writes into new folders and then adds one small JSON file that
+Nothing is overwritten. A run writes into new folders and then adds one small JSON file that
 lists the folders of every table, along with bookkeeping such as the batches already loaded::
 
     <root>/data/_write=<id>/_table=<name>/[<column>=<value>/]part-*.parquet
@@ -34,6 +34,7 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "store")
         self.files = Files(spark, self.root)
+        self.own_writes: set[str] = set()
 
     def published(self) -> Snapshot:
         """The tables as the last finished run left them."""
@@ -81,14 +82,19 @@ class Snapshot:
         adopted = self.spark.read.schema(_schema(table["columns"])).parquet(table["adopted"])
         return adopted.unionByName(self._scan(table["columns"], table["folders"])) if table["folders"] else adopted
 
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders; no other file is opened or even listed."""
+        return self._scan(self.tables[name]["columns"], sorted(folders))
+
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that a table consists of, relative to ``<root>/data``."""
-        return self.tables.get(name, {}).get("folders", [])
+    def folders(self, name: str, partitions: Collection[int | bool] | None = None) -> list[str]:
+        """The folders that a table or some of its ``partitions`` consist of, relative to ``<root>/data``."""
+        folders, wanted = self.tables.get(name, {}).get("folders", []), set(map(json.dumps, partitions or ()))
+        return [folder for folder in folders if partitions is None or _partition_value(folder) in wanted]
 
     def write_count(self, name: str) -> int:
         """The number of writes that a table's rows come from; adopted files count as one."""
@@ -119,32 +125,39 @@ class Run(Snapshot):
         columns = empty_table(self.spark, schema).dtypes
         self.tables[name] = {"columns": columns, "folders": [], "adopted": Files(self.spark, path).absolute(path)}
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows to a table, and return them as read from the new files."""
-        folder = f"_write={uuid4().hex}/_table={name}"
-        rows.write.parquet(f"{self.store.root}/data/{folder}", partitionBy=partition_by)
-        return self._add(name, rows.dtypes, folder, partition_by)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None) -> DataFrame:
+        """Add rows to a table, and return them as read from the new files.
+
+        A ``partition_by`` column whose name starts with ``_`` only lays the files out, and is no column of the table.
+        Each file is ordered by ``sort_by``, so that a scan for some ranges of it can skip the rest.
+        """
+        folder = self._write(rows, f"_table={name}", [partition_by] if partition_by else [], sort_by)
+        columns = [column for column in rows.dtypes if not (column[0] == partition_by and partition_by.startswith("_"))]
+        return self._add(name, columns, f"{folder}/_table={name}", partition_by)
 
     def append_split(
-        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]], partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        table: Column,
+        columns: Mapping[str, Sequence[str]],
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> list[DataFrame]:
         """Send each row to the table that ``table`` names, in one pass; ``columns`` lists those of each.
 
         Returns the rows added to each table, in the order of ``columns``.
         """
-        folder = f"_write={uuid4().hex}"
         layout = ["_table", partition_by] if partition_by else ["_table"]
-        rows.withColumn("_table", table).write.parquet(f"{self.store.root}/data/{folder}", partitionBy=layout)
-        types = dict(rows.dtypes)
+        folder, types = self._write(rows.withColumn("_table", table), "", layout, sort_by), dict(rows.dtypes)
         return [
             self._add(name, [(column, types[column]) for column in names], f"{folder}/_table={name}", partition_by)
             for name, names in columns.items()
         ]
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from what it held so far."""
         self.drop(name)
-        return self.append(name, rows, partition_by)
+        return self.append(name, rows, partition_by, sort_by)
 
     def replace_batch(self, name: str, rows: DataFrame, batch_no: int) -> DataFrame:
         """Make ``rows`` all that a table holds for one batch, so that writing a batch twice leaves one copy."""
@@ -156,9 +169,16 @@ class Run(Snapshot):
 
     def drop_partitions(self, name: str, values: Collection[int | bool]) -> None:
         """Take partitions out of a table. With ``append``, this rewrites them and spares all others."""
-        dropped = {json.dumps(value) for value in values}
-        if name in self.tables:
-            self.tables[name]["folders"] = [f for f in self.folders(name) if _partition_value(f) not in dropped]
+        if dropped := set(self.folders(name, values)):
+            self.tables[name]["folders"] = [folder for folder in self.folders(name) if folder not in dropped]
+
+    def _write(self, rows: DataFrame, within: str, layout: Sequence[str], sort_by: str | None) -> str:
+        """Write rows below a folder of a new name, and return that folder."""
+        folder = f"_write={uuid4().hex}"
+        self.store.own_writes.add(folder)
+        ordered = rows.sortWithinPartitions(*layout, sort_by) if sort_by else rows
+        ordered.write.partitionBy(*layout).parquet(f"{self.store.root}/data/{folder}/{within}")
+        return folder
 
     def _add(self, name: str, columns: list[tuple[str, str]], folder: str, partition_by: str | None) -> DataFrame:
         """List a written folder, or each of its partitions, under a table; return its rows."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import array_elements, json_integer, json_string, member
+from tillhouse.functions import json_values
 from tillhouse.operators.columns import computed_once
 from tillhouse.operators.rules import broken_rules
 from tillhouse.sources.http import RetryPolicy
@@ -46,7 +46,7 @@ def deciding_answers(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
     answers = responses.groupBy("request_id", "endpoint").agg(
         F.expr(f"min_by(struct(attempt, received_at, body), {deciding_attempt}) AS answer")
     )
-    return answers.withColumn("elements", array_elements("answer.body")).selectExpr(
+    return computed_once(answers, {"elements": json_values.array_elements("answer.body")}).selectExpr(
         "request_id",
         "endpoint",
         "CASE WHEN answer IS NULL THEN 'failed' WHEN elements IS NULL THEN 'no_array' ELSE 'ok' END AS outcome",
@@ -79,22 +79,26 @@ def unpacked_records(responses: DataFrame, policy: RetryPolicy = RetryPolicy())
 def tagged_records(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Every ``record`` as JSON text, unchecked, tagged with its request and endpoint."""
     records = unpacked_records(responses, policy).where("record_no IS NOT NULL")
-    return records.selectExpr("request_id", "endpoint", "record_no", "to_json(record) AS record")
+    return records.select("request_id", "endpoint", "record_no", json_values.on_one_line("record").alias("record"))
 
 
 def checked_records(records: DataFrame, endpoints: Sequence[Endpoint] = ENDPOINTS) -> DataFrame:
     """Replace ``record`` by the endpoints' typed columns and ``failed``.
 
-    That names the columns that are missing or of the wrong JSON type. Records of other endpoints pass.
-    They, and the records that fail, keep their JSON text in ``raw``.
+    That names the columns that are missing or of the wrong JSON type. On other endpoints every object passes, and any
+    other element fails as 'no_object'. All but the valid records of known endpoints keep their JSON text in ``raw``.
     """
     columns = list(dict.fromkeys(name for endpoint in endpoints for name in endpoint.columns))
-    members = {f"_{name}": member("record", *_INTEGER_MEMBERS.get(name, [name])) for name in columns}
-    values = {name: (json_integer if name in _INTEGER_MEMBERS else json_string)(f"_{name}") for name in columns}
-    typed = computed_once(records.withColumns(members), values)
-    assessed = typed.withColumn("failed", F.coalesce(*(_for(kind, broken_rules(_rules(kind))) for kind in endpoints)))
-    raw = F.expr("if(failed = '', NULL, to_json(record))")
-    return assessed.withColumn("raw", raw).fillna({"failed": ""}).drop("record", *members)
+    sent = {f"_{name}": json_values.member(F.col("members"), *_INTEGER_MEMBERS.get(name, [name])) for name in columns}
+    readers = dict.fromkeys(_INTEGER_MEMBERS, json_values.json_integer)
+    values = {name: readers.get(name, json_values.json_string)(f"_{name}") for name in columns}
+    with_members = computed_once(records, {"members": json_values.members("record")})
+    typed = computed_once(computed_once(with_members, sent), values)
+
+    by_rules = (_for(endpoint, broken_rules(_rules(endpoint))) for endpoint in endpoints)
+    assessed = typed.withColumn("failed", F.coalesce(*by_rules, F.when(~json_values.is_object("record"), "no_object")))
+    raw = F.when(~F.col("failed").eqNullSafe(""), json_values.on_one_line("record"))
+    return assessed.withColumn("raw", raw).fillna({"failed": ""}).drop("record", "members", *sent)
 
 
 def endpoint_records(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -116,5 +120,5 @@ def _for(endpoint: Endpoint, value: Column) -> Column:
 
 def _rules(endpoint: Endpoint) -> dict[str, str]:
     return {name: f"{name} IS NOT NULL" for name in endpoint.required} | {
-        name: f"{name} IS NOT NULL OR _{name} IS NULL OR is_variant_null(_{name})" for name in endpoint.optional
+        name: f"{name} IS NOT NULL OR _{name} IS NULL OR _{name} = 'null'" for name in endpoint.optional
     }

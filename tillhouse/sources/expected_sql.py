@@ -54,7 +54,7 @@ api_records AS (
     SELECT *, CASE endpoint WHEN '/users' THEN {_USER_FAULTS}
                             WHEN '/posts' THEN {failed(**_present("id", "user_id", "title", "body"))}
                             WHEN '/comments' THEN {failed(**_present("id", "post_id", "name", "email", "body"))}
-                            ELSE '' END AS failed
+                            ELSE if(json_type(record) = 'OBJECT', '', 'no_object') END AS failed
     FROM members
 ),
 staged_comments AS (
