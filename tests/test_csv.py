@@ -68,12 +68,21 @@ def test_folders_read_the_same_however_files_are_split(
 @pytest.mark.parametrize("large_file_bytes", [10**6, 0])
 def test_every_file_in_a_folder_is_accounted_for(spark, tmp_path, large_file_bytes):
     (tmp_path / "archive").mkdir()
-    files = dict.fromkeys(["archive/orders.csv", "notes.txt", "tills.csv"], b"a\n1")
+    files = dict.fromkeys(["archive/orders.csv", "notes.txt", "tills.csv", "_x y.csv", ".x.csv", "_SUCCESS"], b"a\n1")
+    files |= {"empty.csv": b"", "_empty.csv": b"", "damaged.csv": b"a\n1\n2\n"}
+    # A checksum that does not match, so that reading the file fails.
+    files[".damaged.csv.crc"] = b"crc\0\0\0\2\0" + bytes(4)
     files["latin.csv"] = b"a\n" * 50 + b"\xf1"
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     accounts = csv_ingest.file_accounts(routed_records(scan_folders(spark, [str(tmp_path)], large_file_bytes, 5)))
     assert rows_of(accounts, "file_name", "file_state", "rows_read") == [
+        (".x.csv", "read", 1),
+        ("_SUCCESS", "ignored", 0),
+        ("_empty.csv", "read", 0),
+        ("_x y.csv", "read", 1),
+        ("damaged.csv", "unreadable", 0),
+        ("empty.csv", "read", 0),
         ("latin.csv", "unreadable", 0),
         ("notes.txt", "ignored", 0),
         ("tills.csv", "read", 1),

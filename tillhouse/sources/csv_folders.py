@@ -8,22 +8,24 @@ crosses a cut is handed back to the run in which it began.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
 from tillhouse.functions import csv_text
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.unions import union_all
 from tillhouse.sources.csv_files import FILE_COLUMNS, IS_CSV, RECORDS_PER_PIECE, cut_files, scan_files, spread
+from tillhouse.sources.listing import FILE_URI, FolderListing, literal_path
 from tillhouse.sources.tables import read_table
 
 LARGE_FILE_BYTES = 128 * 2**20
 
+# The line reader passes over a byte-order mark.
+_UNSEEN_BYTES = 3
+
 
 def read_pieces(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """The pieces of the files in ``drop_folder``, which may be a pattern; without one, of the table ``csv_files``."""
@@ -38,28 +40,30 @@ def scan_folders(
 ) -> DataFrame:
     """The pieces of the files directly inside ``folders``. ``file_id`` counts them in the order of their paths.
 
-    As always in Spark, files of no bytes and files whose names start with ``.`` or ``_`` are not seen.
+    Every file has a piece, whatever its name or size. One that cannot be read to its end is 'unreadable'.
     """
-    found = spark.read.format("binaryFile").load(list(folders)).selectExpr("*", "_metadata.file_path AS uri")
-    names = ["regexp_extract(path, '(?s)(.*)/') AS folder", "substring_index(path, '/', -1) AS file_name"]
-    listing = with_rank(found.selectExpr("uri", "path", "length", *names), ["path"], "file_id")
-
-    small = found.where(f"endswith(path, '.csv') AND length <= {large_file_bytes}")
-    contents = small.selectExpr("uri", "content AS file_bytes").join(listing, "uri")
-    pieces = cut_files(union_all([contents, listing.where(f"NOT ({IS_CSV})")]), piece_size)
-
-    large = listing.where(f"{IS_CSV} AND length > {large_file_bytes}").select("path")
-    literal_paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", file.path) for file in large.collect()]
-    if literal_paths:
-        runs = lookup(_runs_of_lines(spark, literal_paths, piece_size), listing, ["uri"], "inner")
-        pieces = pieces.unionByName(_numbered(_with_whole_records(runs.drop("uri", "path", "length"))))
+    listing = FolderListing(spark, folders)
+    found = listing.contents()
+    files = listing.files().join(found.select("uri", "length").distinct(), "uri", "left").fillna({"length": 0})
+    files = materialize(files.withColumn("is_large", F.expr(f"{IS_CSV} AND length > {large_file_bytes}")))
+
+    small = found.where(f"endswith(uri, '.csv') AND length <= {large_file_bytes}").select("uri", "content")
+    whole = files.where("NOT is_large").join(small, "uri", "left")
+    pieces = cut_files(whole.selectExpr("*", "if(length = 0, binary(''), content) AS file_bytes"), piece_size)
+
+    large = files.where("is_large")
+    if paths := [literal_path(file.uri) for file in large.select("uri").collect()]:
+        # An empty first run speaks for a file of which not one line can be read.
+        blank = large.selectExpr("uri", "(-1L AS file_block_start, 0L AS number) AS run", "'' AS text")
+        runs = lookup(union_all([_runs_of_lines(listing.reader(), paths, piece_size), blank]), large, ["uri"], "inner")
+        pieces = pieces.unionByName(_numbered(_with_whole_records(runs.drop("uri"))))
     return spread(pieces)
 
 
-def _runs_of_lines(spark: SparkSession, paths: list[str], lines_per_run: int) -> DataFrame:
+def _runs_of_lines(reader: DataFrameReader, paths: list[str], lines_per_run: int) -> DataFrame:
     """Each file's ``text`` in runs that sort in file order. A task that runs again numbers its lines as before."""
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start", "monotonically_increasing_id() AS line_no", "value"
+    lines = reader.text(paths, lineSep="\n").selectExpr(
+        f"{FILE_URI} AS uri", "_metadata.file_block_start", "monotonically_increasing_id() AS line_no", "value"
     )
     runs = lines.groupBy("uri", F.expr(f"(file_block_start, line_no DIV {lines_per_run} AS number) AS run"))
     return runs.agg(F.expr(r"concat(array_join(sort_array(collect_list((line_no, value))).value, '\n'), '\n') AS text"))
@@ -73,10 +77,11 @@ def _with_whole_records(runs: DataFrame) -> DataFrame:
         "open_if_open": csv_text.ends_inside_quotes(reopened),
         "rest_if_open": csv_text.first_record_length(reopened) - 1,
         "characters": F.length("text"),
+        "bytes": F.octet_length("text"),
         "is_utf8": F.is_valid_utf8("text"),
     }
     runs = materialize(runs.withColumns(probes))
-    cuts = _settled_cuts(runs.select("file_id", "run", *probes))
+    cuts = _settled_cuts(runs.select("file_id", "run", "length", *probes))
     parts = runs.join(cuts, ["file_id", "run"]).selectExpr(
         *FILE_COLUMNS, "run AS origin", "stack(2, owner, left(text, rest), run, substr(text, rest + 1)) AS (run, part)"
     )
@@ -94,6 +99,8 @@ def _settled_cuts(probes: DataFrame) -> DataFrame:
     settled = F.last(F.expr("if(open_if_closed = open_if_open, open_if_closed <> flipped, NULL)"), ignorenulls=True)
     ends_open = F.coalesce(settled.over(_runs_up_to(0)), F.lit(False)) != F.col("flipped")
     whole_file = Window.partitionBy("file_id")
+    is_complete = F.sum("bytes").over(whole_file) + _UNSEEN_BYTES >= F.col("length")
+    is_readable = is_complete & F.bool_and("is_utf8").over(whole_file)
     return (
         probes.withColumn("flipped", flipped)
         .withColumn("ends_open", ends_open)
@@ -101,7 +108,7 @@ def _settled_cuts(probes: DataFrame) -> DataFrame:
         .select(
             *("file_id", "run", "rest"),
             F.max(F.expr("if(rest < characters, run, NULL)")).over(_runs_up_to(-1)).alias("owner"),
-            F.when(F.bool_and("is_utf8").over(whole_file), "read").otherwise("unreadable").alias("file_state"),
+            F.when(is_readable, "read").otherwise("unreadable").alias("file_state"),
         )
     )
 

@@ -12,6 +12,8 @@ from tillhouse.sources.csv_files import FILE_COLUMNS, unpack_records
 
 # A file takes the first route that its lower-cased name contains, so 'order_detail' precedes 'order'.
 ROUTING_ORDER = (CUSTOMERS, PRODUCTS, ORDER_LINES, ORDERS)
+_ROUTES = " ".join(f"WHEN contains(lower(file_name), '{feed.route}') THEN '{feed.route}'" for feed in ROUTING_ORDER)
+ROUTE = f"CASE {_ROUTES} END"
 
 _FIELDS = {field.name: field for feed in FEEDS for field in feed.fields}
 ROUTED_COLUMNS = tuple(_FIELDS)
@@ -56,7 +58,6 @@ def _with_column_places(pieces: DataFrame) -> DataFrame:
     That is the ``route``; the header's distinct ``names`` and their ``places``, where the last of two equal
     names counts; and ``column_places``, the place of each routed column that the route takes and the file has.
     """
-    route = " ".join(f"WHEN contains(lower(file_name), '{feed.route}') THEN '{feed.route}'" for feed in ROUTING_ORDER)
     columns = ", ".join(
         f"struct('{name}' AS name, '{field.header}' AS header, array({_routes_with(name)}) AS routes)"
         for name, field in _FIELDS.items()
@@ -64,7 +65,7 @@ def _with_column_places(pieces: DataFrame) -> DataFrame:
     place_of = "get(places, int(array_position(names, wanted.{})) - 1)".format
     return pieces.selectExpr(
         "*",
-        f"CASE WHEN file_state <> 'read' THEN NULL {route} END AS route",
+        f"if(file_state = 'read', {ROUTE}, NULL) AS route",
         "array_distinct(header) AS names",
         "transform(names, name -> size(header) - int(array_position(reverse(header), name))) AS places",
         f"""transform(array({columns}), wanted -> if(array_contains(wanted.routes, route),
