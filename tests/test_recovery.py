@@ -1,17 +1,22 @@
 """Runs that meet failing sources, stop halfway, or have nothing to do."""
 
 from dataclasses import replace
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
+from tillhouse.execution import materialize
 from tillhouse.model.feeds import ORDERS, PRODUCTS
 from tillhouse.plans import expected_sql, warehouse_load
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.extraction import Sources
+from tillhouse.plans.failures import unless_unreadable
 from tillhouse.plans.outputs import Outputs
 from tillhouse.sinks.exports import read_export
+from tillhouse.sinks.store import Run
 from tillhouse.sources.database import NamedQuery, embedded_database
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import staging
@@ -27,10 +32,20 @@ def test_a_stopped_run_goes_on_where_it_was_and_then_has_nothing_to_do(spark, sm
         return run_etl(spark, sources, str(tmp_path), opening_dir=small_dir)
 
     def fail_with_the_fourth_batch(run, load_billing=warehouse_load.load_billing):
-        if "4" in run.partitions("fact_orders"):
+        if not run.read("fact_orders").where("first_batch = 4").isEmpty():
             raise OSError("disk full")
         load_billing(run)
 
+    def fail_to_stage_orders(run, rows, table, columns, *layout, append_split=Run.append_split, **options):
+        if "staging_order_feed" in columns:
+            raise OSError("disk full")
+        return append_split(run, rows, table, columns, *layout, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Run, "append_split", fail_to_stage_orders)
+        start()
+    assert staging.delivered_batches(Outputs(spark, str(tmp_path)).warehouse.published()) == []
+
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(warehouse_load, "load_billing", fail_with_the_fourth_batch)
         start()
@@ -69,6 +84,15 @@ def test_failing_sources_are_recorded_and_count_as_empty(spark, small_dir, tmp_p
     assert rows_of(summary, "sql_records", "api_records") == [(2, counts["api_export"])]
 
 
+def test_neither_a_dying_task_nor_damaged_scratch_counts_as_an_empty_source(spark, store):
+    damaged = materialize(spark.range(1, numPartitions=1))
+    # Deliberately corrupted, as a failing disk would leave it.
+    Path(damaged.inputFiles()[0].removeprefix("file://")).write_text("not parquet")
+    for rows in (damaged, spark.sql("SELECT raise_error('executor lost')")):
+        with pytest.raises(Exception, match="FAILED_READ_FILE|executor lost"), store.run() as run:
+            unless_unreadable(run, datetime(2026, 1, 1), "source", rows.collect)
+
+
 def test_feeds_and_files_cannot_share_a_warehouse(spark, small_dir):
     with pytest.raises(ValueError, match="either feeds or CSV files"):
         run_etl(spark, replace(Sources.in_folder(spark, small_dir), csv_pieces=lambda: spark.range(0)))

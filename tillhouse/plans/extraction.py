@@ -13,7 +13,7 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.operators.unions import union_all
 from tillhouse.plans import api_ingest, csv_ingest, database_extract
-from tillhouse.plans.failures import unless_failing
+from tillhouse.plans.failures import unless_unreadable
 from tillhouse.sinks.exports import export_json, has_export, read_export
 from tillhouse.sinks.store import Run
 from tillhouse.sources.database import Database, NamedQuery
@@ -57,7 +57,7 @@ class Extraction:
         if sources.feeds and (sources.csv_pieces or csv_ingest.FILE_LOG in run.tables):
             raise ValueError("A warehouse takes either feeds or CSV files; their batch numbers would collide.")
         self._run, self._exports, self._sources, self._run_time = run, exports, sources, run_time
-        self._unless_failing = partial(unless_failing, run, run_time)
+        self._unless_unreadable = partial(unless_unreadable, run, run_time)
 
     def extract(self) -> None:
         """Take in whatever is new. Each export, and the summary, then holds the records of this run."""
@@ -78,7 +78,8 @@ class Extraction:
             export_summary(self._exports, valid_records)
 
     def _stage_feed(self, feed: Feed) -> list[int] | None:
-        return self._unless_failing(feed.name, lambda: staging.stage_feed(self._run, feed, self._sources.feeds[feed]()))
+        source = self._sources.feeds[feed]
+        return self._unless_unreadable(feed.name, lambda: staging.stage_feed(self._run, feed, source()))
 
     def _export_feeds(self, new_batches: Mapping[Feed, list[int]]) -> list[DataFrame]:
         valid = {feed.name: staging.valid_batches(self._run, feed, batches) for feed, batches in new_batches.items()}
@@ -92,7 +93,7 @@ class Extraction:
 
     def _deliver_files(self, batch_no: int) -> list[DataFrame]:
         pieces = self._sources.csv_pieces
-        routed = pieces and self._unless_failing("csv_files", lambda: materialize(routed_records(pieces())))
+        routed = pieces and self._unless_unreadable("csv_files", lambda: materialize(routed_records(pieces())))
         if routed is None:
             return []
         csv_ingest.ingest_records(self._run, self._exports, routed, batch_no)
@@ -103,7 +104,7 @@ class Extraction:
         responses, policy = self._sources.api_responses, self._sources.retry_policy
         if not responses or batch_no in staging.delivered_batches(self._run, [staging.COMMENTS]):
             return []
-        rows = self._unless_failing("api_responses", lambda: api_ingest.read_responses(responses(), policy))
+        rows = self._unless_unreadable("api_responses", lambda: api_ingest.read_responses(responses(), policy))
         if rows is None:
             return []
         api_ingest.ingest_records(self._run, self._exports, rows, batch_no)
