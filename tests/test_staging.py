@@ -7,6 +7,7 @@ from tests.support.tables import feed_rows, frame
 from tillhouse.model.feeds import ORDERS
 from tillhouse.quality.validation import checked_rows, write_verdicts
 from tillhouse.warehouse import staging
+from tillhouse.warehouse.deliveries import BatchConflict
 
 FIRST = feed_rows(ORDERS, 1, "2024-03-01", "1,1,2024-01-06, Pending\n1,1,2024-01-06, Pending\nx,1,2024-01-06")
 SECOND = feed_rows(ORDERS, 2, "2024-03-02", f"2,1,never,\n3,1,never,{'s' * 51}")
@@ -56,6 +57,13 @@ def test_a_batch_is_staged_once_and_leaves_earlier_ones_untouched(store, stage):
     assert store.published().number == 2
 
 
+def test_a_further_row_under_a_known_batch_number_is_refused(store, stage):
+    stage(FIRST + SECOND)
+    with pytest.raises(BatchConflict, match="Batch 2 of order_feed was taken in with 2 rows and now has 3"):
+        stage(FIRST + SECOND + STRAGGLER)
+    assert store.published().number == 1
+
+
 def test_only_processed_rows_of_more_than_thirty_days_are_purged(store, stage):
     def purge(now):
         with store.run() as run:

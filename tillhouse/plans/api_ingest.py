@@ -12,10 +12,12 @@ from tillhouse.sinks.exports import export_grouped_lines
 from tillhouse.sinks.store import Run
 from tillhouse.sources import api
 from tillhouse.sources.http import RetryPolicy
-from tillhouse.warehouse import staging
+from tillhouse.warehouse import deliveries, staging
 
 EXPORT = "api"
+REQUEST_LOG = "api_request_log"
 _QUARANTINE_COLUMNS = ("request_id", "endpoint", "record_no", "failed", "raw")
+_IDENTITY = ("request_id", "endpoint", "outcome", "record_no", "line")
 
 
 def read_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -29,7 +31,24 @@ def ingest_records(run: Run, exports: Run, rows: DataFrame, batch_no: int) -> Da
 
     ``run`` gains ``api_request_log``, ``quarantine_api_records`` and the comments, staged as ``batch_no``.
     ``exports``, which may be the same run, gets the valid records as JSON, one output per endpoint.
+    A retry of a batch changes nothing; other records under its number raise ``BatchConflict``.
     """
+    if deliveries.admit(run, "api_responses", {batch_no: deliveries.fingerprint(rows, _IDENTITY)}):
+        _write_batch(run, exports, rows, batch_no)
+    in_batch = F.col("batch_no") == batch_no
+    log, staged = run.read(REQUEST_LOG).where(in_batch), staging.read_staging(run, staging.COMMENTS).where(in_batch)
+    entries = union_all([log, staged.select(F.lit(api.COMMENTS.path).alias("endpoint"), F.expr("true AS staged"))])
+    return entries.groupBy("endpoint").agg(
+        F.expr("count(request_id) AS requests"),
+        F.expr("count_if(outcome = 'failed') AS failed_requests"),
+        count_sum("rows_read").alias("rows_read"),
+        count_sum(F.expr("rows_read - rows_invalid")).alias("rows_valid"),
+        count_sum("rows_invalid").alias("rows_invalid"),
+        F.expr("count(staged) AS rows_staged"),
+    )
+
+
+def _write_batch(run: Run, exports: Run, rows: DataFrame, batch_no: int) -> None:
     records = rows.where("record_no IS NOT NULL")
     is_comment = F.col("endpoint") == api.COMMENTS.path
     rejected = records.where(~is_comment).where("failed <> ''")
@@ -37,20 +56,10 @@ def ingest_records(run: Run, exports: Run, rows: DataFrame, batch_no: int) -> Da
         F.expr("count(record_no) AS rows_read"),
         F.expr("count_if(record_no IS NOT NULL AND failed <> '') AS rows_invalid"),
     )
-    log, *_ = concurrently(
+    concurrently(
         run.spark,
-        lambda: run.replace_batch("api_request_log", requests, batch_no),
+        lambda: run.replace_batch(REQUEST_LOG, requests, batch_no),
         lambda: run.replace_batch("quarantine_api_records", rejected.select(*_QUARANTINE_COLUMNS), batch_no),
-        lambda: export_grouped_lines(exports, EXPORT, records.where("failed = ''"), "line", "endpoint", "api"),
+        lambda: export_grouped_lines(exports, EXPORT, records.where("failed = ''"), "line", "endpoint"),
         lambda: staging.stage_comments(run, records.where(is_comment), batch_no),
     )
-    staged = staging.read_staging(run, staging.COMMENTS).where(F.col("batch_no") == batch_no)
-    entries = union_all([log, staged.select(F.lit(api.COMMENTS.path).alias("endpoint"), F.expr("true AS staged"))])
-    return entries.groupBy("endpoint").agg(
-        F.expr("count(request_id) AS requests"),
-        F.expr("count_if(outcome = 'failed') AS failed_requests"),
-        count_sum("rows_read").alias("rows_read"),
-        count_sum(F.expr("rows_read - rows_invalid")).alias("rows_valid"),
-        count_sum("rows_invalid").alias("rows_invalid"),
-        F.expr("count(staged) AS rows_staged"),
-    )

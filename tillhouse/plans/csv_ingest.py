@@ -13,36 +13,51 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently
 from tillhouse.functions.dates import moment
-from tillhouse.model.feeds import FEEDS
+from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import with_rank
 from tillhouse.sinks.exports import export_grouped_lines
 from tillhouse.sinks.store import Run
 from tillhouse.sources.csv_files import FILE_COLUMNS
-from tillhouse.warehouse import staging
+from tillhouse.warehouse import deliveries, staging
 
+EXPORT = "csv"
 FILE_LOG = "csv_file_log"
 QUARANTINE = "quarantine_csv_records"
 _QUARANTINE_COLUMNS = ("file_id", "folder", "file_name", "record_no", "failed", "too_long", "raw")
+_IDENTITY = (*FILE_COLUMNS, "record_no", "export_line", "raw")
 
 # A record's load id is its file's number in the delivery, shifted by these bits, plus its own number.
 _RECORD_BITS = 31
 
 
-def stage_as_text(run: Run, routed: DataFrame, batch_no: int) -> list[DataFrame]:
-    """Add routed records, as sent, to the tables ``staging_csv_<route>``, and refused ones to quarantine.
+def text_kind(feed: Feed) -> str:
+    """The kind of staging that holds a feed's records as text."""
+    return f"csv_{feed.route}"
 
-    An earlier attempt at the same batch is replaced. Returns the rows added to each route's table.
-    """
+
+def admit_files(run: Run, routed: DataFrame, batch_no: int) -> bool:
+    """Whether a delivery is new, rather than a retry; other records under a used number raise ``BatchConflict``."""
+    return bool(deliveries.admit(run, "csv_files", {batch_no: deliveries.fingerprint(routed, _IDENTITY)}))
+
+
+def stage_as_text(run: Run, routed: DataFrame, batch_no: int) -> None:
+    """Append routed records, as sent, to ``staging_csv_<route>`` as a pending batch, and refused ones to quarantine."""
     origin = ["file_id", "record_no", "route", "source", "batch_no"]
-    tables = {f"staging_csv_{feed.route}": [*origin, *feed.columns] for feed in FEEDS}
+    tables = {staging.staging_table(text_kind(feed)): [*origin, *feed.columns] for feed in FEEDS}
     tables[QUARANTINE] = [*_QUARANTINE_COLUMNS, "batch_no"]
-    for name in tables:
-        run.drop_partitions(name, [batch_no])
     rows = routed.where("outcome IN ('routed', 'invalid', 'too_long')").drop("export_line")
     rows = rows.withColumns({"source": F.lit("CSV"), "batch_no": F.lit(batch_no)})
     table = F.expr(f"if(outcome = 'routed', concat('staging_csv_', route), '{QUARANTINE}')")
-    return run.append_split(rows, table, tables, "batch_no")[:-1]
+    run.append_split(rows, table, tables, "batch_no")
+    for feed in FEEDS:
+        staging.mark_pending(run, text_kind(feed), [batch_no])
+
+
+def staged_texts(run: Run, batch_no: int) -> dict[Feed, DataFrame]:
+    """The records of one batch as they were staged, per feed."""
+    tables = {feed: run.read(staging.staging_table(text_kind(feed))) for feed in FEEDS}
+    return {feed: table.where(F.col("batch_no") == batch_no) for feed, table in tables.items()}
 
 
 def file_accounts(routed: DataFrame) -> DataFrame:
@@ -56,18 +71,25 @@ def file_accounts(routed: DataFrame) -> DataFrame:
 
 
 def ingest_records(run: Run, exports: Run, routed: DataFrame, batch_no: int) -> DataFrame:
-    """Log, export and stage ``routed`` records, which should be stored. Returns the new ``csv_file_log`` rows.
+    """Log, export and stage ``routed`` records, which should be stored. Returns the batch's ``csv_file_log`` rows.
 
-    ``exports``, which may be the same run, gets the valid records as JSON, one output per file name.
+    ``exports``, which may be the same run, gets the valid records as JSON, one output per file name. A retry of a
+    batch changes nothing.
     """
-    valid = routed.where("export_line IS NOT NULL")
-    accounts, _, _ = concurrently(
-        run.spark,
-        lambda: run.replace_batch(FILE_LOG, file_accounts(routed), batch_no),
-        lambda: export_grouped_lines(exports, "csv", valid, "export_line", "file_name", "csv"),
-        lambda: stage_as_text(run, routed, batch_no),
-    )
-    return accounts
+    if admit_files(run, routed, batch_no):
+        valid = routed.where("export_line IS NOT NULL")
+        concurrently(
+            run.spark,
+            lambda: log_files(run, routed, batch_no),
+            lambda: export_grouped_lines(exports, EXPORT, valid, "export_line", "file_name"),
+            lambda: stage_as_text(run, routed, batch_no),
+        )
+    return run.read(FILE_LOG).where(F.col("batch_no") == batch_no)
+
+
+def log_files(run: Run, routed: DataFrame, batch_no: int) -> None:
+    """Account for every file of a batch in ``csv_file_log``."""
+    run.replace_batch(FILE_LOG, file_accounts(routed), batch_no)
 
 
 def deliver_batch(run: Run, batch_no: int, run_time: datetime) -> DataFrame:
@@ -78,9 +100,10 @@ def deliver_batch(run: Run, batch_no: int, run_time: datetime) -> DataFrame:
     in_batch = F.col("batch_no") == batch_no
     file_numbers = with_rank(run.read(FILE_LOG).where(in_batch).select("file_id"), ["file_id"], "file_no")
     arrival = {"load_id": F.expr(f"shiftleft(file_no, {_RECORD_BITS}) + record_no"), "loaded_at": moment(run_time)}
-    texts = {feed: run.read(f"staging_csv_{feed.route}").where(in_batch) for feed in FEEDS}
+    texts = staged_texts(run, batch_no)
     raw = {feed: lookup(rows, file_numbers, ["file_id"]).withColumns(arrival) for feed, rows in texts.items()}
     staging.stage_feeds(run, raw)
+    staging.mark_processed(run, [batch_no], map(text_kind, FEEDS))
     return file_numbers
 
 

@@ -1,15 +1,20 @@
 """Jobs that read the dropped CSV files and the web service's recorded answers in a data folder.
 
-The CSV jobs read the table ``csv_files``, or real files if they are given a ``drop_folder``.
+The CSV jobs read the table ``csv_files``, or real files if they are given a ``drop_folder``. A job that stages
+appends its delivery under the next unused number; give ``batch_no`` only to retry one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.execution import concurrently, materialize
 from tillhouse.model.feeds import FEEDS
 from tillhouse.operators.unions import union_all, union_tagged
-from tillhouse.plans.csv_ingest import stage_as_text
+from tillhouse.plans import csv_ingest
 from tillhouse.quality.validation import read_valid, write_verdicts
 from tillhouse.sinks.store import TableStore
 from tillhouse.sources import api, csv_files
@@ -23,19 +28,28 @@ def csv_folder_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None
 ) -> DataFrame:
     """Read every field of every dropped CSV file as text, and record the files that cannot be read."""
-    pieces = read_pieces(spark, data_dir, drop_folder)
+    pieces = materialize(read_pieces(spark, data_dir, drop_folder))
     with TableStore(spark, output_dir).run() as run:
         run.replace("unreadable_csv_files", csv_files.unreadable_files(pieces))
     return csv_files.field_values(pieces)
 
 
 def csv_route_and_stage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None, batch_no: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
+    batch_no: int | None = None,
 ) -> DataFrame:
     """Route the files' records by file name, map their headers onto the feeds' columns, and stage them."""
+    routed = materialize(routed_records(read_pieces(spark, data_dir, drop_folder)))
     with TableStore(spark, output_dir).run() as run:
-        staged = stage_as_text(run, routed_records(read_pieces(spark, data_dir, drop_folder)), batch_no)
-    return union_all(staged).select("file_id", "record_no", "route", *ROUTED_COLUMNS)
+        batch_no = staging.next_batch(run, batch_no)
+        if csv_ingest.admit_files(run, routed, batch_no):
+            steps = (csv_ingest.log_files, csv_ingest.stage_as_text)
+            concurrently(spark, *(partial(step, run, routed, batch_no) for step in steps))
+    staged = union_all(csv_ingest.staged_texts(run, batch_no).values())
+    return staged.select("file_id", "record_no", "route", *ROUTED_COLUMNS)
 
 
 def api_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +78,14 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_api_comments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int | None = None
 ) -> DataFrame:
     """Stage the valid comments as a pending batch, and quarantine the invalid and over-long ones."""
-    comments = api.endpoint_records(read_table(spark, data_dir, "api_responses"), api.COMMENTS)
+    comments = materialize(api.endpoint_records(read_table(spark, data_dir, "api_responses"), api.COMMENTS))
     with TableStore(spark, output_dir).run() as run:
+        batch_no = staging.next_batch(run, batch_no)
         staging.stage_comments(run, comments, batch_no)
-    return run.read(staging.staging_table(staging.COMMENTS)).drop("batch_no")
+    return run.read(staging.staging_table(staging.COMMENTS)).where(F.col("batch_no") == batch_no).drop("batch_no")
 
 
 def _validate(spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: api.Endpoint) -> DataFrame:

@@ -22,6 +22,7 @@ from tillhouse.operators.unions import union_all, union_tagged
 from tillhouse.quality.validation import checked_rows, typed_rows
 from tillhouse.sinks.store import Run, Snapshot
 from tillhouse.sources.tables import empty_table
+from tillhouse.warehouse import deliveries
 
 COMMENTS = "comments"
 STAGED_KINDS = (*(feed.name for feed in FEEDS), COMMENTS)
@@ -40,29 +41,51 @@ def quarantine_table(kind: str) -> str:
 
 def pending_batches(snapshot: Snapshot, kinds: Iterable[str] = STAGED_KINDS) -> list[int]:
     """The batches that wait for a load, oldest first."""
-    return sorted({batch for kind in kinds for batch in _batches(snapshot, kind, "pending")})
+    return sorted({batch for kind in kinds for batch in _noted(snapshot, kind, "pending")})
 
 
 def delivered_batches(snapshot: Snapshot, kinds: Collection[str] = STAGED_KINDS) -> list[int]:
     """Every batch that was ever staged, whether it is pending, processed or purged since."""
-    processed = {batch for kind in kinds for batch in _batches(snapshot, kind, "processed")}
+    processed = {batch for kind in kinds for batch in _noted(snapshot, kind, "processed")}
     return sorted(processed.union(pending_batches(snapshot, kinds)))
 
 
-def next_batch(snapshot: Snapshot) -> int:
-    """The number for a delivery that does not bring its own."""
-    return max(delivered_batches(snapshot), default=0) + 1
+def next_batch(snapshot: Snapshot, retried: int | None = None) -> int:
+    """The number for a delivery that does not bring its own: the first unused one, unless a batch is ``retried``."""
+    used = [*delivered_batches(snapshot), *deliveries.taken_batches(snapshot)]
+    return max(used, default=0) + 1 if retried is None else retried
 
 
 def stage_feed(run: Run, feed: Feed, raw: DataFrame, source: str = "CSV") -> list[int]:
     """Append a feed's new batches to staging, and their invalid and over-long rows to quarantine.
 
-    The feed is read once and nothing is shuffled, cleansed or deduplicated. Batches that were delivered
-    before are passed over, so a retry stages nothing twice. Returns the numbers of the new batches.
+    Nothing is shuffled, cleansed or deduplicated. Batches that were delivered before are passed over, so a retry stages
+    nothing twice; if one of them has other rows now, ``BatchConflict`` is raised. Returns the numbers of the new ones.
     """
-    undelivered = raw.where(~F.col("batch_no").isin(delivered_batches(run, [feed.name])))
-    checked = checked_rows(undelivered.select(*ARRIVAL, *feed.columns), feed)
-    return _append(run, feed.name, checked.withColumn("source", F.lit(source)))
+    offered, known = deliveries.feed_fingerprints(raw), delivered_batches(run, [feed.name])
+    deliveries.admit(run, feed.name, {batch: offered[batch] for batch in offered.keys() & known})
+    new = sorted(offered.keys() - known)
+    if new or staging_table(feed.name) not in run.tables:
+        _append_feed(run, feed, raw.where(F.col("batch_no").isin(new)), source)
+        deliveries.admit(run, feed.name, offered)
+        mark_pending(run, feed.name, new)
+    return new
+
+
+def stage_arrivals(run: Run, feed: Feed, raw: DataFrame, source: str = "CSV") -> None:
+    """``stage_feed`` for rows of a stream, which come exactly once but may add to any batch at any time.
+
+    A batch that gains rows after it was processed becomes pending again, with the new rows only.
+    """
+    arrived = deliveries.feed_fingerprints(raw)
+    processed = set(_noted(run, feed.name, "processed"))
+    if reopened := processed.intersection(arrived):
+        loaded = run.folders(staging_table(feed.name), reopened)
+        _note(run, feed.name, "loaded_folders", [*_noted(run, feed.name, "loaded_folders"), *loaded])
+        _note(run, feed.name, "processed", processed - reopened)
+    _append_feed(run, feed, raw, source)
+    deliveries.add_rows(run, feed.name, arrived)
+    mark_pending(run, feed.name, arrived)
 
 
 def stage_feeds(run: Run, raw: Mapping[Feed, DataFrame], source: str = "CSV") -> dict[Feed, list[int]]:
@@ -90,15 +113,19 @@ def comments_to_stage(checked: DataFrame) -> DataFrame:
 
 
 def stage_comments(run: Run, checked: DataFrame, batch_no: int) -> None:
-    """Append checked comment records to staging or quarantine, unless their batch was delivered before."""
-    if batch_no not in delivered_batches(run, [COMMENTS]):
-        _append(run, COMMENTS, comments_to_stage(checked).withColumn("batch_no", F.lit(batch_no)))
-        _note(run, COMMENTS, "pending", {*_batches(run, COMMENTS, "pending"), batch_no})
+    """Append checked comment records to staging or quarantine, as a pending batch.
+
+    A retry of a batch stages nothing twice; other records under its number raise ``BatchConflict``.
+    """
+    comments = comments_to_stage(checked)
+    if deliveries.admit(run, COMMENTS, {batch_no: deliveries.fingerprint(comments, comments.columns)}):
+        _append(run, COMMENTS, comments.withColumn("batch_no", F.lit(batch_no)))
+        mark_pending(run, COMMENTS, [batch_no])
 
 
 def read_staging(snapshot: Snapshot, kind: str) -> DataFrame:
     """A staging table, with each row's state in ``processed``."""
-    processed = F.col("batch_no").isin(_batches(snapshot, kind, "processed"))
+    processed = F.col("batch_no").isin(_noted(snapshot, kind, "processed"))
     return snapshot.read(staging_table(kind)).withColumn("processed", processed)
 
 
@@ -120,17 +147,25 @@ def valid_batches(snapshot: Snapshot, feed: Feed, batches: Collection[int]) -> D
 
 def pending_rows(snapshot: Snapshot, feed: Feed, batches: Collection[int] | None = None) -> DataFrame:
     """A feed's rows that no load has taken yet, optionally only those of some batches."""
-    pending = pending_batches(snapshot, [feed.name])
-    return staged_batches(snapshot, feed, [batch for batch in pending if batches is None or batch in batches])
+    name, loaded = staging_table(feed.name), _noted(snapshot, feed.name, "loaded_folders")
+    pending = [batch for batch in pending_batches(snapshot, [feed.name]) if batches is None or batch in batches]
+    if not loaded:
+        return staged_batches(snapshot, feed, pending)
+    return snapshot.read_folders(name, set(snapshot.folders(name, pending)).difference(loaded)).drop("source")
+
+
+def mark_pending(run: Run, kind: str, batches: Iterable[int]) -> None:
+    """Note that these batches of a staging table wait for a load."""
+    _note(run, kind, "pending", {*_noted(run, kind, "pending"), *batches})
 
 
 def mark_processed(run: Run, batches: Collection[int], kinds: Iterable[str] = STAGED_KINDS) -> None:
     """Mark all rows of these batches as processed, including those that the load dropped."""
     for kind in kinds:
-        pending = set(_batches(run, kind, "pending"))
+        pending = set(_noted(run, kind, "pending"))
         if done := pending.intersection(batches):
             _note(run, kind, "pending", pending - done)
-            _note(run, kind, "processed", done.union(_batches(run, kind, "processed")))
+            _note(run, kind, "processed", done.union(_noted(run, kind, "processed")))
 
 
 def claim_batches(consumer: Run, staging: Snapshot, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, list[int]]:
@@ -169,7 +204,7 @@ def purge(run: Run, now: datetime, retention: timedelta = RETENTION) -> dict[str
     cutoff is written anew. Pending rows stay however old they are.
     """
     expired = F.col("loaded_at") < moment(now - retention)
-    kinds = [kind for kind in STAGED_KINDS if run.folders(staging_table(kind)) and _batches(run, kind, "processed")]
+    kinds = [kind for kind in STAGED_KINDS if run.folders(staging_table(kind)) and _noted(run, kind, "processed")]
     if not kinds:
         return dict.fromkeys(STAGED_KINDS, 0)
     processed = {kind: read_staging(run, kind).where("processed").select("batch_no", "loaded_at") for kind in kinds}
@@ -199,20 +234,20 @@ def staging_contents(snapshot: Snapshot) -> DataFrame:
     return union_tagged({kind: read_staging(snapshot, kind).selectExpr(*totals) for kind in kinds}, "table_name")
 
 
-def _append(run: Run, kind: str, checked: DataFrame) -> list[int]:
+def _append_feed(run: Run, feed: Feed, raw: DataFrame, source: str) -> None:
+    _append(run, feed.name, checked_rows(raw.select(*ARRIVAL, *feed.columns), feed).withColumn("source", F.lit(source)))
+
+
+def _append(run: Run, kind: str, checked: DataFrame) -> None:
     staging, quarantine = staging_table(kind), quarantine_table(kind)
     values = [name for name in checked.columns if name not in ("raw", "failed", "too_long")]
     destination = F.expr(f"if(failed = '' AND too_long = '', '{staging}', '{quarantine}')")
     run.append_split(checked, destination, {staging: values, quarantine: checked.columns}, "batch_no")
-    stored = {int(batch) for batch in run.partitions(staging) | run.partitions(quarantine)}
-    new = stored.difference(delivered_batches(run, [kind]))
-    _note(run, kind, "pending", new.union(_batches(run, kind, "pending")))
-    return sorted(new)
 
 
-def _batches(snapshot: Snapshot, kind: str, state: str) -> list[int]:
+def _noted(snapshot: Snapshot, kind: str, state: str) -> list:
     return snapshot.state.get("staging", {}).get(kind, {}).get(state, [])
 
 
-def _note(run: Run, kind: str, state: str, batches: Iterable[int]) -> None:
-    run.state.setdefault("staging", {}).setdefault(kind, {})[state] = sorted(batches)
+def _note(run: Run, kind: str, state: str, entries: Iterable) -> None:
+    run.state.setdefault("staging", {}).setdefault(kind, {})[state] = sorted(entries)
