@@ -18,6 +18,7 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(22,2)": pa.decimal128(22, 2),
 }
 
 

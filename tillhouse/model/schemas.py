@@ -29,17 +29,25 @@ FACT_SALES = (
     "unit_price decimal(12,2), line_total decimal(12,2), order_id bigint, status string, loaded_at timestamp_ntz, "
     "load_id bigint, batch_no int, sale_year int"
 )
+SALES_REJECTS = (
+    "load_id bigint, batch_no int, order_id bigint, product_id bigint, line_total decimal(12,2), reason string, "
+    "quantity int, unit_price decimal(12,2), loaded_at timestamp_ntz, sale_year int"
+)
 FACT_ORDERS = (
     "order_key bigint, order_id bigint, customer_id bigint, order_date date, status_key int, "
     "order_total decimal(22,2), first_batch int, loaded_at timestamp_ntz"
 )
+# A line is known by its load id, or by its line key if it was taken over from an earlier warehouse.
 FACT_ORDER_LINES = (
     "load_id bigint, order_key bigint, order_id bigint, product_id bigint, quantity int, "
-    "unit_price decimal(12,2), line_total decimal(12,2), loaded_batch int"
+    "unit_price decimal(12,2), line_total decimal(12,2), loaded_batch int, line_key bigint"
 )
 WAITING_ORDER_LINES = "load_id bigint, order_id bigint, product_id bigint, quantity int, line_total decimal(12,2)"
 FACT_BILLING = "billing_key bigint, order_key bigint, order_id bigint, billed_total decimal(22,2), billed_batch int"
 WATERMARKS = "feed string, mark timestamp_ntz"
+LOAD_LOG = (
+    "batch_no int, table_name string, row_count bigint, amount decimal(22,2), rows_updated bigint, mark timestamp_ntz"
+)
 
 API_RESPONSES = (
     "request_id bigint, endpoint string, attempt int, http_status int, received_at timestamp_ntz, body string"
@@ -53,6 +61,15 @@ INPUT_TABLES = {
     "dw_customers": DIM_CUSTOMER,
     "dw_products": DIM_PRODUCT,
     "dw_sales": OPENING_SALES,
+    "prior_orders": FACT_ORDERS.replace(" first_batch int,", ""),
+    "prior_order_lines": (
+        "line_key bigint, order_key bigint, product_id bigint, quantity int, unit_price decimal(12,2), "
+        "line_total decimal(12,2), loaded_at timestamp_ntz"
+    ),
+    "prior_billing": "billing_key bigint, order_key bigint, billed_total decimal(22,2), loaded_at timestamp_ntz",
+    "prior_waiting_lines": f"{WAITING_ORDER_LINES}, loaded_at timestamp_ntz",
+    "prior_customer_history": DIM_CUSTOMER_HISTORY,
+    "prior_watermarks": "mark_key bigint, entity string, mark timestamp_ntz",
 }
 
 # The warehouse tables that can start from an input table, each with that table and its own schema.

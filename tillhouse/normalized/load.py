@@ -23,7 +23,7 @@ from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import first_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.rules import Rules, all_of, first_broken_rule
-from tillhouse.operators.unions import union_all, union_tagged
+from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Run, Snapshot, TableStore
 from tillhouse.warehouse import staging
 
@@ -32,6 +32,7 @@ DEFAULT_SEGMENT = "General"
 NEW_PRODUCT_STATE = "Activo"
 
 _CATEGORIES = "category_id bigint, category string, created_at timestamp_ntz"
+_REFUSAL_COLUMNS = ("feed", "load_id", "batch_no", "reason")
 _CATEGORY_FITS = fits("trim(category)", 100)
 
 
@@ -98,8 +99,7 @@ class NormalizedLoad:
         self._valid = valid
         self._stored = {table.name: run.read(table.name, table.schema) for table in _TABLES}
         self._prefilter = cache(lambda feed, id_column: IdPrefilter(valid[feed], id_column))
-        self._inserted: dict[str, DataFrame] = {}
-        self._left_out: dict[str, DataFrame] = {}
+        self._outcomes: list[DataFrame] = []
 
     def customers(self) -> DataFrame:
         """Load the customers as they were sent; return those added."""
@@ -135,14 +135,12 @@ class NormalizedLoad:
         rows = rows.withColumn("unit_price", price_per_unit("line_total", "quantity").try_cast(PRICE))
         rows = self._with_parent(rows, ORDER_LINES, ORDER_TABLE, orders)
         rows = self._with_parent(rows, ORDER_LINES, PRODUCT_TABLE, products)
-        return self._insert(LINE_TABLE, materialize(rows))
+        return self._insert(LINE_TABLE, rows)
 
     def everything(self) -> None:
-        """Load all five tables, list the other valid rows in ``store_refusals``, and count in ``store_audit``."""
+        """Load all five tables, and count in ``store_audit`` what became of the rows."""
         self.order_lines()
-        refusals = self._run.append("store_refusals", union_tagged(self._left_out, "feed"))
-        outcomes = union_all([refusals, union_tagged(self._inserted, "feed")])
-        counts = outcomes.groupBy("feed", "batch_no").agg(
+        counts = union_all(self._outcomes).groupBy("feed", "batch_no").agg(
             F.expr("count_if(reason IS NULL) AS inserted"),
             F.expr("count_if(reason = 'duplicate') AS skipped"),
             F.expr("count_if(reason <> 'duplicate') AS refused"),
@@ -157,18 +155,29 @@ class NormalizedLoad:
         return lookup(rows, parents, [key], where="since IS NULL OR since <= batch_no").drop("since")
 
     def _insert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append each unseen key's first acceptable row, and return those rows."""
-        key = list(table.key)
-        stored = self._stored[table.name]
-        nearby = self._prefilter(table.feed, key[0]).near(stored)
-        assessed = rows.withColumn("reason", first_broken_rule(table.constraints))
-        acceptable = assessed.where("reason IS NULL").select(*dict.fromkeys([*stored.columns, *ARRIVAL]))
-        unseen = first_per_key(acceptable, key, ARRIVAL).join(nearby, key, "left_anti")
-        inserted = self._run.append(table.name, unseen.select(*stored.columns))
-
-        winners = self._inserted[table.feed.name] = inserted.select("load_id", "batch_no")
-        others = assessed.join(winners, winners.columns, "left_anti").fillna({"reason": "duplicate"})
-        self._left_out[table.feed.name] = others.select("load_id", "batch_no", "reason")
+        """Append each unseen key's first acceptable row and return those; all others go to ``store_refusals``.
+
+        Keys are summarised before the shuffle, and only those that are contested are joined back to the rows.
+        """
+        key, stored = list(table.key), self._stored[table.name]
+        kept = dict.fromkeys([*stored.columns, *ARRIVAL])
+        assessed = materialize(rows.select(*kept, first_broken_rule(table.constraints).alias("reason")))
+
+        arrival = F.struct(*ARRIVAL)
+        nearby = self._prefilter(table.feed, key[0]).near(stored).select(*key)
+        claims = union_all([assessed.where("reason IS NULL").select(*key, arrival.alias("arrival")), nearby])
+        summaries = claims.groupBy(*key).agg(
+            F.expr("count(*) AS claims"), F.expr("count(arrival) AS offers"), F.expr("min(arrival) AS earliest")
+        )
+        contested = lookup(assessed, summaries.where("claims > 1 AND offers > 0"), key)
+        loses = F.expr("claims > offers") | (arrival != F.col("earliest"))
+        reason = F.coalesce("reason", F.when(loses, "duplicate"))
+        decided = contested.select(*kept, reason.alias("reason"), F.lit(table.feed.name).alias("feed"))
+
+        destination = F.expr(f"if(reason IS NULL, '{table.name}', 'store_refusals')")
+        columns = {table.name: stored.columns, "store_refusals": _REFUSAL_COLUMNS}
+        inserted, refused = self._run.append_split(decided, destination, columns, sort_by=key[0])
+        self._outcomes.extend([refused, inserted.select(F.lit(table.feed.name).alias("feed"), "batch_no")])
         return inserted
 
 

@@ -1,16 +1,23 @@
-"""Loads of the normalised store as jobs over a data folder. Each returns what it wrote, read back."""
+"""Loads of the normalised store as jobs over a data folder.
+
+Each returns what it wrote, read back. Started again with the same ``output_dir``, it takes only the new batches.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.execution import concurrently
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.normalized.load import TABLE_AMOUNTS, NormalizedLoad, update_normalized_store
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.quality.audits import table_totals
-from tillhouse.quality.validation import read_valid
+from tillhouse.quality.validation import read_valid, valid_rows
 from tillhouse.sinks.store import Run, TableStore
-from tillhouse.sources.tables import read_feeds
+from tillhouse.sources.tables import read_feeds, read_table
+from tillhouse.warehouse.deliveries import untaken_rows
 from tillhouse.warehouse.staging import stage_feeds
 
 
@@ -33,7 +40,7 @@ def store_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
 def store_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one category per name, ignoring case and keeping the first spelling."""
     with TableStore(spark, output_dir).run() as run:
-        return _load_of(run, data_dir, PRODUCTS).categories()
+        return NormalizedLoad(run, {PRODUCTS: read_valid(spark, data_dir, PRODUCTS)}).categories()
 
 
 def store_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,4 +76,8 @@ def store_refusals(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _load_of(run: Run, data_dir: str, *feeds: Feed) -> NormalizedLoad:
-    return NormalizedLoad(run, {feed: read_valid(run.spark, data_dir, feed) for feed in feeds})
+    def new_rows(feed: Feed) -> DataFrame:
+        raw = read_table(run.spark, data_dir, feed.name)
+        return valid_rows(untaken_rows(run, f"{feed.name} for the normalised store", raw), feed)
+
+    return NormalizedLoad(run, dict(zip(feeds, concurrently(run.spark, *(partial(new_rows, feed) for feed in feeds)))))

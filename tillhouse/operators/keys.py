@@ -33,11 +33,16 @@ def keys_for_unseen(
 
     Keys follow the batch first, so loading batches together or one at a time gives the same numbers.
     """
-    first_sent = sent.groupBy(business_key).agg(F.min("batch_no").alias("first_batch"))
-    unseen = first_sent.join(prefilter.near(stored), business_key, "left_anti")
+    unseen = first_unseen(sent, prefilter.near(stored), business_key)
     return with_next_keys(unseen, stored, key, ["first_batch", business_key])
 
 
+def first_unseen(sent: DataFrame, stored: DataFrame, business_key: str) -> DataFrame:
+    """Each business key that was sent and is not stored, with the ``first_batch`` that has it."""
+    first_sent = sent.groupBy(business_key).agg(F.min("batch_no").alias("first_batch"))
+    return first_sent.join(stored, business_key, "left_anti")
+
+
 def all_keys(stored: DataFrame, added: DataFrame, business_key: str, key: str) -> DataFrame:
     """Stored and added keys together; ``first_batch`` is null for those that were there before."""
     known = stored.selectExpr(business_key, key, "int(NULL) AS first_batch")

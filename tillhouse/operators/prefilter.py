@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
 from tillhouse.operators.joins import BROADCAST_BYTES, stored_bytes
 
+MAX_RANGES = 32
+
 
 class IdPrefilter:
     """Divides stored tables, as they are scanned, into the rows ``near`` the ids of ``batch`` and those ``far`` off.
@@ -17,6 +20,9 @@ class IdPrefilter:
     Every row with one of those ids is near. The ids are broadcast as a bitmap, built when first needed. If
     that exceeds ``max_bytes``, each bit is made to stand for 64 neighbouring ids, and so on, which lets more
     rows through. If the ids are too scattered for that to help, nothing is broadcast and all rows are near.
+
+    The ranges that the ids lie in also reach the scan as plain predicates. Parquet then skips the files, row groups
+    and pages that hold none of them, so a table that is written in order of the id is read only where it is touched.
     """
 
     def __init__(self, batch: DataFrame, id_column: str, max_bytes: int = BROADCAST_BYTES):
@@ -26,7 +32,7 @@ class IdPrefilter:
 
     def near(self, stored: DataFrame) -> DataFrame:
         """The stored rows that may have one of the ids."""
-        return self._joined(stored, "left_semi") if self._applies_to(stored) else stored
+        return self._joined(stored.where(self._in_ranges), "left_semi") if self._applies_to(stored) else stored
 
     def far(self, stored: DataFrame) -> DataFrame:
         """All other stored rows; none has one of the ids."""
@@ -41,6 +47,19 @@ class IdPrefilter:
         is_set = F.expr(f"_word = shiftright({cell}, 6) AND bit_get(_bits, int({cell} & 63)) = 1")
         return stored.join(F.broadcast(words), is_set, how)
 
+    @cached_property
+    def _in_ranges(self) -> Column:
+        """Whether an id is in one of at most ``MAX_RANGES`` ranges, which leave out the bitmap's widest gaps."""
+        bitmap, ignored_bits = self._bitmap
+        words = np.sort(bitmap.select("_word").dropna().toArrow()["_word"].to_numpy())
+        gaps = np.diff(words)
+        widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
+        runs = [run for run in np.split(words, np.sort(widest[gaps[widest] > 1]) + 1) if len(run)]
+        width, limit = 64 << ignored_bits, 2**63
+        bounds = ((max(int(run[0]) * width, -limit), min((int(run[-1]) + 1) * width, limit) - 1) for run in runs)
+        ranges = (f"({self._id_column} >= {low}L AND {self._id_column} <= {high}L)" for low, high in bounds)
+        return F.expr(" OR ".join(ranges) or "false")
+
     @cached_property
     def _bitmap(self) -> tuple[DataFrame, int] | None:
         """The bitmap's non-zero 64-bit words, and how many of an id's lowest bits it ignores."""

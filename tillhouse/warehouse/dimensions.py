@@ -38,6 +38,19 @@ class DimensionKeys:
     product_states: DataFrame
 
 
+def current_keys(snapshot: Snapshot) -> DimensionKeys:
+    """The dimensions as they stand now, valid for lines of any batch."""
+
+    def timeless(table: str, columns: list[str], *bounds: str) -> DataFrame:
+        return snapshot.read(table).selectExpr(*columns, *(f"int(NULL) AS {name}" for name in bounds))
+
+    return DimensionKeys(
+        timeless("dim_category", ["category", "category_key"], "first_batch"),
+        timeless("dim_customer", ["customer_id", "customer_key"], "first_batch"),
+        timeless("dim_product", ["product_id", "product_key", "category"], "from_batch", "to_batch"),
+    )
+
+
 def stored_calendar(snapshot: Snapshot) -> Calendar:
     """The calendar that a warehouse's date keys refer to."""
     return Calendar(*map(date.fromisoformat, snapshot.state.get("calendar", [])))

@@ -2,27 +2,74 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently
-from tillhouse.model.feeds import FEEDS, ORDER_LINES, ORDERS
-from tillhouse.model.schemas import OPENING_TABLES
-from tillhouse.quality.validation import read_staged
+from tillhouse.functions.dates import moment
+from tillhouse.model import schemas
+from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, Feed
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.unions import union_all
+from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.store import Run
-from tillhouse.sources.tables import table_path
-from tillhouse.warehouse import dimensions, orders, sales
+from tillhouse.sources.tables import empty_table, read_table, table_path
+from tillhouse.warehouse import deliveries, dimensions, history, orders, sales
 
 
 def open_warehouse(run: Run, data_dir: str) -> None:
     """Start a new warehouse from the ``dw_`` tables in ``data_dir``. They are neither copied nor changed."""
-    for name, (table, schema) in OPENING_TABLES.items():
+    for name, (table, schema) in schemas.OPENING_TABLES.items():
         if name not in run.tables:
             run.adopt(name, table_path(data_dir, table), schema)
 
 
+def take_over_prior_state(run: Run, data_dir: str) -> None:
+    """Start the order facts, the waiting lines and the customer history from the ``prior_`` tables, with all their keys.
+
+    They are copied once, into the layout that lets later loads read and rewrite only what they touch.
+    """
+    if "fact_orders" in run.tables:
+        return
+    prior = partial(read_table, run.spark, data_dir)
+
+    def shaped(rows: DataFrame, schema: str) -> DataFrame:
+        empty = empty_table(run.spark, schema)
+        return union_all([empty, rows]).select(*empty.columns)
+
+    def with_order_ids(table: str, schema: str) -> DataFrame:
+        return shaped(lookup(prior(table), prior("prior_orders").select("order_key", "order_id"), ["order_key"]), schema)
+
+    lines = with_order_ids("prior_order_lines", schemas.FACT_ORDER_LINES)
+    valid_to = F.when(F.col("is_current"), moment(history.OPEN_END)).otherwise(F.col("valid_to"))
+    versions = prior("prior_customer_history").withColumn("valid_to", valid_to)
+    mark = prior("prior_watermarks").where(F.col("entity") == history.HISTORY)
+    run.adopt("waiting_order_lines", table_path(data_dir, "prior_waiting_lines"), schemas.WAITING_ORDER_LINES)
+    concurrently(
+        run.spark,
+        lambda: orders.append_orders(run, shaped(prior("prior_orders"), schemas.FACT_ORDERS)),
+        lambda: run.append("fact_order_lines", lines, sort_by="order_id"),
+        lambda: run.append("fact_billing", with_order_ids("prior_billing", schemas.FACT_BILLING)),
+        lambda: run.append(history.HISTORY, versions, "is_current", "customer_id"),
+        lambda: run.append("watermarks", mark.select(F.lit(CUSTOMERS.name).alias("feed"), "mark")),
+    )
+
+
+def new_staged_rows(run: Run, load: str, data_dir: str, *feeds: Feed) -> list[DataFrame]:
+    """Per feed, the staged rows of the batches that ``load`` has not taken into this store before."""
+
+    def untaken(feed: Feed) -> DataFrame:
+        raw = read_table(run.spark, data_dir, feed.name)
+        return staged_rows(deliveries.untaken_rows(run, f"{feed.name} for {load}", raw), feed)
+
+    return concurrently(run.spark, *(partial(untaken, feed) for feed in feeds))
+
+
 def load_sales_from(run: Run, data_dir: str) -> DataFrame:
-    """Load the dimensions and the sales facts from the feeds in ``data_dir``; return the added facts."""
-    customers, products, order_rows, lines = (read_staged(run.spark, data_dir, feed) for feed in FEEDS)
+    """Load the dimensions and the sales facts from the new batches in ``data_dir``; return the added facts."""
+    customers, products, order_rows, lines = new_staged_rows(run, "sales", data_dir, *FEEDS)
     open_warehouse(run, data_dir)
     keys, sent = concurrently(
         run.spark,
@@ -33,7 +80,7 @@ def load_sales_from(run: Run, data_dir: str) -> DataFrame:
 
 
 def load_orders_from(run: Run, data_dir: str) -> None:
-    """Load the order and order line facts from the feeds in ``data_dir``."""
-    sent = orders.SentOrders(read_staged(run.spark, data_dir, ORDERS))
-    lines = read_staged(run.spark, data_dir, ORDER_LINES)
+    """Load the order and order line facts from the new batches in ``data_dir``."""
+    order_rows, lines = new_staged_rows(run, "orders", data_dir, ORDERS, ORDER_LINES)
+    sent = orders.SentOrders(order_rows)
     orders.load_order_facts(run, sent, orders.keys_for_new_orders(run, sent), lines)

@@ -94,7 +94,7 @@ def _write_versions(run: Run, stored: DataFrame, events: DataFrame, untouched: D
         }
     )
     run.drop_partitions(HISTORY, [True])
-    run.append(HISTORY, versions.select(*stored.columns).unionByName(untouched), "is_current")
+    run.append(HISTORY, versions.select(*stored.columns).unionByName(untouched), "is_current", "customer_id")
 
 
 def _outcomes_per_batch(events: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ Unlike the sales fact, they need no dimension row, and a line may arrive batches
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import MONEY_SUM, price_per_unit
 from tillhouse.model import schemas
@@ -16,15 +16,18 @@ from tillhouse.model.feeds import ARRIVAL
 from tillhouse.model.statuses import status_key
 from tillhouse.operators.changes import along_batches, final_states, type1_states
 from tillhouse.operators.joins import flag_resends, lookup
-from tillhouse.operators.keys import all_keys, highest_key, keys_for_unseen
+from tillhouse.operators.keys import all_keys, first_unseen, highest_key, with_next_keys
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.unions import union_all
-from tillhouse.sinks.store import Run
+from tillhouse.sinks.store import Run, Snapshot
 
 # Lines have no number. Two are the same line if they agree in all of these.
 LINE_IDENTITY = ("order_id", "product_id", "quantity", "line_total")
 
+# Orders are stored in ranges of so many keys. Keys follow batch and id, so a range holds orders of similar age and id.
+KEYS_PER_RANGE = 2**21
+
 
 def order_sendings(staged: DataFrame) -> DataFrame:
     """One row per order and batch: its *header*, the last row whose date reads, else one with a null date."""
@@ -80,9 +83,10 @@ def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -
     )
     run.drop("waiting_order_lines")
     added, _ = run.append_split(
-        attached.select(*loaded.columns),
+        attached.withColumn("line_key", F.lit(None).cast("bigint")).select(*loaded.columns),
         F.expr("if(order_key IS NULL, 'waiting_order_lines', 'fact_order_lines')"),
         {"fact_order_lines": loaded.columns, "waiting_order_lines": waiting.columns},
+        sort_by="order_id",
     )
     return added
 
@@ -98,43 +102,74 @@ def with_opening_totals(new_orders: DataFrame, added_lines: DataFrame) -> DataFr
 def load_orders(run: Run, sent: SentOrders, new_orders: DataFrame) -> None:
     """Add ``new_orders`` to ``fact_orders`` and update changed statuses; all else stays as first loaded.
 
-    The table is partitioned by first batch, and only partitions with a changed status are rewritten.
+    Only the ranges of keys in which a status changes are rewritten.
     """
     stored, headers = run.read("fact_orders", schemas.FACT_ORDERS), headers_of(sent.sendings)
-    statuses = headers.selectExpr("order_id", "status_key AS sent_key")
-    changing = lookup(sent.prefilter.near(stored), statuses, ["order_id"], "left_semi", where="status_key <> sent_key")
-    touched = [partition.first_batch for partition in changing.select("first_batch").distinct().collect()]
+    rewritten = stored.limit(0)
+    if run.folders("fact_orders"):
+        statuses, differs = headers.selectExpr("order_id", "status_key AS sent_key"), "status_key <> sent_key"
+        changing = lookup(sent.prefilter.near(stored), statuses, ["order_id"], "left_semi", where=differs)
+        touched = [number for (number,) in changing.select(_key_range()).distinct().collect()]
+        rewritten = run.read_folders("fact_orders", run.folders("fact_orders", touched))
+        run.drop_partitions("fact_orders", touched)
 
-    rewritten = stored.where(F.col("first_batch").isin(touched))
     states = type1_states(rewritten, headers, new_orders, sent.prefilter, "order_id", ["status_key"])
-    run.drop_partitions("fact_orders", touched)
-    # A header that finds no key belongs to an unchanged order in a partition that is left as it is.
-    run.append("fact_orders", final_states(states).where("order_key IS NOT NULL"), "first_batch")
+    # A header that finds no key belongs to an unchanged order in a range that is left as it is.
+    append_orders(run, final_states(states).where("order_key IS NOT NULL"))
+
+
+def append_orders(run: Run, orders: DataFrame) -> None:
+    """Add rows to ``fact_orders``, gathered by range of keys and in order of their id."""
+    ranged = orders.withColumn("_key_range", _key_range()).hint("rebalance", "_key_range")
+    run.append("fact_orders", ranged, "_key_range", sort_by="order_id")
 
 
 def load_billing(run: Run) -> None:
     """Append one row to ``fact_billing`` for each order that has none, whatever its status.
 
-    Order keys only grow and every order is billed, so the unbilled ones are those above the last billed key.
+    Order keys only grow and every order is billed. So after the first time, when the bills are looked at, the unbilled
+    orders are those above the key that was noted last.
     """
-    billed_up_to = highest_key(run.read("fact_billing", schemas.FACT_BILLING), "order_key")
-    bills = run.read("fact_orders").selectExpr(
-        "order_key AS billing_key",
+    orders, progress = run.read("fact_orders"), run.state.get("billing")
+    if progress:
+        unbilled, key_offset = orders.where(F.col("order_key") > progress["up_to"]), progress["key_offset"]
+    else:
+        billed = run.read("fact_billing", schemas.FACT_BILLING)
+        unbilled = orders.join(billed, "order_key", "left_anti")
+        key_offset = max(highest_key(billed, "billing_key"), 0) if "fact_billing" in run.tables else 0
+    bills = unbilled.selectExpr(
+        f"order_key + {key_offset} AS billing_key",
         "order_key",
         "order_id",
         "order_total AS billed_total",
         "first_batch AS billed_batch",
     )
-    run.append("fact_billing", bills.where(F.col("order_key") > billed_up_to))
+    _, up_to = concurrently(
+        run.spark, lambda: run.append("fact_billing", bills), lambda: highest_key(_newest_orders(run), "order_key")
+    )
+    run.state["billing"] = {"up_to": up_to, "key_offset": key_offset}
 
 
 def keys_for_new_orders(run: Run, sent: SentOrders) -> DataFrame:
     """``order_key`` and ``first_batch`` for each order that gets its first header in this load."""
-    stored = run.read("fact_orders", schemas.FACT_ORDERS)
-    return keys_for_unseen(headers_of(sent.sendings), stored, "order_id", "order_key", sent.prefilter)
+    nearby = sent.prefilter.near(run.read("fact_orders", schemas.FACT_ORDERS))
+    unseen = first_unseen(headers_of(sent.sendings), nearby, "order_id")
+    return with_next_keys(unseen, _newest_orders(run), "order_key", ["first_batch", "order_id"])
 
 
 def load_order_facts(run: Run, sent: SentOrders, new_orders: DataFrame, staged_lines: DataFrame) -> None:
     """Load the order lines, and then the orders with the totals of those lines."""
     added_lines = load_order_lines(run, staged_lines, new_orders)
     load_orders(run, sent, with_opening_totals(new_orders, added_lines))
+
+
+def _key_range() -> Column:
+    return F.expr(f"order_key DIV {KEYS_PER_RANGE}")
+
+
+def _newest_orders(snapshot: Snapshot) -> DataFrame:
+    """The range of ``fact_orders`` that holds the highest key."""
+    ranges = sorted(map(int, snapshot.partitions("fact_orders")))
+    if not ranges:
+        return snapshot.read("fact_orders", schemas.FACT_ORDERS)
+    return snapshot.read_folders("fact_orders", snapshot.folders("fact_orders", ranges[-1:]))

@@ -1,7 +1,7 @@
 """The single steps of the warehouse load as jobs over a data folder.
 
-Each offers all staged rows of the feeds, starts from the folder's ``dw_`` tables, and returns what it
-wrote, read back. ``tillhouse.plans`` composes the same steps into loads that remember their progress.
+Each starts from the folder's ``dw_`` tables and returns what it wrote, read back. Started again with the same
+``output_dir``, it takes only the batches that have come since. ``tillhouse.plans`` composes the steps into whole loads.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import concurrently, materialize
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.model.statuses import status_key
 from tillhouse.operators.joins import broadcast_if_small, lookup
@@ -22,8 +22,8 @@ from tillhouse.operators.unions import union_tagged
 from tillhouse.quality.validation import read_staged
 from tillhouse.sinks.store import TableStore
 from tillhouse.sources.tables import read_feeds, read_table
-from tillhouse.warehouse import dimensions, history, orders, sales, staging, watermarks
-from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from, open_warehouse
+from tillhouse.warehouse import deliveries, dimensions, history, orders, sales, staging, watermarks
+from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from, new_staged_rows, open_warehouse
 
 
 def staging_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def dim_customer_scd1(spark: SparkSession, data_dir: str, output_dir: str | None
     """Upsert the staged customers into their dimension, overwriting real changes only."""
     with TableStore(spark, output_dir).run() as run:
         open_warehouse(run, data_dir)
-        dimensions.load_customers(run, read_staged(spark, data_dir, CUSTOMERS))
+        dimensions.load_customers(run, *new_staged_rows(run, "dim_customer", data_dir, CUSTOMERS))
     return run.read("dim_customer")
 
 
@@ -70,7 +70,7 @@ def dim_product_scd1(spark: SparkSession, data_dir: str, output_dir: str | None
     """Upsert the staged products into their dimension, overwriting real changes only."""
     with TableStore(spark, output_dir).run() as run:
         open_warehouse(run, data_dir)
-        dimensions.load_products(run, read_staged(spark, data_dir, PRODUCTS))
+        dimensions.load_products(run, *new_staged_rows(run, "dim_product", data_dir, PRODUCTS))
     return run.read("dim_product")
 
 
@@ -90,8 +90,8 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dimensions, turn the staged lines into sales facts, and list the facts that were added."""
     with TableStore(spark, output_dir).run() as run:
-        added = load_sales_from(run, data_dir)
-    return sales.with_dimension_values(added, run).select(
+        load_sales_from(run, data_dir)
+    return sales.with_dimension_values(run.read("fact_sales").where("load_id IS NOT NULL"), run).select(
         *("load_id", "order_id", "customer_id", "product_id", "category"),
         *("customer_key", "product_key", "category_key", "date_key"),
         *("quantity", "unit_price", "line_total", "status"),
@@ -102,7 +102,7 @@ def fact_sales_rejects(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Run the sales load and list the staged lines that it drops or skips, with the reason."""
     with TableStore(spark, output_dir).run() as run:
         load_sales_from(run, data_dir)
-    return run.read("sales_rejects")
+    return run.read("sales_rejects").select(*sales.REJECT_COLUMNS)
 
 
 def fact_orders_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,7 +116,7 @@ def fact_order_lines_load(spark: SparkSession, data_dir: str, output_dir: str |
     """Attach the order lines to their order facts; a line waits for a header that comes late."""
     with TableStore(spark, output_dir).run() as run:
         load_orders_from(run, data_dir)
-    return run.read("fact_order_lines")
+    return run.read("fact_order_lines").drop("line_key")
 
 
 def waiting_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -150,7 +150,9 @@ def history_load_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     """Load the customer history, and write to an audit table what became of each batch's rows."""
     raw = read_table(spark, data_dir, CUSTOMERS.name)
     with TableStore(spark, output_dir).run() as run:
-        return run.append("history_load_metrics", history.load_and_account(run, raw))
+        new_rows = deliveries.untaken_rows(run, "history_load_metrics", raw)
+        run.append("history_load_metrics", history.load_and_account(run, new_rows))
+    return run.read("history_load_metrics")
 
 
 def latest_after_watermark(
@@ -164,16 +166,15 @@ def latest_after_watermark(
 
 def advance_watermarks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move each feed's watermark batch by batch, and count the late rows that it hides."""
-    times = {feed.name: read_staged(spark, data_dir, feed).select("batch_no", "loaded_at") for feed in FEEDS}
-    arrivals = materialize(union_tagged(times, "feed").groupBy("feed", "batch_no", "loaded_at").count())
     with TableStore(spark, output_dir).run() as run:
-        marks = run.append("watermark_log", watermarks.marks_per_batch(run, arrivals))
-        watermarks.store_marks(run, marks)
-    return (
-        lookup(arrivals, broadcast_if_small(marks), ["feed", "batch_no"])
-        .groupBy(*marks.columns)
-        .agg(
+        staged = new_staged_rows(run, "watermarks", data_dir, *FEEDS)
+        times = {feed.name: rows.select("batch_no", "loaded_at") for feed, rows in zip(FEEDS, staged)}
+        arrivals = materialize(union_tagged(times, "feed").groupBy("feed", "batch_no", "loaded_at").count())
+        marks = materialize(watermarks.marks_per_batch(run, arrivals))
+        per_batch = lookup(arrivals, broadcast_if_small(marks), ["feed", "batch_no"]).groupBy(*marks.columns)
+        counts = per_batch.agg(
             F.expr("sum(if(loaded_at > mark_before, count, 0)) AS rows_seen"),
             F.expr("sum(if(loaded_at > mark_before, 0, count)) AS rows_missed"),
         )
-    )
+        concurrently(spark, lambda: run.append("watermark_log", counts), lambda: watermarks.store_marks(run, marks))
+    return run.read("watermark_log")

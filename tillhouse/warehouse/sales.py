@@ -13,6 +13,7 @@ from tillhouse.operators.joins import broadcast_if_small, flag_resends, lookup
 from tillhouse.operators.keys import highest_key
 from tillhouse.operators.rules import first_broken_rule
 from tillhouse.sinks.store import Run, Snapshot
+from tillhouse.sources.tables import empty_table
 from tillhouse.warehouse.dimensions import DimensionKeys, stored_calendar
 from tillhouse.warehouse.orders import SentOrders
 
@@ -32,10 +33,13 @@ _LINE_RULES = {
 }
 
 
-def match_lines(lines: DataFrame, sendings: DataFrame, keys: DimensionKeys, calendar: Calendar) -> DataFrame:
+def match_lines(
+    lines: DataFrame, sendings: DataFrame, keys: DimensionKeys, calendar: Calendar, same_batch: bool = True
+) -> DataFrame:
     """Every staged line with its header and dimension keys, or with the ``reason`` why it lacks one.
 
-    Customers are looked up per header and categories per product, so the lines take only two joins.
+    Customers are looked up per header and categories per product, so the lines take only two joins. Unless headers
+    must be of the ``same_batch``, ``sendings`` has one row per order.
     """
     dated = sendings.select("order_id", "batch_no", "customer_id", "order_date", "status")
     dated = dated.withColumn("date_key", calendar.key_of(F.col("order_date")))
@@ -43,7 +47,10 @@ def match_lines(lines: DataFrame, sendings: DataFrame, keys: DimensionKeys, cale
     states = keys.product_states.select("product_id", "product_key", "category", "from_batch", "to_batch")
     products = lookup(states, broadcast_if_small(keys.categories), ["category"])
 
-    with_header = lookup(lines, headers, ["order_id", "batch_no"])
+    if same_batch:
+        with_header = lookup(lines, headers, ["order_id", "batch_no"])
+    else:
+        with_header = lookup(lines, headers.drop("batch_no"), ["order_id"])
     return lookup(with_header, products, ["product_id"], where=_STATE_AT_THE_TIME).select(
         *("load_id", "batch_no", "loaded_at", "order_id", "product_id", "quantity", "status"),
         *("customer_key", "product_key", "category_key", "date_key"),
@@ -66,28 +73,41 @@ def reject_resends(matched: DataFrame, facts: DataFrame) -> DataFrame:
 
 def load_sales(run: Run, lines: DataFrame, sent: SentOrders, keys: DimensionKeys) -> DataFrame:
     """Append each staged line to either ``fact_sales`` or ``sales_rejects``; return the added facts."""
-    stored = run.read("fact_sales", schemas.FACT_SALES)
-    matched, nearby_facts, highest = concurrently(
+    matched, nearby_facts, _ = concurrently(
         run.spark,
         lambda: materialize(match_lines(lines, sent.sendings, keys, stored_calendar(run))),
-        lambda: sent.prefilter.near(stored),
-        lambda: run.state.get("highest_sale_key") or highest_key(stored, "sale_key"),
+        lambda: sent.prefilter.near(run.read("fact_sales", schemas.FACT_SALES)),
+        lambda: _highest_sale_key(run),
     )
+    return append_sales(run, reject_resends(matched, nearby_facts))
+
+
+def append_sales(run: Run, assessed: DataFrame) -> DataFrame:
+    """Append matched lines to ``fact_sales``, or to ``sales_rejects`` if they have a reason; return the added facts."""
+    highest = _highest_sale_key(run)
     # Nothing refers to a sale key, so it only has to be unique. It is drawn in the writing task, whose
     # output counts once however often the task runs; consecutive keys would cost a sort of all new facts.
-    assessed = reject_resends(matched, nearby_facts).withColumns(
+    keyed = assessed.withColumns(
         {
             "sale_key": F.monotonically_increasing_id() + (highest + 1),
             "sale_year": F.expr("if(reason IS NULL, sale_year, year(loaded_at))"),
         }
     )
     table = F.expr("if(reason IS NULL, 'fact_sales', 'sales_rejects')")
-    columns = {"fact_sales": stored.columns, "sales_rejects": REJECT_COLUMNS}
-    added, _ = run.append_split(assessed, table, columns, "sale_year")
+    tables = {"fact_sales": schemas.FACT_SALES, "sales_rejects": schemas.SALES_REJECTS}
+    columns = {name: empty_table(run.spark, schema).columns for name, schema in tables.items()}
+    added, _ = run.append_split(keyed, table, columns, "sale_year", sort_by="order_id")
     run.state["highest_sale_key"] = max(highest, highest_key(added, "sale_key"))
     return added
 
 
+def _highest_sale_key(run: Run) -> int:
+    """Only the first load looks at the stored facts for it."""
+    if "highest_sale_key" not in run.state:
+        run.state["highest_sale_key"] = highest_key(run.read("fact_sales", schemas.FACT_SALES), "sale_key")
+    return run.state["highest_sale_key"]
+
+
 def with_dimension_values(facts: DataFrame, warehouse: Snapshot) -> DataFrame:
     """Sales facts with the ids and names behind their keys, as the dimensions stand now."""
     customers = warehouse.read("dim_customer").select("customer_key", "customer_id", "full_name", "country")

@@ -37,8 +37,9 @@ def marks_per_batch(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     newest = rows.groupBy("feed", "batch_no").agg(F.max("loaded_at").alias("mark"))
     steps = union_all([newest, snapshot.read("watermarks", schemas.WATERMARKS)])
     earlier = along_batches("feed").rowsBetween(Window.unboundedPreceding, -1)
+    stored = F.coalesce(F.max(F.expr("if(batch_no IS NULL, mark, NULL)")).over(earlier), moment(INITIAL_MARK))
     return (
-        steps.withColumn("mark_before", F.greatest(F.max("mark").over(earlier), moment(INITIAL_MARK)))
+        steps.withColumn("mark_before", F.greatest(F.max("mark").over(earlier), stored))
         .where("batch_no IS NOT NULL")
         .selectExpr("feed", "batch_no", "mark_before", "greatest(mark_before, mark) AS mark_after")
     )
