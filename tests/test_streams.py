@@ -1,14 +1,18 @@
 """A stream's result depends neither on the order of its rows, nor on how they are cut, nor on restarts."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.comparing import assert_same_rows, expected_sql, rows_of, run_sql
-from tests.support.tables import frame, write_part, write_tables
+from tests.support.tables import feed_rows, frame, write_part, write_tables
 from tillhouse.catalogue import jobs_in
+from tillhouse.execution import shared_folder
 from tillhouse.files import Files
+from tillhouse.model.feeds import ORDER_LINES
+from tillhouse.plans.warehouse_load import load_pending
 from tillhouse.streaming.publishing import KeyedTable
 
 STREAMS = jobs_in("streaming")
@@ -49,6 +53,25 @@ def test_shuffled_rows_and_crashes_around_publishing(spark, awkward, tmp_path, m
     assert_same_rows(rows, expected)
 
 
+def test_streams_share_a_store_and_leave_no_scratch(spark, awkward_dir, store):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("*/*"))
+    for name in ("stream_stage_lines", "stream_new_lines", "stream_customer_upsert", "stream_customer_history"):
+        rows = rows_of(STREAMS[name](spark, awkward_dir, store.root))
+        assert_same_rows(rows, run_sql(awkward_dir, expected_sql(STREAMS[name]))[1])
+    assert set(scratch.glob("*/*")) == before
+
+
+def test_the_warehouse_load_takes_each_streamed_line_once_even_if_its_batch_was_processed(spark, store, tmp_path):
+    data_dir, lines = write_tables(tmp_path / "data"), feed_rows(ORDER_LINES, 1, "2024-03-01", "1,1,1,1\n2,1,1,1")
+    for part, line in enumerate(lines):
+        write_part(data_dir, ORDER_LINES.name, [line], part)
+        STREAMS["stream_stage_lines"](spark, data_dir, store.root)
+        load_pending(store)
+    for table in ("sales_rejects", "waiting_order_lines"):
+        assert rows_of(store.read(table), "load_id") == [(100,), (101,)]
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, store):
     table = KeyedTable("values", "key int, value int", ["key"], compact_after=2)
     updates = [[(1, 10, False), (2, 20, False)], [(1, 5, False), (2, 0, True)], [(3, 30, False)], [(2, 1, False)]]

@@ -11,15 +11,16 @@ from tillhouse.functions.dates import moment
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS
 from tillhouse.operators.changes import version_openers
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import keys_for_unseen
+from tillhouse.operators.keys import first_unseen, highest_key
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
+from tillhouse.operators.ranking import with_rank
 from tillhouse.operators.unions import union_all
 from tillhouse.quality.cleansing import clean_customer_versions, clean_customers
 from tillhouse.quality.validation import checked_rows, staged_rows
 from tillhouse.sinks.store import Run, TableStore
 from tillhouse.streaming.publishing import UNTIL_CAUGHT_UP, KeyedTable, Trigger, publish_micro_batches
-from tillhouse.warehouse import history, staging
+from tillhouse.warehouse import history
 
 # A customer's row remembers the arrival of the feed row that it came from; null if it came from none.
 CURRENT_CUSTOMERS = KeyedTable(
@@ -27,13 +28,16 @@ CURRENT_CUSTOMERS = KeyedTable(
     "customer_key bigint, customer_id bigint, full_name string, email string, phone string, city string, "
     "country string, segment string, batch_no int, loaded_at timestamp_ntz, load_id bigint",
     ["customer_id"],
+    sort_by="customer_id",
 )
 CUSTOMER_VERSIONS = KeyedTable(
     "customer_versions",
     "load_id bigint, customer_id bigint, first_name string, last_name string, email string, city string, "
     "country string, segment string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
     ["load_id"],
+    sort_by="customer_id",
 )
+QUARANTINE = "quarantine_customer_stream"
 _SENDINGS = "customer_sendings"
 
 
@@ -47,19 +51,19 @@ def upsert_customers(
     if opening_path:
         with store.run() as run:
             CURRENT_CUSTOMERS.start_from(run, opening_path)
-    return publish_micro_batches(checked_rows(raw, CUSTOMERS), store, _upsert_customers, trigger)
+    checked = checked_rows(raw, CUSTOMERS)
+    return publish_micro_batches(CURRENT_CUSTOMERS.name, checked, store, _upsert_customers, trigger)
 
 
 def _upsert_customers(run: Run, rows: DataFrame) -> None:
     """Let each customer's new rows compete with the stored one, and write the customers where a new row wins."""
     checked = materialize(rows, run.spark)
     staged = checked.where("failed = '' AND too_long = ''")
-    ever_stored = run.read(CURRENT_CUSTOMERS.name, CURRENT_CUSTOMERS.schema)
     prefilter = IdPrefilter(staged, "customer_id")
     added, _ = concurrently(
         run.spark,
-        lambda: keys_for_unseen(staged, ever_stored, "customer_id", "customer_key", prefilter),
-        lambda: run.append(staging.quarantine_table(CUSTOMERS.name), checked.where("failed <> '' OR too_long <> ''")),
+        lambda: _new_keys(run, staged, prefilter),
+        lambda: run.append(QUARANTINE, checked.where("failed <> '' OR too_long <> ''")),
     )
     sent = clean_customers(staged).withColumn("is_sent", F.lit(True))
     contenders = union_all([sent, CURRENT_CUSTOMERS.read(run, prefilter), added.drop("first_batch")])
@@ -67,6 +71,16 @@ def _upsert_customers(run: Run, rows: DataFrame) -> None:
     CURRENT_CUSTOMERS.upsert(run, last.where("is_sent").withColumn("customer_key", F.col("key")))
 
 
+def _new_keys(run: Run, staged: DataFrame, prefilter: IdPrefilter) -> DataFrame:
+    """The next keys for unseen customers. The highest is published with the table, so only the first batch scans it."""
+    stored = run.read(CURRENT_CUSTOMERS.name, CURRENT_CUSTOMERS.schema)
+    highest = run.state.get("highest_customer_key") or highest_key(stored, "customer_key")
+    unseen = first_unseen(staged, prefilter.near(stored), "customer_id")
+    ranked = with_rank(unseen, ["first_batch", "customer_id"], "customer_key")
+    run.state["highest_customer_key"] = highest + ranked.count()
+    return ranked.withColumn("customer_key", F.col("customer_key") + highest)
+
+
 def track_customer_history(raw: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep one version for every change of a customer, by load time, however late its row is delivered.
 
@@ -74,13 +88,14 @@ def track_customer_history(raw: DataFrame, store: TableStore, trigger: Trigger =
     versions are derived anew from the one in force at their earliest new row onwards.
     """
     sendings = clean_customer_versions(staged_rows(raw, CUSTOMERS)).drop("batch_no")
-    return publish_micro_batches(sendings.withColumnRenamed("loaded_at", "valid_from"), store, _repair_history, trigger)
+    timed = sendings.withColumnRenamed("loaded_at", "valid_from")
+    return publish_micro_batches(CUSTOMER_VERSIONS.name, timed, store, _repair_history, trigger)
 
 
 def _repair_history(run: Run, rows: DataFrame) -> None:
     """Store new rows and derive their customers' versions again, from each one's last undisturbed version on."""
     is_first = _SENDINGS not in run.tables
-    new = run.append(_SENDINGS, rows)
+    new = run.append(_SENDINGS, rows, sort_by="customer_id")
     if is_first:
         CUSTOMER_VERSIONS.upsert(run, _versions(new))
         return

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import as_date
-from tillhouse.model.feeds import ARRIVAL, ORDER_LINES, ORDERS
+from tillhouse.model.feeds import ORDER_LINES, ORDERS
 from tillhouse.model.statuses import status_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.unions import union_all
-from tillhouse.quality.validation import checked_rows, staged_rows
+from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.store import Run, TableStore
 from tillhouse.streaming.publishing import UNTIL_CAUGHT_UP, Trigger, publish_micro_batches
 from tillhouse.warehouse import staging
@@ -35,15 +35,12 @@ _MATCH = ("line_load_id", *_HEADER, "product_id", "quantity", "line_total")
 
 
 def stage_lines(raw: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append valid lines to staging and the others, with raw values and reasons, to quarantine."""
-    checked = checked_rows(raw, ORDER_LINES)
-    destination = F.expr(f"if(failed = '', '{STAGED_LINES}', '{QUARANTINED_LINES}')")
-    columns = {STAGED_LINES: [*ARRIVAL, *ORDER_LINES.columns], QUARANTINED_LINES: checked.columns}
+    """Append valid lines to staging, pending for the next warehouse load, and the others to quarantine with reasons."""
 
     def append(run: Run, rows: DataFrame) -> None:
-        run.append_split(rows, destination, columns)
+        staging.stage_arrivals(run, ORDER_LINES, rows)
 
-    return publish_micro_batches(checked, store, append, trigger)
+    return publish_micro_batches(STAGED_LINES, raw, store, append, trigger)
 
 
 def pass_new_lines(raw: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -56,7 +53,11 @@ def pass_new_lines(raw: DataFrame, store: TableStore, trigger: Trigger = UNTIL_C
     sightings = lines.withColumn("seen_at", F.current_timestamp()).groupBy(*LINE_IDENTITY)
     changed = sightings.agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
     unseen = changed.where("is_new").drop("is_new")
-    return publish_micro_batches(unseen, store, lambda run, rows: run.append(NEW_LINES, rows), trigger, "update")
+
+    def append(run: Run, rows: DataFrame) -> None:
+        run.append(NEW_LINES, rows)
+
+    return publish_micro_batches(NEW_LINES, unseen, store, append, trigger, "update")
 
 
 def match_lines_to_orders(
@@ -96,7 +97,7 @@ def match_lines_to_orders(
         run.append(MATCHED_LINES, union_all(found))
 
     both = union_all([_lines(raw_lines), _headers(raw_orders)]).selectExpr("*", period)
-    return publish_micro_batches(both, store, match, trigger)
+    return publish_micro_batches(MATCHED_LINES, both, store, match, trigger)
 
 
 def _lines(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.execution import scratch_scope
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.sinks.store import Run, Snapshot, TableStore
@@ -21,6 +22,7 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
 def publish_micro_batches(
+    name: str,
     stream: DataFrame,
     store: TableStore,
     apply: Callable[[Run, DataFrame], object],
@@ -30,20 +32,22 @@ def publish_micro_batches(
     """Start a stream that makes each micro-batch one run of ``store``, in which ``apply`` writes its rows.
 
     The micro-batch's number is published with the tables. If the stream stops before Spark has noted the
-    batch as done, Spark offers it again, and it is recognised and not written twice.
+    batch as done, Spark offers it again, and it is recognised and not written twice. Progress is kept under the
+    stream's ``name``, so several streams can take turns in one store. A micro-batch leaves no scratch files behind.
     """
 
     def publish(rows: DataFrame, number: int) -> None:
-        with store.run() as run:
-            if number > run.state.get("micro_batch", -1):
+        with scratch_scope(store.spark), store.run() as run:
+            progress = run.state.setdefault("streams", {}).setdefault(name, {})
+            if number > progress.get("micro_batch", -1):
                 apply(run, rows)
-                run.state["micro_batch"] = number
+                progress["micro_batch"] = number
             else:
                 # Spark's own state moves on only if the rows are consumed.
                 rows.write.save(format="noop", mode="append")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.root}/stream").start()
+    return writer.option("checkpointLocation", f"{store.root}/streams/{name}").start()
 
 
 @dataclass(frozen=True)
@@ -52,12 +56,14 @@ class KeyedTable:
 
     Rewriting it for every micro-batch would cost its whole size each time. Changed rows are appended
     instead, a reader takes each key's newest, and only every ``compact_after``-th update rewrites it all.
+    Files are ordered by ``sort_by``, so that a prefilter on that column reads only the parts that it needs.
     """
 
     name: str
     schema: str
     key: Sequence[str]
     compact_after: int = 16
+    sort_by: str | None = None
 
     def start_from(self, run: Run, path: str) -> None:
         """Begin with the rows in existing Parquet files, which are left as they are."""
@@ -79,10 +85,10 @@ class KeyedTable:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         changes = rows.withColumns({"run_no": F.lit(run.number), "deleted": deleted}).select(*stored.columns)
         if run.write_count(self.name) < self.compact_after:
-            run.append(self.name, changes)
+            run.append(self.name, changes, sort_by=self.sort_by)
         else:
             newest = last_per_key(stored.unionByName(changes), self.key, ["run_no"])
-            run.replace(self.name, newest.where("deleted IS NOT TRUE"))
+            run.replace(self.name, newest.where("deleted IS NOT TRUE"), sort_by=self.sort_by)
 
     @property
     def _stored_schema(self) -> str:

@@ -38,7 +38,7 @@ def track_order_statuses(raw: DataFrame, store: TableStore, trigger: Trigger = U
         F.bool_or(is_cancelled()).alias("ever_cancelled"),
     )
     changed = statuses.selectExpr("*", "last.status_key", "last.loaded_at AS updated_at")
-    return publish_micro_batches(changed, store, ORDER_STATUSES.upsert, trigger, "update")
+    return publish_micro_batches(ORDER_STATUSES.name, changed, store, ORDER_STATUSES.upsert, trigger, "update")
 
 
 def track_daily_revenue(
@@ -54,4 +54,4 @@ def track_daily_revenue(
     changed = facts.groupBy(calendar.day_of().alias("sale_date"), "category").agg(
         F.expr("count(*) AS line_count"), F.expr("sum(quantity) AS units"), F.expr("sum(line_total) AS revenue")
     )
-    return publish_micro_batches(changed, store, DAILY_REVENUE.upsert, trigger, "update")
+    return publish_micro_batches(DAILY_REVENUE.name, changed, store, DAILY_REVENUE.upsert, trigger, "update")
