@@ -9,7 +9,10 @@ Items are paired up only inside *short* baskets, so that a row yields a bounded
 
 The longest basket has no guests and so yields no pairs, even if it holds a third of all rows; nor do
 copies of it multiply the work. What remains, many different long baskets that overlap, is matched block
-by block over many tasks. Input tables have the columns ``basket`` and ``item``, without repeats.
+by block over many tasks. Their pairs are counted in one pass and never stored: of each group only its best
+partners are kept, and the counts that pairs from short baskets ask for.
+
+Input tables have the columns ``basket`` and ``item``, without repeats.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.unions import union_all
 
 SHORT_BASKET = 200
 
@@ -47,11 +51,13 @@ def _pairs(items: DataFrame, min_shared: int, best: int | None, short_basket: in
 
     long_items = lookup(items, long_baskets, ["basket"], "inner")
     profiles = materialize(_profiles(long_items))
-    overlaps = materialize(_overlaps_away_from_home(long_items, profiles, short_basket))
     short_pairs = _short_pairs(lookup(items, long_baskets, ["basket"], "left_anti"))
-    from_short = _both_ways(_add_long_baskets(short_pairs, profiles, overlaps).where(enough))
-    long_counts = overlaps.withColumn("shared", F.expr("away + int(same_home)"))
-    from_long = _pairs_of_twins(long_counts.where(enough), profiles, best)
+    short_pairs = materialize(lookup(lookup(short_pairs, profiles, ["item"]), _as_partners(profiles), ["partner"]))
+    meetings = _meetings_away_from_home(long_items, profiles, short_basket)
+    overlaps = materialize(_needed_overlaps(meetings, short_pairs, min_shared, best))
+
+    from_short = _both_ways(_add_long_baskets(short_pairs, overlaps).where(enough))
+    from_long = _pairs_of_twins(overlaps.where(enough), profiles, best)
     # A pair that is found both ways has its full count only where the short baskets were included.
     return from_short.unionByName(from_long).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
@@ -68,15 +74,17 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _profiles(long_items: DataFrame) -> DataFrame:
+    """Each item's ``home`` and its group of ``twins``, which is named by its lowest item."""
     # A 128-bit digest stands for the set of an item's long baskets, which may be too large to gather.
     digest = "struct(bit_xor(xxhash64(1, basket)) AS high, bit_xor(xxhash64(2, basket)) AS low)"
-    return long_items.groupBy("item").agg(
-        F.expr(f"{digest} AS twins"), F.expr("max_by(basket, struct(size, basket)) AS home")
+    profiles = long_items.groupBy("item").agg(
+        F.expr(f"{digest} AS baskets"), F.expr("max_by(basket, struct(size, basket)) AS home")
     )
+    return lookup(profiles, profiles.groupBy("baskets").agg(F.min("item").alias("twins")), ["baskets"]).drop("baskets")
 
 
-def _overlaps_away_from_home(long_items: DataFrame, profiles: DataFrame, block_size: int) -> DataFrame:
-    """Per ordered pair of twin groups, the long baskets that hold both and are not the home of both."""
+def _meetings_away_from_home(long_items: DataFrame, profiles: DataFrame, block_size: int) -> DataFrame:
+    """A row per ordered pair of twin groups and long basket that holds both and is not the home of both."""
     groups = lookup(long_items, profiles, ["item"], "inner").selectExpr(
         "basket", f"ceil(size / {block_size}) AS blocks", "twins", "home"
     )
@@ -90,16 +98,31 @@ def _overlaps_away_from_home(long_items: DataFrame, profiles: DataFrame, block_s
         "stack(2, twins, guest, true, guest, twins, basket = home) AS (twins, partner_twins, counts)",
         "home = guest_home AS same_home",
     )
-    return met.where("counts").groupBy("twins", "partner_twins", "same_home").agg(F.count("*").alias("away"))
+    return met.where("counts").drop("counts")
+
+
+def _needed_overlaps(meetings: DataFrame, short_pairs: DataFrame, min_shared: int, best: int | None) -> DataFrame:
+    """The long baskets that two groups have ``shared``, and those ``away`` from home, where the count can matter."""
+    asked = short_pairs.select("twins", "partner_twins").dropna()
+    counts = union_all([meetings, asked]).groupBy("twins", "partner_twins").agg(
+        F.expr("count(same_home) AS away"),
+        F.expr("count(same_home) + int(any(same_home)) AS shared"),
+        F.expr("any(same_home IS NULL) AS is_asked"),
+    )
+    needed = counts.where(f"away > 0 AND (is_asked OR shared >= {min_shared})")
+    if best:
+        # A count that is asked for competes with no other, and so always stays.
+        rivals = needed.withColumn("alone", F.expr("if(is_asked, partner_twins, NULL)"))
+        needed = top_per_group(rivals, ["twins", "alone"], [F.desc("shared"), "partner_twins"], best + 1)
+    return needed.select("twins", "partner_twins", "away", "shared")
 
 
 def _as_partners(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("item AS partner", "twins AS partner_twins", "home AS partner_home")
 
 
-def _add_long_baskets(pairs: DataFrame, profiles: DataFrame, overlaps: DataFrame) -> DataFrame:
-    profiled = lookup(lookup(pairs, profiles, ["item"]), _as_partners(profiles), ["partner"])
-    return lookup(profiled, overlaps, ["twins", "partner_twins"]).selectExpr(
+def _add_long_baskets(profiled_pairs: DataFrame, overlaps: DataFrame) -> DataFrame:
+    return lookup(profiled_pairs, overlaps.drop("shared"), ["twins", "partner_twins"]).selectExpr(
         "item", "partner", "shared + coalesce(away, 0) + if(home = partner_home, 1, 0) AS shared"
     )
 
