@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,9 @@ _READERS: dict[type, Callable[[str], Any]] = {
     int: int,
     float: float,
     bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    Sequence[datetime]: lambda text: [datetime.fromisoformat(part) for part in text.split(",")],
 }
 
 
@@ -65,7 +67,8 @@ def _job(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
 
 
 def _parameter(job: catalogue.Job, name: str, text: str) -> Any:
-    types = {other: next(iter(get_args(hint)), hint) for other, hint in get_type_hints(job).items()}
+    hints = get_type_hints(job).items()
+    types = {other: hint if hint in _READERS else next(iter(get_args(hint)), hint) for other, hint in hints}
     settable = [other for other, kind in types.items() if kind in _READERS and other != "data_dir"]
     if name not in settable:
         raise ValueError(f"{job.__name__} takes no {name}; it takes: {', '.join(settable) or 'nothing'}")

@@ -121,3 +121,60 @@ FROM (SELECT (SELECT count(*) FROM valid_customers) + (SELECT count(*) FROM vali
              + (SELECT count(*) FROM valid_orders) + (SELECT count(*) FROM staged_lines) AS csv_records,
              0::BIGINT AS sql_records, (SELECT count(*) FROM api_records WHERE failed = '') AS api_records)
 """
+
+LATE_SALES_RECOVERY = f"""
+WITH {WAREHOUSE_TABLES},
+latest_headers AS (FROM headers QUALIFY batch_no = max(batch_no) OVER (PARTITION BY order_id))
+SELECT l.load_id, l.reason, l.order_id, h.customer_id, l.product_id, p.category,
+       (h.order_day - DATE '2022-12-31')::INTEGER AS date_key, l.quantity, l.unit_price, l.line_total, h.status
+FROM decided_lines l
+JOIN latest_headers h ON h.order_id = l.order_id AND year(h.order_day) BETWEEN 2023 AND 2027
+JOIN dim_customer c ON c.customer_id = h.customer_id
+JOIN dim_product p ON p.product_id = l.product_id
+JOIN dim_category g ON g.category = p.category
+ANTI JOIN fact_sales s ON s.order_id = l.order_id AND s.product_key = p.product_key
+WHERE l.reason IS NOT NULL
+QUALIFY l.batch_no = min(l.batch_no) OVER (PARTITION BY l.order_id, l.product_id)
+"""
+
+
+def _delivery_of(time: str) -> str:
+    return f"CASE WHEN {time} < '2027-01-04 01:15:00' THEN 1 WHEN {time} < '2027-01-04 01:35:00' THEN 2 ELSE 3 END"
+
+
+RECURRING_DELIVERY_INTAKE = f"""
+WITH {CSV_RECORDS}, {API_RECORDS},
+targets (target, exported_from) AS (
+    VALUES ('customer', 'customers.csv'), ('product', 'products.csv'), ('order', 'orders.csv'),
+           ('order_detail', 'order_details.csv'), ('comments', '/comments')
+),
+file_batches AS (SELECT file_id, {_delivery_of("modified_at")} AS batch_no FROM csv_files),
+request_batches AS (SELECT request_id, {_delivery_of("min(received_at)")} AS batch_no FROM api_responses GROUP BY 1),
+events AS (
+    SELECT batch_no, route AS target, 'staged' AS event FROM routed_records JOIN file_batches USING (file_id)
+    UNION ALL SELECT batch_no, 'comments', 'staged' FROM staged_comments JOIN request_batches USING (request_id)
+    UNION ALL
+    SELECT batch_no, list_filter(['customer', 'product', 'order_detail', 'order'],
+                                 lambda word: contains(lower(file_name), word))[1], 'skipped'
+    FROM files JOIN file_batches USING (file_id) WHERE file_state = 'unreadable'
+    UNION ALL
+    SELECT batch_no, 'comments', 'skipped' FROM requests JOIN request_batches USING (request_id)
+    WHERE endpoint = '/comments' AND outcome = 'failed'
+    UNION ALL
+    SELECT batch_no, target, 'valid'
+    FROM valid_records JOIN file_batches USING (file_id) JOIN targets ON file_name = exported_from
+    UNION ALL
+    SELECT batch_no, 'comments', 'valid' FROM api_records JOIN request_batches USING (request_id)
+    WHERE endpoint = '/comments' AND failed = ''
+),
+counts AS (
+    SELECT batch_no, target, count(*) FILTER (event = 'staged') AS rows_staged,
+           count(*) FILTER (event = 'skipped') AS sources_skipped, count(*) FILTER (event = 'valid') AS valid
+    FROM (SELECT unnest([1, 2, 3]) AS batch_no, target FROM targets) LEFT JOIN events USING (batch_no, target)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (valid),
+       coalesce(last_value(nullif(valid, 0) IGNORE NULLS) OVER (PARTITION BY target ORDER BY batch_no), 0)
+           AS rows_exported
+FROM counts
+"""

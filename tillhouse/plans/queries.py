@@ -1,33 +1,43 @@
 """The whole jobs over a data folder. Each returns a summary of what it published.
 
-The CSV jobs read the table ``csv_files``, or real files if they are given a ``drop_folder``.
+The CSV jobs read the table ``csv_files``, or real files if they are given a ``drop_folder``. A job that stages
+appends its delivery under the next unused number; give ``batch_no`` only to retry one.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
-from tillhouse.functions.dates import utc_now
-from tillhouse.model.feeds import FEEDS
+from tillhouse.functions.dates import moment, utc_now
+from tillhouse.model.feeds import FEEDS, ORDERS
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import api_ingest as api_steps
 from tillhouse.plans import csv_ingest as csv_steps
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.extraction import Sources, export_summary
+from tillhouse.plans.incremental import load_new_batches
+from tillhouse.plans.intake import delivery_report, take_delivery
 from tillhouse.plans.warehouse_load import PARENTS, PRIMARY_KEYS, TABLE_AMOUNTS, load_batches, load_star, load_warehouse
 from tillhouse.quality.audits import billing_differences, key_violations, table_totals
 from tillhouse.quality.validation import read_staged, read_valid
 from tillhouse.sinks.exports import read_export
 from tillhouse.sinks.store import Snapshot, TableStore
 from tillhouse.sources import api
+from tillhouse.sources.csv_files import scan_files
 from tillhouse.sources.csv_folders import read_pieces
 from tillhouse.sources.routing import routed_records
 from tillhouse.sources.tables import read_feeds, read_table
 from tillhouse.warehouse import staging
-from tillhouse.warehouse.from_folder import open_warehouse
+from tillhouse.warehouse.dimensions import load_calendar, stored_calendar
+from tillhouse.warehouse.from_folder import load_sales_from, new_staged_rows, open_warehouse, take_over_prior_state
+from tillhouse.warehouse.recovery import recover_sales, recovered_sales
 from tillhouse.warehouse.sales import with_dimension_values
 
 
@@ -59,6 +69,60 @@ def warehouse_load(
     return table_totals(store.published(), TABLE_AMOUNTS)
 
 
+def incremental_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry on an existing warehouse and customer history batch by batch, and list what each run left and changed."""
+    store = TableStore(spark, output_dir)
+    with store.run() as run:
+        open_warehouse(run, data_dir)
+        take_over_prior_state(run, data_dir)
+    return load_new_batches(store, read_feeds(spark, data_dir))
+
+
+def late_sales_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: date = date(2027, 12, 31)
+) -> DataFrame:
+    """Load the sales, extend the calendar to ``last_day``, and list the quarantined lines that can be won back."""
+    store = TableStore(spark, output_dir)
+    with store.run() as run:
+        load_sales_from(run, data_dir)
+    with store.run() as run:
+        calendar = stored_calendar(run)
+        load_calendar(run, replace(calendar, last_day=max(last_day, calendar.last_day)))
+        recover_sales(run, read_staged(spark, data_dir, ORDERS))
+    return with_dimension_values(recovered_sales(run), run).select(
+        *("load_id", "reason", "order_id", "customer_id", "product_id", "category"),
+        *("date_key", "quantity", "unit_price", "line_total", "status"),
+    )
+
+
+def recurring_delivery_intake(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_offs: Sequence[datetime] = (datetime(2027, 1, 4, 1, 15), datetime(2027, 1, 4, 1, 35)),
+) -> DataFrame:
+    """Take in the files and web answers as the deliveries that lie between ``cut_offs``, and report on each.
+
+    A file counts by when it was modified and a request by its first answer. The last delivery is offered once more
+    under its number, as by a scheduler that missed the acknowledgement, which verifies that it was taken whole.
+    """
+    store = TableStore(spark, output_dir)
+    files, responses = (read_table(spark, data_dir, name) for name in ("csv_files", "api_responses"))
+    starts = materialize(responses.groupBy("request_id").agg(F.min("received_at").alias("started_at")))
+
+    def cut_offs_passed(time: str) -> Column:
+        return sum(((F.col(time) >= moment(cut_off)).cast("int") for cut_off in cut_offs), F.lit(0))
+
+    def take(period: int, batch_no: int | None = None) -> int:
+        pieces = partial(scan_files, files.where(cut_offs_passed("modified_at") == period))
+        requests = starts.where(cut_offs_passed("started_at") == period)
+        return take_delivery(store, pieces, partial(responses.join, requests, "request_id", "left_semi"), batch_no)
+
+    batches = [take(period) for period in range(len(cut_offs) + 1)]
+    take(len(cut_offs), batches[-1])
+    return delivery_report(store.published(), batches)
+
+
 def billing_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the star schema and list the orders whose bill, order lines and sales facts disagree."""
     return billing_differences(_loaded_star(spark, data_dir, output_dir))
@@ -70,12 +134,17 @@ def warehouse_key_check(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_folder: str | None = None, batch_no: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
+    batch_no: int | None = None,
 ) -> DataFrame:
     """Validate, export and stage the records of the dropped files, and account for every file."""
     routed = materialize(routed_records(read_pieces(spark, data_dir, drop_folder)))
     with TableStore(spark, output_dir).run() as run:
-        return csv_steps.ingest_records(run, run, routed, batch_no).drop("folder", "batch_no")
+        accounts = csv_steps.ingest_records(run, run, routed, staging.next_batch(run, batch_no))
+    return accounts.drop("folder", "batch_no")
 
 
 def csv_files_to_warehouse(
@@ -99,11 +168,13 @@ def csv_files_to_warehouse(
     )
 
 
-def api_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int = 1) -> DataFrame:
+def api_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_no: int | None = None
+) -> DataFrame:
     """Validate and export the records in the web service's answers, and stage the comments."""
     rows = api_steps.read_responses(read_table(spark, data_dir, "api_responses"))
     with TableStore(spark, output_dir).run() as run:
-        return api_steps.ingest_records(run, run, rows, batch_no)
+        return api_steps.ingest_records(run, run, rows, staging.next_batch(run, batch_no))
 
 
 def source_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,5 +192,5 @@ def source_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _loaded_star(spark: SparkSession, data_dir: str, output_dir: str | None) -> Snapshot:
     with TableStore(spark, output_dir).run() as run:
         open_warehouse(run, data_dir)
-        load_star(run, {feed: read_staged(spark, data_dir, feed) for feed in FEEDS})
+        load_star(run, dict(zip(FEEDS, new_staged_rows(run, "star", data_dir, *FEEDS))))
     return run
