@@ -1,5 +1,6 @@
 """Every ready-made job against the SQL beside it: on realistic tables, on awkward ones, and on empty ones."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,22 +9,26 @@ from tests.support.comparing import assert_same_rows, expected_sql, rows_of, run
 from tillhouse.catalogue import all_jobs
 
 JOBS = all_jobs()
+WRITING_JOBS = [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters]
+# These list only what the one start has added.
+REPORTING_NEWS = ("staging_append", "csv_files_to_warehouse")
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, tmp_path_factory):
     """Jobs on small tables mostly wait, so all selected ones are started ahead, a few at a time."""
 
-    def run(name, data_dir):
+    def run(name, folder, data_dir):
+        if folder == "awkward_dir" and name in WRITING_JOBS:
+            first = JOBS[name](spark, data_dir, output_dir=str(outputs / name))
+            return first.columns, rows_of(first), rows_of(JOBS[name](spark, data_dir, output_dir=str(outputs / name)))
         result = JOBS[name](spark, data_dir)
-        return result.columns, rows_of(result)
+        return result.columns, rows_of(result), None
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
+    cases = dict.fromkeys((case["name"], case["folder"]) for case in selected)
+    pool, outputs = ThreadPoolExecutor(5), tmp_path_factory.mktemp("outputs")
+    yield {(name, folder): pool.submit(run, name, folder, request.getfixturevalue(folder)) for name, folder in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -31,7 +36,7 @@ def results(request, spark):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_job_returns_what_its_sql_states(request, results, name, folder):
     expected_columns, expected_rows = run_sql(request.getfixturevalue(folder), expected_sql(JOBS[name]))
-    columns, rows = results[name, folder].result()
+    columns, rows, _ = results[name, folder].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
     assert rows or folder == "empty_dir"
@@ -40,5 +45,14 @@ def test_job_returns_what_its_sql_states(request, results, name, folder):
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not expected_sql(job)])
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_estimate_or_model_has_rows_exactly_if_its_input_has(results, name, folder):
-    _, rows = results[name, folder].result()
+    _, rows, _ = results[name, folder].result()
     assert bool(rows) == (folder == "awkward_dir")
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+@pytest.mark.parametrize("folder", ["awkward_dir"])
+def test_a_second_start_into_the_same_folder_doubles_nothing(results, name, folder):
+    _, first, second = results[name, folder].result()
+    if name == "recurring_delivery_intake":
+        first = [(batch_no + 3, *counts) for batch_no, *counts in first]
+    assert_same_rows(second, [] if name in REPORTING_NEWS else first)
