@@ -32,7 +32,8 @@ def brute_force(rows, matching):
         return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
 
     size, width = matching.window_words, matching.shingle_words
-    windows = [(i, w[n : n + size]) for i, text in ITEMS if (w := words(text)) for n in range(max(len(w) - size + 1, 1))]
+    split = [(item_id, words(text)) for item_id, text in ITEMS if words(text)]
+    windows = [(item_id, item[n : n + size]) for item_id, item in split for n in range(max(len(item) - size + 1, 1))]
     for doc_id, text in rows:
         own, hit, items = words(text), set(), set()
         for item_id, window in windows:
@@ -45,7 +46,7 @@ def brute_force(rows, matching):
         yield doc_id, len(own), len(hit), sorted(items - {None})
 
 
-@pytest.mark.parametrize(("matching", "broadcast_bytes"), [(Matching(), joins.BROADCAST_BYTES), (Matching(12, 2, 0.75), -1)])
+@pytest.mark.parametrize(("matching", "broadcast_bytes"), [(Matching(), 2**20), (Matching(12, 2, 0.75), -1)])
 def test_every_occurrence_is_found_with_or_without_broadcasts(spark, configure, monkeypatch, matching, broadcast_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)

@@ -42,7 +42,7 @@ def test_counts_and_base_scores_are_exact(spark, model):
 def test_skip_features_are_learned(spark, model):
     unseen = skipping("held out")
     rows = [(1, unseen), (2, unseen.replace("close1", "close2"))]
-    (base, score), (_, broken) = (row[1:] for row in rows_of(model.score(documents(spark, rows)), "doc_id", "base_score", "score"))
+    (*_, base, score), (*_, broken) = rows_of(model.score(documents(spark, rows)))
     assert score > 0.55 * base and broken < score - 5
 
 

@@ -37,8 +37,8 @@ def test_clustered_rows_are_copied_only_to_the_groups_near_them(spark, monkeypat
 
 @pytest.mark.parametrize("largest", [3, 10**9])
 def test_ties_a_hot_vector_and_odd_rows(spark, largest):
-    chance = np.random.default_rng(3)
-    rows = list(enumerate([*chance.integers(-largest, largest, (200, 4)).tolist(), *[[2, 1, 0, 2]] * 100, [0] * 4, [], [2]]))
+    scattered = np.random.default_rng(3).integers(-largest, largest, (200, 4)).tolist()
+    rows = list(enumerate([*scattered, *[[2, 1, 0, 2]] * 100, [0] * 4, [], [2]]))
     unusable = [(900, None), (901, [1, None]), (None, [1, 1]), (902, [2**40, 0]), (0, [largest] * 4), rows[1]]
     found = top_k(vectors(spark, rows[::2] + unusable[:4]), vectors(spark, rows + unusable), 3, SMALL_TILES)
     assert_same_rows(rows_of(found), brute_force(rows[::2], rows, 3))

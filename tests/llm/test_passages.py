@@ -34,7 +34,8 @@ def test_later_occurrences_go_and_all_else_stays(spark):
     rows = [*((n, "".join(case)) for n, case in enumerate(CASES)), *odd_rows()]
     expected = [(n, before + after, len(gone)) for n, (before, gone, after) in enumerate(CASES)]
     expected += [(doc_id, text or "", 0) for doc_id, text in odd_rows()]
-    found = rows_of(remove_repeats(documents(spark, rows)), "doc_id", "text", "n_removed_chars", "n_copies", "has_repeat")
+    cleaned = remove_repeats(documents(spark, rows))
+    found = rows_of(cleaned, "doc_id", "text", "n_removed_chars", "n_copies", "has_repeat")
     assert_same_rows([row[:3] for row in found], expected)
     assert {doc_id: copies for doc_id, _, _, copies, _ in found if copies} == {1: 33, 6: 1, 8: 1}
     assert all(has_repeat == bool(removed or copies) for _, _, removed, copies, has_repeat in found)
@@ -57,8 +58,8 @@ def test_the_best_chain_scores_what_the_quadratic_recurrence_gives(seed):
     chance, best = random.Random(seed), {}
     matches = sorted({Match(chance.randrange(200), chance.randrange(200), chance.randrange(4, 20)) for _ in range(60)})
     for match in matches:
-        before = [(other, score) for other, score in best.items() if min(match.x - other.x, match.y - other.y) >= other.size]
-        best[match] = match.size + max([0, *(score - 0.25 * skipped(other, match) for other, score in before)])
+        before = [other for other in best if min(match.x - other.x, match.y - other.y) >= other.size]
+        best[match] = match.size + max([0, *(best[other] - 0.25 * skipped(other, match) for other in before)])
     found = list(chains(matches, 0.25, overlap=0, max_gap=200))
     assert sorted(match for chain in found for match in chain) == matches
     assert sum(each.size for each in found[0]) - 0.25 * sum(map(skipped, found[0], found[0][1:])) == max(best.values())

@@ -71,6 +71,7 @@ def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
 
 
 def test_surrogates_depend_on_the_key_and_a_derived_key_on_the_corpus(spark):
-    assert draw(KEY, "phone", "2025550143", 0) == draw(KEY, "phone", "2025550143", 0) != draw(b"x", "phone", "2025550143", 0)
+    draws = [draw(key, "phone", "2025550143", 0) for key in (KEY, KEY, b"another")]
+    assert draws[0] == draws[1] != draws[2]
     keys = [key_from_corpus(documents(spark, enumerate(texts))) for texts in ("ab", "ba", "ac")]
     assert keys[0] == keys[1] != keys[2]

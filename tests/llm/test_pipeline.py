@@ -1,6 +1,5 @@
 """The whole pipeline, and every job on empty tables. The token in the texts is made up."""
 
-import inspect
 from functools import partial
 
 import pytest
@@ -10,12 +9,14 @@ from tests.llm.support import documents, edited, odd_rows, prose
 from tests.llm.test_bpe import library
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.tables import frame
+from tillhouse.catalogue import jobs_in
 from tillhouse.execution import concurrently
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
+from tillhouse.llm.corpus import read_corpus
 
 ITEM = prose("item", 20)
-JOBS = [job for name, job in inspect.getmembers(queries, inspect.isfunction) if job.__module__ == queries.__name__]
-JOBS = [job for job in JOBS if not job.__name__.startswith("_")] + [corpus_pipeline.run]
+JOBS = [*jobs_in("llm").values(), corpus_pipeline.run]
 
 
 def write_folder(spark, folder, rows, items):
@@ -37,12 +38,18 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     dropped += [(33, f"{prose('c', 50)} {ITEM}")]
     folder = write_folder(spark, tmp_path, [*clean, *dropped, (34, leaking), *odd_rows()], [(1, ITEM)])
 
-    kept = {row[:2] for row in clean + odd_rows() if (row[1] or "").strip()} | {(34, leaking.replace("0f" * 10, "[SECRET]"))}
+    kept = {row[:2] for row in clean + odd_rows() if (row[1] or "").strip()}
+    kept.add((34, leaking.replace("0f" * 10, "[SECRET]")))
     tokenizer = library(queries.TOKENIZER)
     expected = [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in kept]
     assert_same_rows(rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids"), expected)
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["secret_scan", small_dir, str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == read_corpus(spark, small_dir).count()
+
+
 @pytest.fixture(scope="module")
 def results_of_empty_tables(spark, tmp_path_factory):
     def run(job):

@@ -67,7 +67,7 @@ def test_each_language_has_its_own_threshold_and_ties_share_their_fate(spark, mo
     native = [(n, prose(f"new {n}", 200), "ka") for n in range(9)] + [(9, "### $$$ KA!! " * 30, "ka")]
     foreign = [(10 + n, prose(0, 50, "zh"), "zh") for n in range(3)]
     rows = [*native, *foreign, (20, "ka ki", None), (21, None, "ka"), (22, " ", "ka")]
-    found = {row[0]: row[1:] for row in rows_of(classify_quality(documents(spark, rows), model).drop("lang", "n_tokens"))}
+    found = {row[0]: row[3:] for row in rows_of(classify_quality(documents(spark, rows), model))}
     assert [doc_id for doc_id, (*_, keep) in found.items() if not keep] == [9, 21, 22]
     assert found[9][1:3] == (0.9, "tail") and found[21] == (None, None, None, False)
     assert {found[doc_id][1:3] for doc_id in (10, 11, 12, 20)} == {(0, "head")}

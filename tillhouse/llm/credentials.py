@@ -78,7 +78,8 @@ def find_secrets(documents: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     finding = F.struct("start", "kind_no", "kind", "role", "value_start", "end", "strong", *map(_link_column, ROLES))
     per_document = F.transform(F.sort_array(F.collect_list(finding)), lambda each: each.dropFields("kind_no"))
     found = _reported(texts, max_gap).groupBy(*DOCUMENT_KEY).agg(per_document.alias("findings"))
-    return with_findings(texts.drop("text"), found).select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
+    every_row = with_findings(texts.drop("text"), found)
+    return every_row.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def mask_secrets(documents: DataFrame, max_gap: int = MAX_GAP, mask: str = MASK) -> DataFrame:

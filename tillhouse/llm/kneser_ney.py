@@ -38,7 +38,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``weights`` has a ``key``, a ``value`` and a ``count`` per n-gram; ``unknown`` is log10 of an unseen word's share.
+    """``weights`` has ``key``, ``value`` and ``count`` per n-gram; ``unknown`` is log10 of an unseen word's share.
 
     Tokens are words and runs of signs, both as they are written, and one end per text.
     """
@@ -195,7 +195,9 @@ def _unigrams(counts: DataFrame) -> tuple[DataFrame, float]:
 def _interpolated(counts: DataFrame, lower: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """The n-grams with their ``probability``, and their contexts with the share that they have ``spared``."""
     ngrams, context, suffix = _discounted(counts), _names(size)[1:], _names(size - 1)
-    contexts = ngrams.groupBy(context).agg(F.sum("count").alias("total"), F.expr("sum(discount) / sum(count) AS spared"))
+    contexts = ngrams.groupBy(context).agg(
+        F.expr("sum(count) AS total"), F.expr("sum(discount) / sum(count) AS spared")
+    )
     joined = lookup(ngrams, lower.select(*suffix, F.col("probability").alias("lower")), suffix, "inner")
     joined = lookup(joined, contexts, context, "inner").withColumn("backed_off", F.expr("spared * lower"))
     probability = F.expr("(count - discount) / total + backed_off")

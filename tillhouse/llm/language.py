@@ -106,7 +106,7 @@ class LanguageModel:
         centroids, usual = (np.stack(fitted[name].to_numpy()) for name in ("centroid", "usual"))
         return cls(idf, centroids, fitted["lang"].to_numpy(), usual)
 
-    def predict(self, texts: pa.Array, min_closeness: float) -> dict[str, pa.Array]:
+    def predict(self, texts: pa.Array, min_closeness: float) -> pa.RecordBatch:
         vectors = ngram_counts(texts).tf_idf(self.idf)
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         rejected = vectors.letters == 0
@@ -117,7 +117,7 @@ class LanguageModel:
             length = np.log(np.maximum(vectors.letters, 1))
             usual = np.stack([np.interp(length, np.log(_LENGTHS), curve) for curve in self.usual], axis=1)
             rejected |= scores <= min_closeness * usual[np.arange(len(texts)), nearest]
-        return {"lang_pred": pa.array(languages, pa.string()), "score": pa.array(scores), "rejected": pa.array(rejected)}
+        return pa.record_batch({"lang_pred": pa.array(languages, pa.string()), "score": scores, "rejected": rejected})
 
 
 def identify(documents: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
@@ -168,7 +168,7 @@ def _verdict(spark: SparkSession, model: LanguageModel, min_closeness: float, te
 
     def nearest_language(texts: pa.Array) -> pa.Array:
         slices = small_slices(pa.table({"text": texts}).to_batches())
-        verdicts = [pa.record_batch(shared.value.predict(some["text"], min_closeness)) for some in slices]
+        verdicts = [shared.value.predict(some["text"], min_closeness) for some in slices]
         return pa.concat_batches(verdicts).to_struct_array()
 
     return F.arrow_udf(nearest_language, "lang_pred STRING, score DOUBLE, rejected BOOLEAN")(text)
@@ -189,8 +189,9 @@ def _document_frequencies(examples: DataFrame) -> np.ndarray:
 def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """Each language's documents of the lowest hash. Those far above the cut never reach the shuffle."""
     shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([(1.5 * limit + 32) / size for size in sizes.values()]))
-    drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).where(F.col("draw") <= shares[F.col("lang")])
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    likely = drawn.where(F.col("draw") <= shares[F.col("lang")])
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     return ranked.where(F.col("rank") <= limit).select("lang", "rank", "text")
 
 

@@ -2,8 +2,8 @@
 
 All training tokens are counted in a sharded table. The most frequent ones get a slot of the softmax each; the others
 share slots, and divide a slot's probability by their counts. The weights are trained in one pass over all training
-text by iterative parameter mixing (McDonald, Hall and Mann, 2010): in each round every task descends on its share of
-the documents, and the changes are averaged through a shuffle.
+text by iterative parameter mixing (McDonald, Hall and Mann, 2010): every task descends on its share of the documents,
+and from time to time the changes are averaged through a shuffle.
 """
 
 from __future__ import annotations
@@ -30,15 +30,16 @@ _BEGIN, _END = 1, 2
 _OWN_SLOTS = SLOTS * 3 // 4
 _SHARED_SLOTS = SLOTS - _OWN_SLOTS
 _ROWS_PER_MESSAGE = 256
+_SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The weights are averaged ``rounds`` times. A task reads ``partitions_per_task`` partitions in each round."""
+    """The pass has ``phases``, each of which ends by averaging. A task reads ``partitions_per_task`` partitions."""
 
     features: Features = Features()
     learning_rate: float = 0.3
-    rounds: int = 2
+    phases: int = 2
     partitions_per_task: int = 8
 
 
@@ -100,8 +101,8 @@ class MaxentModel:
 
         cores = documents.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, texts.rdd.getNumPartitions() // training.partitions_per_task)
-        for number in range(training.rounds):
-            share = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.rounds)) == number)
+        for number in range(training.phases):
+            share = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.phases)) == number)
             model = model._trained(share.coalesce(tasks), training.learning_rate / (number + 1))
         return model
 
@@ -140,12 +141,12 @@ class MaxentModel:
             split=predict_slots,
             new_shard=lambda: NumberShard(pa.int64()),
             finish=add_counts,
-            schema="doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE",
+            schema=_SCORES,
             table=self.counts,
         )
 
     def _trained(self, texts: DataFrame, learning_rate: float) -> MaxentModel:
-        """One round: the mean of the tasks' changes, each weighted by its number of tokens, is added to the weights."""
+        """One phase: the mean of the tasks' changes, each weighted by its number of tokens, is added to the weights."""
         shared = texts.sparkSession.sparkContext.broadcast((self.vocabulary, self.features, self.softmax))
 
         def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,8 @@ class MaxentModel:
             for batch in small_slices(batches):
                 own.descend(vocabulary.read(batch["text"], features)[2], seen, learning_rate)
             if seen.any():
-                changes, firsts = (own.weights - start.weights).astype(np.float16), range(0, len(seen), _ROWS_PER_MESSAGE)
+                changes = (own.weights - start.weights).astype(np.float16)
+                firsts = range(0, features.size, _ROWS_PER_MESSAGE)
                 parts = [changes[first : first + _ROWS_PER_MESSAGE].tobytes() for first in firsts]
                 yield pa.record_batch({"first": firsts, "share": [int(seen.sum())] * len(parts), "change": parts})
 

@@ -76,7 +76,8 @@ class Routes:
         order = np.argsort(self.cells)
         groups = self.groups[order[np.searchsorted(self.cells, cells, sorter=order)]]
         blocks = self.blocks[groups]
-        return as_lists(ranges(self._first_tiles()[groups] + draws % self.parts[groups] * blocks, blocks), offsets_of(blocks))
+        firsts = self._first_tiles()[groups] + draws % self.parts[groups] * blocks
+        return as_lists(ranges(firsts, blocks), offsets_of(blocks))
 
     def data_tiles(self, points: np.ndarray, draws: np.ndarray) -> pa.Array:
         within_reach = _distances(points, self.pivots) <= self.reach

@@ -177,8 +177,7 @@ def _excerpts(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
         wanted, per_text = list_parts(batch["wanted"])
         first, end = (wanted.field(name).to_numpy() for name in ("first", "end"))
         rows, texts = row_numbers(per_text), batch["text"].to_pylist()
-        _, offsets, starts, ends = _located_words(batch["text"])
-        begin, stop = starts[offsets[rows] + first], ends[np.minimum(offsets[rows] + end, offsets[rows + 1]) - 1]
+        begin, stop = _LocatedWords(batch["text"]).span(rows, first, end)
         excerpts = [texts[row][a:b] for row, a, b in zip(rows, begin, stop)]
         keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
         return keys | {"first": first, "end": end, "begin": begin, "excerpt": excerpts}
@@ -201,30 +200,42 @@ def _aligned(found: DataFrame, excerpts: DataFrame, search: Search) -> DataFrame
     edit_cost = search.min_identity / (1 - search.min_identity)
 
     def align_all(batch: pa.RecordBatch) -> dict:
-        (a, a_at, a_starts, a_ends), (b, b_at, b_starts, b_ends) = (_located_words(batch[f"{s}_excerpt"]) for s in "xy")
+        own, source = _LocatedWords(batch["x_excerpt"]), _LocatedWords(batch["y_excerpt"])
         rows, passages = [], []
         for row, each in enumerate(batch.drop_columns(["x_excerpt", "y_excerpt"]).to_pylist()):
             chain = [Match(m["x"] - each["x_first"], m["y"] - each["y_first"], m["size"]) for m in each["chain"]]
-            runs = align(a[a_at[row] : a_at[row + 1]], b[b_at[row] : b_at[row + 1]], chain)
+            runs = align(own.hashes(row), source.hashes(row), chain)
             for stretch in best_stretches(runs, edit_cost, search.max_edit):
-                (x, y, _), (last_x, last_y, size) = stretch[0], stretch[-1]
-                if (n_words := last_x + size - x) >= search.min_words:
-                    own = np.array([a_starts[a_at[row] + x], a_ends[a_at[row] + last_x + size - 1]]) + each["x_begin"]
-                    other = np.array([b_starts[b_at[row] + y], b_ends[b_at[row] + last_y + size - 1]]) + each["y_begin"]
+                first, last = stretch[0], stretch[-1]
+                if (n_words := last.x + last.size - first.x) >= search.min_words:
+                    here = own.span(row, first.x, last.x + last.size) + each["x_begin"]
+                    there = source.span(row, first.y, last.y + last.size) + each["y_begin"]
                     rows.append(row)
-                    passages.append([*own, *other, n_words, sum(run.size for run in stretch)])
-        pairs, numbers = batch.take(pa.array(rows, pa.int64())), np.array(passages, np.int64).reshape(-1, len(_ALIGNMENT))
+                    passages.append([*here, *there, n_words, sum(run.size for run in stretch)])
+        pairs = batch.take(pa.array(rows, pa.int64()))
+        numbers = np.array(passages, np.int64).reshape(-1, len(_ALIGNMENT))
         return {name: pairs[name] for name in _PAIR} | dict(zip(_ALIGNMENT, numbers.T))
 
     fields = (F.first(name).alias(name) for name in ("first", "begin", "excerpt"))
-    both_sides = lookup(found, excerpts.groupBy("chain_id").pivot("axis", ["x", "y"]).agg(*fields), ["chain_id"], "inner")
+    both_sides = excerpts.groupBy("chain_id").pivot("axis", ["x", "y"]).agg(*fields)
     schema = ", ".join([_PAIR_SCHEMA, *(f"{name} BIGINT" for name in _ALIGNMENT)])
-    return map_slices(both_sides, align_all, schema, "x_excerpt")
+    return map_slices(lookup(found, both_sides, ["chain_id"], "inner"), align_all, schema, "x_excerpt")
 
 
-def _located_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes and offsets of the words, and the code points of their own text at which they start and end."""
-    words, (data, text_offsets) = split_words(texts), string_parts(texts)
-    code_points = offsets_of(data & 0xC0 != 0x80)
-    origins = np.repeat(code_points[text_offsets[:-1]], words.counts)
-    return words.hashes, words.offsets, code_points[words.starts] - origins, code_points[words.ends] - origins
+class _LocatedWords:
+    """The words of some texts, with their places in code points."""
+
+    def __init__(self, texts: pa.Array):
+        self._words, (data, text_offsets) = split_words(texts), string_parts(texts)
+        code_points = offsets_of(data & 0xC0 != 0x80)
+        origins = np.repeat(code_points[text_offsets[:-1]], self._words.counts)
+        self._starts, self._ends = code_points[self._words.starts] - origins, code_points[self._words.ends] - origins
+
+    def hashes(self, row: int) -> np.ndarray:
+        return self._words.hashes[self._words.offsets[row] : self._words.offsets[row + 1]]
+
+    def span(self, row: int | np.ndarray, first: int | np.ndarray, end: int | np.ndarray) -> np.ndarray:
+        """Where the words from ``first`` to before ``end``, or to the end of the text, start and end in it."""
+        offsets = self._words.offsets
+        last = np.minimum(offsets[row] + end, offsets[row + 1]) - 1
+        return np.array([self._starts[offsets[row] + first], self._ends[last]])

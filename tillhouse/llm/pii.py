@@ -42,7 +42,8 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 
     mentions = affected.select("row", F.inline("mentions"))
     resolved = lookup(mentions, assign_surrogates(mentions, key), _ENTITY)
-    edits = resolved.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
+    edit = F.struct("start", "end", "kind", "surrogate")
+    edits = resolved.groupBy("row").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     with_edits = lookup(affected.drop("mentions"), edits, ["row"])
     rewritten = map_slices(with_edits, _rewrite, "doc_id BIGINT, text STRING, kinds ARRAY<STRING>")
     return clean.union(rewritten).select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), "kinds")
@@ -51,7 +52,7 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``, distinct within its kind.
 
-    Entities draw in rounds. A draw fails if it is a real value or was given out before, and of several entities with
+    All entities draw at once. A draw fails if it is a real value or was given out before, and of several entities with
     the same draw the smallest wins; only the losers draw again. The result does not depend on the order of rows.
     """
     real = pending = materialize(entities.select(*_ENTITY).distinct())
@@ -61,7 +62,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         draws = map_slices(pending, partial(_draw_all, key=key, attempt=attempt), schema, "value")
         reserved = real.where("kind <> 'given_name'").selectExpr("kind", "value AS surrogate")
         claims = union_all([draws, reserved, *(earlier.drop("value") for earlier in settled)])
-        judged = claims.groupBy("kind", "surrogate").agg(F.min("value").alias("value"), F.expr("any(value IS NULL) AS taken"))
+        judged = claims.groupBy("kind", "surrogate").agg(
+            F.expr("min(value) AS value"), F.expr("any(value IS NULL) AS taken")
+        )
         settled.append(materialize(judged.where("NOT taken").select(*_ENTITY, "surrogate")))
         pending = materialize(pending.join(settled[-1], _ENTITY, "left_anti"))
         if pending.isEmpty():

@@ -40,7 +40,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, counts and a digest of its strong findings, and the ``spans`` of these and the linked ones."""
+    """Per document, counts and a digest of its strong findings, and the ``spans`` of these and the linked ones."""
     strong = F.filter("findings", lambda each: each["strong"])
 
     def number_of(kind: str) -> Column:
@@ -88,8 +88,10 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeats(read_corpus(spark, data_dir))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
-    """For each vector whose id is divisible by ``query_every``, the ``k`` best of all others by integer inner product."""
+def nearest_vectors(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256
+) -> DataFrame:
+    """For each vector whose id is divisible by ``query_every``, the ``k`` best others by integer inner product."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", neighbours.quantize(F.col("embedding"), scale).alias("vector"))
     return neighbours.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)

@@ -5,13 +5,14 @@ once, however frequent: that is what keeps hot words from loading one task. The
 table as one packed message per block and shard, and the answers return to the block, which lays them out by
 position. The block itself is moved once, in the same shuffle as its questions, and waits there for the answers.
 
-There is one shard per shuffle partition. A task holds one shard of the table, or one block.
+There are as many shards as shuffle partitions. A task holds its own shards of the table, or one block at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ _NONE = -1
 
 @dataclass(frozen=True)
 class Joined:
-    """Some documents after the join: row ``i`` has ``values[slot]`` for each of ``slots[offsets[i]:offsets[i + 1]]``."""
+    """Documents after the join: row ``i`` has ``values[slot]`` for each of ``slots[offsets[i]:offsets[i + 1]]``."""
 
     rows: pa.RecordBatch
     offsets: np.ndarray
@@ -41,6 +42,13 @@ class Joined:
     values: pa.Array
 
 
+class Shard(Protocol):
+    """The part of a table that one task holds."""
+
+    def values_of(self, keys: pa.Array) -> pa.Array:
+        """A number, or a list of numbers, for each key."""
+
+
 class NumberShard:
     """One shard of a stored table of 64-bit keys and numbers. A key that it lacks has the value 0."""
 
@@ -64,7 +72,7 @@ class NumberShard:
 def join_positions(
     texts: DataFrame,
     split: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    new_shard: Callable[[], NumberShard],
+    new_shard: Callable[[], Shard],
     finish: Callable[[Joined], dict],
     schema: str,
     table: DataFrame | None = None,
@@ -72,9 +80,9 @@ def join_positions(
     """Give one row of ``schema`` for each row of ``texts``.
 
     ``split`` turns a partition into small batches with a list column ``keys`` of strings or 64-bit integers; their
-    other columns come back as ``Joined.rows``. ``new_shard`` makes an object whose ``values_of`` answers keys, and
-    whose ``add`` first gets its share of ``table`` (``key``, ``value``), if there is one. ``finish`` returns the
-    columns of ``schema`` by name.
+    other columns come back as ``Joined.rows``. ``new_shard`` makes the object that answers keys; with a ``table``
+    of ``key`` and ``value`` that is a ``NumberShard``, which first gets its share. ``finish`` returns the columns of
+    ``schema`` by name.
     """
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -83,7 +91,7 @@ def join_positions(
             yield _questions(number, block, shards)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             parts = _by_shard(_shard_numbers(batch["key"], shards), batch["key"], batch["value"])
             yield _messages([_NONE] * len(parts), list(parts), list(parts.values()))
 
@@ -130,7 +138,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gathered, size = [], 0
     for batch in batches:
         gathered.append(batch)
-        size += len(batch["keys"].flatten()) + batch.num_rows
+        size += batch.num_rows + (len(batch["keys"].flatten()) if "keys" in batch.column_names else 0)
         if size >= BLOCK_POSITIONS:
             block, gathered, size = pa.concat_batches(gathered), [], 0
             yield block
@@ -155,7 +163,7 @@ def _questions(number: int, block: pa.RecordBatch, shards: int) -> pa.RecordBatc
     return _messages([number] * len(parts), list(parts), list(parts.values()))
 
 
-def _answers(questions: pa.RecordBatch, shard: NumberShard) -> pa.RecordBatch:
+def _answers(questions: pa.RecordBatch, shard: Shard) -> pa.RecordBatch:
     asked = [unpack(payload)[0] for payload in questions["payload"].to_pylist()]
     values = shard.values_of(pa.concat_arrays(asked))
     cuts = offsets_of([len(keys) for keys in asked])
