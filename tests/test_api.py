@@ -102,7 +102,8 @@ def test_a_repeated_member_costs_no_other_record(spark):
 
 def test_an_extreme_or_disguised_element_is_judged_alone(spark):
     user = '{"id": 1, "name": "", "username": "", "e\\u006dail": "a\\"@example.com"%s}'
-    extras = ["", f', "big": {"9" * 1100}', f', "deep": {"[" * 5000}{{"id": "]"}}{"]" * 5000}', f', "{"n" * 60_000}": 0']
+    deep = "[" * 5000 + '{"id": "]"}' + "]" * 5000
+    extras = ["", f', "big": {"9" * 1100}', f', "deep": {deep}', f', "{"n" * 60_000}": 0']
     elements = [user % extra for extra in [*extras, ', "address": {"id": 2, "id": 3}']] + [json.dumps(user % "")]
     checked = api.endpoint_records(answers(spark, users=f"[{', '.join(elements)}]"), api.USERS)
     expected = [(n, 1, 'a"@example.com', "") for n in range(1, 6)] + [(6, None, None, "id,name,username,email")]

@@ -110,13 +110,11 @@ def test_a_parent_of_the_same_batch_is_on_time(result):
 
 
 def test_user_activity_takes_the_last_record_of_a_repeated_id(result):
+    comments = [(7, "a@example.com"), (8, " A@example.com"), (8, " "), (9, "b"), (6, "c")]
     pages = {
         "/users": [{"id": n, "username": name} for n, name in ((1, "old"), (1, "new"), (2, "quiet"))],
         "/posts": [{"id": n, "userId": user} for n, user in ((7, 2), (7, 1), (8, 1), (9, 3))],
-        "/comments": [
-            {"id": n, "postId": post, "email": email}
-            for n, (post, email) in enumerate([(7, "a@example.com"), (8, " A@example.com"), (8, " "), (9, "b"), (6, "c")])
-        ],
+        "/comments": [{"id": n, "postId": post, "email": email} for n, (post, email) in enumerate(comments)],
     }
     blank = dict.fromkeys(["name", "email", "title", "body"], "")
     bodies = {endpoint: json.dumps([blank | record for record in page]) for endpoint, page in pages.items()}

@@ -51,7 +51,7 @@ def test_a_second_delivery_is_appended_a_retry_is_not_and_a_reused_number_is_ref
     assert staging.pending_batches(stored, [kind]) == [1, 2]
 
 
-def test_the_intake_skips_an_unreadable_source_but_stops_at_a_failed_write(spark, store, folders, tmp_path, monkeypatch):
+def test_intake_skips_an_unreadable_source_but_stops_at_a_failed_write(spark, store, folders, tmp_path, monkeypatch):
     def refuse(*arguments, **options):
         raise OSError("disk full")
 

@@ -21,6 +21,7 @@ from tillhouse.quality.audits import key_violations
 from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.store import TableStore
 from tillhouse.warehouse import orders
+from tillhouse.warehouse.history import HISTORY
 
 EARLIER = datetime(2020, 1, 1)
 
@@ -36,7 +37,7 @@ def with_a_past(tables):
         "prior_billing": [(50 - n, n * 7, Decimal(n), EARLIER) for n in (1, 3, 6)],
         "prior_waiting_lines": [(10**15 + k, *line, EARLIER) for k, line in enumerate(values * 2) if line[0] > 6],
         "prior_customer_history": [(n, n, 1, *names, EARLIER, None, True) for n in range(1, 6)],
-        "prior_watermarks": [(1, "other", datetime(2030, 1, 1)), (2, "dim_customer_history", min(BATCH_TIMES.values()))],
+        "prior_watermarks": [(1, "other", datetime(2030, 1, 1)), (2, HISTORY, min(BATCH_TIMES.values()))],
     }
 
 
@@ -50,6 +51,7 @@ def expected_log(tables):
     model.history = {row[1]: [list(row[3:])] for row in tables["prior_customer_history"]}
     model.mark, staged = tables["prior_watermarks"][1][2], []
     totals = {line["load_id"]: line["total_price"] for line in [*valid(tables["order_line_feed"]), *model.waiting]}
+    prior_totals = [row[5] for row in tables["prior_order_lines"]]
 
     for batch_no in BATCH_TIMES:
         before = deepcopy(model)
@@ -65,13 +67,14 @@ def expected_log(tables):
         yield batch_no, "dim_customer_history", sum(map(len, model.history.values())), None, closed, model.mark
         yield batch_no, "dim_customer", len(model.customers), None, changed("customers"), None
         yield batch_no, "dim_product", len(model.products), None, changed("products"), None
-        counts = {"dim_date": 1461, "dim_order_status": 5, "dim_category": len(model.categories), "staging": len(staged)}
+        counts = {"dim_date": 1461, "dim_order_status": 5, "dim_category": len(model.categories)}
+        yield batch_no, "staging", len(staged), None, 0, None
         yield from ((batch_no, name, count, None, 0, None) for name, count in counts.items())
         amounts = {
             "fact_sales": [row[7] for row in tables["dw_sales"]] + [totals[sale[0]] for sale in model.sales],
             "fact_orders": [order[3] for order in model.orders.values()],
             "fact_billing": [order[3] for order in model.orders.values()],
-            "fact_order_lines": [row[5] for row in tables["prior_order_lines"]] + [totals[n] for n, *_ in model.order_lines],
+            "fact_order_lines": prior_totals + [totals[n] for n, *_ in model.order_lines],
             "waiting_lines": [line["total_price"] for line in model.waiting],
         }
         for name, each in amounts.items():

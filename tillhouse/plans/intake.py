@@ -31,7 +31,11 @@ _TARGETS = {feed.route: (csv_ingest.text_kind(feed), csv_ingest.EXPORT, feed.fil
 
 
 def take_delivery(
-    store: TableStore, csv_pieces: Source, responses: Source, batch_no: int | None = None, run_time: datetime | None = None
+    store: TableStore,
+    csv_pieces: Source,
+    responses: Source,
+    batch_no: int | None = None,
+    run_time: datetime | None = None,
 ) -> int:
     """Account for, export and stage one delivery, and return its number.
 
@@ -83,4 +87,5 @@ def delivery_report(snapshot: Snapshot, batches: Collection[int]) -> DataFrame:
 
 def _exported_rows(run: Run) -> DataFrame:
     outputs = {target: read_group_lines(run, export, group) for target, (_, export, group) in _TARGETS.items()}
-    return union_tagged({name: rows.selectExpr("count(*) AS rows_exported") for name, rows in outputs.items()}, "target")
+    counts = {target: lines.selectExpr("count(*) AS rows_exported") for target, lines in outputs.items()}
+    return union_tagged(counts, "target")

@@ -125,7 +125,9 @@ class Run(Snapshot):
         columns = empty_table(self.spark, schema).dtypes
         self.tables[name] = {"columns": columns, "folders": [], "adopted": Files(self.spark, path).absolute(path)}
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None
+    ) -> DataFrame:
         """Add rows to a table, and return them as read from the new files.
 
         A ``partition_by`` column whose name starts with ``_`` only lays the files out, and is no column of the table.
@@ -154,7 +156,9 @@ class Run(Snapshot):
             for name, names in columns.items()
         ]
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table. They may be derived from what it held so far."""
         self.drop(name)
         return self.append(name, rows, partition_by, sort_by)

@@ -40,13 +40,13 @@ class FolderListing:
         return self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **self._mounts)
 
     def files(self) -> DataFrame:
-        """``file_id`` from 1 in the order of the paths, ``folder``, ``file_name``, and the ``uri`` that it is read by."""
+        """``file_id`` from 1 in the order of the paths, ``folder``, ``file_name``, and the ``uri`` to read it by."""
         rows = [(number, *path.rsplit("/", 1), uri) for number, (path, uri) in enumerate(sorted(self._uris.items()), 1)]
         schema = pa.schema({"file_id": pa.int64(), "folder": pa.string(), "file_name": pa.string(), "uri": pa.string()})
         return self._spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
     def contents(self) -> DataFrame:
-        """``uri``, ``length`` and ``content`` of the files that have any bytes and, if those are asked for, give them."""
+        """``uri``, ``length`` and ``content`` of each file that has bytes; if they are read and fail, it has no row."""
         return self._found.selectExpr(f"{FILE_URI} AS uri", "length", "content")
 
 

@@ -43,8 +43,8 @@ def admit(run: Run, kind: str, offered: Mapping[int, Fingerprint]) -> list[int]:
     for batch_no, now in offered.items():
         if (before := known.get(str(batch_no), now)) != now:
             raise BatchConflict(
-                f"Batch {batch_no} of {kind} was taken in with {before[0]} rows and now has {now[0]}, not all the same. "
-                "Deliver new rows under a new batch number."
+                f"Batch {batch_no} of {kind} was taken in with {before[0]} rows and now has {now[0]}, "
+                "not all the same. Deliver new rows under a new batch number."
             )
     new = {batch_no: now for batch_no, now in offered.items() if str(batch_no) not in known}
     add_rows(run, kind, new)

@@ -27,7 +27,7 @@ def open_warehouse(run: Run, data_dir: str) -> None:
 
 
 def take_over_prior_state(run: Run, data_dir: str) -> None:
-    """Start the order facts, the waiting lines and the customer history from the ``prior_`` tables, with all their keys.
+    """Start the order facts, waiting lines and customer history from the ``prior_`` tables, with all their keys.
 
     They are copied once, into the layout that lets later loads read and rewrite only what they touch.
     """
@@ -40,7 +40,8 @@ def take_over_prior_state(run: Run, data_dir: str) -> None:
         return union_all([empty, rows]).select(*empty.columns)
 
     def with_order_ids(table: str, schema: str) -> DataFrame:
-        return shaped(lookup(prior(table), prior("prior_orders").select("order_key", "order_id"), ["order_key"]), schema)
+        order_ids = prior("prior_orders").select("order_key", "order_id")
+        return shaped(lookup(prior(table), order_ids, ["order_key"]), schema)
 
     lines = with_order_ids("prior_order_lines", schemas.FACT_ORDER_LINES)
     valid_to = F.when(F.col("is_current"), moment(history.OPEN_END)).otherwise(F.col("valid_to"))
