@@ -49,6 +49,13 @@ def test_estimate_or_model_has_rows_exactly_if_its_input_has(results, name, fold
     assert bool(rows) == (folder == "awkward_dir")
 
 
+@pytest.mark.parametrize(("name", "folder"), [("incremental_warehouse_load", "awkward_dir")])
+def test_without_a_past_loading_batch_by_batch_ends_like_loading_all_at_once(results, awkward_dir, name, folder):
+    _, log, _ = results[name, folder].result()
+    _, at_once = run_sql(awkward_dir, expected_sql(JOBS["warehouse_load"]))
+    assert len(at_once) == 9 and set(at_once) < {row[1:4] for row in log if row[0] == log[-1][0]}
+
+
 @pytest.mark.parametrize("name", WRITING_JOBS)
 @pytest.mark.parametrize("folder", ["awkward_dir"])
 def test_a_second_start_into_the_same_folder_doubles_nothing(results, name, folder):

@@ -121,12 +121,6 @@ def test_purged_rows_are_gone_from_the_disk_and_the_inputs_are_not(loaded):
     assert len(list(Path(data_dir).glob("*/part-*"))) == len(schemas.INPUT_TABLES)
 
 
-def test_without_a_past_the_last_run_equals_loading_all_batches_at_once(spark, small_dir):
-    log = queries.incremental_warehouse_load(spark, small_dir).where("batch_no = 6")
-    at_once = rows_of(queries.warehouse_load(spark, small_dir))
-    assert len(at_once) == 9 and set(at_once) < set(rows_of(log, "table_name", "row_count", "amount"))
-
-
 def test_a_changed_status_rewrites_only_its_own_range_of_orders(spark, store, monkeypatch):
     def deliver(batch_no, text):
         with store.run() as run:

@@ -59,7 +59,7 @@ def test_a_batch_is_staged_once_and_leaves_earlier_ones_untouched(store, stage):
 
 def test_a_further_row_under_a_known_batch_number_is_refused(store, stage):
     stage(FIRST + SECOND)
-    with pytest.raises(BatchConflict, match="Batch 2 of order_feed was taken in with 2 rows and now has 3"):
+    with pytest.raises(BatchConflict, match="Batch 2 of order_feed was taken in before and now has 1 further"):
         stage(FIRST + SECOND + STRAGGLER)
     assert store.published().number == 1
 

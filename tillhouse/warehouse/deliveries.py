@@ -19,6 +19,9 @@ Fingerprint = list[int]
 class BatchConflict(ValueError):
     """A batch number that was taken in before has come again with other rows."""
 
+    def __init__(self, kind: str, batch_no: int, difference: str):
+        super().__init__(f"Batch {batch_no} of {kind} was taken in before and now has {difference}; use a new number.")
+
 
 def fingerprint(rows: DataFrame, identity: Sequence[str]) -> Fingerprint:
     """The fingerprint of one delivery, by the columns that identify its rows."""
@@ -37,16 +40,17 @@ def taken_batches(snapshot: Snapshot, kind: str | None = None) -> list[int]:
     return sorted({int(batch) for name, known in list(kinds.items()) if kind in (None, name) for batch in list(known)})
 
 
+def changed_batches(snapshot: Snapshot, kind: str, offered: Mapping[int, Fingerprint]) -> list[int]:
+    """The offered batches that were taken in before with other rows."""
+    known = snapshot.state.get("deliveries", {}).get(kind, {})
+    return sorted(batch_no for batch_no, now in offered.items() if known.get(str(batch_no), now) != now)
+
+
 def admit(run: Run, kind: str, offered: Mapping[int, Fingerprint]) -> list[int]:
     """Record the offered batches and return those that are new; raise ``BatchConflict`` if a known one differs."""
-    known = run.state.get("deliveries", {}).get(kind, {})
-    for batch_no, now in offered.items():
-        if (before := known.get(str(batch_no), now)) != now:
-            raise BatchConflict(
-                f"Batch {batch_no} of {kind} was taken in with {before[0]} rows and now has {now[0]}, "
-                "not all the same. Deliver new rows under a new batch number."
-            )
-    new = {batch_no: now for batch_no, now in offered.items() if str(batch_no) not in known}
+    if changed := changed_batches(run, kind, offered):
+        raise BatchConflict(kind, changed[0], "other rows")
+    new = {batch_no: offered[batch_no] for batch_no in offered.keys() - taken_batches(run, kind)}
     add_rows(run, kind, new)
     return sorted(new)
 

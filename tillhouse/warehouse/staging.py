@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import concurrently
 from tillhouse.functions.dates import moment
 from tillhouse.model.feeds import ARRIVAL, FEEDS, Feed, fits
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.rules import broken_rules
 from tillhouse.operators.unions import union_all, union_tagged
 from tillhouse.quality.validation import checked_rows, typed_rows
@@ -28,6 +29,8 @@ COMMENTS = "comments"
 STAGED_KINDS = (*(feed.name for feed in FEEDS), COMMENTS)
 RETENTION = timedelta(days=30)
 
+# The load ids of purged feed rows, as 64-bit words with one bit per id.
+_PURGED_IDS = "purged_load_ids"
 _COMMENT_LIMITS = {"name": fits("name", 500), "email": fits("email", 200)}
 
 
@@ -60,14 +63,15 @@ def stage_feed(run: Run, feed: Feed, raw: DataFrame, source: str = "CSV") -> lis
     """Append a feed's new batches to staging, and their invalid and over-long rows to quarantine.
 
     Nothing is shuffled, cleansed or deduplicated. Batches that were delivered before are passed over, so a retry stages
-    nothing twice; if one of them has other rows now, ``BatchConflict`` is raised. Returns the numbers of the new ones.
+    nothing twice; if one of them has gained rows, ``BatchConflict`` is raised. Returns the numbers of the new ones.
     """
     offered, known = deliveries.feed_fingerprints(raw), delivered_batches(run, [feed.name])
-    deliveries.admit(run, feed.name, {batch: offered[batch] for batch in offered.keys() & known})
+    if changed := deliveries.changed_batches(run, feed.name, offered):
+        _refuse_gained_rows(run, feed, raw, changed)
     new = sorted(offered.keys() - known)
     if new or staging_table(feed.name) not in run.tables:
         _append_feed(run, feed, raw.where(F.col("batch_no").isin(new)), source)
-        deliveries.admit(run, feed.name, offered)
+        deliveries.add_rows(run, feed.name, {batch: offered[batch] for batch in new})
         mark_pending(run, feed.name, new)
     return new
 
@@ -207,8 +211,8 @@ def purge(run: Run, now: datetime, retention: timedelta = RETENTION) -> dict[str
     kinds = [kind for kind in STAGED_KINDS if run.folders(staging_table(kind)) and _noted(run, kind, "processed")]
     if not kinds:
         return dict.fromkeys(STAGED_KINDS, 0)
-    processed = {kind: read_staging(run, kind).where("processed").select("batch_no", "loaded_at") for kind in kinds}
-    ages = union_tagged(processed, "kind").groupBy("kind", "batch_no")
+    rows = union_tagged({kind: read_staging(run, kind).where("processed") for kind in kinds}, "kind")
+    ages = rows.groupBy("kind", "batch_no")
     aged_batches = ages.agg(F.count_if(expired).alias("old"), F.count("*").alias("rows")).where("old > 0").collect()
 
     def purge_table(kind: str) -> int:
@@ -220,7 +224,10 @@ def purge(run: Run, now: datetime, retention: timedelta = RETENTION) -> dict[str
             run.append(name, kept, "batch_no")
         return sum(batch.old for batch in aged)
 
-    return dict(zip(STAGED_KINDS, concurrently(run.spark, *(partial(purge_table, kind) for kind in STAGED_KINDS))))
+    steps = [partial(purge_table, kind) for kind in STAGED_KINDS]
+    if any(batch.kind != COMMENTS for batch in aged_batches):
+        steps.append(partial(_remember_ids, run, rows.where(expired & (F.col("kind") != COMMENTS))))
+    return dict(zip(STAGED_KINDS, concurrently(run.spark, *steps)))
 
 
 def staging_contents(snapshot: Snapshot) -> DataFrame:
@@ -234,6 +241,24 @@ def staging_contents(snapshot: Snapshot) -> DataFrame:
     return union_tagged({kind: read_staging(snapshot, kind).selectExpr(*totals) for kind in kinds}, "table_name")
 
 
+def _remember_ids(run: Run, purged: DataFrame) -> None:
+    words = purged.groupBy("kind", "batch_no", F.expr("shiftright(load_id, 6) AS word"))
+    run.append(_PURGED_IDS, words.agg(F.expr("bit_or(shiftleft(1L, int(load_id & 63))) AS bits")))
+
+
+def _refuse_gained_rows(snapshot: Snapshot, feed: Feed, raw: DataFrame, batches: list[int]) -> None:
+    """Let known batches pass if they are offered in part only; every row must be staged, quarantined or purged."""
+    in_batches, key = F.col("batch_no").isin(batches), ["batch_no", "load_id"]
+    held = union_all(snapshot.read(table(feed.name)).select(*key) for table in (staging_table, quarantine_table))
+    absent = raw.where(in_batches).select(*key).join(held.where(in_batches), key, "left_anti")
+    purged = snapshot.read(_PURGED_IDS, "kind string, batch_no int, word bigint, bits bigint")
+    was_purged = f"kind = '{feed.name}' AND bit_get(bits, int(load_id & 63)) = 1"
+    in_words = absent.withColumn("word", F.shiftright("load_id", 6))
+    gained = lookup(in_words, purged, ["batch_no", "word"], "left_anti", was_purged).groupBy("batch_no").count()
+    if first := gained.orderBy("batch_no").first():
+        raise deliveries.BatchConflict(feed.name, first.batch_no, f"{first['count']} further rows")
+
+
 def _append_feed(run: Run, feed: Feed, raw: DataFrame, source: str) -> None:
     _append(run, feed.name, checked_rows(raw.select(*ARRIVAL, *feed.columns), feed).withColumn("source", F.lit(source)))
 
