@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,26 +22,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     for number in count():
         groups = materialize(_nearby_leaders(links, number))
         passes.append(groups)
-        links = materialize(_contracted(links, groups))
+        links = materialize(_contracted(links, broadcast_if_small(groups)))
         if links.isEmpty():
             break
 
     # The last passes are the smallest, so the labels are followed from there back to the first.
     components = passes.pop()
     for groups in reversed(passes):
-        later = components.selectExpr("node AS component", "component AS final")
+        later = measured(components.selectExpr("node AS component", "component AS final"))
         components = lookup(groups, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
 def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node with the node of lowest priority that is at most two links away."""
-    near = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
+    near = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
     def leaders(candidates: DataFrame, column: str) -> DataFrame:
         return candidates.groupBy("node").agg(F.expr(f"min_by({column}, xxhash64({seed}, {column})) AS component"))
 
-    within_one_link = leaders(near, "neighbour").withColumnRenamed("node", "neighbour")
+    or_itself = f"if(xxhash64({seed}, node) < xxhash64({seed}, component), node, component) AS component"
+    within_one_link = measured(leaders(near, "neighbour").selectExpr("node AS neighbour", or_itself))
     return leaders(lookup(near, within_one_link, ["neighbour"]), "component")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import materialize
 from tillhouse.operators.unions import union_all
 
 BROADCAST_BYTES = 4 * 2**20
@@ -25,6 +26,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store a derived table, so that its true size decides whether joins broadcast it or shuffle both sides."""
+    return broadcast_if_small(materialize(table))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key and no null keys.
 
