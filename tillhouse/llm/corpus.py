@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
 from tillhouse.llm.workers import make_importable
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 from tillhouse.sources.tables import table_path
 
 # The hash of the text tells apart rows whose id is null or used twice.
@@ -37,7 +36,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 def with_findings(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, one row per ``DOCUMENT_KEY``. They are stored first, so that few of them move no text."""
-    return lookup(keyed, broadcast_if_small(materialize(findings)), DOCUMENT_KEY, how)
+    return lookup(keyed, measured(findings), DOCUMENT_KEY, how)
 
 
 def join_documents(documents: DataFrame, stored: DataFrame, how: str) -> DataFrame:

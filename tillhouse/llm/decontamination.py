@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 from tillhouse.llm.corpus import DOCUMENT_KEY, join_documents, keyed_texts, whole_text, with_findings
 from tillhouse.llm.spans import merge_spans, total_length
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import lookup, measured
 
 # Runs of ASCII letters, digits and anything beyond ASCII. Java tests a spelled-out class by one lookup, unlike ranges.
 _WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -42,7 +42,7 @@ class Matching:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each document: ``n_words``, the ``spans`` of words inside occurrences, their ``n_hit`` words and ``item_ids``.
+    """Per document: ``n_words``, the ``spans`` of words inside occurrences, their ``n_hit`` words and ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. The letters A to Z match in either case. Each input row gives one row,
     also where its id is null or repeated. Null and empty texts have no words, on either side. An item that is repeated
@@ -82,7 +82,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> t
     tokens = _shingles(windows.drop("item_id").distinct(), max(widths))
     tokens = materialize(tokens.where("position < n_shingles").drop("words"))
 
-    wanted = broadcast_if_small(materialize(tokens.select("shingle").distinct())).withColumn("is_wanted", F.lit(True))
+    wanted = measured(tokens.select("shingle").distinct()).withColumn("is_wanted", F.lit(True))
     split = texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words"))
     is_head = f"coalesce(position, 0) = 0 AND width = {widths[0]} AS is_head"
     shingled = _shingles(split.withColumn("width", F.explode(F.lit(widths))), max(widths))

@@ -22,7 +22,8 @@ from tillhouse.llm.arrays import map_slices, merge_labels, portions, row_numbers
 from tillhouse.llm.corpus import DOCUMENT_KEY, join_documents, keyed_texts, own_columns, with_findings
 from tillhouse.llm.forest import Forest
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, measured
+from tillhouse.operators.unions import union_all
 
 # A task holds at most two blocks, of a trie's leaves or of a neighbourhood's texts.
 BLOCK_LEAVES = 4096
@@ -74,13 +75,17 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
     verified = materialize(_verified(keyed, texts, neighbourhoods, forest))
 
     components = connected_components(verified.where("text_id <> root").selectExpr("text_id AS a", "root AS b"))
-    links = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
-    linked = lookup(lookup(texts, links, ["text_id"]), components.withColumnRenamed("node", "text_id"), ["text_id"])
-    n_links = "if(n_shingles > 0, copies - 1 + coalesce(links, 0), 0) AS n_links"
-    linked = materialize(linked.selectExpr("digest", "document", "coalesce(component, text_id) AS component", n_links))
-
-    named = lookup(linked, linked.groupBy("component").agg(F.min("document").alias("first")), ["component"])
-    return lookup(rows, named.select("digest", "first", "n_links"), ["digest"]).selectExpr(
+    facts = union_all([components.withColumnRenamed("node", "text_id"), verified.drop("root")]).groupBy("text_id")
+    linked = measured(facts.agg(F.max("component").alias("component"), F.sum("links").alias("links")))
+
+    # Most texts have neither a copy nor a link. Only the others are joined back to the rows.
+    in_company = lookup(texts, linked, ["text_id"]).where("n_shingles > 0 AND (copies > 1 OR links > 0)")
+    firsts = in_company.where("links > 0").groupBy("component").agg(F.min("document").alias("first"))
+    named = lookup(in_company, measured(firsts), ["component"]).selectExpr(
+        "digest", "coalesce(first, document) AS first", "copies - 1 + coalesce(links, 0) AS n_links"
+    )
+    alone = {"first": F.coalesce("first", "document"), "n_links": F.coalesce("n_links", F.lit(0))}
+    return lookup(rows, measured(named), ["digest"]).withColumns(alone).selectExpr(
         "document.doc_id", "document.text_key", "first.doc_id AS class_id", "n_links", "document = first AS is_first"
     )
 
@@ -110,8 +115,8 @@ def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
-            labels, signatures = (string_parts(batch[name])[0].reshape(len(batch), -1) for name in ("label", "signature"))
             ids = batch["text_id"].to_numpy()
+            labels, signatures = (string_parts(batch[name])[0].reshape(len(ids), -1) for name in ("label", "signature"))
             groups, smallest = forest.connect(batch["tile"].to_numpy(), labels, signatures), ids.copy()
             np.minimum.at(smallest, groups, ids)
             yield pa.record_batch({"a": ids, "b": smallest[groups]}).filter(ids != smallest[groups])
@@ -119,8 +124,8 @@ def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
     # The tries are cut at the shortest prefix. Most leaves are alone below it, and never need their signature moved.
     in_trees = texts.where("n_shingles > 0").withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
     leaves = in_trees.select("text_id", "tree", F.xxhash64("tree", label(forest.shortest_prefix)).alias("subtree"))
-    shared = lookup(leaves, leaves.groupBy("subtree").count().where("count > 1"), ["subtree"], "inner")
-    signed = lookup(shared, texts.select("text_id", "signature"), ["text_id"], "inner")
+    shared = lookup(leaves, measured(leaves.groupBy("subtree").count().where("count > 1")), ["subtree"], "inner")
+    signed = lookup(texts.select("text_id", "signature"), measured(shared), ["text_id"], "inner")
     tiled = _in_tiles(signed, "subtree", F.col("count") / BLOCK_LEAVES)
     tries = tiled.select("tile", label(forest.depth).alias("label"), "text_id", "signature")
     edges = tries.repartition("tile").sortWithinPartitions("tile", "label").mapInArrow(search, "a BIGINT, b BIGINT")
@@ -144,9 +149,9 @@ def _verified(keyed: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, for
             groups = merge_labels(groups, left + some.start, right)
         return pa.table({"text_id": ids, "links": links, "root": ids[groups]}).filter(links > 0)
 
-    members = lookup(texts, neighbourhoods, ["text_id"], "inner")
+    members = lookup(texts, broadcast_if_small(neighbourhoods), ["text_id"], "inner")
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    members = lookup(members, members.groupBy("neighbourhood").agg(load.alias("load")), ["neighbourhood"])
+    members = lookup(members, measured(members.groupBy("neighbourhood").agg(load.alias("load"))), ["neighbourhood"])
     members = members.select("document.doc_id", "document.text_key", "text_id", "copies", "neighbourhood", "load")
     with_texts = with_findings(keyed, members, "inner").drop(*DOCUMENT_KEY).dropDuplicates(["text_id"])
     tiles = _in_tiles(with_texts, "neighbourhood", F.col("load")).groupBy("tile")
@@ -154,7 +159,7 @@ def _verified(keyed: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, for
 
 
 def _in_tiles(texts: DataFrame, group: str, load: Column) -> DataFrame:
-    """Deal each group to as many blocks as its ``load``, and copy a row to the ``tile`` of its block with each block."""
+    """Deal each group to as many blocks as its ``load``, and copy a row to every ``tile`` that pairs its block."""
     blocks = F.ceil(load)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("text_id"), blocks))
     paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
