@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import corpus_sql, documents, edited, odd_rows, prose
 from tests.support.comparing import assert_same_rows, final_plan, rows_of
 from tests.support.tables import frame
-from tillhouse.llm import expected_sql, queries
+from tillhouse.llm import decontamination, expected_sql, queries
 from tillhouse.llm.decontamination import Matching, contamination
 from tillhouse.operators import joins
 
@@ -50,6 +50,8 @@ def brute_force(rows, matching):
 def test_every_occurrence_is_found_with_or_without_broadcasts(spark, configure, monkeypatch, matching, broadcast_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    if broadcast_bytes < 0:
+        monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 1)
     rows = [*enumerate(TEXTS), (1, TEXTS[1]), (None, TEXTS[0]), *odd_rows(long_words=5000)]
     found = contamination(documents(spark, rows), frame(spark, "item_id bigint, text string", ITEMS), matching)
     assert_same_rows(rows_of(found, "doc_id", "n_words", "n_hit", "item_ids"), brute_force(rows, matching))

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 from tillhouse.llm.corpus import DOCUMENT_KEY, join_documents, keyed_texts, whole_text, with_findings
 from tillhouse.llm.spans import merge_spans, total_length
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 
 # Runs of ASCII letters, digits and anything beyond ASCII. Java tests a spelled-out class by one lookup, unlike ranges.
 _WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+# The Bloom filter of the benchmark has at most so many 64-bit words, which bounds its broadcast.
+MAX_FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -82,12 +84,11 @@ def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> t
     tokens = _shingles(windows.drop("item_id").distinct(), max(widths))
     tokens = materialize(tokens.where("position < n_shingles").drop("words"))
 
-    wanted = measured(tokens.select("shingle").distinct()).withColumn("is_wanted", F.lit(True))
     split = texts.select(*DOCUMENT_KEY, _words(F.col("text")).alias("words"))
     is_head = f"coalesce(position, 0) = 0 AND width = {widths[0]} AS is_head"
     shingled = _shingles(split.withColumn("width", F.explode(F.lit(widths))), max(widths))
     shingled = shingled.selectExpr(*DOCUMENT_KEY, "size(words) AS n_words", "position", "shingle", is_head)
-    scanned = materialize(shingled.join(wanted, "shingle", "left").where("is_wanted OR is_head"))
+    scanned = materialize(_screened(shingled, tokens).where("is_wanted OR is_head"))
     postings = scanned.where("is_wanted")
 
     fits = "size <= n_words AND position >= offset AND position - offset + size <= n_words"
@@ -124,6 +125,15 @@ def _shingles(rows: DataFrame, widest: int) -> DataFrame:
     return placed.withColumn("shingle", F.xxhash64("word", *further)).drop("word")
 
 
+def _screened(shingled: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add ``is_wanted``, true for every shingle of the benchmark and for few others, so that the rest never move."""
+    slot = F.pmod("shingle", F.lit(MAX_FILTER_WORDS)).alias("slot")
+    own_bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (32, 40, 48, 56))
+    bloom = tokens.groupBy(slot).agg(F.expr(f"bit_or({own_bits}) AS bits"))
+    probed = shingled.select("*", slot).join(F.broadcast(bloom), "slot", "left")
+    return probed.selectExpr(*shingled.columns, f"(({own_bits}) & ~bits) = 0 AS is_wanted")
+
+
 def _prefixes(tokens: DataFrame, postings: DataFrame) -> DataFrame:
     """Of each window the rarest shingles, one more than an occurrence may lack."""
     counted = lookup(tokens, postings.groupBy("shingle").agg(F.count("*").alias("frequency")), ["shingle"])
