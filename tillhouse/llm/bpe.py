@@ -8,25 +8,26 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_lists, list_parts, offsets_of, small_slices
+from tillhouse.llm.arrays import as_lists, list_parts, map_slices, offsets_of, small_slices
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.sharding import Joined, join_positions
-from tillhouse.llm.workers import make_importable
 
 # A word with the white space before it, which byte-level vocabularies encode too.
 _WORD = r"(?U)\s*+\S++|\s++"
 _WORDS_PER_CALL = 4096
+_ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
+_DECODED = f"{_ENCODED}, decoded BINARY"
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,25 @@ class Vocabulary:
             raise ValueError(f"{name} is no BPE vocabulary that can be applied word by word.")
         return cls(json.dumps(settings | {"truncation": None, "padding": None}))
 
-    def pieces(self) -> tuple[pa.Array, bytes]:
-        """The bytes that each id stands for, with the id as the row number, and what is put between two pieces."""
-        tokenizer = Tokenizer.from_str(self.definition)
+
+class PieceTable:
+    """The bytes that each id stands for. It is no larger than the vocabulary, so every task gets a copy."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        tokenizer = Tokenizer.from_str(vocabulary.definition)
         tokens = [tokenizer.id_to_token(number) for number in range(max(tokenizer.get_vocab().values()) + 1)]
-        if tokenizer.decoder is None:
-            return pa.array(tokens, pa.binary()), b" "
-        return pa.array([token and _spelled_bytes(token) for token in tokens], pa.binary()), b""
+        is_byte_level = tokenizer.decoder is not None
+        self._separator = b"" if is_byte_level else b" "
+        self._pieces = pa.array([_spelled_bytes(t) if t and is_byte_level else t for t in tokens], pa.binary())
+
+    def join(self, id_lists: pa.Array) -> pa.Array:
+        """Join every id to its piece where it lies, which keeps the order, and put each list's pieces together."""
+        ids, offsets = list_parts(id_lists)
+        ids = ids.fill_null(-1).to_numpy()
+        pieces = self._pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._pieces))))
+        if pieces.null_count:
+            pieces, offsets = pieces.drop_null(), offsets_of(np.asarray(pieces.is_valid()))[offsets]
+        return pc.binary_join(as_lists(pieces, offsets), self._separator)
 
 
 class WordTable:
@@ -77,44 +90,23 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special tokens are added, and nothing is truncated or padded. Each input row gives one row, also where its id
     is null or repeated. A null or empty text has no ids, and an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    words = texts_of(documents).select("doc_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("keys"))
-
-    def by_position(joined: Joined) -> dict:
-        ids, word_offsets = list_parts(joined.values.cast(pa.list_(pa.int32())).take(joined.slots))
-        return {"doc_id": joined.rows["doc_id"], "ids": as_lists(ids, word_offsets[joined.offsets])}
-
-    return join_positions(
-        words,
-        split=lambda batches: small_slices(batches, "keys"),
-        new_shard=lambda: WordTable(shared.value),
-        finish=by_position,
-        schema="doc_id BIGINT, ids ARRAY<INT>",
-    )
+    return _encoded(documents, vocabulary, lambda columns: columns, _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` text of each row, special tokens included.
 
-    The table of pieces has one row per id of the vocabulary, so it is broadcast and joined where the ids lie, which
-    also keeps their order. Null and unknown ids find no piece and are left out; a null list gives an empty text.
+    Null and unknown ids find no piece and are left out; a null list gives an empty text.
     """
-    make_importable(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces())
-
-    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, separator = shared.value
-        for batch in small_slices(batches, "ids"):
-            ids, offsets = list_parts(batch["ids"])
-            ids = ids.fill_null(-1).to_numpy()
-            pieces = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-            if pieces.null_count:
-                pieces, offsets = pieces.drop_null(), offsets_of(np.asarray(pieces.is_valid()))[offsets]
-            yield batch.append_column("decoded", pc.binary_join(as_lists(pieces, offsets), separator))
-
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    decoded = rows.mapInArrow(join_pieces, "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY")
-    return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    add_text = _decoder(encoded.sparkSession, vocabulary)
+    decoded = map_slices(rows, lambda batch: add_text(dict(zip(batch.column_names, batch.columns))), _DECODED, "ids")
+    return _as_text(decoded)
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` of ``encode``, with the pieces joined in the Python worker that has just laid the ids out."""
+    return _as_text(_encoded(documents, vocabulary, _decoder(documents.sparkSession, vocabulary), _DECODED))
 
 
 def digests(decoded: DataFrame) -> DataFrame:
@@ -128,6 +120,32 @@ def digests(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _encoded(documents: DataFrame, vocabulary: Vocabulary, then: Callable[[dict], dict], schema: str) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    words = texts_of(documents).select("doc_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("keys"))
+
+    def by_position(joined: Joined) -> dict:
+        ids, word_offsets = list_parts(joined.values.cast(pa.list_(pa.int32())).take(joined.slots))
+        return then({"doc_id": joined.rows["doc_id"], "ids": as_lists(ids, word_offsets[joined.offsets])})
+
+    return join_positions(
+        words,
+        split=lambda batches: small_slices(batches, "keys"),
+        new_shard=lambda: WordTable(shared.value),
+        finish=by_position,
+        schema=schema,
+    )
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[dict], dict]:
+    pieces = spark.sparkContext.broadcast(PieceTable(vocabulary))
+    return lambda columns: columns | {"decoded": pieces.value.join(columns["ids"])}
+
+
+def _as_text(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+
+
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the other bytes in order from U+0100.
 _VISIBLE = [byte for byte in range(33, 256) if chr(byte).isprintable()]
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {

@@ -22,8 +22,7 @@ def pii_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Encode and decode every text: its number of tokens, and digests of the ids and of the decoded text."""
-    vocabulary = bpe.Vocabulary.from_file(tokenizer)
-    return bpe.digests(bpe.decode(bpe.encode(read_corpus(spark, data_dir), vocabulary), vocabulary)).drop("ids")
+    return bpe.digests(bpe.round_trip(read_corpus(spark, data_dir), bpe.Vocabulary.from_file(tokenizer))).drop("ids")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
