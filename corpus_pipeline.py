@@ -39,8 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, none for a null text, with their number and digests of them and of their decoding."""
-    vocabulary = bpe.Vocabulary.from_file(TOKENIZER)
-    return bpe.digests(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
+    return bpe.digests(bpe.round_trip(docs, bpe.Vocabulary.from_file(TOKENIZER)))
 
 
 STAGES = [
