@@ -1,7 +1,7 @@
 """Exact, strictly typed access to JSON. A value is handled as the text that was sent.
 
 Spark's own readers turn ``42`` into ``"42"``, round long numbers, and give up on a whole document over one value that
-is too long, too deep or repeats a name. Here they only judge whether a text is well formed and decode single strings.
+is too long, too deep or repeats a name. Here they only check whether a text is well formed and decode single strings.
 """
 
 from __future__ import annotations
