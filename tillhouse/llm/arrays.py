@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.workers import make_importable
+from tillhouse.llm.workers import prepare_workers
 
 SLICE_BYTES = 2**19
 
@@ -94,11 +94,13 @@ def small_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Ite
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
         for rows in portions(sizes + 64, SLICE_BYTES):
             yield batch[rows]
+    # The worker is used again, and the next task should not come on top of what this one has left in Arrow's pool.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text"
 ) -> DataFrame:
     """Apply ``work`` to small slices of every partition. It returns the columns of ``schema``, by name."""
-    make_importable(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(pa.record_batch, map(work, small_slices(batches, column))), schema)

@@ -29,7 +29,7 @@ from tillhouse.llm.arrays import (
     string_parts,
 )
 from tillhouse.llm.corpus import texts_of, whole_text
-from tillhouse.llm.workers import make_importable
+from tillhouse.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 MIN_CLOSENESS = 0.4
@@ -85,7 +85,7 @@ class LanguageModel:
 
         Document frequencies are counted over all rows; only the clustering uses the bounded sample.
         """
-        make_importable(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         examples = labelled.select("lang", whole_text(F.col("text")).alias("text"))
         examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         sizes = dict(examples.groupBy("lang").count().limit(training.max_languages + 1).collect())
@@ -163,7 +163,7 @@ def _letter_codes() -> np.ndarray:
 
 
 def _verdict(spark: SparkSession, model: LanguageModel, min_closeness: float, text: Column) -> Column:
-    make_importable(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def nearest_language(texts: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""Letting Spark's Python workers find this package."""
+"""What Spark's Python workers need before they are given texts."""
 
 from __future__ import annotations
 
@@ -8,13 +8,18 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 _ROOT = str(Path(__file__).resolve().parents[2])
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Put the folder that this package was loaded from on the path of the workers.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the workers import this package, and have texts sent to them in small batches unless a size is set.
 
-    That serves a checkout which is not installed. Executors on other machines get the package with ``--py-files``.
+    The folder that the package was loaded from serves a checkout which is not installed; executors on other machines
+    get it with ``--py-files``. A batch is held several times over outside the heap, so at Spark's default size of 64 MB
+    it would cost each core more memory than all the work on it.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*folders, _ROOT]))
