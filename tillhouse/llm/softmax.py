@@ -7,16 +7,18 @@ choices, whose logits are the log of a prior plus one row of weights per feature
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
-from tillhouse.llm.arrays import mix
-
 WIDTH = 64
 SLOTS = WIDTH * WIDTH
 
-_BATCH = 2048
+# The working arrays of so many choices fit the cache of one core.
+_BATCH = 512
 _MAX_LOGIT = 20
+_WHOLE_ROW = np.dtype(f"V{4 * WIDTH}")
+_PAIRS = np.arange(WIDTH // 2)
 
 
 @dataclass(frozen=True)
@@ -40,18 +42,17 @@ class Features:
 
     def choices(self, slots: np.ndarray, predicted: np.ndarray) -> Choices:
         """The choices of all classes at the ``predicted`` places of ``slots``, followed by those of all members."""
-        classes, members = np.divmod(slots[predicted], WIDTH)
-        rows = []
+        back = [slots[predicted - distance].astype(np.uint32) for distance in range(self.reach + 1)]
+        classes, members = back[0] // WIDTH, back[0] % WIDTH
+        rows = np.empty((len(self.templates), 2, len(predicted)), np.int32)
         for number, template in enumerate(self.templates):
-            context = slots[predicted - template[0]].astype(np.uint64)
-            for distance in template[1:]:
-                context = mix(context + np.uint64(1)) + slots[predicted - distance].astype(np.uint64)
-            for_class = context % np.uint64(self.class_rows)
-            for_member = mix(context * np.uint64(WIDTH) + classes.astype(np.uint64)) % np.uint64(self.member_rows)
-            both = np.concatenate([for_class, for_member + np.uint64(self.class_rows)]).view(np.int64)
-            rows.append(both + number * (self.class_rows + self.member_rows))
+            context = reduce(lambda nearer, word: _scrambled(nearer) + word, (back[distance] for distance in template))
+            first = number * (self.class_rows + self.member_rows)
+            rows[number, 0] = _wrapped(context, self.class_rows) + first
+            in_class = _scrambled(context * WIDTH + classes)
+            rows[number, 1] = _wrapped(in_class, self.member_rows) + first + self.class_rows
         priors = np.concatenate([np.zeros_like(classes), classes + 1])
-        return Choices(np.stack(rows), priors, np.concatenate([classes, members]))
+        return Choices(rows.reshape(len(rows), -1), priors, np.concatenate([classes, members]))
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,12 @@ class Choices:
     def __len__(self) -> int:
         return len(self.outcomes)
 
-    def __getitem__(self, some: slice | np.ndarray) -> Choices:
+    def __getitem__(self, some: slice) -> Choices:
         return Choices(self.rows[:, some], self.priors[some], self.outcomes[some])
 
+    def take(self, some: np.ndarray) -> Choices:
+        return Choices(self.rows.take(some, axis=1), self.priors[some], self.outcomes[some])
+
 
 @dataclass(frozen=True)
 class Softmax:
@@ -84,33 +88,59 @@ class Softmax:
         return cls(priors.astype(np.float32), np.zeros((features.size, WIDTH), np.float32))
 
     def log10_probabilities(self, choices: Choices) -> np.ndarray:
-        logs = np.empty(len(choices))
+        shares, buffers = np.empty(len(choices)), np.empty((2, _BATCH, WIDTH), np.float32)
         for first in range(0, len(choices), _BATCH):
             batch = choices[first : first + _BATCH]
-            odds, totals = self._odds(batch)
-            logs[first : first + _BATCH] = np.log10(odds[np.arange(len(batch)), batch.outcomes] / totals, dtype=float)
-        return logs
+            odds, spare = buffers[:, : len(batch)]
+            totals = self._fill_odds(batch, odds, spare)
+            shares[first : first + _BATCH] = odds[np.arange(len(batch)), batch.outcomes] / totals
+        return np.log10(shares)
 
     def descend(self, choices: Choices, seen: np.ndarray, learning_rate: float) -> None:
         """Take gradient steps over shuffled minibatches. A row's step shrinks with how often it has been ``seen``."""
         seen += np.bincount(choices.rows.ravel(), minlength=len(seen))
         steps = (learning_rate / np.sqrt(seen + 16)).astype(np.float32)
         order = np.random.default_rng(len(choices)).permutation(len(choices))
-        # Two neighbouring weights are added as one complex number, which halves the work of scattering.
-        weight_pairs, within_row = self.weights.reshape(-1).view(np.complex64), np.arange(WIDTH // 2)
-        for some in np.array_split(order, max(len(order) // _BATCH, 32)):
-            batch = choices[some]
-            odds, totals = self._odds(batch)
-            errors = np.divide(odds, -totals[:, None], out=odds)
+        batches = np.array_split(order, max(len(order) // _BATCH, 32))
+        buffers = np.empty((3, len(batches[0]), WIDTH), np.float32)
+        for batch in map(choices.take, batches):
+            errors, changes, spare = buffers[:, : len(batch)]
+            errors *= (-1 / self._fill_odds(batch, errors, spare))[:, None]
             errors[np.arange(len(batch)), batch.outcomes] += 1
             for rows in batch.rows:
-                changes = (errors * steps[rows, None]).reshape(-1).view(np.complex64)
-                np.add.at(weight_pairs, (rows[:, None] * len(within_row) + within_row).reshape(-1), changes)
+                self._add_to_rows(rows, np.einsum("ij,i->ij", errors, steps[rows], out=changes), spare)
 
-    def _odds(self, batch: Choices) -> tuple[np.ndarray, np.ndarray]:
-        odds = self.weights.take(batch.rows[0], axis=0)
+    def _fill_odds(self, batch: Choices, odds: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        """Write the unnormalised probability of every outcome to ``odds``, and return each choice's total."""
+        self.weights.take(batch.rows[0], axis=0, out=odds, mode="clip")
         for rows in batch.rows[1:]:
-            odds += self.weights.take(rows, axis=0)
+            odds += self.weights.take(rows, axis=0, out=spare, mode="clip")
         np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-        odds *= self.priors.take(batch.priors, axis=0)
-        return odds, np.einsum("ij->i", odds)
+        odds *= self.priors.take(batch.priors, axis=0, out=spare, mode="clip")
+        return np.einsum("ij->i", odds)
+
+    def _add_to_rows(self, rows: np.ndarray, changes: np.ndarray, spare: np.ndarray) -> None:
+        """``np.add.at`` on whole rows, several times as fast.
+
+        Rows are written back in one piece each, and of repeated ones the last stays. Only the changes that this has
+        overwritten are scattered number by number, two weights at a time.
+        """
+        self.weights.take(rows, axis=0, out=spare, mode="clip")
+        spare += changes
+        self.weights.view(_WHOLE_ROW).put(rows, spare.view(_WHOLE_ROW))
+
+        places, last_place = np.arange(len(rows), dtype=np.int32), np.empty(len(self.weights), np.int32)
+        last_place.put(rows, places)
+        lost = np.flatnonzero(last_place[rows] != places)
+        pairs = (rows[lost, None] * len(_PAIRS) + _PAIRS).ravel()
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs, changes.take(lost, axis=0).view(np.complex64).ravel())
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values = (values + 1) * np.uint32(0x9E3779B1)
+    return values ^ values >> 15
+
+
+def _wrapped(values: np.ndarray, size: int) -> np.ndarray:
+    """``values % size``, by the division that NumPy vectorises."""
+    return values - values // size * size
