@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -50,6 +51,35 @@ def test_a_passage_is_placed_in_both_documents(spark):
     assert (whole.source_id, whole.n_words, whole.n_equal) == (3, 20_000, 20_000 - 206)
 
 
+def hard_to_trace():
+    """Passages whose fragments all come first, phrases said over and over, and texts glued from a few lines."""
+    chance, words = random.Random(5), PASSAGE.split()
+    texts = [" ".join(words[first : first + 30]) for first in range(0, 100, 5)]
+    texts += [f"{unique(n, n)} {' '.join(words[n : n + 50 + 2 * n])} {unique(-n, 7)}" for n in range(20)]
+    for period in (1, 2, 3, 7, 13, 30):
+        phrase = unique(f"r{period}", period).split() * 200
+        texts += [" ".join(phrase[chance.randrange(9) : chance.randrange(35, 150)]) for _ in range(12)]
+    lines = [unique(f"l{n}", chance.randrange(5, 25)) for n in range(5)]
+    return texts + ["\n".join(chance.choices(lines, k=chance.randrange(2, 14))) for _ in range(120)]
+
+
+def test_every_word_of_an_exact_repeat_is_found_as_brute_force_finds_it(spark):
+    texts, earlier = hard_to_trace(), set()
+    passages = repeated_passages(documents(spark, [*enumerate(texts), (25, texts[25])])).collect()
+    for doc_id, text in enumerate(texts):
+        words = list(re.finditer(r"\S+", text))
+        runs = [tuple(word[0] for word in words[first : first + 50]) for first in range(len(words) - 49)]
+        repeated = {word.start() for at, run in enumerate(runs) if run in earlier for word in words[at : at + 50]}
+        assert repeated <= {at for each in passages if each.doc_id == doc_id for at in range(each.start, each.end)}
+        earlier.update(runs)
+    for each in passages:
+        here = texts[each.doc_id][each.start : each.end].split()
+        there = texts[each.source_id][each.source_start : each.source_end].split()
+        assert each.source_id < each.doc_id and (here[0], here[-1]) == (there[0], there[-1])
+        assert here == texts[each.doc_id].split()[each.first_word :][: each.n_words]
+        assert each.n_words >= 50 and 0.8 * each.n_words <= each.n_equal <= len(there)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_best_chain_scores_what_the_quadratic_recurrence_gives(seed):
     def skipped(a, b):

@@ -1,4 +1,4 @@
-"""Seeding, collinear chaining and alignment of two sequences of words, as read mappers do it for genomes."""
+"""Collinear chaining and alignment of two sequences of words, as read mappers do it for genomes."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import mix, ranges
-
 
 class Match(NamedTuple):
     """``size`` words that lie from ``x`` in one sequence and from ``y`` in the other."""
@@ -44,29 +42,6 @@ class FenwickMaximum:
         return best
 
 
-def minimizers(kmers: np.ndarray, offsets: np.ndarray, window: int, period: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and seeds of the k-mers that are the smallest among ``window`` consecutive ones of their text.
-
-    Where a k-mer recurs within ``period`` words, its repeats are thinned out and numbered into the seed. Periodic
-    text then matches along one diagonal, instead of every repeat with every other.
-    """
-    count = max(len(kmers) - window + 1, 0)
-    smallest = np.minimum.reduce([kmers[shift : shift + count] for shift in range(window)])
-    inside = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
-    minima = np.zeros(len(kmers) + window - 1, np.uint64)
-    minima[inside + window - 1] = smallest[inside]
-    places = np.flatnonzero(np.maximum.reduce([minima[shift : shift + len(kmers)] for shift in range(window)]) == kmers)
-
-    places = places[np.argsort(kmers[places], kind="stable")]
-    begins_run = np.ones(len(places), bool)
-    same_text = np.diff(np.searchsorted(offsets, places, "right")) == 0
-    begins_run[1:] = ~(same_text & (np.diff(kmers[places]) == 0) & (np.diff(places) < period))
-    repeat = (places - places[begins_run][np.cumsum(begins_run) - 1]) // window
-    kept = np.flatnonzero(begins_run | (np.diff(repeat, prepend=0) > 0))
-    kept = kept[np.argsort(places[kept])]
-    return places[kept], mix(kmers[places[kept]] + repeat[kept].astype(np.uint64))
-
-
 def fuse_anchors(xs: np.ndarray, ys: np.ndarray, seed_size: int, reach: int) -> list[Match]:
     """Seeds that follow each other within ``reach`` on one diagonal, as one match each, in order of ``x``."""
     order = np.lexsort((xs, xs - ys))

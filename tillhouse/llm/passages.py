@@ -2,13 +2,13 @@
 
 Documents are seeded with word k-mers, and each seed is joined to the first document that holds it. A passage that a
 million documents share therefore gives a million pairs of documents, not their square. The seeds of each pair are
-chained, and only the stretches of text around promising chains are fetched and aligned.
+chained, and only the stretches of text around promising chains are fetched and aligned. Word-for-word repeats
+that the first holders hide are then found exactly, by reseeding what is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,59 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize, materialize_only
-from tillhouse.llm.arrays import as_lists, list_parts, map_slices, offsets_of, row_numbers, run_offsets, string_parts
-from tillhouse.llm.chaining import Match, align, best_stretches, chains, fuse_anchors, minimizers
+from tillhouse.llm.arrays import list_parts, map_slices, row_numbers, run_offsets
+from tillhouse.llm.chaining import Match, align, best_stretches, chains, fuse_anchors
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings
+from tillhouse.llm.reseeding import remaining_repeats
+from tillhouse.llm.seeding import ALIGNMENT, PAIR, PASSAGES, SOURCE_KEY, Search, anchors_by_document, shared_seeds
 from tillhouse.llm.spans import merge_spans, splice, total_length
-from tillhouse.llm.words import split_words
+from tillhouse.llm.words import LocatedWords
 from tillhouse.operators.joins import lookup
 
-_SOURCE_KEY = ("source_id", "source_key")
-_PAIR = (*DOCUMENT_KEY, *_SOURCE_KEY)
-_PAIR_SCHEMA = ", ".join(f"{name} BIGINT" for name in _PAIR)
-_ALIGNMENT = ("start", "end", "source_start", "source_end", "n_words", "n_equal")
-
-
-@dataclass(frozen=True)
-class Search:
-    """A passage has ``min_words`` or more, and shares at least ``min_identity`` of them with its source.
-
-    Words lie between white space, and A to Z match in either case. Any ``seed_words + window - 1`` equal words in a
-    row hold a common seed. A chain pays ``gap_cost`` per skipped word, and more than ``max_edit`` differing words in
-    a row end a passage.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 12
-    gap_cost: float = 0.05
-    max_edit: int = 8
-
-    def __post_init__(self) -> None:
-        if self.min_words < self.seed_words + self.window - 1 or not 0 < self.min_identity < 1:
-            raise ValueError("A passage must hold a whole window of seeds, and its identity lie between 0 and 1.")
-
-    @property
-    def min_seeded_words(self) -> int:
-        """How many words the seeds of an exact passage span at the least."""
-        return self.min_words - 2 * (self.window - 1)
-
-    @property
-    def min_chain_words(self) -> int:
-        """A chain that spans this much is always aligned."""
-        return min(2 * self.seed_words, self.min_seeded_words)
-
 
 def repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     """Each passage that an earlier document holds too, with ``start`` and ``end`` in code points on both sides.
 
     Earlier means a smaller id; null ids come first, and ties go by a hash of the text. Rows that repeat both id and
-    text are one document. What repeats only within a document is no passage.
+    text are one document. What repeats only within a document is no passage. Any ``min_words`` consecutive words that
+    an earlier document holds word for word lie wholly within the passages.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
-    found = materialize_only(spark, lambda: _chains(_anchors(texts, search), search))
-    return _aligned(found, _excerpts(texts, found, search), search)
+    seeds = materialize_only(spark, lambda: shared_seeds(texts, search))
+    anchors = materialize(anchors_by_document(seeds))
+
+    def chained() -> DataFrame:
+        found = materialize(_chains(anchors, search))
+        return _aligned(found, _excerpts(texts, found, search), search)
+
+    passages = materialize_only(spark, chained)
+    return passages.union(remaining_repeats(texts, seeds, anchors, passages, search))
 
 
 def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -80,7 +54,7 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
     gives an empty one.
     """
     passages = materialize_only(documents.sparkSession, lambda: repeated_passages(documents, search))
-    as_source = passages.groupBy(*_SOURCE_KEY).count().toDF(*DOCUMENT_KEY, "copies")
+    as_source = passages.groupBy(*SOURCE_KEY).count().toDF(*DOCUMENT_KEY, "copies")
     both = passages.unionByName(as_source, allowMissingColumns=True)
     findings = both.groupBy(*DOCUMENT_KEY).agg(
         merge_spans(F.collect_list(F.when(F.col("start").isNotNull(), F.struct("start", "end")))).alias("spans"),
@@ -98,33 +72,8 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
     )
 
 
-def _anchors(texts: DataFrame, search: Search) -> DataFrame:
-    """Each seed's place ``x`` in a document, with its first place ``y`` in the first document that holds it."""
-
-    def sow(batch: pa.RecordBatch) -> dict:
-        kmers, offsets = split_words(batch["text"]).shingles(search.seed_words)
-        places, seeds = minimizers(kmers, offsets, search.window, search.min_words)
-        per_text = np.searchsorted(places, offsets)
-        xs = (places - offsets[row_numbers(per_text)]).astype(np.int32)
-        lists = {"seed": as_lists(seeds.view(np.int64), per_text), "x": as_lists(xs, per_text)}
-        return {name: batch[name] for name in DOCUMENT_KEY} | lists
-
-    def held_twice() -> DataFrame:
-        sown = materialize(map_slices(texts, sow, "doc_id BIGINT, text_key BIGINT, seed ARRAY<BIGINT>, x ARRAY<INT>"))
-        seeds = sown.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("seed", "x")))
-        return lookup(seeds, seeds.groupBy("seed").count().where("count > 1").select("seed"), ["seed"], "left_semi")
-
-    shared = materialize_only(texts.sparkSession, held_twice)
-    place = F.expr("struct(doc_id AS source_id, text_key AS source_key, x AS y)")
-    firsts = shared.groupBy("seed").agg(F.min(place).alias("first")).select("seed", "first.*")
-    return lookup(shared, firsts, ["seed"], "inner", where="NOT (doc_id <=> source_id AND text_key = source_key)")
-
-
 def _chains(anchors: DataFrame, search: Search) -> DataFrame:
-    """The chains that are worth aligning, numbered, each with its pair of documents and its ``x``, ``y`` and ``size``.
-
-    A place has one source, so a document has no more anchors than words.
-    """
+    """The chains that are worth aligning, numbered, each with its pair of documents and its ``x``, ``y`` and ``size``."""
 
     def chain(batch: pa.RecordBatch) -> dict:
         values, offsets = list_parts(batch["anchors"])
@@ -136,14 +85,12 @@ def _chains(anchors: DataFrame, search: Search) -> DataFrame:
                 found.append([tuple(match) for match in each])
         firsts, match_type = np.array(firsts, np.int64), pa.struct(dict.fromkeys(Match._fields, pa.int32()))
         own = {name: batch[name].take(row_numbers(offsets)[firsts]) for name in DOCUMENT_KEY}
-        source = {name: values.field(name).take(firsts) for name in _SOURCE_KEY}
+        source = {name: values.field(name).take(firsts) for name in SOURCE_KEY}
         return own | source | {"chain": pa.array(found, pa.list_(match_type))}
 
-    anchor = F.struct("x", "y", F.xxhash64(*_SOURCE_KEY).alias("source"), *_SOURCE_KEY)
-    documents = anchors.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
     spread = F.array_max("anchors.x") - F.array_min("anchors.x") + search.seed_words
-    schema = f"{_PAIR_SCHEMA}, chain ARRAY<STRUCT<x: INT, y: INT, size: INT>>"
-    chained = map_slices(documents.where(spread >= search.min_chain_words), chain, schema, "anchors")
+    schema = ", ".join([*(f"{name} BIGINT" for name in PAIR), "chain ARRAY<STRUCT<x: INT, y: INT, size: INT>>"])
+    chained = map_slices(anchors.where(spread >= search.min_chain_words), chain, schema, "anchors")
     return chained.withColumn("chain_id", F.monotonically_increasing_id())
 
 
@@ -177,7 +124,7 @@ def _excerpts(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
         wanted, per_text = list_parts(batch["wanted"])
         first, end = (wanted.field(name).to_numpy() for name in ("first", "end"))
         rows, texts = row_numbers(per_text), batch["text"].to_pylist()
-        begin, stop = _LocatedWords(batch["text"]).span(rows, first, end)
+        begin, stop = LocatedWords(batch["text"]).span(rows, first, end)
         excerpts = [texts[row][a:b] for row, a, b in zip(rows, begin, stop)]
         keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
         return keys | {"first": first, "end": end, "begin": begin, "excerpt": excerpts}
@@ -190,7 +137,7 @@ def _excerpts(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
 
     # However many chains want the same stretch of a much-copied document, it is cut once.
     stretch = [*DOCUMENT_KEY, "first", "end"]
-    sides = around(DOCUMENT_KEY, "x").union(around(_SOURCE_KEY, "y"))
+    sides = around(DOCUMENT_KEY, "x").union(around(SOURCE_KEY, "y"))
     wanted = sides.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("first", "end")).alias("wanted"))
     schema = "doc_id BIGINT, text_key BIGINT, first INT, end INT, begin BIGINT, excerpt STRING"
     return lookup(sides, map_slices(with_findings(texts, wanted, "inner"), cut, schema), stretch, "inner")
@@ -200,7 +147,7 @@ def _aligned(found: DataFrame, excerpts: DataFrame, search: Search) -> DataFrame
     edit_cost = search.min_identity / (1 - search.min_identity)
 
     def align_all(batch: pa.RecordBatch) -> dict:
-        own, source = _LocatedWords(batch["x_excerpt"]), _LocatedWords(batch["y_excerpt"])
+        own, source = LocatedWords(batch["x_excerpt"]), LocatedWords(batch["y_excerpt"])
         rows, passages = [], []
         for row, each in enumerate(batch.drop_columns(["x_excerpt", "y_excerpt"]).to_pylist()):
             chain = [Match(m["x"] - each["x_first"], m["y"] - each["y_first"], m["size"]) for m in each["chain"]]
@@ -211,31 +158,12 @@ def _aligned(found: DataFrame, excerpts: DataFrame, search: Search) -> DataFrame
                     here = own.span(row, first.x, last.x + last.size) + each["x_begin"]
                     there = source.span(row, first.y, last.y + last.size) + each["y_begin"]
                     rows.append(row)
-                    passages.append([*here, *there, n_words, sum(run.size for run in stretch)])
+                    n_equal = sum(run.size for run in stretch)
+                    passages.append([*here, *there, first.x + each["x_first"], n_words, n_equal])
         pairs = batch.take(pa.array(rows, pa.int64()))
-        numbers = np.array(passages, np.int64).reshape(-1, len(_ALIGNMENT))
-        return {name: pairs[name] for name in _PAIR} | dict(zip(_ALIGNMENT, numbers.T))
+        numbers = np.array(passages, np.int64).reshape(-1, len(ALIGNMENT))
+        return {name: pairs[name] for name in PAIR} | dict(zip(ALIGNMENT, numbers.T))
 
     fields = (F.first(name).alias(name) for name in ("first", "begin", "excerpt"))
     both_sides = excerpts.groupBy("chain_id").pivot("axis", ["x", "y"]).agg(*fields)
-    schema = ", ".join([_PAIR_SCHEMA, *(f"{name} BIGINT" for name in _ALIGNMENT)])
-    return map_slices(lookup(found, both_sides, ["chain_id"], "inner"), align_all, schema, "x_excerpt")
-
-
-class _LocatedWords:
-    """The words of some texts, with their places in code points."""
-
-    def __init__(self, texts: pa.Array):
-        self._words, (data, text_offsets) = split_words(texts), string_parts(texts)
-        code_points = offsets_of(data & 0xC0 != 0x80)
-        origins = np.repeat(code_points[text_offsets[:-1]], self._words.counts)
-        self._starts, self._ends = code_points[self._words.starts] - origins, code_points[self._words.ends] - origins
-
-    def hashes(self, row: int) -> np.ndarray:
-        return self._words.hashes[self._words.offsets[row] : self._words.offsets[row + 1]]
-
-    def span(self, row: int | np.ndarray, first: int | np.ndarray, end: int | np.ndarray) -> np.ndarray:
-        """Where the words from ``first`` to before ``end``, or to the end of the text, start and end in it."""
-        offsets = self._words.offsets
-        last = np.minimum(offsets[row] + end, offsets[row + 1]) - 1
-        return np.array([self._starts[offsets[row] + first], self._ends[last]])
+    return map_slices(lookup(found, both_sides, ["chain_id"], "inner"), align_all, PASSAGES, "x_excerpt")

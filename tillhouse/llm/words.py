@@ -55,6 +55,25 @@ class Words:
         return mix(rolled[ranges(offsets[:-1], counts)]), offsets_of(counts)
 
 
+class LocatedWords:
+    """The words of some texts, with their places in code points."""
+
+    def __init__(self, texts: pa.Array):
+        self.words, (data, text_offsets) = split_words(texts), string_parts(texts)
+        code_points = offsets_of(data & 0xC0 != 0x80)
+        origins = np.repeat(code_points[text_offsets[:-1]], self.words.counts)
+        self._starts, self._ends = code_points[self.words.starts] - origins, code_points[self.words.ends] - origins
+
+    def hashes(self, row: int) -> np.ndarray:
+        return self.words.hashes[self.words.offsets[row] : self.words.offsets[row + 1]]
+
+    def span(self, row: int | np.ndarray, first: int | np.ndarray, end: int | np.ndarray) -> np.ndarray:
+        """Where the words from ``first`` to before ``end``, or to the end of the text, start and end in it."""
+        offsets = self.words.offsets
+        last = np.minimum(offsets[row] + end, offsets[row + 1]) - 1
+        return np.array([self._starts[offsets[row] + first], self._ends[last]])
+
+
 def split_words(texts: pa.Array, classes: bytes = BETWEEN_SPACES, lower: bool = True) -> Words:
     """Find and hash the words of texts that are not null; ``lower`` folds the letters A to Z."""
     data, text_offsets = string_parts(pc.ascii_lower(texts) if lower else texts)
