@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.tables import frame
 from tillhouse.analytics.baskets import frequent_sets
-from tillhouse.operators import cooccurrence
+from tillhouse.operators import cooccurrence, joins
 from tillhouse.operators.changes import version_openers
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.keys import keys_for_unseen
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.ranking import with_rank
@@ -45,6 +45,23 @@ def test_lookup_keeps_rows_with_null_or_unknown_keys(spark):
     assert rows_of(lookup(rows, table, ["key"])) == [(None, None), (0, "a"), (0, "a"), (2, None)]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch, configure):
+    """Run a test with its small tables broadcast, and again with every join planned as for large ones."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"})
+
+
+def test_salting_spreads_a_key_that_has_half_of_the_rows(spark, either_join):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, nullif(id, 7)) AS key")
+    joined = salted_lookup(rows, spark.range(3000).selectExpr("id AS key", "-id AS value"), ["key"], by="id")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, key, -key if key is not None and key < 3000 else None) for n, key in rows.collect()]
+    assert joined.columns == ["id", "key", "value"] and sorted(row[:3] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < 4000 / 3
+
+
 def test_a_small_prefilter_is_exact(spark):
     prefilter = IdPrefilter(frame(spark, "id bigint", zip([-(2**63), -1, 5000, 2**63 - 1])), "id")
     stored = frame(spark, "id bigint", zip([-(2**63), -1, -1, 0, 63, 5000, 5001, 2**63 - 1]))
@@ -82,7 +99,7 @@ def test_versions_of_a_key_that_spans_many_slices(spark, change_rate):
     assert_same_rows(rows_of(version_openers(table, "key", "time", "number", ["value"])), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, either_join):
     chain = [(node, node + 1) for node in range(700)]
     star = [(1000, node) for node in range(1001, 1400)]
     ring = [(-node, -(node % 9 + 1)) for node in range(1, 10)] * 2

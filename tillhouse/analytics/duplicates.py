@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 from tillhouse.functions.text import folded
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.quality.cleansing import NO_CONTACT
 
 
@@ -16,16 +16,17 @@ def customer_groups(customers: DataFrame) -> DataFrame:
     """Each customer's group: all accounts reached through shared emails or phones, named by its lowest id.
 
     Accounts that share a contact are linked to the lowest of them only, never to each other, so a switchboard
-    number on a million accounts makes a million links.
+    number on a million accounts makes a million links. They are salted by account, so no task gets them all.
     """
     both = F.posexplode(F.array(folded("email"), folded("phone"))).alias("kind", "contact")
     contacts = customers.select("customer_id", both).where(~F.col("contact").isin("", NO_CONTACT))
     holders = contacts.groupBy("kind", "contact").agg(F.expr("min(customer_id) AS a"), F.expr("count(*) AS accounts"))
-    links = lookup(contacts, holders.where("accounts > 1"), ["kind", "contact"], "inner", where="a <> customer_id")
+    shared = materialize(holders.where("accounts > 1").drop("accounts"))
+    links = salted_lookup(contacts, shared, ["kind", "contact"], "customer_id", "inner").where("a <> customer_id")
 
     linked = materialize(connected_components(links.selectExpr("a", "customer_id AS b")))
     groups = linked.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
-    members = lookup(linked, groups, ["component"]).withColumnRenamed("node", "customer_id")
-    return customers.join(members, "customer_id", "left").selectExpr(
+    members = salted_lookup(linked, materialize(groups), ["component"], by="node")
+    return customers.join(members.withColumnRenamed("node", "customer_id"), "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

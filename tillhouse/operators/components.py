@@ -2,7 +2,8 @@
 
 In each pass every node joins the node of lowest priority within two links, and links inside the new groups
 vanish. Priorities are hashes, so even a chain of ascending ids shrinks to about a third per pass. Links
-never multiply, finished components cost nothing in later passes, and no node's neighbours are gathered.
+never multiply, finished components cost nothing in later passes, and no node's neighbours are gathered:
+the links of a hub are salted by their other end.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
-from tillhouse.operators.joins import broadcast_if_small, lookup, measured
+from tillhouse.operators.joins import salted_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,15 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     for number in count():
         groups = materialize(_nearby_leaders(links, number))
         passes.append(groups)
-        links = materialize(_contracted(links, broadcast_if_small(groups)))
+        links = materialize(_contracted(links, groups))
         if links.isEmpty():
             break
 
     # The last passes are the smallest, so the labels are followed from there back to the first.
     components = passes.pop()
     for groups in reversed(passes):
-        later = measured(components.selectExpr("node AS component", "component AS final"))
-        components = lookup(groups, later, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
+        later = materialize(components.selectExpr("node AS component", "component AS final"))
+        labelled = salted_lookup(groups, later, ["component"], by="node")
+        components = labelled.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -42,13 +44,13 @@ def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
         return candidates.groupBy("node").agg(F.expr(f"min_by({column}, xxhash64({seed}, {column})) AS component"))
 
     or_itself = f"if(xxhash64({seed}, node) < xxhash64({seed}, component), node, component) AS component"
-    within_one_link = measured(leaders(near, "neighbour").selectExpr("node AS neighbour", or_itself))
-    return leaders(lookup(near, within_one_link, ["neighbour"]), "component")
+    within_one_link = materialize(leaders(near, "neighbour").selectExpr("node AS neighbour", or_itself))
+    return leaders(salted_lookup(near, within_one_link, ["neighbour"], by="node"), "component")
 
 
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links that remain between the groups, each once."""
-    for end in ("a", "b"):
-        links = lookup(links, groups.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end])
+    for end, other in (("a", "b"), ("b", "a")):
+        links = salted_lookup(links, groups.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end], by=other)
     between_groups = links.where("new_a <> new_b")
     return between_groups.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

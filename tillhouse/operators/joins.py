@@ -47,6 +47,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
+def salted_lookup(rows: DataFrame, stored: DataFrame, keys: Sequence[str], by: str, how: str = "left") -> DataFrame:
+    """``lookup`` in a ``stored`` table, with the rows of every key spread over all partitions by their column ``by``.
+
+    Adaptive execution cannot cut a hot key finer than the tasks that wrote it, so this is for rows that may lie
+    together by key already. A row of the table is copied only to the salts that its key really has. A small table is
+    broadcast instead.
+    """
+    if stored_bytes(stored) <= BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(stored), keys, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+    copies = lookup(salted.select(*keys, "salt").distinct(), stored, keys, "inner")
+    return lookup(salted, copies, [*keys, "salt"], how).drop("salt")
+
+
 def flag_resends(rows: DataFrame, held: DataFrame, keys: Sequence[str], loadable: str = "true") -> DataFrame:
     """Add ``is_resend``: whether a row's key is in ``held`` or in a ``loadable`` row of an earlier batch.
 
