@@ -9,7 +9,7 @@ from tests.llm.support import documents, odd_rows
 from tests.support.comparing import rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.maxent import MaxentModel
-from tillhouse.llm.softmax import SLOTS
+from tillhouse.llm.softmax import SLOTS, WIDTH, Features, Softmax
 
 
 def skipping(seed, pairs=60):
@@ -53,6 +53,20 @@ def test_the_probabilities_of_all_outcomes_sum_to_one(model):
     assert len(possible) <= SLOTS and (10 ** logs.reshape(2, -1).sum(axis=0)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_descent_takes_the_steps_of_plain_minibatch_gradients():
+    chance, features = np.random.default_rng(1), Features(class_rows=8, member_rows=16)
+    choices = features.choices(chance.integers(0, 200, 503), np.arange(3, 503))
+    softmax, seen = Softmax.untrained(chance.random(SLOTS), features), np.zeros(features.size, np.int64)
+    softmax.weights[:] = expected = chance.normal(size=softmax.weights.shape)
+    softmax.descend(choices, seen, learning_rate=0.3)
+
+    for batch in map(choices.take, np.array_split(np.random.default_rng(1000).permutation(1000), 32)):
+        odds = np.exp(expected[batch.rows].sum(axis=0)) * softmax.priors[batch.priors]
+        errors = np.eye(WIDTH)[batch.outcomes] - odds / odds.sum(axis=1, keepdims=True)
+        np.add.at(expected, batch.rows, 0.3 / np.sqrt(seen[batch.rows, None] + 16) * errors)
+    assert softmax.weights == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_model_without_training_text_gives_finite_scores(spark):
     scores = MaxentModel.fit(documents(spark, [])).score(documents(spark, [(1, "a b")]))
     ((*counts, score),) = rows_of(scores)

@@ -42,6 +42,10 @@ class Training:
     phases: int = 2
     partitions_per_task: int = 8
 
+    def __post_init__(self) -> None:
+        if self.learning_rate <= 0:
+            raise ValueError("The learning rate must be above 0.")
+
 
 @dataclass(frozen=True)
 class Vocabulary:

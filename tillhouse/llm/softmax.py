@@ -69,6 +69,11 @@ class Choices:
     def __getitem__(self, some: slice) -> Choices:
         return Choices(self.rows[:, some], self.priors[some], self.outcomes[some])
 
+    @property
+    def outcome_cells(self) -> np.ndarray:
+        """Where the true outcomes lie in a flattened array with one row per choice."""
+        return np.arange(0, len(self) * WIDTH, WIDTH) + self.outcomes
+
     def take(self, some: np.ndarray) -> Choices:
         return Choices(self.rows.take(some, axis=1), self.priors[some], self.outcomes[some])
 
@@ -92,48 +97,59 @@ class Softmax:
         for first in range(0, len(choices), _BATCH):
             batch = choices[first : first + _BATCH]
             odds, spare = buffers[:, : len(batch)]
-            totals = self._fill_odds(batch, odds, spare)
-            shares[first : first + _BATCH] = odds[np.arange(len(batch)), batch.outcomes] / totals
+            self.weights.take(batch.rows[0], axis=0, out=odds, mode="clip")
+            for rows in batch.rows[1:]:
+                odds += self.weights.take(rows, axis=0, out=spare, mode="clip")
+            totals = self._logits_to_odds(batch, odds, spare)
+            shares[first : first + _BATCH] = odds.take(batch.outcome_cells) / totals
         return np.log10(shares)
 
     def descend(self, choices: Choices, seen: np.ndarray, learning_rate: float) -> None:
-        """Take gradient steps over shuffled minibatches. A row's step shrinks with how often it has been ``seen``."""
+        """Take gradient steps over shuffled minibatches. A row's step shrinks with how often it has been ``seen``.
+
+        Meanwhile each row is held in units of its step, so a choice's error is added to all its rows unscaled.
+        """
         seen += np.bincount(choices.rows.ravel(), minlength=len(seen))
-        steps = (learning_rate / np.sqrt(seen + 16)).astype(np.float32)
+        steps = (-learning_rate / np.sqrt(seen + 16)).astype(np.float32)
         order = np.random.default_rng(len(choices)).permutation(len(choices))
         batches = np.array_split(order, max(len(order) // _BATCH, 32))
-        buffers = np.empty((3, len(batches[0]), WIDTH), np.float32)
+        buffers = np.empty((2, len(batches[0]), WIDTH), np.float32)
+        gathered = np.empty((len(choices.rows) * len(batches[0]), WIDTH), np.float32)
+
+        np.divide(self.weights, steps[:, None], out=self.weights)
         for batch in map(choices.take, batches):
-            errors, changes, spare = buffers[:, : len(batch)]
-            errors *= (-1 / self._fill_odds(batch, errors, spare))[:, None]
-            errors[np.arange(len(batch)), batch.outcomes] += 1
-            for rows in batch.rows:
-                self._add_to_rows(rows, np.einsum("ij,i->ij", errors, steps[rows], out=changes), spare)
-
-    def _fill_odds(self, batch: Choices, odds: np.ndarray, spare: np.ndarray) -> np.ndarray:
-        """Write the unnormalised probability of every outcome to ``odds``, and return each choice's total."""
-        self.weights.take(batch.rows[0], axis=0, out=odds, mode="clip")
-        for rows in batch.rows[1:]:
-            odds += self.weights.take(rows, axis=0, out=spare, mode="clip")
-        np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+            rows, (errors, spare) = batch.rows.ravel().astype(np.intp), buffers[:, : len(batch)]
+            held = self.weights.take(rows, axis=0, out=gathered[: len(rows)], mode="clip")
+            by_template = held.reshape(*batch.rows.shape, WIDTH)
+            odds = np.einsum("tij,ti->ij", by_template, steps.take(batch.rows), out=spare)
+            np.einsum("ij,i->ij", odds, 1 / self._logits_to_odds(batch, odds, errors), out=errors)
+            errors.ravel()[batch.outcome_cells] -= 1
+            by_template += errors
+            self._write_back(rows, held, errors)
+        np.multiply(self.weights, steps[:, None], out=self.weights)
+
+    def _logits_to_odds(self, batch: Choices, odds: np.ndarray, spare: np.ndarray) -> np.ndarray:
+        """Turn summed weights into the unnormalised probability of every outcome, and return each choice's total."""
+        if max(odds.max(initial=0), -odds.min(initial=0)) > _MAX_LOGIT:
+            odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds)
+        np.exp(odds, out=odds)
         odds *= self.priors.take(batch.priors, axis=0, out=spare, mode="clip")
         return np.einsum("ij->i", odds)
 
-    def _add_to_rows(self, rows: np.ndarray, changes: np.ndarray, spare: np.ndarray) -> None:
-        """``np.add.at`` on whole rows, several times as fast.
+    def _write_back(self, rows: np.ndarray, changed: np.ndarray, errors: np.ndarray) -> None:
+        """Store the ``changed`` rows with the effect of ``np.add.at``, several times as fast.
 
-        Rows are written back in one piece each, and of repeated ones the last stays. Only the changes that this has
+        Rows are written back in one piece each, and of repeated ones the last stays. Only the errors that this has
         overwritten are scattered number by number, two weights at a time.
         """
-        self.weights.take(rows, axis=0, out=spare, mode="clip")
-        spare += changes
-        self.weights.view(_WHOLE_ROW).put(rows, spare.view(_WHOLE_ROW))
+        self.weights.view(_WHOLE_ROW).ravel()[rows] = changed.view(_WHOLE_ROW).ravel()
 
         places, last_place = np.arange(len(rows), dtype=np.int32), np.empty(len(self.weights), np.int32)
-        last_place.put(rows, places)
-        lost = np.flatnonzero(last_place[rows] != places)
+        last_place.put(rows, places, mode="clip")
+        lost = np.flatnonzero(last_place.take(rows) != places)
         pairs = (rows[lost, None] * len(_PAIRS) + _PAIRS).ravel()
-        np.add.at(self.weights.view(np.complex64).ravel(), pairs, changes.take(lost, axis=0).view(np.complex64).ravel())
+        missing = errors.take(lost, axis=0, mode="wrap")
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs, missing.view(np.complex64).ravel())
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
