@@ -73,7 +73,7 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
 
 
 def _chains(anchors: DataFrame, search: Search) -> DataFrame:
-    """The chains that are worth aligning, numbered, each with its pair of documents and its ``x``, ``y`` and ``size``."""
+    """The chains worth aligning, numbered, each with its pair of documents and its ``x``, ``y`` and ``size``."""
 
     def chain(batch: pa.RecordBatch) -> dict:
         values, offsets = list_parts(batch["anchors"])
