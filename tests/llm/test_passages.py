@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.llm.chaining import Match, chains
-from tillhouse.llm.passages import remove_repeats, repeated_passages
+from tillhouse.llm.passages import Search, remove_repeats, repeated_passages
 
 
 def unique(label, words):
@@ -80,6 +80,39 @@ def test_every_word_of_an_exact_repeat_is_found_as_brute_force_finds_it(spark):
         assert each.n_words >= 50 and 0.8 * each.n_words <= each.n_equal <= len(there)
 
 
+def holds_passage(copy, source):
+    """Brute force for replaced words: 50 or more from one equal word to another, 80% equal, no 9 edits in a row."""
+    equal = [at for at, (ours, theirs) in enumerate(zip(copy.split(), source.split())) if ours == theirs]
+    stretches = (equal[first:end] for first in range(len(equal)) for end in range(first + 40, len(equal) + 1))
+    return any(
+        50 <= some[-1] - some[0] + 1 <= 1.25 * len(some) and all(b - a <= 9 for a, b in zip(some, some[1:]))
+        for some in stretches
+    )
+
+
+def test_edited_passages_of_just_two_documents_are_found_as_brute_force_finds_them(spark):
+    # The texts and their corrupted copies are made up for the test.
+    chance, rows, expected = random.Random(3), [], set()
+    sizes = [(60, 3), (60, 6), (60, 9), (60, 12), (50, 10), (100, 20), (60, 15)]
+    cases = [(words, chance.sample(range(words), edits)) for words, edits in sizes for _ in range(50)]
+    cases += [(100, range(step - 1, 100, step)) for step in (4, 5, 6, 7, 10, 20)]
+    for n, (words, places) in enumerate(cases):
+        source = unique(f"s{n}", words)
+        copy = edited(source, places, f"x{n}é")
+        rows += [(2 * n, f"{unique(f'a{n}', 9)} {source}"), (2 * n + 1, f"{copy} {unique(f'b{n}', 30)}")]
+        expected |= {2 * n + 1} if holds_passage(copy, source) else set()
+    passages = repeated_passages(documents(spark, rows)).collect()
+    found = {each.doc_id for each in passages}
+    assert found == expected, f"{len(found & expected)} of {len(expected)} found, {len(found - expected)} false"
+    assert all(each.n_words >= 50 and 5 * each.n_equal >= 4 * each.n_words for each in passages)
+
+
+def test_seeds_are_no_longer_than_the_equal_run_that_every_passage_has():
+    assert [Search(min_identity=identity).seed_words for identity in (0.7, 0.8, 0.9)] == [3, 4, 8]
+    with pytest.raises(ValueError, match="4 equal words"):
+        Search(seed_words=8, window=12)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_best_chain_scores_what_the_quadratic_recurrence_gives(seed):
     def skipped(a, b):

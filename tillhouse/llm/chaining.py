@@ -113,3 +113,38 @@ def best_stretches(runs: list[Match], edit_cost: float, max_edit: int) -> Iterat
                 best, last = score, number
         yield runs[first : last + 1]
         first = last + 1
+
+
+def long_stretches(runs: list[Match], edit_cost: float, max_edit: int, min_words: int) -> Iterator[list[Match]]:
+    """The stretches of an alignment that have ``min_words`` and make up for their edits.
+
+    A best stretch that is too short grows into the best one around it that is long enough, so edits near the ends of
+    a passage do not hide it. Stretches that then overlap become one where the whole makes up for its edits too.
+    """
+    if not runs:
+        return
+    xs, sizes = np.array([run.x for run in runs]), np.array([run.size for run in runs])
+    edits = np.array([0, *map(Match.gap_to, runs, runs[1:])])
+    after, parts = np.cumsum(sizes - edit_cost * edits), np.cumsum(edits > max_edit)
+    before, ends, tolerance = after - sizes, xs + sizes, 1e-6
+
+    found = []
+    for stretch in best_stretches(runs, edit_cost, max_edit):
+        first = xs.searchsorted(stretch[0].x)
+        last = first + len(stretch) - 1
+        if found and last <= found[-1][1]:
+            continue
+        if ends[last] - xs[first] < min_words:
+            low, high = parts.searchsorted([parts[first], parts[first] + 1])
+            if ends[high - 1] - xs[low] < min_words:
+                continue
+            best_from = np.append(np.maximum.accumulate(after[last:high][::-1])[::-1], -inf)
+            nearest = ends[last:high].searchsorted(xs[low : first + 1] + min_words)
+            scores = best_from[nearest] - before[low : first + 1]
+            if scores[best := scores.argmax()] < -tolerance:
+                continue
+            first, last = low + best, high - 1 - after[last + nearest[best] : high][::-1].argmax()
+        while found and first <= found[-1][1] and after[last] - before[min(first, found[-1][0])] >= -tolerance:
+            first = min(first, found.pop()[0])
+        found.append((first, last))
+    yield from (runs[first : last + 1] for first, last in found)

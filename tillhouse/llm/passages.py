@@ -8,21 +8,20 @@ that the first holders hide are then found exactly, by reseeding what is left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize, materialize_only
-from tillhouse.llm.arrays import list_parts, map_slices, row_numbers, run_offsets
-from tillhouse.llm.chaining import Match, align, best_stretches, chains, fuse_anchors
+from tillhouse.llm.arrays import list_parts, map_slices, mix, offsets_of, row_numbers, row_sums
+from tillhouse.llm.chaining import Match, align, chains, fuse_anchors, long_stretches
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings
 from tillhouse.llm.reseeding import remaining_repeats
 from tillhouse.llm.seeding import ALIGNMENT, PAIR, PASSAGES, SOURCE_KEY, Search, anchors_by_document, shared_seeds
 from tillhouse.llm.spans import merge_spans, splice, total_length
-from tillhouse.llm.words import LocatedWords
+from tillhouse.llm.words import LocatedWords, Words
 from tillhouse.operators.joins import lookup
 
 
@@ -38,7 +37,7 @@ def repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFr
     anchors = materialize(anchors_by_document(seeds))
 
     def chained() -> DataFrame:
-        found = materialize(_chains(anchors, search))
+        found = materialize(_chains(anchors.select(*DOCUMENT_KEY, F.inline("anchors")), search))
         return _aligned(found, _excerpts(texts, found, search), search)
 
     passages = materialize_only(spark, chained)
@@ -72,49 +71,33 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
     )
 
 
-def _chains(anchors: DataFrame, search: Search) -> DataFrame:
-    """The chains worth aligning, numbered, each with its pair of documents and its ``x``, ``y`` and ``size``."""
+def _chains(paired: DataFrame, search: Search) -> DataFrame:
+    """The chains with as many seeds as a passage must have, numbered, with their pair of documents and their matches.
+
+    A seed that recurs stands for all places within its reach.
+    """
+    min_seeds = search.min_seeds
 
     def chain(batch: pa.RecordBatch) -> dict:
         values, offsets = list_parts(batch["anchors"])
-        xs, ys, sources = (values.field(name).to_numpy() for name in ("x", "y", "source"))
-        firsts, found = [], []
-        for some in map(slice, offsets, offsets[1:]):
-            for each in _promising_chains(xs[some], ys[some], sources[some], search):
-                firsts.append(some.start + np.searchsorted(xs[some], each[0].x))
-                found.append([tuple(match) for match in each])
-        firsts, match_type = np.array(firsts, np.int64), pa.struct(dict.fromkeys(Match._fields, pa.int32()))
-        own = {name: batch[name].take(row_numbers(offsets)[firsts]) for name in DOCUMENT_KEY}
-        source = {name: values.field(name).take(firsts) for name in SOURCE_KEY}
-        return own | source | {"chain": pa.array(found, pa.list_(match_type))}
-
-    spread = F.array_max("anchors.x") - F.array_min("anchors.x") + search.seed_words
-    schema = ", ".join([*(f"{name} BIGINT" for name in PAIR), "chain ARRAY<STRUCT<x: INT, y: INT, size: INT>>"])
-    chained = map_slices(anchors.where(spread >= search.min_chain_words), chain, schema, "anchors")
-    return chained.withColumn("chain_id", F.monotonically_increasing_id())
-
-
-def _promising_chains(xs: np.ndarray, ys: np.ndarray, sources: np.ndarray, search: Search) -> Iterator[list[Match]]:
-    """Chain one document's anchors, which ascend in ``xs``, source by source.
+        xs, ys, weights = (values.field(name).to_numpy() for name in ("x", "y", "weight"))
+        rows, found, weight_before = [], [], offsets_of(weights)
+        for row, some in enumerate(map(slice, offsets, offsets[1:])):
+            matches = fuse_anchors(xs[some], ys[some], search.seed_words, 2 * search.window)
+            for each in chains(matches, search.gap_cost, search.seed_words - 1, search.max_gap):
+                places = [each[0].x, each[-1].x + each[-1].size - search.seed_words + 1]
+                first, end = some.start + xs[some].searchsorted(places)
+                if weight_before[end] - weight_before[first] >= min_seeds:
+                    rows.append(row)
+                    found.append([tuple(match) for match in each])
+        rows, match_type = np.array(rows, np.int64), pa.struct(dict.fromkeys(Match._fields, pa.int32()))
+        return {name: batch[name].take(rows) for name in PAIR} | {"chain": pa.array(found, pa.list_(match_type))}
 
-    Earlier documents that quote fragments of a passage draw most of its seeds to themselves. So even a short chain
-    counts if it lies in an unbroken run of anchors that could be a passage, and no long chain spans it.
-    """
-    runs = run_offsets(np.cumsum(np.diff(xs, prepend=xs[0]) > search.window))
-    run_words = np.repeat(xs[runs[1:] - 1] - xs[runs[:-1]] + search.seed_words, np.diff(runs))
-    by_source = np.argsort(sources, kind="stable")
-    spanned, short = np.zeros(len(xs), bool), []
-    for own in np.split(by_source, run_offsets(sources[by_source])[1:-1]):
-        matches = fuse_anchors(xs[own], ys[own], search.seed_words, 2 * search.window)
-        for chain in chains(matches, search.gap_cost, search.seed_words - 1, 2 * search.min_words):
-            start, end = chain[0].x, chain[-1].x + chain[-1].size
-            first, last = np.searchsorted(xs, [start, end - search.seed_words])
-            spanned[first : last + 1] |= end - start >= search.min_words
-            if end - start >= search.min_chain_words:
-                yield chain
-            else:
-                short.append((first, chain))
-    yield from (chain for first, chain in short if run_words[first] >= search.min_seeded_words and not spanned[first])
+    pairs = paired.withColumn("weight", F.greatest("reach", F.lit(0)) + 1).groupBy(*PAIR)
+    anchors = F.sort_array(F.collect_list(F.struct("x", "y", "weight")))
+    pairs = pairs.agg(anchors.alias("anchors"), F.sum("weight").alias("weight")).where(F.col("weight") >= min_seeds)
+    schema = ", ".join([*(f"{name} BIGINT" for name in PAIR), "chain ARRAY<STRUCT<x: INT, y: INT, size: INT>>"])
+    return map_slices(pairs, chain, schema, "anchors").withColumn("chain_id", F.monotonically_increasing_id())
 
 
 def _excerpts(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
@@ -144,22 +127,23 @@ def _excerpts(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
 
 
 def _aligned(found: DataFrame, excerpts: DataFrame, search: Search) -> DataFrame:
-    edit_cost = search.min_identity / (1 - search.min_identity)
+    size = min(2, search.seed_words)
+    min_shared = search.min_shared(size)
 
     def align_all(batch: pa.RecordBatch) -> dict:
         own, source = LocatedWords(batch["x_excerpt"]), LocatedWords(batch["y_excerpt"])
+        possible = np.flatnonzero(_shared_kmers(own.words, source.words, size) >= min_shared)
         rows, passages = [], []
-        for row, each in enumerate(batch.drop_columns(["x_excerpt", "y_excerpt"]).to_pylist()):
+        for row, each in zip(possible, batch.drop_columns(["x_excerpt", "y_excerpt"]).take(possible).to_pylist()):
             chain = [Match(m["x"] - each["x_first"], m["y"] - each["y_first"], m["size"]) for m in each["chain"]]
             runs = align(own.hashes(row), source.hashes(row), chain)
-            for stretch in best_stretches(runs, edit_cost, search.max_edit):
+            for stretch in long_stretches(runs, search.edit_cost, search.max_edit, search.min_words):
                 first, last = stretch[0], stretch[-1]
-                if (n_words := last.x + last.size - first.x) >= search.min_words:
-                    here = own.span(row, first.x, last.x + last.size) + each["x_begin"]
-                    there = source.span(row, first.y, last.y + last.size) + each["y_begin"]
-                    rows.append(row)
-                    n_equal = sum(run.size for run in stretch)
-                    passages.append([*here, *there, first.x + each["x_first"], n_words, n_equal])
+                here = own.span(row, first.x, last.x + last.size) + each["x_begin"]
+                there = source.span(row, first.y, last.y + last.size) + each["y_begin"]
+                rows.append(row)
+                n_words, n_equal = last.x + last.size - first.x, sum(run.size for run in stretch)
+                passages.append([*here, *there, first.x + each["x_first"], n_words, n_equal])
         pairs = batch.take(pa.array(rows, pa.int64()))
         numbers = np.array(passages, np.int64).reshape(-1, len(ALIGNMENT))
         return {name: pairs[name] for name in PAIR} | dict(zip(ALIGNMENT, numbers.T))
@@ -167,3 +151,14 @@ def _aligned(found: DataFrame, excerpts: DataFrame, search: Search) -> DataFrame
     fields = (F.first(name).alias(name) for name in ("first", "begin", "excerpt"))
     both_sides = excerpts.groupBy("chain_id").pivot("axis", ["x", "y"]).agg(*fields)
     return map_slices(lookup(found, both_sides, ["chain_id"], "inner"), align_all, PASSAGES, "x_excerpt")
+
+
+def _shared_kmers(own: Words, source: Words, size: int) -> np.ndarray:
+    """How many of each text's k-mers of ``size`` words the source in the same row holds."""
+
+    def by_row(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        kmers, offsets = words.shingles(size)
+        return kmers + mix(row_numbers(offsets).astype(np.uint64)), offsets
+
+    (ours, offsets), (theirs, _) = by_row(own), by_row(source)
+    return row_sums(pc.is_in(ours, pa.array(theirs)).to_numpy(zero_copy_only=False), offsets, np.int64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +27,54 @@ class Search:
     """A passage has ``min_words`` or more, and shares at least ``min_identity`` of them with its source.
 
     Words lie between white space, and A to Z match in either case. Any ``seed_words + window - 1`` equal words in a
-    row hold a common seed. A chain pays ``gap_cost`` per skipped word, and more than ``max_edit`` differing words in
-    a row end a passage.
+    row hold a common seed, and every passage must have so many: unless given, ``seed_words`` is the most that allows
+    it. A chain pays ``gap_cost`` per skipped word, and more than ``max_edit`` differing words in a row end a passage.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int | None = None
+    window: int = 1
     gap_cost: float = 0.05
     max_edit: int = 8
 
     def __post_init__(self) -> None:
-        if self.min_words < self.seed_words + self.window - 1 or not 0 < self.min_identity < 1:
-            raise ValueError("A passage must hold a whole window of seeds, and its identity lie between 0 and 1.")
+        if min(self.min_words, self.window) < 1 or not 0 < self.min_identity < 1:
+            raise ValueError("Passages and windows cannot be empty, and the identity must lie between 0 and 1.")
+        certain = min(ceil(equal / runs) for equal, runs in self._worst_passages())
+        if self.seed_words is None:
+            object.__setattr__(self, "seed_words", certain - self.window + 1)
+        if not 0 < self.seed_words <= certain - self.window + 1:
+            raise ValueError(f"A window of seeds must fit the {certain} equal words in a row that every passage has.")
 
     @property
-    def min_seeded_words(self) -> int:
-        """How many words the seeds of an exact passage span at the least."""
-        return self.min_words - 2 * (self.window - 1)
+    def edit_cost(self) -> float:
+        """How many equal words make up for one edit; rounded, so that exactly ``min_identity`` is enough."""
+        return round(self.min_identity / (1 - self.min_identity), 9)
+
+    @property
+    def max_gap(self) -> int:
+        """How many words a chain may skip: those that are aligned around two seeds anyway."""
+        return 2 * self.min_words
+
+    @property
+    def min_seeds(self) -> int:
+        """How many seeds a passage has in common with its source at the least."""
+        return ceil(self.min_shared(self.seed_words + self.window - 1) / self.window)
 
     @property
     def windows_per_passage(self) -> int:
         """How many windows of k-mers the shortest passage holds."""
         return self.min_words - self.seed_words - self.window + 2
 
-    @property
-    def min_chain_words(self) -> int:
-        """A chain that spans this much is always aligned."""
-        return min(2 * self.seed_words, self.min_seeded_words)
+    def min_shared(self, size: int) -> int:
+        """How many of a passage's k-mers of ``size`` words its source holds, wherever the edits lie."""
+        return min(equal - (size - 1) * runs for equal, runs in self._worst_passages())
+
+    def _worst_passages(self) -> list[tuple[int, int]]:
+        """For each number of edits, the fewest equal words of a passage and the most runs that they fall into."""
+        edits = range(self.min_words + 1)
+        return [(max(self.min_words - count, ceil(self.edit_cost * count - 1e-6)), count + 1) for count in edits]
 
 
 def shared_seeds(texts: DataFrame, search: Search) -> DataFrame:
