@@ -107,6 +107,22 @@ def test_edited_passages_of_just_two_documents_are_found_as_brute_force_finds_th
     assert all(each.n_words >= 50 and 5 * each.n_equal >= 4 * each.n_words for each in passages)
 
 
+def test_edited_copies_reach_their_source_behind_any_number_of_fragments(spark):
+    # The texts and their corrupted copies are made up for the test.
+    chance, texts, expected = random.Random(4), [], {}
+    cases = [(70, 1, [34]), (70, 40, [34]), (70, 40, range(6, 64, 7))]
+    cases += [(60, quotes, chance.sample(range(60), edits)) for quotes in (1, 40) for edits in (3, 6, 9, 12) * 5]
+    for n, (size, quotes, places) in enumerate(cases):
+        source = unique(f"s{n}", size)
+        words, copy = source.split(), edited(source, places, f"x{n}é")
+        texts += [" ".join(words[:45]), " ".join(words[25:])] * quotes + [source, copy]
+        expected |= {len(texts) - 1: len(texts) - 2} if holds_passage(copy, source) else {}
+    passages = repeated_passages(documents(spark, [*enumerate(texts)])).collect()
+    found = {each.doc_id: each.source_id for each in passages}
+    assert found == expected, f"{len(found.items() & expected.items())} of {len(expected)} found"
+    assert [(each.n_words, each.n_equal) for each in passages if each.doc_id == 3] == [(70, 69)]
+
+
 def test_seeds_are_no_longer_than_the_equal_run_that_every_passage_has():
     assert [Search(min_identity=identity).seed_words for identity in (0.7, 0.8, 0.9)] == [3, 4, 8]
     with pytest.raises(ValueError, match="4 equal words"):

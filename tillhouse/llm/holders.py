@@ -1,0 +1,74 @@
+"""The later holders of seeds, for passages whose seeds first occur in documents that hold only fragments of them."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.llm.arrays import map_slices, offsets_of
+from tillhouse.llm.corpus import DOCUMENT_KEY
+from tillhouse.llm.reseeding import STRIDE, are_taken, on_one_line
+from tillhouse.llm.seeding import ALIGNMENT, PASSAGES, SOURCE_KEY, Search
+from tillhouse.operators.joins import lookup
+
+
+def open_anchors(anchors: DataFrame, taken: DataFrame, search: Search) -> DataFrame:
+    """The anchors that are not ``taken``, marked ``is_open``, and the taken ones that a chain could join them to.
+
+    Anchors with fewer others around them than a passage has seeds are left out.
+    """
+    min_seeds = search.min_seeds
+
+    def choose(batch: pa.RecordBatch) -> dict:
+        fields, origins = on_one_line(batch["anchors"])
+        xs, reach = origins + fields["x"], np.maximum(fields["reach"], 0)
+        first = np.maximum.accumulate(xs + reach).searchsorted(xs - search.max_gap - search.seed_words)
+        end = xs.searchsorted(xs + reach + search.max_gap + search.seed_words, "right")
+
+        def around(values: np.ndarray) -> np.ndarray:
+            totals = offsets_of(values)
+            return totals[end] - totals[first]
+
+        is_open = (around(reach + 1) >= min_seeds) & ~are_taken(batch["taken"], xs, xs + reach + search.seed_words)
+        kept = np.flatnonzero(around(is_open))
+        keys = {name: batch[name].take(origins[kept] // STRIDE) for name in DOCUMENT_KEY}
+        return keys | {name: fields[name][kept] for name in ("seed", "x", "reach")} | {"is_open": is_open[kept]}
+
+    schema = "doc_id BIGINT, text_key BIGINT, seed BIGINT, x INT, reach INT, is_open BOOLEAN"
+    return map_slices(lookup(anchors, taken, DOCUMENT_KEY), choose, schema, "anchors")
+
+
+def earliest_holders(seeds: DataFrame, anchors: DataFrame, count: int) -> DataFrame:
+    """For each seed of ``anchors``, its first ``count`` places ``y`` in the corpus, with their ``rank``."""
+    holders = lookup(seeds, anchors.select("seed").distinct(), ["seed"], "left_semi")
+    holders = holders.select("seed", *DOCUMENT_KEY, "x").toDF("seed", *SOURCE_KEY, "y")
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(*SOURCE_KEY, "y"))
+    return holders.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def with_earlier_holders(anchors: DataFrame, holders: DataFrame) -> DataFrame:
+    return lookup(anchors, holders, ["seed"], "inner", where="array(source_id, source_key) < array(doc_id, text_key)")
+
+
+def further_passages(passages: DataFrame, taken: DataFrame) -> DataFrame:
+    """The ``passages`` that hold a word which is neither ``taken`` nor in one of them with an earlier source."""
+
+    def choose(batch: pa.RecordBatch) -> dict:
+        (fields, origins), spans = on_one_line(batch["passages"]), batch["taken"].to_pylist()
+        rows, starts, ends = origins // STRIDE, fields["first_word"], fields["first_word"] + fields["n_words"]
+        kept = np.zeros(len(rows), bool)
+        for row, own in enumerate(np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows)) + 1)):
+            covered = np.zeros(ends[own].max(), bool)
+            for span in spans[row] or []:
+                covered[span["start"] : span["end"]] = True
+            for number in own:
+                kept[number] = not covered[starts[number] : ends[number]].all()
+                covered[starts[number] : ends[number]] = True
+        keys, chosen = {name: batch[name].take(rows[kept]) for name in DOCUMENT_KEY}, batch["passages"].flatten()
+        return keys | {name: chosen.field(name).filter(kept) for name in (*SOURCE_KEY, *ALIGNMENT)}
+
+    in_order = F.sort_array(F.collect_list(F.struct(*SOURCE_KEY, -F.col("n_words"), *ALIGNMENT)))
+    by_document = passages.groupBy(*DOCUMENT_KEY).agg(in_order.alias("passages"))
+    return map_slices(lookup(by_document, taken, DOCUMENT_KEY), choose, PASSAGES, "passages")

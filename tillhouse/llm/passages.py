@@ -2,8 +2,9 @@
 
 Documents are seeded with word k-mers, and each seed is joined to the first document that holds it. A passage that a
 million documents share therefore gives a million pairs of documents, not their square. The seeds of each pair are
-chained, and only the stretches of text around promising chains are fetched and aligned. Word-for-word repeats
-that the first holders hide are then found exactly, by reseeding what is left.
+chained, and only the stretches of text around promising chains are fetched and aligned. Seeds that no passage covers
+then meet ever more of their holders, until they are covered or no holder is left; that is quadratic in the holders of
+a line too short to be a passage. What is left of word-for-word repeats is found exactly, by reseeding.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from tillhouse.execution import materialize, materialize_only
 from tillhouse.llm.arrays import list_parts, map_slices, mix, offsets_of, row_numbers, row_sums
 from tillhouse.llm.chaining import Match, align, chains, fuse_anchors, long_stretches
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings
-from tillhouse.llm.reseeding import remaining_repeats
+from tillhouse.llm.holders import earliest_holders, further_passages, open_anchors, with_earlier_holders
+from tillhouse.llm.reseeding import remaining_repeats, taken_words
 from tillhouse.llm.seeding import ALIGNMENT, PAIR, PASSAGES, SOURCE_KEY, Search, anchors_by_document, shared_seeds
 from tillhouse.llm.spans import merge_spans, splice, total_length
 from tillhouse.llm.words import LocatedWords, Words
 from tillhouse.operators.joins import lookup
 
+# Each pass pairs the seeds that are still open with so many times the holders of the pass before.
+_GROWTH = 32
+
 
 def repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     """Each passage that an earlier document holds too, with ``start`` and ``end`` in code points on both sides.
@@ -35,12 +40,21 @@ def repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFr
     spark, texts = documents.sparkSession, keyed_texts(documents)
     seeds = materialize_only(spark, lambda: shared_seeds(texts, search))
     anchors = materialize(anchors_by_document(seeds))
-
-    def chained() -> DataFrame:
-        found = materialize(_chains(anchors.select(*DOCUMENT_KEY, F.inline("anchors")), search))
-        return _aligned(found, _excerpts(texts, found, search), search)
-
-    passages = materialize_only(spark, chained)
+    with_first_holders = anchors.select(*DOCUMENT_KEY, F.inline("anchors"), F.lit(True).alias("is_open"))
+    tried = materialize(_chains(with_first_holders, search))
+    passages = materialize_only(spark, lambda: _aligned(tried, _excerpts(texts, tried, search), search))
+
+    count, holders_left = 1, True
+    while holders_left:
+        count, taken = count * _GROWTH, taken_words(passages)
+        waiting = materialize(_spread(open_anchors(anchors, taken, search), *DOCUMENT_KEY))
+        holders = materialize(earliest_holders(seeds, waiting, count))
+        found = _chains(with_earlier_holders(waiting, holders), search)
+        found = materialize(lookup(found, tried.drop("chain_id"), [*PAIR, "chain"], "left_anti"))
+        if not found.isEmpty():
+            aligned = _aligned(found, _excerpts(texts, found, search), search)
+            passages, tried = passages.union(materialize(further_passages(aligned, taken))), tried.union(found)
+        holders_left = not holders.where(F.col("rank") == count).isEmpty()
     return passages.union(remaining_repeats(texts, seeds, anchors, passages, search))
 
 
@@ -71,31 +85,38 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are small but make much work over all partitions, which Spark would merge by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _chains(paired: DataFrame, search: Search) -> DataFrame:
     """The chains with as many seeds as a passage must have, numbered, with their pair of documents and their matches.
 
-    A seed that recurs stands for all places within its reach.
+    A seed that recurs stands for all places within its reach. Each chain spans an anchor that ``is_open``.
     """
     min_seeds = search.min_seeds
 
     def chain(batch: pa.RecordBatch) -> dict:
         values, offsets = list_parts(batch["anchors"])
         xs, ys, weights = (values.field(name).to_numpy() for name in ("x", "y", "weight"))
+        open_before = offsets_of(values.field("is_open").to_numpy(zero_copy_only=False))
         rows, found, weight_before = [], [], offsets_of(weights)
         for row, some in enumerate(map(slice, offsets, offsets[1:])):
             matches = fuse_anchors(xs[some], ys[some], search.seed_words, 2 * search.window)
             for each in chains(matches, search.gap_cost, search.seed_words - 1, search.max_gap):
                 places = [each[0].x, each[-1].x + each[-1].size - search.seed_words + 1]
                 first, end = some.start + xs[some].searchsorted(places)
-                if weight_before[end] - weight_before[first] >= min_seeds:
+                if weight_before[end] - weight_before[first] >= min_seeds and open_before[end] > open_before[first]:
                     rows.append(row)
                     found.append([tuple(match) for match in each])
         rows, match_type = np.array(rows, np.int64), pa.struct(dict.fromkeys(Match._fields, pa.int32()))
         return {name: batch[name].take(rows) for name in PAIR} | {"chain": pa.array(found, pa.list_(match_type))}
 
-    pairs = paired.withColumn("weight", F.greatest("reach", F.lit(0)) + 1).groupBy(*PAIR)
-    anchors = F.sort_array(F.collect_list(F.struct("x", "y", "weight")))
-    pairs = pairs.agg(anchors.alias("anchors"), F.sum("weight").alias("weight")).where(F.col("weight") >= min_seeds)
+    pairs = _spread(paired, *PAIR).withColumn("weight", F.greatest("reach", F.lit(0)) + 1).groupBy(*PAIR)
+    anchors = F.sort_array(F.collect_list(F.struct("x", "y", "weight", "is_open")))
+    is_promising = (F.sum("weight") >= min_seeds) & F.bool_or("is_open")
+    pairs = pairs.agg(anchors.alias("anchors"), is_promising.alias("is_promising")).where("is_promising")
     schema = ", ".join([*(f"{name} BIGINT" for name in PAIR), "chain ARRAY<STRUCT<x: INT, y: INT, size: INT>>"])
     return map_slices(pairs, chain, schema, "anchors").withColumn("chain_id", F.monotonically_increasing_id())
 

@@ -1,6 +1,6 @@
 """The exact rest of the search for repeated passages.
 
-A short seed is paired with its first holder only, which may quote no more than a fragment of the passage. So where an
+The short seeds of periodic text match along one diagonal only, which may hold just a part of the repeat. So where an
 unbroken run of anchors is not covered by passages yet, its seeds are replaced by seeds as long as a whole passage, in
 all their holders. The first holder of a long seed does hold the passage, so this leaves no word-for-word repeat
 behind, and still pairs each place with one source.
@@ -22,14 +22,19 @@ from tillhouse.llm.words import LocatedWords
 from tillhouse.operators.joins import lookup, measured
 
 # The documents of a batch lie so many words apart on one line, which lets one array operation serve them all.
-_STRIDE = 2**32
+STRIDE = 2**32
+
+
+def taken_words(passages: DataFrame) -> DataFrame:
+    """Per document, the merged spans of words that are ``taken`` by its passages."""
+    return measured(_spans_by_document(passages, F.col("first_word"), F.expr("first_word + n_words"), "taken"))
 
 
 def remaining_repeats(
     texts: DataFrame, seeds: DataFrame, anchors: DataFrame, passages: DataFrame, search: Search
 ) -> DataFrame:
     """Further passages, which cover every word-for-word repeat that ``passages`` do not cover whole."""
-    taken = measured(_spans_by_document(passages, F.col("first_word"), F.expr("first_word + n_words"), "taken"))
+    taken = taken_words(passages)
     wanted = measured(_open_seeds(lookup(anchors, taken, DOCUMENT_KEY), search).distinct())
     holders = lookup(seeds, wanted, ["seed"], "left_semi")
     first_window = F.greatest(F.col("x") - search.window + 1, F.lit(0))
@@ -48,7 +53,7 @@ def _open_seeds(documents: DataFrame, search: Search) -> DataFrame:
     """The seeds with which a repeat could begin that is not ``taken``: all its windows must have an anchor."""
 
     def choose(batch: pa.RecordBatch) -> dict:
-        anchors, origins = _on_one_line(batch["anchors"])
+        anchors, origins = on_one_line(batch["anchors"])
         xs = origins + anchors["x"]
         first, last = np.maximum(xs - search.window + 1, origins), xs + anchors["reach"]
         reached = np.maximum.accumulate(last)
@@ -56,7 +61,7 @@ def _open_seeds(documents: DataFrame, search: Search) -> DataFrame:
         begins_run[1:] = first[1:] > reached[:-1] + 1
         run_ends = reached[np.roll(begins_run, -1)][np.cumsum(begins_run) - 1]
         last = np.minimum(last, run_ends - search.windows_per_passage + 1)
-        is_open = (first <= last) & ~_are_taken(batch["taken"], first, last + search.min_words)
+        is_open = (first <= last) & ~are_taken(batch["taken"], first, last + search.min_words)
         return {"seed": np.unique(anchors["seed"][is_open])}
 
     return map_slices(documents, choose, "seed BIGINT", "anchors")
@@ -66,10 +71,10 @@ def _long_seeds(texts: DataFrame, size: int) -> DataFrame:
     """From each place ``x`` in the spans ``starts``, the ``seed`` of ``size`` words with its code points."""
 
     def sow(batch: pa.RecordBatch) -> dict:
-        located, (spans, origins) = LocatedWords(batch["text"]), _on_one_line(batch["starts"])
+        located, (spans, origins) = LocatedWords(batch["text"]), on_one_line(batch["starts"])
         seeds, offsets = located.words.shingles(size)
-        ends = np.minimum(spans["end"], located.words.counts[origins // _STRIDE] - size + 1)
-        rows, xs = np.divmod(ranges(origins + spans["start"], np.maximum(ends - spans["start"], 0)), _STRIDE)
+        ends = np.minimum(spans["end"], located.words.counts[origins // STRIDE] - size + 1)
+        rows, xs = np.divmod(ranges(origins + spans["start"], np.maximum(ends - spans["start"], 0)), STRIDE)
         start, end = located.span(rows, xs, xs + size)
         sown = {"seed": seeds[offsets[rows] + xs].view(np.int64), "x": xs, "start": start, "end": end}
         return {name: batch[name].take(rows) for name in DOCUMENT_KEY} | sown
@@ -81,15 +86,15 @@ def _covering_passages(documents: DataFrame, size: int) -> DataFrame:
     """Cover the anchors of ``size`` words that are not ``taken`` with few of them, fused where they are collinear."""
 
     def cover(batch: pa.RecordBatch) -> dict:
-        anchors, origins = _on_one_line(batch["anchors"])
+        anchors, origins = on_one_line(batch["anchors"])
         xs = origins + anchors["x"]
-        kept = np.flatnonzero(~_are_taken(batch["taken"], xs, xs + size))
+        kept = np.flatnonzero(~are_taken(batch["taken"], xs, xs + size))
         kept = kept[_fewest_covering(xs[kept], size)]
         steps, begins = np.diff(xs[kept]), np.ones(len(kept), bool)
         begins[1:] = (steps > size) | (steps != np.diff(anchors["y"][kept])) | (np.diff(anchors["source"][kept]) != 0)
         first, last = kept[begins], kept[np.roll(begins, -1)]
         return {
-            **{name: batch[name].take(origins[first] // _STRIDE) for name in DOCUMENT_KEY},
+            **{name: batch[name].take(origins[first] // STRIDE) for name in DOCUMENT_KEY},
             **{name: batch["anchors"].flatten().field(name).take(first) for name in SOURCE_KEY},
             "start": anchors["start"][first],
             "end": anchors["end"][last],
@@ -102,16 +107,16 @@ def _covering_passages(documents: DataFrame, size: int) -> DataFrame:
     return map_slices(documents, cover, PASSAGES, "anchors")
 
 
-def _on_one_line(lists: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def on_one_line(lists: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The fields of a column of lists of structs, and for each element where its document begins on the line."""
     values, offsets = list_parts(lists)
     fields = {field.name: values.field(field.name).to_numpy(zero_copy_only=False) for field in values.type}
-    return fields, row_numbers(offsets) * _STRIDE
+    return fields, row_numbers(offsets) * STRIDE
 
 
-def _are_taken(taken: pa.Array, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def are_taken(taken: pa.Array, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which stretches of the line lie wholly within one of the merged spans of their document."""
-    spans, origins = _on_one_line(taken)
+    spans, origins = on_one_line(taken)
     return np.append(-1, origins + spans["end"])[np.searchsorted(origins + spans["start"], starts, "right")] >= ends
 
 
