@@ -46,6 +46,21 @@ def test_without_examples_only_texts_without_letters_are_rejected(spark):
     assert rows_of(identify(table, LanguageModel.fit(table))) == [(1, "und", 0, False), (2, "und", 0, True)]
 
 
+def test_copies_neither_crowd_out_other_examples_nor_cost_a_language_its_centroid(spark):
+    rows = [(n, prose(n, 20), f"copies {n}") for n in range(4)] * 1500
+    rows += [(n, prose(n, 60, style), "mixed") for n, style in enumerate(SYLLABLES)] * 10
+    model = LanguageModel.fit(documents(spark, rows), Training(max_documents=3))
+    assert set(model.languages) == {lang for _, _, lang in rows}
+    assert all(score > 0.99 for _, _, score, _ in rows_of(identify(documents(spark, rows[-3:]), model)))
+
+
+def test_the_usual_cosine_is_the_median_of_all_rows_and_not_of_the_sample(spark):
+    table = documents(spark, [(n, prose(n, 600), "ka") for n in range(41)])
+    model = LanguageModel.fit(table, Training(max_documents=1))
+    scores = sorted(score for _, _, score, _ in rows_of(identify(table, model)))
+    assert model.usual[0, -1] == pytest.approx(scores[20], abs=1e-3)
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, medium_dir):
     found = queries.language_id(spark, medium_dir).where("held_out").join(read_corpus(spark, medium_dir), "doc_id")
     verdicts = rows_of(found.selectExpr("lang = lang_pred", "rejected"))

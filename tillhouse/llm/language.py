@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.execution import materialize
 from tillhouse.llm.arrays import (
     as_lists,
     list_parts,
@@ -40,11 +41,12 @@ _FEATURES = 2**_FEATURE_BITS
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0xCC9E2D51], np.uint32)
 # The usual cosine is measured for texts of these many letters, and interpolated in between.
 _LENGTHS = 4 ** np.arange(7)
+_COSINE_STEPS = 1000
 
 
 @dataclass(frozen=True)
 class Training:
-    """Centroids are fitted on at most ``max_documents`` documents per language, chosen by a hash of their text."""
+    """Centroids are fitted on at most ``max_documents`` distinct texts per language, chosen by their hash."""
 
     max_documents: int = 1000
     centroids: int = 4
@@ -83,28 +85,31 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, training: Training = Training()) -> LanguageModel:
         """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
-        Document frequencies are counted over all rows; only the clustering uses the bounded sample.
+        Document frequencies and usual cosines are taken from all rows; only the clustering uses the bounded sample.
         """
         prepare_workers(labelled.sparkSession)
         examples = labelled.select("lang", whole_text(F.col("text")).alias("text"))
         examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        sizes = dict(examples.groupBy("lang").count().limit(training.max_languages + 1).collect())
+        distinct = materialize(examples.groupBy("lang", F.xxhash64("text").alias("text_key")).count())
+        sizes = distinct.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("count").alias("rows"))
+        sizes = sizes.limit(training.max_languages + 1).collect()
         if len(sizes) > training.max_languages:
             raise ValueError(f"There are more than {training.max_languages} languages; raise max_languages.")
         if not sizes:
             return cls(np.ones(_FEATURES, np.float32), np.empty((0, _FEATURES)), np.empty(0, object), np.empty(0))
 
-        idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(examples))).astype(np.float32) + 1
+        idf = np.log((1 + sum(size.rows for size in sizes)) / (1 + _document_frequencies(examples)))
+        idf = idf.astype(np.float32) + 1
         vectors = map_slices(
-            _sample(examples, sizes, training.max_documents),
+            _sample(examples, distinct, {size.lang: size.texts for size in sizes}, training.max_documents),
             lambda batch: _example_vectors(batch, idf),
-            "lang STRING, rank INT, is_whole BOOLEAN, features ARRAY<INT>, weights ARRAY<FLOAT>, letters BIGINT",
+            "lang STRING, rank INT, features ARRAY<INT>, weights ARRAY<FLOAT>, letters BIGINT",
         )
-        schema = "lang STRING, number BIGINT, centroid ARRAY<FLOAT>, usual ARRAY<DOUBLE>"
+        schema = "lang STRING, number BIGINT, centroid ARRAY<FLOAT>"
         fitted = vectors.groupBy("lang").applyInArrow(lambda rows: _fit_language(rows, training), schema)
         fitted = fitted.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
-        centroids, usual = (np.stack(fitted[name].to_numpy()) for name in ("centroid", "usual"))
-        return cls(idf, centroids, fitted["lang"].to_numpy(), usual)
+        centroids, languages = np.stack(fitted["centroid"].to_numpy()), fitted["lang"].to_numpy()
+        return cls(idf, centroids, languages, _usual_cosines(examples, idf, centroids, languages))
 
     def predict(self, texts: pa.Array, min_closeness: float) -> pa.RecordBatch:
         vectors = ngram_counts(texts).tf_idf(self.idf)
@@ -186,28 +191,21 @@ def _document_frequencies(examples: DataFrame) -> np.ndarray:
     return np.bincount(totals["feature"].to_numpy(), totals["documents"].to_numpy(), _FEATURES)
 
 
-def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """Each language's documents of the lowest hash. Those far above the cut never reach the shuffle."""
+def _sample(examples: DataFrame, distinct: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+    """Each language's ``distinct`` texts of the lowest hash, once each. Only these texts reach a shuffle."""
     shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([(1.5 * limit + 32) / size for size in sizes.values()]))
-    drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    likely = drawn.where(F.col("draw") <= shares[F.col("lang")])
-    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    return ranked.where(F.col("rank") <= limit).select("lang", "rank", "text")
+    likely = distinct.where(F.col("text_key") / 2.0**64 + 0.5 <= shares[F.col("lang")])
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("text_key")))
+    chosen = F.broadcast(ranked.where(F.col("rank") <= limit))
+    copies = examples.withColumn("text_key", F.xxhash64("text")).join(chosen, ["lang", "text_key"])
+    return copies.select("lang", "rank", "text").distinct()
 
 
 def _example_vectors(batch: pa.RecordBatch, idf: np.ndarray) -> dict:
-    """The vector of each whole example, and of excerpts that show how the cosine falls with the length."""
-    texts, sources = batch["text"].to_pylist(), list(range(batch.num_rows))
-    for row, text in enumerate(list(texts)):
-        for length in _LENGTHS[_LENGTHS < len(text)]:
-            start = (len(text) - length) // 2
-            texts.append(text[start : start + length])
-            sources.append(row)
-    vectors = ngram_counts(pa.array(texts)).tf_idf(idf)
+    vectors = ngram_counts(batch["text"]).tf_idf(idf)
     return {
-        "lang": batch["lang"].take(sources),
-        "rank": batch["rank"].take(sources),
-        "is_whole": np.arange(len(texts)) < batch.num_rows,
+        "lang": batch["lang"],
+        "rank": batch["rank"],
         "features": as_lists(vectors.features.astype(np.int32), vectors.offsets),
         "weights": as_lists(vectors.weights, vectors.offsets),
         "letters": vectors.letters,
@@ -215,20 +213,46 @@ def _example_vectors(batch: pa.RecordBatch, idf: np.ndarray) -> dict:
 
 
 def _fit_language(rows: pa.Table, training: Training) -> pa.Table:
-    def vectors_of(some: pa.Table) -> Vectors:
-        (features, offsets), (weights, _) = list_parts(some["features"]), list_parts(some["weights"])
-        return Vectors(features.to_numpy().astype(np.intp), weights.to_numpy(), offsets, some["letters"].to_numpy())
-
-    centroids = _spherical_k_means(vectors_of(rows.filter(rows["is_whole"]).sort_by("rank")), training)
-    measured = vectors_of(rows.filter(pc.greater(rows["letters"], 0)))
-    cosines = measured.cosines(centroids).max(axis=1)
-    bands = np.abs(np.log(measured.letters[:, None] / _LENGTHS)).argmin(axis=1)
-    filled = np.unique(bands)
-    usual = np.interp(np.arange(len(_LENGTHS)), filled, [np.median(cosines[bands == band]) for band in filled])
+    rows = rows.sort_by("rank")
+    (features, offsets), (weights, _) = list_parts(rows["features"]), list_parts(rows["weights"])
+    vectors = Vectors(features.to_numpy().astype(np.intp), weights.to_numpy(), offsets, rows["letters"].to_numpy())
+    centroids = _spherical_k_means(vectors, training)
     count = len(centroids)
-    return pa.table(
-        {"lang": rows["lang"][:count], "number": range(count), "centroid": list(centroids), "usual": [usual] * count}
-    )
+    return pa.table({"lang": rows["lang"][:count], "number": range(count), "centroid": list(centroids)})
+
+
+def _usual_cosines(examples: DataFrame, idf: np.ndarray, centroids: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """For each centroid, the median cosine of its language at each length, from a histogram of all examples."""
+    shared = examples.sparkSession.sparkContext.broadcast({lang: centroids[languages == lang] for lang in languages})
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            for lang in batch["lang"].unique():
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                vectors = ngram_counts(_with_excerpts(texts)).tf_idf(idf)
+                measured = vectors.letters > 0
+                cosines = vectors.cosines(shared.value[lang.as_py()]).max(axis=1)[measured]
+                bands = np.abs(np.log(vectors.letters[measured, None] / _LENGTHS)).argmin(axis=1)
+                steps = np.rint(cosines * _COSINE_STEPS).astype(np.int64)
+                yield pa.record_batch({"lang": pa.repeat(lang, len(bands)), "band": bands, "step": steps})
+
+    histogram = examples.mapInArrow(measure, "lang STRING, band BIGINT, step BIGINT").groupBy("lang", "band", "step")
+    median = F.percentile("step", 0.5, F.col("count")) / _COSINE_STEPS
+    medians = sorted(histogram.count().groupBy("lang", "band").agg(median).collect())
+    shared.unpersist()
+
+    def curve(lang: str) -> np.ndarray:
+        points = [(band, cosine) for each, band, cosine in medians if each == lang]
+        return np.interp(np.arange(len(_LENGTHS)), *zip(*points))
+
+    return np.stack([curve(lang) for lang in languages])
+
+
+def _with_excerpts(texts: pa.Array) -> pa.Array:
+    """The whole texts, and excerpts that show how the cosine falls with the length."""
+    whole = texts.to_pylist()
+    cuts = ((text, (len(text) - size) // 2, size) for text in whole for size in _LENGTHS.tolist() if size < len(text))
+    return pa.array(whole + [text[start : start + size] for text, start, size in cuts])
 
 
 def _spherical_k_means(vectors: Vectors, training: Training) -> np.ndarray:
