@@ -3,6 +3,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, odd_rows
@@ -46,6 +47,13 @@ def test_skip_features_are_learned(spark, model):
     assert score > 0.55 * base and broken < score - 5
 
 
+def test_tokens_that_share_a_slot_are_different_contexts(model):
+    texts = pa.array([f"rare{n}" for n in range(2000)])
+    _, slots, choices = model.vocabulary.read(texts, model.features)
+    rows_for_the_ends = choices.rows[:, 1 : len(slots) : 2].T
+    assert len(set(slots[::2])) <= 1024 and len(np.unique(rows_for_the_ends, axis=0)) == len(texts)
+
+
 def test_the_probabilities_of_all_outcomes_sum_to_one(model):
     possible = np.flatnonzero(model.vocabulary.masses)
     slots = np.column_stack([np.tile([3, 9, 1], (len(possible), 1)), possible]).ravel()

@@ -70,13 +70,17 @@ class Vocabulary:
         return cls(frequent, masses)
 
     def read(self, texts: pa.Array, features: Features) -> tuple[pa.Array, np.ndarray, Choices]:
-        """The token keys of each text as a list, the slots of all tokens, and the choices that predict them."""
+        """The token keys of each text as a list, the slots of all tokens, and the choices that predict them.
+
+        Tokens share slots only as outcomes; as context, each is known by its own rank or key.
+        """
         keys, offsets = _tokens(texts, features.reach)
         ranks = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
         slots = np.where(ranks >= 0, ranks, _OWN_SLOTS + keys % _SHARED_SLOTS)
         counts = np.diff(offsets) - features.reach
         predicted = ranges(offsets[:-1] + features.reach, counts)
-        return as_lists(keys[predicted], offsets_of(counts)), slots[predicted], features.choices(slots, predicted)
+        choices = features.choices(slots, predicted, np.where(ranks >= 0, ranks, keys))
+        return as_lists(keys[predicted], offsets_of(counts)), slots[predicted], choices
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ class Features:
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    class_rows: int = 2**12
+    class_rows: int = 2**14
     member_rows: int = 2**13
 
     @property
@@ -40,10 +40,14 @@ class Features:
     def size(self) -> int:
         return len(self.templates) * (self.class_rows + self.member_rows)
 
-    def choices(self, slots: np.ndarray, predicted: np.ndarray) -> Choices:
-        """The choices of all classes at the ``predicted`` places of ``slots``, followed by those of all members."""
-        back = [slots[predicted - distance].astype(np.uint32) for distance in range(self.reach + 1)]
-        classes, members = back[0] // WIDTH, back[0] % WIDTH
+    def choices(self, slots: np.ndarray, predicted: np.ndarray, tokens: np.ndarray | None = None) -> Choices:
+        """The choices of all classes at the ``predicted`` places of ``slots``, followed by those of all members.
+
+        Features are hashed from ``tokens``, which tell apart what shares a slot; without them, from the slots.
+        """
+        tokens, outcomes = (slots if tokens is None else tokens).astype(np.uint32), slots[predicted].astype(np.uint32)
+        back = {distance: tokens[predicted - distance] for distance in range(1, self.reach + 1)}
+        classes, members = outcomes // WIDTH, outcomes % WIDTH
         rows = np.empty((len(self.templates), 2, len(predicted)), np.int32)
         for number, template in enumerate(self.templates):
             context = reduce(lambda nearer, word: _scrambled(nearer) + word, (back[distance] for distance in template))
