@@ -41,3 +41,40 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3, 4]) AS size FROM pieces
+), counts AS (
+    SELECT lang, size, phrase, count(*) AS f
+    FROM (SELECT lang, size, unnest(list_transform(
+              range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
+          FROM split)
+    GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 30
+), inside AS (
+    SELECT lang, f, array_to_string(words[first:last], ' ') AS phrase
+    FROM candidates, range(1, 4) AS firsts (first), range(2, 5) AS lasts (last)
+    WHERE first < last AND last <= size AND last - first + 1 < size
+), cuts AS (
+    SELECT *, unnest(range(1, size)) AS k FROM candidates AS c
+    WHERE NOT EXISTS (FROM inside AS i WHERE i.lang = c.lang AND i.phrase = c.phrase AND 100 * i.f >= 80 * c.f)
+), scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * c.f // (head.f + tail.f))::BIGINT AS score
+    FROM cuts AS c
+    JOIN counts AS head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts AS tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, credentials, decontamination, language, neighbours, passages, pii, quality, similarity
+from tillhouse.llm.collocations import collocations
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.kneser_ney import KneserNey
+from tillhouse.llm.manifest import FIELDS, build_manifest, folded_root, leaf_digest
 from tillhouse.llm.maxent import MaxentModel
+from tillhouse.llm.sketch_dedup import Linking, duplicate_components
 
 TOKENIZER = "word_bpe_49k.json"
 FOLDS = 5
@@ -96,6 +101,31 @@ def nearest_vectors(
     return neighbours.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def _in_fold(fold: int) -> Column:
-    """Whether a checksum of ``doc_id`` puts the row in this one of ``FOLDS``; a null id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
+def sketch_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 2, percent: int = 80) -> DataFrame:
+    """Every document's component of near duplicates, and whether it is the one that is kept of them."""
+    return duplicate_components(read_corpus(spark, data_dir), Linking(shingle_words, percent))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """Each language's best phrases, with the counts of the phrase (a), its two parts (l, r) and all words (n)."""
+    best = collocations(read_corpus(spark, data_dir)).where(F.col("rank") <= per_language)
+    return best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, tamper_one_in: int = 3) -> DataFrame:
+    """Commit to every document and check each against the root; as a drill, some are presented in lower case."""
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    text = F.when(_in_fold(0, tamper_one_in), lowered).otherwise(F.col("text"))
+    presented = leaf_digest([text if name == "text" else name for name in FIELDS])
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["left"], step["right"])), "")
+    checked = build_manifest(read_corpus(spark, data_dir), presented=presented).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded_root("presented").alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def _in_fold(fold: int, folds: int = FOLDS) -> Column:
+    """Whether a checksum of ``doc_id`` puts the row in this one of ``folds``; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
