@@ -30,7 +30,7 @@ ROWS = [
 ]
 
 
-def brute_force_counts(rows, mining):
+def assert_counted_as_by_brute_force(spark, rows, mining):
     counts = Counter()
     for _, text, lang in rows:
         for piece in re.split("[.,;:!?\n-\r]", (text or "").encode().lower().decode()):
@@ -38,19 +38,22 @@ def brute_force_counts(rows, mining):
             for first in range(len(words)):
                 for end in range(first, min(first + mining.max_words, len(words)) + 1):
                     counts["und" if lang is None else lang, " ".join(words[first:end])] += 1
-    return [(*key, count) for key, count in counts.items() if count >= mining.min_count or not key[1]]
+    frequent = {key for key, count in counts.items() if count >= mining.min_count or not key[1]}
+    needed = {(lang, part) for lang, phrase in frequent if " " in phrase for part in [phrase, *phrase.split(" ")]}
+    found = {(lang, phrase): count for lang, phrase, count in rows_of(phrase_counts(documents(spark, rows), mining))}
+    assert needed | {(lang, "") for lang, _ in counts} <= found.keys() <= frequent
+    assert found == {key: counts[key] for key in found}
 
 
 @pytest.mark.parametrize("mining", [Mining(4, 5, chunk_words=1), Mining(5, 4, chunk_words=3), Mining(2, 300), Mining()])
 def test_every_occurrence_counts_once_wherever_the_chunks_are_cut(spark, mining):
-    assert sorted(rows_of(phrase_counts(documents(spark, ROWS), mining))) == sorted(brute_force_counts(ROWS, mining))
+    assert_counted_as_by_brute_force(spark, ROWS, mining)
 
 
 def test_a_full_sieve_changes_no_count(spark, monkeypatch):
     monkeypatch.setattr(sieve, "MAX_WORD_BITS", 1)
     monkeypatch.setattr(sieve, "HASHES_AT_ONCE", 500)
-    rows, mining = ROWS[:150], Mining(min_count=3)
-    assert_same_rows(rows_of(phrase_counts(documents(spark, rows), mining)), brute_force_counts(rows, mining))
+    assert_counted_as_by_brute_force(spark, ROWS[:150], Mining(min_count=3))
 
 
 def test_the_sieve_passes_all_frequent_hashes_and_hardly_any_other(spark, monkeypatch):

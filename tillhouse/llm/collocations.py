@@ -2,7 +2,8 @@
 
 Phrases are counted in the dictionary of a prefix-free parse instead of in the corpus, so a passage costs the same
 whether one document holds it or a million. A phrase can only be frequent if each pair of neighbours in it is. Pairs
-are therefore sieved by their hashes first, and only the phrases that pass are counted as text, exactly.
+are therefore sieved by their hashes first, then the words and phrases that such pairs make up, and only what passes
+both sieves is counted as text, exactly.
 """
 
 from __future__ import annotations
@@ -63,8 +64,9 @@ def collocations(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
 
 def phrase_counts(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Per ``lang``, each word or ``phrase`` with a ``count`` of ``min_count`` or more; the empty one counts all words.
+    """Per ``lang``, the ``count`` of each candidate ``phrase`` and of its words; the empty phrase counts all words.
 
+    A few other words that are as frequent as a candidate may come along, with their true counts.
     A to Z are lower-cased, no phrase reaches across punctuation or a line break, and overlapping occurrences all count.
     A null language is 'und', a null or empty text has no words, and a text of any length is read whole. A repeated row
     counts each time. Ids and further columns play no part, whatever their names, and an empty table gives no rows.
@@ -72,15 +74,24 @@ def phrase_counts(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
     texts = texts_of(documents, F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
     dictionary = materialize(chunk_dictionary(texts, mining.max_words - 1, mining.chunk_words))
     keyed = dictionary.withColumn("lang_key", F.xxhash64("lang"))
-    sieve = frequent_hashes(keyed, _owned_hashes, mining.min_count, dictionary.agg(F.sum("owns")).first()[0] or 0)
+    n_words = dictionary.agg(F.sum("owns")).first()[0] or 0
+    pair_sieve = frequent_hashes(keyed, _owned_pairs, mining.min_count, n_words)
+
+    def hopeful_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        chunks = Chunks(batch)
+        hashes = _hashes(chunks, batch, mining.max_words)
+        firsts = _runs_of_pairs(chunks, pair_sieve.passes(hashes[1]), mining.max_words)
+        firsts.insert(0, np.concatenate([firsts[0], firsts[0] + 1]))
+        return np.concatenate([*map(np.take, hashes, firsts)]), chunks.weights[np.concatenate(firsts)]
+
+    phrase_sieve = frequent_hashes(keyed, hopeful_hashes, mining.min_count, n_words)
 
     def count(batch: pa.RecordBatch) -> dict:
         chunks = Chunks(batch)
-        words, pairs = _hashes(chunks, batch)
-        leads_on = chunks.has_next & sieve.passes(pairs)
-        firsts = [np.flatnonzero(chunks.is_owned & sieve.passes(words))]
-        while len(firsts) < mining.max_words:
-            firsts.append(firsts[-1][leads_on[firsts[-1] + len(firsts) - 1]])
+        hashes = _hashes(chunks, batch, mining.max_words)
+        firsts = _runs_of_pairs(chunks, pair_sieve.passes(hashes[1]), mining.max_words)
+        firsts.insert(0, np.flatnonzero(chunks.is_owned))
+        firsts = [some[phrase_sieve.passes(of_size[some])] for of_size, some in zip(hashes, firsts)]
         phrases = pa.concat_arrays([chunks.phrases(some, size) for size, some in enumerate(firsts, 1)])
         places = np.concatenate(firsts)
         langs, weights = batch["lang"].take(chunks.rows[places]), chunks.weights[places]
@@ -94,16 +105,27 @@ def phrase_counts(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
     return counts.where(f"count >= {mining.min_count} OR phrase = ''")
 
 
-def _hashes(chunks: Chunks, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, a hash of it in its language, and one of the pair that it makes with the next."""
-    words = mix(chunks.hashes + batch["lang_key"].to_numpy().view(np.uint64)[chunks.rows])
-    return words, mix(words + np.roll(chunks.hashes, -1))
+def _hashes(chunks: Chunks, batch: pa.RecordBatch, max_words: int) -> list[np.ndarray]:
+    """For each size from one word on, the hash of the phrase that begins at each word, in its language."""
+    hashes = [batch["lang_key"].to_numpy().view(np.uint64)[chunks.rows]]
+    for shift in range(max_words):
+        hashes.append(mix(hashes[-1] + np.roll(chunks.hashes, -shift)))
+    return hashes[1:]
 
 
-def _owned_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _owned_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     chunks = Chunks(batch)
-    counted = np.concatenate([chunks.is_owned, chunks.is_owned & chunks.has_next])
-    return np.concatenate(_hashes(chunks, batch))[counted], np.tile(chunks.weights, 2)[counted]
+    counted = chunks.is_owned & chunks.has_next
+    return _hashes(chunks, batch, 2)[1][counted], chunks.weights[counted]
+
+
+def _runs_of_pairs(chunks: Chunks, is_frequent: np.ndarray, max_words: int) -> list[np.ndarray]:
+    """For each size from two words on, where the owned phrases begin in which every pair ``is_frequent``."""
+    leads_on = chunks.has_next & is_frequent
+    firsts = [np.flatnonzero(chunks.is_owned & leads_on)]
+    for shift in range(1, max_words - 1):
+        firsts.append(firsts[-1][leads_on[firsts[-1] + shift]])
+    return firsts
 
 
 def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
@@ -115,10 +137,11 @@ def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
 
 
 def _at_weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    cuts = candidates.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut")
-    for side, part in {"left": "slice(words, 1, cut)", "right": "slice(words, cut + 1, size(words))"}.items():
+    cuts = candidates.selectExpr("* EXCEPT (words)", "size(words) AS size", "explode(sequence(1, size(words) - 1)) cut")
+    for side, words in {"left": "cut", "right": "cut - size"}.items():
         of_part = broadcast_if_small(counts.toDF("lang", "part", f"{side}_count"))
-        cuts = lookup(cuts.withColumn("part", F.array_join(F.expr(part), " ")), of_part, ["lang", "part"])
+        with_part = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
+        cuts = lookup(with_part, of_part, ["lang", "part"])
     # Decimals keep the product exact beyond 64 bits.
     score = F.expr(f"({2 * SCORE_SCALE}BD * count) DIV (0BD + left_count + right_count) AS score")
     weakest = F.min(F.struct(score, "cut", "left_count", "right_count")).alias("weakest")
