@@ -4,16 +4,16 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.llm import queries, sketch_dedup
 from tillhouse.llm.arrays import mix, offsets_of
 from tillhouse.llm.setsketch import JointLikelihood, SetSketch
-from tillhouse.llm.sketch_dedup import Linking, duplicate_components
+from tillhouse.llm.sketch_dedup import Linking, candidate_pairs, duplicate_components
 
 SKETCH = SetSketch()
 
@@ -44,18 +44,21 @@ def registers_of(*sets):
 @pytest.fixture
 def compared_pairs(monkeypatch):
     """How many pairs each pass has asked to compare."""
-    counts, links = [], sketch_dedup._links
+    counts, seats = [], sketch_dedup._seats
 
-    def counting(requests, *others):
-        counts.append(requests.agg(F.sum(F.size("partners"))).first()[0] or 0)
-        return links(requests, *others)
+    def counting(members):
+        tiles = seats(members).groupBy("low", "high")
+        pairs = tiles.applyInArrow(lambda tile: pa.table({"n": [candidate_pairs(tile).sum()]}), "n BIGINT")
+        counts.append(sum(n for (n,) in pairs.collect()))
+        return seats(members)
 
-    monkeypatch.setattr(sketch_dedup, "_links", counting)
+    monkeypatch.setattr(sketch_dedup, "_seats", counting)
     return counts
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_components_equal_brute_force(spark, size):
+@pytest.mark.parametrize(("size", "block_nodes"), [(2, 16), (5, sketch_dedup.BLOCK_NODES)])
+def test_components_equal_brute_force(spark, monkeypatch, size, block_nodes):
+    monkeypatch.setattr(sketch_dedup, "BLOCK_NODES", block_nodes)
     chance, drifting = random.Random(size), unique("d", 400).split()
     texts = ["One", "one\n", "ONE two", "É", "é", "a a a a a a", "a a a a a a a a"]
     texts += [unique("t", 99 + size), unique("t", 79 + size), unique("u", 99 + size), unique("u", 78 + size)]

@@ -7,6 +7,8 @@ costs about one comparison per member.
 
 Large buckets that this does not settle hold texts which are alike but not enough, such as the pages of one template.
 Their members are put into new buckets by their rarest shingles, an exact filter, and meet ever more pivots there.
+
+No step emits pairs. Nodes lie in blocks, and a task gets a *tile*: those nodes of two blocks that have to meet.
 """
 
 from __future__ import annotations
@@ -20,20 +22,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize, materialize_only
-from tillhouse.llm.arrays import as_lists, list_parts, map_slices, mix, offsets_of, row_numbers, row_sums, string_parts
+from tillhouse.llm.arrays import (
+    as_lists,
+    list_parts,
+    map_slices,
+    mix,
+    offsets_of,
+    portions,
+    row_numbers,
+    row_sums,
+    run_offsets,
+    string_parts,
+)
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings
 from tillhouse.llm.setsketch import JointLikelihood, SetSketch
 from tillhouse.llm.words import split_words
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import broadcast_if_small, lookup, measured, salted_lookup
+from tillhouse.operators.ranking import with_rank
 
 # An unsettled bucket of more members is broken up by rare shingles.
 CROWD = 16
-# Each pass gives a bucket so many times the pivots of the pass before.
+# At first a bucket has one pivot. Then all its members in so many blocks are, and in so many times more with each pass.
 GROWTH = 16
-# The sets that one task holds at a time have about so many shingles at most.
-TILE_SHINGLES = 2**21
-_PIVOTS_PER_TILE = 32
+# A task holds at most two blocks.
+BLOCK_NODES = 2048
+BLOCK_SHINGLES = 2**20
+_PAIRS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -104,28 +119,29 @@ def _sketched(linking: Linking, batch: pa.RecordBatch) -> dict:
 
 def _components(keyed: DataFrame, nodes: DataFrame, linking: Linking) -> DataFrame:
     """The ``component`` of each ``node`` that shares a bucket."""
-    sharing = materialize(_shared_buckets(nodes, linking))
+    sharing = _in_blocks(materialize(_shared_buckets(nodes, linking)))
     sets = materialize(_full_sets(keyed, lookup(nodes, sharing.select("node"), ["node"], "left_semi"), linking))
-    labels = sharing.selectExpr("node", "node AS component")
-    members = sharing.selectExpr("explode(buckets) AS bucket", "node", "n_shingles", "priority", "node AS component")
-    members, quota = _unsettled(members), 1
+    labels = sharing.selectExpr("node", "block", "node AS component")
+    members = sharing.selectExpr("explode(buckets) AS bucket", "node", "priority", "block", "node AS component")
+    members, quota = _unsettled(members), 0
     while not members.isEmpty():
-        is_pivot = F.expr(f"node = head OR pmod(xxhash64({quota}, node), {2**32}) / {2**32} * size < {quota}")
-        links = materialize(_links(_requests(members.withColumn("is_pivot", is_pivot), quota), sets, linking))
+        is_pivot = F.expr(f"node = head OR pmod(xxhash64({quota}, block), {2**32}) / {2**32} * spread < {quota}")
+        tiles = lookup(_seats(members.withColumn("is_pivot", is_pivot)), sets, ["node"]).groupBy("low", "high")
+        links = materialize(tiles.applyInArrow(lambda tile: _link_tile(linking, tile), "a BIGINT, b BIGINT"))
         if not links.isEmpty():
             merges = materialize(connected_components(links).toDF("component", "merged"))
             moved = salted_lookup(labels, merges, ["component"], by="node")
-            labels = materialize(moved.selectExpr("node", "coalesce(merged, component) AS component"))
+            labels = materialize(moved.selectExpr("node", "block", "coalesce(merged, component) AS component"))
         members = _unsettled(_labelled(members.where(~is_pivot), labels))
-        if quota == 1 and not (crowded := members.where(f"size > {CROWD}")).isEmpty():
+        if not quota and not (crowded := members.where(f"size > {CROWD}")).isEmpty():
             regrouped = _rare_shingle_buckets(lookup(sets, crowded.select("node"), ["node"], "left_semi"), linking)
             members = members.where(f"size <= {CROWD}").union(_unsettled(_labelled(regrouped, labels)))
-        quota *= GROWTH
-    return labels
+        quota = max(quota, 1) * GROWTH
+    return labels.drop("block")
 
 
 def _shared_buckets(nodes: DataFrame, linking: Linking) -> DataFrame:
-    """Per node the ``buckets`` that it shares. The fuller they are, the higher its ``priority`` as a pivot."""
+    """Per node the ``buckets`` that it shares and the first ``neighbour`` in them; fuller ones give it ``priority``."""
 
     def band(batch: pa.RecordBatch) -> dict:
         keys = linking.sketch.band_keys(_register_rows(batch["registers"]), linking.band_size).view(np.int64)
@@ -135,9 +151,18 @@ def _shared_buckets(nodes: DataFrame, linking: Linking) -> DataFrame:
     schema = "node BIGINT, n_shingles BIGINT, buckets ARRAY<BIGINT>"
     banded = map_slices(nodes.select("node", "n_shingles", "registers"), band, schema, "registers")
     members = banded.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
-    shared = lookup(members, measured(members.groupBy("bucket").count().where("count > 1")), ["bucket"], "inner")
-    by_node = shared.groupBy("node", "n_shingles")
-    return by_node.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("priority"))
+    buckets = members.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("min(node) AS first"))
+    shared = lookup(members, measured(buckets.where("size > 1")), ["bucket"], "inner")
+    return shared.groupBy("node", "n_shingles").agg(
+        F.expr("collect_list(bucket) AS buckets"), F.expr("sum(size) AS priority"), F.expr("min(first) AS neighbour")
+    )
+
+
+def _in_blocks(sharing: DataFrame) -> DataFrame:
+    """Cut the nodes into blocks of bounded weight, in an order that keeps most neighbours together."""
+    weighed = sharing.withColumn("weight", F.col("n_shingles") + BLOCK_SHINGLES // BLOCK_NODES)
+    ranked = with_rank(weighed, ["neighbour", "node"], "rank", {"so_far": "weight"})
+    return materialize(ranked.selectExpr("node", "buckets", "priority", f"so_far DIV {BLOCK_SHINGLES} AS block"))
 
 
 def _full_sets(keyed: DataFrame, nodes: DataFrame, linking: Linking) -> DataFrame:
@@ -151,14 +176,18 @@ def _full_sets(keyed: DataFrame, nodes: DataFrame, linking: Linking) -> DataFram
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    return lookup(members.select("bucket", "node", "n_shingles", "priority"), broadcast_if_small(labels), ["node"])
+    return lookup(members.select("bucket", "node", "priority"), broadcast_if_small(labels), ["node"])
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, with their bucket's ``size`` and its ``head``."""
+    """The members of the buckets that span several components, with their bucket's ``size`` and ``head``.
+
+    ``spread`` is the most blocks that the bucket's members can lie in.
+    """
     buckets = members.groupBy("bucket").agg(
         F.expr("count(*) AS size"),
         F.expr("max((priority, node)).node AS head"),
+        F.expr("least(count(*), max(block) - min(block) + 1) AS spread"),
         F.expr("min(component) < max(component) AS is_mixed"),
     )
     mixed = materialize(buckets.where("is_mixed").drop("is_mixed"))
@@ -183,54 +212,47 @@ def _rare_shingle_buckets(sets: DataFrame, linking: Linking) -> DataFrame:
     return bounded.where("priority >= smallest AND widest >= n_shingles")
 
 
-def _requests(members: DataFrame, quota: int) -> DataFrame:
-    """Each member's ``partners``, the pivots of other components in its buckets, dealt into tiles of bounded weight."""
-    pivots = members.where("is_pivot").select("bucket", F.struct("node", "component", "n_shingles").alias("pivot"))
-    pairs = salted_lookup(members, materialize(pivots), ["bucket"], by="node", how="inner")
-    pairs = pairs.where("component <> pivot.component AND (NOT is_pivot OR node < pivot.node)")
-    portion = F.pmod(F.xxhash64("pivot.node"), F.lit(-(-quota // _PIVOTS_PER_TILE)))
-    requests = pairs.groupBy("node", "component", "n_shingles", portion).agg(F.collect_set("pivot").alias("partners"))
-
-    # Requests for the same pivots follow each other, so that a tile needs each pivot's set once for all of them.
-    shard = F.pmod(F.xxhash64("node"), F.lit(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    weight = F.aggregate("partners", F.col("n_shingles"), lambda total, partner: total + partner["n_shingles"])
-    so_far = F.sum(weight).over(Window.partitionBy(shard).orderBy(F.array_min("partners.node"), "node"))
-    tile = F.xxhash64(shard, F.floor(so_far / TILE_SHINGLES))
-    return materialize(requests.select(tile.alias("tile"), "node", "component", "partners"))
+def _seats(members: DataFrame) -> DataFrame:
+    """A row per node and tile, the blocks ``low`` and ``high``, with the ``buckets`` in which it has work there."""
+    presence = members.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.expr("any(is_pivot) AS has_pivot"), F.expr("min(component) AS lowest"), F.expr("max(component) AS highest")
+    )
+    visits = salted_lookup(members, materialize(presence), ["bucket"], by="node", how="inner")
+    needed = visits.where("(is_pivot OR has_pivot) AND (component > lowest OR component < highest)")
+    tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    seats = needed.groupBy(*tile, "node", "block", "component")
+    return seats.agg(F.collect_list(F.struct("bucket", "is_pivot")).alias("buckets"))
 
 
-def _links(requests: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
+def _link_tile(linking: Linking, tile: pa.Table) -> pa.Table:
     """Verified links between components ``a`` and ``b``, no more of them than it takes to connect those."""
-    wanted = requests.selectExpr("tile AS user", "explode(array_append(partners.node, node)) AS node").distinct()
-    tiles = requests.groupBy("tile").cogroup(lookup(wanted, sets, ["node"]).groupBy("user"))
-    return tiles.applyInArrow(lambda asked, held: _link_tile(linking, asked, held), "a BIGINT, b BIGINT")
-
-
-def _link_tile(linking: Linking, requests: pa.Table, sets: pa.Table) -> pa.Table:
-    sets = sets.sort_by("node")
-    nodes, (shingles, offsets) = sets["node"].to_numpy(), list_parts(sets["shingles"].combine_chunks())
-    partners, per_request = list_parts(requests["partners"].combine_chunks())
-    asking = requests.select(["node", "component"]).take(row_numbers(per_request))
-    left, right = nodes.searchsorted(asking["node"].to_numpy()), nodes.searchsorted(partners.field("node").to_numpy())
-    registers, sizes = _register_rows(sets["registers"].combine_chunks()), np.diff(offsets)
-    likelihood = JointLikelihood(linking.sketch, registers, sizes, left, right)
-    pairs = np.stack([left, right, asking["component"].to_numpy(), partners.field("component").to_numpy()], axis=1)
-
-    members, parents = np.split(shingles.to_numpy().view(np.uint64), offsets[1:-1]), {}
-
-    def leader(component: int) -> int:
-        while component in parents:
-            component = parents[component]
-        return component
-
-    for one, other, *components in pairs[likelihood.may_reach(linking.percent / 100, linking.evidence)].tolist():
-        lower, higher = sorted(map(leader, components))
-        if lower != higher:
-            found = members[other].take(members[other].searchsorted(members[one]), mode="clip")
-            common = np.count_nonzero(found == members[one])
-            if 100 * common >= linking.percent * (sizes[one] + sizes[other] - common):
-                parents[higher] = lower
-    return pa.table({"a": pa.array(parents.keys(), pa.int64()), "b": pa.array(parents.values(), pa.int64())})
+    shingles, offsets = list_parts(tile["shingles"].combine_chunks())
+    sets, sizes = np.split(shingles.to_numpy().view(np.uint64), offsets[1:-1]), np.diff(offsets)
+    registers, components = _register_rows(tile["registers"].combine_chunks()), tile["component"].to_numpy()
+    labels, candidates = components.copy(), candidate_pairs(tile)
+    for rows in portions(candidates.sum(axis=1), _PAIRS_AT_ONCE):
+        pairs = np.argwhere(candidates[rows] & (labels[rows, None] != labels)) + [rows.start, 0]
+        likelihood = JointLikelihood(linking.sketch, registers, sizes, *pairs.T)
+        for one, other in pairs[likelihood.may_reach(linking.percent / 100, linking.evidence)].tolist():
+            if labels[one] != labels[other]:
+                nearest = sets[other].take(sets[other].searchsorted(sets[one]), mode="clip")
+                common = np.count_nonzero(nearest == sets[one])
+                if 100 * common >= linking.percent * (sizes[one] + sizes[other] - common):
+                    labels[labels == labels[other]] = labels[one]
+    return pa.table([*np.unique(np.stack([components, labels])[:, components != labels], axis=1)], names=["a", "b"])
+
+
+def candidate_pairs(tile: pa.Table) -> np.ndarray:
+    """Which rows of a tile share a bucket in which one is a pivot. Each pair is marked once, and in one tile only."""
+    entries, offsets = list_parts(tile["buckets"].combine_chunks())
+    order = np.argsort(entries.field("bucket").to_numpy())
+    buckets, is_pivot = (field.to_numpy(zero_copy_only=False)[order] for field in entries.flatten())
+    rows, cuts = row_numbers(offsets)[order], run_offsets(buckets).tolist()
+    meet, blocks = np.zeros((len(tile), len(tile)), bool), tile["block"].to_numpy()
+    for bucket in map(slice, cuts, cuts[1:]):
+        meet[rows[bucket][is_pivot[bucket], None], rows[bucket]] = True
+    sides = blocks if blocks.min() < blocks.max() else np.arange(len(tile))
+    return (meet | meet.T) & (sides[:, None] < sides)
 
 
 def _register_rows(packed: pa.Array) -> np.ndarray:
