@@ -126,7 +126,7 @@ def test_a_changed_status_rewrites_only_its_own_range_of_orders(spark, store, mo
         with store.run() as run:
             raw = frame(spark, ORDERS.raw_schema, feed_rows(ORDERS, batch_no, "2024-01-01", text))
             sent, lines = orders.SentOrders(staged_rows(raw, ORDERS)), frame(spark, ORDER_LINES.raw_schema, [])
-            orders.load_order_facts(run, sent, orders.keys_for_new_orders(run, sent), staged_rows(lines, ORDER_LINES))
+            orders.load_order_facts(run, orders.OrderChanges(run, sent), staged_rows(lines, ORDER_LINES))
         return set(run.read("fact_orders").inputFiles())
 
     monkeypatch.setattr(orders, "KEYS_PER_RANGE", 10)

@@ -11,11 +11,13 @@ from typing import Any, get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalogue
+from tillhouse.functions.dates import utc_now
 from tillhouse.plans.etl import run_etl
+from tillhouse.plans.scheduled import run_start
 from tillhouse.reports.dashboard import REPORTS, refresh_dashboard
 from tillhouse.reports.star import OneChoice, Star
 from tillhouse.session import build_session
-from tillhouse.settings import etl_arguments, read_settings
+from tillhouse.settings import START_MEMBERS, etl_arguments, read_settings, start_arguments
 from tillhouse.sinks.housekeeping import unused_folders
 from tillhouse.sinks.store import TableStore
 
@@ -83,6 +85,16 @@ def _etl(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
     return lambda spark: run_etl(spark, run_time=arguments.run_time, **etl_arguments(spark, settings)).totals()
 
 
+def _start(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
+    settings, run_time = read_settings(arguments.settings, START_MEMBERS), arguments.run_time or utc_now()
+
+    def start(spark: SparkSession) -> DataFrame:
+        log = run_start(run_time=run_time, **start_arguments(spark, settings))
+        return log.orderBy(log["start_no"].desc(), "table_name")
+
+    return start
+
+
 def _report(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
     report = REPORTS[arguments.report]
     return lambda spark: report(OneChoice(_star(spark, arguments.warehouse), arguments.year, arguments.category))
@@ -113,7 +125,15 @@ def _star(spark: SparkSession, warehouse: str) -> Star:
     return Star.published(TableStore(spark, warehouse).published())
 
 
-_ACTIONS = {"run": _job, "etl": _etl, "report": _report, "dashboard": _dashboard, "sql": _sql, "unused": _unused}
+_ACTIONS = {
+    "run": _job,
+    "etl": _etl,
+    "start": _start,
+    "report": _report,
+    "dashboard": _dashboard,
+    "sql": _sql,
+    "unused": _unused,
+}
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -140,8 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", type=_assignment, nargs="*", metavar="NAME=VALUE", help="such as output_dir=PATH")
 
     etl = commands.add_parser("etl", parents=[common], help="run the whole load as a settings file describes it")
-    etl.add_argument("settings")
-    etl.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, in UTC")
+    start = commands.add_parser("start", parents=[common], help="load the files and answers that have newly arrived")
+    for load in (etl, start):
+        load.add_argument("settings")
+        load.add_argument("--run-time", type=datetime.fromisoformat, help="default: now, in UTC")
 
     report = commands.add_parser("report", parents=[common], help="run one dashboard report on a loaded warehouse")
     report.add_argument("report", choices=REPORTS)
@@ -149,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--year", type=int)
     report.add_argument("--category")
 
-    dashboard = commands.add_parser("dashboard", parents=[common], help="write all reports for all filter choices")
+    dashboard = commands.add_parser("dashboard", parents=[common], help="update all reports for all filter choices")
     dashboard.add_argument("warehouse")
     dashboard.add_argument("output_dir")
 

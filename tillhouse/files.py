@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    modified_ms: int
+    path: str
+    length: int
+    is_folder: bool
+
+
+def literally(path: str) -> str:
+    """A path in a form that is not taken for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds ``location``, configured as the session is."""
 
@@ -29,6 +43,18 @@ class Files:
         entries = self._system.globStatus(self._path(pattern)) or []
         return [entry.getPath().toUri().toString() for entry in entries if entry.isFile()]
 
+    def paths_below(self, folder: str, pattern: str) -> list[str]:
+        """What a glob pattern matches below ``folder``, relative to it."""
+        entries, depth = self._system.globStatus(self._path(f"{literally(folder)}/{pattern}")) or [], pattern.count("/")
+        return ["/".join(entry.getPath().toString().split("/")[-1 - depth :]) for entry in entries]
+
+    def entries(self, path: str) -> list[Entry]:
+        """What lies directly inside a folder, or a file itself, the oldest first."""
+        return sorted(
+            Entry(entry.getModificationTime(), entry.getPath().toString(), entry.getLen(), entry.isDirectory())
+            for entry in self._system.listStatus(self._path(path))
+        )
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

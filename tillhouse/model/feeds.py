@@ -51,6 +51,10 @@ class Feed:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def raw_columns(self) -> list[str]:
+        return [*ARRIVAL, *self.columns]
+
     @property
     def raw_schema(self) -> str:
         """The feed's table: the arrival columns, and every field as text."""

@@ -3,35 +3,40 @@
 Nothing is cleansed, updated or deleted. A row is *acceptable* if it meets its table's constraints and its
 parents were stored by its own batch. Per key the first acceptable row wins, so a refused row does not
 block a later one. Any number of batches load together, with the result of loading them in turn.
+
+Headers and lines are shuffled once, into the same buckets of their order id. There the lines find their headers and
+both find their first rows, with no further exchange. Only the rows of an order too large for a bucket stay spread out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import concurrently, materialize, materialize_measuring
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import PRICE, price_per_unit
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed, fits
+from tillhouse.operators.buckets import Bucketed, Buckets
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import first_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.rules import Rules, all_of, first_broken_rule
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Run, Snapshot, TableStore
 from tillhouse.warehouse import staging
+from tillhouse.warehouse.dimensions import keyed_additions
+from tillhouse.warehouse.tallies import append_tallied, tallied
 
 # The values that new rows start with.
 DEFAULT_SEGMENT = "General"
 NEW_PRODUCT_STATE = "Activo"
 
-_CATEGORIES = "category_id bigint, category string, created_at timestamp_ntz"
+CATEGORIES = "category_id bigint, category string, created_at timestamp_ntz"
 _REFUSAL_COLUMNS = ("feed", "load_id", "batch_no", "reason")
 _CATEGORY_FITS = fits("trim(category)", 100)
 
@@ -98,22 +103,25 @@ class NormalizedLoad:
         self._run = run
         self._valid = valid
         self._stored = {table.name: run.read(table.name, table.schema) for table in _TABLES}
-        self._prefilter = cache(lambda feed, id_column: IdPrefilter(valid[feed], id_column))
+        self._prefilter = cache(lambda id_column: IdPrefilter(self._mentions(id_column), id_column))
         self._outcomes: list[DataFrame] = []
 
     def customers(self) -> DataFrame:
         """Load the customers as they were sent; return those added."""
         rows = self._valid[CUSTOMERS].fillna({"segment": DEFAULT_SEGMENT})
-        return self._insert(CUSTOMER_TABLE, rows.selectExpr("*", "loaded_at AS registered_at", "true AS is_active"))
+        return self._load(CUSTOMER_TABLE, rows.selectExpr("*", "loaded_at AS registered_at", "true AS is_active"))
 
     def categories(self) -> DataFrame:
         """Get or create a category per name, ignoring case and keeping the first spelling; return them all."""
-        stored = self._run.read("store_categories", _CATEGORIES)
+        stored = self._run.read("store_categories", CATEGORIES)
         offered = self._valid[PRODUCTS].where(f"trim(category) <> '' AND {_CATEGORY_FITS}")
         names = offered.selectExpr(*ARRIVAL, "trim(category) AS category", "upper(trim(category)) AS name")
         unseen = first_per_key(names, ["name"], ARRIVAL).join(_ids_by_name(stored), "name", "left_anti")
-        added = with_next_keys(unseen, stored, "category_id", list(ARRIVAL))
-        self._run.append("store_categories", added.selectExpr("category_id", "category", "loaded_at AS created_at"))
+        unseen, seen = materialize_measuring(unseen, count=F.count("*"))
+        if seen["count"] or "store_categories" not in self._run.tables:
+            added = keyed_additions(self._run, "store_categories", unseen, seen["count"], list(ARRIVAL))
+            described = added.selectExpr("category_id", "category", "loaded_at AS created_at")
+            append_tallied(self._run, "store_categories", described)
         return self._run.read("store_categories")
 
     def products(self) -> DataFrame:
@@ -121,21 +129,23 @@ class NormalizedLoad:
         rows = self._valid[PRODUCTS].selectExpr(
             "*", "upper(trim(category)) AS name", f"'{NEW_PRODUCT_STATE}' AS product_state", "loaded_at AS created_at"
         )
-        return self._insert(PRODUCT_TABLE, lookup(rows, _ids_by_name(self.categories()), ["name"]))
+        return self._load(PRODUCT_TABLE, lookup(rows, _ids_by_name(self.categories()), ["name"]))
 
     def orders(self) -> DataFrame:
         """Load the customers and then their orders; return the added orders."""
-        rows = self._valid[ORDERS].withColumn("order_date", as_date("order_date"))
-        return self._insert(ORDER_TABLE, self._with_parent(rows, ORDERS, CUSTOMER_TABLE, self.customers()))
+        customers, buckets = concurrently(self._run.spark, self.customers, self._order_buckets)
+        return self._insert(ORDER_TABLE, self._order_claims(customers, buckets))
 
     def order_lines(self) -> DataFrame:
-        """Load orders and products and then their lines, with a derived unit price; return those added."""
-        orders, products = concurrently(self._run.spark, self.orders, self.products)
-        rows = self._valid[ORDER_LINES].withColumnRenamed("total_price", "line_total")
-        rows = rows.withColumn("unit_price", price_per_unit("line_total", "quantity").try_cast(PRICE))
-        rows = self._with_parent(rows, ORDER_LINES, ORDER_TABLE, orders)
-        rows = self._with_parent(rows, ORDER_LINES, PRODUCT_TABLE, products)
-        return self._insert(LINE_TABLE, rows)
+        """Load orders and products and their lines, with a derived unit price; return the added lines."""
+        spark = self._run.spark
+        customers, products, buckets = concurrently(spark, self.customers, self.products, self._order_buckets)
+        orders, lines = concurrently(
+            spark, partial(self._order_claims, customers, buckets), partial(self._line_claims, products, buckets)
+        )
+        claims = {ORDER_TABLE.name: orders, LINE_TABLE.name: _assessed_with_headers(lines, orders)}
+        inserts = (partial(self._insert, table, claims[table.name]) for table in (ORDER_TABLE, LINE_TABLE))
+        return concurrently(spark, *inserts)[-1]
 
     def everything(self) -> None:
         """Load all five tables, and count in ``store_audit`` what became of the rows."""
@@ -147,36 +157,52 @@ class NormalizedLoad:
         )
         self._run.append("store_audit", counts)
 
-    def _with_parent(self, rows: DataFrame, feed: Feed, parent: Table, added: DataFrame) -> DataFrame:
-        """Add ``has_<key>`` to rows of ``feed``, true where their parent was stored by their own batch."""
+    def _mentions(self, id_column: str) -> DataFrame:
+        return union_all(rows.select(id_column) for feed, rows in self._valid.items() if id_column in feed.columns)
+
+    def _nearby_keys(self, table: Table) -> DataFrame:
+        """At least those stored keys that a row of this load has or refers to."""
+        return self._prefilter(table.key[0]).narrow(self._stored[table.name].select(*table.key))
+
+    def _order_buckets(self) -> Buckets:
+        return Buckets(union_all([self._mentions("order_id"), self._nearby_keys(LINE_TABLE)]), "order_id")
+
+    def _order_claims(self, added_customers: DataFrame, buckets: Buckets) -> Bucketed:
+        rows = self._valid[ORDERS].withColumn("order_date", as_date("order_date"))
+        claims = self._claims(ORDER_TABLE, self._with_parent(rows, CUSTOMER_TABLE, added_customers))
+        return buckets.store(_assessed(claims, ORDER_TABLE))
+
+    def _line_claims(self, added_products: DataFrame, buckets: Buckets) -> Bucketed:
+        rows = self._valid[ORDER_LINES].withColumnRenamed("total_price", "line_total")
+        rows = rows.withColumn("unit_price", price_per_unit("line_total", "quantity").try_cast(PRICE))
+        return buckets.store(self._claims(LINE_TABLE, self._with_parent(rows, PRODUCT_TABLE, added_products)))
+
+    def _with_parent(self, rows: DataFrame, parent: Table, added: DataFrame) -> DataFrame:
+        """Add ``has_<key>`` to rows, true where their parent was stored by their own batch."""
         (key,) = parent.key
-        earlier = self._prefilter(feed, key).near(self._stored[parent.name].select(key))
-        parents = union_all([added.selectExpr(key, "batch_no AS since"), earlier]).withColumn(f"has_{key}", F.lit(True))
-        return lookup(rows, parents, [key], where="since IS NULL OR since <= batch_no").drop("since")
-
-    def _insert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append each unseen key's first acceptable row and return those; all others go to ``store_refusals``.
-
-        Keys are summarised before the shuffle, and only those that are contested are joined back to the rows.
-        """
-        key, stored = list(table.key), self._stored[table.name]
-        kept = dict.fromkeys([*stored.columns, *ARRIVAL])
-        assessed = materialize(rows.select(*kept, first_broken_rule(table.constraints).alias("reason")))
-
-        arrival = F.struct(*ARRIVAL)
-        nearby = self._prefilter(table.feed, key[0]).near(stored).select(*key)
-        claims = union_all([assessed.where("reason IS NULL").select(*key, arrival.alias("arrival")), nearby])
-        summaries = claims.groupBy(*key).agg(
-            F.expr("count(*) AS claims"), F.expr("count(arrival) AS offers"), F.expr("min(arrival) AS earliest")
-        )
-        contested = lookup(assessed, summaries.where("claims > 1 AND offers > 0"), key)
-        loses = F.expr("claims > offers") | (arrival != F.col("earliest"))
-        reason = F.coalesce("reason", F.when(loses, "duplicate"))
-        decided = contested.select(*kept, reason.alias("reason"), F.lit(table.feed.name).alias("feed"))
+        parents = union_all([added.selectExpr(key, "batch_no AS since"), self._nearby_keys(parent)])
+        flagged = parents.withColumn(f"has_{key}", F.lit(True))
+        return lookup(rows, flagged, [key], where="since IS NULL OR since <= batch_no").drop("since")
 
+    def _claims(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows that claim keys of a table, and as rows without a batch the keys that are taken already."""
+        return union_all([rows, self._nearby_keys(table)])
+
+    def _load(self, table: Table, rows: DataFrame) -> DataFrame:
+        return self._insert(table, Bucketed(None, materialize(_assessed(self._claims(table, rows), table))))
+
+    def _insert(self, table: Table, claims: Bucketed) -> DataFrame:
+        """Append each unseen key's first acceptable row and return those; all others go to ``store_refusals``."""
+        ways = ((_losers_by_rank, claims.in_buckets), (_losers_by_summary, claims.spread))
+        judged = union_all(way(rows, list(table.key)) for way, rows in ways if rows is not None)
+        stored = self._stored[table.name]
+        decided = judged.where("batch_no IS NOT NULL").selectExpr(
+            *stored.columns, "coalesce(reason, if(loses, 'duplicate', NULL)) AS reason", f"'{table.feed.name}' AS feed"
+        )
         destination = F.expr(f"if(reason IS NULL, '{table.name}', 'store_refusals')")
         columns = {table.name: stored.columns, "store_refusals": _REFUSAL_COLUMNS}
-        inserted, refused = self._run.append_split(decided, destination, columns, sort_by=key[0])
+        with tallied(self._run, decided, {table.name: "int(reason IS NULL)"}) as observed:
+            inserted, refused = self._run.append_split(observed, destination, columns, sort_by=table.key[0])
         self._outcomes.extend([refused, inserted.select(F.lit(table.feed.name).alias("feed"), "batch_no")])
         return inserted
 
@@ -190,5 +216,41 @@ def update_normalized_store(store: TableStore, staged: Snapshot) -> None:
             NormalizedLoad(run, valid).everything()
 
 
+def _assessed(claims: DataFrame, table: Table) -> DataFrame:
+    return claims.withColumn("reason", F.when(F.isnotnull("batch_no"), first_broken_rule(table.constraints)))
+
+
+def _assessed_with_headers(lines: Bucketed, orders: Bucketed) -> Bucketed:
+    """Assess the lines, given the assessed claims of the orders that lie in the same buckets."""
+
+    def headers(claims: DataFrame) -> DataFrame:
+        acceptable = claims.where("reason IS NULL").groupBy("order_id")
+        return acceptable.agg(F.expr("any(batch_no IS NULL) AS was_stored"), F.expr("min(batch_no) AS since"))
+
+    def assessed(claims: DataFrame, known: DataFrame) -> DataFrame:
+        joined = claims.join(known, "order_id", "left")
+        return _assessed(joined.withColumn("has_order_id", F.expr("was_stored OR since <= batch_no")), LINE_TABLE)
+
+    in_buckets = assessed(lines.in_buckets, headers(orders.in_buckets).hint("merge"))
+    if lines.spread is None:
+        return Bucketed(in_buckets, None)
+    # There are no more hot orders than buckets.
+    return Bucketed(in_buckets, assessed(lines.spread, F.broadcast(headers(orders.spread))))
+
+
+def _losers_by_rank(claims: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``loses`` for claims that lie together by key: true for all acceptable ones but the first."""
+    rivals = Window.partitionBy(*key, "reason").orderBy(*ARRIVAL)
+    return claims.withColumn("loses", F.row_number().over(rivals) > 1)
+
+
+def _losers_by_summary(claims: DataFrame, key: list[str]) -> DataFrame:
+    """The same for keys that may be hot, which are summarised first. Only contested ones are joined back."""
+    arrival = F.struct(*ARRIVAL)
+    summaries = claims.where("reason IS NULL").groupBy(*key).agg(F.count("*").alias("n"), F.min(arrival).alias("first"))
+    contested = lookup(claims, summaries.where("n > 1"), key)
+    return contested.withColumn("loses", arrival > F.col("first")).drop("n", "first")
+
+
 def _ids_by_name(categories: DataFrame) -> DataFrame:
     return broadcast_if_small(categories.selectExpr("upper(category) AS name", "category_id"))

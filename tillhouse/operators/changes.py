@@ -8,11 +8,12 @@ batches in turn would give, in a single shuffle, and no key has more rows there
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.prefilter import IdPrefilter
+from tillhouse.execution import materialize_measuring
 from tillhouse.operators.ranking import PLACE, SLICE, sorted_slices
 
 
@@ -35,45 +36,50 @@ def timeline(stored: DataFrame, sendings: DataFrame, key: str, compared: Sequenc
     return rows.withColumn("outcome", F.expr(outcome)).drop("_now", "_before")
 
 
-def type1_states(
-    stored: DataFrame,
-    sendings: DataFrame,
-    added: DataFrame,
-    prefilter: IdPrefilter,
-    key: str,
-    tracked: Sequence[str],
-    compared: Sequence[Column | str] | None = None,
-) -> DataFrame:
-    """Every state that the rows of a type 1 table go through, valid from ``from_batch`` until ``to_batch``.
-
-    A sending overwrites ``tracked`` and ``loaded_at`` only if one of ``compared`` (by default ``tracked``)
-    differs. Other columns keep what was stored or first sent, or what ``added`` holds for a new key.
-    A null bound is open, so the next table is the states without a ``to_batch``. Stored rows that
-    ``prefilter`` puts far from the sent keys are passed through without a shuffle.
-    """
-    window = along_batches(key)
-    overwritten = [key, *tracked, "loaded_at"]
-    kept = [name for name in stored.columns if name not in overwritten]
-    changes = timeline(prefilter.near(stored), sendings, key, compared or tracked).where("outcome <> 'skipped'")
-    states = changes.select(
-        *overwritten,
-        F.first(F.struct(*kept)).over(window).alias("_first"),
-        F.col("batch_no").alias("from_batch"),
-        F.lead("batch_no").over(window).alias("to_batch"),
-    )
+@dataclass(frozen=True)
+class Changes:
+    """The stored ``sendings`` of a timeline, how many of them insert and update, and the ``places`` where they do."""
+
+    sendings: DataFrame
+    inserted: int
+    updated: int
+    places: list[int]
+
+    @classmethod
+    def among(cls, events: DataFrame, place: Column, with_skipped: bool = False) -> Changes:
+        """Store the sendings that change something. ``place`` numbers the part of the table that a row lies in."""
+        is_change = F.col("outcome").isin("inserted", "updated")
+        sendings, seen = materialize_measuring(
+            events.where("outcome <> 'stored'" if with_skipped else is_change),
+            inserted=F.count_if(F.col("outcome") == "inserted"),
+            updated=F.count_if(F.col("outcome") == "updated"),
+            places=F.collect_set(F.when(is_change, place)),
+        )
+        return cls(sendings, seen["inserted"], seen["updated"], list(seen["places"]))
 
-    def value_of(name: str) -> str:
-        if name in overwritten:
-            return name
-        return f"coalesce(_first.{name}, {name}) AS {name}" if name in added.columns else f"_first.{name}"
+    def __bool__(self) -> bool:
+        return bool(self.inserted or self.updated)
 
-    merged = states.join(added, key, "left").selectExpr(*map(value_of, stored.columns), "from_batch", "to_batch")
-    return merged.unionByName(prefilter.far(stored), allowMissingColumns=True)
+    def that_are(self, *outcomes: str) -> DataFrame:
+        return self.sendings.where(F.col("outcome").isin(*outcomes)).drop("outcome")
 
 
-def final_states(states: DataFrame) -> DataFrame:
-    """The table that ``type1_states`` leaves behind after the last batch."""
-    return states.where("to_batch IS NULL").drop("from_batch", "to_batch")
+def overwritten(rows: DataFrame, keys: Sequence[str], kept: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The rows of a type 1 table, from each key's stored row, if it has one, and the sendings that change it.
+
+    ``tracked`` columns take their last values and ``kept`` ones their first. ``_is_new`` and ``_is_changed`` tell what
+    has become of the key.
+    """
+    ends = rows.groupBy(*keys).agg(
+        F.min(F.struct("batch_no", *kept)).alias("_first"), F.max(F.struct("batch_no", *tracked)).alias("_last")
+    )
+    return ends.selectExpr(
+        *keys,
+        *(f"_first.{name}" for name in kept),
+        *(f"_last.{name}" for name in tracked),
+        "_first.batch_no IS NOT NULL AS _is_new",
+        "_first.batch_no IS NULL AND _last.batch_no IS NOT NULL AS _is_changed",
+    )
 
 
 def version_openers(events: DataFrame, key: str, time: str, tie_break: str, tracked: Sequence[str]) -> DataFrame:

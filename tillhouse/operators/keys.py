@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently
+from tillhouse.execution import concurrently, materialize
+from tillhouse.operators.joins import BROADCAST_BYTES, stored_bytes
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.ranking import with_rank
 
@@ -15,14 +16,17 @@ def highest_key(table: DataFrame, key: str) -> int:
     return table.selectExpr(f"coalesce(max({key}), 0)").first()[0]
 
 
-def with_next_keys(additions: DataFrame, stored: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Give ``additions`` consecutive keys along ``order``, starting above the highest key in ``stored``.
+def with_next_keys(additions: DataFrame, highest: int, key: str, order: list[str]) -> DataFrame:
+    """Give stored ``additions`` consecutive keys along ``order``, starting above ``highest``.
 
-    The keys depend on the values alone, not on how the rows are partitioned. Gaps are never filled.
+    The keys depend on the values alone, not on how the rows are partitioned. Gaps are never filled. Additions whose
+    files are small are numbered by one task, which spares the jobs of a distributed sort.
     """
-    ranked, highest = concurrently(
-        stored.sparkSession, lambda: with_rank(additions, order, key), lambda: highest_key(stored, key)
-    )
+    if stored_bytes(additions) <= BROADCAST_BYTES:
+        in_order = additions.coalesce(1).sortWithinPartitions(*order)
+        ranked = materialize(in_order.withColumn(key, F.monotonically_increasing_id() + 1))
+    else:
+        ranked = with_rank(additions, order, key)
     return ranked.withColumn(key, F.col(key) + highest)
 
 
@@ -33,8 +37,12 @@ def keys_for_unseen(
 
     Keys follow the batch first, so loading batches together or one at a time gives the same numbers.
     """
-    unseen = first_unseen(sent, prefilter.near(stored), business_key)
-    return with_next_keys(unseen, stored, key, ["first_batch", business_key])
+    unseen, highest = concurrently(
+        stored.sparkSession,
+        lambda: materialize(first_unseen(sent, prefilter.narrow(stored), business_key)),
+        lambda: highest_key(stored, key),
+    )
+    return with_next_keys(unseen, highest, key, ["first_batch", business_key])
 
 
 def first_unseen(sent: DataFrame, stored: DataFrame, business_key: str) -> DataFrame:

@@ -3,26 +3,43 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import materialize, materialize_measuring
 from tillhouse.operators.joins import BROADCAST_BYTES, stored_bytes
 
 MAX_RANGES = 32
+# Up to this size, shuffling a stored table costs less than filtering it.
+SMALL_TABLE_BYTES = BROADCAST_BYTES
+
+_BLOOM_BITS_PER_ID = 4
+_MAX_IDS_PER_WORD = 16
+
+
+class _Filter(NamedTuple):
+    """The 64-bit ``words`` to broadcast, whether one of them ``has`` a row's id, and ``ranges`` that hold all ids."""
+
+    words: DataFrame
+    has: str
+    ranges: str = "true"
 
 
 class IdPrefilter:
     """Divides stored tables, as they are scanned, into the rows ``near`` the ids of ``batch`` and those ``far`` off.
 
     Every row with one of those ids is near. The ids are broadcast as a bitmap, built when first needed. If
-    that exceeds ``max_bytes``, each bit is made to stand for 64 neighbouring ids, and so on, which lets more
-    rows through. If the ids are too scattered for that to help, nothing is broadcast and all rows are near.
+    that exceeds ``max_bytes``, each bit is made to stand for 64 neighbouring ids, which lets more rows through.
 
     The ranges that the ids lie in also reach the scan as plain predicates. Parquet then skips the files, row groups
     and pages that hold none of them, so a table that is written in order of the id is read only where it is touched.
+
+    Ids that are too scattered for a bitmap go into a Bloom filter of at most ``max_bytes`` words. That spares no
+    reading, but nearly all shuffling. If they would overfill it, the bitmap gets coarser still for as long as that
+    shrinks it; failing that, nothing is broadcast and all rows are near.
     """
 
     def __init__(self, batch: DataFrame, id_column: str, max_bytes: int = BROADCAST_BYTES):
@@ -32,46 +49,56 @@ class IdPrefilter:
 
     def near(self, stored: DataFrame) -> DataFrame:
         """The stored rows that may have one of the ids."""
-        return self._joined(stored.where(self._in_ranges), "left_semi") if self._applies_to(stored) else stored
+        return self._joined(stored.where(self._filter.ranges), "left_semi") if self._applies_to(stored) else stored
 
     def far(self, stored: DataFrame) -> DataFrame:
         """All other stored rows; none has one of the ids."""
         return self._joined(stored, "left_anti") if self._applies_to(stored) else stored.limit(0)
 
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """The ``near`` rows of a large table, and all rows of a small one."""
+        return self.near(stored) if stored_bytes(stored) > SMALL_TABLE_BYTES else stored
+
     def _applies_to(self, stored: DataFrame) -> bool:
-        return stored_bytes(stored) > 0 and self._bitmap is not None
+        return stored_bytes(stored) > 0 and self._filter is not None
 
     def _joined(self, stored: DataFrame, how: str) -> DataFrame:
-        words, ignored_bits = self._bitmap
-        cell = f"shiftright({self._id_column}, {ignored_bits})"
-        is_set = F.expr(f"_word = shiftright({cell}, 6) AND bit_get(_bits, int({cell} & 63)) = 1")
-        return stored.join(F.broadcast(words), is_set, how)
+        return stored.join(F.broadcast(self._filter.words), F.expr(self._filter.has), how)
 
     @cached_property
-    def _in_ranges(self) -> Column:
-        """Whether an id is in one of at most ``MAX_RANGES`` ranges, which leave out the bitmap's widest gaps."""
-        bitmap, ignored_bits = self._bitmap
-        words = np.sort(bitmap.select("_word").dropna().toArrow()["_word"].to_numpy())
-        gaps = np.diff(words)
-        widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
-        runs = [run for run in np.split(words, np.sort(widest[gaps[widest] > 1]) + 1) if len(run)]
-        width, limit = 64 << ignored_bits, 2**63
-        bounds = ((max(int(run[0]) * width, -limit), min((int(run[-1]) + 1) * width, limit) - 1) for run in runs)
-        ranges = (f"({self._id_column} >= {low}L AND {self._id_column} <= {high}L)" for low, high in bounds)
-        return F.expr(" OR ".join(ranges) or "false")
-
-    @cached_property
-    def _bitmap(self) -> tuple[DataFrame, int] | None:
-        """The bitmap's non-zero 64-bit words, and how many of an id's lowest bits it ignores."""
-        words, size_before = self._batch.selectExpr(f"{self._id_column} AS _word"), None
+    def _filter(self) -> _Filter | None:
+        words, sizes, cells = self._batch.selectExpr(f"{self._id_column} AS _word"), [], []
         for ignored_bits in range(0, 64, 6):
             # The numbers of one level's words are the cells of the next.
-            bits = F.expr("bit_or(shiftleft(1L, int(_word & 63)))")
-            words = materialize(words.groupBy(F.shiftright("_word", 6)).agg(bits).toDF("_word", "_bits"))
-            size = stored_bytes(words)
-            if size <= self._max_bytes:
-                return words, ignored_bits
-            if size_before and size > 0.9 * size_before:
+            grouped = words.groupBy(F.shiftright("_word", 6)).agg(F.expr("bit_or(shiftleft(1L, int(_word & 63)))"))
+            words, seen = materialize_measuring(grouped.toDF("_word", "_bits"), cells=F.sum(F.bit_count("_bits")))
+            sizes.append(stored_bytes(words))
+            cells.append(seen["cells"] or 0)
+            if sizes[-1] <= self._max_bytes:
+                return self._bitmap(words, ignored_bits)
+            if ignored_bits and 0 < cells[0] <= _MAX_IDS_PER_WORD * self._max_bytes:
+                return self._bloom_filter(min(cells[0], self._max_bytes))
+            if ignored_bits and sizes[-1] > 0.9 * sizes[-2]:
                 break
-            size_before = size
         return None
+
+    def _bitmap(self, words: DataFrame, ignored_bits: int) -> _Filter:
+        """Its at most ``MAX_RANGES`` ranges leave out the widest gaps between the words."""
+        numbers = np.sort(words.select("_word").dropna().toArrow()["_word"].to_numpy())
+        gaps = np.diff(numbers)
+        widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
+        runs = [run for run in np.split(numbers, np.sort(widest[gaps[widest] > 1]) + 1) if len(run)]
+        width, limit = 64 << ignored_bits, 2**63
+        bounds = ((max(int(run[0]) * width, -limit), min((int(run[-1]) + 1) * width, limit) - 1) for run in runs)
+        ranges = (f"({self._id_column} >= {low}L AND {self._id_column} <= {high}L)" for low, high in bounds)
+        cell = f"shiftright({self._id_column}, {ignored_bits})"
+        is_set = f"_word = shiftright({cell}, 6) AND bit_get(_bits, int({cell} & 63)) = 1"
+        return _Filter(words, is_set, " OR ".join(ranges) or "false")
+
+    def _bloom_filter(self, size: int) -> _Filter:
+        """Each id sets a few bits of a single one of ``size`` words, so that one lookup tests them all."""
+        hashed = f"xxhash64({self._id_column})"
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BLOOM_BITS_PER_ID))
+        word, mask = f"shiftrightunsigned({hashed}, {6 * _BLOOM_BITS_PER_ID}) % {size}", f"({' | '.join(bits)})"
+        words = self._batch.groupBy(F.expr(word)).agg(F.expr(f"bit_or({mask})")).toDF("_word", "_bits")
+        return _Filter(materialize(words), f"_word = {word} AND (_bits & {mask}) = {mask}")

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.numbers import count_sum
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.exports import export_grouped_lines
 from tillhouse.sinks.store import Run
 from tillhouse.sources import api
 from tillhouse.sources.http import RetryPolicy
 from tillhouse.warehouse import deliveries, staging
+from tillhouse.warehouse.ledger import Ledger
 
 EXPORT = "api"
 REQUEST_LOG = "api_request_log"
+REQUESTS = Ledger("api_request_ledger", {"request_id": "bigint"})
 _QUARANTINE_COLUMNS = ("request_id", "endpoint", "record_no", "failed", "raw")
 _IDENTITY = ("request_id", "endpoint", "outcome", "record_no", "line")
 
@@ -26,6 +32,27 @@ def read_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) ->
     return materialize(checked.withColumn("line", api.export_line()))
 
 
+def take_new_requests(
+    run: Run, responses: DataFrame, batch_no: int | None, run_time: datetime, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame | None:
+    """``read_responses`` for the requests that the store has not taken yet; None if there are none.
+
+    They count as taken, by ``batch_no``, if the run is published. Without a batch, they are reported as waiting.
+    """
+    answer = F.xxhash64(F.to_json(F.struct(*sorted(responses.columns)))).cast("decimal(28)")
+    digests = responses.groupBy("request_id").agg(F.sum_distinct(answer).cast("string").alias("digest"))
+    if (untaken := REQUESTS.untaken(run, digests, run_time)) is None:
+        return None
+    if batch_no is None:
+        REQUESTS.report(run, untaken, "waiting", run_time)
+        return None
+    chosen = broadcast_if_small(untaken.select("request_id"))
+    rows = read_responses(lookup(responses, chosen, ["request_id"], "left_semi"), policy)
+    states = rows.groupBy("request_id").agg(F.expr("if(count(record_no) > 0, 'taken', 'empty') AS state"))
+    REQUESTS.note(run, untaken.join(states, "request_id"), run_time, batch_no)
+    return rows
+
+
 def ingest_records(run: Run, exports: Run, rows: DataFrame, batch_no: int) -> DataFrame:
     """Write all that follows from the ``rows`` of ``read_responses``, and return the counts per endpoint.
 
@@ -33,8 +60,8 @@ def ingest_records(run: Run, exports: Run, rows: DataFrame, batch_no: int) -> Da
     ``exports``, which may be the same run, gets the valid records as JSON, one output per endpoint.
     A retry of a batch changes nothing; other records under its number raise ``BatchConflict``.
     """
-    if deliveries.admit(run, "api_responses", {batch_no: deliveries.fingerprint(rows, _IDENTITY)}):
-        _write_batch(run, exports, rows, batch_no)
+    write = partial(_write_batch, run, exports, rows, batch_no)
+    deliveries.take_once(run, "api_responses", batch_no, rows, _IDENTITY, write)
     in_batch = F.col("batch_no") == batch_no
     log, staged = run.read(REQUEST_LOG).where(in_batch), staging.read_staging(run, staging.COMMENTS).where(in_batch)
     entries = union_all([log, staged.select(F.lit(api.COMMENTS.path).alias("endpoint"), F.expr("true AS staged"))])

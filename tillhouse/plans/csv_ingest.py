@@ -11,18 +11,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently
+from tillhouse.execution import materialize
 from tillhouse.functions.dates import moment
 from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import with_rank
+from tillhouse.operators.keys import with_next_keys
 from tillhouse.sinks.exports import export_grouped_lines
 from tillhouse.sinks.store import Run
 from tillhouse.sources.csv_files import FILE_COLUMNS
+from tillhouse.sources.drops import Drop
+from tillhouse.sources.routing import routed_records
 from tillhouse.warehouse import deliveries, staging
+from tillhouse.warehouse.ledger import Ledger
 
 EXPORT = "csv"
 FILE_LOG = "csv_file_log"
+FILES = Ledger("csv_file_ledger", {"folder": "string", "file_name": "string"})
 QUARANTINE = "quarantine_csv_records"
 _QUARANTINE_COLUMNS = ("file_id", "folder", "file_name", "record_no", "failed", "too_long", "raw")
 _IDENTITY = (*FILE_COLUMNS, "record_no", "export_line", "raw")
@@ -36,6 +40,19 @@ def text_kind(feed: Feed) -> str:
     return f"csv_{feed.route}"
 
 
+def take_new_files(run: Run, drop: Drop, batch_no: int, run_time: datetime) -> DataFrame | None:
+    """The stored, routed records of the files that the store has not taken yet; None if there is nothing new.
+
+    They count as taken, by ``batch_no``, if the run is published.
+    """
+    if (untaken := FILES.untaken(run, drop.catalogue(), run_time)) is None:
+        return None
+    routed = materialize(routed_records(drop.pieces(untaken)))
+    state = "CASE WHEN any(file_state = 'unreadable') THEN 'unreadable' WHEN max(record_no) > 0 THEN 'taken' END"
+    states = routed.groupBy("file_id").agg(F.expr(f"coalesce({state}, 'empty') AS state"))
+    return routed if FILES.note(run, untaken.join(states, "file_id"), run_time, batch_no) else None
+
+
 def admit_files(run: Run, routed: DataFrame, batch_no: int) -> bool:
     """Whether a delivery is new, rather than a retry; other records under a used number raise ``BatchConflict``."""
     return bool(deliveries.admit(run, "csv_files", {batch_no: deliveries.fingerprint(routed, _IDENTITY)}))
@@ -76,14 +93,13 @@ def ingest_records(run: Run, exports: Run, routed: DataFrame, batch_no: int) ->
     ``exports``, which may be the same run, gets the valid records as JSON, one output per file name. A retry of a
     batch changes nothing.
     """
-    if admit_files(run, routed, batch_no):
-        valid = routed.where("export_line IS NOT NULL")
-        concurrently(
-            run.spark,
-            lambda: log_files(run, routed, batch_no),
-            lambda: export_grouped_lines(exports, EXPORT, valid, "export_line", "file_name"),
-            lambda: stage_as_text(run, routed, batch_no),
-        )
+    valid = routed.where("export_line IS NOT NULL")
+    writes = (
+        lambda: log_files(run, routed, batch_no),
+        lambda: export_grouped_lines(exports, EXPORT, valid, "export_line", "file_name"),
+        lambda: stage_as_text(run, routed, batch_no),
+    )
+    deliveries.take_once(run, "csv_files", batch_no, routed, _IDENTITY, *writes)
     return run.read(FILE_LOG).where(F.col("batch_no") == batch_no)
 
 
@@ -97,16 +113,24 @@ def deliver_batch(run: Run, batch_no: int, run_time: datetime) -> DataFrame:
 
     Returns each ``file_id`` with its ``file_no``, its place in that order.
     """
-    in_batch = F.col("batch_no") == batch_no
-    file_numbers = with_rank(run.read(FILE_LOG).where(in_batch).select("file_id"), ["file_id"], "file_no")
-    arrival = {"load_id": F.expr(f"shiftleft(file_no, {_RECORD_BITS}) + record_no"), "loaded_at": moment(run_time)}
+    file_numbers = numbered_files(run.read(FILE_LOG).where(F.col("batch_no") == batch_no))
     texts = staged_texts(run, batch_no)
-    raw = {feed: lookup(rows, file_numbers, ["file_id"]).withColumns(arrival) for feed, rows in texts.items()}
-    staging.stage_feeds(run, raw)
+    staging.stage_feeds(run, {feed: as_feed_rows(rows, file_numbers, run_time) for feed, rows in texts.items()})
     staging.mark_processed(run, [batch_no], map(text_kind, FEEDS))
     return file_numbers
 
 
+def numbered_files(files: DataFrame) -> DataFrame:
+    """Each ``file_id`` of a delivery with its ``file_no``, which counts them in order from 1."""
+    return with_next_keys(materialize(files.select("file_id").distinct()), 0, "file_no", ["file_id"])
+
+
+def as_feed_rows(records: DataFrame, file_numbers: DataFrame, run_time: datetime) -> DataFrame:
+    """Give records the ``load_id`` and ``loaded_at`` of rows that arrive at ``run_time`` in file and record order."""
+    arrival = {"load_id": F.expr(f"shiftleft(file_no, {_RECORD_BITS}) + record_no"), "loaded_at": moment(run_time)}
+    return lookup(records, file_numbers, ["file_id"]).withColumns(arrival)
+
+
 def origin_of_load_id() -> dict[str, Column]:
     """The ``file_no`` and ``record_no`` that ``deliver_batch`` made a row's ``load_id`` from."""
     return {

@@ -1,8 +1,8 @@
 """DuckDB SQL that states, independently of the Spark code, what the whole jobs return."""
 
 from tillhouse.normalized.expected_sql import STORE_TABLES, STORE_TOTALS, totals_of
-from tillhouse.quality.expected_sql import FEED_ROWS, money
-from tillhouse.sources.expected_sql import API_RECORDS, CSV_RECORDS
+from tillhouse.quality.expected_sql import FEED_ROWS, folded, money, or_else, upper
+from tillhouse.sources.expected_sql import API_RECORDS, AS_STAGED, CSV_RECORDS
 from tillhouse.warehouse.expected_sql import WAREHOUSE_TABLES
 
 _STAR_TOTALS = " UNION ALL ".join(
@@ -178,3 +178,92 @@ SELECT * EXCLUDE (valid),
            AS rows_exported
 FROM counts
 """
+
+
+def _feeds_of(condition: str) -> str:
+    routes = {"customer": "customer", "product": "product", "order": "order", "order_line": "order_detail"}
+    feeds = (f"{feed}_feed AS (FROM arrived WHERE route = '{route}' AND {condition})" for feed, route in routes.items())
+    return ", ".join(feeds)
+
+
+def _after_start(number: int, first_kept: int) -> str:
+    so_far, kept = f"batch_no <= {number}", f"batch_no BETWEEN {first_kept} AND {number}"
+    standard = f"{so_far} AND file_name IN ('customers.csv', 'products.csv', 'orders.csv', 'order_details.csv')"
+    exported = f"""(FROM api_records JOIN request_starts USING (request_id) WHERE failed = '' AND {so_far}
+                    QUALIFY batch_no = max(batch_no) OVER (PARTITION BY endpoint))"""
+    comments = f"staged_comments JOIN request_starts USING (request_id) WHERE {kept}"
+    return f"""SELECT {number} AS start_no, * FROM (
+        FROM (WITH {_feeds_of(standard)}, {FEED_ROWS}, {STORE_TABLES} {STORE_TOTALS})
+        UNION ALL FROM (WITH {_feeds_of(so_far)}, {WAREHOUSE_TABLES}
+                        {_STAR_TOTALS} UNION ALL {totals_of("history_versions", name="dim_customer_history")})
+        UNION ALL {totals_of(exported, name="api_export")}
+        UNION ALL {totals_of(f"routed_records JOIN file_starts USING (file_id) WHERE {kept}", name="staging")}
+        UNION ALL {totals_of(comments, name="comments")})"""
+
+
+SCHEDULED_SOURCE_LOAD = f"""
+WITH {CSV_RECORDS}, {API_RECORDS},
+file_starts AS (SELECT file_id, if(modified_at < '2027-01-04 01:20:00', 1, 2) AS batch_no FROM csv_files),
+request_starts AS (
+    SELECT request_id, if(min(received_at) < '2027-01-04 01:20:00', 1, 3) AS batch_no FROM api_responses GROUP BY 1
+),
+arrived AS (
+    SELECT row_number() OVER (ORDER BY file_id, record_no) AS load_id, batch_no,
+           [TIMESTAMP '2027-01-05', TIMESTAMP '2027-01-25'][batch_no] AS loaded_at, file_name, route, {AS_STAGED}
+    FROM valid_records JOIN file_starts USING (file_id)
+)
+{_after_start(1, 1)} UNION ALL {_after_start(2, 1)} UNION ALL {_after_start(3, 2)}
+"""
+
+
+def _drift_of(entity: str, store: str, warehouse: str, *compared: str) -> str:
+    """Both sides have a ``source_key``, and the warehouse's side tells whether it ``predates`` the store."""
+
+    def value(side: str, name: str) -> str:
+        return upper(f"{side}.{name}") if name in ("email", "phone") else f"{side}.{name}"
+
+    unequal = ", ".join(f"if({value('s', c)} IS DISTINCT FROM {value('w', c)}, '{c}', NULL)" for c in compared)
+    return f"""
+    SELECT '{entity}' AS entity, coalesce(s.source_key, w.source_key)::VARCHAR AS source_key,
+           if(w.source_key IS NULL, 'store_only', if(s.source_key IS NULL, 'warehouse_only', 'differs')) AS finding,
+           if(finding = 'differs', concat_ws(',', {unequal}), '') AS differing
+    FROM ({store}) s FULL JOIN ({warehouse}) w ON s.source_key = w.source_key
+    WHERE finding = 'store_only' OR differing <> '' OR (finding = 'warehouse_only' AND NOT w.predates)"""
+
+
+_DRIFT = [
+    _drift_of(
+        "customer",
+        """SELECT *, customer_id AS source_key FROM clean_customers
+           WHERE load_id IN (SELECT load_id FROM offered_customers WHERE reason IS NULL)""",
+        """SELECT *, customer_id AS source_key, customer_id IN (SELECT customer_id FROM dw_customers) AS predates
+           FROM dim_customer""",
+        *("full_name", "email", "phone", "city", "country", "segment"),
+    ),
+    _drift_of(
+        "product",
+        f"""SELECT product_id AS source_key, {folded("product_name")} AS product_name,
+                   {or_else(folded("category"), "SIN CATEGORÍA")} AS category, price
+            FROM store_products""",
+        """SELECT *, product_id AS source_key, product_id IN (SELECT product_id FROM dw_products) AS predates
+           FROM dim_product""",
+        *("product_name", "category", "price"),
+    ),
+    _drift_of(
+        "order",
+        """SELECT order_id AS source_key, customer_id, order_day AS order_date, status_key
+           FROM offered_orders WHERE reason IS NULL""",
+        "SELECT *, order_id AS source_key, false AS predates FROM fact_orders",
+        *("customer_id", "order_date", "status_key"),
+    ),
+    _drift_of(
+        "sale",
+        "SELECT *, order_id || '/' || product_id AS source_key FROM store_order_lines",
+        """SELECT order_id || '/' || p.product_id AS source_key, sum(quantity) AS quantity,
+                  sum(line_total) AS line_total, count(sale_key) > 0 AS predates
+           FROM fact_sales JOIN dim_product p USING (product_key) GROUP BY ALL""",
+        *("quantity", "line_total"),
+    ),
+]
+
+STORE_WAREHOUSE_DRIFT = f"WITH {WAREHOUSE_TABLES}, {STORE_TABLES} {' UNION ALL '.join(_DRIFT)}"

@@ -34,6 +34,7 @@ class Sources:
 
     ``feeds`` give raw rows that carry their own batch numbers. ``csv_pieces`` gives scanned CSV files, which
     become one further batch. The answers of the web service and the database's queries go with the last batch.
+    Of recorded answers, only the requests are taken that no run has taken before; those of a ``live_api`` are all new.
     """
 
     feeds: Mapping[Feed, Source] = field(default_factory=dict)
@@ -42,6 +43,7 @@ class Sources:
     retry_policy: RetryPolicy = RetryPolicy()
     database: Database | None = None
     queries: Sequence[NamedQuery] = ()
+    live_api: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
@@ -101,15 +103,21 @@ class Extraction:
         return [routed.where("export_line IS NOT NULL")]
 
     def _ingest_answers(self, batch_no: int) -> list[DataFrame]:
-        responses, policy = self._sources.api_responses, self._sources.retry_policy
-        if not responses or batch_no in staging.delivered_batches(self._run, [staging.COMMENTS]):
-            return []
-        rows = self._unless_unreadable("api_responses", lambda: api_ingest.read_responses(responses(), policy))
+        rows = self._sources.api_responses and self._unless_unreadable("api_responses", lambda: self._answers(batch_no))
         if rows is None:
             return []
         api_ingest.ingest_records(self._run, self._exports, rows, batch_no)
         return [rows.where("record_no IS NOT NULL AND failed = ''")]
 
+    def _answers(self, batch_no: int) -> DataFrame | None:
+        """The records that are to go with a batch. If it has its answers already, new ones wait for the next."""
+        responses, policy = self._sources.api_responses, self._sources.retry_policy
+        is_open = batch_no not in staging.delivered_batches(self._run, [staging.COMMENTS])
+        if self._sources.live_api:
+            return api_ingest.read_responses(responses(), policy) if is_open else None
+        taking_batch = batch_no if is_open else None
+        return api_ingest.take_new_requests(self._run, responses(), taking_batch, self._run_time, policy)
+
     def _extract_queries(self) -> list[DataFrame]:
         database, queries = self._sources.database, self._sources.queries
         if not database:

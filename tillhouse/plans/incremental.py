@@ -2,76 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, scratch_scope
-from tillhouse.functions.dates import moment
 from tillhouse.model import schemas
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, Feed
-from tillhouse.operators.unions import union_all, union_tagged
-from tillhouse.plans.warehouse_load import PRIMARY_KEYS, TABLE_AMOUNTS, load_batches
-from tillhouse.quality.audits import row_totals, table_totals, updated_rows
-from tillhouse.sinks.housekeeping import free_own_unused
-from tillhouse.sinks.store import Run, Snapshot, TableStore
+from tillhouse.plans.warehouse_load import TABLE_AMOUNTS, load_batches
+from tillhouse.sinks.housekeeping import free_own_unused, rows_left_on_disk
+from tillhouse.sinks.store import Run, TableStore
+from tillhouse.sources.tables import literal_table
 from tillhouse.warehouse import staging, watermarks
+from tillhouse.warehouse.deliveries import Offers
 from tillhouse.warehouse.history import HISTORY, load_history
+from tillhouse.warehouse.orders import WAITING
+from tillhouse.warehouse.tallies import Tally, rows_and_amount, tallies_of
 
 LOAD_LOG = "load_log"
 
-# The tables whose rows a load can change, with their keys. All others only gain or lose rows.
-_UPDATED_TABLES = {name: PRIMARY_KEYS[name] for name in ("dim_customer", "dim_product", "fact_orders")} | {
-    HISTORY: "version_key"
-}
+# The tables in the log, each with the name that it has there.
+_LOGGED = {name: name for name in (*TABLE_AMOUNTS, HISTORY)} | {WAITING.name: "waiting_lines"}
 
 
 def load_new_batches(store: TableStore, raw: Mapping[Feed, DataFrame]) -> DataFrame:
     """Load, in order, the batches of the feeds that the store lacks. Returns the log of all runs so far."""
-    times = union_all(rows.select("batch_no", "loaded_at") for rows in raw.values())
-    newest = dict(times.groupBy("batch_no").agg(F.max("loaded_at")).collect())
+    offers = Offers.of(raw)
     if known := staging.delivered_batches(store.published()):
         # Offering the known batches again stages nothing twice, but refuses one that has gained rows.
         with store.run() as run:
-            staging.stage_feeds(run, {feed: rows.where(F.col("batch_no").isin(known)) for feed, rows in raw.items()})
+            again = {feed: rows.where(F.col("batch_no").isin(known)) for feed, rows in raw.items()}
+            staging.stage_feeds(run, again, offers=offers.only(known))
     finished = set(known).difference(staging.pending_batches(store.published()))
-    for batch_no in sorted(newest.keys() - finished):
+    for batch_no in sorted(offers.newest.keys() - finished):
         batch = {feed: rows.where(F.col("batch_no") == batch_no) for feed, rows in raw.items()}
-        load_batch(store, batch, batch_no, newest[batch_no])
+        load_batch(store, batch, batch_no, offers.newest[batch_no], offers.only([batch_no]))
     return store.read(LOAD_LOG, schemas.LOAD_LOG)
 
 
-def load_batch(store: TableStore, batch: Mapping[Feed, DataFrame], batch_no: int, run_time: datetime) -> None:
+def load_batch(
+    store: TableStore, batch: Mapping[Feed, DataFrame], batch_no: int, run_time: datetime, offers: Offers | None = None
+) -> None:
     """One run, which reads only its own batch and the stored state, and is published whole or not at all.
 
     The batch is validated and staged, merged into the star schema and the customer history, and logged. Staging is
     purged as of ``run_time``; what ``store`` itself wrote and no longer needs is then freed.
     """
-    before = store.published()
     with scratch_scope(store.spark), store.run() as run:
-        staging.stage_feeds(run, batch)
+        before, _ = concurrently(
+            run.spark, lambda: tallies_of(run, _LOGGED), lambda: staging.stage_feeds(run, batch, offers=offers)
+        )
         customers = staging.pending_rows(run, CUSTOMERS, [batch_no])
         concurrently(run.spark, lambda: load_batches(run, [batch_no]), lambda: load_history(run, customers))
         staging.purge(run, run_time)
-        run.replace_batch(LOAD_LOG, _log_entries(before, run).selectExpr(f"{batch_no} AS batch_no", "*"), batch_no)
+        entries = [(batch_no, *entry) for entry in _log_entries(run, before)]
+        run.replace_batch(LOAD_LOG, literal_table(run.spark, schemas.LOAD_LOG, entries), batch_no)
     free_own_unused(store)
 
 
-def _log_entries(before: Snapshot, run: Run) -> DataFrame:
-    """Per table: its rows and amount after the run, the rows that the run changed, and the history's watermark."""
-    staged = union_all(run.read(staging.staging_table(feed.name), "load_id bigint").select("load_id") for feed in FEEDS)
-    further = {
-        "waiting_lines": row_totals(run.read("waiting_order_lines"), "line_total"),
-        "staging": row_totals(staged),
-    }
-    totals = table_totals(run, TABLE_AMOUNTS | {HISTORY: None}).union(union_tagged(further, "table_name"))
-    updates = {name: updated_rows(before, run, name, key) for name, key in _UPDATED_TABLES.items()}
-    mark = F.when(F.col("table_name") == HISTORY, moment(watermarks.stored_mark(run, CUSTOMERS.name)))
-    return union_all([totals, union_tagged(updates, "table_name")]).groupBy("table_name").agg(
-        F.max("row_count").alias("row_count"),
-        F.max("amount").alias("amount"),
-        F.count_if(F.col("row_count").isNull()).alias("rows_updated"),
-        mark.alias("mark"),
+def _log_entries(run: Run, before: Mapping[str, Tally]) -> Iterator[tuple]:
+    """Per table: its rows and amount after the run, the rows that the run changed, and the history's watermark.
+
+    Staging counts the rows that its files hold, including purged ones in files that the job may not delete.
+    """
+    mark, staged = concurrently(
+        run.spark,
+        lambda: watermarks.stored_mark(run, CUSTOMERS.name),
+        lambda: rows_left_on_disk(run, [staging.staging_table(feed.name) for feed in FEEDS]),
     )
+    for table, tally in tallies_of(run, _LOGGED).items():
+        updated = tally.updates - before[table].updates
+        yield _LOGGED[table], *rows_and_amount(table, tally), updated, mark if table == HISTORY else None
+    yield "staging", staged, None, 0, None

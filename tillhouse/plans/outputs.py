@@ -18,7 +18,7 @@ from tillhouse.warehouse.history import HISTORY
 
 
 class Outputs:
-    """The four stores in an output folder. Each is published on its own and knows which batches it has."""
+    """The stores in an output folder. Each is published on its own and knows which batches it has."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         root = output_dir or scratch_folder(spark, "etl")
@@ -26,6 +26,7 @@ class Outputs:
         self.normalized = TableStore(spark, f"{root}/normalized")
         self.warehouse = TableStore(spark, f"{root}/warehouse")
         self.history = TableStore(spark, f"{root}/history")
+        self.audits = TableStore(spark, f"{root}/audits")
 
     def totals(self) -> DataFrame:
         """The row count and amount of every loaded table, and the number of exported API records."""

@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import moment, utc_now
 from tillhouse.model.feeds import FEEDS, ORDERS
+from tillhouse.normalized.load import update_normalized_store
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import api_ingest as api_steps
 from tillhouse.plans import csv_ingest as csv_steps
@@ -24,14 +26,27 @@ from tillhouse.plans.etl import run_etl
 from tillhouse.plans.extraction import Sources, export_summary
 from tillhouse.plans.incremental import load_new_batches
 from tillhouse.plans.intake import delivery_report, take_delivery
-from tillhouse.plans.warehouse_load import PARENTS, PRIMARY_KEYS, TABLE_AMOUNTS, load_batches, load_star, load_warehouse
+from tillhouse.plans.outputs import Outputs
+from tillhouse.plans.scheduled import START_LOG, Arrivals, run_start
+from tillhouse.plans.warehouse_load import (
+    PARENTS,
+    PRIMARY_KEYS,
+    TABLE_AMOUNTS,
+    load_batches,
+    load_pending,
+    load_star,
+    load_warehouse,
+)
 from tillhouse.quality.audits import billing_differences, key_violations, table_totals
+from tillhouse.quality.drift import drift
 from tillhouse.quality.validation import read_staged, read_valid
+from tillhouse.reports.star import Star
 from tillhouse.sinks.exports import read_export
 from tillhouse.sinks.store import Snapshot, TableStore
 from tillhouse.sources import api
 from tillhouse.sources.csv_files import scan_files
 from tillhouse.sources.csv_folders import read_pieces
+from tillhouse.sources.drops import FolderDrop, TableDrop
 from tillhouse.sources.routing import routed_records
 from tillhouse.sources.tables import read_feeds, read_table
 from tillhouse.warehouse import staging
@@ -123,6 +138,51 @@ def recurring_delivery_intake(
     return delivery_report(store.published(), batches)
 
 
+def scheduled_source_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_folder: str | None = None,
+    start_times: Sequence[datetime] = (datetime(2027, 1, 5), datetime(2027, 1, 25), datetime(2027, 2, 14)),
+    files_before: Sequence[datetime] = (datetime(2027, 1, 4, 1, 20),),
+    requests_before: Sequence[datetime] = (datetime(2027, 1, 4, 1, 20),) * 2,
+) -> DataFrame:
+    """At each of ``start_times``, load the files and web answers that are new, and list what the tables then hold.
+
+    The first starts find only the rows of ``csv_files`` that were modified before their entry in ``files_before``, and
+    the whole requests that were first answered before theirs in ``requests_before``. Later ones find everything.
+    """
+    store = TableStore(spark, output_dir)
+
+    def files(before: datetime | None) -> DataFrame:
+        rows = read_table(spark, data_dir, "csv_files")
+        return rows.where(F.col("modified_at") < moment(before)) if before else rows
+
+    def responses(before: datetime | None) -> DataFrame:
+        rows = read_table(spark, data_dir, "api_responses")
+        early = before and rows.where(F.col("received_at") < moment(before)).select("request_id").distinct()
+        return lookup(rows, early, ["request_id"], "left_semi") if before else rows
+
+    limits = (chain(times, repeat(None)) for times in (files_before, requests_before))
+    for time, file_limit, request_limit in zip(start_times, *limits):
+        drop = FolderDrop(spark, [drop_folder]) if drop_folder else TableDrop(partial(files, file_limit))
+        run_start(store, Arrivals(drop, partial(responses, request_limit)), time, opening_dir=data_dir)
+    return store.read(START_LOG)
+
+
+def store_warehouse_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the normalised store and the star schema from the same feeds, and list what they disagree on."""
+    outputs = Outputs(spark, output_dir)
+    with outputs.warehouse.run() as staged:
+        open_warehouse(staged, data_dir)
+        staging.stage_feeds(staged, read_feeds(spark, data_dir))
+    loads = partial(update_normalized_store, outputs.normalized, staged), partial(load_pending, outputs.warehouse)
+    concurrently(spark, *loads)
+    findings = drift(outputs.normalized.published(), outputs.warehouse.published(), Star.in_folder(spark, data_dir))
+    with outputs.audits.run() as run:
+        return run.replace("store_warehouse_drift", findings).select("entity", "source_key", "finding", "differing")
+
+
 def billing_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the star schema and list the orders whose bill, order lines and sales facts disagree."""
     return billing_differences(_loaded_star(spark, data_dir, output_dir))

@@ -14,7 +14,7 @@ from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, PRODUCT
 from tillhouse.sinks.store import Run, TableStore
 from tillhouse.warehouse import staging
 from tillhouse.warehouse.dimensions import load_dimensions, load_fixed_dimensions
-from tillhouse.warehouse.orders import SentOrders, keys_for_new_orders, load_billing, load_order_facts
+from tillhouse.warehouse.orders import OrderChanges, SentOrders, load_billing, load_order_facts
 from tillhouse.warehouse.sales import load_sales
 
 # Each table of the star schema with the column that its amount sums, if it has one.
@@ -57,16 +57,16 @@ def load_star(run: Run, staged: Mapping[Feed, DataFrame]) -> DataFrame:
     """
     lines = staged[ORDER_LINES]
 
-    def prepare_orders() -> tuple[SentOrders, DataFrame]:
+    def prepare_orders() -> tuple[SentOrders, OrderChanges]:
         sent = SentOrders(staged[ORDERS])
-        return sent, keys_for_new_orders(run, sent)
+        return sent, OrderChanges(run, sent)
 
-    keys, (sent, new_orders) = concurrently(
+    keys, (sent, order_changes) = concurrently(
         run.spark, lambda: load_dimensions(run, staged[CUSTOMERS], staged[PRODUCTS]), prepare_orders
     )
 
     def load_and_bill_orders() -> None:
-        load_order_facts(run, sent, new_orders, lines)
+        load_order_facts(run, order_changes, lines)
         load_billing(run)
 
     added_sales, _ = concurrently(run.spark, lambda: load_sales(run, lines, sent, keys), load_and_bill_orders)

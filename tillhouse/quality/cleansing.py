@@ -17,6 +17,8 @@ NO_CATEGORY = "SIN CATEGORÍA"
 
 CUSTOMER_ATTRIBUTES = ("full_name", "email", "phone", "city", "country", "segment")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "price")
+# These keep their case, but another case is no change.
+CASELESS_ATTRIBUTES = ("email", "phone")
 
 
 def clean_customers(staged: DataFrame) -> DataFrame:

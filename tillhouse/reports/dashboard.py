@@ -13,7 +13,8 @@ from tillhouse.functions.numbers import money_sum, ratio
 from tillhouse.model.calendar import Calendar, is_weekend, month_name
 from tillhouse.operators.ranking import top_per_group, with_rank
 from tillhouse.operators.unions import union_all, union_tagged
-from tillhouse.reports.star import CHOICE, EveryChoice, Scope, Star, summed
+from tillhouse.reports.star import CHOICE, COUNTED, Scope, Star, summed
+from tillhouse.reports.totals import KeptTotals
 from tillhouse.sinks.store import Run, Snapshot
 
 TOP_COUNT = 10
@@ -112,8 +113,11 @@ def filter_options(categories: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def refresh_dashboard(run: Run, star: Star) -> None:
-    """Replace ``filter_options`` and one table per report, each holding the rows of every filter choice."""
-    scope = EveryChoice(star).shared()
+    """Replace ``filter_options`` and one table per report, each holding the rows of every filter choice.
+
+    Of the facts, only those are read that have come since the store's last refresh.
+    """
+    scope = KeptTotals(run, star)
 
     def write(name: str) -> None:
         run.replace(name, REPORTS[name](scope))
@@ -126,11 +130,21 @@ def refresh_dashboard(run: Run, star: Star) -> None:
 
 
 def dashboard_contents(dashboard: Snapshot) -> DataFrame:
-    """The rows and the revenue that a refreshed dashboard holds for each choice and report, zeros included."""
-    written = union_tagged({name: dashboard.read(name).select(*CHOICE, "revenue") for name in REPORTS}, "report")
+    """The rows and the revenue that a refreshed dashboard holds for each choice and report, zeros included.
+
+    The headline figures also show their distinct ``customers`` and ``products``, and the top lists their ``leader``.
+    """
+    further = {
+        "kpi_summary": [*COUNTED],
+        "top_customers": ["if(rank = 1, full_name, NULL) AS leader"],
+        "top_products": ["if(rank = 1, product_name, NULL) AS leader"],
+    }
+    tables = {name: dashboard.read(name).selectExpr(*CHOICE, "revenue", *further.get(name, [])) for name in REPORTS}
+    written = union_tagged(tables, "report")
     expected = dashboard.read("kpi_summary").select(*CHOICE, F.explode(F.lit(list(REPORTS))).alias("report"))
     per_report = union_all([written, expected]).groupBy(*CHOICE, "report")
-    return per_report.agg(F.count("revenue").alias("row_count"), money_sum("revenue").alias("revenue"))
+    highlights = (F.max(name).alias(name) for name in (*COUNTED, "leader"))
+    return per_report.agg(F.count("revenue").alias("row_count"), money_sum("revenue").alias("revenue"), *highlights)
 
 
 def month_labels(day: Column) -> dict[str, Column]:

@@ -230,3 +230,66 @@ LEFT JOIN newest p ON p.endpoint = '/posts' AND p.user_id = u.id
 LEFT JOIN comments c ON c.post_id = p.id
 WHERE u.endpoint = '/users' GROUP BY 1, 2
 """
+
+_AFTER_BATCH = "batch_no, filter_year, filter_category"
+
+
+def _kept_rows(name: str, groups: str, source: str = "chosen", best_first: str | None = None) -> str:
+    """The rows of one report after each batch. A top list names its leader by the first of its ``groups``."""
+    rank = f"row_number() OVER (PARTITION BY {_AFTER_BATCH} {best_first})"
+    leader = f"if({rank} = 1, {groups.partition(',')[0]}, NULL)" if best_first else "NULL::VARCHAR"
+    return f"""(SELECT {_AFTER_BATCH}, '{name}' AS report, {_REVENUE}, {leader} AS leader FROM {source}
+                GROUP BY {_AFTER_BATCH}, {groups} {f"QUALIFY {rank} <= 10" if best_first else ""})"""
+
+
+def _as_batches_left(entity: str, columns: str) -> str:
+    return f"""
+    SELECT b.batch_no, {entity}_key, {columns}
+    FROM batches b JOIN {entity}_changes c ON c.batch_no <= b.batch_no JOIN {entity}_keys USING ({entity}_id)
+    QUALIFY c.batch_no = max(c.batch_no) OVER (PARTITION BY b.batch_no, {entity}_id)"""
+
+
+_WITH_CUSTOMERS = "chosen JOIN customers_then USING (batch_no, customer_key)"
+_WITH_PRODUCTS = "chosen JOIN products_then p USING (batch_no, product_key)"
+_KEPT_REPORTS = {
+    "sales_by_month": ["year(sale_date), month(sale_date)"],
+    "sales_by_category": ["category"],
+    "sales_by_quarter": ["year(sale_date), quarter(sale_date)"],
+    "sales_by_day_type": ["isodow(sale_date) > 5"],
+    "daily_revenue": ["sale_date"],
+    "top_customers": ["full_name, country, segment", _WITH_CUSTOMERS, _BEST_CUSTOMERS_FIRST],
+    "top_products": ["product_name, p.category", _WITH_PRODUCTS, _BEST_PRODUCTS_FIRST],
+}
+
+DASHBOARD_UPKEEP = f"""
+WITH {WAREHOUSE_TABLES},
+batches AS (
+    SELECT batch_no FROM customer_feed UNION SELECT batch_no FROM product_feed
+    UNION SELECT batch_no FROM order_feed UNION SELECT batch_no FROM order_line_feed
+),
+customers_then AS ({_as_batches_left("customer", "full_name, country, segment")}),
+products_then AS ({_as_batches_left("product", "product_name, category")}),
+choices AS (
+    SELECT *, unnest(['2023', '2024', '2025', '2026', 'Todos']) AS filter_year
+    FROM (SELECT batch_no, category AS filter_category FROM batches JOIN category_keys ON since <= batch_no
+          UNION ALL SELECT batch_no, 'Todas' FROM batches)
+),
+facts_then AS (
+    SELECT b.batch_no, customer_key, product_key, quantity, line_total, k.category,
+           DATE '2022-12-31' + date_key AS sale_date
+    FROM (FROM dw_sales UNION ALL BY NAME FROM decided_lines WHERE reason IS NULL) s
+    JOIN category_keys k USING (category_key) JOIN batches b ON coalesce(s.batch_no <= b.batch_no, true)
+),
+chosen AS (
+    SELECT *, unnest([category, 'Todas']) AS filter_category
+    FROM (SELECT *, unnest([year(sale_date)::VARCHAR, 'Todos']) AS filter_year FROM facts_then)
+),
+report_rows AS ({" UNION ALL ".join(_kept_rows(name, *parts) for name, parts in _KEPT_REPORTS.items())})
+SELECT {_AFTER_BATCH}, 'kpi_summary' AS report, 1::BIGINT AS row_count, {_REVENUE},
+       count(DISTINCT customer_key) AS customers, count(DISTINCT product_key) AS products, NULL::VARCHAR AS leader
+FROM choices LEFT JOIN chosen USING ({_AFTER_BATCH}) GROUP BY {_AFTER_BATCH}
+UNION ALL
+SELECT {_AFTER_BATCH}, report, count(revenue), {money("sum(revenue)")}, NULL, NULL, max(leader)
+FROM (SELECT *, unnest({list(_KEPT_REPORTS)}) AS report FROM choices)
+LEFT JOIN report_rows USING ({_AFTER_BATCH}, report) GROUP BY {_AFTER_BATCH}, report
+"""

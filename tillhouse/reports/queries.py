@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.execution import concurrently
+from tillhouse.execution import concurrently, scratch_folder
 from tillhouse.model.calendar import Calendar
 from tillhouse.model.feeds import CUSTOMERS, ORDER_LINES, PRODUCTS
 from tillhouse.quality.validation import read_staged
-from tillhouse.reports import activity, dashboard, sketches, trends
+from tillhouse.reports import activity, dashboard, sketches, trends, upkeep
 from tillhouse.reports.star import EveryChoice, OneChoice, Star
 from tillhouse.sinks.store import TableStore
 from tillhouse.sources import api
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_feeds, read_table
 from tillhouse.warehouse import history
 from tillhouse.warehouse.dimensions import offered_categories
-from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from
+from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from, open_warehouse
 from tillhouse.warehouse.staging import comments_to_stage
 
 
@@ -103,7 +103,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the eight dashboard reports for every filter choice, and count what each holds."""
     with TableStore(spark, output_dir).run() as run:
         dashboard.refresh_dashboard(run, Star.in_folder(spark, data_dir))
-    return dashboard.dashboard_contents(run)
+    return dashboard.dashboard_contents(run).drop("customers", "products", "leader")
+
+
+def dashboard_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the sales batch by batch, update the stored reports from the new facts, and list what they then held."""
+    root = output_dir or scratch_folder(spark, "upkeep")
+    warehouse, reports = (TableStore(spark, f"{root}/{name}") for name in ("warehouse", "dashboard"))
+    with warehouse.run() as run:
+        open_warehouse(run, data_dir)
+    return upkeep.load_and_report(warehouse, reports, read_feeds(spark, data_dir))
 
 
 def kpi_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:

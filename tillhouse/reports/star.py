@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.files import Files, literally
 from tillhouse.functions.numbers import count_sum, money_sum
 from tillhouse.model.calendar import Calendar
-from tillhouse.model.schemas import OPENING_TABLES
+from tillhouse.model.schemas import OPENING_SALES, OPENING_TABLES
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Snapshot
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_table, table_path
 from tillhouse.warehouse.dimensions import stored_calendar
 
 # The filter choices that stand for every year and for every category.
@@ -25,25 +25,61 @@ ALL_YEARS = "Todos"
 ALL_CATEGORIES = "Todas"
 CHOICE = ("filter_year", "filter_category")
 
-_COUNTED = {"customers": "customer_key", "products": "product_key"}
+COUNTED = {"customers": "customer_key", "products": "product_key"}
+MEASURES = ("line_count", "units", "revenue", "price_sum")
+
+# Some of the sales facts: where they lie, followed by whatever else would change if they did.
+Part = tuple
 
 
 class Star:
-    """The sales facts and their dimensions; ``read`` gives a table by its name."""
+    """The sales facts and their dimensions; ``read`` gives a table by its name.
+
+    ``sales_parts`` lists the facts in the order in which they were added, or nothing if that is not known.
+    ``read_parts`` gives the facts in some of the later parts.
+    """
 
-    def __init__(self, read: Callable[[str], DataFrame], calendar: Calendar = Calendar()):
-        self._read = read
-        self.calendar = calendar
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        calendar: Calendar = Calendar(),
+        sales_parts: Callable[[], list[Part]] = list,
+        read_parts: Callable[[list[str]], DataFrame] | None = None,
+    ):
+        self._read, self._read_parts = read, read_parts
+        self.calendar, self.sales_parts = calendar, sales_parts
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Star:
         """The ``dw_`` tables of a data folder."""
-        return cls(lambda name: read_table(spark, data_dir, OPENING_TABLES[name][0]))
+
+        def sales_files() -> list[Part]:
+            entries = Files(spark, data_dir).entries(table_path(data_dir, "dw_sales"))
+            visible = [entry for entry in entries if not entry.path.rpartition("/")[2].startswith(("_", "."))]
+            is_flat = not any(entry.is_folder for entry in entries)
+            return [(entry.path, entry.length, entry.modified_ms) for entry in visible] if is_flat else []
+
+        return cls(
+            lambda name: read_table(spark, data_dir, OPENING_TABLES[name][0]),
+            sales_parts=sales_files,
+            read_parts=lambda paths: spark.read.schema(OPENING_SALES).parquet(*map(literally, paths)),
+        )
 
     @classmethod
     def published(cls, warehouse: Snapshot) -> Star:
         """A warehouse as its last load left it."""
-        return cls(warehouse.read, stored_calendar(warehouse))
+        places = [warehouse.tables.get("fact_sales", {}).get("adopted"), *warehouse.folders("fact_sales")]
+        return cls(
+            warehouse.read,
+            stored_calendar(warehouse),
+            sales_parts=lambda: [*zip(places)],
+            read_parts=lambda folders: warehouse.read_folders("fact_sales", folders),
+        )
+
+    def with_sales_of(self, parts: Sequence[Part]) -> Star:
+        """The same dimensions, with only the facts in some of the later ``sales_parts``."""
+        sales = self._read_parts([part[0] for part in parts])
+        return Star(lambda name: sales if name == "fact_sales" else self._read(name), self.calendar)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -110,7 +146,7 @@ class OneChoice:
         return totals.groupBy(*columns)
 
     def headline(self) -> DataFrame:
-        distinct = (F.count_distinct(key).alias(name) for name, key in _COUNTED.items())
+        distinct = (F.count_distinct(key).alias(name) for name, key in COUNTED.items())
         return fact_totals(self.star.facts(self.year, self.category), [], *distinct)
 
     def deliver(self, report: DataFrame, *order: Column | str) -> DataFrame:
@@ -126,30 +162,16 @@ class EveryChoice:
 
     keys = ("choice_year", "choice_category")
 
-    # The measures that reports take from the totals of each grain.
-    _MEASURES = {
-        "date_key": ("line_count", "units", "revenue", "price_sum"),
-        "customer_key": ("line_count", "revenue"),
-        "product_key": ("line_count", "units", "revenue", "price_sum"),
-    }
-
     def __init__(self, star: Star):
         self.star = star
-        self._stored: dict[str, DataFrame] = {}
-
-    def shared(self) -> EveryChoice:
-        """Store the totals, so that any number of reports costs no further scan of the facts."""
-        steps = (partial(materialize, self.totals(grain)) for grain in self._MEASURES)
-        self._stored = dict(zip(self._MEASURES, concurrently(self.star.sales.sparkSession, *steps)))
-        return self
 
     def totals(self, grain: str) -> DataFrame:
-        if grain == "category_key":
-            return self.totals("date_key")
-        if grain in self._stored:
-            return self._stored[grain]
-        groups = ["year", "category_key", grain]
-        return fact_totals(self.star.facts(), groups).select(*groups, *self._MEASURES[grain])
+        return fact_totals(self.star.facts(), [*dict.fromkeys(["year", "category_key", grain])])
+
+    def distinct_counts(self) -> DataFrame:
+        """Rows that add up, per choice, to its distinct ``customers`` and ``products``."""
+        ones = (self.group(self.totals(key), key).agg(F.expr(f"max(1) AS {name}")) for name, key in COUNTED.items())
+        return union_all(ones).select(*self.keys, *COUNTED)
 
     def group(self, totals: DataFrame, *columns: str) -> GroupedData:
         keyed = totals.selectExpr("*", "year AS choice_year", "category_key AS choice_category")
@@ -163,10 +185,9 @@ class EveryChoice:
         entries = [
             or_all.withColumn("choice_year", F.explode(years)),
             self.group(self.totals("date_key")).agg(*summed("line_count", "units", "revenue")),
-            *(self.group(self.totals(key), key).count().drop("count") for key in _COUNTED.values()),
+            self.distinct_counts(),
         ]
-        distinct = (F.count(key).alias(name) for name, key in _COUNTED.items())
-        return union_all(entries).groupBy(*self.keys).agg(*summed("line_count", "units", "revenue"), *distinct)
+        return union_all(entries).groupBy(*self.keys).agg(*summed("line_count", "units", "revenue", *COUNTED))
 
     def deliver(self, report: DataFrame, *order: Column | str) -> DataFrame:
         names = broadcast_if_small(self.star.categories.toDF("choice_category", "choice_name"))
@@ -180,13 +201,13 @@ class EveryChoice:
 
 def fact_totals(facts: DataFrame, groups: Sequence[str], *extra: Column) -> DataFrame:
     """The additive measures that all reports derive from. Spark reads only the columns of those in use."""
-    return facts.groupBy(*groups).agg(
-        F.count("*").alias("line_count"),
-        count_sum("quantity").alias("units"),
-        money_sum("line_total").alias("revenue"),
-        money_sum("unit_price").alias("price_sum"),
-        *extra,
-    )
+    return facts.groupBy(*groups).agg(*fact_measures(), *extra)
+
+
+def fact_measures() -> list[Column]:
+    """The aggregates that give the ``MEASURES`` of a group of facts."""
+    aggregates = (F.count("*"), count_sum("quantity"), money_sum("line_total"), money_sum("unit_price"))
+    return [aggregate.alias(name) for aggregate, name in zip(aggregates, MEASURES)]
 
 
 def summed(*measures: str) -> list[Column]:

@@ -15,6 +15,7 @@
     }
 
 In place of ``csv_folders``, ``feeds_dir`` may name a folder that holds the four feeds as Parquet tables.
+The ``start`` command takes neither that, nor ``database`` or ``batches_per_run``.
 ``${NAME}`` in any text stands for that environment variable, which keeps secrets out of the file.
 """
 
@@ -23,6 +24,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Collection
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -31,17 +33,21 @@ from pyspark.sql import SparkSession
 
 from tillhouse.model.calendar import Calendar
 from tillhouse.plans.extraction import Sources
+from tillhouse.plans.scheduled import Arrivals
+from tillhouse.sinks.store import TableStore
 from tillhouse.sources import http
 from tillhouse.sources.csv_folders import scan_folders
 from tillhouse.sources.database import Database, NamedQuery
+from tillhouse.sources.drops import FolderDrop
 
 _MEMBERS = {"output_dir", "opening_dir", "calendar", "batches_per_run", "feeds_dir", "csv_folders", "api", "database"}
+START_MEMBERS = _MEMBERS - {"batches_per_run", "feeds_dir", "database"}
 
 
-def read_settings(file: str) -> dict[str, Any]:
+def read_settings(file: str, members: Collection[str] = frozenset(_MEMBERS)) -> dict[str, Any]:
     """Load a settings file. A misspelt member is an error, since it would silently switch a source off."""
     settings = _with_environment(json.loads(Path(file).read_text(encoding="utf-8")))
-    if unknown := settings.keys() - _MEMBERS:
+    if unknown := settings.keys() - members:
         raise ValueError(f"Unknown settings in {file}: {', '.join(sorted(unknown))}")
     if not settings.get("output_dir"):
         raise ValueError(f"{file} names no output_dir")
@@ -58,6 +64,18 @@ def etl_arguments(spark: SparkSession, settings: dict[str, Any]) -> dict[str, An
     }
 
 
+def start_arguments(spark: SparkSession, settings: dict[str, Any]) -> dict[str, Any]:
+    """The arguments of ``run_start`` that settings with the ``START_MEMBERS`` describe."""
+    arguments = etl_arguments(spark, settings)
+    sources = arguments["sources"]
+    drop = FolderDrop(spark, settings["csv_folders"]) if "csv_folders" in settings else None
+    return {
+        "store": TableStore(spark, settings["output_dir"]),
+        "arrivals": Arrivals(drop, sources.api_responses, sources.retry_policy, sources.live_api),
+        **{name: arguments[name] for name in ("opening_dir", "calendar")},
+    }
+
+
 def _sources(spark: SparkSession, settings: dict[str, Any]) -> Sources:
     parts: dict[str, Any] = {}
     if "feeds_dir" in settings:
@@ -67,7 +85,7 @@ def _sources(spark: SparkSession, settings: dict[str, Any]) -> Sources:
     if service := settings.get("api"):
         policy = http.RetryPolicy(**service.get("retry", {}))
         requests = http.endpoint_requests(spark, service["base_url"], service["endpoints"])
-        parts |= {"retry_policy": policy, "api_responses": lambda: http.fetch(requests, policy)}
+        parts |= {"retry_policy": policy, "api_responses": lambda: http.fetch(requests, policy), "live_api": True}
     if connection := dict(settings.get("database", {})):
         parts["queries"] = [NamedQuery(**query) for query in connection.pop("queries", [])]
         parts["database"] = Database(**connection)

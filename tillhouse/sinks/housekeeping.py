@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from pathlib import PurePosixPath
 
-from tillhouse.sinks.exports import DRAFTS, SUPERSEDED
-from tillhouse.sinks.store import TableStore
+from tillhouse.operators.unions import union_all
+from tillhouse.sinks.installing import DRAFTS, SUPERSEDED, open_moves
+from tillhouse.sinks.store import Run, TableStore
 
 
 def unused_folders(store: TableStore) -> list[str]:
@@ -15,8 +16,11 @@ def unused_folders(store: TableStore) -> list[str]:
     A job leaves alone what other jobs wrote, because a reader may still be using an older snapshot. These folders can
     be removed by the storage's own tools once no job is writing to the store and those readers have finished.
     """
+    installs = store.published().installs.items()
+    due = {install["draft"] for place, install in installs if open_moves(store.files, store.root, place, install)}
     beside = [f"{parent}/{name}" for parent in (DRAFTS, SUPERSEDED) for name in _names_in(store, parent)]
-    return [f"{store.root}/{folder}" for folder in [*_unlisted_data(store), *beside]]
+    folders = [*_unlisted_data(store, _names_in(store, "data")), *beside]
+    return [f"{store.root}/{folder}" for folder in folders if folder not in due]
 
 
 def free_own_unused(store: TableStore) -> list[str]:
@@ -24,25 +28,36 @@ def free_own_unused(store: TableStore) -> list[str]:
 
     Adopted files and all that earlier jobs wrote stay where they are.
     """
-    own = [f"{store.root}/{folder}" for folder in _unlisted_data(store) if folder.split("/")[1] in store.own_writes]
+    own = [f"{store.root}/{folder}" for folder in _unlisted_data(store, sorted(store.own_writes))]
     for folder in own:
         store.files.remove_own(folder)
+        store.own_writes.discard(folder.rpartition("/")[2])
     return own
 
 
-def _unlisted_data(store: TableStore) -> list[str]:
+def rows_left_on_disk(run: Run, tables: Collection[str]) -> int:
+    """The rows in all files of some partitioned tables, listed or not, but for those that ``free_own_unused`` frees."""
+    store, parts = run.store, []
+    for name in filter(run.tables.__contains__, tables):
+        written = store.files.paths_below(f"{store.root}/data", f"*/_table={name}/*=*")
+        foreign = {folder for folder in written if folder.partition("/")[0] not in store.own_writes}
+        parts.append(run.read_folders(name, foreign.union(run.folders(name))).select())
+    return union_all(parts).count() if parts else 0
+
+
+def _unlisted_data(store: TableStore, writes: Iterable[str]) -> list[str]:
     published = store.published()
     used = {f"data/{folder}" for name in published.tables for folder in published.folders(name)}
     partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
 
-    def unused_in(parent: str) -> Iterator[str]:
-        for name in _names_in(store, parent):
+    def unused_among(parent: str, names: Iterable[str]) -> Iterator[str]:
+        for name in names:
             if (folder := f"{parent}/{name}") in partly_used:
-                yield from unused_in(folder)
+                yield from unused_among(folder, _names_in(store, folder))
             elif folder not in used and name != "_SUCCESS":
                 yield folder
 
-    return list(unused_in("data")) if published.number else []
+    return list(unused_among("data", writes)) if published.number else []
 
 
 def _names_in(store: TableStore, folder: str) -> list[str]:

@@ -8,6 +8,8 @@ lists the folders of every table, along with bookkeeping such as the batches alr
 
 Readers follow the highest-numbered file and need no other. A run that stops early leaves only folders that
 nobody lists, so starting it again is always safe. One job writes to a store at a time.
+
+Files that other tools read at a fixed path are written as drafts, and moved there only once the run is published.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import scratch_folder
 from tillhouse.files import Files
+from tillhouse.operators.unions import union_all
+from tillhouse.sinks.installing import DRAFTS, Install, finish_installs
 from tillhouse.sources.tables import empty_table
 
 
@@ -45,12 +49,23 @@ class TableStore:
 
     @contextmanager
     def run(self) -> Iterator[Run]:
-        """Gather changes, and publish them together if the block ends without an error."""
+        """Gather changes, and publish them together if the block ends without an error.
+
+        Drafts that the last run has published, but was stopped from moving into place, are moved first.
+        """
         run = Run(self)
+        finish_installs(self.files, self.root, run.installs, run.number)
+        run.installs = {}
         before = run.listing()
-        yield run
+        try:
+            yield run
+        except BaseException:
+            run.clear_drafts()
+            raise
         if run.listing() != before:
             self.files.create_text(f"{self.root}/published/{run.number + 1:08d}.json", run.listing())
+            finish_installs(self.files, self.root, run.installs, run.number + 1)
+        run.clear_drafts()
 
 
 class Snapshot:
@@ -65,10 +80,12 @@ class Snapshot:
         self.number = int(latest.removesuffix(".json")) if latest else 0
         self.tables: dict[str, dict[str, Any]] = listed.get("tables", {})
         self.state: dict[str, Any] = listed.get("state", {})
+        self.installs: dict[str, Install] = listed.get("installs", {})
 
     def listing(self) -> str:
         """The content of the file that publishes these tables."""
-        return json.dumps({"tables": self.tables, "state": self.state}, indent=1, sort_keys=True)
+        content = {"tables": self.tables, "state": self.state, "installs": self.installs}
+        return json.dumps(content, indent=1, sort_keys=True)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table. If it was never written, an empty one with ``schema``; without that, an error."""
@@ -82,9 +99,12 @@ class Snapshot:
         adopted = self.spark.read.schema(_schema(table["columns"])).parquet(table["adopted"])
         return adopted.unionByName(self._scan(table["columns"], table["folders"])) if table["folders"] else adopted
 
-    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
-        """The rows in some of a table's folders; no other file is opened or even listed."""
-        return self._scan(self.tables[name]["columns"], sorted(folders))
+    def read_folders(self, name: str, folders: Collection[str], hidden: Mapping[str, str] | None = None) -> DataFrame:
+        """The rows in some of a table's folders; no other file is opened or even listed.
+
+        ``hidden`` gives the types of further columns that the folders hold.
+        """
+        return self._scan([*self.tables[name]["columns"], *(hidden or {}).items()], sorted(folders))
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
@@ -108,9 +128,11 @@ class Snapshot:
     def _scan(self, columns: Sequence[Sequence[str]], folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, _schema(columns))
-        base = f"{self.store.root}/data"
+        base, by_layout = f"{self.store.root}/data", {}
+        for folder in folders:
+            by_layout.setdefault(folder.rpartition("/")[2].partition("=")[0], []).append(f"{base}/{folder}")
         reader = self.spark.read.schema(_schema(columns)).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*dict(columns))
+        return union_all(reader.parquet(*paths).selectExpr(*dict(columns)) for paths in by_layout.values())
 
 
 class Run(Snapshot):
@@ -119,6 +141,18 @@ class Run(Snapshot):
     def __init__(self, store: TableStore):
         super().__init__(store)
         self._lock = Lock()
+        self._drafts: list[str] = []
+
+    def new_draft(self) -> str:
+        """An unused folder, relative to the store's root, for an entry of ``installs``."""
+        draft = f"{DRAFTS}/{uuid4().hex}"
+        self._drafts.append(draft)
+        return draft
+
+    def clear_drafts(self) -> None:
+        """Remove what is left of this run's own drafts."""
+        for draft in self._drafts:
+            self.store.files.remove_own(f"{self.store.root}/{draft}")
 
     def adopt(self, name: str, path: str, schema: str) -> None:
         """Start a table from Parquet files that stay where they are; columns that they lack read as null."""
@@ -126,15 +160,21 @@ class Run(Snapshot):
         self.tables[name] = {"columns": columns, "folders": [], "adopted": Files(self.spark, path).absolute(path)}
 
     def append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+        hidden: Collection[str] = (),
     ) -> DataFrame:
         """Add rows to a table, and return them as read from the new files.
 
-        A ``partition_by`` column whose name starts with ``_`` only lays the files out, and is no column of the table.
-        Each file is ordered by ``sort_by``, so that a scan for some ranges of it can skip the rest.
+        ``hidden`` columns are stored, but are no columns of the table; nor is a ``partition_by`` column whose name
+        starts with ``_``. Each file is ordered by ``sort_by``, so that a scan for some ranges of it can skip the rest.
         """
         folder = self._write(rows, f"_table={name}", [partition_by] if partition_by else [], sort_by)
-        columns = [column for column in rows.dtypes if not (column[0] == partition_by and partition_by.startswith("_"))]
+        unseen = [*hidden, partition_by] if partition_by and partition_by.startswith("_") else hidden
+        columns = [column for column in rows.dtypes if column[0] not in unseen]
         return self._add(name, columns, f"{folder}/_table={name}", partition_by)
 
     def append_split(
@@ -171,9 +211,18 @@ class Run(Snapshot):
     def drop(self, name: str) -> None:
         self.tables.pop(name, None)
 
+    def discard(self, name: str) -> None:
+        """Drop a table that this run has written for its own use, and remove its files at once."""
+        for write in self.store.own_writes & {folder.partition("/")[0] for folder in self.folders(name)}:
+            self.store.files.remove_own(f"{self.store.root}/data/{write}/_table={name}")
+        self.drop(name)
+
     def drop_partitions(self, name: str, values: Collection[int | bool]) -> None:
         """Take partitions out of a table. With ``append``, this rewrites them and spares all others."""
-        if dropped := set(self.folders(name, values)):
+        self.drop_folders(name, self.folders(name, values))
+
+    def drop_folders(self, name: str, folders: Collection[str]) -> None:
+        if dropped := set(folders):
             self.tables[name]["folders"] = [folder for folder in self.folders(name) if folder not in dropped]
 
     def _write(self, rows: DataFrame, within: str, layout: Sequence[str], sort_by: str | None) -> str:

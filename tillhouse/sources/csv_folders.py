@@ -4,6 +4,9 @@ A small file is read whole by one task. A large one is read as lines, which Spar
 Since a quoted field may hold line breaks, a run of lines may begin inside one. Each run is therefore
 tried both ways; the few facts that this gives per run settle which way is right, and a record that
 crosses a cut is handed back to the run in which it began.
+
+The first read passes over errors, so that a bad file stops no other. It cannot tell a passing error from a lasting one,
+so the files that failed are read once more, strictly and with Spark's own retries, before they count as unreadable.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from tillhouse.functions import csv_text
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.unions import union_all
 from tillhouse.sources.csv_files import FILE_COLUMNS, IS_CSV, RECORDS_PER_PIECE, cut_files, scan_files, spread
+from tillhouse.sources.errors import is_read_error
 from tillhouse.sources.listing import FILE_URI, FolderListing, literal_path
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import literal_table, read_table
 
 LARGE_FILE_BYTES = 128 * 2**20
 
@@ -42,22 +46,61 @@ def scan_folders(
 
     Every file has a piece, whatever its name or size. One that cannot be read to its end is 'unreadable'.
     """
-    listing = FolderListing(spark, folders)
-    found = listing.contents()
-    files = listing.files().join(found.select("uri", "length").distinct(), "uri", "left").fillna({"length": 0})
-    files = materialize(files.withColumn("is_large", F.expr(f"{IS_CSV} AND length > {large_file_bytes}")))
-
-    small = found.where(f"endswith(uri, '.csv') AND length <= {large_file_bytes}").select("uri", "content")
-    whole = files.where("NOT is_large").join(small, "uri", "left")
-    pieces = cut_files(whole.selectExpr("*", "if(length = 0, binary(''), content) AS file_bytes"), piece_size)
-
-    large = files.where("is_large")
-    if paths := [literal_path(file.uri) for file in large.select("uri").collect()]:
-        # An empty first run speaks for a file of which not one line can be read.
-        blank = large.selectExpr("uri", "(-1L AS file_block_start, 0L AS number) AS run", "'' AS text")
-        runs = lookup(union_all([_runs_of_lines(listing.reader(), paths, piece_size), blank]), large, ["uri"], "inner")
-        pieces = pieces.unionByName(_numbered(_with_whole_records(runs.drop("uri"))))
-    return spread(pieces)
+    return FolderReader(spark, folders, large_file_bytes, piece_size).pieces()
+
+
+class FolderReader:
+    """Reads some or all ``files`` of a listing, which are stored with their ``length`` and ``modified_at``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folders: Sequence[str],
+        large_file_bytes: int = LARGE_FILE_BYTES,
+        piece_size: int = RECORDS_PER_PIECE,
+    ):
+        self._spark, self._listing = spark, FolderListing(spark, folders)
+        self._large_file_bytes, self._piece_size = large_file_bytes, piece_size
+        sizes = self._listing.contents().drop("content").distinct()
+        self.files = materialize(self._listing.files().join(sizes, "uri", "left").fillna({"length": 0}))
+
+    def pieces(self, uris: Sequence[str] | None = None) -> DataFrame:
+        """The pieces of all files, or of those with these ``uris``; no other file is opened."""
+        pieces = materialize(self._read(uris, strict=False))
+        failed = self.files.join(pieces.where("file_state = 'unreadable'"), "file_id", "left_semi")
+        if again := self._read_again([uri for (uri,) in failed.select("uri").collect()]):
+            mended = union_all(again)
+            pieces = lookup(pieces, mended.select("file_id").distinct(), ["file_id"], "left_anti").unionByName(mended)
+        return spread(pieces)
+
+    def _read_again(self, uris: Sequence[str]) -> list[DataFrame]:
+        """The pieces of those files that a strict read gets through. The others are singled out by halving."""
+        try:
+            return [materialize(self._read(uris, strict=True))] if uris else []
+        except Exception as error:
+            if not is_read_error(error):
+                raise
+        half = len(uris) // 2
+        return self._read_again(uris[:half]) + self._read_again(uris[half:]) if half else []
+
+    def _read(self, uris: Sequence[str] | None, strict: bool) -> DataFrame:
+        files, limit = self.files, self._large_file_bytes
+        if uris is not None:
+            files = files.join(literal_table(self._spark, "uri string", zip(uris)), "uri", "left_semi")
+        is_large = F.expr(f"{IS_CSV} AND length > {limit}")
+
+        small = self._listing.contents(uris, strict).where(f"endswith(uri, '.csv') AND length <= {limit}")
+        whole = files.where(~is_large).join(small.select("uri", "content"), "uri", "left")
+        pieces = cut_files(whole.selectExpr("*", "if(length = 0, binary(''), content) AS file_bytes"), self._piece_size)
+
+        large = files.where(is_large)
+        if paths := [literal_path(file.uri) for file in large.select("uri").collect()]:
+            # An empty first run speaks for a file of which not one line can be read.
+            blank = large.selectExpr("uri", "(-1L AS file_block_start, 0L AS number) AS run", "'' AS text")
+            lines = _runs_of_lines(self._listing.reader(strict), paths, self._piece_size)
+            runs = lookup(union_all([lines, blank]), large, ["uri"], "inner")
+            pieces = pieces.unionByName(_numbered(_with_whole_records(runs.drop("uri"))))
+        return pieces
 
 
 def _runs_of_lines(reader: DataFrameReader, paths: list[str], lines_per_run: int) -> DataFrame:

@@ -123,7 +123,7 @@ _AS_SENT = ", ".join(
     f"fields[coalesce(list_position(header, '{name}'), list_position(header, '{header}'))] AS {name}"
     for name, (header, _, _) in _COLUMNS.items()
 )
-_AS_STAGED = ", ".join(
+AS_STAGED = ", ".join(
     f"CASE WHEN route IN ({routes}) THEN coalesce({name}, {default}) END AS {name}"
     for name, (_, routes, default) in _COLUMNS.items()
 )
@@ -169,7 +169,7 @@ valid_records AS (
         ELSE true END
 ),
 routed_records AS (
-    FROM (SELECT file_id, record_no, route, {_AS_STAGED} FROM valid_records WHERE route IS NOT NULL)
+    FROM (SELECT file_id, record_no, route, {AS_STAGED} FROM valid_records WHERE route IS NOT NULL)
     WHERE greatest(0, length(segment), length(order_date), length(status)) <= 50
       AND greatest(0, length(first_name), length(last_name), length(phone), length(city), length(country),
                    length(category)) <= 100

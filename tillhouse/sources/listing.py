@@ -14,7 +14,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from tillhouse.files import Files
+from tillhouse.files import Files, literally
 
 # The file that a row was read from, spelled as the listing spells it.
 FILE_URI = "regexp_replace(_metadata.file_path, '^([^/]+:)/(?!/)', '$1///')"
@@ -35,9 +35,9 @@ class FolderListing:
         self._found = self.reader().format("binaryFile").load([*folders, *aliases])
         self._uris = {_plain(aliases.get(uri, uri)): uri for uri in sorted(self._found.inputFiles())}
 
-    def reader(self) -> DataFrameReader:
-        """A reader that knows the aliases, and yields nothing further from a file once reading it fails."""
-        return self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **self._mounts)
+    def reader(self, strict: bool = False) -> DataFrameReader:
+        """A reader that knows the aliases. Unless ``strict``, it yields nothing further from a file that fails."""
+        return self._spark.read.options(ignoreCorruptFiles=not strict, ignoreMissingFiles=not strict, **self._mounts)
 
     def files(self) -> DataFrame:
         """``file_id`` from 1 in the order of the paths, ``folder``, ``file_name``, and the ``uri`` to read it by."""
@@ -45,14 +45,19 @@ class FolderListing:
         schema = pa.schema({"file_id": pa.int64(), "folder": pa.string(), "file_name": pa.string(), "uri": pa.string()})
         return self._spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
-    def contents(self) -> DataFrame:
-        """``uri``, ``length`` and ``content`` of each file that has bytes; if they are read and fail, it has no row."""
-        return self._found.selectExpr(f"{FILE_URI} AS uri", "length", "content")
+    def contents(self, uris: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+        """``uri``, ``length``, ``modified_at`` and ``content`` of each file, or each of ``uris``, that has bytes.
+
+        If they are read and fail, the file has no row; a ``strict`` read fails its task instead.
+        """
+        paths = uris and [*map(literal_path, uris)]
+        found = self.reader(strict).format("binaryFile").load(paths) if paths else self._found
+        return found.selectExpr(f"{FILE_URI} AS uri", "length", "modificationTime AS modified_at", "content")
 
 
 def literal_path(uri: str) -> str:
     """A file's path in a form that Spark does not take for a pattern."""
-    return re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri))
+    return literally(unquote(uri))
 
 
 def _plain(uri: str) -> str:

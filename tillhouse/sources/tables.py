@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schemas import INPUT_TABLES
@@ -35,3 +38,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimiser knows to be empty, so that joins and unions with it cost nothing."""
     return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS nothing) LIMIT 0")
+
+
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows that the job has at hand, in one partition. They reach Spark without a Python worker."""
+    columns = StructType.fromDDL(schema)
+    arrow = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(arrow, columns).coalesce(1)

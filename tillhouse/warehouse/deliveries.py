@@ -6,11 +6,16 @@ The same rows again are a retry and are passed over. Any others are refused, rat
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import concurrently
+from tillhouse.model.feeds import ARRIVAL, Feed
+from tillhouse.operators.unions import union_tagged
 from tillhouse.sinks.store import Run, Snapshot
 
 Fingerprint = list[int]
@@ -23,6 +28,31 @@ class BatchConflict(ValueError):
         super().__init__(f"Batch {batch_no} of {kind} was taken in before and now has {difference}; use a new number.")
 
 
+@dataclass(frozen=True)
+class Offers:
+    """The batches that some feeds hold: their ``fingerprints`` per feed, and the ``newest`` load time in each."""
+
+    fingerprints: dict[Feed, dict[int, Fingerprint]]
+    newest: dict[int, datetime]
+
+    @classmethod
+    def of(cls, raw: Mapping[Feed, DataFrame]) -> Offers:
+        """Look at the arrival columns of all feeds in one pass."""
+        offers, feeds = cls({feed: {} for feed in raw}, {}), {feed.name: feed for feed in raw}
+        arrivals = union_tagged({feed.name: rows.select(*ARRIVAL) for feed, rows in raw.items()}, "feed")
+        batches = arrivals.groupBy("feed", "batch_no").agg(*_measures(["load_id"]), F.max("loaded_at"))
+        for name, batch_no, count, total, time in batches.collect():
+            offers.fingerprints[feeds[name]][batch_no] = [count, int(total)]
+            offers.newest[batch_no] = max(time, offers.newest.get(batch_no, time))
+        return offers
+
+    def only(self, batches: Collection[int]) -> Offers:
+        def chosen(by_batch: dict) -> dict:
+            return {batch_no: by_batch[batch_no] for batch_no in by_batch.keys() & batches}
+
+        return Offers({feed: chosen(some) for feed, some in self.fingerprints.items()}, chosen(self.newest))
+
+
 def fingerprint(rows: DataFrame, identity: Sequence[str]) -> Fingerprint:
     """The fingerprint of one delivery, by the columns that identify its rows."""
     return [int(number or 0) for number in rows.agg(*_measures(identity)).first()]
@@ -55,6 +85,15 @@ def admit(run: Run, kind: str, offered: Mapping[int, Fingerprint]) -> list[int]:
     return sorted(new)
 
 
+def take_once(
+    run: Run, kind: str, batch_no: int, rows: DataFrame, identity: Sequence[str], *writes: Callable[[], object]
+) -> None:
+    """Do the ``writes`` of a new delivery while its fingerprint is taken. A retry is only checked by that."""
+    steps = () if batch_no in taken_batches(run, kind) else writes
+    offered, *_ = concurrently(run.spark, lambda: fingerprint(rows, identity), *steps)
+    admit(run, kind, {batch_no: offered})
+
+
 def add_rows(run: Run, kind: str, parts: Mapping[int, Fingerprint]) -> None:
     """Count further rows into their batches, as a stream delivers them bit by bit."""
     for batch_no, part in parts.items():

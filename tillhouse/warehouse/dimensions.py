@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import concurrently, materialize_measuring
 from tillhouse.functions.text import folded
 from tillhouse.model import schemas, statuses
 from tillhouse.model.calendar import Calendar
 from tillhouse.model.feeds import ARRIVAL
-from tillhouse.operators.changes import final_states, type1_states
-from tillhouse.operators.keys import all_keys, keys_for_unseen, with_next_keys
+from tillhouse.operators.changes import along_batches, overwritten
+from tillhouse.operators.keys import all_keys, with_next_keys
 from tillhouse.operators.picking import first_per_key, last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
-from tillhouse.quality.cleansing import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, clean_customers, clean_products
+from tillhouse.operators.unions import union_all
+from tillhouse.quality.cleansing import (
+    CASELESS_ATTRIBUTES,
+    CUSTOMER_ATTRIBUTES,
+    PRODUCT_ATTRIBUTES,
+    clean_customers,
+    clean_products,
+)
 from tillhouse.sinks.store import Run, Snapshot
+from tillhouse.sources.tables import empty_table
+from tillhouse.warehouse.ranges import DIGEST, RANGE, RangedTable
+from tillhouse.warehouse.tallies import KEYS, append_tallied, tally_of
 
 # The values that new dimension rows start with.
 NEW_CATEGORY_DESCRIPTION = "Categoría importada desde staging"
 NEW_PRODUCT_STATE = "ACTIVO"
 
+DIM_CUSTOMER = RangedTable(
+    "dim_customer",
+    schemas.DIM_CUSTOMER,
+    "customer_id",
+    [f"upper({name})" if name in CASELESS_ATTRIBUTES else name for name in CUSTOMER_ATTRIBUTES],
+)
+DIM_PRODUCT = RangedTable("dim_product", schemas.DIM_PRODUCT, "product_id", PRODUCT_ATTRIBUTES)
+
 
 @dataclass(frozen=True)
 class DimensionKeys:
@@ -65,7 +85,8 @@ def load_calendar(run: Run, calendar: Calendar | None = None) -> None:
             return
         if calendar.first_day != stored.first_day or calendar.last_day < stored.last_day:
             raise ValueError(f"Facts are keyed by {stored}; it can only be extended at its end.")
-    run.replace("dim_date", calendar.table(run.spark))
+    run.drop("dim_date")
+    append_tallied(run, "dim_date", calendar.table(run.spark))
     run.state["calendar"] = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
 
 
@@ -73,7 +94,7 @@ def load_statuses(run: Run) -> None:
     """Add to ``dim_order_status`` whichever entries of the fixed catalogue it lacks."""
     if run.state.get("statuses") != statuses.STATUS_KEYS:
         stored = run.read("dim_order_status", schemas.DIM_ORDER_STATUS)
-        run.append("dim_order_status", statuses.catalogue(run.spark).join(stored, "status_key", "left_anti"))
+        append_tallied(run, "dim_order_status", statuses.catalogue(run.spark).join(stored, "status_key", "left_anti"))
         run.state["statuses"] = statuses.STATUS_KEYS
 
 
@@ -91,40 +112,45 @@ def load_categories(run: Run, staged_products: DataFrame) -> DataFrame:
     """Append to ``dim_category`` the offered categories that it lacks; return the keys of all."""
     stored = run.read("dim_category", schemas.DIM_CATEGORY)
     first_offers = first_per_key(offered_categories(staged_products), ["category"], ARRIVAL)
-    unseen = first_offers.join(stored, "category", "left_anti")
-    added = with_next_keys(unseen, stored, "category_key", ["batch_no", "category"])
-    described = added.withColumn("description", F.lit(NEW_CATEGORY_DESCRIPTION))
-    run.append("dim_category", described.select(*stored.columns))
+    unseen, seen = materialize_measuring(first_offers.join(stored, "category", "left_anti"), count=F.count("*"))
+    added = keyed_additions(run, "dim_category", unseen, seen["count"], ["batch_no", "category"])
+    if seen["count"] or "dim_category" not in run.tables:
+        described = added.withColumn("description", F.lit(NEW_CATEGORY_DESCRIPTION))
+        append_tallied(run, "dim_category", described.select(*stored.columns))
     return all_keys(stored, added.withColumnRenamed("batch_no", "first_batch"), "category", "category_key")
 
 
 def load_customers(run: Run, staged: DataFrame) -> DataFrame:
-    """Write the next ``dim_customer`` (type 1); return the keys of all customers.
+    """Merge staged rows into ``dim_customer`` (type 1); return the keys of all customers.
 
     A customer's last row of each batch overwrites the stored values only if one of them differs, where the
     case of email and phone is no difference. Key, registration day and active flag never change.
     """
-    stored = run.read("dim_customer", schemas.DIM_CUSTOMER)
-    prefilter = IdPrefilter(staged, "customer_id")
-    added = keys_for_unseen(staged, stored, "customer_id", "customer_key", prefilter)
-    sendings = last_per_key(clean_customers(staged), ["customer_id", "batch_no"], ARRIVAL)
-    sendings = sendings.selectExpr("*", "date(loaded_at) AS registered_on", "true AS is_active")
-    compared = [F.upper(name) if name in ("email", "phone") else name for name in CUSTOMER_ATTRIBUTES]
-    states = type1_states(stored, sendings, added, prefilter, "customer_id", CUSTOMER_ATTRIBUTES, compared)
-    _rewrite(run, "dim_customer", states, staged)
-    return all_keys(stored, added, "customer_id", "customer_key")
+    stored = run.read(DIM_CUSTOMER.name, DIM_CUSTOMER.schema)
+    sent = clean_customers(staged).selectExpr("*", "date(loaded_at) AS registered_on", "true AS is_active")
+    added, _ = _merge(run, DIM_CUSTOMER, sent, CUSTOMER_ATTRIBUTES)
+    return all_keys(stored, added.withColumnRenamed("batch_no", "first_batch"), "customer_id", "customer_key")
 
 
 def load_products(run: Run, staged: DataFrame) -> DataFrame:
-    """Write the next ``dim_product`` (type 1); return the states that the products went through."""
-    stored = run.read("dim_product", schemas.DIM_PRODUCT)
-    prefilter = IdPrefilter(staged, "product_id")
-    added = keys_for_unseen(staged, stored, "product_id", "product_key", prefilter)
-    sendings = last_per_key(clean_products(staged), ["product_id", "batch_no"], ARRIVAL)
-    sendings = sendings.withColumn("product_state", F.lit(NEW_PRODUCT_STATE))
-    states = materialize(type1_states(stored, sendings, added, prefilter, "product_id", PRODUCT_ATTRIBUTES))
-    _rewrite(run, "dim_product", states, staged)
-    return states
+    """Merge staged rows into ``dim_product`` (type 1); return each product's key and category from batch to batch."""
+    stored = run.read(DIM_PRODUCT.name, DIM_PRODUCT.schema)
+    sent = clean_products(staged).withColumn("product_state", F.lit(NEW_PRODUCT_STATE))
+    window = along_batches("product_id")
+    return union_all([stored, *_merge(run, DIM_PRODUCT, sent, PRODUCT_ATTRIBUTES)]).select(
+        "product_id",
+        F.first("product_key").over(window).alias("product_key"),
+        "category",
+        F.col("batch_no").alias("from_batch"),
+        F.lead("batch_no").over(window).alias("to_batch"),
+    )
+
+
+def keyed_additions(run: Run, table: str, additions: DataFrame, count: int, order: list[str]) -> DataFrame:
+    """``count`` stored rows with the table's next keys along ``order``."""
+    if not count:
+        return additions.limit(0).withColumn(KEYS[table], F.lit(None).cast("bigint"))
+    return with_next_keys(additions, tally_of(run, table).highest_key, KEYS[table], order)
 
 
 def load_dimensions(run: Run, customers: DataFrame, products: DataFrame) -> DimensionKeys:
@@ -159,7 +185,15 @@ def pending_product_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(run: Run, name: str, states: DataFrame, staged: DataFrame) -> None:
-    """Replace a dimension by its final states, unless it exists and this load has no rows for it."""
-    if name not in run.tables or not staged.isEmpty():
-        run.replace(name, final_states(states))
+def _merge(run: Run, table: RangedTable, sent: DataFrame, attributes: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Apply each key's last row of every batch. Returns the rows that added a key, and those that changed one."""
+    sendings = last_per_key(sent, [table.key, "batch_no"], ARRIVAL)
+    changes, _ = concurrently(
+        run.spark, lambda: table.changes(run, sendings, IdPrefilter(sent, table.key)), lambda: tally_of(run, table.name)
+    )
+    added = keyed_additions(run, table.name, changes.that_are("inserted"), changes.inserted, ["batch_no", table.key])
+    updated, tracked = changes.that_are("updated"), [*attributes, "loaded_at", DIGEST]
+    kept = [name for name in empty_table(run.spark, table.schema).columns if name not in (table.key, *tracked)]
+    merge = partial(overwritten, keys=[RANGE, table.key], kept=kept, tracked=tracked)
+    table.rewrite(run, changes, union_all([added, updated]), merge)
+    return added, updated

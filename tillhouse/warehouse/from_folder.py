@@ -16,7 +16,8 @@ from tillhouse.operators.unions import union_all
 from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.store import Run
 from tillhouse.sources.tables import empty_table, read_table, table_path
-from tillhouse.warehouse import deliveries, dimensions, history, orders, sales
+from tillhouse.warehouse import deliveries, history, orders, sales
+from tillhouse.warehouse.tallies import append_tallied
 
 
 def open_warehouse(run: Run, data_dir: str) -> None:
@@ -47,41 +48,39 @@ def take_over_prior_state(run: Run, data_dir: str) -> None:
     valid_to = F.when(F.col("is_current"), moment(history.OPEN_END)).otherwise(F.col("valid_to"))
     versions = prior("prior_customer_history").withColumn("valid_to", valid_to)
     mark = prior("prior_watermarks").where(F.col("entity") == history.HISTORY)
-    run.adopt("waiting_order_lines", table_path(data_dir, "prior_waiting_lines"), schemas.WAITING_ORDER_LINES)
     concurrently(
         run.spark,
         lambda: orders.append_orders(run, shaped(prior("prior_orders"), schemas.FACT_ORDERS)),
-        lambda: run.append("fact_order_lines", lines, sort_by="order_id"),
-        lambda: run.append("fact_billing", with_order_ids("prior_billing", schemas.FACT_BILLING)),
-        lambda: run.append(history.HISTORY, versions, "is_current", "customer_id"),
+        lambda: append_tallied(run, "fact_order_lines", lines, sort_by="order_id"),
+        lambda: append_tallied(run, "fact_billing", with_order_ids("prior_billing", schemas.FACT_BILLING)),
+        lambda: orders.WAITING.shelve(run, prior("prior_waiting_lines").withColumn("lacks", F.lit("order_id"))),
+        lambda: history.VERSIONS.start_with(run, versions),
         lambda: run.append("watermarks", mark.select(F.lit(CUSTOMERS.name).alias("feed"), "mark")),
     )
 
 
+def delivery_kind(feed: Feed, load: str) -> str:
+    """The name under which a store remembers the batches of a feed that one of its loads has taken."""
+    return f"{feed.name} for {load}"
+
+
 def new_staged_rows(run: Run, load: str, data_dir: str, *feeds: Feed) -> list[DataFrame]:
     """Per feed, the staged rows of the batches that ``load`` has not taken into this store before."""
 
     def untaken(feed: Feed) -> DataFrame:
         raw = read_table(run.spark, data_dir, feed.name)
-        return staged_rows(deliveries.untaken_rows(run, f"{feed.name} for {load}", raw), feed)
+        return staged_rows(deliveries.untaken_rows(run, delivery_kind(feed, load), raw), feed)
 
     return concurrently(run.spark, *(partial(untaken, feed) for feed in feeds))
 
 
 def load_sales_from(run: Run, data_dir: str) -> DataFrame:
     """Load the dimensions and the sales facts from the new batches in ``data_dir``; return the added facts."""
-    customers, products, order_rows, lines = new_staged_rows(run, "sales", data_dir, *FEEDS)
     open_warehouse(run, data_dir)
-    keys, sent = concurrently(
-        run.spark,
-        lambda: dimensions.load_dimensions(run, customers, products),
-        lambda: orders.SentOrders(order_rows),
-    )
-    return sales.load_sales(run, lines, sent, keys)
+    return sales.load_dimensions_and_sales(run, dict(zip(FEEDS, new_staged_rows(run, "sales", data_dir, *FEEDS))))
 
 
 def load_orders_from(run: Run, data_dir: str) -> None:
     """Load the order and order line facts from the new batches in ``data_dir``."""
     order_rows, lines = new_staged_rows(run, "orders", data_dir, ORDERS, ORDER_LINES)
-    sent = orders.SentOrders(order_rows)
-    orders.load_order_facts(run, sent, orders.keys_for_new_orders(run, sent), lines)
+    orders.load_order_facts(run, orders.OrderChanges(run, orders.SentOrders(order_rows)), lines)

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import concurrently
 from tillhouse.functions.dates import moment, moment_text
 from tillhouse.model import schemas
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS
-from tillhouse.operators.changes import along_batches, timeline
+from tillhouse.operators.changes import Changes
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.keys import with_next_keys
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.quality.cleansing import clean_customer_versions
 from tillhouse.quality.validation import checked_rows, staged_rows
 from tillhouse.sinks.store import Run, Snapshot, TableStore
+from tillhouse.sources.tables import literal_table
 from tillhouse.warehouse import staging, watermarks
+from tillhouse.warehouse.dimensions import keyed_additions
+from tillhouse.warehouse.ranges import RANGE, RangedTable
 
 HISTORY = "dim_customer_history"
 OPEN_END = datetime(9999, 12, 31)
@@ -27,6 +29,8 @@ OPEN_END = datetime(9999, 12, 31)
 # A change in one of these opens a version. The segment is stored with a version but opens none.
 TRACKED = ("first_name", "last_name", "email", "city", "country")
 
+VERSIONS = RangedTable(HISTORY, schemas.DIM_CUSTOMER_HISTORY, "customer_id", TRACKED, "is_current")
+
 _OUTCOMES = ("inserted", "updated", "skipped")
 
 
@@ -35,22 +39,28 @@ def load_history(run: Run, staged_customers: DataFrame) -> DataFrame:
 
     Each batch offers its last row per customer among those past the mark as the batches before left it.
     History, mark and the counts in ``history_audit`` belong to one run, so a rerun adds no version twice.
-    Closed versions lie in a partition of their own and are never rewritten. Returns the new audit rows.
+    Only the ranges of customers with a new version are rewritten, and closed versions never. Returns the audit rows.
     """
-    recent = watermarks.rows_after(staged_customers, watermarks.stored_mark(run, CUSTOMERS.name))
-    marks = materialize(watermarks.marks_per_batch(run, recent.withColumn("feed", F.lit(CUSTOMERS.name))))
-    seen = lookup(recent, broadcast_if_small(marks), ["batch_no"], "left_semi", where="loaded_at > mark_before")
-    candidates = last_per_key(clean_customer_versions(seen), ["customer_id", "batch_no"], ARRIVAL)
-
-    stored = run.read(HISTORY, schemas.DIM_CUSTOMER_HISTORY)
-    sendings = candidates.withColumnRenamed("loaded_at", "valid_from").drop("load_id")
-    current, prefilter = stored.where("is_current"), IdPrefilter(recent, "customer_id")
-    events = materialize(timeline(prefilter.near(current), sendings, "customer_id", TRACKED))
+    mark = watermarks.stored_mark(run, CUSTOMERS.name)
+    recent = watermarks.rows_after(staged_customers, mark)
+    marks = watermarks.moving_marks(recent, mark)
+
+    def of_batch(side: int) -> Column:
+        cases = (F.when(F.col("batch_no") == batch_no, moment(pair[side])) for batch_no, pair in marks.items())
+        return F.coalesce(*cases, moment(mark))
+
+    seen = clean_customer_versions(recent.where(F.col("loaded_at") > of_batch(0)))
+    sendings = last_per_key(seen, ["customer_id", "batch_no"], ARRIVAL).withColumnRenamed("loaded_at", "valid_from")
+    changes = VERSIONS.changes(run, sendings.drop("load_id"), IdPrefilter(recent, "customer_id"), audited=True)
+
+    counts = (F.expr(f"count_if(outcome = '{name}') AS {name}") for name in _OUTCOMES)
+    context = {"feed": F.lit(CUSTOMERS.name), "mark_before": of_batch(0), "mark_after": of_batch(1)}
+    reached = [(CUSTOMERS.name, after) for _, after in marks.values()]
     audit, _, _ = concurrently(
         run.spark,
-        lambda: run.append("history_audit", _outcomes_per_batch(events).join(marks, "batch_no")),
-        lambda: _write_versions(run, stored, events, prefilter.far(current)),
-        lambda: watermarks.store_marks(run, marks),
+        lambda: run.append("history_audit", changes.sendings.groupBy("batch_no").agg(*counts).withColumns(context)),
+        lambda: _write_versions(run, changes),
+        lambda: watermarks.store_marks(run, literal_table(run.spark, "feed string, mark_after timestamp_ntz", reached)),
     )
     return audit
 
@@ -76,30 +86,25 @@ def update_history(store: TableStore, staged: Snapshot) -> None:
             load_history(run, staging.staged_batches(staged, CUSTOMERS, batches))
 
 
-def _write_versions(run: Run, stored: DataFrame, events: DataFrame, untouched: DataFrame) -> None:
-    """Open a version per change and close the one before; ``untouched`` current versions are carried over."""
-    opening = ["batch_no", "customer_id"]
-    opened = events.where("outcome IN ('inserted', 'updated')").select(*opening)
-    keys = with_next_keys(opened, stored, "version_key", opening).withColumnRenamed("version_key", "new_key")
+def _write_versions(run: Run, changes: Changes) -> None:
+    """Open a version per change, and close the one before."""
+    opening, count = changes.that_are("inserted", "updated"), changes.inserted + changes.updated
+    VERSIONS.rewrite(run, changes, keyed_additions(run, HISTORY, opening, count, ["batch_no", "customer_id"]), _chained)
 
-    window = along_batches("customer_id")
+
+def _chained(versions: DataFrame) -> DataFrame:
+    """Number the opened versions on from the stored ones, and end each where the next begins."""
+    window = Window.partitionBy(RANGE, "customer_id").orderBy(F.asc_nulls_first("batch_no"), "version_no")
     next_start = F.lead("valid_from").over(window)
-    versions = events.where("outcome <> 'skipped'").join(keys, opening, "left")
-    versions = versions.withColumns(
+    return versions.withColumns(
         {
-            "version_key": F.coalesce("version_key", "new_key"),
+            "_is_new": F.isnotnull("batch_no"),
+            "_is_changed": F.col("is_current") & next_start.isNotNull(),
             "version_no": F.coalesce(F.first("version_no").over(window), F.lit(1)) + F.row_number().over(window) - 1,
-            "valid_to": F.coalesce(next_start, moment(OPEN_END)),
+            "valid_to": F.coalesce(F.when(~F.col("is_current"), F.col("valid_to")), next_start, moment(OPEN_END)),
             "is_current": next_start.isNull(),
         }
     )
-    run.drop_partitions(HISTORY, [True])
-    run.append(HISTORY, versions.select(*stored.columns).unionByName(untouched), "is_current", "customer_id")
-
-
-def _outcomes_per_batch(events: DataFrame) -> DataFrame:
-    counts = (F.expr(f"count_if(outcome = '{name}') AS {name}") for name in _OUTCOMES)
-    return events.where("outcome <> 'stored'").groupBy("batch_no").agg(*counts)
 
 
 def with_text_periods(versions: DataFrame) -> DataFrame:

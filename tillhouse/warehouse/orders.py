@@ -8,19 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import materialize
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import MONEY_SUM, price_per_unit
 from tillhouse.model import schemas
 from tillhouse.model.feeds import ARRIVAL
 from tillhouse.model.statuses import status_key
-from tillhouse.operators.changes import along_batches, final_states, type1_states
+from tillhouse.operators.changes import Changes, along_batches, overwritten, timeline
 from tillhouse.operators.joins import flag_resends, lookup
-from tillhouse.operators.keys import all_keys, first_unseen, highest_key, with_next_keys
+from tillhouse.operators.keys import all_keys
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.unions import union_all
-from tillhouse.sinks.store import Run, Snapshot
+from tillhouse.sinks.store import Run
+from tillhouse.sources.tables import empty_table
+from tillhouse.warehouse.backlog import Backlog
+from tillhouse.warehouse.dimensions import keyed_additions
+from tillhouse.warehouse.tallies import append_tallied, tallied, tally_of
 
 # Lines have no number. Two are the same line if they agree in all of these.
 LINE_IDENTITY = ("order_id", "product_id", "quantity", "line_total")
@@ -28,6 +32,8 @@ LINE_IDENTITY = ("order_id", "product_id", "quantity", "line_total")
 # Orders are stored in ranges of so many keys. Keys follow batch and id, so a range holds orders of similar age and id.
 KEYS_PER_RANGE = 2**21
 
+WAITING = Backlog("waiting_order_lines", schemas.WAITING_ORDER_LINES, ["order_id"])
+
 
 def order_sendings(staged: DataFrame) -> DataFrame:
     """One row per order and batch: its *header*, the last row whose date reads, else one with a null date."""
@@ -50,6 +56,24 @@ class SentOrders:
         self.prefilter = IdPrefilter(self.sendings, "order_id")
 
 
+class OrderChanges:
+    """What a load's headers do to ``fact_orders``.
+
+    ``new`` has the first header of each unseen order, with its ``order_key`` and ``first_batch``. The headers in
+    ``updates`` change a status, and ``ranges`` are the ranges of keys in which they do so to a stored order.
+    """
+
+    def __init__(self, run: Run, sent: SentOrders):
+        stored = run.read("fact_orders", schemas.FACT_ORDERS).select("order_id", "order_key", "status_key")
+        headers = headers_of(sent.sendings).drop("status")
+        events = timeline(sent.prefilter.narrow(stored), headers, "order_id", ["status_key"])
+        keyed = events.withColumn("order_key", F.first("order_key").over(along_batches("order_id")))
+        changes = Changes.among(keyed, _key_range())
+        unseen = changes.that_are("inserted").withColumn("first_batch", F.col("batch_no"))
+        self.new = keyed_additions(run, "fact_orders", unseen, changes.inserted, ["batch_no", "order_id"])
+        self.updates, self.ranges = changes.that_are("updated"), changes.places
+
+
 def status_changes(headers: DataFrame) -> DataFrame:
     """The headers whose status differs from that of their order's header before."""
     return headers.select(
@@ -70,24 +94,35 @@ def without_resends(staged_lines: DataFrame, held: DataFrame) -> DataFrame:
 def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -> DataFrame:
     """Append to ``fact_order_lines`` the new and the waiting lines whose order is known; return them.
 
-    The others go to ``waiting_order_lines``, which the purge of staging leaves alone.
+    The others go to ``waiting_order_lines``, which the purge of staging leaves alone. Of those that wait there already,
+    only the shelves with a line of one of ``new_orders`` are written anew.
     """
-    orders = run.read("fact_orders", schemas.FACT_ORDERS)
-    loaded = run.read("fact_order_lines", schemas.FACT_ORDER_LINES)
-    waiting = run.read("waiting_order_lines", schemas.WAITING_ORDER_LINES)
-    orders, loaded = map(IdPrefilter(staged_lines, "order_id").near, (orders, loaded))
+    loaded, waiting = run.read("fact_order_lines", schemas.FACT_ORDER_LINES), run.read(WAITING.name, WAITING.schema)
+    prefilter = IdPrefilter(staged_lines, "order_id")
+    orders = prefilter.narrow(run.read("fact_orders", schemas.FACT_ORDERS).select("order_id", "order_key"))
+    lines = without_resends(staged_lines, prefilter.narrow(union_all([loaded, waiting]).select(*LINE_IDENTITY)))
+    # A table without figures has to be counted before shelves are taken out of it.
+    tally_of(run, WAITING.name)
+    if (due := WAITING.take(run, {"order_id": new_orders})) is not None:
+        lines = union_all([lines, due])
 
-    lines = union_all([without_resends(staged_lines, union_all([loaded, waiting])), waiting])
     attached = lookup(lines, all_keys(orders, new_orders, "order_id", "order_key"), ["order_id"]).withColumns(
-        {"unit_price": price_per_unit("line_total", "quantity"), "loaded_batch": F.greatest("batch_no", "first_batch")}
-    )
-    run.drop("waiting_order_lines")
-    added, _ = run.append_split(
-        attached.withColumn("line_key", F.lit(None).cast("bigint")).select(*loaded.columns),
-        F.expr("if(order_key IS NULL, 'waiting_order_lines', 'fact_order_lines')"),
-        {"fact_order_lines": loaded.columns, "waiting_order_lines": waiting.columns},
-        sort_by="order_id",
+        {
+            "unit_price": price_per_unit("line_total", "quantity"),
+            "loaded_batch": F.greatest("batch_no", "first_batch"),
+            "line_key": F.lit(None).cast("bigint"),
+            "lacks": F.when(F.isnull("order_key"), "order_id"),
+        }
     )
+    weights = {"fact_order_lines": "int(lacks IS NULL)", WAITING.name: "int(lacks IS NOT NULL) - int(batch_no IS NULL)"}
+    with tallied(run, attached, weights) as observed:
+        added, unattached = run.append_split(
+            observed.select(*loaded.columns, "lacks"),
+            F.expr(f"if(lacks IS NULL, 'fact_order_lines', '{WAITING.inbox}')"),
+            {"fact_order_lines": loaded.columns, WAITING.inbox: [*waiting.columns, "lacks"]},
+            sort_by="order_id",
+        )
+    WAITING.shelve(run, unattached)
     return added
 
 
@@ -99,44 +134,45 @@ def with_opening_totals(new_orders: DataFrame, added_lines: DataFrame) -> DataFr
     return joined.withColumn("order_total", F.coalesce("order_total", F.lit(0)).cast(MONEY_SUM))
 
 
-def load_orders(run: Run, sent: SentOrders, new_orders: DataFrame) -> None:
-    """Add ``new_orders`` to ``fact_orders`` and update changed statuses; all else stays as first loaded.
+def load_orders(run: Run, changes: OrderChanges, added_lines: DataFrame) -> None:
+    """Add the new orders to ``fact_orders`` and update changed statuses; all else stays as first loaded.
 
     Only the ranges of keys in which a status changes are rewritten.
     """
-    stored, headers = run.read("fact_orders", schemas.FACT_ORDERS), headers_of(sent.sendings)
-    rewritten = stored.limit(0)
-    if run.folders("fact_orders"):
-        statuses, differs = headers.selectExpr("order_id", "status_key AS sent_key"), "status_key <> sent_key"
-        changing = lookup(sent.prefilter.near(stored), statuses, ["order_id"], "left_semi", where=differs)
-        touched = [number for (number,) in changing.select(_key_range()).distinct().collect()]
-        rewritten = run.read_folders("fact_orders", run.folders("fact_orders", touched))
-        run.drop_partitions("fact_orders", touched)
-
-    states = type1_states(rewritten, headers, new_orders, sent.prefilter, "order_id", ["status_key"])
-    # A header that finds no key belongs to an unchanged order in a range that is left as it is.
-    append_orders(run, final_states(states).where("order_key IS NOT NULL"))
-
-
-def append_orders(run: Run, orders: DataFrame) -> None:
-    """Add rows to ``fact_orders``, gathered by range of keys and in order of their id."""
+    rows = [with_opening_totals(changes.new, added_lines), changes.updates]
+    if changes.ranges:
+        # A table without figures has to be counted before ranges are taken out of it.
+        tally_of(run, "fact_orders")
+        rows.append(run.read_folders("fact_orders", run.folders("fact_orders", changes.ranges)))
+        run.drop_partitions("fact_orders", changes.ranges)
+    kept = ["order_key", "customer_id", "order_date", "order_total", "first_batch"]
+    merged = overwritten(union_all(rows), ["order_id"], kept, ["status_key", "loaded_at"])
+    append_orders(run, merged, is_new="_is_new", is_update="_is_changed")
+
+
+def append_orders(run: Run, orders: DataFrame, is_new: str = "true", is_update: str = "false") -> None:
+    """Write rows to ``fact_orders``, gathered by range of keys and in order of their id."""
     ranged = orders.withColumn("_key_range", _key_range()).hint("rebalance", "_key_range")
-    run.append("fact_orders", ranged, "_key_range", sort_by="order_id")
+    columns = [*empty_table(run.spark, schemas.FACT_ORDERS).columns, "_key_range"]
+    with tallied(run, ranged, {"fact_orders": f"int({is_new})"}, is_update) as observed:
+        run.append("fact_orders", observed.select(*columns), "_key_range", sort_by="order_id")
 
 
 def load_billing(run: Run) -> None:
     """Append one row to ``fact_billing`` for each order that has none, whatever its status.
 
     Order keys only grow and every order is billed. So after the first time, when the bills are looked at, the unbilled
-    orders are those above the key that was noted last.
+    orders are those above the key that was noted last, and no earlier range of orders is opened.
     """
-    orders, progress = run.read("fact_orders"), run.state.get("billing")
+    up_to, progress = tally_of(run, "fact_orders").highest_key, run.state.get("billing")
     if progress:
+        newest = range(progress["up_to"] // KEYS_PER_RANGE, up_to // KEYS_PER_RANGE + 1)
+        orders = run.read_folders("fact_orders", run.folders("fact_orders", newest))
         unbilled, key_offset = orders.where(F.col("order_key") > progress["up_to"]), progress["key_offset"]
     else:
         billed = run.read("fact_billing", schemas.FACT_BILLING)
-        unbilled = orders.join(billed, "order_key", "left_anti")
-        key_offset = max(highest_key(billed, "billing_key"), 0) if "fact_billing" in run.tables else 0
+        unbilled = run.read("fact_orders").join(billed, "order_key", "left_anti")
+        key_offset = max(tally_of(run, "fact_billing").highest_key, 0)
     bills = unbilled.selectExpr(
         f"order_key + {key_offset} AS billing_key",
         "order_key",
@@ -144,32 +180,14 @@ def load_billing(run: Run) -> None:
         "order_total AS billed_total",
         "first_batch AS billed_batch",
     )
-    _, up_to = concurrently(
-        run.spark, lambda: run.append("fact_billing", bills), lambda: highest_key(_newest_orders(run), "order_key")
-    )
+    append_tallied(run, "fact_billing", bills)
     run.state["billing"] = {"up_to": up_to, "key_offset": key_offset}
 
 
-def keys_for_new_orders(run: Run, sent: SentOrders) -> DataFrame:
-    """``order_key`` and ``first_batch`` for each order that gets its first header in this load."""
-    nearby = sent.prefilter.near(run.read("fact_orders", schemas.FACT_ORDERS))
-    unseen = first_unseen(headers_of(sent.sendings), nearby, "order_id")
-    return with_next_keys(unseen, _newest_orders(run), "order_key", ["first_batch", "order_id"])
-
-
-def load_order_facts(run: Run, sent: SentOrders, new_orders: DataFrame, staged_lines: DataFrame) -> None:
+def load_order_facts(run: Run, changes: OrderChanges, staged_lines: DataFrame) -> None:
     """Load the order lines, and then the orders with the totals of those lines."""
-    added_lines = load_order_lines(run, staged_lines, new_orders)
-    load_orders(run, sent, with_opening_totals(new_orders, added_lines))
+    load_orders(run, changes, load_order_lines(run, staged_lines, changes.new))
 
 
 def _key_range() -> Column:
     return F.expr(f"order_key DIV {KEYS_PER_RANGE}")
-
-
-def _newest_orders(snapshot: Snapshot) -> DataFrame:
-    """The range of ``fact_orders`` that holds the highest key."""
-    ranges = sorted(map(int, snapshot.partitions("fact_orders")))
-    if not ranges:
-        return snapshot.read("fact_orders", schemas.FACT_ORDERS)
-    return snapshot.read_folders("fact_orders", snapshot.folders("fact_orders", ranges[-1:]))

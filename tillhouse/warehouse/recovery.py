@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.execution import concurrently, materialize
 from tillhouse.model import schemas
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.sinks.store import Run, Snapshot
@@ -15,36 +15,44 @@ from tillhouse.warehouse.dimensions import current_keys, stored_calendar
 from tillhouse.warehouse.orders import headers_of, order_sendings
 
 RECOVERIES = "sales_recoveries"
-_RECOVERIES = "load_id bigint, reason string"
+_RECOVERIES = "batch_no int, load_id bigint, reason string"
 
 
 def recover_sales(run: Run, staged_orders: DataFrame) -> None:
-    """Try every line in ``sales_rejects`` again, with its order's latest header and the dimensions as they are now.
+    """Try the lines in ``sales_rejects`` again, with their order's latest header and the dimensions as they are now.
 
     A line that passes moves to ``fact_sales``, unless its order and product are there already or pass in an earlier
     batch too. ``sales_recoveries`` keeps the reason that it had. The other lines stay, with their first reason.
+
+    Only shelves are opened on which a line waits for an order or a product that is fit for a sale by now. Their other
+    lines are filed under what they lack today, so a recovery that finds nothing new reads no line and writes nothing.
     """
-    rejects = run.read("sales_rejects", schemas.SALES_REJECTS)
-    hopeful = rejects.where("reason <> 'already_loaded'")
-    prefilter = IdPrefilter(hopeful, "order_id")
-    headers = last_per_key(headers_of(order_sendings(prefilter.near(staged_orders))), ["order_id"], ["batch_no"])
-    lines = hopeful.drop("reason").withColumnRenamed("line_total", "total_price")
-    matched = sales.match_lines(lines, headers, current_keys(run), stored_calendar(run), same_batch=False)
-
-    nearby_facts = prefilter.near(run.read("fact_sales", schemas.FACT_SALES))
-    passing = materialize(matched.where("reason IS NULL"))
-    recovered = materialize(sales.reject_resends(passing, nearby_facts).where("reason IS NULL"))
-    if recovered.isEmpty():
+    keys, calendar = current_keys(run), stored_calendar(run)
+    awaited = IdPrefilter(sales.REJECTS.index(run), "order_id")
+    headers = sales.keyed_headers(_latest_headers(awaited.narrow(staged_orders)), keys, calendar)
+    parents = {
+        "order_id": headers.where("date_key IS NOT NULL AND customer_key IS NOT NULL"),
+        "product_id": lookup(keys.product_states, broadcast_if_small(keys.categories), ["category"], "left_semi"),
+    }
+    if (due := sales.REJECTS.take(run, parents)) is None:
         return
+
+    prefilter = IdPrefilter(due, "order_id")
+    lines = due.withColumnsRenamed({"reason": "first_reason", "line_total": "total_price"})
+    headers = _latest_headers(prefilter.narrow(staged_orders))
+    matched = materialize(sales.match_lines(lines, headers, keys, calendar, same_batch=False, carried=["first_reason"]))
+    assessed = materialize(sales.reject_resends(matched, sales.sold_near(run, prefilter)))
+    recovered = assessed.where("reason IS NULL").selectExpr("batch_no", "load_id", "first_reason AS reason")
     concurrently(
-        run.spark,
-        lambda: run.append(RECOVERIES, hopeful.join(recovered, "load_id", "left_semi").select("load_id", "reason")),
-        lambda: run.replace("sales_rejects", rejects.join(recovered, "load_id", "left_anti"), "sale_year"),
+        run.spark, lambda: run.append(RECOVERIES, recovered), lambda: sales.append_sales(run, assessed, "first_reason")
     )
-    sales.append_sales(run, recovered)
 
 
 def recovered_sales(warehouse: Snapshot) -> DataFrame:
     """The facts that were won back so far, each with the ``reason`` for which it had been turned away."""
     loaded = warehouse.read("fact_sales", schemas.FACT_SALES).where("load_id IS NOT NULL")
-    return lookup(loaded, warehouse.read(RECOVERIES, _RECOVERIES), ["load_id"], "inner")
+    return lookup(loaded, warehouse.read(RECOVERIES, _RECOVERIES), ["batch_no", "load_id"], "inner")
+
+
+def _latest_headers(staged_orders: DataFrame) -> DataFrame:
+    return last_per_key(headers_of(order_sendings(staged_orders)), ["order_id"], ["batch_no"])

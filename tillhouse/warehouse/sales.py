@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,18 @@ from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.numbers import LINE_TOTAL, price_per_unit
 from tillhouse.model import schemas
 from tillhouse.model.calendar import Calendar
+from tillhouse.model.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed
 from tillhouse.operators.joins import broadcast_if_small, flag_resends, lookup
-from tillhouse.operators.keys import highest_key
+from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.rules import first_broken_rule
 from tillhouse.sinks.store import Run, Snapshot
 from tillhouse.sources.tables import empty_table
-from tillhouse.warehouse.dimensions import DimensionKeys, stored_calendar
+from tillhouse.warehouse.backlog import Backlog
+from tillhouse.warehouse.dimensions import DimensionKeys, load_dimensions, stored_calendar
 from tillhouse.warehouse.orders import SentOrders
+from tillhouse.warehouse.tallies import tallied, tally_of
 
+REJECTS = Backlog("sales_rejects", schemas.SALES_REJECTS, ["order_id", "product_id"])
 REJECT_COLUMNS = ("load_id", "batch_no", "order_id", "product_id", "line_total", "reason")
 
 _KNOWN_BY_THEN = "first_batch IS NULL OR first_batch <= batch_no"
@@ -31,20 +37,35 @@ _LINE_RULES = {
     "no_product": "product_key IS NOT NULL",
     "no_category": f"category_key IS NOT NULL AND ({_KNOWN_BY_THEN})",
 }
+# A rejected line waits for its order to get a header that is fit for a sale, or for its product to become so.
+_LACKS = """
+    CASE WHEN reason IN ('no_product', 'no_category') THEN 'product_id'
+         WHEN reason <> 'already_loaded' THEN 'order_id' END"""
+
+
+def keyed_headers(sendings: DataFrame, keys: DimensionKeys, calendar: Calendar) -> DataFrame:
+    """Each sending of an order with its ``date_key`` and ``customer_key``, null where there is none."""
+    dated = sendings.select("order_id", "batch_no", "customer_id", "order_date", "status")
+    dated = dated.withColumn("date_key", calendar.key_of(F.col("order_date")))
+    customers = IdPrefilter(sendings, "customer_id").narrow(keys.customers)
+    return lookup(dated, customers, ["customer_id"], where=_KNOWN_BY_THEN).drop("first_batch")
 
 
 def match_lines(
-    lines: DataFrame, sendings: DataFrame, keys: DimensionKeys, calendar: Calendar, same_batch: bool = True
+    lines: DataFrame,
+    sendings: DataFrame,
+    keys: DimensionKeys,
+    calendar: Calendar,
+    same_batch: bool = True,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Every staged line with its header and dimension keys, or with the ``reason`` why it lacks one.
 
     Customers are looked up per header and categories per product, so the lines take only two joins. Unless headers
-    must be of the ``same_batch``, ``sendings`` has one row per order.
+    must be of the ``same_batch``, ``sendings`` has one row per order. ``carried`` names further columns to keep.
     """
-    dated = sendings.select("order_id", "batch_no", "customer_id", "order_date", "status")
-    dated = dated.withColumn("date_key", calendar.key_of(F.col("order_date")))
-    headers = lookup(dated, keys.customers, ["customer_id"], where=_KNOWN_BY_THEN).drop("first_batch")
-    states = keys.product_states.select("product_id", "product_key", "category", "from_batch", "to_batch")
+    headers = keyed_headers(sendings, keys, calendar)
+    states = IdPrefilter(lines, "product_id").narrow(keys.product_states)
     products = lookup(states, broadcast_if_small(keys.categories), ["category"])
 
     if same_batch:
@@ -53,7 +74,7 @@ def match_lines(
         with_header = lookup(lines, headers.drop("batch_no"), ["order_id"])
     return lookup(with_header, products, ["product_id"], where=_STATE_AT_THE_TIME).select(
         *("load_id", "batch_no", "loaded_at", "order_id", "product_id", "quantity", "status"),
-        *("customer_key", "product_key", "category_key", "date_key"),
+        *("customer_key", "product_key", "category_key", "date_key", *carried),
         F.year("order_date").alias("sale_year"),
         F.coalesce("unit_price", price_per_unit("total_price", "quantity")).cast(LINE_TOTAL).alias("unit_price"),
         F.col("total_price").alias("line_total"),
@@ -71,43 +92,54 @@ def reject_resends(matched: DataFrame, facts: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).drop("is_resend")
 
 
+def sold_near(snapshot: Snapshot, orders: IdPrefilter) -> DataFrame:
+    """The order and product of at least those facts that belong to the given orders."""
+    return orders.narrow(snapshot.read("fact_sales", schemas.FACT_SALES).select("order_id", "product_key"))
+
+
 def load_sales(run: Run, lines: DataFrame, sent: SentOrders, keys: DimensionKeys) -> DataFrame:
     """Append each staged line to either ``fact_sales`` or ``sales_rejects``; return the added facts."""
     matched, nearby_facts, _ = concurrently(
         run.spark,
         lambda: materialize(match_lines(lines, sent.sendings, keys, stored_calendar(run))),
-        lambda: sent.prefilter.near(run.read("fact_sales", schemas.FACT_SALES)),
-        lambda: _highest_sale_key(run),
+        lambda: sold_near(run, sent.prefilter),
+        lambda: tally_of(run, "fact_sales"),
     )
     return append_sales(run, reject_resends(matched, nearby_facts))
 
 
-def append_sales(run: Run, assessed: DataFrame) -> DataFrame:
-    """Append matched lines to ``fact_sales``, or to ``sales_rejects`` if they have a reason; return the added facts."""
-    highest = _highest_sale_key(run)
+def load_dimensions_and_sales(run: Run, staged: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Load all that the reports read from the staged rows of the four feeds; return the added facts."""
+    keys, sent = concurrently(
+        run.spark, lambda: load_dimensions(run, staged[CUSTOMERS], staged[PRODUCTS]), lambda: SentOrders(staged[ORDERS])
+    )
+    return load_sales(run, staged[ORDER_LINES], sent, keys)
+
+
+def append_sales(run: Run, assessed: DataFrame, kept_reason: str = "reason") -> DataFrame:
+    """Append matched lines to ``fact_sales``, or to ``sales_rejects`` if they have a reason; return the added facts.
+
+    A reject is filed under what its ``reason`` says it lacks, and stored with the one in the column ``kept_reason``.
+    """
     # Nothing refers to a sale key, so it only has to be unique. It is drawn in the writing task, whose
     # output counts once however often the task runs; consecutive keys would cost a sort of all new facts.
     keyed = assessed.withColumns(
         {
-            "sale_key": F.monotonically_increasing_id() + (highest + 1),
+            "sale_key": F.monotonically_increasing_id() + (tally_of(run, "fact_sales").highest_key + 1),
             "sale_year": F.expr("if(reason IS NULL, sale_year, year(loaded_at))"),
+            "lacks": F.expr(_LACKS),
+            "reason": F.expr(f"if(reason IS NULL, NULL, {kept_reason})"),
         }
     )
-    table = F.expr("if(reason IS NULL, 'fact_sales', 'sales_rejects')")
-    tables = {"fact_sales": schemas.FACT_SALES, "sales_rejects": schemas.SALES_REJECTS}
+    table = F.expr(f"if(reason IS NULL, 'fact_sales', '{REJECTS.inbox}')")
+    tables = {"fact_sales": schemas.FACT_SALES, REJECTS.inbox: f"{REJECTS.schema}, lacks string"}
     columns = {name: empty_table(run.spark, schema).columns for name, schema in tables.items()}
-    added, _ = run.append_split(keyed, table, columns, "sale_year", sort_by="order_id")
-    run.state["highest_sale_key"] = max(highest, highest_key(added, "sale_key"))
+    with tallied(run, keyed, {"fact_sales": "int(reason IS NULL)"}) as observed:
+        added, rejected = run.append_split(observed, table, columns, "sale_year", sort_by="order_id")
+    REJECTS.shelve(run, rejected)
     return added
 
 
-def _highest_sale_key(run: Run) -> int:
-    """Only the first load looks at the stored facts for it."""
-    if "highest_sale_key" not in run.state:
-        run.state["highest_sale_key"] = highest_key(run.read("fact_sales", schemas.FACT_SALES), "sale_key")
-    return run.state["highest_sale_key"]
-
-
 def with_dimension_values(facts: DataFrame, warehouse: Snapshot) -> DataFrame:
     """Sales facts with the ids and names behind their keys, as the dimensions stand now."""
     customers = warehouse.read("dim_customer").select("customer_key", "customer_id", "full_name", "country")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently
 from tillhouse.functions.dates import moment
-from tillhouse.model.feeds import ARRIVAL, FEEDS, Feed, fits
+from tillhouse.model.feeds import FEEDS, Feed, fits
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rules import broken_rules
 from tillhouse.operators.unions import union_all, union_tagged
@@ -59,13 +59,17 @@ def next_batch(snapshot: Snapshot, retried: int | None = None) -> int:
     return max(used, default=0) + 1 if retried is None else retried
 
 
-def stage_feed(run: Run, feed: Feed, raw: DataFrame, source: str = "CSV") -> list[int]:
+def stage_feed(
+    run: Run, feed: Feed, raw: DataFrame, source: str = "CSV", offers: deliveries.Offers | None = None
+) -> list[int]:
     """Append a feed's new batches to staging, and their invalid and over-long rows to quarantine.
 
     Nothing is shuffled, cleansed or deduplicated. Batches that were delivered before are passed over, so a retry stages
     nothing twice; if one of them has gained rows, ``BatchConflict`` is raised. Returns the numbers of the new ones.
+    A caller that has the ``offers`` of these rows at hand spares a pass over them.
     """
-    offered, known = deliveries.feed_fingerprints(raw), delivered_batches(run, [feed.name])
+    offered = offers.fingerprints[feed] if offers else deliveries.feed_fingerprints(raw)
+    known = delivered_batches(run, [feed.name])
     if changed := deliveries.changed_batches(run, feed.name, offered):
         _refuse_gained_rows(run, feed, raw, changed)
     new = sorted(offered.keys() - known)
@@ -92,9 +96,11 @@ def stage_arrivals(run: Run, feed: Feed, raw: DataFrame, source: str = "CSV") ->
     mark_pending(run, feed.name, arrived)
 
 
-def stage_feeds(run: Run, raw: Mapping[Feed, DataFrame], source: str = "CSV") -> dict[Feed, list[int]]:
+def stage_feeds(
+    run: Run, raw: Mapping[Feed, DataFrame], source: str = "CSV", offers: deliveries.Offers | None = None
+) -> dict[Feed, list[int]]:
     """``stage_feed`` for several feeds at once."""
-    steps = (partial(stage_feed, run, feed, rows, source) for feed, rows in raw.items())
+    steps = (partial(stage_feed, run, feed, rows, source, offers) for feed, rows in raw.items())
     return dict(zip(raw, concurrently(run.spark, *steps)))
 
 
@@ -122,10 +128,13 @@ def stage_comments(run: Run, checked: DataFrame, batch_no: int) -> None:
     A retry of a batch stages nothing twice; other records under its number raise ``BatchConflict``.
     """
     comments = comments_to_stage(checked)
-    if deliveries.admit(run, COMMENTS, {batch_no: deliveries.fingerprint(comments, comments.columns)}):
+
+    def write() -> None:
         _append(run, COMMENTS, comments.withColumn("batch_no", F.lit(batch_no)))
         mark_pending(run, COMMENTS, [batch_no])
 
+    deliveries.take_once(run, COMMENTS, batch_no, comments, comments.columns, write)
+
 
 def read_staging(snapshot: Snapshot, kind: str) -> DataFrame:
     """A staging table, with each row's state in ``processed``."""
@@ -137,7 +146,8 @@ def staged_batches(snapshot: Snapshot, feed: Feed, batches: Collection[int]) ->
     """The staged rows of some batches; none if the feed has never delivered."""
     if not batches or staging_table(feed.name) not in snapshot.tables:
         return typed_rows(empty_table(snapshot.spark, feed.raw_schema), feed)
-    return snapshot.read(staging_table(feed.name)).where(F.col("batch_no").isin(*batches)).drop("source")
+    name = staging_table(feed.name)
+    return snapshot.read_folders(name, snapshot.folders(name, batches)).drop("source")
 
 
 def valid_batches(snapshot: Snapshot, feed: Feed, batches: Collection[int]) -> DataFrame:
@@ -230,6 +240,12 @@ def purge(run: Run, now: datetime, retention: timedelta = RETENTION) -> dict[str
     return dict(zip(STAGED_KINDS, concurrently(run.spark, *steps)))
 
 
+def purge_batches(run: Run, batches: Collection[int], kinds: Iterable[str]) -> None:
+    """Take those of ``batches`` that are processed out of staging whole, without reading a row."""
+    for kind in kinds:
+        run.drop_partitions(staging_table(kind), set(batches).intersection(_noted(run, kind, "processed")))
+
+
 def staging_contents(snapshot: Snapshot) -> DataFrame:
     """Per staging table, the pending and processed rows that it holds, and the oldest one's load time."""
     totals = (
@@ -260,7 +276,7 @@ def _refuse_gained_rows(snapshot: Snapshot, feed: Feed, raw: DataFrame, batches:
 
 
 def _append_feed(run: Run, feed: Feed, raw: DataFrame, source: str) -> None:
-    _append(run, feed.name, checked_rows(raw.select(*ARRIVAL, *feed.columns), feed).withColumn("source", F.lit(source)))
+    _append(run, feed.name, checked_rows(raw.select(*feed.raw_columns), feed).withColumn("source", F.lit(source)))
 
 
 def _append(run: Run, kind: str, checked: DataFrame) -> None:

@@ -45,7 +45,15 @@ def marks_per_batch(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     )
 
 
+def moving_marks(recent: DataFrame, mark: datetime) -> dict[int, tuple[datetime, datetime]]:
+    """For each batch in the rows of one feed after its ``mark``, in order: the mark before that batch and after it."""
+    marks = {}
+    for batch_no, newest in sorted(recent.groupBy("batch_no").agg(F.max("loaded_at")).collect()):
+        marks[batch_no] = mark, (mark := max(mark, newest))
+    return marks
+
+
 def store_marks(run: Run, marks: DataFrame) -> None:
     """Upsert each feed's last ``mark_after`` into the ``watermarks`` table."""
     both = run.read("watermarks", schemas.WATERMARKS).unionByName(marks.selectExpr("feed", "mark_after AS mark"))
-    run.replace("watermarks", both.groupBy("feed").agg(F.max("mark").alias("mark")))
+    run.replace("watermarks", both.coalesce(1).groupBy("feed").agg(F.max("mark").alias("mark")))
