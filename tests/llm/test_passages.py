@@ -1,10 +1,14 @@
 import random
 import re
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support.comparing import assert_same_rows, rows_of
+from tillhouse.llm import leftovers, queries
+from tillhouse.llm import passages as passage_search
 from tillhouse.llm.chaining import Match, chains
 from tillhouse.llm.passages import Search, remove_repeats, repeated_passages
 
@@ -107,7 +111,8 @@ def test_edited_passages_of_just_two_documents_are_found_as_brute_force_finds_th
     assert all(each.n_words >= 50 and 5 * each.n_equal >= 4 * each.n_words for each in passages)
 
 
-def test_edited_copies_reach_their_source_behind_any_number_of_fragments(spark):
+def test_edited_copies_reach_their_source_behind_any_number_of_fragments(spark, monkeypatch):
+    monkeypatch.setattr(leftovers, "BLOCK_WORDS", 2000)
     # The texts and their corrupted copies are made up for the test.
     chance, texts, expected = random.Random(4), [], {}
     cases = [(70, 1, [34]), (70, 40, [34]), (70, 40, range(6, 64, 7))]
@@ -123,10 +128,61 @@ def test_edited_copies_reach_their_source_behind_any_number_of_fragments(spark):
     assert [(each.n_words, each.n_equal) for each in passages if each.doc_id == 3] == [(70, 69)]
 
 
+def best_alignment_is_a_passage(copy, source):
+    """Brute force for any edits: over all pairs of equal words, the best score of an alignment from each first word."""
+    xs, ys = np.nonzero(np.array(copy)[:, None] == np.array(source))
+    scores = np.full((len(xs), len(copy)), -np.inf)
+    for number, (x, y) in enumerate(zip(xs, ys)):
+        edits = np.maximum(x - xs, y - ys) - 1
+        before = (xs < x) & (ys < y) & (edits <= 8)
+        scores[number] = 1 + (scores[before] - 4 * edits[before, None]).max(axis=0, initial=-np.inf)
+        scores[number, x] = 1
+    return any((score[: max(x - 48, 0)] >= 0).any() for x, score in zip(xs, scores))
+
+
+def test_passages_with_inserted_and_deleted_words_are_found_around_a_common_line(spark, medium_dir):
+    # The passages are cut from invented prose, and their corrupted copies are made up for the test.
+    chance = random.Random(6)
+    pool = " ".join(pq.read_table(f"{medium_dir}/documents.parquet")["text"].drop_null().to_pylist()).lower().split()
+    line = chance.choices(pool, k=20)
+    texts, expected = [[*chance.choices(pool, k=40), *line, *chance.choices(pool, k=40)] for _ in range(300)], set()
+    for number in range(400):
+        source = chance.choices(pool, k=chance.choice([52, 60, 80]))
+        source[10:30] = line if number % 2 else source[10:30]
+        copy = list(source)
+        for place in sorted(chance.sample(range(len(source)), len(source) // chance.choice([5, 6, 8])), reverse=True):
+            copy[place : place + 1] = chance.choice([[], [chance.choice(pool)], [chance.choice(pool), copy[place]]])
+        texts += [source, copy]
+        expected |= {len(texts) - 1} if best_alignment_is_a_passage(copy, source) else set()
+    found = {each.doc_id for each in repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()}
+    print(f"{len(found)} of {len(expected)} found")
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 200
+
+
+def test_the_holders_of_a_short_line_are_never_compared(spark, monkeypatch):
+    def counting(found, *others, aligned=passage_search._aligned):
+        compared.append(found.count())
+        return aligned(found, *others)
+
+    compared = []
+    monkeypatch.setattr(passage_search, "_aligned", counting)
+    monkeypatch.delattr(passage_search, "leftover_passages")
+    texts = [f"{unique(n, 60)} {unique('line', 20)} {unique(-n, 60)}" for n in range(1, 2000)]
+    assert repeated_passages(documents(spark, enumerate(texts))).isEmpty() and compared == [0]
+
+
+def test_the_job_leaves_no_fifty_words_in_two_documents(spark, medium_dir):
+    holders, cleaned = {}, rows_of(queries.passage_dedup(spark, medium_dir), "doc_id", "text", "n_removed_chars")
+    for doc_id, text, _ in cleaned:
+        words = text.lower().split()
+        assert {holders.setdefault(hash(tuple(words[n : n + 50])), doc_id) for n in range(len(words) - 49)} <= {doc_id}
+    assert 0.05 < np.mean([removed > 0 for *_, removed in cleaned]) < 0.4
+
+
 def test_seeds_are_no_longer_than_the_equal_run_that_every_passage_has():
     assert [Search(min_identity=identity).seed_words for identity in (0.7, 0.8, 0.9)] == [3, 4, 8]
     with pytest.raises(ValueError, match="4 equal words"):
-        Search(seed_words=8, window=12)
+        Search(seed_words=5)
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -50,6 +50,16 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64)
     return sums
 
 
+def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each row, ascending, and their offsets. ``values`` are sorted in place."""
+    for own in np.split(values, offsets[1:-1]):
+        own.sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    return values[is_new[:-1]], offsets_of(is_new)[offsets]
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive portions that exceed ``limit`` by one row at most."""
     cuts = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()
@@ -84,6 +94,12 @@ def string_parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings that some spans of UTF-8 bytes hold."""
+    offsets, joined = offsets_of(ends - starts).astype(np.int32), data[ranges(starts, ends - starts)]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(joined))
+
+
 def small_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of whole rows with about ``SLICE_BYTES`` of ``column``, which bounds working memory."""
     for batch in batches:

@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillhouse.llm.seeding import Search
+from tillhouse.llm.words import LocatedWords
+
 
 class Match(NamedTuple):
     """``size`` words that lie from ``x`` in one sequence and from ``y`` in the other."""
@@ -148,3 +151,14 @@ def long_stretches(runs: list[Match], edit_cost: float, max_edit: int, min_words
             first = min(first, found.pop()[0])
         found.append((first, last))
     yield from (runs[first : last + 1] for first, last in found)
+
+
+def passages_along(
+    chain: list[Match], own: LocatedWords, row: int, source: LocatedWords, source_row: int, search: Search
+) -> Iterator[np.ndarray]:
+    """Align two texts along a chain, and give each passage as the numbers of an ``ALIGNMENT`` within those texts."""
+    runs = align(own.hashes(row), source.hashes(source_row), chain)
+    for stretch in long_stretches(runs, search.edit_cost, search.max_edit, search.min_words):
+        first, last = stretch[0], stretch[-1]
+        here, there = own.span(row, first.x, last.x + last.size), source.span(source_row, first.y, last.y + last.size)
+        yield np.array([*here, *there, first.x, last.x + last.size - first.x, sum(run.size for run in stretch)])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import map_slices, offsets_of, ranges, row_numbers, string_parts
+from tillhouse.llm.arrays import map_slices, offsets_of, ranges, row_numbers, string_parts, substrings
 from tillhouse.llm.words import split_words
 
 # The characters that end a piece, across which no phrase reaches, and those that only part words.
@@ -56,7 +56,7 @@ class Chunks:
 
     def phrases(self, firsts: np.ndarray, size: int) -> pa.Array:
         """The text of the ``size`` words from each of ``firsts``."""
-        return _substrings(self._data, self._words.starts[firsts], self._words.ends[firsts + size - 1])
+        return substrings(self._data, self._words.starts[firsts], self._words.ends[firsts + size - 1])
 
 
 def _cut(texts: pa.Array, window: int, period: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -74,9 +74,4 @@ def _cut(texts: pa.Array, window: int, period: int) -> tuple[np.ndarray, pa.Arra
     firsts = np.flatnonzero(begins)
     owns = np.diff(firsts, append=len(rows))
     goes_on = firsts + owns < words.offsets[rows[firsts] + 1]
-    return rows[firsts], _substrings(normal, places[firsts], places[firsts + owns + window * goes_on] - goes_on), owns
-
-
-def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    offsets, joined = offsets_of(ends - starts).astype(np.int32), data[ranges(starts, ends - starts)]
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(joined))
+    return rows[firsts], substrings(normal, places[firsts], places[firsts + owns + window * goes_on] - goes_on), owns

@@ -1,61 +1,53 @@
 """Passages that repeat across documents, word for word or with small edits, and their removal.
 
-Documents are seeded with word k-mers, and each seed is joined to the first document that holds it. A passage that a
-million documents share therefore gives a million pairs of documents, not their square. The seeds of each pair are
-chained, and only the stretches of text around promising chains are fetched and aligned. Seeds that no passage covers
-then meet ever more of their holders, until they are covered or no holder is left; that is quadratic in the holders of
-a line too short to be a passage. What is left of word-for-word repeats is found exactly, by reseeding.
+1. Sparse seeds find the bulk, which are copies and lightly edited ones. Each seed is joined to the first document that
+   holds it, so a passage that a million documents share gives a million pairs of documents, not their square. The seeds
+   of each pair are chained, and only the text around promising chains is fetched and aligned.
+2. What that leaves of word-for-word repeats is found exactly, by reseeding.
+3. All text that is not in a passage by then is narrowed to the stretches that could still hold one, and these are
+   searched with every seed against every earlier holder. That is quadratic only in the holders of a line so long, about
+   thirty words or more, that single words which agree by chance could make a passage of it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize, materialize_only
-from tillhouse.llm.arrays import list_parts, map_slices, mix, offsets_of, row_numbers, row_sums
-from tillhouse.llm.chaining import Match, align, chains, fuse_anchors, long_stretches
+from tillhouse.llm.arrays import list_parts, map_slices, row_numbers
+from tillhouse.llm.chaining import Match, chains, fuse_anchors, passages_along
 from tillhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, with_findings
-from tillhouse.llm.holders import earliest_holders, further_passages, open_anchors, with_earlier_holders
+from tillhouse.llm.leftovers import leftover_passages
+from tillhouse.llm.narrowing import hopeful_stretches
 from tillhouse.llm.reseeding import remaining_repeats, taken_words
 from tillhouse.llm.seeding import ALIGNMENT, PAIR, PASSAGES, SOURCE_KEY, Search, anchors_by_document, shared_seeds
 from tillhouse.llm.spans import merge_spans, splice, total_length
-from tillhouse.llm.words import LocatedWords, Words
+from tillhouse.llm.words import LocatedWords
 from tillhouse.operators.joins import lookup
 
-# Each pass pairs the seeds that are still open with so many times the holders of the pass before.
-_GROWTH = 32
+# A rough figure, which only sizes the sieves.
+_BYTES_PER_WORD = 6
 
 
 def repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
-    """Each passage that an earlier document holds too, with ``start`` and ``end`` in code points on both sides.
+    """Passages that an earlier document holds too, with ``start`` and ``end`` in code points on both sides.
+
+    Any ``min_words`` consecutive words that an earlier document holds word for word lie wholly within them, and the
+    text outside them has no passage, however edited, that two documents share. So an edited passage stays only if the
+    earlier text that it resembles is itself part of a passage, and would go.
 
     Earlier means a smaller id; null ids come first, and ties go by a hash of the text. Rows that repeat both id and
-    text are one document. What repeats only within a document is no passage. Any ``min_words`` consecutive words that
-    an earlier document holds word for word lie wholly within the passages.
+    text are one document. What repeats only within a document is no passage.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
-    seeds = materialize_only(spark, lambda: shared_seeds(texts, search))
-    anchors = materialize(anchors_by_document(seeds))
-    with_first_holders = anchors.select(*DOCUMENT_KEY, F.inline("anchors"), F.lit(True).alias("is_open"))
-    tried = materialize(_chains(with_first_holders, search))
-    passages = materialize_only(spark, lambda: _aligned(tried, _excerpts(texts, tried, search), search))
-
-    count, holders_left = 1, True
-    while holders_left:
-        count, taken = count * _GROWTH, taken_words(passages)
-        waiting = materialize(_spread(open_anchors(anchors, taken, search), *DOCUMENT_KEY))
-        holders = materialize(earliest_holders(seeds, waiting, count))
-        found = _chains(with_earlier_holders(waiting, holders), search)
-        found = materialize(lookup(found, tried.drop("chain_id"), [*PAIR, "chain"], "left_anti"))
-        if not found.isEmpty():
-            aligned = _aligned(found, _excerpts(texts, found, search), search)
-            passages, tried = passages.union(materialize(further_passages(aligned, taken))), tried.union(found)
-        holders_left = not holders.where(F.col("rank") == count).isEmpty()
-    return passages.union(remaining_repeats(texts, seeds, anchors, passages, search))
+    n_words = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    close = materialize_only(spark, lambda: _close_repeats(texts, search, n_words))
+    rest = lookup(texts, taken_words(close), DOCUMENT_KEY)
+    stretches = materialize_only(spark, lambda: hopeful_stretches(rest, search, n_words))
+    return close if stretches.isEmpty() else close.union(leftover_passages(stretches, search))
 
 
 def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -64,7 +56,8 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
     ``spans`` are the removed code points, ``n_passages`` counts the passages behind them and ``source_ids`` tells where
     they came from. ``n_copies`` counts the passages of other documents that were traced to this one, and ``has_repeat``
     says whether there is either. Each input row gives one row, also where its id is null or repeated, and a null text
-    gives an empty one.
+    gives an empty one. A text of any length is read whole, further columns are ignored whatever their names, and an
+    empty table gives no rows.
     """
     passages = materialize_only(documents.sparkSession, lambda: repeated_passages(documents, search))
     as_source = passages.groupBy(*SOURCE_KEY).count().toDF(*DOCUMENT_KEY, "copies")
@@ -85,38 +78,34 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
     )
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are small but make much work over all partitions, which Spark would merge by their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def _close_repeats(texts: DataFrame, search: Search, n_words: int) -> DataFrame:
+    """The passages that sparse seeds and their first holders lead to, and all word-for-word repeats."""
+    seeds = materialize(shared_seeds(texts, search, n_words))
+    anchors = materialize(anchors_by_document(seeds))
+    found = materialize(_chains(anchors.select(*DOCUMENT_KEY, F.inline("anchors")), search))
+    passages = materialize(_aligned(found, _excerpts(texts, found, search), search))
+    return passages.union(remaining_repeats(texts, seeds, anchors, passages, search))
 
 
 def _chains(paired: DataFrame, search: Search) -> DataFrame:
-    """The chains with as many seeds as a passage must have, numbered, with their pair of documents and their matches.
-
-    A seed that recurs stands for all places within its reach. Each chain spans an anchor that ``is_open``.
-    """
-    min_seeds = search.min_seeds
+    """The chains that span as much as those of a word-for-word passage, numbered, with their documents and matches."""
+    min_span = search.windows_per_passage - search.window
 
     def chain(batch: pa.RecordBatch) -> dict:
         values, offsets = list_parts(batch["anchors"])
-        xs, ys, weights = (values.field(name).to_numpy() for name in ("x", "y", "weight"))
-        open_before = offsets_of(values.field("is_open").to_numpy(zero_copy_only=False))
-        rows, found, weight_before = [], [], offsets_of(weights)
+        xs, ys = (values.field(name).to_numpy() for name in ("x", "y"))
+        rows, found = [], []
         for row, some in enumerate(map(slice, offsets, offsets[1:])):
-            matches = fuse_anchors(xs[some], ys[some], search.seed_words, 2 * search.window)
-            for each in chains(matches, search.gap_cost, search.seed_words - 1, search.max_gap):
-                places = [each[0].x, each[-1].x + each[-1].size - search.seed_words + 1]
-                first, end = some.start + xs[some].searchsorted(places)
-                if weight_before[end] - weight_before[first] >= min_seeds and open_before[end] > open_before[first]:
+            matches = fuse_anchors(xs[some], ys[some], search.sparse_words, 2 * search.window)
+            for each in chains(matches, search.gap_cost, search.sparse_words - 1, search.max_gap):
+                if each[-1].x + each[-1].size - search.sparse_words - each[0].x >= min_span:
                     rows.append(row)
                     found.append([tuple(match) for match in each])
         rows, match_type = np.array(rows, np.int64), pa.struct(dict.fromkeys(Match._fields, pa.int32()))
         return {name: batch[name].take(rows) for name in PAIR} | {"chain": pa.array(found, pa.list_(match_type))}
 
-    pairs = _spread(paired, *PAIR).withColumn("weight", F.greatest("reach", F.lit(0)) + 1).groupBy(*PAIR)
-    anchors = F.sort_array(F.collect_list(F.struct("x", "y", "weight", "is_open")))
-    is_promising = (F.sum("weight") >= min_seeds) & F.bool_or("is_open")
-    pairs = pairs.agg(anchors.alias("anchors"), is_promising.alias("is_promising")).where("is_promising")
+    anchors, span = F.sort_array(F.collect_list(F.struct("x", "y"))), F.max("x") - F.min("x")
+    pairs = paired.groupBy(*PAIR).agg(anchors.alias("anchors"), span.alias("span")).where(F.col("span") >= min_span)
     schema = ", ".join([*(f"{name} BIGINT" for name in PAIR), "chain ARRAY<STRUCT<x: INT, y: INT, size: INT>>"])
     return map_slices(pairs, chain, schema, "anchors").withColumn("chain_id", F.monotonically_increasing_id())
 
@@ -148,23 +137,15 @@ def _excerpts(texts: DataFrame, found: DataFrame, search: Search) -> DataFrame:
 
 
 def _aligned(found: DataFrame, excerpts: DataFrame, search: Search) -> DataFrame:
-    size = min(2, search.seed_words)
-    min_shared = search.min_shared(size)
-
     def align_all(batch: pa.RecordBatch) -> dict:
         own, source = LocatedWords(batch["x_excerpt"]), LocatedWords(batch["y_excerpt"])
-        possible = np.flatnonzero(_shared_kmers(own.words, source.words, size) >= min_shared)
         rows, passages = [], []
-        for row, each in zip(possible, batch.drop_columns(["x_excerpt", "y_excerpt"]).take(possible).to_pylist()):
+        for row, each in enumerate(batch.drop_columns(["x_excerpt", "y_excerpt"]).to_pylist()):
             chain = [Match(m["x"] - each["x_first"], m["y"] - each["y_first"], m["size"]) for m in each["chain"]]
-            runs = align(own.hashes(row), source.hashes(row), chain)
-            for stretch in long_stretches(runs, search.edit_cost, search.max_edit, search.min_words):
-                first, last = stretch[0], stretch[-1]
-                here = own.span(row, first.x, last.x + last.size) + each["x_begin"]
-                there = source.span(row, first.y, last.y + last.size) + each["y_begin"]
+            shift = [each[name] for name in ("x_begin", "x_begin", "y_begin", "y_begin", "x_first")] + [0, 0]
+            for passage in passages_along(chain, own, row, source, row, search):
                 rows.append(row)
-                n_words, n_equal = last.x + last.size - first.x, sum(run.size for run in stretch)
-                passages.append([*here, *there, first.x + each["x_first"], n_words, n_equal])
+                passages.append(passage + shift)
         pairs = batch.take(pa.array(rows, pa.int64()))
         numbers = np.array(passages, np.int64).reshape(-1, len(ALIGNMENT))
         return {name: pairs[name] for name in PAIR} | dict(zip(ALIGNMENT, numbers.T))
@@ -172,14 +153,3 @@ def _aligned(found: DataFrame, excerpts: DataFrame, search: Search) -> DataFrame
     fields = (F.first(name).alias(name) for name in ("first", "begin", "excerpt"))
     both_sides = excerpts.groupBy("chain_id").pivot("axis", ["x", "y"]).agg(*fields)
     return map_slices(lookup(found, both_sides, ["chain_id"], "inner"), align_all, PASSAGES, "x_excerpt")
-
-
-def _shared_kmers(own: Words, source: Words, size: int) -> np.ndarray:
-    """How many of each text's k-mers of ``size`` words the source in the same row holds."""
-
-    def by_row(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        kmers, offsets = words.shingles(size)
-        return kmers + mix(row_numbers(offsets).astype(np.uint64)), offsets
-
-    (ours, offsets), (theirs, _) = by_row(own), by_row(source)
-    return row_sums(pc.is_in(ours, pa.array(theirs)).to_numpy(zero_copy_only=False), offsets, np.int64)

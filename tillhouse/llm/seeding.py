@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
-from tillhouse.llm.arrays import as_lists, map_slices, mix, ranges, row_numbers
+from tillhouse.llm.arrays import map_slices, mix, ranges
 from tillhouse.llm.corpus import DOCUMENT_KEY
+from tillhouse.llm.sieve import frequent_hashes
 from tillhouse.llm.words import split_words
 from tillhouse.operators.joins import lookup
 
@@ -26,26 +26,34 @@ PASSAGES = ", ".join(f"{name} BIGINT" for name in (*PAIR, *ALIGNMENT))
 class Search:
     """A passage has ``min_words`` or more, and shares at least ``min_identity`` of them with its source.
 
-    Words lie between white space, and A to Z match in either case. Any ``seed_words + window - 1`` equal words in a
-    row hold a common seed, and every passage must have so many: unless given, ``seed_words`` is the most that allows
-    it. A chain pays ``gap_cost`` per skipped word, and more than ``max_edit`` differing words in a row end a passage.
+    Words lie between white space, and A to Z match in either case. Every passage must have ``seed_words`` equal words
+    in a row: unless given, that is the most which is certain. A chain pays ``gap_cost`` per skipped word, and more than
+    ``max_edit`` differing words in a row end a passage.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int | None = None
-    window: int = 1
     gap_cost: float = 0.05
     max_edit: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.min_words, self.window) < 1 or not 0 < self.min_identity < 1:
-            raise ValueError("Passages and windows cannot be empty, and the identity must lie between 0 and 1.")
+        if self.min_words < 1 or not 0 < self.min_identity < 1:
+            raise ValueError("Passages cannot be empty, and the identity must lie between 0 and 1.")
         certain = min(ceil(equal / runs) for equal, runs in self._worst_passages())
         if self.seed_words is None:
-            object.__setattr__(self, "seed_words", certain - self.window + 1)
-        if not 0 < self.seed_words <= certain - self.window + 1:
-            raise ValueError(f"A window of seeds must fit the {certain} equal words in a row that every passage has.")
+            object.__setattr__(self, "seed_words", certain)
+        if not 0 < self.seed_words <= certain:
+            raise ValueError(f"A seed must fit the {certain} equal words in a row that every passage has.")
+
+    @property
+    def sparse_words(self) -> int:
+        """The size of the k-mers of the first pass, which sows only the smallest in each ``window`` of them."""
+        return max(self.min_words // 6, 1)
+
+    @property
+    def window(self) -> int:
+        return max(self.min_words // 4, 1)
 
     @property
     def edit_cost(self) -> float:
@@ -60,12 +68,21 @@ class Search:
     @property
     def min_seeds(self) -> int:
         """How many seeds a passage has in common with its source at the least."""
-        return ceil(self.min_shared(self.seed_words + self.window - 1) / self.window)
+        return self.min_shared(self.seed_words)
+
+    @property
+    def max_unsplit_words(self) -> int:
+        """A longer passage can be cut into two parts of ``min_words``, at least one of which is a passage too."""
+        return 2 * self.min_words + self.max_edit
 
     @property
     def windows_per_passage(self) -> int:
-        """How many windows of k-mers the shortest passage holds."""
-        return self.min_words - self.seed_words - self.window + 2
+        """How many windows of sparse k-mers the shortest passage holds."""
+        return self.min_words - self.sparse_words - self.window + 2
+
+    def min_equal(self, edits: int) -> int:
+        """How many equal words a passage has at the least, if it has ``edits`` or more."""
+        return ceil(max(self.min_identity * self.min_words, self.edit_cost * edits) - 1e-6)
 
     def min_shared(self, size: int) -> int:
         """How many of a passage's k-mers of ``size`` words its source holds, wherever the edits lie."""
@@ -77,21 +94,28 @@ class Search:
         return [(max(self.min_words - count, ceil(self.edit_cost * count - 1e-6)), count + 1) for count in edits]
 
 
-def shared_seeds(texts: DataFrame, search: Search) -> DataFrame:
-    """Every ``seed`` that occurs more than once, with its document, its place ``x`` there and its ``reach``."""
+def shared_seeds(texts: DataFrame, search: Search, n_words: int) -> DataFrame:
+    """Each sparse ``seed`` that may occur more than once, with its document, its place ``x`` there and its ``reach``.
+
+    Which ones do is found from their hashes alone. The texts, of about ``n_words`` words, are then sown again.
+    """
+
+    def sown(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        kmers, offsets = split_words(batch["text"]).shingles(search.sparse_words)
+        return *minimizers(kmers, offsets, search.window, search.min_words), offsets
+
+    n_seeds = 2 * n_words // (search.window + 1)
+    recurring = frequent_hashes(texts.select("text"), lambda batch: (sown(batch)[1], 1), 2, n_seeds)
 
-    def sow(batch: pa.RecordBatch) -> dict:
-        kmers, offsets = split_words(batch["text"]).shingles(search.seed_words)
-        places, seeds, reach = minimizers(kmers, offsets, search.window, search.min_words)
-        per_text = np.searchsorted(places, offsets)
-        xs = places - offsets[row_numbers(per_text)]
-        sown = {"seed": seeds.view(np.int64), "x": xs.astype(np.int32), "reach": reach.astype(np.int32)}
-        return {name: batch[name] for name in DOCUMENT_KEY} | {name: as_lists(sown[name], per_text) for name in sown}
+    def locate(batch: pa.RecordBatch) -> dict:
+        *columns, offsets = sown(batch)
+        passes = recurring.passes(columns[1])
+        places, seeds, reach = (column[passes] for column in columns)
+        rows = offsets.searchsorted(places, "right") - 1
+        numbers = {"x": (places - offsets[rows]).astype(np.int32), "reach": reach.astype(np.int32)}
+        return {name: batch[name].take(rows) for name in DOCUMENT_KEY} | {"seed": seeds.view(np.int64)} | numbers
 
-    schema = "doc_id BIGINT, text_key BIGINT, seed ARRAY<BIGINT>, x ARRAY<INT>, reach ARRAY<INT>"
-    by_text = materialize(map_slices(texts, sow, schema))
-    seeds = by_text.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("seed", "x", "reach")))
-    return lookup(seeds, seeds.groupBy("seed").count().where("count > 1").select("seed"), ["seed"], "left_semi")
+    return map_slices(texts, locate, "doc_id BIGINT, text_key BIGINT, seed BIGINT, x INT, reach INT")
 
 
 def anchors_by_document(seeds: DataFrame, **from_source: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize, materialize_only
 from tillhouse.llm.arrays import (
     as_lists,
+    distinct_per_row,
     list_parts,
     map_slices,
     mix,
@@ -100,13 +101,7 @@ def duplicate_components(documents: DataFrame, linking: Linking = Linking()) ->
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and offsets of each text's distinct shingles, in ascending order."""
-    hashes, offsets = split_words(texts).shingles(size)
-    for own in np.split(hashes, offsets[1:-1]):
-        own.sort()
-    is_new = np.ones(len(hashes) + 1, bool)
-    is_new[1:-1] = hashes[1:] != hashes[:-1]
-    is_new[offsets] = True
-    return hashes[is_new[:-1]], offsets_of(is_new)[offsets]
+    return distinct_per_row(*split_words(texts).shingles(size))
 
 
 def _sketched(linking: Linking, batch: pa.RecordBatch) -> dict:
