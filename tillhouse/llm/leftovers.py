@@ -1,7 +1,7 @@
 """The exhaustive search for passages among the stretches that narrowing has left.
 
 Every k-mer is a seed here, and a stretch is tried against all earlier holders of its seeds until it is covered. No pair
-is emitted for that: stretches lie in blocks, and a task gets a *tile*, those of two blocks that have seeds in common.
+is emitted for that: stretches lie in blocks, and a task gets a *tile*, those of two blocks that may share a passage.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
-from tillhouse.llm.arrays import as_lists, distinct_per_row, map_slices, ranges, row_numbers, run_offsets
+from tillhouse.llm.arrays import as_lists, distinct_per_row, map_slices, portions, ranges, row_numbers, run_offsets
 from tillhouse.llm.chaining import chains, fuse_anchors, passages_along
 from tillhouse.llm.corpus import DOCUMENT_KEY
 from tillhouse.llm.seeding import ALIGNMENT, PASSAGES, SOURCE_KEY, Search, minimizers
@@ -25,34 +25,49 @@ from tillhouse.operators.ranking import with_rank
 
 # A task holds at most two blocks.
 BLOCK_WORDS = 2**17
+_WORDS_AT_ONCE = 2**16
 
 
 def leftover_passages(stretches: DataFrame, search: Search) -> DataFrame:
     """``PASSAGES`` that leave none in any of the ``stretches`` which a stretch of an earlier document holds."""
+    stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+    seats = _seats(stretches, search).withColumn("pair", F.array_sort(F.array("block", "other")))
+    # Tiles are small but make much work, so Spark is not to merge their partitions by size.
+    partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = seats.join(stretches, "stretch").repartition(partitions, "pair").groupBy("pair")
+    found = tiles.applyInArrow(lambda tile: _Tile(tile, search).passages(), PASSAGES)
+    return first_per_key(found, [*DOCUMENT_KEY, "first_word", "n_words"], SOURCE_KEY)
 
-    def sow(batch: pa.RecordBatch) -> dict:
-        seeds, offsets = split_words(batch["text"]).shingles(search.seed_words)
-        return {"stretch": batch["stretch"], "seeds": as_lists(seeds.view(np.int64), offsets)}
 
-    stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
-    sown = map_slices(stretches, sow, "stretch BIGINT, seeds ARRAY<BIGINT>")
-    seeds = sown.selectExpr("stretch", "explode(seeds) AS seed")
-    firsts = seeds.groupBy("seed").agg(F.min("stretch").alias("holder"), F.max("stretch").alias("last"))
-    shared = materialize(salted_lookup(seeds, materialize(firsts.where("holder < last")), ["seed"], "stretch", "inner"))
+def _seats(stretches: DataFrame, search: Search) -> DataFrame:
+    """Each ``stretch`` with its ``block`` and every ``other`` one, or the same, that it has to meet.
+
+    The two sides of a passage share many more k-mers if these are a word shorter than seeds. So a stretch can ignore
+    nearly that many of its most widespread ones, such as those of a common line, and still finds every partner's block.
+    """
+    size = max(search.seed_words - 1, 1)
 
-    # Stretches that have most of their seeds from the same holder come to lie in the same block.
+    def cut(batch: pa.RecordBatch) -> dict:
+        kmers, offsets = split_words(batch["text"]).shingles(size)
+        return {"stretch": batch["stretch"], "kmers": as_lists(kmers.view(np.int64), offsets)}
+
+    held = map_slices(stretches, cut, "stretch BIGINT, kmers ARRAY<BIGINT>")
+    held = held.selectExpr("stretch", "explode(kmers) AS kmer")
+    holders = held.groupBy("kmer").agg(F.min("stretch").alias("holder"), F.max("stretch").alias("last"))
+    shared = materialize(salted_lookup(held, materialize(holders.where("holder < last")), ["kmer"], "stretch", "inner"))
+
+    # Stretches that have most of their k-mers from the same holder come to lie in the same block.
     neighbours = shared.groupBy("stretch").agg(F.mode("holder").alias("neighbour"))
     weighed = materialize(neighbours.join(stretches.select("stretch", "n_words"), "stretch"))
     ranked = with_rank(weighed, ["neighbour", "stretch"], "rank", {"so_far": "n_words"})
     blocks = ranked.selectExpr("stretch", f"so_far DIV {BLOCK_WORDS} AS block")
-    members = materialize(shared.select("seed", "stretch").join(blocks, "stretch"))
+    members = materialize(shared.select("kmer", "stretch").join(blocks, "stretch"))
 
-    presence = materialize(members.selectExpr("seed", "block AS other").distinct())
-    visits = salted_lookup(members, presence, ["seed"], "stretch", "inner").groupBy("stretch", "block", "other").count()
-    seats = visits.where(F.col("count") >= search.min_seeds).withColumn("pair", F.array_sort(F.array("block", "other")))
-    tiles = seats.join(stretches, "stretch").groupBy("pair")
-    found = tiles.applyInArrow(lambda tile: _Tile(tile, search).passages(), PASSAGES)
-    return first_per_key(found, [*DOCUMENT_KEY, "first_word", "n_words"], SOURCE_KEY)
+    spread = materialize(members.groupBy("kmer").agg(F.sort_array(F.collect_set("block")).alias("others")))
+    alike = salted_lookup(members, spread, ["kmer"], "stretch").groupBy("stretch", "block", "others").count()
+    so_far = F.sum("count").over(Window.partitionBy("stretch").orderBy(F.size("others").desc(), "others"))
+    rarest = alike.withColumn("so_far", so_far).where(F.col("so_far") >= search.min_shared(size))
+    return rarest.selectExpr("stretch", "block", "explode(others) AS other").distinct()
 
 
 class _Tile:
@@ -81,7 +96,8 @@ class _Tile:
         documents, found = {}, []
         for row, document in enumerate(zip(*(self._rows[name].to_pylist() for name in DOCUMENT_KEY))):
             sources = self._sources(row, documents.setdefault(document, row))
-            for source, passage in self._covering(row, sources[blocks[sources] == others[row]]):
+            sources = sources[blocks[sources] == others[row]]
+            for source, passage in self._covering(row, self._with_the_words(row, sources)):
                 shift = [begins[row], begins[row], begins[source], begins[source], firsts[row], 0, 0]
                 found.append([row, source, *(passage + shift)])
         rows, sources, *numbers = np.array(found, np.int64).reshape(-1, 2 + len(ALIGNMENT)).T
@@ -93,7 +109,20 @@ class _Tile:
         shared = np.bincount(self._holders[_matches(self._pairs[row], self._held)[1]])
         return np.flatnonzero(shared[:earlier_rows] >= self._search.min_shared(self._pair_words))
 
-    def _covering(self, row: int, sources: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _with_the_words(self, row: int, sources: np.ndarray) -> Iterator[int]:
+        """Those of the ``sources`` that hold, in any order, enough of some ``min_words`` or more of the row."""
+        words, search = self._located.words, self._search
+        for some in portions(words.counts[sources] + len(self._located.hashes(row)), _WORDS_AT_ONCE):
+            own, columns = np.unique(self._located.hashes(row), return_inverse=True)
+            rows, counts = sources[some], words.counts[sources[some]]
+            theirs, ours = _matches(words.hashes[ranges(words.offsets[rows], counts)], own)
+            gains = np.full((len(rows), len(own)), -search.edit_cost)
+            gains[np.repeat(np.arange(len(rows)), counts)[theirs], ours] = 1
+            scores = np.hstack([np.zeros((len(rows), 1)), gains[:, columns].cumsum(axis=1)])
+            lowest_before = np.minimum.accumulate(scores[:, : -search.min_words], axis=1)
+            yield from rows[(scores[:, search.min_words :] >= lowest_before - 1e-6).any(axis=1)]
+
+    def _covering(self, row: int, sources: Iterator[int]) -> Iterator[tuple[int, np.ndarray]]:
         """Passages from the earliest ``sources``, until what they leave of the row is too short to be one."""
         search, located = self._search, self._located
         is_free = np.ones(len(located.hashes(row)), bool)

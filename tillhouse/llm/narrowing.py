@@ -52,14 +52,16 @@ def possible_lengths(run_ends: np.ndarray, text_ends: np.ndarray, search: Search
     never pays to end a run early, so the most equal words with one edit more follow from those with one less.
     """
     places = np.arange(len(run_ends))
-    runs = np.minimum(run_ends - places, search.max_unsplit_words).astype(np.int32)
+    most_edits = int(search.max_unsplit_words / search.edit_cost)
+    number_type = np.min_scalar_type((most_edits + 2) * (search.max_unsplit_words + 1))
+    runs = np.minimum(run_ends - places, search.max_unsplit_words).astype(number_type)
     resumed, has_next = np.where(run_ends < text_ends, run_ends, len(places)), places + 1 < text_ends
-    equal, further, lengths = runs, np.zeros(len(places) + 1, np.int32), np.zeros(len(places), np.int32)
-    for edits in range(int(search.max_unsplit_words / search.edit_cost) + 1):
-        is_enough = equal >= search.min_equal(edits)
-        lengths[is_enough] = equal[is_enough] + edits
+    equal, further, lengths = runs, np.zeros(len(places) + 1, number_type), np.zeros_like(runs)
+    for edits in range(most_edits + 1):
+        if search.min_equal(edits) < search.min_equal(edits + 1):
+            np.add(equal, edits, out=lengths, where=equal >= search.min_equal(edits))
         np.maximum(equal, np.roll(equal, -1) * has_next, out=further[:-1])
-        equal = runs + further[resumed]
+        equal = runs + further.take(resumed, mode="clip")
     return np.minimum(lengths, text_ends - places)
 
 

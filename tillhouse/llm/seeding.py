@@ -140,12 +140,11 @@ def minimizers(kmers: np.ndarray, offsets: np.ndarray, window: int, period: int)
     text then matches along one diagonal, instead of every repeat with every other. The first of such repeats stands
     for all: a seed's reach is how far after its place the last window begins in which it may be the smallest.
     """
-    count = max(len(kmers) - window + 1, 0)
-    smallest = np.minimum.reduce([kmers[shift : shift + count] for shift in range(window)])
+    smallest = _sliding(np.minimum, kmers, window)
     inside = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
     minima = np.zeros(len(kmers) + window - 1, np.uint64)
     minima[inside + window - 1] = smallest[inside]
-    places = np.flatnonzero(np.maximum.reduce([minima[shift : shift + len(kmers)] for shift in range(window)]) == kmers)
+    places = np.flatnonzero(_sliding(np.maximum, minima, window) == kmers)
 
     places = places[np.argsort(kmers[places], kind="stable")]
     begins_run = np.ones(len(places), bool)
@@ -158,3 +157,11 @@ def minimizers(kmers: np.ndarray, offsets: np.ndarray, window: int, period: int)
     last_places[begins_run] = places[np.roll(begins_run, -1)]
     reach = np.minimum(last_places, text_ends - window) - places
     return places[kept], mix(kmers[places[kept]] + repeat[kept].astype(np.uint64)), reach[kept]
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    """The ``extreme`` of every ``window`` consecutive values, by doubling the width."""
+    width = 1
+    while shift := min(width, window - width):
+        values, width = extreme(values[:-shift], values[shift:]), width + shift
+    return values
