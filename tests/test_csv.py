@@ -12,7 +12,7 @@ from tests.support.tables import frame
 from tillhouse.plans import csv_ingest, expected_sql, queries
 from tillhouse.sinks.exports import read_export
 from tillhouse.sources.csv_files import field_values, scan_files, unreadable_files
-from tillhouse.sources.csv_folders import scan_folders
+from tillhouse.sources.csv_folders import FolderReader, scan_folders
 from tillhouse.sources.routing import routed_records
 from tillhouse.sources.tables import read_table
 
@@ -89,6 +89,24 @@ def test_every_file_in_a_folder_is_accounted_for(spark, tmp_path, large_file_byt
     ]
 
 
+@pytest.mark.parametrize("large_file_bytes", [10**6, 0])
+def test_a_file_whose_first_read_fails_is_read_again(spark, tmp_path, monkeypatch, large_file_bytes):
+    def mending_after_the_first_read(reader, uris, read_again=FolderReader._read_again):
+        (tmp_path / ".flaky.csv.crc").unlink(missing_ok=True)
+        return read_again(reader, uris)
+
+    for name in ("flaky.csv", "damaged.csv"):
+        (tmp_path / name).write_bytes(b"a\n1\n2\n")
+        # A checksum that does not match, so that reading the file fails.
+        (tmp_path / f".{name}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    monkeypatch.setattr(FolderReader, "_read_again", mending_after_the_first_read)
+    accounts = csv_ingest.file_accounts(routed_records(scan_folders(spark, [str(tmp_path)], large_file_bytes)))
+    assert rows_of(accounts, "file_name", "file_state", "rows_read") == [
+        ("damaged.csv", "unreadable", 0),
+        ("flaky.csv", "read", 2),
+    ]
+
+
 def test_very_long_fields_and_records_stay_whole(spark):
     content = b'a\n"' + b'x""\n' * 200_000 + b'"\n' + b'"y",' * 50_000
     lengths = field_values(scan_files(files_table(spark, {"long.csv": content}))).groupBy("record_no")

@@ -12,12 +12,14 @@ import pytest
 from tests.support.awkward import BATCH_TIMES
 from tests.support.comparing import assert_same_rows, final_plan, rows_of
 from tests.support.row_by_row import RowByRow, fits, valid
-from tests.support.tables import feed_rows, frame, write_tables
+from tests.support.stores import files_of, jobs_run_by, unreadable
+from tests.support.tables import feed_rows, frame, write_part, write_tables
 from tillhouse.model import schemas
 from tillhouse.model.feeds import FEEDS, ORDER_LINES, ORDERS
+from tillhouse.operators import prefilter
 from tillhouse.operators.prefilter import IdPrefilter
-from tillhouse.plans import queries, warehouse_load
-from tillhouse.quality.audits import key_violations
+from tillhouse.plans import incremental, queries, warehouse_load
+from tillhouse.quality.audits import key_violations, table_totals
 from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.store import TableStore
 from tillhouse.warehouse import orders
@@ -121,6 +123,38 @@ def test_purged_rows_are_gone_from_the_disk_and_the_inputs_are_not(loaded):
     assert len(list(Path(data_dir).glob("*/part-*"))) == len(schemas.INPUT_TABLES)
 
 
+def test_a_separate_start_logs_what_a_recount_gives_without_reading_a_fact(spark, awkward, tmp_path, monkeypatch):
+    def blind(run, before, log_entries=incremental._log_entries):
+        with unreadable(set().union(*(files_of(run.read(name)) for name in amounts))):
+            return [*log_entries(run, before)]
+
+    def start():
+        logs.append(rows_of(queries.incremental_warehouse_load(spark, data_dir, str(tmp_path / "out"))))
+
+    tables, amounts, logs = with_a_past(awkward), warehouse_load.TABLE_AMOUNTS | {HISTORY: None}, []
+    data_dir = write_tables(tmp_path / "data", **{name: rows for name, rows in tables.items() if "feed" not in name})
+    monkeypatch.setattr(incremental, "_log_entries", blind)
+    for batch_no in (3, 20260601):
+        for feed in FEEDS:
+            write_part(data_dir, feed.name, [row for row in tables[feed.name] if row["batch_no"] == batch_no], batch_no)
+        jobs = jobs_run_by(spark, start)
+
+    logged = {row[1]: row[1:4] for row in logs[-1] if row[0] == 20260601}
+    published = TableStore(spark, str(tmp_path / "out")).published()
+    assert rows_of(table_totals(published, amounts)) == sorted(logged[name] for name in amounts)
+    on_disk = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/_table=staging_*/**/part-*"))
+    assert logged["staging"][1] == on_disk > sum(published.read(f"staging_{feed.name}").count() for feed in FEEDS)
+    assert jobs <= 84
+
+
+def test_prefiltering_every_stored_table_changes_nothing(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(prefilter, "SMALL_TABLE_BYTES", 0)
+    tables = with_a_past(awkward)
+    first_two = {feed.name: [row for row in tables[feed.name] if row["batch_no"] <= 2] for feed in FEEDS}
+    log = queries.incremental_warehouse_load(spark, write_tables(tmp_path, **tables | first_two))
+    assert_same_rows(rows_of(log), [row for row in expected_log(tables) if row[0] <= 2])
+
+
 def test_a_changed_status_rewrites_only_its_own_range_of_orders(spark, store, monkeypatch):
     def deliver(batch_no, text):
         with store.run() as run:

@@ -33,7 +33,9 @@ def test_ranks_and_running_totals_carry_over_slices(spark):
     assert_same_rows(rows_of(ranked), expected)
 
 
-def test_new_keys_follow_batch_and_id_and_leave_gaps_alone(spark):
+@pytest.mark.parametrize("one_task_bytes", [-1, joins.BROADCAST_BYTES])
+def test_new_keys_follow_batch_and_id_and_leave_gaps_alone(spark, monkeypatch, one_task_bytes):
+    monkeypatch.setattr("tillhouse.operators.keys.BROADCAST_BYTES", one_task_bytes)
     stored = frame(spark, "id bigint, key bigint", [(5, 2), (6, 40)])
     sent = frame(spark, "id bigint, batch_no int", [(9, 2), (1, 3), (9, 1), (5, 1), (7, 2), (8, 2), (7, 2)])
     added = keys_for_unseen(sent, stored, "id", "key", IdPrefilter(sent, "id"))
@@ -78,9 +80,18 @@ def test_a_large_prefilter_gets_coarser_but_loses_no_match(spark):
     assert batch.count() < kept.count() <= stored.count() / 4
 
 
-def test_scattered_ids_are_not_broadcast(spark):
+@pytest.mark.parametrize("delivered", [5000, 50_000])
+def test_of_scattered_ids_about_as_many_rows_pass_as_were_delivered(spark, delivered):
+    batch, stored = (spark.range(count).selectExpr("xxhash64(id) AS id") for count in (delivered, 2_000_000))
+    prefilter = IdPrefilter(batch, "id", max_bytes=30_000)
+    kept = prefilter.near(stored)
+    assert batch.join(kept, "id", "left_anti").isEmpty() and delivered <= kept.count() < 1.1 * delivered
+    assert kept.count() + prefilter.far(stored).count() == stored.count()
+
+
+def test_too_many_scattered_ids_are_not_broadcast(spark):
     stored = spark.range(50_000).selectExpr("xxhash64(id) AS id")
-    prefilter = IdPrefilter(stored, "id", max_bytes=100_000)
+    prefilter = IdPrefilter(stored, "id", max_bytes=3000)
     assert prefilter.near(stored) is stored and prefilter.far(stored).isEmpty()
 
 
