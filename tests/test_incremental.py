@@ -124,9 +124,9 @@ def test_purged_rows_are_gone_from_the_disk_and_the_inputs_are_not(loaded):
 
 
 def test_a_separate_start_logs_what_a_recount_gives_without_reading_a_fact(spark, awkward, tmp_path, monkeypatch):
-    def blind(run, before, log_entries=incremental._log_entries):
+    def blind(run, *figures, log_entries=incremental._log_entries):
         with unreadable(set().union(*(files_of(run.read(name)) for name in amounts))):
-            return [*log_entries(run, before)]
+            return [*log_entries(run, *figures)]
 
     def start():
         logs.append(rows_of(queries.incremental_warehouse_load(spark, data_dir, str(tmp_path / "out"))))

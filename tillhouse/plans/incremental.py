@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import concurrently, scratch_scope
 from tillhouse.model import schemas
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, Feed
-from tillhouse.plans.warehouse_load import TABLE_AMOUNTS, load_batches
+from tillhouse.plans.warehouse_load import TABLE_AMOUNTS, load_star
 from tillhouse.sinks.housekeeping import free_own_unused, rows_left_on_disk
 from tillhouse.sinks.store import Run, TableStore
 from tillhouse.sources.tables import literal_table
@@ -50,29 +50,35 @@ def load_batch(
     The batch is validated and staged, merged into the star schema and the customer history, and logged. Staging is
     purged as of ``run_time``; what ``store`` itself wrote and no longer needs is then freed.
     """
+
+    def version_customers() -> datetime:
+        load_history(run, staged[CUSTOMERS])
+        return watermarks.stored_mark(run, CUSTOMERS.name)
+
+    def purge() -> int:
+        staging.purge(run, run_time)
+        return rows_left_on_disk(run, [staging.staging_table(feed.name) for feed in FEEDS])
+
+    earlier = store.published()
     with scratch_scope(store.spark), store.run() as run:
         before, _ = concurrently(
             run.spark, lambda: tallies_of(run, _LOGGED), lambda: staging.stage_feeds(run, batch, offers=offers)
         )
-        customers = staging.pending_rows(run, CUSTOMERS, [batch_no])
-        concurrently(run.spark, lambda: load_batches(run, [batch_no]), lambda: load_history(run, customers))
-        staging.purge(run, run_time)
-        entries = [(batch_no, *entry) for entry in _log_entries(run, before)]
+        staged = {feed: staging.pending_rows(run, feed, [batch_no]) for feed in FEEDS}
+        # No file goes before the run is published, so the purge need not wait for the loads.
+        staging.mark_processed(run, [batch_no])
+        _, mark, rows_staged = concurrently(run.spark, lambda: load_star(run, staged), version_customers, purge)
+        entries = [(batch_no, *entry) for entry in _log_entries(run, before, mark, rows_staged)]
         run.replace_batch(LOAD_LOG, literal_table(run.spark, schemas.LOAD_LOG, entries), batch_no)
-    free_own_unused(store)
+    free_own_unused(store, since=earlier)
 
 
-def _log_entries(run: Run, before: Mapping[str, Tally]) -> Iterator[tuple]:
+def _log_entries(run: Run, before: Mapping[str, Tally], mark: datetime, rows_staged: int) -> Iterator[tuple]:
     """Per table: its rows and amount after the run, the rows that the run changed, and the history's watermark.
 
     Staging counts the rows that its files hold, including purged ones in files that the job may not delete.
     """
-    mark, staged = concurrently(
-        run.spark,
-        lambda: watermarks.stored_mark(run, CUSTOMERS.name),
-        lambda: rows_left_on_disk(run, [staging.staging_table(feed.name) for feed in FEEDS]),
-    )
     for table, tally in tallies_of(run, _LOGGED).items():
         updated = tally.updates - before[table].updates
         yield _LOGGED[table], *rows_and_amount(table, tally), updated, mark if table == HISTORY else None
-    yield "staging", staged, None, 0, None
+    yield "staging", rows_staged, None, 0, None

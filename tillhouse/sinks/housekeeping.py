@@ -7,7 +7,7 @@ from pathlib import PurePosixPath
 
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.installing import DRAFTS, SUPERSEDED, open_moves
-from tillhouse.sinks.store import Run, TableStore
+from tillhouse.sinks.store import Run, Snapshot, TableStore
 
 
 def unused_folders(store: TableStore) -> list[str]:
@@ -23,12 +23,15 @@ def unused_folders(store: TableStore) -> list[str]:
     return [f"{store.root}/{folder}" for folder in folders if folder not in due]
 
 
-def free_own_unused(store: TableStore) -> list[str]:
+def free_own_unused(store: TableStore, since: Snapshot | None = None) -> list[str]:
     """Delete the unused folders that this very ``store`` object has written, and return them. Call it between runs.
 
-    Adopted files and all that earlier jobs wrote stay where they are.
+    Adopted files and all that earlier jobs wrote stay where they are. If it was last called at the snapshot ``since``,
+    the writes that have lost no folder since then are not looked at again.
     """
-    own = [f"{store.root}/{folder}" for folder in _unlisted_data(store, sorted(store.own_writes))]
+    then = _listed(since) if since else set()
+    intact = _writes_of(then) - _writes_of(then - _listed(store.published()))
+    own = [f"{store.root}/{folder}" for folder in _unlisted_data(store, sorted(store.own_writes - intact))]
     for folder in own:
         store.files.remove_own(folder)
         store.own_writes.discard(folder.rpartition("/")[2])
@@ -47,7 +50,7 @@ def rows_left_on_disk(run: Run, tables: Collection[str]) -> int:
 
 def _unlisted_data(store: TableStore, writes: Iterable[str]) -> list[str]:
     published = store.published()
-    used = {f"data/{folder}" for name in published.tables for folder in published.folders(name)}
+    used = {f"data/{folder}" for folder in _listed(published)}
     partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
 
     def unused_among(parent: str, names: Iterable[str]) -> Iterator[str]:
@@ -60,5 +63,13 @@ def _unlisted_data(store: TableStore, writes: Iterable[str]) -> list[str]:
     return list(unused_among("data", writes)) if published.number else []
 
 
+def _listed(snapshot: Snapshot) -> set[str]:
+    return {folder for name in snapshot.tables for folder in snapshot.folders(name)}
+
+
+def _writes_of(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
+
+
 def _names_in(store: TableStore, folder: str) -> list[str]:
     return store.files.names_in(f"{store.root}/{folder}")

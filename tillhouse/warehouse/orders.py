@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import concurrently, materialize
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import MONEY_SUM, price_per_unit
 from tillhouse.model import schemas
@@ -91,11 +91,10 @@ def without_resends(staged_lines: DataFrame, held: DataFrame) -> DataFrame:
     return flag_resends(lines, held, LINE_IDENTITY).where("NOT is_resend").drop("is_resend")
 
 
-def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """Append to ``fact_order_lines`` the new and the waiting lines whose order is known; return them.
+def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -> list[DataFrame]:
+    """Append to ``fact_order_lines`` the new and the waiting lines whose order is known; return them, and the others.
 
-    The others go to ``waiting_order_lines``, which the purge of staging leaves alone. Of those that wait there already,
-    only the shelves with a line of one of ``new_orders`` are written anew.
+    Of the lines that wait already, only the shelves with a line of one of ``new_orders`` are taken out.
     """
     loaded, waiting = run.read("fact_order_lines", schemas.FACT_ORDER_LINES), run.read(WAITING.name, WAITING.schema)
     prefilter = IdPrefilter(staged_lines, "order_id")
@@ -116,14 +115,12 @@ def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -
     )
     weights = {"fact_order_lines": "int(lacks IS NULL)", WAITING.name: "int(lacks IS NOT NULL) - int(batch_no IS NULL)"}
     with tallied(run, attached, weights) as observed:
-        added, unattached = run.append_split(
+        return run.append_split(
             observed.select(*loaded.columns, "lacks"),
             F.expr(f"if(lacks IS NULL, 'fact_order_lines', '{WAITING.inbox}')"),
             {"fact_order_lines": loaded.columns, WAITING.inbox: [*waiting.columns, "lacks"]},
             sort_by="order_id",
         )
-    WAITING.shelve(run, unattached)
-    return added
 
 
 def with_opening_totals(new_orders: DataFrame, added_lines: DataFrame) -> DataFrame:
@@ -185,8 +182,12 @@ def load_billing(run: Run) -> None:
 
 
 def load_order_facts(run: Run, changes: OrderChanges, staged_lines: DataFrame) -> None:
-    """Load the order lines, and then the orders with the totals of those lines."""
-    load_orders(run, changes, load_order_lines(run, staged_lines, changes.new))
+    """Load the order lines, and then the orders with the totals of those lines.
+
+    Lines without an order go to ``waiting_order_lines``, which the purge of staging leaves alone.
+    """
+    added, unattached = load_order_lines(run, staged_lines, changes.new)
+    concurrently(run.spark, lambda: load_orders(run, changes, added), lambda: WAITING.shelve(run, unattached))
 
 
 def _key_range() -> Column:
