@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import as_lists, list_parts, map_slices, offsets_of, small_slices
+from tillhouse.llm.arrays import as_lists, list_parts, map_slices, offsets_of, ranges, small_slices
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.sharding import Joined, join_positions
 
 # A word with the white space before it, which byte-level vocabularies encode too.
 _WORD = r"(?U)\s*+\S++|\s++"
-_WORDS_PER_CALL = 4096
 _ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
 _DECODED = f"{_ENCODED}, decoded BINARY"
 
@@ -70,18 +71,20 @@ class WordTable:
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self.words: dict[str, int] = {}
+        self._ids, self._offsets = array("i"), array("q", [0])
 
     def values_of(self, words: pa.Array) -> pa.Array:
-        distinct = words.unique()
-        new = distinct.filter(pc.invert(pc.is_in(distinct, self.words)))
-        encoded = [self._encode(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
-        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *encoded])
-        return self.ids.take(pc.index_in(words, self.words))
-
-    def _encode(self, words: pa.Array) -> pa.Array:
-        ids = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
-        return pa.array(ids, self.ids.type)
+        asked = words.dictionary_encode()
+        distinct = asked.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for word in filterfalse(self.words.__contains__, distinct):
+            self.words[word] = len(self.words)
+            self._ids.extend(self._tokenizer.encode(word, add_special_tokens=False).ids)
+            self._offsets.append(len(self._ids))
+        rows = np.fromiter(map(self.words.get, distinct), np.int64, len(distinct))[asked.indices.to_numpy()]
+        offsets = np.frombuffer(self._offsets, np.int64)
+        counts = offsets[rows + 1] - offsets[rows]
+        return as_lists(np.frombuffer(self._ids, np.int32)[ranges(offsets[rows], counts)], offsets_of(counts))
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -89,6 +92,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special tokens are added, and nothing is truncated or padded. Each input row gives one row, also where its id
     is null or repeated. A null or empty text has no ids, and an empty table gives no rows.
+    A text of any length is encoded whole, and further columns are ignored whatever their names.
     """
     return _encoded(documents, vocabulary, lambda columns: columns, _ENCODED)
 
@@ -134,6 +138,7 @@ def _encoded(documents: DataFrame, vocabulary: Vocabulary, then: Callable[[dict]
         new_shard=lambda: WordTable(shared.value),
         finish=by_position,
         schema=schema,
+        n_keys=words.select(F.explode("keys").alias("word")).agg(F.approx_count_distinct("word")).first()[0],
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 from tillhouse.sources.tables import table_path
 
@@ -25,7 +24,6 @@ def whole_text(text: Column) -> Column:
 
 def texts_of(documents: DataFrame, *further: Column | str) -> DataFrame:
     """``doc_id``, the ``further`` columns and ``text``, and nothing else whose name could clash."""
-    prepare_workers(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), *further, whole_text(F.col("text")).alias("text"))
 
 

@@ -5,7 +5,8 @@ once, however frequent: that is what keeps hot words from loading one task. The
 table as one packed message per block and shard, and the answers return to the block, which lays them out by
 position. The block itself is moved once, in the same shuffle as its questions, and waits there for the answers.
 
-There are as many shards as shuffle partitions. A task holds its own shards of the table, or one block at a time.
+A shard has about ``SHARD_KEYS`` keys at most, and there is one for every shuffle partition at least. A task holds one
+shard of the table, or one block at a time.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
 from tillhouse.llm.arrays import list_parts, mix, offsets_of, portions, run_offsets, small_slices, string_parts
 from tillhouse.llm.packing import pack, pack_batch, unpack, unpack_batch
 from tillhouse.llm.words import hash_spans
+from tillhouse.llm.workers import prepare_workers
 
 BLOCK_POSITIONS = 2**20
+SHARD_KEYS = 2**19
 _RESULT_POSITIONS = 2**17
 _MESSAGES = "block BIGINT, shard INT, payload BINARY"
 _NONE = -1
@@ -76,15 +79,18 @@ def join_positions(
     finish: Callable[[Joined], dict],
     schema: str,
     table: DataFrame | None = None,
+    n_keys: int = 0,
 ) -> DataFrame:
     """Give one row of ``schema`` for each row of ``texts``.
 
     ``split`` turns a partition into small batches with a list column ``keys`` of strings or 64-bit integers; their
     other columns come back as ``Joined.rows``. ``new_shard`` makes the object that answers keys; with a ``table``
     of ``key`` and ``value`` that is a ``NumberShard``, which first gets its share. ``finish`` returns the columns of
-    ``schema`` by name.
+    ``schema`` by name. Without a table, ``n_keys`` is about how many distinct keys there are.
     """
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prepare_workers(texts.sparkSession)
+    n_keys = n_keys if table is None else table.count()
+    shards = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_keys // SHARD_KEYS))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(split(batches)), TaskContext.get().partitionId() << 32):
@@ -114,13 +120,20 @@ def join_positions(
         messages = messages.union(table.mapInArrow(deal, _MESSAGES))
 
     is_block = F.col("shard") == _NONE
-    address = F.when(is_block, F.col("block")).otherwise(_NONE - F.col("shard"))
+    address = F.when(is_block, F.col("block")).otherwise(_addresses(texts.sparkSession, shards)[F.col("shard")])
     dealt = messages.withColumn("address", address).repartition(shards, "address")
     answers = dealt.where(_after_shuffle(~is_block)).sortWithinPartitions("block").mapInArrow(answer, _MESSAGES)
     blocks = dealt.where(_after_shuffle(is_block)).groupBy("address")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(lay_out, schema)
 
 
+def _addresses(spark: SparkSession, shards: int) -> Column:
+    """For each shard a negative number that Spark's hash sends to the partition of the same number."""
+    candidates = spark.range(-64 * shards, 0, numPartitions=1)
+    found = candidates.groupBy(F.pmod(F.hash("id"), F.lit(shards))).agg(F.max("id")).collect()
+    return F.expr(f"array({', '.join(f'{address}L' for _, address in sorted(found))})")
+
+
 def _has_fixed_order(rows: DataFrame) -> bool:
     """Whether the rows come straight from files, so that a task that is run again cuts the same blocks."""
     plan = rows._jdf.queryExecution().optimizedPlan()
