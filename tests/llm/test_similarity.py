@@ -4,8 +4,9 @@ import pytest
 
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support.comparing import assert_same_rows, rows_of
-from tillhouse.llm import similarity
+from tillhouse.llm import queries, similarity
 from tillhouse.llm.arrays import merge_labels
+from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.forest import Forest
 
 BASE, CHAIN, EDGE = prose("base", 300), prose("chain", 200), " ".join(f"w{n}" for n in range(14))
@@ -36,6 +37,24 @@ def test_classes_and_links_are_exact_where_groups_span_many_tiles(spark, monkeyp
     assert_same_rows(rows_of(similarity.near_duplicate_classes(documents(spark, ROWS))), brute_force(ROWS))
 
 
+def test_of_the_pages_of_one_template_only_the_similar_ones_are_compared(spark, monkeypatch):
+    def counting(keyed, texts, neighbourhoods, forest, verified=similarity._verified):
+        compared.extend(rows_of(neighbourhoods.groupBy("neighbourhood").count(), "count"))
+        return verified(keyed, texts, neighbourhoods, forest)
+
+    compared, template = [], " ".join(f"common{n}" for n in range(204))
+    pages = [f"{template} {' '.join(f'own{page}.{n}' for n in range(36))}" for page in range(3000)]
+    monkeypatch.setattr(similarity, "_verified", counting)
+    found = similarity.near_duplicate_classes(documents(spark, enumerate([*pages, *(f"{x} end" for x in pages[:50])])))
+    assert rows_of(found.where("n_links > 0")) == [(first + n, n, 1) for first in (0, 3000) for n in range(50)]
+    assert compared == [(2,)] * 50
+
+
+def test_the_job_equals_brute_force(spark, small_dir):
+    rows = rows_of(read_corpus(spark, small_dir), "doc_id", "text")
+    assert_same_rows(rows_of(queries.near_duplicates(spark, small_dir)), brute_force(rows))
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     rows = [(5, BASE), (3, edited(BASE, {7})), (None, BASE), (8, CHAIN, "b"), (8, CHAIN, "a"), (1, None), (2, None)]
     table = documents(spark, rows)

@@ -2,7 +2,8 @@
 
 1. Equal texts are folded into one, with their number of copies.
 2. The tries of an LSH forest gather texts into *neighbourhoods*, which no link leaves but by a rare miss.
-3. Within a neighbourhood every overlap is computed exactly, a block of texts against a block.
+3. A neighbourhood of more than a block of texts is broken up by an exact filter on their rarest shingles.
+4. Within a neighbourhood every overlap is computed exactly, a block of texts against a block.
 
 No step emits pairs. A task returns each text's number of links and one edge that keeps it connected, so a group of
 thousands of near copies yields thousands of rows, and is spread over many tasks.
@@ -17,15 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize, materialize_only
+from tillhouse.execution import materialize, materialize_measuring, materialize_only
 from tillhouse.llm.arrays import map_slices, merge_labels, portions, row_numbers, run_offsets, string_parts
 from tillhouse.llm.corpus import DOCUMENT_KEY, join_documents, keyed_texts, own_columns, with_findings
 from tillhouse.llm.forest import Forest
+from tillhouse.llm.prefixes import prefix_groups
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 from tillhouse.operators.unions import union_all
 
-# A task holds at most two blocks, of a trie's leaves or of a neighbourhood's texts.
+# A task holds at most one block of a trie's leaves, or two of a neighbourhood's texts.
 BLOCK_LEAVES = 4096
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 2**20
@@ -38,6 +40,7 @@ def near_duplicate_classes(documents: DataFrame, forest: Forest = Forest()) -> D
     A class is all that chains of links connect, and is named by its smallest ``doc_id``. A text of fewer words than a
     shingle is one shingle. A null text or one without words is similar to nothing, and so is a class of its own. Each
     input row gives one row, also where its id is null or repeated; repeated rows link to each other.
+    A text of any length is read whole, further columns are ignored whatever their names, and no rows give none.
     """
     return _classes(documents, forest).select("doc_id", "class_id", "n_links")
 
@@ -71,7 +74,7 @@ def _classes(documents: DataFrame, forest: Forest) -> DataFrame:
         *(F.first(name).alias(name) for name in ("n_shingles", "signature")),
     )
     texts = materialize(folded.withColumn("text_id", F.monotonically_increasing_id()))
-    neighbourhoods = materialize_only(spark, lambda: _neighbourhoods(texts, forest))
+    neighbourhoods = materialize_only(spark, lambda: _uncrowded(keyed, texts, _neighbourhoods(texts, forest), forest))
     verified = materialize(_verified(keyed, texts, neighbourhoods, forest))
 
     components = connected_components(verified.where("text_id <> root").selectExpr("text_id AS a", "root AS b"))
@@ -124,12 +127,30 @@ def _neighbourhoods(texts: DataFrame, forest: Forest) -> DataFrame:
     # The tries are cut at the shortest prefix. Most leaves are alone below it, and never need their signature moved.
     in_trees = texts.where("n_shingles > 0").withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
     leaves = in_trees.select("text_id", "tree", F.xxhash64("tree", label(forest.shortest_prefix)).alias("subtree"))
-    shared = lookup(leaves, measured(leaves.groupBy("subtree").count().where("count > 1")), ["subtree"], "inner")
-    signed = lookup(texts.select("text_id", "signature"), measured(shared), ["text_id"], "inner")
-    tiled = _in_tiles(signed, "subtree", F.col("count") / BLOCK_LEAVES)
-    tries = tiled.select("tile", label(forest.depth).alias("label"), "text_id", "signature")
+    subtrees = leaves.groupBy("subtree").agg(F.expr("count(*) AS count"), F.expr("min(text_id) AS first"))
+    shared = materialize(lookup(leaves, measured(subtrees.where("count > 1")), ["subtree"], "inner"))
+    searched = broadcast_if_small(shared.where(F.col("count") <= BLOCK_LEAVES))
+    signed = lookup(texts.select("text_id", "signature"), searched, ["text_id"], "inner")
+    tries = signed.select(F.col("subtree").alias("tile"), label(forest.depth).alias("label"), "text_id", "signature")
     edges = tries.repartition("tile").sortWithinPartitions("tile", "label").mapInArrow(search, "a BIGINT, b BIGINT")
-    return connected_components(edges.distinct()).selectExpr("node AS text_id", "component AS neighbourhood")
+    # All leaves of a larger subtree are taken for neighbours, and told apart by their shingles later.
+    edges = edges.union(shared.where(f"count > {BLOCK_LEAVES} AND text_id <> first").select("text_id", "first"))
+    return materialize(connected_components(edges.distinct()).toDF("text_id", "neighbourhood"))
+
+
+def _uncrowded(keyed: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, forest: Forest) -> DataFrame:
+    crowds = measured(neighbourhoods.groupBy("neighbourhood").count().where(F.col("count") > BLOCK_TEXTS))
+    if crowds.isEmpty():
+        return neighbourhoods
+    members = lookup(texts, lookup(neighbourhoods, crowds, ["neighbourhood"], "left_semi"), ["text_id"], "left_semi")
+    crowded, seen = materialize_measuring(_with_texts(keyed, members, "n_shingles"), shingles=F.sum("n_shingles"))
+    others = lookup(neighbourhoods, crowds, ["neighbourhood"], "left_anti")
+    return others.union(prefix_groups(crowded, forest, seen["shingles"]))
+
+
+def _with_texts(keyed: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
+    wanted = members.select("document.doc_id", "document.text_key", "text_id", *columns)
+    return with_findings(keyed, wanted, "inner").drop(*DOCUMENT_KEY).dropDuplicates(["text_id"])
 
 
 def _verified(keyed: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, forest: Forest) -> DataFrame:
@@ -152,8 +173,7 @@ def _verified(keyed: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, for
     members = lookup(texts, broadcast_if_small(neighbourhoods), ["text_id"], "inner")
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
     members = lookup(members, measured(members.groupBy("neighbourhood").agg(load.alias("load"))), ["neighbourhood"])
-    members = members.select("document.doc_id", "document.text_key", "text_id", "copies", "neighbourhood", "load")
-    with_texts = with_findings(keyed, members, "inner").drop(*DOCUMENT_KEY).dropDuplicates(["text_id"])
+    with_texts = _with_texts(keyed, members, "copies", "neighbourhood", "load")
     tiles = _in_tiles(with_texts, "neighbourhood", F.col("load")).groupBy("tile")
     return tiles.applyInArrow(verify, "text_id BIGINT, links BIGINT, root BIGINT")
 
