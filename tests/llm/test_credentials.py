@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from itertools import combinations
 
 import pytest
 
@@ -32,6 +33,8 @@ LINKED = {
     ],
     "[one]\nuser=scott\n[two]\npassword=tiger": [],
     "postgres://scott:tiger@db.example.com/sales": [("url", "db.example.com"), ("url_password", "tiger")],
+    f"ftp://{'u' * 300}:{'P' * 1000}@example.com": [("url", "example.com"), ("url_password", "P" * 1000)],
+    "login=scott password=t!ger": [("login", "scott"), ("whole_value", "t!ger")],
 }
 
 
@@ -74,6 +77,33 @@ def test_a_secret_points_to_its_identifier_and_its_endpoint(findings):
     assert login["secret_start"] == host["secret_start"] == secret["start"]
 
 
+def test_linking_equals_comparing_all_parts(spark):
+    chance = random.Random(4)
+    parts = {"user=scott": "identifier", "password=tiger": "secret", "host=example.com": "endpoint"}
+    gaps = [" ", " ", "\n", "\n\n", " " * 90, " " * 200, " " * 201]
+    texts = ["".join(chance.choice([*parts]) + chance.choice(gaps) for _ in range(12)) for _ in range(100)]
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for one, other in combinations(re.finditer("|".join(parts), text), 2):
+            roles, between = {parts[one[0]], parts[other[0]]}, text[one.end() : other.start()]
+            if roles > {"secret"} and len(between) <= 200 and "\n\n" not in between:
+                expected |= {(doc_id, one.start()), (doc_id, other.start())}
+    found = rows_of(find_secrets(documents(spark, enumerate(texts))))
+    assert {(doc_id, each["start"]) for doc_id, findings in found for each in findings} == expected
+
+
+def test_a_password_is_masked_to_its_closing_quote_or_to_white_space(spark):
+    masked = {
+        'password = "abcdefghijkl!Secr3t#tail" next': 'password = "[SECRET]" next',
+        "secret: 'a b\\'c!d e f g h i'; next": "secret: '[SECRET]'; next",
+        "f(token=ab!cdefghij#klm), next": "f(token=[SECRET]), next",
+        '{"token":"abcdefghijklmn","next":1}': '{"token":"[SECRET]","next":1}',
+        "token=" * 100_000: "token=[SECRET]",
+        'token="' + "a\\\\" * 100_000: 'token="[SECRET]',
+    }
+    assert rows_of(mask_secrets(documents(spark, enumerate(masked))), "doc_id", "text") == [*enumerate(masked.values())]
+
+
 def test_masking_changes_nothing_but_the_values_and_the_length(spark):
     rows = [(1, f"﻿é token = '{'0f' * 10}'﻿ and {ACCESS}"), (2, "password: tiger"), (3, None)]
     table = documents(spark, rows).selectExpr("*", "7L AS n_chars")

@@ -28,7 +28,8 @@ MASK = "[SECRET]"
 class Part:
     """A kind of part: the leftmost non-overlapping matches of ``label`` followed by ``value``.
 
-    A value of ``strong_from`` characters is reported by itself; a shorter one is weak, down to ``weak_from``.
+    A value of ``strong_from`` characters is reported by itself; a shorter one is weak, down to ``weak_from``. A value
+    that matches ``unless`` is left to another kind.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Part:
     label: str = ""
     strong_from: int | None = None
     weak_from: int = 1
+    unless: str | None = None
 
     @property
     def pattern(self) -> str:
@@ -49,18 +51,25 @@ def _assigned(names: str) -> str:
 
 _LOGIN_NAMES = r"user(?:_?name)?|login|uid|(?:client|app|account|key)_?(?:id|sid|name)"
 _HOST_NAMES = "host(?:name)?|server|endpoint"
-_URL_USER = r"[^\s:/@]{1,64}"
+_SECRET_LABEL = _assigned("password|passwd|secret|token|api_?key")
+_PLAIN_VALUE = "[A-Za-z0-9+/_.=-]+"
+# Up to the closing quote or the end of the line; without quotes, up to white space but for closing punctuation.
+_WHOLE_VALUE = "|".join(
+    [*(rf"(?<={quote})(?:[^{quote}\\\r\n]++|\\.?)++" for quote in "\"'"), r"""(?<!["'])[^\s"']\S*(?<![,;)\]}"'])"""]
+)
+_URL_USER = r"[^\s:/@]++"
 
 PARTS = (
-    Part("assign", "secret", "[A-Za-z0-9+/_.=-]+", _assigned("password|passwd|secret|token|api_?key"), 12, weak_from=4),
+    Part("assign", "secret", _PLAIN_VALUE, _SECRET_LABEL, strong_from=12, weak_from=4),
     Part("access", "identifier", "AKIA[A-Z0-9]{14,}", strong_from=18),
     Part("hex", "secret", "[0123456789abcdef]{16,}", strong_from=16),
+    Part("whole_value", "secret", _WHOLE_VALUE, _SECRET_LABEL, 12, weak_from=4, unless=rf"^{_PLAIN_VALUE}\z"),
     # Forty characters of Base64 in both cases, as the secret half of an access key has them.
     Part("key", "secret", "(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))(?![^a-z]{40}|[^A-Z]{40}).{40}"),
-    Part("url_password", "secret", r"[^\s/@]{1,256}(?=@)", f"://{_URL_USER}:"),
+    Part("url_password", "secret", r"[^\s/@]++(?=@)", f"://{_URL_USER}:"),
     Part("login", "identifier", "[A-Za-z0-9_.@-]+", "(?<![A-Za-z])" + _assigned(_LOGIN_NAMES), weak_from=2),
     Part("host", "endpoint", "[A-Za-z0-9.-]++(?!://)(?::[0-9]+)?", "(?<![A-Za-z])" + _assigned(_HOST_NAMES)),
-    Part("url", "endpoint", "[A-Za-z0-9.-]+(?::[0-9]+)?", rf"[a-z]{{2,12}}://(?:{_URL_USER}(?::[^\s/@]{{0,256}})?@)?"),
+    Part("url", "endpoint", "[A-Za-z0-9.-]+(?::[0-9]+)?", rf"[a-z]{{2,12}}://(?:{_URL_USER}(?::[^\s/@]*+)?@)?"),
 )
 # An empty line, the heading of a section or a document separator begins a new scope.
 _SCOPE_BREAK = Part("break", "scope", r"\n[ \t\r]*+(?=\n|\[[^\]\n]{1,80}\]\r?\n|---)")
@@ -72,7 +81,8 @@ def find_secrets(documents: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     A finding has its ``kind`` and ``role``; ``start``, ``value_start`` and ``end`` in code points; whether it is
     ``strong``; and for each other role the start of the nearest linked part, if one is at most ``max_gap`` characters
     away in the same scope. Each input row gives one row, also where its id is null or repeated. Null and empty texts
-    have no findings, and an empty table gives no rows.
+    have no findings, and a text of any length is read whole. Further columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     texts = keyed_texts(documents)
     finding = F.struct("start", "kind_no", "kind", "role", "value_start", "end", "strong", *map(_link_column, ROLES))
@@ -155,6 +165,7 @@ def _matches(part: Part, kind_no: int) -> Column:
 
     def measured(each: Column, number: Column) -> Column:
         value_length = F.length(each["value"])
+        is_left = each["value"].rlike(part.unless) if part.unless else F.lit(False)
         return F.struct(
             F.lit(kind_no).alias("kind_no"),
             F.lit(part.kind).alias("kind"),
@@ -163,7 +174,7 @@ def _matches(part: Part, kind_no: int) -> Column:
             F.length(each["before"]).alias("skipped"),
             F.length(each["match"]).alias("length"),
             value_length.alias("value_length"),
-            (value_length >= part.weak_from).alias("is_candidate"),
+            ((value_length >= part.weak_from) & ~is_left).alias("is_candidate"),
             (value_length >= part.strong_from if part.strong_from else F.lit(False)).alias("strong"),
         )
 

@@ -44,8 +44,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of its strong findings, and the ``spans`` of these and the linked ones."""
-    strong = F.filter("findings", lambda each: each["strong"])
+    """Per document, counts and a digest of its strong findings of three basic kinds, and the ``spans`` of all."""
+    basic_kinds = ("assign", "access", "hex")
+    strong = F.filter("findings", lambda each: each["strong"] & each["kind"].isin(*basic_kinds))
 
     def number_of(kind: str) -> Column:
         return F.size(F.filter(strong, lambda each: each["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -55,7 +56,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return credentials.find_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
-        *map(number_of, ("assign", "access", "hex")),
+        *map(number_of, basic_kinds),
         F.sha2(listed(strong), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
