@@ -39,11 +39,20 @@ def test_clustered_rows_are_copied_only_to_the_groups_near_them(spark, monkeypat
 def test_ties_a_hot_vector_and_odd_rows(spark, largest):
     scattered = np.random.default_rng(3).integers(-largest, largest, (200, 4)).tolist()
     rows = list(enumerate([*scattered, *[[2, 1, 0, 2]] * 100, [0] * 4, [], [2]]))
-    unusable = [(900, None), (901, [1, None]), (None, [1, 1]), (902, [2**40, 0]), (0, [largest] * 4), rows[1]]
-    found = top_k(vectors(spark, rows[::2] + unusable[:4]), vectors(spark, rows + unusable), 3, SMALL_TILES)
+    unusable = [(900, None), (901, [1, None]), (None, [1, 1]), (0, [largest] * 4), rows[1]]
+    found = top_k(vectors(spark, rows[::2] + unusable[:3]), vectors(spark, rows + unusable), 3, SMALL_TILES)
     assert_same_rows(rows_of(found), brute_force(rows[::2], rows, 3))
 
 
+def test_vectors_of_any_size_take_part_unless_a_returned_score_overflows(spark):
+    long = 256 * 2 * 10**7
+    rows = [(0, [256, 0]), (1, [long, 0]), (2, [128, 0]), (3, [-(2**62), -(2**62)]), (50, [0, long])]
+    asking, table = [rows[0], rows[-1]], vectors(spark, rows)
+    assert_same_rows(rows_of(top_k(vectors(spark, asking), table, 3)), brute_force(asking, rows, 3))
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_k(vectors(spark, asking), table, 4).collect()
+
+
 def test_fewer_rows_than_asked_for_or_none(spark):
     two, none = vectors(spark, [(1, [1]), (2, [-3])]), vectors(spark, [])
     assert rows_of(top_k(two, two, 5)) == [(1, 1, 2, -3), (2, 1, 1, -3)]

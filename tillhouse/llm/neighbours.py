@@ -21,6 +21,8 @@ from tillhouse.llm.arrays import as_lists, list_parts, map_slices, offsets_of, r
 from tillhouse.sources.tables import empty_table
 
 _SCORES_AT_ONCE = 2**20
+# A score beyond 64 bits is held as this one, or as its negative, until it turns out whether it is among the best.
+_OVERFLOW = 2**63 - 1
 _SAMPLE_PER_PIVOT = 8
 _LLOYD_STEPS = 4
 # Distances on the unit sphere are compared with this allowance for rounding, which also keeps ties.
@@ -103,8 +105,9 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, partitioning: Partitionin
 
     Both tables have ``vec_id`` and a ``vector`` of integers. A query never finds its own id, gets fewer rows if there
     are fewer, and ties go to the smaller id. Short vectors are padded with zeros. A row takes no part if its id, its
-    vector or a component is null, or if its score with itself would not fit 64 bits. A repeated id counts once, with
-    its smallest vector. If either table is empty, so is the result.
+    vector or a component is null. A repeated id counts once, with its smallest vector. Scores are exact at any size of
+    the vectors; the job fails only if one that it has to return does not fit 64 bits. Further columns are ignored,
+    whatever their names. If either table is empty, so is the result.
     """
     queries, data = materialize(_usable(queries)), materialize(_usable(data))
     size, width, square = data.agg(F.count("*"), F.max(F.size("vector")), F.max("square")).first()
@@ -122,13 +125,15 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, partitioning: Partitionin
     tiles = tiled_queries.groupBy("tile").cogroup(tiled_data.groupBy("tile"))
     local = tiles.applyInArrow(lambda a, b: _best(a, b, sphere, k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return local.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = local.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    too_large = F.raise_error(F.format_string("The score of %d and %d does not fit 64 bits.", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(too_large))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = typed.where(F.col("vec_id").isNotNull() & (square < 2.0**63))
+    whole = typed.where(F.col("vec_id").isNotNull() & square.isNotNull())
     return whole.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("square", square)
 
 
@@ -215,15 +220,11 @@ def _best(queries: pa.Table, data: pa.Table, sphere: Sphere, k: int) -> pa.Table
     data = data.sort_by("vec_id")
     query_ids, ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
     left, right = sphere.matrix(queries["vector"]), sphere.matrix(data["vector"])
-    # Doubles multiply far faster than integers, and just as exactly while every sum stays below 2 ** 53.
-    if np.linalg.norm(left, axis=1).max(initial=0) * sphere.radius < 2**52:
-        left, right = left.astype(float), right.astype(float)
-
     found, taken = [np.empty((3, 0), np.int64)], np.iinfo(np.int64).min
     step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
     for first in range(0, len(query_ids), step):
         asking = query_ids[first : first + step]
-        scores, rows = (left[first : first + step] @ right.T).astype(np.int64), np.arange(len(asking))
+        scores, rows = _inner_products(left[first : first + step], right), np.arange(len(asking))
         scores[asking[:, None] == ids] = taken
         for _ in range(min(k, len(ids))):
             best = scores.argmax(axis=1)
@@ -233,5 +234,18 @@ def _best(queries: pa.Table, data: pa.Table, sphere: Sphere, k: int) -> pa.Table
     return pa.table(dict(zip(("query_id", "vec_id", "score"), found[:, found[2] != taken])))
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Doubles multiply far faster than integers, and just as exactly while every sum stays below 2 ** 53."""
+    left_norms, right_norms = (np.linalg.norm(side, axis=1) for side in (left, right))
+    if left_norms.max(initial=0) * right_norms.max(initial=0) < 2**52:
+        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
+    scores = left @ right.T
+    for row, norm in enumerate(left_norms):
+        at_risk = np.flatnonzero(norm * right_norms >= 2**62)
+        exact = right[at_risk].astype(object) @ left[row].astype(object)
+        scores[row, at_risk] = [max(-_OVERFLOW, min(score, _OVERFLOW)) for score in exact]
+    return scores
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T, 0))
