@@ -1,13 +1,17 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import random
 import re
+from ipaddress import ip_address
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import documents, odd_rows
+from tests.llm.support import documents, odd_rows, prose
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.tables import frame
-from tillhouse.llm.entities import POOL_OF, find_mentions, luhn_remainder
+from tillhouse.llm import queries
+from tillhouse.llm.entities import POOL_OF, find_mentions, iban_remainder, luhn_remainder
 from tillhouse.llm.pii import assign_surrogates, key_from_corpus, pseudonymize
 from tillhouse.llm.surrogates import draw
 
@@ -63,11 +67,75 @@ def test_clean_and_odd_rows_are_left_alone_and_repeats_agree(rewritten, texts):
     assert [doc_id for doc_id, text, *_ in rewritten if text == texts[1]] == [None, 1, 1]
 
 
-def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark):
-    values = [f"{n:02d}" for n in range(40)]
-    entities = frame(spark, "kind string, value string", [("phone", value) for value in values * 2])
-    surrogates = [surrogate for (surrogate,) in rows_of(assign_surrogates(entities, KEY), "surrogate")]
-    assert len(set(surrogates)) == len(surrogates) == len(values) and not set(surrogates) & set(values)
+def gender_of(surrogate):
+    name = surrogate.capitalize()
+    return POOL_OF[name][1] if name in POOL_OF else "female" if name.endswith(("a", "ette")) else "male"
+
+
+def test_names_are_found_by_their_context_and_by_what_the_corpus_shows(spark):
+    forms = {
+        "Mrs. Jennifer Williams": (r"Mrs\. (\w+) \w+", "female"),
+        "Mr. Robert Johnson": (r"Mr\. (\w+) \w+", "male"),
+        "Yesterday Robert Johnson met Jennifer Williams": (r"Yesterday \w+ \w+ met (\w+) \w+", "female"),
+        "John F. Kennedy": (r"(\w+) F\. \w+", "male"),
+        "JOHN SMITH": (r"([^a-z ]+) [A-Z]+", "male"),
+        "ROBERT JOHNSON": (r"([^a-z ]+) [A-Z]+", "male"),
+        "Smith, John": (r"\w+, (\w+)", "male"),
+        "Ingrid O'Neill said that she would": (r"(\w+) \w'\w+ said that she would", "female"),
+        "Luca Ferri said that he would": (r"(\w+) \w+ said that he would", "male"),
+    }
+    ordinary = ["New York is new to us, and new to them", "THE END", "Later, Maria left.", "Thanks, John", "thanks all"]
+    ordinary += ["see the Quill Register", "under Apache License terms", "Quillby New and others"]
+    found = dict(rows_of(pseudonymize(documents(spark, enumerate([*forms, *ordinary])), KEY), "doc_id", "text"))
+    given = [re.fullmatch(form, found[doc_id])[1] for doc_id, (form, _) in enumerate(forms.values())]
+    assert [*map(gender_of, given)] == [gender for _, gender in forms.values()]
+    assert (given[0], given[1].upper(), given[3]) == (given[2], given[5], given[6])
+    for doc_id, text in enumerate(forms):
+        assert set(re.findall(r"[A-Z]\w{3,}", text)) & set(re.findall(r"\w+", found[doc_id])) <= {"Yesterday"}
+    assert [*found.values()][len(forms) :] == ordinary
+
+
+def test_further_formats_stay_valid(spark):
+    values = ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8A2E:0370:7334"]
+    values += ["3782 822463 10005", "GB82 WEST 1234 5698 7654 32"]
+    ((text, kinds),) = rows_of(pseudonymize(documents(spark, [(1, " | ".join(values))]), KEY), "text", "kinds")
+    short, long, card, account = after = text.split(" | ")
+    assert kinds == ["ip", "ip", "card", "iban"] and [*map(len, after)] == [*map(len, values)]
+    assert ip_address(short) == ip_address(long) and not set(after) & set(values)
+    assert (luhn_remainder(card.replace(" ", "")), iban_remainder(account.replace(" ", ""))) == (0, 1)
+
+
+def test_planted_entities_are_replaced_one_to_one_and_nothing_else_is(spark):
+    chance = random.Random(8)
+    names = [word.capitalize() + "x" for word in set(prose("names", 400, "lu").split())]
+    entities = [f"{names.pop()} {names.pop()}" for _ in range(60)] + [f"900-12-{n:04d}" for n in range(60)]
+    entities += [f"user{n}@example.com" for n in range(60)] + [f"192.0.2.{n}" for n in range(60)]
+    texts = [" ".join(f"{prose(chance.random(), 6)} {chance.choice(entities)}" for _ in range(8)) for _ in range(200)]
+    found = rows_of(pseudonymize(documents(spark, enumerate(texts)), KEY), "doc_id", "text")
+
+    mapping = {pair for doc_id, text in found for pair in zip(texts[doc_id].split(), text.split(), strict=True)}
+    replaced, planted = {old: new for old, new in mapping if old != new}, set(" ".join(entities).split())
+    assert replaced.keys() == planted & {old for old, _ in mapping} and not planted & set(replaced.values())
+    assert len(mapping) == len({old for old, _ in mapping}) == len({new for _, new in mapping})
+
+
+def test_the_job_leaves_no_email_as_it_was(spark, medium_dir):
+    def emails(texts):
+        return set(re.findall(r"\b[\w.]+@\w+(?:\.\w+)+", " ".join(text for text in texts if "@" in (text or ""))))
+
+    before = emails(pq.read_table(f"{medium_dir}/documents.parquet")["text"].to_pylist())
+    after = emails(text for (text,) in rows_of(queries.pii_surrogates(spark, medium_dir), "text"))
+    assert len(before) == len(after) > 0 and not before & after
+
+
+def test_a_half_full_format_keeps_its_shape_and_a_fuller_one_is_refused(spark):
+    def surrogates_of(count):
+        entities = frame(spark, "kind string, value string", [("phone", f"{n:02d}") for n in range(count)] * 2)
+        return [surrogate for (surrogate,) in rows_of(assign_surrogates(entities, KEY), "surrogate")]
+
+    assert surrogates_of(50) == [str(n) for n in range(50, 100)]
+    with pytest.raises(ValueError, match="no free value"):
+        surrogates_of(51)
 
 
 def test_surrogates_depend_on_the_key_and_a_derived_key_on_the_corpus(spark):

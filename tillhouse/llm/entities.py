@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 import regex
@@ -17,49 +19,87 @@ GIVEN_NAMES = {
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος",
 }
 POOL_OF = {name: pool for pool, names in GIVEN_NAMES.items() for name in names.split()}
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Titles and pronouns, each with 1 if it is female, -1 if it is male, and else 0.
+TITLES = {
+    **dict.fromkeys("Mrs Ms Miss Lady Frau Madame Mme Mlle Señora Sra Doña".split(), 1),
+    **dict.fromkeys("Mr Sir Lord Herr Monsieur Señor Sr".split(), -1),
+    **dict.fromkeys("Dr Prof".split(), 0),
+}
+PRONOUNS = dict.fromkeys("she her elle ella она".split(), 1) | dict.fromkeys("he him his il él он".split(), -1)
+# Endings that make a given name female where nothing else tells.
+FEMALE_ENDINGS = "a ie ine elle ette een lyn beth а я α η".split()
+# Words that often begin a sentence before a name, and are none however small the corpus.
+OPENERS = "A After And As At But By Dear For From Hello Hi If In Later On The Then To Today When With Yesterday".split()
+# Words that make a run of capitalised words the name of a thing or a body.
+IMPERSONAL = "Avenue Bank Commons Company Corporation Foundation Inc Licence License Ltd Road Street University".split()
 # Endings that mark the gender of a Russian or Greek surname. They stay, so relatives keep a common stem.
 GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ου ης η ας α".split()
 
-_NAME_CUE = "|".join([*POOL_OF, *(rf"{title}\.?" for title in TITLES)])
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 # Whatever has a mention matches this, which is simple enough for a linear-time engine to screen whole batches.
-MAY_HAVE_MENTION = rf"[0-9@]|(?:{_NAME_CUE}) \p{{Lu}}"
+MAY_HAVE_MENTION = rf"[0-9@]|(?:\p{{Lu}}[^ ]*[^ .!?]|{_TITLE}) \p{{Lu}}"
+_TITLE_WEIGHT = 10
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NUMBERS = (
     rf"(?<![0-9]\.)(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.[0-9])",
-    r"(?P<card>[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3})",
+    r"(?P<card>[0-9]{13,19}|[0-9]{4}[ -](?:[0-9]{6}[ -][0-9]{4,5}|(?:[0-9]{4}[ -]){2}[0-9]{1,7}))",
     r"(?P<national_id>[0-9]{3}-[0-9]{2}-[0-9]{4})",
     # A country code is not personal, and without it the ways of writing one number agree.
     r"(?:\+1[ .-]?)?(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})",
     r"\+(?:[0-9]{1,3}[ .-]|1|[0-9]{2})(?P<phone>(?:\([0-9]{1,4}\) ?)?[0-9](?:[ -]?[0-9]){6,10})(?!\.[0-9])",
 )
 _EMAIL = r"(?<![\w.+-])[.+-]*+(?P<email>[\w.+-]++@[\w-]++(?:\.[\w-]+)+)"
-_FORMATTED = regex.compile(rf"{_EMAIL}|(?=[0-9(+])(?<!\w)(?:{'|'.join(_NUMBERS)})(?!\w)")
-_CAPITALISED = r"\p{Lu}\p{Ll}+(?:['’-]?\p{Lu}\p{Ll}+)*\b"
-_PERSON = regex.compile(rf"\b(?P<cue>{_NAME_CUE})(?: (?P<name>{_CAPITALISED})){{1,3}}")
+_IBAN = r"(?P<iban>[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))"
+_IPV6 = r"(?<!:)(?P<ip>(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?!:\w|\.[0-9])"
+_FORMATTED = regex.compile(rf"{_EMAIL}|(?<!\w)(?:{_IBAN}|{_IPV6}|(?=[0-9(+])(?:{'|'.join(_NUMBERS)}))(?!\w)")
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:['’-]?\p{Lu}\p{Ll}+)*\b"
+_WORD, _SHOUTED = rf"(?!(?:{_TITLE}|{'|'.join(OPENERS)}),? )(?P<name>{_CAPITALISED})", r"(?P<name>\p{Lu}{2,}\b)"
+_INITIALS = r"(?:\p{Lu}\. ?){0,3}"
+_RUN = regex.compile(
+    rf"\b(?=\p{{Lu}})(?:(?P<title>{_TITLE}) {_INITIALS})?"
+    rf"(?:{_WORD}(?: {_INITIALS}{_WORD})*+|{_SHOUTED}(?: {_INITIALS}{_SHOUTED})*+)"
+)
+_SURNAME_FIRST = regex.compile(rf"\b(?=\p{{Lu}})(?:{_WORD}|{_SHOUTED}), (?={_WORD}(?! \p{{Lu}}\p{{L}}))")
+_AFTER_ARTICLE = regex.compile(r"(?<=\b[Tt]he (?:\p{Lu}{2,} )?)")
+_PRONOUN = regex.compile(rf"\P{{Lu}}{{0,100}}?\b((?i:{'|'.join(PRONOUNS)}))\b")
 _NAME_LIKE = regex.compile(r"\b\p{Lu}\p{L}+(?:['’-]\p{Lu}\p{L}+)*\b")
 _STEM = regex.compile(rf"(.{{3,}}?)(?i:{'|'.join(GENDERED_ENDINGS)})")
 
 
 class Mention(NamedTuple):
-    """Mentions of one ``kind`` and ``value`` mean the same entity, however they are written."""
+    """Mentions of one ``kind`` and ``value`` mean the same entity, however they are written.
+
+    A name that only its shape suggests counts ``if_given``, a word, is a given name by the corpus, and
+    ``unless_ordinary`` is an ordinary word there. In turn, a surname may be evidence that ``vouches`` for the word
+    before it, and a given name has a ``femininity`` from the words around it.
+    """
 
     start: int
     end: int
     kind: str
     value: str
+    if_given: str | None = None
+    unless_ordinary: str | None = None
+    vouches: bool = False
+    femininity: int = 0
 
 
 def find_mentions(text: str) -> list[Mention]:
-    """The mentions in order, none overlapping another."""
-    mentions = []
+    """The mentions in order. Only the readings of one name-shaped word overlap."""
+    mentions, taken_until = [], 0
     for mention in sorted([*_formatted(text), *_names(text)], key=lambda each: (each.start, -each.end)):
-        if not mentions or mention.start >= mentions[-1].end:
+        if mention.start >= taken_until:
             mentions.append(mention)
+            taken_until = mention.start if mention.kind in ("given_name", "surname") else mention.end
     return mentions
 
 
+def iban_remainder(account: str) -> int:
+    """1 for an account number whose check digits are right."""
+    return int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97
+
+
 def luhn_remainder(digits: str) -> int:
     """0 for a number whose last digit is its check digit."""
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10
@@ -68,31 +108,70 @@ def luhn_remainder(digits: str) -> int:
 def _formatted(text: str) -> Iterator[Mention]:
     for match in _FORMATTED.finditer(text):
         kind, written = next((kind, written) for kind, written in match.groupdict().items() if written)
-        if kind == "email":
-            value = written.lower()
-        elif kind == "ip":
-            value = ".".join(str(int(octet)) for octet in written.split("."))
-        else:
-            value = "".join(filter(str.isdigit, written))
-        # Sixteen digits are taken for a card even if mistyped; other lengths must prove it by their check digit.
-        if kind != "card" or len(value) == 16 or not luhn_remainder(value):
+        if value := _value(kind, written):
             yield Mention(*match.span(kind), kind, value)
 
 
+def _value(kind: str, written: str) -> str | None:
+    """What all ways of writing an entity have in common; None if it only looks like one."""
+    if kind == "email":
+        return written.lower()
+    if kind == "ip" and ":" in written:
+        with suppress(ValueError):
+            groups = IPv6Address(written).exploded.split(":")
+            return ":".join(f"{int(group, 16):x}" for group in groups) if regex.match(r"\w*[0-9]", written) else None
+        return None
+    if kind == "ip":
+        return ".".join(str(int(octet)) for octet in written.split("."))
+    value = "".join(filter(str.isalnum, written))
+    # Sixteen digits are taken for a card even if mistyped; other lengths must prove it by their check digit.
+    if kind == "card" and len(value) != 16 and luhn_remainder(value):
+        return None
+    return None if kind == "iban" and iban_remainder(value) != 1 else value
+
+
 def _names(text: str) -> Iterator[Mention]:
-    """Names that follow a title or a known given name, and every other place of the text that repeats one of them."""
-    introduced = set()
-    for match in _PERSON.finditer(text):
-        words = [match["cue"], *match.captures("name")]
-        if len(set(words)) == len(words):
-            introduced.update(_entity(word) for word in words if word.rstrip(".") not in TITLES)
-    for match in _NAME_LIKE.finditer(text) if introduced else ():
-        kind, value = entity = _entity(match[0])
-        if entity in introduced:
-            yield Mention(match.start(), min(match.start() + len(value), match.end()), kind, value)
-
-
-def _entity(word: str) -> tuple[str, str]:
-    if word.capitalize() in POOL_OF:
-        return "given_name", word.lower()
-    return "surname", (stem[1] if (stem := _STEM.fullmatch(word)) else word).lower()
+    """The words that stand like names, and every other place of the text that repeats one of them."""
+    readings, places = {}, set()
+    for mention in (*_runs(text), *_surnames_first(text)):
+        readings.setdefault((mention.kind, mention.value), set()).add((mention.if_given, mention.unless_ordinary))
+        places.add((mention.start, mention.kind, mention.if_given, mention.unless_ordinary))
+        yield mention
+    for match in _NAME_LIKE.finditer(text) if readings else ():
+        for kind in ("given_name", "surname"):
+            mention = _name(match[0], match.start(), kind)
+            for conditions in readings.get((kind, mention.value), ()):
+                if (mention.start, kind, *conditions) not in places:
+                    yield Mention(*mention[:4], *conditions)
+
+
+def _runs(text: str) -> Iterator[Mention]:
+    """In up to four capitalised words, each may be a given name and the next its surname. A title settles it."""
+    for match in _RUN.finditer(text):
+        words, starts, title = match.captures("name"), match.starts("name"), match["title"]
+        if len(words) > 4 or len(set(words)) < len(words) or (not title and any(word in IMPERSONAL for word in words)):
+            continue
+        if title and len(words) == 1:
+            yield _name(words[0], starts[0], "given_name" if words[0].capitalize() in POOL_OF else "surname")
+        for number, word in enumerate(words[:-1]):
+            pronoun = _PRONOUN.match(text, match.end())
+            cues = _TITLE_WEIGHT * TITLES[title.rstrip(".")] if title else 0
+            cues += PRONOUNS.get(pronoun[1].lower(), 0) if pronoun else 0
+            condition = None if title or word.capitalize() in POOL_OF else word.lower()
+            is_telling = not word.isupper() and not _AFTER_ARTICLE.match(text, match.start())
+            yield _name(word, starts[number], "given_name", condition)._replace(femininity=cues)
+            yield _name(words[number + 1], starts[number + 1], "surname", condition)._replace(vouches=is_telling)
+
+
+def _surnames_first(text: str) -> Iterator[Mention]:
+    for match in _SURNAME_FIRST.finditer(text):
+        (last, first), starts = match.captures("name"), match.starts("name")
+        conditions = None if first in POOL_OF else first.lower(), _name(last, 0, "surname").value
+        yield _name(last, starts[0], "surname", *conditions)
+        yield _name(first, starts[1], "given_name", *conditions)
+
+
+def _name(word: str, start: int, kind: str, *conditions: str | None) -> Mention:
+    if kind == "surname" and (stem := _STEM.fullmatch(word)):
+        word = stem[1]
+    return Mention(start, start + len(word), kind, word.lower(), *conditions)

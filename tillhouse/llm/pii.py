@@ -1,46 +1,56 @@
 """Replace personal data with surrogates, so that texts stay natural while nobody in them can be reached.
 
 Across the whole corpus one entity always gets the same surrogate, no two entities share one, and no surrogate is a
-value that really occurs. Given names, which identify nobody by themselves, are permuted within script and gender.
+value that really occurs. Given names, which identify nobody by themselves, may be swapped for each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tillhouse.execution import materialize
 from tillhouse.llm.arrays import map_slices, small_slices
 from tillhouse.llm.corpus import texts_of
 from tillhouse.llm.entities import MAY_HAVE_MENTION, find_mentions
+from tillhouse.llm.names import confirmed
 from tillhouse.llm.surrogates import draw, fit_into
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.picking import first_per_key
 from tillhouse.operators.unions import union_all
 
 _ENTITY = ["kind", "value"]
-_MENTIONS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()}))
+_MENTIONS = """ARRAY<STRUCT<start: INT, end: INT, kind: STRING, value: STRING,
+                            if_given: STRING, unless_ordinary: STRING, vouches: BOOLEAN, femininity: INT>>"""
+_MAX_DRAWS = 4096
 
 
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """``doc_id``, the ``text`` with surrogates, the number ``n_replaced`` of mentions, and their ``kinds`` in order.
 
-    Names, emails, phones, IPv4 addresses, payment cards and national ids are replaced. Whoever has ``key`` can test
-    guesses at the originals, so keep it secret. Each input row gives one row, also where its id is null or repeated.
-    A text without mentions is unchanged, a null text gives an empty one, and an empty table gives no rows.
+    Names, emails, phones, IP addresses, payment cards, bank accounts and national ids are replaced. Whoever has ``key``
+    can test guesses at the originals, so keep it secret. Each input row gives one row, also where its id is null or
+    repeated. A text without mentions is unchanged, a null text gives an empty one, and one of any length is read whole.
+    Further columns are ignored, whatever their names, and an empty table gives no rows.
     """
     texts = texts_of(documents)
     # Reading the corpus twice is cheaper than storing or shuffling the many texts that have nothing to replace.
     clean = _detected(texts, with_mentions=False).select("doc_id", "text", F.col("mentions.kind").alias("kinds"))
     affected = materialize(_detected(texts, with_mentions=True).withColumn("row", F.monotonically_increasing_id()))
 
-    mentions = affected.select("row", F.inline("mentions"))
+    candidates, place = affected.select("row", F.inline("mentions")), ["row", "start"]
+    readings = confirmed(candidates, texts).select(*place, "end", *_ENTITY, "gender")
+    # A word that may be a given name or a surname is the former.
+    mentions = materialize(first_per_key(readings, place, ["kind"]))
     resolved = lookup(mentions, assign_surrogates(mentions, key), _ENTITY)
     edit = F.struct("start", "end", "kind", "surrogate")
     edits = resolved.groupBy("row").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
@@ -53,22 +63,29 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``, distinct within its kind.
 
     All entities draw at once. A draw fails if it is a real value or was given out before, and of several entities with
-    the same draw the smallest wins; only the losers draw again. The result does not depend on the order of rows.
+    the same draw one wins; only the losers draw again, and ever more values at a time. The result does not depend on
+    the order of rows. Given names need a ``gender``. If a format has no free value left, ``ValueError`` is raised.
     """
-    real = pending = materialize(entities.select(*_ENTITY).distinct())
-    settled = []
-    for attempt in count():
-        schema = "kind STRING, value STRING, surrogate STRING"
-        draws = map_slices(pending, partial(_draw_all, key=key, attempt=attempt), schema, "value")
+    prepare_workers(entities.sparkSession)
+    gender = "gender" if "gender" in entities.columns else "string(NULL) AS gender"
+    real = pending = materialize(entities.selectExpr(*_ENTITY, gender).distinct())
+    settled, attempts = [], range(1)
+    while True:
+        schema = "kind STRING, value STRING, attempt BIGINT, surrogate STRING"
+        draws = pending.mapInArrow(partial(_draws, key, attempts), schema)
         reserved = real.where("kind <> 'given_name'").selectExpr("kind", "value AS surrogate")
         claims = union_all([draws, reserved, *(earlier.drop("value") for earlier in settled)])
         judged = claims.groupBy("kind", "surrogate").agg(
-            F.expr("min(value) AS value"), F.expr("any(value IS NULL) AS taken")
+            F.expr("min((attempt, value)) AS winner"), F.expr("any(value IS NULL) AS taken")
         )
-        settled.append(materialize(judged.where("NOT taken").select(*_ENTITY, "surrogate")))
+        won = judged.where("NOT taken").select("kind", "winner.*", "surrogate")
+        settled.append(materialize(first_per_key(won, _ENTITY, ["attempt"]).select(*_ENTITY, "surrogate")))
         pending = materialize(pending.join(settled[-1], _ENTITY, "left_anti"))
         if pending.isEmpty():
             return union_all(settled)
+        if len(attempts) == _MAX_DRAWS and settled[-1].isEmpty():
+            raise ValueError(f"A format of {pending.first().kind} has no free value left for a surrogate.")
+        attempts = range(attempts.stop, attempts.stop + min(8 * len(attempts), _MAX_DRAWS))
 
 
 def key_from_corpus(documents: DataFrame) -> bytes:
@@ -80,6 +97,8 @@ def key_from_corpus(documents: DataFrame) -> bytes:
 
 def _detected(texts: DataFrame, with_mentions: bool) -> DataFrame:
     """The rows that have ``mentions``, or those that have none."""
+    prepare_workers(texts.sparkSession)
+    arrow_type = to_arrow_type(DataType.fromDDL(_MENTIONS))
 
     def detect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -87,21 +106,24 @@ def _detected(texts: DataFrame, with_mentions: bool) -> DataFrame:
             for row in np.flatnonzero(pc.match_substring_regex(batch["text"], MAY_HAVE_MENTION)):
                 found[row] = [tuple(mention) for mention in find_mentions(batch["text"][row].as_py())]
             wanted = [bool(mentions) == with_mentions for mentions in found]
-            yield batch.append_column("mentions", pa.array(found, _MENTIONS)).filter(wanted)
+            yield batch.append_column("mentions", pa.array(found, arrow_type)).filter(wanted)
 
-    mentions = "ARRAY<STRUCT<start: INT, end: INT, kind: STRING, value: STRING>>"
-    return texts.mapInArrow(detect, f"doc_id BIGINT, text STRING, mentions {mentions}")
+    return texts.mapInArrow(detect, f"doc_id BIGINT, text STRING, mentions {_MENTIONS}")
 
 
-def _draw_all(batch: pa.RecordBatch, key: bytes, attempt: int) -> dict:
-    columns = batch.to_pydict()
-    return columns | {"surrogate": [draw(key, kind, value, attempt) for kind, value in zip(*columns.values())]}
+def _draws(key: bytes, attempts: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_slices(batches, "value"):
+        entities = [*zip(*batch.to_pydict().values())]
+        for attempt in attempts:
+            surrogates = [draw(key, kind, value, attempt, gender) for kind, value, gender in entities]
+            drawn = {"attempt": np.full(len(entities), attempt), "surrogate": surrogates}
+            yield pa.record_batch({name: batch[name] for name in _ENTITY} | drawn)
 
 
 def _rewrite(batch: pa.RecordBatch) -> dict:
     texts, kinds = [], []
     for text, edits in zip(batch["text"].to_pylist(), batch["edits"].to_pylist()):
-        pieces, done = [], 0
+        pieces, done, edits = [], 0, edits or []
         for start, end, kind, surrogate in map(dict.values, edits):
             pieces += [text[done:start], fit_into(text[start:end], kind, surrogate)]
             done = end

@@ -3,77 +3,123 @@
 from __future__ import annotations
 
 import hmac
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cache
+from hashlib import shake_256
 from itertools import chain, count, repeat
-from string import digits
-
-from tillhouse.llm.entities import GIVEN_NAMES, POOL_OF, luhn_remainder
-
-# After this many collisions a value grows by a character, so that no format can run out of stand-ins.
-ATTEMPTS_PER_LENGTH = 4
-
-# The vowels and the consonants of Latin, Cyrillic and Greek, so that invented names can be pronounced.
-_SOUNDS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
-
-Choose = Callable[[Sequence], object]
-
-
-def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A stand-in of the same type and shape. Without ``key`` it can be neither predicted nor traced back."""
+from math import gcd, prod
+from string import ascii_uppercase, digits
+
+from tillhouse.llm.entities import GIVEN_NAMES, iban_remainder, luhn_remainder
+
+# The vowels and the consonants of each script, so that invented names can be pronounced.
+_SOUNDS = {
+    "latin": ("aeiou", "bcdfghjklmnpqrstvwxyz"),
+    "cyrillic": ("аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"),
+    "greek": ("αεηιουω", "βγδζθκλμνξπρστφχψ"),
+}
+# How an invented given name ends, by script and gender.
+_NAME_ENDINGS = {
+    ("latin", "female"): "ina ella issa ette ia",
+    ("latin", "male"): "bert mund ardo ius ald",
+    ("cyrillic", "female"): "ина ия елла",
+    ("cyrillic", "male"): "ислав имир ий",
+    ("greek", "female"): "ίνα ία ούλα",
+    ("greek", "male"): "ιος άκης ας",
+}
+_ATTEMPTS_PER_LENGTH = 64
+
+
+def draw(key: bytes, kind: str, value: str, attempt: int, gender: str | None = None) -> str:
+    """A stand-in of the same type and format. Without ``key`` it can be neither predicted nor traced back.
+
+    The attempts walk through a keyed permutation of all values of the format, so they meet any that is still free.
+    Only names and emails, whose length is not fixed, go on with a letter more where theirs is crowded.
+    """
     if kind == "given_name":
-        return _next_in_pool(key, value)
-    numbers = (hmac.digest(key, f"{kind}|{attempt}|{step}|{value}".encode(), "sha256") for step in count())
-
-    def choose(options: Sequence) -> object:
-        return options[int.from_bytes(next(numbers)[:8], "big") % len(options)]
-
-    growth = attempt // ATTEMPTS_PER_LENGTH
+        return _given_name(key, value, gender, attempt)
     if kind == "ip":
-        return _address(value, growth, choose)
-    if kind == "email":
-        name, _, top_level = value.rpartition(".")
-        return f"{_redrawn(name.replace('@', '0' * growth + '@'), choose)}.{top_level}"
+        separator, base, top = (":", 16, 2**16) if ":" in value else (".", 10, 255)
+        parts = [range(base ** (len(part) - 1), min(base ** len(part), top)) for part in value.split(separator)]
+        # A run of zeros may be left out when an IPv6 address is written, so it has to stay.
+        parts = [[0] if (base, old) == (16, "0") else part for part, old in zip(parts, value.split(separator))]
+        return separator.join(format(part, "x" if base == 16 else "d") for part in _nth(key, value, parts, attempt))
     if kind == "card":
-        body = value[0] + _redrawn(value[1:-1] + "0" * growth, choose)
+        body = value[0] + "".join(_nth(key, value, [digits] * (len(value) - 2), attempt))
         return next(body + last for last in digits if luhn_remainder(body + last) == luhn_remainder(value))
-    return _redrawn(value + (value * growth)[:growth], choose)
+    if kind == "iban":
+        body = "".join(_nth(key, value, [digits if old in digits else ascii_uppercase for old in value[4:]], attempt))
+        return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{body}'):02d}{body}"
+    if kind == "email":
+        name, _, top_level = value.rpartition(".")
+        return f"{_word(key, value, [*map(_peers, name)], _SOUNDS['latin'], attempt)}.{top_level}"
+    if kind == "surname":
+        sounds = _SOUNDS[_script(value)]
+        pattern = [sounds[1 - place % 2] if _peers(old) in sounds else _peers(old) for place, old in enumerate(value)]
+        return _word(key, value, pattern, sounds, attempt)
+    return "".join(_nth(key, value, [*map(_peers, value)], attempt))
 
 
 def fit_into(written: str, kind: str, surrogate: str) -> str:
     """``surrogate`` with the punctuation of the number, or the capitals of the word, that it replaces."""
+    if kind == "ip" and ":" in written:
+        groups = (group for group in surrogate.split(":") if group != "0")
+        fitted = re.sub(r"\b0*[^0:][^:]*", lambda old: next(groups).zfill(len(old[0])), written)
+        return fitted.upper() if written.isupper() else fitted
     if kind == "ip":
         return surrogate
     if kind in ("email", "given_name", "surname"):
         models = chain(written, repeat(written[-1]))
         return "".join(new.upper() if old.isupper() else new for new, old in zip(surrogate, models))
     supply = iter(surrogate)
-    return "".join(next(supply) if old in digits else old for old in written) + "".join(supply)
+    return "".join(next(supply) if old.isalnum() else old for old in written)
 
 
-def _next_in_pool(key: bytes, name: str) -> str:
-    """The next name of the same script and gender in a keyed cycle, which is one to one and moves every name."""
-    pool = GIVEN_NAMES[POOL_OF[name.capitalize()]].lower().split()
+def _given_name(key: bytes, name: str, gender: str, attempt: int) -> str:
+    """The listed names of the same script and gender, from the one after this in a keyed cycle; then invented ones."""
+    script = _script(name)
+    pool = {name, *GIVEN_NAMES[script, gender].lower().split()}
     cycle = sorted(pool, key=lambda each: hmac.digest(key, each.encode(), "sha256"))
-    return cycle[cycle.index(name) - 1]
+    if attempt < len(cycle) - 1:
+        return cycle[cycle.index(name) - 1 - attempt]
+    vowels, consonants = _SOUNDS[script]
+    pattern = [consonants, vowels, consonants, _NAME_ENDINGS[script, gender].split()]
+    return _word(key, name, pattern, _SOUNDS[script], attempt)
+
+
+def _word(key: bytes, value: str, pattern: list[Sequence[str]], sounds: Sequence[str], attempt: int) -> str:
+    while attempt >= (size := min(prod(map(len, pattern)), _ATTEMPTS_PER_LENGTH)):
+        attempt, pattern = attempt - size, [sounds[pattern[0] == sounds[0]], *pattern]
+    return "".join(_nth(key, value, pattern, attempt))
+
+
+def _nth(key: bytes, value: str, pattern: Sequence[Sequence], attempt: int) -> list:
+    """One choice for each place of ``pattern``: a keyed start among all of them, and ``attempt`` keyed strides on."""
+    size = prod(map(len, pattern))
 
+    def keyed(label: str) -> int:
+        stream = shake_256(hmac.digest(key, f"{label}|{value}".encode(), "sha256"))
+        return int.from_bytes(stream.digest(size.bit_length() // 8 + 16), "big")
 
-def _address(value: str, growth: int, choose: Choose) -> str:
-    """Octets with as many digits as before; then any octets, and only when those run out a further one."""
-    by_length = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
-    octets = [range(1, 255)] * max(growth, 4) if growth else [by_length[len(octet)] for octet in value.split(".")]
-    return ".".join(str(choose(options)) for options in octets)
+    stride = next(stride for stride in count(keyed("stride") % size) if gcd(stride, size) == 1)
+    number, chosen = (keyed("start") + attempt * stride) % size, []
+    for options in pattern:
+        number, place = divmod(number, len(options))
+        chosen.append(options[place])
+    return chosen
 
 
-def _redrawn(value: str, choose: Choose) -> str:
-    return "".join(choose(_peers(character)) for character in value)
+def _script(word: str) -> str:
+    script = unicodedata.name(word[0], "").partition(" ")[0].lower()
+    return script if script in _SOUNDS else "latin"
 
 
 @cache
 def _peers(character: str) -> str:
     """What may stand for a character: a digit for a digit, a like letter of its script for a letter, else itself."""
-    for group in (digits, *_SOUNDS):
+    for group in (digits, *chain(*_SOUNDS.values())):
         if character in group:
             return group
     if not character.isalnum():
