@@ -1,8 +1,11 @@
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose
 from tests.support.comparing import assert_same_rows, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import language, queries
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.language import LanguageModel, Training, drop_rejected, identify
 
@@ -26,6 +29,30 @@ def test_each_script_of_a_language_gets_centroids_of_its_own(spark, model):
     ]
 
 
+def plain_counts(text):
+    """The hashed n-grams of a text, one character at a time."""
+    a, b, c, d, e, f = language._MULTIPLIERS.tolist()
+    codes = [ord(letter) * letter.isalpha() for letter in f" {text.lower()}  "]
+    triples = zip(codes, codes[1:], codes[2:])
+    grams = [gram for x, y, z in triples for gram in (y * a, x * b + y * c, (x * d + y * e + z * f) * (y > 0))]
+    return Counter(feature for gram in grams if (feature := gram % 2**32 * language._FEATURES >> 32))
+
+
+def test_weights_and_verdicts_equal_brute_force(spark, model):
+    training = [prose(n, 120, style) for n in range(40) for style in SYLLABLES]
+    holders = Counter(feature for text in training for feature in plain_counts(text))
+    idf = np.log((1 + len(training)) / (1 + np.array([holders[n] for n in range(language._FEATURES)]))) + 1
+    assert model.idf == pytest.approx(idf, rel=1e-5)
+
+    texts = [f"{prose(n, n, a)}, {prose(-n, 9, b).upper()}." for n in (2, 40) for a in LABELS for b in LABELS]
+    for doc_id, lang, score, _ in rows_of(identify(documents(spark, enumerate(texts)), model)):
+        vector = np.zeros(len(idf))
+        for feature, count in plain_counts(texts[doc_id]).items():
+            vector[feature] = (1 + np.log(count)) * idf[feature]
+        cosines = model.centroids @ vector / np.linalg.norm(vector)
+        assert (lang, score) == (model.languages[cosines.argmax()], pytest.approx(cosines.max(), abs=1e-5))
+
+
 def test_far_texts_are_rejected_but_short_ones_are_not(spark, model):
     kept = [(1, "kaki"), (2, prose(2, 3, "lu"))]
     far = [(3, "ελληνικό κείμενο " * 20), (4, "jumpy fjords vex glyph dwarfs " * 20), (5, "12 + 34"), (6, None)]

@@ -40,6 +40,18 @@ def test_counts_and_base_scores_are_exact(spark, model):
     assert sorted(row[4] for row in found) == pytest.approx(sorted(scores), rel=1e-12)
 
 
+def test_the_score_is_the_product_of_a_plain_softmax_for_every_choice(spark, model):
+    text, softmax = f"{skipping('scored', 5)} never seen", model.softmax
+    keys, slots, choices = model.vocabulary.read(pa.array([text]), model.features)
+    counts, expected = dict(rows_of(model.counts)), 0
+    for rows, prior, outcome in zip(choices.rows.T, choices.priors, choices.outcomes):
+        odds = np.exp(softmax.weights[rows].sum(axis=0, dtype=float)) * softmax.priors[prior]
+        expected += log10(odds[outcome] / odds.sum())
+    for key, slot in zip(keys[0].as_py(), slots):
+        expected += log10((counts.get(key, 0) + 0.5) / model.vocabulary.masses[slot])
+    assert rows_of(model.score(documents(spark, [(1, text)])), "score") == [(pytest.approx(expected, abs=1e-3),)]
+
+
 def test_skip_features_are_learned(spark, model):
     unseen = skipping("held out")
     rows = [(1, unseen), (2, unseen.replace("close1", "close2"))]

@@ -21,7 +21,7 @@ JOBS = [*jobs_in("llm").values(), corpus_pipeline.run]
 
 def write_folder(spark, folder, rows, items):
     tables = {
-        "documents": documents(spark, rows),
+        "documents": documents(spark, rows).selectExpr("*", "'made up' AS source", "bigint(length(text)) AS n_chars"),
         "benchmark": frame(spark, "item_id bigint, text string", items),
         "labels": frame(spark, "doc_id bigint, quality int, toxic int", []),
         "embeddings": spark.createDataFrame([], "vec_id bigint, embedding array<float>"),
@@ -62,3 +62,16 @@ def results_of_empty_tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_no_rows(results_of_empty_tables, job):
     assert results_of_empty_tables[job] == []
+
+
+def test_every_job_takes_a_text_of_several_megabytes(spark, tmp_path):
+    long, count = prose("long", 450_000), 12
+    rows = [(0, long, "ka"), (1, f"{long} {ITEM}", "ka"), *((n, prose(n, 80), "ka") for n in range(2, count))]
+    folder = write_folder(spark, tmp_path, rows, [(1, ITEM)])
+    jobs = {name: job for name, job in jobs_in("llm").items() if name not in ("nearest_vectors", "phrase_collocations")}
+    steps = (lambda job=job: job(spark, folder).collect() for job in jobs.values())
+    found = dict(zip(jobs, concurrently(spark, *steps)))
+    assert len(long) > 2**21 and {len(rows) for rows in found.values()} == {count}
+    copy = {name: next(row for row in rows if row.doc_id == 1) for name, rows in found.items()}
+    assert copy["near_duplicates"].class_id == copy["sketch_dedup"].component_id == 0
+    assert (copy["benchmark_contamination"].n_hit, copy["passage_dedup"].text) == (20, f" {ITEM}")
