@@ -18,27 +18,47 @@ from tillhouse.llm.queries import TOKENIZER
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are far from every language that ``lang`` names, null texts and those without a letter."""
+    """Drop the texts that are far from every language that ``lang`` names, null texts and those without a letter.
+
+    A text of any length is judged whole, and repeated rows share their fate. Further columns pass through, whatever
+    their names, and no rows give none.
+    """
     return language.drop_rejected(docs, language.LanguageModel.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies, that with the smallest id."""
+    """Keep one row of each group of copies and near copies, that with the smallest id.
+
+    Repeated rows are copies too, but rows without words all stay. A text of any length is compared whole. Further
+    columns pass through, whatever their names, and no rows give none.
+    """
     return similarity.keep_one_per_class(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's ``benchmark``; rows without words stay."""
+    """Drop the documents that quote the folder's ``benchmark``; rows without words stay.
+
+    A text of any length is searched whole, and repeated rows share their fate. Further columns pass through, whatever
+    their names, and no rows give none.
+    """
     return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with secrets and the parts linked to them masked."""
+    """Keep every row, with secrets and the parts linked to them masked.
+
+    A null text stays null, one of any length is searched whole, and repeated rows are masked alike. Further columns
+    pass through, whatever their names, and no rows give none.
+    """
     return credentials.mask_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, none for a null text, with their number and digests of them and of their decoding."""
+    """Each row's token ``ids``, none for a null text, with their number and digests of them and of their decoding.
+
+    A text of any length is encoded whole, and a repeated row each time. Further columns are left out, whatever their
+    names, and no rows give none.
+    """
     return bpe.digests(bpe.round_trip(docs, bpe.Vocabulary.from_file(TOKENIZER)))
 
 
