@@ -7,18 +7,24 @@ follows the list, else the titles and pronouns around all mentions of the name,
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize, materialize_measuring
-from tillhouse.llm.arrays import map_slices, string_parts, substrings
+from tillhouse.llm.arrays import small_slices, string_parts, substrings
 from tillhouse.llm.entities import FEMALE_ENDINGS, POOL_OF
 from tillhouse.llm.sieve import frequent_hashes
 from tillhouse.llm.words import split_words
 from tillhouse.operators.joins import broadcast_if_small, lookup
 
+# Every word of the corpus meets the sieve, so it is sized as for so many times the words that it is to pass.
+_SIEVE_ROOM = 16
+
 
 def confirmed(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidate mentions that the corpus bears out, those of given names with their ``gender``."""
@@ -38,11 +44,8 @@ def _verdicts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         F.expr("count(*) AS mentions"),
         F.expr("sum(femininity) AS femininity"),
     )
-    evidence, seen = materialize_measuring(evidence, words=F.count("*"))
-    if seen["words"]:
-        evidence = evidence.join(_in_lower_case(evidence, seen["words"], texts), "word", "left").fillna({"lower": 0})
-    else:
-        evidence = evidence.withColumn("lower", F.lit(0))
+    in_doubt = candidates.selectExpr("explode(if(vouches, array(value, if_given), array(unless_ordinary))) AS word")
+    evidence = evidence.join(_in_lower_case(in_doubt.dropna().distinct(), texts), "word", "left").fillna({"lower": 0})
     evidence = materialize(evidence.withColumn("is_ordinary", F.expr("lower >= mentions")))
     ordinary = evidence.where("is_ordinary").selectExpr("word AS value")
     vouching = lookup(candidates.where("vouches"), broadcast_if_small(ordinary), ["value"], "left_anti")
@@ -63,19 +66,26 @@ def _verdicts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _in_lower_case(words: DataFrame, count: int, texts: DataFrame) -> DataFrame:
+def _in_lower_case(words: DataFrame, texts: DataFrame) -> DataFrame:
     """How often each ``word`` stands between white space just as it is; a few others may be counted too."""
 
     def hashes_of(batch: pa.RecordBatch) -> tuple[np.ndarray, int]:
         return split_words(batch["text"], lower=False).hashes, 1
 
-    wanted = frequent_hashes(words.selectExpr("word AS text"), hashes_of, 1, 4 * count)
+    words, seen = materialize_measuring(words.selectExpr("word AS text"), count=F.count("*"))
+    if not seen["count"]:
+        return words.selectExpr("text AS word", "0L AS lower")
+    wanted = frequent_hashes(words, hashes_of, 1, _SIEVE_ROOM * seen["count"])
 
-    def occurrences(batch: pa.RecordBatch) -> dict:
-        found = split_words(batch["text"], lower=False)
-        passes = wanted.passes(found.hashes)
-        counts = substrings(string_parts(batch["text"])[0], found.starts[passes], found.ends[passes]).value_counts()
-        return dict(zip(("word", "count"), counts.flatten()))
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in small_slices(batches):
+            found = split_words(batch["text"], lower=False)
+            passes = wanted.passes(found.hashes)
+            hits = substrings(string_parts(batch["text"])[0], found.starts[passes], found.ends[passes])
+            counts.update(dict(zip(*(column.to_pylist() for column in hits.value_counts().flatten()))))
+        if counts:
+            yield pa.record_batch({"word": [*counts], "count": [*counts.values()]})
 
-    counts = map_slices(texts.select("text"), occurrences, "word STRING, count BIGINT")
+    counts = texts.select("text").mapInArrow(occurrences, "word STRING, count BIGINT")
     return counts.groupBy("word").agg(F.sum("count").alias("lower"))
