@@ -24,7 +24,7 @@ def unique(label, words):
 
 def brute_force(rows, size, percent=80):
     words = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{hash(tuple(each[at : at + size])) for at in range(max(len(each) - size + 1, bool(each)))} for each in words]
+    sets = [{hash(tuple(each[n : n + size])) for n in range(max(len(each) - size + 1, bool(each)))} for each in words]
     groups = [{number} for number in range(len(rows))]
     for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
         fewer, more = sorted([len(ours), len(theirs)])

@@ -28,7 +28,6 @@ from tillhouse.llm.arrays import (
     list_parts,
     map_slices,
     mix,
-    offsets_of,
     portions,
     row_numbers,
     row_sums,
