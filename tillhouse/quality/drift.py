@@ -30,9 +30,9 @@ from tillhouse.sinks.store import Snapshot
 def drift(store: Snapshot, warehouse: Snapshot, opening: Star) -> DataFrame:
     """One row per ``entity`` and ``source_key`` that disagrees, with the values of both sides as JSON.
 
-    The ``finding`` is 'store_only', 'warehouse_only' or 'differs', and then ``differing`` names the columns. The store's
-    customers and products are cleansed first, as the dimensions would. What the ``opening`` warehouse held before the
-    store existed is never 'warehouse_only'.
+    The ``finding`` is 'store_only', 'warehouse_only' or 'differs', and then ``differing`` names the columns. The
+    store's customers and products are cleansed first, as the dimensions would. What the ``opening`` warehouse held
+    before the store existed is never 'warehouse_only'.
     """
 
     def stored(table: normalized.Table) -> DataFrame:

@@ -66,7 +66,8 @@ class KeptTotals(EveryChoice):
         added = dict(zip(_TOTALS, self._run.append_split(totals, table, columns)))
 
         keys = {name: added[key].selectExpr(*_CELL, f"{key} AS key") for name, key in COUNTED.items()}
-        buckets = union_tagged(keys, "counted").groupBy(*_CELL, "counted", F.expr("bitmap_bucket_number(key) AS bucket"))
+        bucket = F.expr("bitmap_bucket_number(key) AS bucket")
+        buckets = union_tagged(keys, "counted").groupBy(*_CELL, "counted", bucket)
         self._run.append(_BITMAPS, buckets.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(key)) AS bitmap")))
 
     def _drop_all(self) -> None:

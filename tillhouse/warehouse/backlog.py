@@ -45,7 +45,7 @@ class Backlog:
         return snapshot.read(self._index, f"{ids}, shelf string")
 
     def take(self, run: Run, parents: Mapping[str, DataFrame]) -> DataFrame | None:
-        """Take out the shelves on which a line waits for one of ``parents``, given by id column; return all their lines.
+        """Take out the shelves on which a line waits for one of ``parents``, given by id column; return their lines.
 
         Those that must go on waiting are to be shelved again in the same run. Returns None if no shelf is due.
         """

@@ -51,7 +51,9 @@ class RangedTable:
         flags = {"_is_new": F.lit(True), "_is_changed": F.lit(False)}
         self._write(run, (), self._with_digest(rows), rows.count(), lambda dealt: dealt.withColumns(flags))
 
-    def changes(self, snapshot: Snapshot, sendings: DataFrame, prefilter: IdPrefilter, audited: bool = False) -> Changes:
+    def changes(
+        self, snapshot: Snapshot, sendings: DataFrame, prefilter: IdPrefilter, audited: bool = False
+    ) -> Changes:
         """What the ``sendings``, one per key and batch, do to the table. Their places are the ranges they fall in."""
         stored = prefilter.narrow(self._current_rows(snapshot, self._bounds(snapshot)).select(self.key, DIGEST))
         events = timeline(stored, self._with_digest(sendings), self.key, [DIGEST])
