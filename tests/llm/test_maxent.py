@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from math import log10
 
 import numpy as np
@@ -8,9 +9,13 @@ import pytest
 
 from tests.llm.support import documents, odd_rows
 from tests.support.comparing import rows_of
-from tillhouse.llm import queries
-from tillhouse.llm.maxent import MaxentModel
-from tillhouse.llm.softmax import SLOTS, WIDTH, Features, Softmax
+from tillhouse.llm import maxent, queries
+from tillhouse.llm.corpus import texts_of
+from tillhouse.llm.maxent import MaxentModel, Training
+from tillhouse.llm.outcomes import WIDTH, Tree
+from tillhouse.llm.packing import unpack
+from tillhouse.llm.softmax import Features, Softmax
+from tillhouse.llm.words import split_words
 
 
 def skipping(seed, pairs=60):
@@ -42,13 +47,15 @@ def test_counts_and_base_scores_are_exact(spark, model):
 
 def test_the_score_is_the_product_of_a_plain_softmax_for_every_choice(spark, model):
     text, softmax = f"{skipping('scored', 5)} never seen", model.softmax
-    keys, slots, choices = model.vocabulary.read(pa.array([text]), model.features)
-    counts, expected = dict(rows_of(model.counts)), 0
+    by_count = sorted(rows_of(model.tokens, "key", "count"), key=lambda token: (-token[1], token[0]))
+    leaf_of = {key: leaf for leaf, (key, _) in enumerate(by_count)}
+    keys = [*split_words(pa.array([text])).hashes.view(np.int64).tolist(), maxent._END]
+    choices, _ = model.vocabulary.choices(pa.array([[leaf_of.get(key, len(leaf_of)) for key in keys]]), model.features)
+    expected = 0
     for rows, prior, outcome in zip(choices.rows.T, choices.priors, choices.outcomes):
         odds = np.exp(softmax.weights[rows].sum(axis=0, dtype=float)) * softmax.priors[prior]
         expected += log10(odds[outcome] / odds.sum())
-    for key, slot in zip(keys[0].as_py(), slots):
-        expected += log10((counts.get(key, 0) + 0.5) / model.vocabulary.masses[slot])
+    assert len(choices) > 2 * len(keys)
     assert rows_of(model.score(documents(spark, [(1, text)])), "score") == [(pytest.approx(expected, abs=1e-3),)]
 
 
@@ -60,27 +67,62 @@ def test_skip_features_are_learned(spark, model):
 
 
 def test_tokens_that_share_a_slot_are_different_contexts(model):
-    texts = pa.array([f"rare{n}" for n in range(2000)])
-    _, slots, choices = model.vocabulary.read(texts, model.features)
-    rows_for_the_ends = choices.rows[:, 1 : len(slots) : 2].T
-    assert len(set(slots[::2])) <= 1024 and len(np.unique(rows_for_the_ends, axis=0)) == len(texts)
+    texts = pa.array([[leaf, 0] for leaf in range(3072, 5072)])
+    choices, _ = replace(model.vocabulary, tree=Tree.of(5072)).choices(texts, model.features)
+    assert len(np.unique(choices.rows[:, 1 : 2 * len(texts) : 2].T, axis=0)) == len(texts)
+
+
+def test_context_decides_between_two_rare_tokens_of_one_slot(spark):
+    common = [(n, " ".join(f"common{word}" for word in range(3080))) for n in range(30)]
+    rare = [(n, "north fjord south lagoon") for n in range(30, 54)]
+    model = MaxentModel.fit(documents(spark, common + rare))
+    texts = ["north fjord", "north lagoon", "north fjord south lagoon", "north fjord south fjord"]
+    scores = [score for *_, score in rows_of(model.score(documents(spark, list(enumerate(texts)))))]
+    assert model.vocabulary.tree.starts[-2:].tolist() == [3072, 3086]
+    assert scores[0] > scores[1] + 0.05 and scores[2] > scores[3] + 0.05
 
 
 def test_the_probabilities_of_all_outcomes_sum_to_one(model):
-    possible = np.flatnonzero(model.vocabulary.masses)
-    slots = np.column_stack([np.tile([3, 9, 1], (len(possible), 1)), possible]).ravel()
-    logs = model.softmax.log10_probabilities(model.features.choices(slots, np.arange(3, len(slots), 4)))
-    assert len(possible) <= SLOTS and (10 ** logs.reshape(2, -1).sum(axis=0)).sum() == pytest.approx(1, abs=1e-4)
+    texts = pa.array([[3, 9, 1, leaf] for leaf in range(model.vocabulary.size)])
+    choices, owners = model.vocabulary.choices(texts, model.features)
+    logs = np.bincount(owners, model.softmax.log10_probabilities(choices))
+    assert model.vocabulary.tree.depths.any() and (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("size", [1, 3072, 3073, 52_224, 52_225, 900_001, 10**11])
+def test_every_leaf_has_a_path_of_its_own_and_its_share_of_its_slot(size):
+    tree, ends = Tree.of(size), np.arange(min(size, 60_000))
+    leaves = np.unique(np.concatenate([ends, size - 1 - ends, np.random.default_rng(1).integers(0, size, 1000)]))
+    priors, levels = tree.priors(np.diff(tree.starts)), tree.levels(leaves)
+    paths, chances = np.zeros(len(leaves), np.int64), np.ones(len(leaves))
+    for number, level in enumerate(levels):
+        paths[level.tokens] += level.outcomes * WIDTH**number
+        chances[level.tokens] *= priors[level.priors, level.outcomes]
+    assert len(np.unique(paths)) == len(leaves) and np.allclose(chances * size, 1) and len(priors) < 80
+
+
+def test_more_text_per_task_is_averaged_more_often():
+    training = Training(tokens_per_task=1000)
+    assert [training.phases(tokens, tasks=10) for tokens in (0, 20_000, 20_001, 10**6)] == [2, 2, 3, 100]
+
+
+def test_the_phases_hold_every_training_token_once(spark, model):
+    lots = rows_of(model._dealt(texts_of(documents(spark, TRAINING)), phases=3, tasks=2), "phase", "leaves")
+    leaves = np.concatenate([unpack(lot)[0].values for _, lot in lots])
+    expected = model.vocabulary.counts_of(np.arange(model.vocabulary.size - 1))
+    assert {phase for phase, _ in lots} == {0, 1, 2} and np.bincount(leaves).tolist() == expected.tolist()
 
 
 def test_descent_takes_the_steps_of_plain_minibatch_gradients():
-    chance, features = np.random.default_rng(1), Features(class_rows=8, member_rows=16)
-    choices = features.choices(chance.integers(0, 200, 503), np.arange(3, 503))
-    softmax, seen = Softmax.untrained(chance.random(SLOTS), features), np.zeros(features.size, np.int64)
+    chance, features = np.random.default_rng(1), Features(class_rows=8, member_rows=16, further_rows=8)
+    tree, leaves = Tree.of(4000), chance.integers(3000, 3200, 503)
+    choices = features.choices(leaves, np.arange(3, 503), tree.levels(leaves[3:]))
+    softmax = Softmax.untrained(tree.priors(chance.random(len(tree.depths))), features)
+    seen = np.zeros(features.size, np.int64)
     softmax.weights[:] = expected = chance.normal(size=softmax.weights.shape)
     softmax.descend(choices, seen, learning_rate=0.3)
 
-    for batch in map(choices.take, np.array_split(np.random.default_rng(1000).permutation(1000), 32)):
+    for batch in map(choices.take, np.array_split(np.random.default_rng(len(choices)).permutation(len(choices)), 32)):
         odds = np.exp(expected[batch.rows].sum(axis=0)) * softmax.priors[batch.priors]
         errors = np.eye(WIDTH)[batch.outcomes] - odds / odds.sum(axis=1, keepdims=True)
         np.add.at(expected, batch.rows, 0.3 / np.sqrt(seen[batch.rows, None] + 16) * errors)
@@ -90,7 +132,7 @@ def test_descent_takes_the_steps_of_plain_minibatch_gradients():
 def test_a_model_without_training_text_gives_finite_scores(spark):
     scores = MaxentModel.fit(documents(spark, [])).score(documents(spark, [(1, "a b")]))
     ((*counts, score),) = rows_of(scores)
-    assert counts == [1, 3, 0, 0, pytest.approx(0)] and -100 < score < 0
+    assert counts == [1, 3, 0, 0, pytest.approx(0)] and score == 0
 
 
 def test_the_job_beats_the_counts_on_held_out_documents(spark, medium_dir):

@@ -1,96 +1,124 @@
 """Score documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-All training tokens are counted in a sharded table. The most frequent ones get a slot of the softmax each; the others
-share slots, and divide a slot's probability by their counts. The weights are trained in one pass over all training
-text by iterative parameter mixing (McDonald, Hall and Mann, 2010): every task descends on its share of the documents,
-and from time to time the changes are averaged through a shuffle.
+All training tokens are counted and ranked in a sharded table, and its rank gives each a leaf in the softmax's tree of
+classes. The weights are trained in one pass over all training text by iterative parameter mixing (McDonald, Hall and
+Mann, 2010): every task descends on its share of the documents, and from time to time the changes are averaged through
+a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
-from tillhouse.llm.arrays import as_lists, map_slices, offsets_of, ranges, row_sums, small_slices, string_parts
+from tillhouse.execution import materialize, materialize_only, scratch_folder, scratch_scope
+from tillhouse.llm.arrays import (
+    as_lists,
+    list_parts,
+    map_slices,
+    offsets_of,
+    portions,
+    ranges,
+    row_sums,
+    small_slices,
+    string_parts,
+)
 from tillhouse.llm.corpus import texts_of
+from tillhouse.llm.outcomes import WIDTH, Tree
+from tillhouse.llm.packing import pack, unpack
 from tillhouse.llm.sharding import Joined, NumberShard, join_positions
-from tillhouse.llm.softmax import SLOTS, WIDTH, Choices, Features, Softmax
+from tillhouse.llm.softmax import Choices, Features, Softmax
 from tillhouse.llm.words import split_words
+from tillhouse.operators.ranking import with_rank
 
 SMOOTHING = 0.5
 
-_BEGIN, _END = 1, 2
-_OWN_SLOTS = SLOTS * 3 // 4
-_SHARED_SLOTS = SLOTS - _OWN_SLOTS
+_BEGIN, _END = -1, 2
 _ROWS_PER_MESSAGE = 256
+# Training text is dealt to the tasks in lots of whole documents with about so many tokens.
+_LOT_TOKENS = 2**11
+# Tasks that saw less than this would learn too little for their mean to be of use.
+_MIN_TASK_TOKENS = 2**17
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The pass has ``phases``, each of which ends by averaging. A task reads ``partitions_per_task`` partitions."""
+    """In each phase every core descends on up to ``tokens_per_task`` tokens, and then all changes are averaged."""
 
     features: Features = Features()
     learning_rate: float = 0.3
-    phases: int = 2
-    partitions_per_task: int = 8
+    min_phases: int = 2
+    tokens_per_task: int = 2**23
 
     def __post_init__(self) -> None:
-        if self.learning_rate <= 0:
-            raise ValueError("The learning rate must be above 0.")
+        if min(self.learning_rate, self.min_phases, self.tokens_per_task) <= 0:
+            raise ValueError("The learning rate, the phases and the tokens per task must be above 0.")
+
+    def phases(self, tokens: int, tasks: int) -> int:
+        return max(self.min_phases, -(-tokens // (tasks * self.tokens_per_task)))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys of the tokens that have a slot of their own, and the smoothed count ``masses`` of all slots.
+    """The leaves ``starts[i]:starts[i + 1]`` of ``tree`` are the tokens that were seen ``counts[i]`` times.
 
-    Each shared slot also stands for one unseen token, so the model is a distribution over any text.
+    The last leaf stands for any unseen token, so the model is a distribution over all texts. Among N tokens there are
+    fewer distinct counts than the square root of 2 N.
     """
 
-    frequent: np.ndarray
-    masses: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+    tree: Tree
 
     @classmethod
-    def of(cls, counts: DataFrame) -> Vocabulary:
-        top = counts.orderBy(F.desc("value"), "key").limit(_OWN_SLOTS).toArrow()
-        frequent, own = top["key"].to_numpy(), top["value"].to_numpy() + SMOOTHING
-        by_remainder = counts.groupBy(F.pmod("key", F.lit(_SHARED_SLOTS))).agg(F.sum(F.col("value") + SMOOTHING))
+    def of(cls, tokens: DataFrame) -> Vocabulary:
+        bands = tokens.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
+        starts = offsets_of(np.append(bands["size"].to_numpy(), 1))
+        return cls(np.append(bands["count"].to_numpy(), 0), starts, Tree.of(starts[-1]))
 
-        masses = np.concatenate([own, np.zeros(_OWN_SLOTS - len(own)), np.full(_SHARED_SLOTS, SMOOTHING)])
-        for remainder, mass in by_remainder.collect():
-            masses[_OWN_SLOTS + remainder] += mass
-        np.subtract.at(masses, _OWN_SLOTS + frequent % _SHARED_SLOTS, own)
-        return cls(frequent, masses)
+    @property
+    def size(self) -> int:
+        return int(self.starts[-1])
 
-    def read(self, texts: pa.Array, features: Features) -> tuple[pa.Array, np.ndarray, Choices]:
-        """The token keys of each text as a list, the slots of all tokens, and the choices that predict them.
+    @property
+    def total(self) -> int:
+        return int(self.counts @ np.diff(self.starts))
 
-        Tokens share slots only as outcomes; as context, each is known by its own rank or key.
-        """
-        keys, offsets = _tokens(texts, features.reach)
-        ranks = pc.index_in(keys, pa.array(self.frequent)).fill_null(-1).to_numpy()
-        slots = np.where(ranks >= 0, ranks, _OWN_SLOTS + keys % _SHARED_SLOTS)
-        counts = np.diff(offsets) - features.reach
-        predicted = ranges(offsets[:-1] + features.reach, counts)
-        choices = features.choices(slots, predicted, np.where(ranks >= 0, ranks, keys))
-        return as_lists(keys[predicted], offsets_of(counts)), slots[predicted], choices
+    def priors(self) -> np.ndarray:
+        mass_before = offsets_of(self.counts * np.diff(self.starts)) + SMOOTHING * self.starts
+        return self.tree.priors(np.diff(np.interp(self.tree.starts, self.starts, mass_before)))
+
+    def leaves(self, ranked: Joined) -> pa.ListArray:
+        """The leaf of every token of each text. Ranks run from 1, and an unseen token has 0."""
+        return as_lists((ranked.values.to_numpy()[ranked.slots] - 1) % self.size, ranked.offsets)
+
+    def counts_of(self, leaves: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.starts, leaves, "right") - 1]
+
+    def choices(self, texts: pa.ListArray, features: Features) -> tuple[Choices, np.ndarray]:
+        """The choices that predict the leaves of some texts, and for each the number of its token."""
+        leaves, offsets = list_parts(texts)
+        leaves, lengths = leaves.to_numpy(), np.diff(offsets)
+        padded = offsets_of(lengths + features.reach)
+        tokens, predicted = np.full(padded[-1], _BEGIN), ranges(padded[:-1] + features.reach, lengths)
+        tokens[predicted], levels = leaves, self.tree.levels(leaves)
+        return features.choices(tokens, predicted, levels), np.concatenate([level.tokens for level in levels])
 
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """``counts`` has the ``key`` and count ``value`` of every distinct training token.
+    """``tokens`` has the ``key``, ``count`` and ``rank`` of every distinct training token.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
     """
 
-    counts: DataFrame
+    tokens: DataFrame
     vocabulary: Vocabulary
     features: Features
     softmax: Softmax
@@ -99,19 +127,21 @@ class MaxentModel:
     def fit(cls, documents: DataFrame, training: Training = Training()) -> MaxentModel:
         """Learn from every row; a repeated row counts as often as it comes, and a null text as its end alone.
 
-        The counts are exact. The weights also depend, slightly, on how the rows are dealt to partitions.
+        The counts are exact, and equal ones are ranked by key. The weights also depend, slightly, on how the rows are
+        dealt to partitions.
         """
-        texts = texts_of(documents)
-        partial = map_slices(texts, _token_counts, "key BIGINT, value BIGINT")
-        counts = materialize(partial.groupBy("key").agg(F.sum("value").alias("value")))
-        vocabulary = Vocabulary.of(counts)
-        model = cls(counts, vocabulary, training.features, Softmax.untrained(vocabulary.masses, training.features))
-
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, texts.rdd.getNumPartitions() // training.partitions_per_task)
-        for number in range(training.phases):
-            share = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.phases)) == number)
-            model = model._trained(share.coalesce(tasks), training.learning_rate / (number + 1))
+        spark, texts = documents.sparkSession, texts_of(documents)
+        tokens = materialize_only(spark, lambda: _ranked_tokens(texts))
+        vocabulary = Vocabulary.of(tokens)
+        model = cls(tokens, vocabulary, training.features, Softmax.untrained(vocabulary.priors(), training.features))
+
+        tasks = min(spark.sparkContext.defaultParallelism, vocabulary.total // _MIN_TASK_TOKENS + 1)
+        phases = training.phases(vocabulary.total, tasks)
+        with scratch_scope(spark):
+            lots = model._dealt(texts, phases, tasks)
+            for number in range(phases):
+                share = lots.where(F.col("phase") == number).coalesce(tasks)
+                model = model._trained(share, training.learning_rate / (number + 1))
         return model
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -119,57 +149,65 @@ class MaxentModel:
 
         ``n_tokens`` includes the end, ``n_known`` counts the tokens seen in training, and ``train_tokens`` is the size
         of the training text. Each input row gives one row, also where its id is null or repeated. A null text is
-        scored as an empty one. A model without training text knows no token and still gives finite scores.
+        scored as an empty one. A model without training text knows only the unseen token, and scores 0.
         A text of any length is read whole, further columns are ignored whatever their names, and no rows give none.
         """
-        total, distinct = self.counts.agg(F.coalesce(F.sum("value"), F.lit(0)), F.count("*")).first()
         shared = documents.sparkSession.sparkContext.broadcast((self.vocabulary, self.features, self.softmax))
 
-        def predict_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def predict(ranked: Joined) -> dict:
             vocabulary, features, softmax = shared.value
-            for batch in small_slices(batches):
-                keys, slots, choices = vocabulary.read(batch["text"], features)
-                logs = softmax.log10_probabilities(choices).reshape(2, -1).sum(axis=0)
-                per_count = row_sums(logs - np.log10(vocabulary.masses[slots]), keys.offsets.to_numpy())
-                yield pa.record_batch({"doc_id": batch["doc_id"], "per_count": per_count, "keys": keys})
-
-        def add_counts(joined: Joined) -> dict:
-            counts, n_tokens = joined.values.to_numpy()[joined.slots], np.diff(joined.offsets)
-            logs = row_sums(np.log10(counts + SMOOTHING), joined.offsets)
+            leaves, n_tokens = vocabulary.leaves(ranked), np.diff(ranked.offsets)
+            choices, owners = vocabulary.choices(leaves, features)
+            counts = vocabulary.counts_of(leaves.values.to_numpy())
+            base = np.log10((counts + SMOOTHING) / (vocabulary.total + SMOOTHING * vocabulary.size))
             return {
-                "doc_id": joined.rows["doc_id"],
+                "doc_id": ranked.rows["doc_id"],
                 "n_tokens": n_tokens,
-                "n_known": row_sums(counts > 0, joined.offsets, np.int64),
-                "train_tokens": np.full(len(n_tokens), total),
-                "base_score": logs - n_tokens * np.log10(total + SMOOTHING * (distinct + 1)),
-                "score": logs + joined.rows["per_count"].to_numpy(),
+                "n_known": row_sums(counts > 0, ranked.offsets, np.int64),
+                "train_tokens": np.full(len(n_tokens), vocabulary.total),
+                "base_score": row_sums(base, ranked.offsets),
+                "score": row_sums(np.bincount(owners, softmax.log10_probabilities(choices)), ranked.offsets),
             }
 
-        return join_positions(
-            texts_of(documents),
-            split=predict_slots,
-            new_shard=lambda: NumberShard(pa.int64()),
-            finish=add_counts,
-            schema=_SCORES,
-            table=self.counts,
-        )
+        return self._with_ranks(texts_of(documents), predict, _SCORES)
+
+    def _with_ranks(self, texts: DataFrame, finish: Callable[[Joined], dict], schema: str) -> DataFrame:
+        ranks = self.tokens.select("key", F.col("rank").alias("value"))
+        return join_positions(texts, _split, lambda: NumberShard(pa.int64()), finish, schema, ranks)
+
+    def _dealt(self, texts: DataFrame, phases: int, tasks: int) -> DataFrame:
+        """Store the texts as packed ``leaves``, in equal files: one for each task of each ``phase``."""
+        vocabulary, folder = self.vocabulary, scratch_folder(texts.sparkSession, "lots")
 
-    def _trained(self, texts: DataFrame, learning_rate: float) -> MaxentModel:
-        """One phase: the mean of the tasks' changes, each weighted by its number of tokens, is added to the weights."""
-        shared = texts.sparkSession.sparkContext.broadcast((self.vocabulary, self.features, self.softmax))
+        def cut(ranked: Joined) -> dict:
+            leaves = vocabulary.leaves(ranked)
+            return {"leaves": [pack(leaves[lot]) for lot in portions(np.diff(ranked.offsets), _LOT_TOKENS)]}
+
+        lots = self._with_ranks(texts, cut, "leaves BINARY").repartition(phases * tasks)
+        lots = lots.withColumn("phase", F.spark_partition_id() % phases)
+        lots.write.partitionBy("phase").parquet(folder)
+        return texts.sparkSession.read.schema(lots.schema).parquet(folder)
+
+    def _trained(self, lots: DataFrame, learning_rate: float) -> MaxentModel:
+        """One phase: each row of weights moves by the mean of its changes, weighted by each task's uses of it."""
+        shared = lots.sparkSession.sparkContext.broadcast((self.vocabulary, self.features, self.softmax))
 
         def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, features, start = shared.value
             own, seen = replace(start, weights=start.weights.copy()), np.zeros(features.size, np.int64)
-            for batch in small_slices(batches):
-                own.descend(vocabulary.read(batch["text"], features)[2], seen, learning_rate)
+            for batch in small_slices(batches, "leaves"):
+                leaves = pa.concat_arrays([unpack(lot)[0] for lot in batch["leaves"].to_pylist()])
+                own.descend(vocabulary.choices(leaves, features)[0], seen, learning_rate)
             if seen.any():
                 changes = (own.weights - start.weights).astype(np.float16)
                 firsts = range(0, features.size, _ROWS_PER_MESSAGE)
-                parts = [changes[first : first + _ROWS_PER_MESSAGE].tobytes() for first in firsts]
-                yield pa.record_batch({"first": firsts, "share": [int(seen.sum())] * len(parts), "change": parts})
+                uses, parts = (
+                    [rows[first : first + _ROWS_PER_MESSAGE].tobytes() for first in firsts]
+                    for rows in (seen.astype(np.float32), changes)
+                )
+                yield pa.record_batch({"first": firsts, "uses": uses, "change": parts})
 
-        changes = texts.select("text").mapInArrow(descend, "first BIGINT, share BIGINT, change BINARY")
+        changes = lots.select("leaves").mapInArrow(descend, "first BIGINT, uses BINARY, change BINARY")
         weights = self.softmax.weights.copy()
         for first, change in changes.groupBy("first").applyInArrow(_mean, "first BIGINT, change BINARY").collect():
             weights[first : first + _ROWS_PER_MESSAGE] += np.frombuffer(change, np.float16).reshape(-1, WIDTH)
@@ -177,20 +215,32 @@ class MaxentModel:
         return replace(self, softmax=replace(self.softmax, weights=weights))
 
 
-def _tokens(texts: pa.Array, lead_in: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    keys, offsets = split_words(texts).padded([_BEGIN] * lead_in, [_END])
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    keys, offsets = split_words(texts).padded([], [_END])
     return keys.view(np.int64), offsets
 
 
+def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_slices(batches):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "keys": as_lists(*_tokens(batch["text"]))})
+
+
 def _token_counts(batch: pa.RecordBatch) -> dict:
-    return dict(zip(("key", "value"), np.unique(_tokens(batch["text"])[0], return_counts=True)))
+    return dict(zip(("key", "count"), np.unique(_tokens(batch["text"])[0], return_counts=True)))
+
+
+def _ranked_tokens(texts: DataFrame) -> DataFrame:
+    partial = map_slices(texts, _token_counts, "key BIGINT, count BIGINT")
+    counts = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    return with_rank(counts, [F.desc("count"), "key"], "rank")
 
 
 def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average all tasks' changes to one range of rows as they stream by."""
-    total = shares = 0.0
+    total = all_uses = 0.0
     for batch in small_slices(batches, "change"):
-        share = batch["share"].to_numpy().astype(float)
-        total += share @ string_parts(batch["change"])[0].view(np.float16).reshape(len(share), -1)
-        shares += share.sum()
-    yield pa.record_batch({"first": batch["first"][:1], "change": [(total / shares).astype(np.float16).tobytes()]})
+        uses = string_parts(batch["uses"])[0].view(np.float32).reshape(len(batch), -1, 1)
+        total += (uses * string_parts(batch["change"])[0].view(np.float16).reshape(len(batch), -1, WIDTH)).sum(axis=0)
+        all_uses += uses.sum(axis=0)
+    mean = (total / np.maximum(all_uses, 1)).astype(np.float16)
+    yield pa.record_batch({"first": batch["first"][:1], "change": [mean.tobytes()]})

@@ -1,7 +1,7 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax (Mikolov and others, 2011).
 
-An outcome is a *slot*, which is a class and a member of that class. Both are predicted by a softmax over ``WIDTH``
-choices, whose logits are the log of a prior plus one row of weights per feature. With all weights 0 it is the prior.
+A token is reached by a few choices in a tree of classes. Each is predicted by a softmax over ``WIDTH`` outcomes, whose
+logits are the log of a prior plus one row of weights per feature. With all weights 0 it is the prior.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from functools import reduce
 
 import numpy as np
 
-WIDTH = 64
-SLOTS = WIDTH * WIDTH
+from tillhouse.llm.outcomes import WIDTH, Level
 
 # The working arrays of so many choices fit the cache of one core.
 _BATCH = 512
@@ -25,12 +24,14 @@ _PAIRS = np.arange(WIDTH // 2)
 class Features:
     """Each of the ``templates`` lists how far back the words of a feature lie: (1, 2) is a trigram, (2,) a skip.
 
-    A template hashes into ``class_rows`` rows of its own for the class, and ``member_rows`` for the member.
+    A template hashes into rows of its own: ``class_rows`` for the class, ``member_rows`` for the member, and
+    ``further_rows`` for all choices after these.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     class_rows: int = 2**14
     member_rows: int = 2**13
+    further_rows: int = 2**12
 
     @property
     def reach(self) -> int:
@@ -38,25 +39,25 @@ class Features:
 
     @property
     def size(self) -> int:
-        return len(self.templates) * (self.class_rows + self.member_rows)
-
-    def choices(self, slots: np.ndarray, predicted: np.ndarray, tokens: np.ndarray | None = None) -> Choices:
-        """The choices of all classes at the ``predicted`` places of ``slots``, followed by those of all members.
-
-        Features are hashed from ``tokens``, which tell apart what shares a slot; without them, from the slots.
-        """
-        tokens, outcomes = (slots if tokens is None else tokens).astype(np.uint32), slots[predicted].astype(np.uint32)
-        back = {distance: tokens[predicted - distance] for distance in range(1, self.reach + 1)}
-        classes, members = outcomes // WIDTH, outcomes % WIDTH
-        rows = np.empty((len(self.templates), 2, len(predicted)), np.int32)
+        return len(self.templates) * (self.class_rows + self.member_rows + self.further_rows)
+
+    def choices(self, tokens: np.ndarray, predicted: np.ndarray, levels: list[Level]) -> Choices:
+        """The ``levels`` of the ``predicted`` places of ``tokens``, one after the other, with their features."""
+        back = {distance: tokens[predicted - distance].astype(np.uint32) for distance in range(1, self.reach + 1)}
+        owners, nodes, priors, outcomes = (
+            np.concatenate([getattr(level, name) for level in levels], dtype=np.uint32, casting="unsafe")
+            for name in ("tokens", "nodes", "priors", "outcomes")
+        )
+        rows = np.empty((len(self.templates), len(outcomes)), np.int32)
         for number, template in enumerate(self.templates):
             context = reduce(lambda nearer, word: _scrambled(nearer) + word, (back[distance] for distance in template))
-            first = number * (self.class_rows + self.member_rows)
-            rows[number, 0] = _wrapped(context, self.class_rows) + first
-            in_class = _scrambled(context * WIDTH + classes)
-            rows[number, 1] = _wrapped(in_class, self.member_rows) + first + self.class_rows
-        priors = np.concatenate([np.zeros_like(classes), classes + 1])
-        return Choices(rows.reshape(len(rows), -1), priors, np.concatenate([classes, members]))
+            at_node = _scrambled(_scrambled(context).take(owners[len(context) :]) + nodes[len(context) :])
+            classes, members, further = np.split(rows[number], [len(context), 2 * len(context)])
+            classes[:] = _wrapped(context, self.class_rows)
+            members[:] = _wrapped(at_node[: len(context)], self.member_rows) + self.class_rows
+            further[:] = _wrapped(at_node[len(context) :], self.further_rows) + self.class_rows + self.member_rows
+            rows[number] += number * self.size // len(self.templates)
+        return Choices(rows, priors, outcomes)
 
 
 @dataclass(frozen=True)
@@ -84,16 +85,13 @@ class Choices:
 
 @dataclass(frozen=True)
 class Softmax:
-    """``priors`` has the distribution of the classes in row 0, and that of each class's members in the rows after."""
+    """``priors`` has a distribution for each kind of node, and ``weights`` a row for each hashed feature."""
 
     priors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, features: Features) -> Softmax:
-        by_class = masses.reshape(WIDTH, WIDTH)
-        priors = np.vstack([by_class.sum(axis=1), by_class])
-        priors /= np.maximum(priors.sum(axis=1, keepdims=True), 1e-30)
+    def untrained(cls, priors: np.ndarray, features: Features) -> Softmax:
         return cls(priors.astype(np.float32), np.zeros((features.size, WIDTH), np.float32))
 
     def log10_probabilities(self, choices: Choices) -> np.ndarray:
