@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import SCRATCH_NAME, materialize, scratch_folder
+from tillhouse.operators.joins import stored_bytes
 
 # An id with more rows than this would hold up the task of its bucket.
 HOT_ROWS = 2**18
+# Up to this size, shuffling a table several times costs less than the jobs that lay it out.
+SMALL_TABLE_BYTES = 2**24
+
+
+def is_worth_bucketing(stored: DataFrame) -> bool:
+    return stored_bytes(stored) > SMALL_TABLE_BYTES
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
@@ -75,3 +75,11 @@ def flag_resends(rows: DataFrame, held: DataFrame, keys: Sequence[str], loadable
     recurring = summaries.where("_first < _last OR (_held AND _first IS NOT NULL)").drop("_last")
     is_resend = F.expr("(_held OR batch_no > _first) IS TRUE")
     return lookup(rows, recurring, keys).withColumn("is_resend", is_resend).drop("_held", "_first")
+
+
+def flag_resends_in_place(mentions: DataFrame, keys: Sequence[str], loadable: str = "true") -> DataFrame:
+    """``flag_resends`` without a shuffle, for rows that lie together by key. Held keys are rows without a batch."""
+    same_key = Window.partitionBy(*keys)
+    is_held = F.expr("any(batch_no IS NULL)").over(same_key)
+    first = F.expr(f"min(if({loadable}, batch_no, NULL))").over(same_key)
+    return mentions.withColumn("is_resend", (is_held | (F.col("batch_no") > first)).eqNullSafe(True))

@@ -5,6 +5,9 @@ Unlike the sales fact, they need no dimension row, and a line may arrive batches
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,9 @@ from tillhouse.functions.numbers import MONEY_SUM, price_per_unit
 from tillhouse.model import schemas
 from tillhouse.model.feeds import ARRIVAL
 from tillhouse.model.statuses import status_key
+from tillhouse.operators.buckets import Buckets, is_worth_bucketing
 from tillhouse.operators.changes import Changes, along_batches, overwritten, timeline
-from tillhouse.operators.joins import flag_resends, lookup
+from tillhouse.operators.joins import broadcast_if_small, flag_resends, flag_resends_in_place, lookup
 from tillhouse.operators.keys import all_keys
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.prefilter import IdPrefilter
@@ -34,6 +38,13 @@ KEYS_PER_RANGE = 2**21
 
 WAITING = Backlog("waiting_order_lines", schemas.WAITING_ORDER_LINES, ["order_id"])
 
+_ORDER_KEYS = ("order_id", "order_key", "first_batch")
+# A line that has waited has no batch, and leaves the waiting table unless it still lacks its order.
+_LINE_WEIGHTS = {
+    "fact_order_lines": "int(lacks IS NULL)",
+    WAITING.name: "int(lacks IS NOT NULL) - int(batch_no IS NULL)",
+}
+
 
 def order_sendings(staged: DataFrame) -> DataFrame:
     """One row per order and batch: its *header*, the last row whose date reads, else one with a null date."""
@@ -85,58 +96,84 @@ def status_changes(headers: DataFrame) -> DataFrame:
     ).where("old_status_key <> new_status_key")
 
 
-def without_resends(staged_lines: DataFrame, held: DataFrame) -> DataFrame:
-    """The lines that neither ``held`` nor an earlier batch has. Repeats within one batch all stay."""
-    lines = staged_lines.withColumnRenamed("total_price", "line_total").select("load_id", "batch_no", *LINE_IDENTITY)
-    return flag_resends(lines, held, LINE_IDENTITY).where("NOT is_resend").drop("is_resend")
+def attach_lines(lines: DataFrame, held: DataFrame, due: Sequence[DataFrame], order_keys: DataFrame) -> DataFrame:
+    """The ``due`` lines, and those that neither ``held`` nor an earlier batch has, with the key of their order.
+
+    Repeats within one batch all stay. A line without an order gets ``lacks``.
+    """
+    unseen = flag_resends(lines, held, LINE_IDENTITY).where("NOT is_resend")
+    return _as_facts(lookup(union_all([unseen, *due]), order_keys, ["order_id"]))
 
 
-def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -> list[DataFrame]:
-    """Append to ``fact_order_lines`` the new and the waiting lines whose order is known; return them, and the others.
+def attach_in_buckets(
+    lines: DataFrame, held: DataFrame, due: Sequence[DataFrame], stored_orders: DataFrame, new_orders: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``attach_lines``, and ``new_orders`` with their totals, for a large load whose lines are shuffled only once.
 
-    Of the lines that wait already, only the shelves with a line of one of ``new_orders`` are taken out.
+    Lines and orders are stored in the same buckets, each of which finds its resends, keys and totals by itself.
+    """
+    marked = [rows.withColumn("is_due", F.lit(True)) for rows in due]
+    mentions = union_all([lines.withColumn("is_due", F.lit(False)), held, *marked])
+    buckets, tables = Buckets(mentions, "order_id"), (mentions, union_all([new_orders, stored_orders]))
+    mentions, orders = concurrently(lines.sparkSession, *(partial(buckets.store, rows) for rows in tables))
+
+    unseen = flag_resends_in_place(mentions.in_buckets, LINE_IDENTITY).where("is_due OR NOT is_resend")
+    together = orders.in_buckets.hint("merge")
+    parts = [(_as_facts(unseen.join(together.select(*_ORDER_KEYS), "order_id", "left")), together)]
+    if (hot := mentions.spread) is not None:
+        keys = broadcast_if_small(orders.spread.select(*_ORDER_KEYS))
+        attached = attach_lines(hot.where("NOT is_due"), hot.where("batch_no IS NULL"), [hot.where("is_due")], keys)
+        parts.append((attached, orders.spread))
+    totalled = (with_opening_totals(known.where("first_batch IS NOT NULL"), attached) for attached, known in parts)
+    return union_all(attached for attached, _ in parts), union_all(totalled)
+
+
+def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append to ``fact_order_lines`` the new and the waiting lines whose order is known.
+
+    Returns ``new_orders`` with their totals, and the lines that lack an order. Of the lines that wait already, only the
+    shelves with a line of one of ``new_orders`` are taken out.
     """
     loaded, waiting = run.read("fact_order_lines", schemas.FACT_ORDER_LINES), run.read(WAITING.name, WAITING.schema)
     prefilter = IdPrefilter(staged_lines, "order_id")
     orders = prefilter.narrow(run.read("fact_orders", schemas.FACT_ORDERS).select("order_id", "order_key"))
-    lines = without_resends(staged_lines, prefilter.narrow(union_all([loaded, waiting]).select(*LINE_IDENTITY)))
+    held = prefilter.narrow(union_all([loaded, waiting]).select(*LINE_IDENTITY))
+    lines = staged_lines.withColumnRenamed("total_price", "line_total").select("load_id", "batch_no", *LINE_IDENTITY)
     # A table without figures has to be counted before shelves are taken out of it.
     tally_of(run, WAITING.name)
-    if (due := WAITING.take(run, {"order_id": new_orders})) is not None:
-        lines = union_all([lines, due])
+    due = [] if (taken := WAITING.take(run, {"order_id": new_orders})) is None else [taken]
 
-    attached = lookup(lines, all_keys(orders, new_orders, "order_id", "order_key"), ["order_id"]).withColumns(
-        {
-            "unit_price": price_per_unit("line_total", "quantity"),
-            "loaded_batch": F.greatest("batch_no", "first_batch"),
-            "line_key": F.lit(None).cast("bigint"),
-            "lacks": F.when(F.isnull("order_key"), "order_id"),
-        }
-    )
-    weights = {"fact_order_lines": "int(lacks IS NULL)", WAITING.name: "int(lacks IS NOT NULL) - int(batch_no IS NULL)"}
-    with tallied(run, attached, weights) as observed:
-        return run.append_split(
-            observed.select(*loaded.columns, "lacks"),
-            F.expr(f"if(lacks IS NULL, 'fact_order_lines', '{WAITING.inbox}')"),
-            {"fact_order_lines": loaded.columns, WAITING.inbox: [*waiting.columns, "lacks"]},
-            sort_by="order_id",
-        )
+    def append(attached: DataFrame) -> list[DataFrame]:
+        with tallied(run, attached, _LINE_WEIGHTS) as observed:
+            return run.append_split(
+                observed.select(*loaded.columns, "lacks"),
+                F.expr(f"if(lacks IS NULL, 'fact_order_lines', '{WAITING.inbox}')"),
+                {"fact_order_lines": loaded.columns, WAITING.inbox: [*waiting.columns, "lacks"]},
+                sort_by="order_id",
+            )
+
+    if is_worth_bucketing(staged_lines):
+        attached, totalled = attach_in_buckets(lines, held, due, orders, new_orders)
+        return totalled, append(attached)[1]
+    added, unattached = append(attach_lines(lines, held, due, all_keys(orders, new_orders, "order_id", "order_key")))
+    return with_opening_totals(new_orders, added), unattached
 
 
 def with_opening_totals(new_orders: DataFrame, added_lines: DataFrame) -> DataFrame:
     """Add ``order_total``: the sum of the lines that were there when the order came, 0 without any."""
-    by_arrival = added_lines.groupBy("order_id", F.col("loaded_batch").alias("first_batch"))
-    totals = by_arrival.agg(F.sum("line_total").alias("order_total"))
-    joined = new_orders.join(totals, ["order_id", "first_batch"], "left")
-    return joined.withColumn("order_total", F.coalesce("order_total", F.lit(0)).cast(MONEY_SUM))
+    totals = added_lines.groupBy("order_id", "loaded_batch").agg(F.sum("line_total").alias("order_total"))
+    # No line loads before its order, and with the id as the only join key, tables in buckets stay where they are.
+    were_there = F.expr("order_id = summed_id AND loaded_batch <= first_batch")
+    joined = new_orders.join(totals.withColumnRenamed("order_id", "summed_id"), were_there, "left")
+    return joined.select(*new_orders.columns, F.coalesce("order_total", F.lit(0)).cast(MONEY_SUM).alias("order_total"))
 
 
-def load_orders(run: Run, changes: OrderChanges, added_lines: DataFrame) -> None:
-    """Add the new orders to ``fact_orders`` and update changed statuses; all else stays as first loaded.
+def load_orders(run: Run, changes: OrderChanges, totalled: DataFrame) -> None:
+    """Add the new, ``totalled`` orders to ``fact_orders`` and update changed statuses; all else stays as first loaded.
 
     Only the ranges of keys in which a status changes are rewritten.
     """
-    rows = [with_opening_totals(changes.new, added_lines), changes.updates]
+    rows = [totalled, changes.updates]
     if changes.ranges:
         # A table without figures has to be counted before ranges are taken out of it.
         tally_of(run, "fact_orders")
@@ -186,8 +223,19 @@ def load_order_facts(run: Run, changes: OrderChanges, staged_lines: DataFrame) -
 
     Lines without an order go to ``waiting_order_lines``, which the purge of staging leaves alone.
     """
-    added, unattached = load_order_lines(run, staged_lines, changes.new)
-    concurrently(run.spark, lambda: load_orders(run, changes, added), lambda: WAITING.shelve(run, unattached))
+    totalled, unattached = load_order_lines(run, staged_lines, changes.new)
+    concurrently(run.spark, lambda: load_orders(run, changes, totalled), lambda: WAITING.shelve(run, unattached))
+
+
+def _as_facts(keyed_lines: DataFrame) -> DataFrame:
+    return keyed_lines.withColumns(
+        {
+            "unit_price": price_per_unit("line_total", "quantity"),
+            "loaded_batch": F.greatest("batch_no", "first_batch"),
+            "line_key": F.lit(None).cast("bigint"),
+            "lacks": F.when(F.isnull("order_key"), "order_id"),
+        }
+    )
 
 
 def _key_range() -> Column:

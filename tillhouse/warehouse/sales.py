@@ -12,9 +12,11 @@ from tillhouse.functions.numbers import LINE_TOTAL, price_per_unit
 from tillhouse.model import schemas
 from tillhouse.model.calendar import Calendar
 from tillhouse.model.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed
-from tillhouse.operators.joins import broadcast_if_small, flag_resends, lookup
+from tillhouse.operators.buckets import Buckets, is_worth_bucketing
+from tillhouse.operators.joins import broadcast_if_small, flag_resends, flag_resends_in_place, lookup
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.rules import first_broken_rule
+from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Run, Snapshot
 from tillhouse.sources.tables import empty_table
 from tillhouse.warehouse.backlog import Backlog
@@ -25,6 +27,7 @@ from tillhouse.warehouse.tallies import tallied, tally_of
 REJECTS = Backlog("sales_rejects", schemas.SALES_REJECTS, ["order_id", "product_id"])
 REJECT_COLUMNS = ("load_id", "batch_no", "order_id", "product_id", "line_total", "reason")
 
+_SALE_IDENTITY = ("order_id", "product_key")
 _KNOWN_BY_THEN = "first_batch IS NULL OR first_batch <= batch_no"
 _STATE_AT_THE_TIME = "(from_batch IS NULL OR from_batch <= batch_no) AND (to_batch IS NULL OR batch_no < to_batch)"
 
@@ -65,21 +68,11 @@ def match_lines(
     must be of the ``same_batch``, ``sendings`` has one row per order. ``carried`` names further columns to keep.
     """
     headers = keyed_headers(sendings, keys, calendar)
-    states = IdPrefilter(lines, "product_id").narrow(keys.product_states)
-    products = lookup(states, broadcast_if_small(keys.categories), ["category"])
-
     if same_batch:
         with_header = lookup(lines, headers, ["order_id", "batch_no"])
     else:
         with_header = lookup(lines, headers.drop("batch_no"), ["order_id"])
-    return lookup(with_header, products, ["product_id"], where=_STATE_AT_THE_TIME).select(
-        *("load_id", "batch_no", "loaded_at", "order_id", "product_id", "quantity", "status"),
-        *("customer_key", "product_key", "category_key", "date_key", *carried),
-        F.year("order_date").alias("sale_year"),
-        F.coalesce("unit_price", price_per_unit("total_price", "quantity")).cast(LINE_TOTAL).alias("unit_price"),
-        F.col("total_price").alias("line_total"),
-        first_broken_rule(_LINE_RULES).alias("reason"),
-    )
+    return _assessed(_with_products(with_header, keys, IdPrefilter(lines, "product_id")), carried)
 
 
 def reject_resends(matched: DataFrame, facts: DataFrame) -> DataFrame:
@@ -87,18 +80,43 @@ def reject_resends(matched: DataFrame, facts: DataFrame) -> DataFrame:
 
     Repeats within one batch all stay: an order may name a product twice.
     """
-    flagged = flag_resends(matched, facts, ["order_id", "product_key"], loadable="reason IS NULL")
-    reason = F.expr("coalesce(reason, if(is_resend, 'already_loaded', NULL))")
-    return flagged.withColumn("reason", reason).drop("is_resend")
+    return _rejecting_resends(flag_resends(matched, facts, _SALE_IDENTITY, loadable="reason IS NULL"))
+
+
+def assess_in_buckets(
+    lines: DataFrame, sendings: DataFrame, keys: DimensionKeys, calendar: Calendar, facts: DataFrame
+) -> DataFrame:
+    """``match_lines`` and ``reject_resends`` for a large load, whose lines are shuffled by their order only once.
+
+    They are stored with the keys of ``facts`` in the same buckets as the headers, and each bucket is decided by itself.
+    """
+    buckets = Buckets(union_all(rows.select("order_id") for rows in (lines, facts)), "order_id")
+    mentions, headers = concurrently(
+        lines.sparkSession,
+        lambda: buckets.store(union_all([_with_products(lines, keys, IdPrefilter(lines, "product_id")), facts])),
+        lambda: buckets.store(keyed_headers(sendings, keys, calendar)),
+    )
+    # An equality of the batches would become a second join key, and Spark would shuffle by both.
+    same_sending = F.expr("order_id = sent_id AND batch_no BETWEEN sent_batch AND sent_batch")
+    sent = headers.in_buckets.withColumnsRenamed({"order_id": "sent_id", "batch_no": "sent_batch"})
+    matched = _assessed(mentions.in_buckets.join(sent.hint("merge"), same_sending, "left"))
+    parts = [flag_resends_in_place(matched, _SALE_IDENTITY, loadable="reason IS NULL")]
+    if mentions.spread is not None:
+        matched = _assessed(lookup(mentions.spread, broadcast_if_small(headers.spread), ["order_id", "batch_no"]))
+        parts.append(flag_resends(matched, mentions.spread.where("batch_no IS NULL"), _SALE_IDENTITY, "reason IS NULL"))
+    return _rejecting_resends(union_all(parts).where("batch_no IS NOT NULL"))
 
 
 def sold_near(snapshot: Snapshot, orders: IdPrefilter) -> DataFrame:
     """The order and product of at least those facts that belong to the given orders."""
-    return orders.narrow(snapshot.read("fact_sales", schemas.FACT_SALES).select("order_id", "product_key"))
+    return orders.narrow(snapshot.read("fact_sales", schemas.FACT_SALES).select(*_SALE_IDENTITY))
 
 
 def load_sales(run: Run, lines: DataFrame, sent: SentOrders, keys: DimensionKeys) -> DataFrame:
     """Append each staged line to either ``fact_sales`` or ``sales_rejects``; return the added facts."""
+    if is_worth_bucketing(lines):
+        nearby_facts = sold_near(run, sent.prefilter)
+        return append_sales(run, assess_in_buckets(lines, sent.sendings, keys, stored_calendar(run), nearby_facts))
     matched, nearby_facts, _ = concurrently(
         run.spark,
         lambda: materialize(match_lines(lines, sent.sendings, keys, stored_calendar(run))),
@@ -147,3 +165,24 @@ def with_dimension_values(facts: DataFrame, warehouse: Snapshot) -> DataFrame:
     categories = broadcast_if_small(warehouse.read("dim_category").select("category_key", "category"))
     named = lookup(lookup(facts, categories, ["category_key"]), customers, ["customer_key"])
     return lookup(named, products, ["product_key"]).withColumn("sale_date", stored_calendar(warehouse).day_of())
+
+
+def _with_products(lines: DataFrame, keys: DimensionKeys, ordered: IdPrefilter) -> DataFrame:
+    products = lookup(ordered.narrow(keys.product_states), broadcast_if_small(keys.categories), ["category"])
+    return lookup(lines, products, ["product_id"], where=_STATE_AT_THE_TIME).drop("category", "from_batch", "to_batch")
+
+
+def _assessed(joined: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    return joined.select(
+        *("load_id", "batch_no", "loaded_at", "order_id", "product_id", "quantity", "status"),
+        *("customer_key", "product_key", "category_key", "date_key", *carried),
+        F.year("order_date").alias("sale_year"),
+        F.coalesce("unit_price", price_per_unit("total_price", "quantity")).cast(LINE_TOTAL).alias("unit_price"),
+        F.col("total_price").alias("line_total"),
+        first_broken_rule(_LINE_RULES).alias("reason"),
+    )
+
+
+def _rejecting_resends(flagged: DataFrame) -> DataFrame:
+    reason = F.expr("coalesce(reason, if(is_resend, 'already_loaded', NULL))")
+    return flagged.withColumn("reason", reason).drop("is_resend")
