@@ -78,7 +78,7 @@ def test_context_decides_between_two_rare_tokens_of_one_slot(spark):
     model = MaxentModel.fit(documents(spark, common + rare))
     texts = ["north fjord", "north lagoon", "north fjord south lagoon", "north fjord south fjord"]
     scores = [score for *_, score in rows_of(model.score(documents(spark, list(enumerate(texts)))))]
-    assert model.vocabulary.tree.starts[-2:].tolist() == [3072, 3086]
+    assert model.vocabulary.tree.starts[-2:].tolist() == [2912, 3086]
     assert scores[0] > scores[1] + 0.05 and scores[2] > scores[3] + 0.05
 
 
@@ -89,7 +89,7 @@ def test_the_probabilities_of_all_outcomes_sum_to_one(model):
     assert model.vocabulary.tree.depths.any() and (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-4)
 
 
-@pytest.mark.parametrize("size", [1, 3072, 3073, 52_224, 52_225, 900_001, 10**11])
+@pytest.mark.parametrize("size", [1, 96, 97, 608, 609, 900_001, 10**11])
 def test_every_leaf_has_a_path_of_its_own_and_its_share_of_its_slot(size):
     tree, ends = Tree.of(size), np.arange(min(size, 60_000))
     leaves = np.unique(np.concatenate([ends, size - 1 - ends, np.random.default_rng(1).integers(0, size, 1000)]))

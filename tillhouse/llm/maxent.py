@@ -39,7 +39,7 @@ from tillhouse.operators.ranking import with_rank
 SMOOTHING = 0.5
 
 _BEGIN, _END = -1, 2
-_ROWS_PER_MESSAGE = 256
+_ROWS_PER_MESSAGE = 1024
 # Training text is dealt to the tasks in lots of whole documents with about so many tokens.
 _LOT_TOKENS = 2**11
 # Tasks that saw less than this would learn too little for their mean to be of use.

@@ -2,7 +2,7 @@
 
 Leaves are numbered by falling count. Two choices, a class and a member, lead to a *slot*. A frequent token has a slot
 to itself; rarer ones share theirs with tokens of about the same count, and are told apart by further choices. Below a
-slot all leaves are thus equally likely beforehand, and the tree takes a few thousand numbers to describe at any size.
+slot all leaves are thus equally likely beforehand, and the tree takes a few hundred numbers to describe at any size.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ import numpy as np
 
 from tillhouse.llm.arrays import offsets_of
 
-WIDTH = 64
+WIDTH = 16
 
 # How many slots lie above no further choice, above one, above two, and so on. The last ones go as deep as need be.
-_TIERS = (3072, 768, 192, 48, 16)
+_TIERS = (96, 32, 32, 32, 16, 16, 16, 16)
 # Rows of priors: that of the classes, one per class, that of a full node, and one per height for a node that is not.
 _FULL_NODE = 1 + WIDTH
 

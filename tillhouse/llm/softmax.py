@@ -14,7 +14,7 @@ import numpy as np
 from tillhouse.llm.outcomes import WIDTH, Level
 
 # The working arrays of so many choices fit the cache of one core.
-_BATCH = 512
+_BATCH = 1024
 _MAX_LOGIT = 20
 _WHOLE_ROW = np.dtype(f"V{4 * WIDTH}")
 _PAIRS = np.arange(WIDTH // 2)
@@ -30,8 +30,8 @@ class Features:
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     class_rows: int = 2**14
-    member_rows: int = 2**13
-    further_rows: int = 2**12
+    member_rows: int = 2**15
+    further_rows: int = 2**15
 
     @property
     def reach(self) -> int:
