@@ -1,11 +1,15 @@
 """Lines that wait for a parent are opened when it comes, and not before. All rows are made up."""
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import rows_of
 from tests.support.stores import files_of, folders_gone, unreadable
 from tests.support.tables import feed_rows, frame
 from tillhouse.model.feeds import CUSTOMERS, FEEDS, ORDER_LINES, ORDERS, PRODUCTS
+from tillhouse.operators import prefilter
 from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.housekeeping import unused_folders
 from tillhouse.warehouse import backlog, orders, sales
@@ -25,13 +29,30 @@ def small_shelves(monkeypatch):
     monkeypatch.setattr(backlog, "SHELF_BYTES", 100)
 
 
-def test_a_header_rewrites_only_the_shelf_on_which_its_lines_wait(spark, store):
-    def deliver(batch_no, order_text, line_text=""):
-        with store.run() as run:
-            changes = orders.OrderChanges(run, orders.SentOrders(staged(spark, ORDERS, batch_no, order_text)))
-            orders.load_order_facts(run, changes, staged(spark, ORDER_LINES, batch_no, line_text))
-        return files_of(store.read("waiting_order_lines"))
+def deliver_orders(store, batch_no, order_text, line_text=""):
+    """Load the order facts of one batch, and return the files of the lines that then wait."""
+    with store.run() as run:
+        changes = orders.OrderChanges(run, orders.SentOrders(staged(run.spark, ORDERS, batch_no, order_text)))
+        orders.load_order_facts(run, changes, staged(run.spark, ORDER_LINES, batch_no, line_text))
+    return files_of(store.read("waiting_order_lines"))
+
+
+def test_the_search_for_resends_opens_only_the_shelves_of_the_delivered_orders(store, monkeypatch):
+    shelves = deliver_orders(store, 1, "", "\n".join(f"{order_id},7,1,2.50" for order_id in range(1, 61)))
+    spared = {file for file in shelves if not {2, 59} & set(pq.ParquetFile(file).read()["order_id"].to_pylist())}
+    assert len(spared) == len(shelves) - 2 > 1
+
+    # Order 2 sends its line again beside a new one, 61 is unknown so far, and the header of 59 comes.
+    monkeypatch.setattr(prefilter, "SMALL_TABLE_BYTES", 0)
+    with unreadable(spared):
+        deliver_orders(store, 2, headers(59), "2,7,1,2.50\n2,8,1,2.50\n61,7,1,2.50")
+    still_waiting = sorted([(2, 8), *((order_id, 7) for order_id in range(1, 62) if order_id != 59)])
+    assert rows_of(store.read("waiting_order_lines"), "order_id", "product_id") == still_waiting
+    assert rows_of(store.read("fact_order_lines"), "order_id", "loaded_batch") == [(59, 2)]
+
 
+def test_a_header_rewrites_only_the_shelf_on_which_its_lines_wait(store):
+    deliver = partial(deliver_orders, store)
     first = deliver(1, "", "\n".join(f"{10 * n},7,1,2.50" for n in range(1, 91)))
     assert len(first) > 3 and not any("inbox" in folder for folder in unused_folders(store))
     assert deliver(2, headers(5, 455, 1000)) == first

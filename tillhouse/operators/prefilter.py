@@ -20,6 +20,10 @@ _BLOOM_BITS_PER_ID = 4
 _MAX_IDS_PER_WORD = 16
 
 
+def is_worth_narrowing(stored: DataFrame) -> bool:
+    return stored_bytes(stored) > SMALL_TABLE_BYTES
+
+
 class _Filter(NamedTuple):
     """The 64-bit ``words`` to broadcast, whether one of them ``has`` a row's id, and ``ranges`` that hold all ids."""
 
@@ -57,7 +61,7 @@ class IdPrefilter:
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """The ``near`` rows of a large table, and all rows of a small one."""
-        return self.near(stored) if stored_bytes(stored) > SMALL_TABLE_BYTES else stored
+        return self.near(stored) if is_worth_narrowing(stored) else stored
 
     def _applies_to(self, stored: DataFrame) -> bool:
         return stored_bytes(stored) > 0 and self._filter is not None

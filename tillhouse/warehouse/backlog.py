@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, stored_bytes
-from tillhouse.operators.prefilter import IdPrefilter
+from tillhouse.operators.prefilter import IdPrefilter, is_worth_narrowing
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Run, Snapshot
 from tillhouse.sources.tables import empty_table
@@ -44,16 +44,20 @@ class Backlog:
         ids = ", ".join(f"{column} bigint" for column in self.id_columns)
         return snapshot.read(self._index, f"{ids}, shelf string")
 
+    def peek(self, snapshot: Snapshot, parents: Mapping[str, DataFrame]) -> DataFrame:
+        """The lines on the shelves that ``take`` would take out; they stay there, and no other shelf is opened.
+
+        A small backlog is given whole, as that costs less than asking the index.
+        """
+        lines = snapshot.read(self.name, self.schema)
+        return snapshot.read_folders(self.name, self._due(snapshot, parents)) if is_worth_narrowing(lines) else lines
+
     def take(self, run: Run, parents: Mapping[str, DataFrame]) -> DataFrame | None:
         """Take out the shelves on which a line waits for one of ``parents``, given by id column; return their lines.
 
         Those that must go on waiting are to be shelved again in the same run. Returns None if no shelf is due.
         """
-        listed = set(run.folders(self.name))
-        due = {folder for folder in listed if f"/{_SHELF}=" not in folder}
-        if parents and listed - due:
-            hits = union_all(self._shelves_awaiting(run, column, rows) for column, rows in parents.items())
-            due |= listed.intersection(shelf for (shelf,) in hits.distinct().collect())
+        listed, due = set(run.folders(self.name)), self._due(run, parents)
         if not due:
             return None
         lines = run.read_folders(self.name, due)
@@ -79,6 +83,15 @@ class Backlog:
     def _index(self) -> str:
         return f"{self.name}_index"
 
+    def _due(self, snapshot: Snapshot, parents: Mapping[str, DataFrame]) -> set[str]:
+        """The shelves on which a line waits for one of ``parents``, and any folders that are not indexed."""
+        listed = set(snapshot.folders(self.name))
+        due = {folder for folder in listed if f"/{_SHELF}=" not in folder}
+        if parents and listed - due:
+            hits = union_all(self._shelves_awaiting(snapshot, column, rows) for column, rows in parents.items())
+            due |= listed.intersection(shelf for (shelf,) in hits.distinct().collect())
+        return due
+
     def _shelves_awaiting(self, snapshot: Snapshot, column: str, parents: DataFrame) -> DataFrame:
         entries = self.index(snapshot).where(F.isnotnull(column)).select(column, "shelf")
         nearby = IdPrefilter(parents, column).narrow(entries)

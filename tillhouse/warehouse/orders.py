@@ -132,9 +132,11 @@ def load_order_lines(run: Run, staged_lines: DataFrame, new_orders: DataFrame) -
     """Append to ``fact_order_lines`` the new and the waiting lines whose order is known.
 
     Returns ``new_orders`` with their totals, and the lines that lack an order. Of the lines that wait already, only the
-    shelves with a line of one of ``new_orders`` are taken out.
+    shelves with a line of one of ``new_orders`` are taken out, and only those with an order of ``staged_lines`` are
+    searched for resends.
     """
-    loaded, waiting = run.read("fact_order_lines", schemas.FACT_ORDER_LINES), run.read(WAITING.name, WAITING.schema)
+    loaded = run.read("fact_order_lines", schemas.FACT_ORDER_LINES)
+    waiting = WAITING.peek(run, {"order_id": staged_lines.select("order_id").distinct()})
     prefilter = IdPrefilter(staged_lines, "order_id")
     orders = prefilter.narrow(run.read("fact_orders", schemas.FACT_ORDERS).select("order_id", "order_key"))
     held = prefilter.narrow(union_all([loaded, waiting]).select(*LINE_IDENTITY))
