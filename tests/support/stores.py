@@ -1,5 +1,6 @@
 """Looking at what a store has on disk, and at what a job does to get there."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -22,15 +23,24 @@ def exported(store):
 
 @contextmanager
 def unreadable(files):
-    """Deliberately corrupt some files for the length of the block, so that any job which opens one fails."""
+    """Deliberately corrupt some files for the length of the block, so that any job which opens one fails.
+
+    Their sizes and times stay as they are.
+    """
+
+    def overwrite(file, content):
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     contents = {file: file.read_bytes() for file in files}
     for file, content in contents.items():
-        file.write_bytes(bytes(len(content)))
+        overwrite(file, bytes(len(content)))
     try:
         yield
     finally:
         for file, content in contents.items():
-            file.write_bytes(content)
+            overwrite(file, content)
 
 
 def jobs_run_by(spark, action):

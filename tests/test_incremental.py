@@ -123,7 +123,7 @@ def test_purged_rows_are_gone_from_the_disk_and_the_inputs_are_not(loaded):
     assert len(list(Path(data_dir).glob("*/part-*"))) == len(schemas.INPUT_TABLES)
 
 
-def test_a_separate_start_logs_what_a_recount_gives_without_reading_a_fact(spark, awkward, tmp_path, monkeypatch):
+def test_a_separate_start_logs_a_recount_without_reading_old_facts_or_feeds(spark, awkward, tmp_path, monkeypatch):
     def blind(run, *figures, log_entries=incremental._log_entries):
         with unreadable(set().union(*(files_of(run.read(name)) for name in amounts))):
             return [*log_entries(run, *figures)]
@@ -134,10 +134,13 @@ def test_a_separate_start_logs_what_a_recount_gives_without_reading_a_fact(spark
     tables, amounts, logs = with_a_past(awkward), warehouse_load.TABLE_AMOUNTS | {HISTORY: None}, []
     data_dir = write_tables(tmp_path / "data", **{name: rows for name, rows in tables.items() if "feed" not in name})
     monkeypatch.setattr(incremental, "_log_entries", blind)
+    loaded_files = set()
     for batch_no in (3, 20260601):
         for feed in FEEDS:
             write_part(data_dir, feed.name, [row for row in tables[feed.name] if row["batch_no"] == batch_no], batch_no)
-        jobs = jobs_run_by(spark, start)
+        with unreadable(loaded_files):
+            jobs = jobs_run_by(spark, start)
+        loaded_files = set(Path(data_dir).glob("*_feed.parquet/part-*"))
 
     logged = {row[1]: row[1:4] for row in logs[-1] if row[0] == 20260601}
     published = TableStore(spark, str(tmp_path / "out")).published()

@@ -50,6 +50,7 @@ from tillhouse.sources.drops import FolderDrop, TableDrop
 from tillhouse.sources.routing import routed_records
 from tillhouse.sources.tables import read_feeds, read_table
 from tillhouse.warehouse import staging
+from tillhouse.warehouse.bookmarks import unread_feeds
 from tillhouse.warehouse.dimensions import load_calendar, stored_calendar
 from tillhouse.warehouse.from_folder import load_sales_from, new_staged_rows, open_warehouse, take_over_prior_state
 from tillhouse.warehouse.recovery import recover_sales, recovered_sales
@@ -90,7 +91,8 @@ def incremental_warehouse_load(spark: SparkSession, data_dir: str, output_dir: s
     with store.run() as run:
         open_warehouse(run, data_dir)
         take_over_prior_state(run, data_dir)
-    return load_new_batches(store, read_feeds(spark, data_dir))
+    with unread_feeds(store, data_dir) as raw:
+        return load_new_batches(store, raw)
 
 
 def late_sales_recovery(

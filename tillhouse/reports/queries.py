@@ -12,8 +12,9 @@ from tillhouse.reports import activity, dashboard, sketches, trends, upkeep
 from tillhouse.reports.star import EveryChoice, OneChoice, Star
 from tillhouse.sinks.store import TableStore
 from tillhouse.sources import api
-from tillhouse.sources.tables import read_feeds, read_table
+from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import history
+from tillhouse.warehouse.bookmarks import unread_feeds
 from tillhouse.warehouse.dimensions import offered_categories
 from tillhouse.warehouse.from_folder import load_orders_from, load_sales_from, open_warehouse
 from tillhouse.warehouse.staging import comments_to_stage
@@ -112,7 +113,8 @@ def dashboard_upkeep(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse, reports = (TableStore(spark, f"{root}/{name}") for name in ("warehouse", "dashboard"))
     with warehouse.run() as run:
         open_warehouse(run, data_dir)
-    return upkeep.load_and_report(warehouse, reports, read_feeds(spark, data_dir))
+    with unread_feeds(warehouse, data_dir) as raw:
+        return upkeep.load_and_report(warehouse, reports, raw)
 
 
 def kpi_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:

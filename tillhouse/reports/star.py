@@ -10,14 +10,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.files import Files, literally
 from tillhouse.functions.numbers import count_sum, money_sum
 from tillhouse.model.calendar import Calendar
-from tillhouse.model.schemas import OPENING_SALES, OPENING_TABLES
+from tillhouse.model.schemas import OPENING_TABLES
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Snapshot
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import read_table, read_table_files, table_files
 from tillhouse.warehouse.dimensions import stored_calendar
 
 # The filter choices that stand for every year and for every category.
@@ -54,15 +53,12 @@ class Star:
         """The ``dw_`` tables of a data folder."""
 
         def sales_files() -> list[Part]:
-            entries = Files(spark, data_dir).entries(table_path(data_dir, "dw_sales"))
-            visible = [entry for entry in entries if not entry.path.rpartition("/")[2].startswith(("_", "."))]
-            is_flat = not any(entry.is_folder for entry in entries)
-            return [(entry.path, entry.length, entry.modified_ms) for entry in visible] if is_flat else []
+            return [(file.path, file.length, file.modified_ms) for file in table_files(spark, data_dir, "dw_sales")]
 
         return cls(
             lambda name: read_table(spark, data_dir, OPENING_TABLES[name][0]),
             sales_parts=sales_files,
-            read_parts=lambda paths: spark.read.schema(OPENING_SALES).parquet(*map(literally, paths)),
+            read_parts=lambda paths: read_table_files(spark, "dw_sales", paths),
         )
 
     @classmethod

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +50,13 @@ def load_and_report(warehouse: TableStore, dashboard: TableStore, raw: Mapping[F
 
 def update_dashboard(dashboard: TableStore, warehouse: Snapshot) -> None:
     """Publish all reports on this state of the warehouse together, unless they show it already."""
+    batch_no = warehouse.state.get("last_batch")
+    shown = sha256(json.dumps([warehouse.store.root, warehouse.tables, batch_no]).encode()).hexdigest()
     with scratch_scope(dashboard.spark), dashboard.run() as run:
-        if run.state.get("shown") != (shown := [warehouse.store.root, warehouse.number]):
+        if run.state.get("shown") != shown:
             run.state["shown"] = shown
             refresh_dashboard(run, Star.published(warehouse))
-            if (batch_no := warehouse.state.get("last_batch")) is not None:
+            if batch_no is not None:
                 contents = dashboard_contents(run).select(F.lit(batch_no).alias("batch_no"), "*")
                 run.replace_batch(UPKEEP_LOG, contents, batch_no)
 

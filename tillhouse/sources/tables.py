@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.files import Entry, Files, literally
 from tillhouse.model.feeds import FEEDS, Feed
 from tillhouse.model.schemas import INPUT_TABLES
 
@@ -22,6 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> list[Entry]:
+    """The data files of an input table, the oldest first. None are given if it has subfolders or is a pattern."""
+    files, path = Files(spark, data_dir), table_path(data_dir, name)
+    entries = files.entries(path) if files.exists(path) else []
+    if any(entry.is_folder for entry in entries):
+        return []
+    return [entry for entry in entries if not entry.path.rpartition("/")[2].startswith(("_", "."))]
+
+
+def read_table_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """The rows in some of the ``table_files``."""
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(*map(literally, paths)) if paths else empty_table(spark, schema)
+
+
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
     return {feed: read_table(spark, data_dir, feed.name) for feed in feeds}
 

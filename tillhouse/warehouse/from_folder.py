@@ -17,6 +17,7 @@ from tillhouse.quality.validation import staged_rows
 from tillhouse.sinks.store import Run
 from tillhouse.sources.tables import empty_table, read_table, table_path
 from tillhouse.warehouse import deliveries, history, orders, sales
+from tillhouse.warehouse.bookmarks import Unread
 from tillhouse.warehouse.tallies import append_tallied
 
 
@@ -68,8 +69,10 @@ def new_staged_rows(run: Run, load: str, data_dir: str, *feeds: Feed) -> list[Da
     """Per feed, the staged rows of the batches that ``load`` has not taken into this store before."""
 
     def untaken(feed: Feed) -> DataFrame:
-        raw = read_table(run.spark, data_dir, feed.name)
-        return staged_rows(deliveries.untaken_rows(run, delivery_kind(feed, load), raw), feed)
+        kind = delivery_kind(feed, load)
+        unread = Unread(run, kind, data_dir, feed)
+        unread.mark_read(run)
+        return staged_rows(deliveries.untaken_rows(run, kind, unread.rows), feed)
 
     return concurrently(run.spark, *(partial(untaken, feed) for feed in feeds))
 
