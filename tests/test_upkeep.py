@@ -52,3 +52,8 @@ def test_after_a_stop_the_reports_go_on_with_the_batch_that_they_lack(spark, awk
     assert_same_rows(rows_of(shown), run_sql(data_dir, expected_sql.KPI_BY_FILTER)[1])
     found = queries.dashboard_upkeep(spark, data_dir, output_dir)
     assert_same_rows(rows_of(found), run_sql(data_dir, expected_sql.DASHBOARD_UPKEEP)[1])
+
+    dashboard = TableStore(spark, f"{output_dir}/dashboard")
+    number = dashboard.published().number
+    queries.dashboard_upkeep(spark, data_dir, output_dir)
+    assert dashboard.published().number == number
