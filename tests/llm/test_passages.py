@@ -1,12 +1,15 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support.comparing import assert_same_rows, rows_of
+from tillhouse.execution import materialize
 from tillhouse.llm import leftovers, queries
 from tillhouse.llm import passages as passage_search
 from tillhouse.llm.chaining import Match, chains
@@ -171,6 +174,25 @@ def test_the_holders_of_a_short_line_are_never_compared(spark, monkeypatch):
     assert repeated_passages(documents(spark, enumerate(texts))).isEmpty() and compared == [0]
 
 
+def test_texts_that_share_only_one_word_said_too_few_times_are_never_aligned(monkeypatch):
+    monkeypatch.delattr(leftovers, "passages_along")
+    texts = [f"{unique(n, 20)} {'the ' * 45}{unique(-n, 20)}" for n in range(1, 30)]
+    same = dict.fromkeys(("text_key", "first", "begin", "block", "other"), [0] * len(texts))
+    tile = pa.table({"doc_id": range(len(texts)), "text": texts} | same)
+    assert leftovers._Tile(tile, Search()).passages().num_rows == 0
+
+
+def test_the_search_leaves_no_shuffle_files_of_its_finished_steps(spark):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    texts = materialize(documents(spark, [(n, prose(n // 2, 500)) for n in range(100)]))
+    before = shuffle_files()
+    assert not repeated_passages(texts).isEmpty()
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 10_000
+
+
 def test_the_job_leaves_no_fifty_words_in_two_documents(spark, medium_dir):
     holders, cleaned = {}, rows_of(queries.passage_dedup(spark, medium_dir), "doc_id", "text", "n_removed_chars")
     for doc_id, text, _ in cleaned:
