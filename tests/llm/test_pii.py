@@ -143,3 +143,12 @@ def test_surrogates_depend_on_the_key_and_a_derived_key_on_the_corpus(spark):
     assert draws[0] == draws[1] != draws[2]
     keys = [key_from_corpus(documents(spark, enumerate(texts))) for texts in ("ab", "ba", "ac")]
     assert keys[0] == keys[1] != keys[2]
+
+
+def test_a_batch_whose_candidates_all_prove_harmless_can_follow_one_with_replacements(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.shuffle.partitions": "1"})
+    harmless = "They crossed the Zorbath Quellmoor at dawn."
+    assert find_mentions(harmless)
+    rows = [(n, harmless if n % 2 else f"Write to box{n}@example.com") for n in range(20)]
+    found = rows_of(pseudonymize(documents(spark, rows), KEY), "doc_id", "n_replaced")
+    assert_same_rows(found, [(n, 1 - n % 2) for n in range(20)])
