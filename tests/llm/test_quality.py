@@ -84,3 +84,15 @@ def test_the_job_separates_the_labels_that_it_was_not_trained_on(spark, medium_d
     found = queries.perplexity_quality(spark, medium_dir, max_trusted=100)
     verdicts = Counter(rows_of(found.join(read_corpus(spark, medium_dir, "labels"), "doc_id"), "quality", "keep"))
     assert verdicts[1, False] < 0.02 * (verdicts[1, True] - 100) and verdicts[0, False] > verdicts[0, True]
+
+
+def test_the_job_learns_from_every_well_labelled_document(spark, model, tmp_path, monkeypatch):
+    def fit(trusted):
+        counts.append(trusted.count())
+        return model
+
+    counts, rows = [], spark.range(3000).selectExpr("id AS doc_id", "'ki ku' AS text", "'ka' AS lang")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    rows.selectExpr("doc_id", "int(doc_id >= 500) AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(KneserNey, "fit", fit)
+    assert queries.perplexity_quality(spark, str(tmp_path)).count() == 3000 and counts == [2500]
