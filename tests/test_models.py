@@ -117,6 +117,14 @@ def test_shelves_give_the_lists_of_scoring_every_product(spark, monkeypatch):
     assert len({(key, product) for key, _, product, _ in offers if product not in owned[key]}) == len(offers)
 
 
+def test_more_offers_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "OFFERS_PER_TASK", 100)
+    facts = [(key, key % 30, 1, 1) for key in range(200)]
+    table = frame(spark, "customer_key bigint, product_key bigint, category_key bigint, date_key int", facts)
+    tasks = Counter(rows_of(recommendations.recommend_products(table).select(F.spark_partition_id())))
+    assert tasks.total() == 2000 and max(tasks.values()) <= 200
+
+
 def test_risk_ranks_cancelled_orders_higher_and_ignores_held_out_statuses(sales):
     scored = cancellation_risk(sales)
     orders = scored.toPandas()

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.execution import materialize, materialize_measuring
+from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 from tillhouse.operators.keys import highest_key
 from tillhouse.operators.ranking import top_per_group, with_rank
 
@@ -26,6 +26,8 @@ _TASTE_PRIOR = 20
 # The name of the shelf that holds all products, and the places that are looked at in one row.
 _COMMON = "all"
 _SECTION = 1024
+# A task ranks about so many offers at most.
+OFFERS_PER_TASK = 2**19
 
 
 def recommend_products(sales: DataFrame, count: int = 10, held_out_days: int = 0) -> DataFrame:
@@ -43,7 +45,7 @@ def recommend_products(sales: DataFrame, count: int = 10, held_out_days: int = 0
         )
     )
     bought = lookup(purchases.select("customer_key", "product_key"), shelved, ["product_key"], "inner")
-    offers = lookup(_free_places(bought, shelves, count), shelved, ["place"], "inner")
+    offers = _offers(_free_places(bought, shelves, count), shelved)
     scored = offers.selectExpr("customer_key", "product_key", "appeal * taste AS score")
 
     # A product may be offered from both of its shelves; the higher score is then the one that knows its category.
@@ -67,8 +69,20 @@ def _shelved_products(purchases: DataFrame, last_day: int) -> DataFrame:
     return with_rank(shelved, ["shelf", F.desc("appeal"), "product_key"], "place")
 
 
+def _offers(free: DataFrame, shelved: DataFrame) -> DataFrame:
+    """The product at each of the ``free`` places, in as many tasks as their number needs, each with whole customers.
+
+    Nearly everyone is offered the same few places, so their products go to the customers and not the other way round.
+    """
+    free, seen = materialize_measuring(free, offers=F.coalesce(F.sum(F.size("places")), F.lit(0)))
+    offered = shelved.join(free.selectExpr("explode(places) AS place").distinct(), "place", "left_semi")
+    tasks = max(free.sparkSession.sparkContext.defaultParallelism, seen["offers"] // OFFERS_PER_TASK + 1)
+    places = free.repartition(tasks, "customer_key").selectExpr("customer_key", "taste", "explode(places) AS place")
+    return lookup(places, measured(offered), ["place"], "inner")
+
+
 def _free_places(bought: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """The first places that a customer has not bought from on each of their shelves, and their ``taste`` for it.
+    """The first ``places`` that a customer has not bought from on each of their shelves, and their ``taste``.
 
     Shelves are looked at in sections of a fixed length, so no row grows with what a customer has bought.
     """
@@ -90,5 +104,5 @@ def _free_places(bought: DataFrame, shelves: DataFrame, count: int) -> DataFrame
     sections = sections.selectExpr("*", f"explode(sequence(first_place, last_needed, {_SECTION})) AS section")
     places = f"sequence(section, least(section + {_SECTION - 1}, last_needed))"
     return sections.join(taken, ["customer_key", "shelf", "section"], "left").selectExpr(
-        "customer_key", "taste", f"explode(slice(array_except({places}, ifnull(taken, array())), 1, {count})) AS place"
+        "customer_key", "taste", f"slice(array_except({places}, ifnull(taken, array())), 1, {count}) AS places"
     )
