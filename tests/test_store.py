@@ -114,6 +114,23 @@ def test_repeated_keys_and_missing_parents_are_counted(spark, store):
     ]
 
 
+def test_keys_of_any_size_are_checked_and_sound_tables_are_read_only_once(spark, store):
+    keys = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    with store.run() as run:
+        run.append("parents", frame(spark, "id bigint", zip([*keys, -1, None, None])))
+        sound = run.append("sound", frame(spark, "id bigint", zip(keys * 2)))
+        run.append("broken", frame(spark, "id bigint", zip([*keys, -2, 1, 1, 2**63 - 2, None])))
+        run.append("empty", frame(spark, "id bigint", []))
+    found = key_violations(run, {"parents": "id"}, dict.fromkeys(("sound", "broken", "empty"), ["parents"]))
+    assert rows_of(found) == [
+        ("broken", "id", "parent", 13, 5),
+        ("empty", "id", "parent", 0, 0),
+        ("parents", "id", "unique", 11, 2),
+        ("sound", "id", "parent", 16, 0),
+    ]
+    assert not set(sound.inputFiles()).intersection(found.inputFiles())
+
+
 def test_mistakes_are_named(spark, store):
     with pytest.raises(ValueError, match="has the columns"), store.run() as run:
         run.append("a", numbers(spark, 1))
