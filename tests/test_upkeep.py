@@ -7,6 +7,7 @@ from tests.support.stores import files_of, unreadable
 from tests.support.tables import frame, write_part, write_tables
 from tillhouse.model import schemas
 from tillhouse.model.feeds import FEEDS
+from tillhouse.operators import prefilter
 from tillhouse.reports import expected_sql, queries, totals, upkeep
 from tillhouse.reports.dashboard import REPORTS, refresh_dashboard
 from tillhouse.reports.star import EveryChoice, Star
@@ -57,3 +58,26 @@ def test_after_a_stop_the_reports_go_on_with_the_batch_that_they_lack(spark, awk
     number = dashboard.published().number
     queries.dashboard_upkeep(spark, data_dir, output_dir)
     assert dashboard.published().number == number
+
+
+@pytest.mark.parametrize("report", ["top_customers", "top_products"])
+def test_large_top_lists_name_only_their_contenders_and_stay_exact(spark, monkeypatch, report):
+    # Three keys share each name, many sums tie, and some differ by less than a double can tell.
+    total = "cast(if(id < 30, 1000000000000000000 + id * 0.01, id % 7) AS decimal(21,2))"
+    sales = spark.range(900).selectExpr(
+        *(f"id % 300 AS {key}" for key in ("customer_key", "product_key")),
+        *("int(1 + id % 2 * 400) AS date_key", "id % 3 AS category_key", "int(id % 11) AS quantity"),
+        *(f"{total} AS {name}" for name in ("line_total", "unit_price")),
+    )
+    members = spark.range(300).selectExpr("id", "string(id DIV 3) AS name", "if(id < 150, 'x', NULL) AS label")
+    tables = {
+        "fact_sales": sales,
+        "dim_category": spark.range(3).selectExpr("id AS category_key", "string(id) AS category"),
+        "dim_customer": members.select("*", "label").toDF("customer_key", "full_name", "country", "segment"),
+        "dim_product": members.toDF("product_key", "product_name", "category"),
+    }
+    scope = EveryChoice(Star(tables.get))
+    expected = rows_of(REPORTS[report](scope, 3))
+    monkeypatch.setattr(prefilter, "SMALL_TABLE_BYTES", 0)
+    assert expected and rows_of(REPORTS[report](scope, 3)) == expected
+    assert scope.contenders(tables["dim_product"], "product_key", ["product_name"], "units", 1).count() < 300

@@ -69,7 +69,8 @@ def sales_by_category(scope: Scope) -> DataFrame:
 
 def top_customers(scope: Scope, count: int = TOP_COUNT) -> DataFrame:
     """The customers with the most revenue. Namesakes of one country and segment count as one."""
-    named = scope.totals("customer_key").join(scope.star.customers, "customer_key")
+    contenders = scope.contenders(scope.star.customers, "customer_key", NAMESAKES, "revenue * 100", count)
+    named = scope.totals("customer_key").join(contenders, "customer_key")
     return scope.deliver(best_customers(scope.group(named, *NAMESAKES), scope.keys, count), "rank")
 
 
@@ -83,7 +84,8 @@ def best_customers(namesakes: GroupedData, lists: Sequence[str], count: int = TO
 def top_products(scope: Scope, count: int = TOP_COUNT, by_list_price: bool = False) -> DataFrame:
     """The products with the most units sold, grouped by name, current category and optionally list price."""
     product = ["product_name", "category", *(["price"] if by_list_price else [])]
-    named = scope.totals("product_key").join(scope.star.products, "product_key")
+    contenders = scope.contenders(scope.star.products, "product_key", product, "units", count)
+    named = scope.totals("product_key").join(contenders, "product_key")
     figures = scope.group(named, *product).agg(*summed(*_VOLUME, "price_sum"))
     best = _with_mean_price(top_per_group(figures, scope.keys, [F.desc("units"), *product], count))
     return scope.deliver(best.select(*scope.keys, "rank", *product, "units", "revenue", "avg_unit_price"), "rank")

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import count_sum, money_sum
 from tillhouse.model.calendar import Calendar
 from tillhouse.model.schemas import OPENING_TABLES
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, measured
+from tillhouse.operators.prefilter import is_worth_narrowing
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Snapshot
 from tillhouse.sources.tables import read_table, read_table_files, table_files
@@ -116,6 +117,12 @@ class Scope(Protocol):
     def totals(self, grain: str) -> DataFrame:
         """``fact_totals`` per value of a key column. Reports start from these and join dimensions only to them."""
 
+    def contenders(self, dimension: DataFrame, grain: str, names: Sequence[str], score: str, count: int) -> DataFrame:
+        """At least the rows of ``dimension`` whose ``names`` are among the best ``count`` of some choice.
+
+        ``score`` gives a whole number for a row of ``totals``, which adds up over the rows with the same names.
+        """
+
     def group(self, totals: DataFrame, *columns: str) -> GroupedData:
         """Group rows that derive from ``totals`` by choice and by ``columns``."""
 
@@ -138,6 +145,9 @@ class OneChoice:
     def totals(self, grain: str) -> DataFrame:
         return fact_totals(self.star.facts(self.year, self.category), [grain])
 
+    def contenders(self, dimension: DataFrame, grain: str, names: Sequence[str], score: str, count: int) -> DataFrame:
+        return dimension
+
     def group(self, totals: DataFrame, *columns: str) -> GroupedData:
         return totals.groupBy(*columns)
 
@@ -169,6 +179,28 @@ class EveryChoice:
         ones = (self.group(self.totals(key), key).agg(F.expr(f"max(1) AS {name}")) for name, key in COUNTED.items())
         return union_all(ones).select(*self.keys, *COUNTED)
 
+    def contenders(self, dimension: DataFrame, grain: str, names: Sequence[str], score: str, count: int) -> DataFrame:
+        """Rank by plain numbers, which are summed and sorted several times as fast as names and decimals.
+
+        All who tie for a place stay, and so do those whose sums are too large for a double to hold exactly.
+        """
+        if not is_worth_narrowing(self.star.sales):
+            return dimension
+        members = dimension.select(grain, *names)
+        teams = lookup(members, members.groupBy(*names).agg(F.min(grain).alias("team")), names)
+        teams = measured(teams.select(grain, "team"))
+        scores = self.totals(grain).selectExpr(grain, "year", "category_key", f"double({score}) AS score")
+        # Rows multiply after the shuffle, so Spark is not to merge its partitions by size.
+        partitions = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        together = scores.join(teams, grain).drop(grain).repartition(partitions, "team")
+        widths = [f"({y} AS y, {c} AS c)" for y in ("year", "int(NULL)") for c in ("category_key", "bigint(NULL)")]
+        choices = together.selectExpr("team", "score", f"inline(array({', '.join(widths)}))")
+        if_exact = F.expr(f"if(sum(abs(score)) < {2**53}, sum(score), NULL) AS score")
+        sums = choices.groupBy("team", "c", "y").agg(if_exact)
+        place = F.rank().over(Window.partitionBy("c", "y", F.isnull("score")).orderBy(F.desc("score")))
+        leading = measured(sums.withColumn("place", place).where(F.col("place") <= count).select("team").distinct())
+        return measured(dimension.join(measured(teams.join(leading, "team", "left_semi")), grain, "left_semi"))
+
     def group(self, totals: DataFrame, *columns: str) -> GroupedData:
         keyed = totals.selectExpr("*", "year AS choice_year", "category_key AS choice_category")
         widths = [self.keys, self.keys[:1], self.keys[1:], ()]
