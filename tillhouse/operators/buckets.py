@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import SCRATCH_NAME, materialize, scratch_folder
+from tillhouse.execution import COMPACT_PARQUET, SCRATCH_NAME, materialize, scratch_folder
 from tillhouse.operators.joins import stored_bytes
 
 # An id with more rows than this would hold up the task of its bucket.
 HOT_ROWS = 2**18
-# Up to this size, shuffling a table several times costs less than the jobs that lay it out.
-SMALL_TABLE_BYTES = 2**24
+# Up to this size of compact files, shuffling a table several times costs less than the jobs that lay it out.
+SMALL_TABLE_BYTES = 2**23
+
+_NEIGHBOUR_BITS = 8
 
 
 def is_worth_bucketing(stored: DataFrame) -> bool:
@@ -39,14 +41,19 @@ class Buckets:
         self._spark, self._id_column = mentions.sparkSession, id_column
         settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
         self._count = min(int(self._spark.conf.get(name)) for name in settings)
-        crowded = mentions.groupBy(id_column).count().where(F.col("count") > HOT_ROWS)
-        self._hot = [row[id_column] for row in crowded.orderBy(F.desc("count")).take(self._count)]
+
+        def crowded(ids: Column) -> list[int]:
+            counts = mentions.groupBy(ids).count().where(F.col("count") > HOT_ROWS)
+            return [row[0] for row in counts.orderBy(F.desc("count")).take(self._count)]
+
+        # No id is hot unless it is so together with its neighbours, and those take far fewer counts to shuffle.
+        self._hot = crowded(F.col(id_column)) if crowded(F.shiftright(id_column, _NEIGHBOUR_BITS)) else []
 
     def store(self, rows: DataFrame) -> Bucketed:
         """Write ``rows`` to shared storage. The session's catalog has to know them only until they are opened."""
         is_hot, name = F.col(self._id_column).isin(self._hot), f"{SCRATCH_NAME}_{uuid4().hex}"
         dealt = rows.where(~is_hot).repartition(self._count, self._id_column)
-        writer = dealt.write.bucketBy(self._count, self._id_column)
+        writer = dealt.write.options(**COMPACT_PARQUET).bucketBy(self._count, self._id_column).sortBy(self._id_column)
         writer.saveAsTable(name, "parquet", path=scratch_folder(self._spark, "buckets"))
         in_buckets = self._spark.table(name)
         self._spark.sql(f"DROP TABLE {name}")

@@ -51,6 +51,7 @@ class Changes:
         is_change = F.col("outcome").isin("inserted", "updated")
         sendings, seen = materialize_measuring(
             events.where("outcome <> 'stored'" if with_skipped else is_change),
+            compact=True,
             inserted=F.count_if(F.col("outcome") == "inserted"),
             updated=F.count_if(F.col("outcome") == "updated"),
             places=F.collect_set(F.when(is_change, place)),

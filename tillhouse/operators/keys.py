@@ -26,7 +26,7 @@ def with_next_keys(additions: DataFrame, highest: int, key: str, order: list[str
         in_order = additions.coalesce(1).sortWithinPartitions(*order)
         ranked = materialize(in_order.withColumn(key, F.monotonically_increasing_id() + 1))
     else:
-        ranked = with_rank(additions, order, key)
+        ranked = with_rank(additions, order, key, compact=True)
     return ranked.withColumn(key, F.col(key) + highest)
 
 

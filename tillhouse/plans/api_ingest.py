@@ -29,7 +29,7 @@ _IDENTITY = ("request_id", "endpoint", "outcome", "record_no", "line")
 def read_responses(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Unpack and check every answer once, and store the result for ``ingest_records``."""
     checked = api.checked_records(api.unpacked_records(responses, policy))
-    return materialize(checked.withColumn("line", api.export_line()))
+    return materialize(checked.withColumn("line", api.export_line()), compact=True)
 
 
 def take_new_requests(

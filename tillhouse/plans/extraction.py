@@ -89,7 +89,7 @@ class Extraction:
             concurrently(
                 self._run.spark,
                 lambda: self._run.append("staging_audit", staging.delivery_counts(self._run, new_batches)),
-                *(partial(export_json, self._exports, name, rows) for name, rows in valid.items()),
+                *(partial(export_json, self._exports, name, rows, "gzip") for name, rows in valid.items()),
             )
         return list(valid.values())
 

@@ -63,7 +63,7 @@ class SentOrders:
     """A load's ``order_sendings``, stored for all facts to use, and the ``prefilter`` of their ids."""
 
     def __init__(self, staged: DataFrame):
-        self.sendings = materialize(order_sendings(staged))
+        self.sendings = materialize(order_sendings(staged), compact=True)
         self.prefilter = IdPrefilter(self.sendings, "order_id")
 
 
