@@ -54,3 +54,14 @@ def test_hot_orders_are_decided_like_all_others(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr(buckets, "HOT_ROWS", hot_rows)
     _, expected = run_sql(awkward_dir, expected_sql.STORE_REFUSALS)
     assert_same_rows(rows_of(queries.store_refusals(spark, awkward_dir)), expected)
+
+
+def test_lines_find_more_parents_than_can_be_broadcast_without_an_exchange(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    products = spark.range(-128, 128, 2).selectExpr("id AS product_id", "if(id % 4 = 0, 1, 3) AS batch_no")
+    lines = spark.range(-130, 130).selectExpr("id AS product_id", "2 AS batch_no")
+    with store.run() as run:
+        flagged = load.NormalizedLoad(run, {ORDER_LINES: lines})._with_parent(lines, load.PRODUCT_TABLE, products)
+    expected = [(n, True if n % 4 == 0 and n < 128 else None) for n in range(-130, 130)]
+    assert_same_rows(rows_of(flagged, "product_id", "has_product_id"), expected)
+    assert "hashpartitioning" not in final_plan(flagged)

@@ -22,7 +22,7 @@ from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import PRICE, price_per_unit
 from tillhouse.model.feeds import ARRIVAL, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed, fits
 from tillhouse.operators.buckets import Bucketed, Buckets
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, measured
 from tillhouse.operators.picking import first_per_key
 from tillhouse.operators.prefilter import IdPrefilter
 from tillhouse.operators.rules import Rules, all_of, first_broken_rule
@@ -173,23 +173,29 @@ class NormalizedLoad:
         return buckets.store(_assessed(claims, ORDER_TABLE))
 
     def _line_claims(self, added_products: DataFrame, buckets: Buckets) -> Bucketed:
-        rows = self._valid[ORDER_LINES].withColumnRenamed("total_price", "line_total")
-        rows = rows.withColumn("unit_price", price_per_unit("line_total", "quantity").try_cast(PRICE))
+        rows = self._valid[ORDER_LINES].withColumnRenamed("total_price", "line_total").drop("unit_price")
         return buckets.store(self._claims(LINE_TABLE, self._with_parent(rows, PRODUCT_TABLE, added_products)))
 
     def _with_parent(self, rows: DataFrame, parent: Table, added: DataFrame) -> DataFrame:
-        """Add ``has_<key>`` to rows, true where their parent was stored by their own batch."""
+        """Add ``has_<key>`` to rows, true where their parent was stored by their own batch.
+
+        The parents are joined as an exact bitmap, which can still be broadcast when their ids no longer can.
+        """
         (key,) = parent.key
         parents = union_all([added.selectExpr(key, "batch_no AS since"), self._nearby_keys(parent)])
-        flagged = parents.withColumn(f"has_{key}", F.lit(True))
-        return lookup(rows, flagged, [key], where="since IS NULL OR since <= batch_no").drop("since")
+        word, bit = F.shiftright(key, 6).alias("word"), f"shiftleft(1L, int({key} & 63))"
+        bitmap = measured(parents.groupBy(word, "since").agg(F.expr(f"bit_or({bit}) AS bits")))
+        was_stored = f"(bits & {bit}) <> 0 AND (since IS NULL OR since <= batch_no)"
+        flagged = lookup(rows.select("*", word), bitmap, ["word"], where=was_stored)
+        return flagged.select(*rows.columns, F.when(F.isnotnull("bits"), True).alias(f"has_{key}"))
 
     def _claims(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows that claim keys of a table, and as rows without a batch the keys that are taken already."""
         return union_all([rows, self._nearby_keys(table)])
 
     def _load(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._insert(table, Bucketed(None, materialize(_assessed(self._claims(table, rows), table))))
+        claims = materialize(_assessed(self._claims(table, rows), table), compact=True)
+        return self._insert(table, Bucketed(None, claims))
 
     def _insert(self, table: Table, claims: Bucketed) -> DataFrame:
         """Append each unseen key's first acceptable row and return those; all others go to ``store_refusals``."""
@@ -221,14 +227,15 @@ def _assessed(claims: DataFrame, table: Table) -> DataFrame:
 
 
 def _assessed_with_headers(lines: Bucketed, orders: Bucketed) -> Bucketed:
-    """Assess the lines, given the assessed claims of the orders that lie in the same buckets."""
+    """Price and assess the lines, given the assessed claims of the orders that lie in the same buckets."""
 
     def headers(claims: DataFrame) -> DataFrame:
         acceptable = claims.where("reason IS NULL").groupBy("order_id")
         return acceptable.agg(F.expr("any(batch_no IS NULL) AS was_stored"), F.expr("min(batch_no) AS since"))
 
     def assessed(claims: DataFrame, known: DataFrame) -> DataFrame:
-        joined = claims.join(known, "order_id", "left")
+        priced = claims.withColumn("unit_price", price_per_unit("line_total", "quantity").try_cast(PRICE))
+        joined = priced.join(known, "order_id", "left")
         return _assessed(joined.withColumn("has_order_id", F.expr("was_stored OR since <= batch_no")), LINE_TABLE)
 
     in_buckets = assessed(lines.in_buckets, headers(orders.in_buckets).hint("merge"))
