@@ -15,7 +15,8 @@ from tillhouse.model import schemas
 from tillhouse.model.statuses import status_key
 from tillhouse.normalized import load as normalized
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.unions import union_tagged
+from tillhouse.operators.prefilter import IdPrefilter
+from tillhouse.operators.unions import union_all, union_tagged
 from tillhouse.quality.cleansing import (
     CASELESS_ATTRIBUTES,
     CUSTOMER_ATTRIBUTES,
@@ -47,6 +48,7 @@ def drift(store: Snapshot, warehouse: Snapshot, opening: Star) -> DataFrame:
     products = clean_products(products.withColumnRenamed("created_at", "loaded_at"))
     orders = stored(normalized.ORDER_TABLE).withColumn("status_key", status_key())
     order_facts = warehouse.read("fact_orders", schemas.FACT_ORDERS).withColumn("predates", F.lit(False))
+    lines = stored(normalized.LINE_TABLE)
     findings = {
         "customer": _disagreements(
             customers, dimension("dim_customer", "customer_id", opening.customers), ["customer_id"], CUSTOMER_ATTRIBUTES
@@ -55,16 +57,19 @@ def drift(store: Snapshot, warehouse: Snapshot, opening: Star) -> DataFrame:
             products, dimension("dim_product", "product_id", opening.products), ["product_id"], PRODUCT_ATTRIBUTES
         ),
         "order": _disagreements(orders, order_facts, ["order_id"], ["customer_id", "order_date", "status_key"]),
-        "sale": _disagreements(
-            stored(normalized.LINE_TABLE), _sold(warehouse), ["order_id", "product_id"], ["quantity", "line_total"]
-        ),
+        "sale": _disagreements(lines, _sold(warehouse, lines), ["order_id", "product_id"], ["quantity", "line_total"]),
     }
     return union_tagged(findings, "entity")
 
 
-def _sold(warehouse: Snapshot) -> DataFrame:
-    """The sums of the sales facts per order and product, repeats included."""
-    sums = warehouse.read("fact_sales").groupBy("order_id", "product_key").agg(
+def _sold(warehouse: Snapshot, lines: DataFrame) -> DataFrame:
+    """The sums of the sales facts per order and product, repeats included.
+
+    An order whose facts all predate the store and that has none of its ``lines`` cannot disagree, and may be left out.
+    """
+    facts = warehouse.read("fact_sales")
+    compared = union_all(rows.select("order_id") for rows in (lines, facts.where("load_id IS NOT NULL")))
+    sums = IdPrefilter(compared, "order_id").narrow(facts).groupBy("order_id", "product_key").agg(
         *(F.sum(name).alias(name) for name in ("quantity", "line_total")), F.expr("any(load_id IS NULL) AS predates")
     )
     return lookup(sums, warehouse.read("dim_product").select("product_key", "product_id"), ["product_key"])
