@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.comparing import rows_of
 from tests.support.tables import frame
-from tillhouse.llm import queries
+from tillhouse.llm import kneser_ney, ngram_counts, queries
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.kneser_ney import KneserNey
 from tillhouse.llm.quality import classify_quality, trusted_sample
@@ -63,6 +63,26 @@ def test_scores_are_those_of_the_textbook_model(spark, model):
     assert sorted(row[2] for row in found) == pytest.approx(sorted(row[2] for row in expected), rel=1e-5)
 
 
+def test_a_large_model_is_joined_a_portion_at_a_time_and_scores_alike(spark, model, monkeypatch):
+    def join(texts, table, join_positions=kneser_ney.join_positions, **steps):
+        joined.append(table.count())
+        return join_positions(texts, table=table, **steps)
+
+    joined, rows = [], [*enumerate(TRUSTED), (1, TRUSTED[0]), (1, TRUSTED[1]), (2, "ki ku ### Unseen, ka"), (3, None)]
+    monkeypatch.setattr(ngram_counts, "CELL_TOKENS", 800)
+    monkeypatch.setattr(kneser_ney, "join_positions", join)
+    textbook, large = Textbook(TRUSTED), KneserNey.fit(documents(spark, enumerate(TRUSTED)))
+    found = sorted(score for (score,) in rows_of(large.score(documents(spark, rows)), "log10_probability"))
+    assert found == pytest.approx(sorted(textbook.score(text) for _, text in rows), rel=1e-5)
+    assert large.weights.count() == model.weights.count() and max(joined) < sum(joined) / 2
+
+
+def test_without_trusted_text_every_document_is_equally_likely(spark):
+    table = documents(spark, [(1, "ki ku"), (2, None)])
+    found = rows_of(KneserNey.fit(table.limit(0)).score(table), "doc_id", "n_tokens", "log10_probability")
+    assert found == [(1, 3, 0), (2, 1, 0)]
+
+
 def test_each_language_has_its_own_threshold_and_ties_share_their_fate(spark, model):
     native = [(n, prose(f"new {n}", 200), "ka") for n in range(9)] + [(9, "### $$$ KA!! " * 30, "ka")]
     foreign = [(10 + n, prose(0, 50, "zh"), "zh") for n in range(3)]
