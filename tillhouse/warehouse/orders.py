@@ -22,7 +22,7 @@ from tillhouse.operators.changes import Changes, along_batches, overwritten, tim
 from tillhouse.operators.joins import broadcast_if_small, flag_resends, flag_resends_in_place, lookup
 from tillhouse.operators.keys import all_keys
 from tillhouse.operators.picking import last_per_key
-from tillhouse.operators.prefilter import IdPrefilter
+from tillhouse.operators.prefilter import IdPrefilter, is_worth_narrowing
 from tillhouse.operators.unions import union_all
 from tillhouse.sinks.store import Run
 from tillhouse.sources.tables import empty_table
@@ -173,17 +173,23 @@ def with_opening_totals(new_orders: DataFrame, added_lines: DataFrame) -> DataFr
 def load_orders(run: Run, changes: OrderChanges, totalled: DataFrame) -> None:
     """Add the new, ``totalled`` orders to ``fact_orders`` and update changed statuses; all else stays as first loaded.
 
-    Only the ranges of keys in which a status changes are rewritten.
+    Only the ranges of keys in which a status changes are rewritten. If they are large, the orders in them that stay as
+    they are go straight from the old files to new ones, without a shuffle.
     """
-    rows = [totalled, changes.updates]
+    rows, copies = [totalled, changes.updates], []
     if changes.ranges:
         # A table without figures has to be counted before ranges are taken out of it.
         tally_of(run, "fact_orders")
-        rows.append(run.read_folders("fact_orders", run.folders("fact_orders", changes.ranges)))
+        stored = run.read_folders("fact_orders", run.folders("fact_orders", changes.ranges))
         run.drop_partitions("fact_orders", changes.ranges)
+        changed = IdPrefilter(changes.updates, "order_id")
+        rows.append(changed.narrow(stored))
+        if is_worth_narrowing(stored):
+            unchanged = changed.far(stored).withColumn("_key_range", _key_range())
+            copies.append(partial(run.append, "fact_orders", unchanged, "_key_range", sort_by="order_id"))
     kept = ["order_key", "customer_id", "order_date", "order_total", "first_batch"]
     merged = overwritten(union_all(rows), ["order_id"], kept, ["status_key", "loaded_at"])
-    append_orders(run, merged, is_new="_is_new", is_update="_is_changed")
+    concurrently(run.spark, lambda: append_orders(run, merged, is_new="_is_new", is_update="_is_changed"), *copies)
 
 
 def append_orders(run: Run, orders: DataFrame, is_new: str = "true", is_update: str = "false") -> None:

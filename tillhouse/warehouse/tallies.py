@@ -105,9 +105,11 @@ def append_tallied(run: Run, table: str, rows: DataFrame, sort_by: str | None =
 
 
 def _measures(table: str, weight: str, is_update: str) -> list[Column]:
+    amount = AMOUNTS.get(table, 0)
     return [
         F.expr(f"sum({weight})"),
-        F.expr(f"sum(({weight}) * {AMOUNTS.get(table, 0)})"),
+        # Multiplying by the weight would take every amount through arbitrary-precision arithmetic.
+        F.expr(f"sum(CASE {weight} WHEN 1 THEN {amount} WHEN -1 THEN -{amount} END)"),
         F.expr(f"max(if({weight} > 0, {KEYS.get(table, 'bigint(NULL)')}, NULL))"),
         F.expr(f"sum(int({is_update}))"),
     ]
