@@ -41,6 +41,16 @@ def test_lines_find_their_headers_and_first_rows_without_an_exchange(spark, stor
     assert [table for table in spark.catalog.listTables() if not table.isTemporary] == []
 
 
+@pytest.mark.parametrize(("rows_per_core", "buckets_per_core"), [(300, 1), (2500, 3), (9000, 5)])
+def test_buckets_grow_in_number_with_the_rows(spark, monkeypatch, configure, rows_per_core, buckets_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(5 * cores)})
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 1000, raising=False)
+    lines = spark.range(rows_per_core * cores).toDF("order_id")
+    stored = buckets.Buckets(lines, "order_id").store(lines).in_buckets
+    assert len(files_of(stored)) == buckets_per_core * cores and stored.count() == rows_per_core * cores
+
+
 def test_a_hot_order_is_spread_over_many_tasks(spark, store, monkeypatch):
     monkeypatch.setattr(buckets, "HOT_ROWS", 1000)
     with store.run() as run:

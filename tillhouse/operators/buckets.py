@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import COMPACT_PARQUET, SCRATCH_NAME, materialize, scratch_folder
@@ -15,6 +16,8 @@ from tillhouse.operators.joins import stored_bytes
 HOT_ROWS = 2**18
 # Up to this size of compact files, shuffling a table several times costs less than the jobs that lay it out.
 SMALL_TABLE_BYTES = 2**23
+# Every bucket costs each later step a task and some files, which pays only with about this many rows.
+BUCKET_ROWS = 2**19
 
 _NEIGHBOUR_BITS = 8
 
@@ -32,22 +35,25 @@ class Bucketed:
 
 
 class Buckets:
-    """One bucket per shuffle partition for the ``id_column``. Which ids are hot is counted in ``mentions``.
+    """Buckets for the ``id_column``. How many it takes, and which ids are hot, is counted in ``mentions``.
 
+    Each core gets as many buckets as keep them within ``BUCKET_ROWS``, up to one bucket per shuffle partition.
     There are no more hot ids than buckets, since any further one has less than the average bucket's rows.
     """
 
     def __init__(self, mentions: DataFrame, id_column: str):
         self._spark, self._id_column = mentions.sparkSession, id_column
-        settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-        self._count = min(int(self._spark.conf.get(name)) for name in settings)
+        # No id is hot unless it is so together with its neighbours, and those take far fewer counts to shuffle.
+        neighbours = mentions.groupBy(F.shiftright(id_column, _NEIGHBOUR_BITS)).count()
+        rows, most_together = (value or 0 for value in neighbours.agg(F.sum("count"), F.max("count")).first())
 
-        def crowded(ids: Column) -> list[int]:
-            counts = mentions.groupBy(ids).count().where(F.col("count") > HOT_ROWS)
-            return [row[0] for row in counts.orderBy(F.desc("count")).take(self._count)]
+        cores = self._spark.sparkContext.defaultParallelism
+        settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        needed = cores * max(ceil(rows / (cores * BUCKET_ROWS)), 1)
+        self._count = min(needed, *(int(self._spark.conf.get(name)) for name in settings))
 
-        # No id is hot unless it is so together with its neighbours, and those take far fewer counts to shuffle.
-        self._hot = crowded(F.col(id_column)) if crowded(F.shiftright(id_column, _NEIGHBOUR_BITS)) else []
+        crowded = mentions.groupBy(id_column).count().where(F.col("count") > HOT_ROWS).orderBy(F.desc("count"))
+        self._hot = [row[0] for row in crowded.take(self._count)] if most_together > HOT_ROWS else []
 
     def store(self, rows: DataFrame) -> Bucketed:
         """Write ``rows`` to shared storage. The session's catalog has to know them only until they are opened."""
