@@ -1,5 +1,7 @@
 import random
 import re
+import time
+from difflib import SequenceMatcher
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +14,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tillhouse.execution import materialize
 from tillhouse.llm import leftovers, queries
 from tillhouse.llm import passages as passage_search
-from tillhouse.llm.chaining import Match, chains
+from tillhouse.llm.chaining import Match, align, chains
 from tillhouse.llm.passages import Search, remove_repeats, repeated_passages
 
 
@@ -182,6 +184,17 @@ def test_texts_that_share_only_one_word_said_too_few_times_are_never_aligned(mon
     assert leftovers._Tile(tile, Search()).passages().num_rows == 0
 
 
+def test_two_long_texts_that_say_a_similar_phrase_over_and_over_are_aligned_in_seconds():
+    # The phrase and its corrupted copy are made up for the test.
+    phrase = unique("r", 30)
+    texts = [f"{phrase} " * 300, f"more {edited(phrase, {7, 15, 23})} " * 300]
+    same = dict.fromkeys(("text_key", "first", "begin", "block", "other"), [0] * len(texts))
+    tile, began = pa.table({"doc_id": range(len(texts)), "text": texts} | same), time.thread_time()
+    passages = leftovers._Tile(tile, Search()).passages().to_pylist()
+    assert time.thread_time() - began < 10
+    assert {each["first_word"] + n for each in passages for n in range(each["n_words"])} == set(range(1, 31 * 300))
+
+
 def test_the_search_leaves_no_shuffle_files_of_its_finished_steps(spark):
     def shuffle_files():
         folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
@@ -220,3 +233,18 @@ def test_the_best_chain_scores_what_the_quadratic_recurrence_gives(seed):
     found = list(chains(matches, 0.25, overlap=0, max_gap=200))
     assert sorted(match for chain in found for match in chain) == matches
     assert sum(each.size for each in found[0]) - 0.25 * sum(map(skipped, found[0], found[0][1:])) == max(best.values())
+
+
+@pytest.mark.parametrize("vocabulary", [1, 2, 5, 40, 10_000])
+def test_gaps_of_any_size_are_aligned_as_difflib_aligns_them(vocabulary):
+    def said(phrase):
+        words = (phrase * 300)[chance.randrange(9) : chance.choice([0, 20, 100, 300])]
+        changes = ([[word], [], [word + 1], [word, word]] for word in words)
+        return [word for change in changes for word in chance.choices(change, [30, 1, 1, 1])[0]]
+
+    chance = random.Random(vocabulary)
+    for _ in range(60):
+        phrases = [chance.choices(range(vocabulary), k=chance.choice([1, 3, 30, 300])) for _ in range(2)]
+        a, b = said(phrases[0]), said(chance.choice(phrases))
+        expected = SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks()[:-1]
+        assert align(np.array(a, np.uint64), np.array(b, np.uint64), []) == expected
